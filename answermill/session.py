@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A build compiles several plans per table.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every expression costs ten calls to the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
