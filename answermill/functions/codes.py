@@ -8,41 +8,46 @@ The expressions are SQL text, so that they can sit inside a lambda over hundreds
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FractionalType, StructField
 
 from answermill.conventions import MAX_LABEL_LENGTH
+from answermill.functions.expressions import let_sql
 from answermill.functions.text import identifier
 
-# Whole numbers and everyday fractions take a cast. The rest are printed with the fewest digits
-# that read back to the same double, and then have their decimal point moved by the exponent.
+# Whole numbers and everyday fractions take a cast, as do NaN and the infinities.
 _CODE_TEXT = """
 CASE
-  WHEN {x} IS NULL THEN NULL
   WHEN {x} = rint({x}) AND abs({x}) < 1e15 THEN string(bigint({x}))
   WHEN abs({x}) >= 1e-3 AND abs({x}) < 1e7 OR isnan({x} * 0) THEN string({x})
-  ELSE if({x} < 0, '-', '') || transform(
-    filter(
-      transform(sequence(14, 17), d -> split(format_string('%.' || d || 'e', abs({x})), 'e')),
-      p -> double(concat_ws('e', p)) = abs({x})),
-    p -> trim(TRAILING '.' FROM trim(TRAILING '0' FROM overlay(
-      repeat('0', -int(p[1])) || replace(p[0], '.') || repeat('0', int(p[1]))
-      PLACING '.' FROM greatest(int(p[1]), 0) + 2 FOR 0))))[0]
+  WHEN {x} IS NOT NULL THEN {others}
 END"""
 
-# A codebook row without a description offers the cell's own text as a candidate label.
-_LABEL = """
-CASE
-  WHEN {entry}.label IS NULL THEN {text}
-  WHEN NOT {entry}.has_blank THEN {entry}.label
-  ELSE array_max(transform(array({text}, {entry}.label), t -> array(upper(t), t)))[1]
-END"""
+# The others are printed with the fewest digits that read back to the same double...
+_SCIENTIFIC = """format_string(
+  CASE {x}
+    WHEN double(format_string('%.14e', {x})) THEN '%.14e'
+    WHEN double(format_string('%.15e', {x})) THEN '%.15e'
+    ELSE '%.16e'
+  END, {x})"""
+
+# ...and then have their decimal point moved by the exponent.
+_PLAIN = """if(startswith({s}, '-'), '-', '')
+  || trim(TRAILING '.' FROM trim(TRAILING '0' FROM overlay(
+    repeat('0', -{exponent}) || {digits} || repeat('0', {exponent})
+    PLACING '.' FROM greatest({exponent}, 0) + 2 FOR 0)))"""
+
+_LABEL = """coalesce({entry}.label, CASE
+  WHEN {entry}.rival IS NULL THEN {text}
+  ELSE greatest(array(upper({text}), {text}), array(upper({entry}.rival), {entry}.rival))[1]
+END)"""
 
 
 def code_text_sql(number: str) -> str:
     """SQL for the shortest plain decimal that reads back to a double: `1`, `2.5`, `0.0001`."""
-    return _CODE_TEXT.format(x=number)
+    others = let_sql("printed", _SCIENTIFIC.format(x=number), _plain_sql("printed"))
+    return _CODE_TEXT.format(x=number, others=others)
 
 
 def code_text(column: str) -> Column:
@@ -50,16 +55,32 @@ def code_text(column: str) -> Column:
     return F.expr(code_text_sql(identifier(column)))
 
 
+def as_code_text(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a double column by its code text.
+
+    Unlike `code_text`, these two steps need no lambda, so they stay in whole-stage generated code.
+    """
+    name = identifier(column)
+    printed = _CODE_TEXT.format(x=name, others=_SCIENTIFIC.format(x=name))
+    plain = f"if(contains({name}, 'e'), {_plain_sql(name)}, {name})"
+    return rows.withColumn(column, F.expr(printed)).withColumn(column, F.expr(plain))
+
+
 def code_number(column: str) -> Column:
     """The double whose code text is in the named column. Codes such as `08` or `.` have none."""
     code = identifier(column)
-    number = f"try_cast({code} AS double)"
-    return F.expr(f"get(filter(array({number}), n -> {code_text_sql('n')} = {code}), 0)")
+    checked = f"if({code_text_sql('parsed')} = {code}, parsed, NULL)"
+    return F.expr(let_sql("parsed", f"try_cast({code} AS double)", checked))
 
 
 def label_sql(text: str, entry: str) -> str:
-    """SQL for a cell's label, from its code text and its (label, has_blank) codebook entry."""
-    return _LABEL.format(text=f"left({text}, {MAX_LABEL_LENGTH})", entry=entry)
+    """SQL for a cell's label, from its code text and its (label, rival) codebook entry."""
+    return _LABEL.format(text=cut_sql(text), entry=entry)
+
+
+def cut_sql(text: str) -> str:
+    """SQL that cuts text to the length of a label."""
+    return f"left({text}, {MAX_LABEL_LENGTH})"
 
 
 def is_number(field: StructField) -> bool:
@@ -73,3 +94,11 @@ def cell_sql(field: StructField) -> str:
     if isinstance(field.dataType, DoubleType):
         return name
     return f"double(string({name}))" if is_number(field) else f"string({name})"
+
+
+def _plain_sql(scientific: str) -> str:
+    return _PLAIN.format(
+        s=scientific,
+        digits=f"translate(substring_index({scientific}, 'e', 1), '-.', '')",
+        exponent=f"int(substring_index({scientific}, 'e', -1))",
+    )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,9 +19,9 @@ def text_array(items: Iterable[str]) -> Column:
     return constant(list(items), "array<string>")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once per row, however often `body` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def let_sql(name: str, value: str, body: str) -> str:
+    """SQL that evaluates `value` once per row, however often `body` uses it under `name`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def total(count: Column | str) -> Column:

@@ -14,6 +14,11 @@ def fold(text: Column | str) -> Column:
     return F.upper(F.rtrim(text))
 
 
+def fold_sql(text: str) -> str:
+    """`fold` as SQL."""
+    return f"upper(rtrim({text}))"
+
+
 def fold_name(name: str) -> str:
     """`fold` for a table or column name that is at hand as a Python string."""
     return name.rstrip(" ").upper()
@@ -34,9 +39,9 @@ def without_line_breaks_sql(text: str) -> str:
     return f"nullif(replace({text}, char(13) || char(10)), '')"
 
 
-def greatest_text(text: Column) -> Column:
-    """Aggregate: the greatest non-null text, compared upper-cased and then as written."""
-    return F.max(F.struct(F.upper(text).alias("folded"), text.alias("text")))["text"]
+def greatest_text_sql(text: str) -> str:
+    """SQL aggregate: the greatest non-null text, compared upper-cased and then as written."""
+    return f"max(struct(upper({text}) AS folded, {text} AS text)).text"
 
 
 def identifier(name: str) -> str:

@@ -30,7 +30,13 @@ FILE_LOG_COLUMNS = ("file_id", "table_name", "data_url", "is_excluded", "status"
 
 # Staged rows hold up to a megabyte each. Small row groups keep a reader's batch small and let
 # the blocks of one large file be split between tasks.
-_STAGE_OPTIONS = {"parquet.block.size": str(16 * 2**20), "parquet.page.size.row.check.max": "100"}
+_STAGE_OPTIONS = {
+    "parquet.block.size": str(4 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "4",
+    "parquet.enable.dictionary#records": "false",
+    "parquet.column.statistics.enabled#records": "false",
+}
 
 
 @dataclass(frozen=True)

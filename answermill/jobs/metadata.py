@@ -13,6 +13,7 @@ from answermill.operators.reshape import union_all
 from answermill.runtime import run_concurrently
 from answermill.sources.delimited import bad_records
 from answermill.sources.release import CODEBOOK_FILE, METADATA_FILES, TABLE_FILE, VARIABLE_FILE
+from answermill.sources.versions import Version
 from answermill.sources.warehouse import METADATA, Warehouse
 
 CODEBOOK = "codebook"
@@ -67,17 +68,19 @@ def store_variable_catalog(warehouse: Warehouse, variable_docs: DataFrame) -> Da
     return warehouse.write(METADATA, VARIABLE_CATALOG, describe_variables(inventory, variable_docs))
 
 
-def apply_codebook_release(warehouse: Warehouse, text_files: DataFrame) -> DataFrame:
-    """Merge a release into the stored codebook. A stop leaves the old one or the new, no mix."""
+def draft_merged_codebook(warehouse: Warehouse, text_files: DataFrame) -> Version:
+    """Write the stored codebook with a release merged in, for the caller to commit.
+
+    Until then readers see the old codebook, and afterwards the new one, never a mix.
+    """
     stored = warehouse.read(METADATA, CODEBOOK).select(*CODEBOOK_FILE.fields)
-    merged, _ = run_concurrently(
+    merged = merge_release(stored, CODEBOOK_FILE.read(text_files))
+    draft, _ = run_concurrently(
         warehouse.spark,
-        lambda: warehouse.write(
-            METADATA, CODEBOOK, merge_release(stored, CODEBOOK_FILE.read(text_files))
-        ),
+        lambda: warehouse.draft(METADATA, CODEBOOK, merged),
         lambda: set_aside_bad_records(warehouse, CODEBOOK_FILE.files(text_files)),
     )
-    return merged
+    return draft
 
 
 def set_aside_bad_records(warehouse: Warehouse, files: DataFrame) -> None:

@@ -1,0 +1,62 @@
+"""Generalised linear models of any formula and family, fitted by MLlib."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml.feature import RFormula
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+
+from answermill.models.least_squares import INTERCEPT
+from answermill.runtime import small_frame
+from answermill.sources.scratch import checkpoint
+
+COEFFICIENT_SCHEMA = "term string, estimate double, std_error double, t_value double, p_value double"
+
+
+@dataclass(frozen=True)
+class GlmFit:
+    """A fitted model with the name of each of its features."""
+
+    spark: SparkSession
+    model: GeneralizedLinearRegressionModel
+    features: list[str]
+
+    def coefficients(self) -> DataFrame:
+        """A row per term in `COEFFICIENT_SCHEMA`. This fails if the fit is not unique."""
+        summary = self.model.summary
+        terms = [*self.features, INTERCEPT]
+        estimates = [*self.model.coefficients.toArray(), self.model.intercept]
+        tests = summary.coefficientStandardErrors, summary.tValues, summary.pValues
+        return small_frame(self.spark, zip(terms, estimates, *tests), COEFFICIENT_SCHEMA)
+
+    def fit_statistics(self) -> DataFrame:
+        """One row with the deviances, the dispersion and the information criterion."""
+        summary = self.model.summary
+        sizes = summary.numInstances, summary.residualDegreeOfFreedom
+        figures = summary.nullDeviance, summary.deviance, summary.dispersion, summary.aic
+        return small_frame(
+            self.spark,
+            [(*sizes, *figures)],
+            "n_obs bigint, df_residual bigint, null_deviance double, residual_deviance double, "
+            "dispersion double, aic double",
+        )
+
+
+def fit_glm(
+    rows: DataFrame, formula: str, family: str = "gaussian", link: str | None = None
+) -> GlmFit | None:
+    """Fit a formula such as `y ~ a + b + a:b` to the rows that are complete; None without any.
+
+    A text column is a factor whose baseline is its alphabetically first value.
+    """
+    rows = checkpoint(rows.dropna())
+    if rows.isEmpty():
+        return None
+    encoded = RFormula(formula=formula, stringIndexerOrderType="alphabetDesc").fit(rows).transform(rows)
+    estimator = GeneralizedLinearRegression(family=family, maxIter=100)
+    model = (estimator.setLink(link) if link else estimator).fit(encoded)
+    kinds = encoded.schema["features"].metadata["ml_attr"]["attrs"].values()
+    names = {attribute["idx"]: attribute["name"] for kind in kinds for attribute in kind}
+    return GlmFit(rows.sparkSession, model, [names[index] for index in sorted(names)])

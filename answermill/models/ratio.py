@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answermill.models.distributions import two_sided_p_value
+from answermill.models.glm import COEFFICIENT_SCHEMA, fit_glm
 from answermill.models.least_squares import (
     MAX_LEVELS,
     MODEL_SCHEMA,
@@ -22,7 +23,8 @@ from answermill.models.least_squares import (
     prediction,
 )
 from answermill.models.sampling_design import IN_SAMPLE, UNIT, sandwich_estimates
-from answermill.operators.cohort import TRAITS, Cohort, diabetes_status
+from answermill.operators.cohort import TRAITS, Cohort, diabetes_status, ratio, study_columns
+from answermill.operators.quantiles import Distribution
 from answermill.operators.reshape import to_cells
 from answermill.operators.skew import balanced_join
 from answermill.runtime import collect_bounded, small_frame
@@ -92,6 +94,28 @@ def fit_summary(cohort: Cohort) -> DataFrame:
     )
 
 
+def residual_quartiles(cohort: Cohort) -> DataFrame:
+    """(pct, residual) at 0, 25, 50, 75 and 100 percent, interpolated between neighbouring ranks."""
+    rows = cohort.rows().select(*TRAITS, diabetes_status().alias("diabetes_status"), ratio().alias("y"))
+    rows = checkpoint(rows.dropna())
+    model = fit(RATIO_DESIGN, RATIO_DESIGN.moments(rows, Response.single("y")))
+    residual = F.col("y") - prediction(model.model_rows() if model else [])
+    histogram = rows.groupBy(residual.alias("value")).agg(F.count("*").alias("weight")).dropna()
+    return Distribution(histogram, []).percentiles([0, 25, 50, 75, 100]).toDF("pct", "residual")
+
+
+def relative_effects(cohort: Cohort) -> DataFrame:
+    """A gamma model with log link of the positive ratios, which are skewed to the right.
+
+    Unlike in the linear fit, `exp_estimate` is here the factor by which the mean ratio changes.
+    """
+    predictors = ["gender", "age_months", "race_ethnicity", "diabetes_status"]
+    rows = study_columns(cohort.rows()).selectExpr("albumin_creatinine_ratio AS y", *predictors)
+    model = fit_glm(rows.where("y > 0"), f"y ~ {' + '.join(predictors)}", "gamma", "log")
+    terms = model.coefficients() if model else small_frame(rows.sparkSession, [], COEFFICIENT_SCHEMA)
+    return terms.withColumn("exp_estimate", F.exp("estimate"))
+
+
 def fit_by_cycle(cohort: Cohort) -> DataFrame:
     """The regression's terms in each cycle, all from one pass."""
     cells = cohort.cells(["survey_years"]).dropna(subset="survey_years")

@@ -12,9 +12,10 @@ compared, and the work grows in step with the amount of text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from answermill.functions.expressions import let_sql
 from answermill.operators.catalog import documented_variables
 from answermill.operators.codebook import VARIABLE
 from answermill.operators.skew import summary_to_join
@@ -29,6 +30,9 @@ PRIOR_EXAMPLES = 1
 # A name or a whole text says more than a few words of it, which are discounted.
 PHRASE_TRUST = 0.5
 
+# Variables recur from cycle to cycle, so cues are worked out once per distinct wording.
+_WORDING = ["variable_name", "label", "question"]
+
 
 def suggest_terms(
     variable_docs: DataFrame,
@@ -41,69 +45,76 @@ def suggest_terms(
     Returns the variable, `term_rank`, `term`, `term_label`, a `score` below 1 and the cue that
     led to the term as `evidence`. Only terms that the ontology has labelled are proposed.
     """
-    scratch = ScratchFolder(variable_docs.sparkSession, "suggestions")
     names = preferred_names(ontology_links)
     mapped = documented_variables(mapped_terms(variable_mappings), F.col("term")).distinct()
-    cues = scratch.store(_variable_cues(variable_docs))
-    known = mapped.join(names.select("term"), "term")
-    rules = scratch.store(_learn_rules(cues, known, names_of(ontology_links), n_suggestions))
-    ranking = Window.partitionBy(*VARIABLE).orderBy(F.desc("best.score"), "term")
+    texts = F.expr("coalesce(sas_label, '') label"), F.expr("coalesce(english_text, '') question")
+    docs = documented_variables(variable_docs, *texts).distinct()
+    examples = _examples(docs, mapped.join(names, "term", "semi"), names_of(ontology_links))
+    rules = ScratchFolder(docs.sparkSession, "rules").store(_learn_rules(examples, n_suggestions))
+    unmapped = docs.join(mapped, VARIABLE, "anti")
+    cues = _with_cues(unmapped.select(*_WORDING).distinct())
+    scored = cues.join(rules, "cue").selectExpr(*_WORDING, "term", "struct(score, cue) AS rule")
+    shortlists = summary_to_join(
+        _best_terms(scored, _WORDING, n_suggestions),
+        _WORDING,
+        F.expr("collect_list(struct(term, rule)) AS shortlist"),
+    )
+    proposed = unmapped.join(shortlists, _WORDING).selectExpr(*VARIABLE, "inline(shortlist)")
     return (
-        cues.join(mapped, VARIABLE, "anti")
-        .join(rules, "cue")
-        .groupBy(*VARIABLE, "term")
-        .agg(F.max(F.struct("score", "cue")).alias("best"))
-        .withColumn("term_rank", F.row_number().over(ranking))
-        .where(F.col("term_rank") <= n_suggestions)
+        _best_terms(proposed, VARIABLE, n_suggestions)
         .join(names, "term")
-        .selectExpr(*VARIABLE, "term_rank", "term", "term_label", "best.score", "best.cue evidence")
+        .selectExpr(*VARIABLE, "term_rank", "term", "term_label", "rule.score", "rule.cue evidence")
     )
 
 
-def _text_cues(text: Column) -> Column:
+def _text_cues_sql(text: str) -> str:
     """An array with a text's words as one `text:` cue, and a `words:` cue for each short run."""
-
-    def cues(words: Column) -> Column:
-        def runs(length: int) -> Column:
-            starts = F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(0)))
-            return F.transform(starts, lambda _, i: _cue("words", F.slice(words, i + 1, length)))
-
-        phrases = [runs(length) for length in range(1, MAX_PHRASE_WORDS + 1)]
-        return F.concat(F.array(_cue("text", words)), *phrases)
-
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.flatten(F.transform(F.filter(F.array(words), lambda w: F.size(w) > 0), cues))
+    runs = ", ".join(
+        f"transform(words, (word, i) -> concat_ws(' ', 'words:', slice(words, i + 1, {length})))"
+        for length in range(1, MAX_PHRASE_WORDS + 1)
+    )
+    cues = f"if(size(words) = 0, words, concat(array(concat_ws(' ', 'text:', words)), {runs}))"
+    return let_sql("words", rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{N}}]+', 0)", cues)
 
 
-def _cue(kind: str, words: Column) -> Column:
-    return F.concat_ws(" ", F.lit(f"{kind}:"), words)
+def _with_cues(wordings: DataFrame) -> DataFrame:
+    parts = ["array('name: ' || variable_name)", *map(_text_cues_sql, ("label", "question"))]
+    cues = f"array_distinct(concat({', '.join(parts)}))"
+    return wordings.selectExpr("*", f"explode({cues}) AS cue").dropna(subset="cue")
 
 
-def _variable_cues(variable_docs: DataFrame) -> DataFrame:
-    docs = documented_variables(variable_docs, F.col("sas_label"), F.col("english_text"))
-    cues = F.concat(
-        F.array(_cue("name", F.col("variable_name"))),
-        _text_cues(F.col("sas_label")),
-        _text_cues(F.col("english_text")),
+def _examples(docs: DataFrame, mapped: DataFrame, names: DataFrame) -> DataFrame:
+    """The `count` of examples per wording and term; with a null term, of all its examples."""
+    everything = F.lit(None).cast("string")
+    outcomes = mapped.union(mapped.withColumn("term", everything).distinct())
+    variables = docs.join(outcomes, VARIABLE).groupBy(*_WORDING, "term").count()
+    terms = names.dropna().distinct()
+    return variables.union(
+        terms.selectExpr("NULL", "term_label", "''", "explode(array(term, NULL))", "1")
     )
-    return docs.distinct().select(*VARIABLE, F.explode(cues).alias("cue")).distinct()
 
 
-def _learn_rules(cues: DataFrame, mapped: DataFrame, names: DataFrame, n_terms: int) -> DataFrame:
-    """(cue, term, score) for the best terms of each cue."""
-    named = names.select(F.explode(_text_cues(F.col("term_label"))).alias("cue"), "term").distinct()
-    examples = cues.join(mapped, VARIABLE, "semi").select("cue").union(named.select("cue"))
+def _learn_rules(examples: DataFrame, n_terms: int) -> DataFrame:
+    """(cue, term, score) for the best terms of each cue. The cue's total ranks first."""
+    cue = Window.partitionBy("cue")
     trust = F.when(F.col("cue").startswith("words:"), PHRASE_TRUST).otherwise(1)
-    ranking = Window.partitionBy("cue").orderBy(F.desc("count"), "term")
     return (
-        cues.join(mapped, VARIABLE)
-        .select("cue", "term")
-        .union(named)
+        _with_cues(examples)
         .groupBy("cue", "term")
-        .count()
-        .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= n_terms)
-        .join(summary_to_join(examples, ["cue"], F.count("*").alias("n_examples")), "cue")
-        .withColumn("score", trust * F.col("count") / (F.col("n_examples") + PRIOR_EXAMPLES))
+        .agg(F.sum("count").alias("count"))
+        .withColumn("rank", F.row_number().over(cue.orderBy(F.desc("count"), "term")))
+        .where(F.col("rank") <= n_terms + 1)
+        .withColumn("score", trust * F.col("count") / (F.max("count").over(cue) + PRIOR_EXAMPLES))
         .select("cue", "term", "score")
+        .dropna()
+    )
+
+
+def _best_terms(scored: DataFrame, owner: list[str], n_terms: int) -> DataFrame:
+    ranking = Window.partitionBy(*owner).orderBy(F.desc("rule.score"), "term")
+    return (
+        scored.groupBy(*owner, "term")
+        .agg(F.max("rule").alias("rule"))
+        .withColumn("term_rank", F.row_number().over(ranking))
+        .where(F.col("term_rank") <= n_terms)
     )

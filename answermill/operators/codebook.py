@@ -7,9 +7,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answermill.conventions import KEY_CANDIDATES, MAX_LABEL_LENGTH, RANGE_MARKER
+from answermill.conventions import KEY_CANDIDATES, RANGE_MARKER
+from answermill.functions.codes import cut_sql
 from answermill.functions.expressions import text_array
-from answermill.functions.text import fold, fold_name, greatest_text
+from answermill.functions.text import fold, fold_name, fold_sql, greatest_text_sql
 from answermill.operators.skew import with_group_summary
 
 VARIABLE = ["table_name", "variable_name"]
@@ -20,13 +21,11 @@ KEY, NUMERIC, CATEGORICAL = "key", "numeric", "categorical"
 
 def fold_codebook(codebook: DataFrame, tables: Iterable[str] | None = None) -> DataFrame:
     """The rows of some tables, or of all, with names and `code` folded and `is_range` added."""
-    folded = codebook.withColumns(
-        {
-            "table_name": fold("table_name"),
-            "variable_name": fold("variable_name"),
-            "code": fold("code_or_value"),
-            "is_range": fold("value_description").eqNullSafe(fold_name(RANGE_MARKER)),
-        }
+    folded = codebook.selectExpr(
+        *(f"{fold_sql(name)} AS {name}" for name in VARIABLE),
+        f"{fold_sql('code_or_value')} AS code",
+        f"{fold_sql('value_description')} <=> '{fold_name(RANGE_MARKER)}' AS is_range",
+        "* EXCEPT (table_name, variable_name)",
     )
     if tables is None:
         return folded
@@ -36,17 +35,19 @@ def fold_codebook(codebook: DataFrame, tables: Iterable[str] | None = None) -> D
 def code_entries(codebook: DataFrame, tables: Iterable[str] | None = None) -> DataFrame:
     """One row per table, variable and code, however often the codebook repeats it.
 
-    `label` is the greatest description, cut to length. `has_blank` tells that some row has no
-    description, and `is_range` that some row marks the variable as a measurement.
+    `label` is the greatest description, cut to length. A row without a description offers the
+    cell's own text instead; the greatest description is then only a `rival` to that text.
+    `is_range` tells that some row marks the variable as a measurement.
     """
-    description = F.col("value_description")
+    greatest = greatest_text_sql(cut_sql("value_description"))
+    has_blank = "bool_or(value_description IS NULL)"
     return (
         fold_codebook(codebook, tables)
         .groupBy(*CODE)
         .agg(
-            greatest_text(F.substring(description, 1, MAX_LABEL_LENGTH)).alias("label"),
-            F.bool_or(description.isNull()).alias("has_blank"),
-            F.bool_or("is_range").alias("is_range"),
+            F.expr(f"if({has_blank}, NULL, {greatest}) AS label"),
+            F.expr(f"if({has_blank}, {greatest}, NULL) AS rival"),
+            F.expr("bool_or(is_range) AS is_range"),
         )
     )
 
@@ -145,18 +146,15 @@ def diff_release(codebook: DataFrame, release: DataFrame) -> DataFrame:
         for side in (codebook, release)
     )
     old = old.join(new.select(*VARIABLE).distinct(), VARIABLE, "left_semi")
-    is_new, description = F.col("is_new"), F.col("value_description")
-    change = (
-        F.when(F.bool_and(is_new), "added").when(~F.bool_or(is_new), "removed")
-    ).otherwise("relabelled")
+    change = "if(bool_and(is_new), 'added', if(bool_or(is_new), 'relabelled', 'removed'))"
     return (
         old.withColumn("is_new", F.lit(False))
         .unionByName(new.withColumn("is_new", F.lit(True)))
         .groupBy(*CODE)
         .agg(
-            change.alias("change"),
-            greatest_text(F.when(~is_new, description)).alias("old_label"),
-            greatest_text(F.when(is_new, description)).alias("new_label"),
+            F.expr(f"{change} AS change"),
+            F.expr(f"{greatest_text_sql('if(is_new, NULL, value_description)')} AS old_label"),
+            F.expr(f"{greatest_text_sql('if(is_new, value_description, NULL)')} AS new_label"),
         )
         .where("change != 'relabelled' OR old_label IS DISTINCT FROM new_label")
     )
@@ -185,8 +183,8 @@ def find_conflicts(codebook: DataFrame) -> DataFrame:
     return (
         _wordings(codebook)
         .where(~F.col("is_range"))
-        .select(*VARIABLE, F.inline(both_ways))
         .distinct()
+        .select(*VARIABLE, F.inline(both_ways))
         .groupBy(*VARIABLE, "kind", "item")
         .agg(
             F.count("*").alias("n_values"),

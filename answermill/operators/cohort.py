@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answermill.functions.codes import code_text
+from answermill.functions.codes import as_code_text
 from answermill.functions.expressions import total
 from answermill.operators.skew import balanced_join
 
@@ -58,14 +58,14 @@ def by_status(rows: DataFrame) -> DataFrame:
 
 def study_columns(cohort_rows: DataFrame) -> DataFrame:
     """Cohort rows under the names and units that the study uses."""
-    return cohort_rows.select(
+    return as_code_text(cohort_rows, "ridreth1").select(
         "seqn",
         F.col("urxums").alias("albumin_mg_per_l"),
         (F.col("urxucr") * DECILITRES_PER_LITRE).alias("creatinine_mg_per_l"),
         ratio().alias("albumin_creatinine_ratio"),
         F.col("riagendr").alias("gender"),
         F.col("ridagemn").alias("age_months"),
-        code_text("ridreth1").alias("race_ethnicity"),
+        F.col("ridreth1").alias("race_ethnicity"),
         diabetes_status().alias("diabetes_status"),
     )
 

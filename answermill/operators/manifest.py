@@ -32,6 +32,16 @@ def named_files(source_files: DataFrame) -> DataFrame:
     return public_files(source_files).where(F.col("listed_name").isNotNull())
 
 
+def table_spellings(files: DataFrame) -> DataFrame:
+    """Per table: its files, the listed names that were merged into it, and the greatest of them."""
+    return files.groupBy("table_name").agg(
+        F.expr("count(*) AS n_files"),
+        F.expr("count(DISTINCT listed_name) AS n_spellings"),
+        F.expr("max(listed_name) AS last_spelling"),
+        F.expr(f"bool_or(length(listed_name) > {MAX_TABLE_NAME_LENGTH}) AS is_cut"),
+    )
+
+
 def build_exclusion_list(exclusions: DataFrame, source_files: DataFrame) -> DataFrame:
     """The hand-kept exclusions, followed by the table of every limited-access file."""
     limited = source_files.where(F.col("access_level") == "limited")

@@ -39,6 +39,7 @@ def summarise_measures(tables: Mapping[str, DataFrame], codebook: DataFrame) ->
         .withColumnRenamed("number", "value")
     )
     distribution = Distribution(histogram, VARIABLE)
+    medians = distribution.percentiles([50]).selectExpr(*VARIABLE, "value AS median")
     # Deviations from the median are small enough for the variance to lose no digits.
     deviation = F.col("value") - F.col("median")
     weight, n_valid = F.col("weight"), F.sum("weight")
@@ -47,7 +48,7 @@ def summarise_measures(tables: Mapping[str, DataFrame], codebook: DataFrame) ->
     valid_value = F.when(weight.isNotNull(), F.col("value"))
     # There is one median per column, so the broadcast is bounded by the schemas.
     summary = (
-        distribution.rows.join(F.broadcast(distribution.medians()), VARIABLE, "left")
+        distribution.rows.join(F.broadcast(medians), VARIABLE, "left")
         .groupBy(*VARIABLE)
         .agg(
             F.sum(F.when(F.col("value").isNull(), F.col("n_rows"))).alias("n_null"),

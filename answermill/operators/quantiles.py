@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from answermill.sources.scratch import checkpoint
@@ -22,10 +22,10 @@ class Distribution:
         sliced = histogram.repartitionByRange(*groups, "value")
         self.rows = checkpoint(sliced.withColumn("_slice", F.spark_partition_id()))
 
-    def values_at(self, targets: Callable[[Column], Column]) -> DataFrame:
+    def values_at(self, targets: Callable[[str], str]) -> DataFrame:
         """Per group and target, the least `value` at which the running weight reaches it.
 
-        `targets` turns a group's total weight into a map from a `target` name to a weight.
+        `targets` turns SQL for a group's total weight into a map from `target` to weight.
         """
         groups = self._groups
         weighted = self.rows.where("weight > 0").select(*groups, "_slice", "value", "weight")
@@ -39,7 +39,7 @@ class Distribution:
                     "whole": F.max("through").over(group),
                 }
             )
-            .select("*", F.explode(targets(F.col("whole"))).alias("target", "needed"))
+            .selectExpr("*", f"explode({targets('whole')}) AS (target, needed)")
             .where("before < needed AND needed <= through")
         )
         within_slice = Window.partitionBy(*groups, "target").orderBy("value")
@@ -53,12 +53,22 @@ class Distribution:
             .agg(value.alias("value"))
         )
 
-    def medians(self) -> DataFrame:
-        """Each group's `median` when weights are counts: the mean of the two middle values."""
+    def percentiles(self, percents: Sequence[int]) -> DataFrame:
+        """Per group and `pct`, the `value` interpolated between two ranks. Weights must be counts.
 
-        def middle_ranks(count: Column) -> Column:
-            lower, upper = F.floor((count + 1) / 2), F.floor(count / 2) + 1
-            return F.create_map(F.lit("lower"), lower, F.lit("upper"), upper)
+        At 50 that is the median: the mean of the two middle values for an even count.
+        """
+
+        def neighbouring_ranks(count: str) -> str:
+            entries = []
+            for pct in percents:
+                below, past = (f"({count} - 1) * {pct} {operator} 100" for operator in ("DIV", "%"))
+                entries.append(f"({pct} AS pct, 100 - {past} AS share, 0 AS side), {below} + 1")
+                entries.append(f"({pct} AS pct, {past} AS share, 1 AS side), {below} + 2")
+            return f"map({', '.join(entries)})"
 
-        middles = self.values_at(middle_ranks)
-        return middles.groupBy(*self._groups).agg(F.avg("value").alias("median"))
+        return (
+            self.values_at(neighbouring_ranks)
+            .groupBy(*self._groups, "target.pct")
+            .agg(F.expr("sum(target.share / 100 * value) AS value"))
+        )

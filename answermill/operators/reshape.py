@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answermill.conventions import ROW_ID
-from answermill.functions.codes import cell_sql, code_text, is_number, label_sql
+from answermill.functions.codes import as_code_text, cell_sql, is_number, label_sql
 from answermill.functions.expressions import text_array
-from answermill.functions.text import array_sql, fold, greatest_text, identifier
+from answermill.functions.text import array_sql, fold, greatest_text_sql, identifier
 from answermill.operators.codebook import VARIABLE, code_entries
 from answermill.operators.skew import Lookup
 from answermill.runtime import small_frame
@@ -55,7 +55,9 @@ def to_cells(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
             f"cast({slots} AS array<double>) AS _numbers",
             f"cast({array_sql(cell_sql(fields[n]) for n in texts)} AS array<string>) AS _texts",
         )
-        .selectExpr(*kept, "_texts", "posexplode(_numbers) AS (_slot, number)")
+        # Being outer spares the optimizer from building each array again to see if it is empty.
+        .selectExpr(*kept, "_texts", "posexplode_outer(_numbers) AS (_slot, number)")
+        .where("_slot IS NOT NULL")
         .select(
             *kept,
             text_array(n.upper() for n in numbers + texts)[F.col("_slot")].alias("variable_name"),
@@ -79,8 +81,8 @@ def stack_cells(
 
 def with_response(cells: DataFrame) -> DataFrame:
     """Replace a cell's `number` and `text` by its code text, `response`. Null stays null."""
-    response = F.coalesce("text", code_text("number"))
-    return cells.withColumn("response", response).drop("number", "text")
+    printed = as_code_text(cells, "number")
+    return printed.selectExpr("* EXCEPT (number, text)", "coalesce(text, number) AS response")
 
 
 def given_answers(cells: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ class LongLabels:
 
     def __init__(self, codebook: DataFrame, tables: Iterable[str]):
         entries = code_entries(codebook, tables).selectExpr(
-            *VARIABLE, "code AS _code", "struct(label, has_blank) AS _entry"
+            *VARIABLE, "code AS _code", "struct(label, rival) AS _entry"
         )
         self._lookup = Lookup(entries, [*VARIABLE, "_code"])
 
@@ -116,7 +118,7 @@ def to_wide(answers: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         answers.groupBy(ROW_ID)
         .pivot("variable_name", [column.upper() for column in columns])
-        .agg(greatest_text(F.col("label")))
+        .agg(F.expr(greatest_text_sql("label")))
         .toDF(ROW_ID, *columns)
     )
 

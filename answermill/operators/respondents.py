@@ -132,9 +132,9 @@ def ratio_percentiles(cohort: Cohort, percents: Sequence[int]) -> DataFrame:
     )
     distribution = Distribution(histogram, groups)
 
-    def targets(whole: Column) -> Column:
-        needed = [whole * percent / 100 * (1 - WEIGHT_TOLERANCE) for percent in percents]
-        return F.map_from_arrays(F.lit(list(percents)), F.array(*needed))
+    def targets(whole: str) -> str:
+        needed = (f"{pct}, {whole} * {pct} / 100 * (1 - {WEIGHT_TOLERANCE})" for pct in percents)
+        return f"map({', '.join(needed)})"
 
     sizes = distribution.rows.groupBy(*groups).agg(F.sum("n_rows").alias("n_rows"))
     return (

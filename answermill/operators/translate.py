@@ -12,14 +12,14 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from answermill.conventions import KEY_CANDIDATES, ROW_ID
 from answermill.functions.codes import cell_sql, code_number, code_text_sql, is_number, label_sql
-from answermill.functions.expressions import constant
-from answermill.functions.text import array_sql, fold_name, identifier
+from answermill.functions.expressions import constant, let_sql
+from answermill.functions.text import array_sql, fold_name, fold_sql, identifier
 from answermill.operators.codebook import VARIABLE, code_entries
 from answermill.operators.skew import Lookup
 from answermill.runtime import small_frame
@@ -28,6 +28,8 @@ from answermill.sources.scratch import checkpoint
 # A literal list is searched from start to end, so a hash join is faster beyond this length.
 MAX_INLINE_CODES = 48
 
+_TEXT_MAPS = "array<map<string, int>>"
+
 
 @dataclass(frozen=True)
 class Coding:
@@ -78,7 +80,7 @@ class Coding:
             if len(self.first_entries.get(field.name, ())) > MAX_INLINE_CODES:
                 entry = f"_entry_{len(labels)}"
                 table = self._join_entries(table, field, entry)
-                labels[field.name] = label_sql(_text_sql(field, cell_sql(field)), entry)
+                labels[field.name] = _label_sql(field, cell_sql(field), entry)
             else:
                 inlined[is_number(field)].append(field)
         for index, alike in enumerate(inlined.values()):
@@ -91,26 +93,22 @@ class Coding:
 
     def _label_together(self, table: DataFrame, alike: list[StructField], name: str) -> DataFrame:
         """Add an array with the labels of columns that are all numbers or all text."""
-        match, match_type = ("number", "double") if is_number(alike[0]) else ("code", "string")
-        code_lists = []
+        match = "number" if is_number(alike[0]) else "code"
+        entries, slots = [], []
         for field in alike:
             rows = [r for r in self.first_entries.get(field.name, ()) if r[match] is not None]
-            entries = [{"label": row.label, "has_blank": row.has_blank} for row in rows]
-            code_lists.append({"codes": [row[match] for row in rows], "entries": entries})
-        literal = constant(
-            code_lists,
-            f"array<struct<codes: array<{match_type}>, "
-            "entries: array<struct<label: string, has_blank: boolean>>>>",
-        )
-        position = f"int(array_position(list.codes, {_match_sql(alike[0], 'cell')}))"
-        entries = f"zip_with(_cells, _lists, (cell, list) -> get(list.entries, {position} - 1))"
-        label = label_sql(_text_sql(alike[0], "cell"), "entry")
-        return (
-            table.withColumns(
-                {"_cells": F.expr(array_sql(map(cell_sql, alike))), "_lists": literal}
-            )
-            .withColumn(name, F.expr(f"zip_with(_cells, {entries}, (cell, entry) -> {label})"))
-            .drop("_cells", "_lists")
+            slots.append({row[match]: slot for slot, row in enumerate(rows, len(entries))})
+            entries += [{"label": row.label, "rival": row.rival} for row in rows]
+        literals = {
+            "_entries": constant(entries, "array<struct<label: string, rival: string>>"),
+            "_slots": _number_maps(slots) if match == "number" else constant(slots, _TEXT_MAPS),
+        }
+        entry = f"get(_entries, slots[{_match_sql(alike[0], 'cell')}])"
+        label = _label_sql(alike[0], "cell", entry)
+        cells = array_sql(map(cell_sql, alike))
+        return table.withColumns(literals).selectExpr(
+            "* EXCEPT (_entries, _slots)",
+            f"zip_with({cells}, _slots, (cell, slots) -> if(cell IS NULL, NULL, {label})) {name}",
         )
 
     def _join_entries(self, table: DataFrame, field: StructField, name: str) -> DataFrame:
@@ -120,7 +118,7 @@ class Coding:
             & (F.col("variable_name") == fold_name(field.name))
         ).select(
             (code_number("code") if is_number(field) else F.col("code")).alias("_code"),
-            F.struct("label", "has_blank").alias(name),
+            F.struct("label", "rival").alias(name),
         )
         coded = table.withColumn("_code", F.expr(_match_sql(field, cell_sql(field))))
         return Lookup(entries, ["_code"]).join_to(coded).drop("_code")
@@ -224,9 +222,22 @@ def _first_entries(
     return dict(first_entries)
 
 
+def _number_maps(maps: list[dict[float, int]]) -> Column:
+    """A literal array of maps with double keys, which JSON cannot express."""
+    pairs = (", ".join(f"double('{key}'), {slot}" for key, slot in own.items()) for own in maps)
+    return F.expr(f"cast({array_sql(f'map({own})' for own in pairs)} AS array<map<double, int>>)")
+
+
 def _match_sql(field: StructField, cell: str) -> str:
     """Numbers are looked up as numbers, so that only unmatched ones are ever printed."""
-    return cell if is_number(field) else f"upper(rtrim({cell}))"
+    return cell if is_number(field) else fold_sql(cell)
+
+
+def _label_sql(field: StructField, cell: str, entry: str) -> str:
+    if not is_number(field):
+        return label_sql(cell, entry)
+    unmatched = let_sql("text", code_text_sql(cell), label_sql("text", entry))
+    return f"coalesce({entry}.label, {unmatched})"
 
 
 def _text_sql(field: StructField, cell: str) -> str:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from answermill.jobs.ingest import VARIABLE_INVENTORY
 from answermill.jobs.metadata import store_table_descriptions, store_variable_catalog
 from answermill.operators.catalog import (
     availability,
@@ -13,23 +12,12 @@ from answermill.operators.catalog import (
     find_variables,
 )
 from answermill.operators.codebook import classify_variables, find_conflicts, find_label_drift
-from answermill.operators.stacking import variable_inventory
-from answermill.plans.files import default_load_files
+from answermill.plans.inputs import inventoried_warehouse
 from answermill.sources.tables import read_table, read_tables
-from answermill.sources.transport import readable_files
-from answermill.sources.warehouse import METADATA, Warehouse
 
 SEARCH_PHRASES = ("kidney", "sugar level", "at night")
 
 
-def inventoried_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse with the default load's variable inventory, taken from the headers alone."""
-    warehouse = Warehouse.in_scratch(spark)
-    inventory = variable_inventory(readable_files(default_load_files(spark, data_dir)))
-    warehouse.write(METADATA, VARIABLE_INVENTORY, inventory)
-    return warehouse
-
-
 def build_table_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the distinct, cleaned descriptions of the tables that the default load reads."""
     table_docs = read_table(spark, data_dir, "table_docs")

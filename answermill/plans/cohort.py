@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from answermill.models.sampling_design import weighted_proportions
-from answermill.operators.cohort import Cohort, count_answers, study_columns
+from answermill.operators.cohort import count_answers, study_columns
 from answermill.operators.respondents import (
     analysis_table,
     answer_shares,
@@ -13,17 +13,13 @@ from answermill.operators.respondents import (
     ratio_percentiles,
 )
 from answermill.operators.skew import balanced_join
+from answermill.plans.inputs import read_cohort
 from answermill.sources.tables import CODED_ANSWERS, read_respondent_tables, read_table, read_tables
 
 PERCENTS = (5, 25, 50, 75, 95)
 BASELINE_CHARACTERISTICS = ("riagendr", "ridreth1", "dmdedu")
 
 
-def read_cohort(spark: SparkSession, data_dir: str) -> Cohort:
-    """The input tables that form the cohort."""
-    return Cohort(*read_tables(spark, data_dir, "urine_lab", "demographics", "diabetes_answers"))
-
-
 def albumin_creatinine_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete cases with their albumin-creatinine ratio, traits and diabetes status."""
     return study_columns(read_cohort(spark, data_dir).rows())

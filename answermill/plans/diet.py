@@ -8,7 +8,7 @@ from answermill.jobs.translation import translate_tables
 from answermill.operators.diet import daily_totals, food_reach, portion_quantiles, top_foods
 from answermill.operators.translate import read_coding
 from answermill.plans.cohort import PERCENTS
-from answermill.plans.translation import respondent_warehouse
+from answermill.plans.inputs import respondent_warehouse
 from answermill.sources.tables import read_table, read_tables
 
 N_TOP_FOODS = 10

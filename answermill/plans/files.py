@@ -16,15 +16,10 @@ from answermill.jobs.ingest import (
     stack_table,
     store_exclusion_list,
 )
-from answermill.operators.manifest import (
-    build_exclusion_list,
-    mark_excluded,
-    named_files,
-    public_files,
-    unexcluded_files,
-)
+from answermill.operators.manifest import mark_excluded, named_files, public_files, table_spellings
 from answermill.operators.skew import with_group_summary
 from answermill.operators.stacking import schema_drift
+from answermill.plans.inputs import default_load_files
 from answermill.runtime import spread
 from answermill.sources.export import read_tsv, write_tsv
 from answermill.sources.scratch import scratch_path
@@ -44,10 +39,15 @@ DEMO_SCHEMA = """
 PSA_SCHEMA = "seqn bigint, kid221 string, psxtot double, psq010 double, psxnote string"
 
 
-def default_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The public files that the exclusion list leaves."""
-    source_files, exclusions = read_tables(spark, data_dir, "source_files", "exclusions")
-    return unexcluded_files(source_files, build_exclusion_list(exclusions, source_files))
+def excluded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the exclusion list: the hand-kept entries and the tables of limited-access files."""
+    inputs = read_tables(spark, data_dir, "source_files", "exclusions")
+    return store_exclusion_list(Warehouse.in_scratch(spark), *inputs)
+
+
+def canonical_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where cutting and upper-casing the listed names merges several of them into one table."""
+    return table_spellings(named_files(read_table(spark, data_dir, "source_files")))
 
 
 def select_manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from answermill.models import diabetes, imputation, ratio
-from answermill.plans.cohort import read_cohort
+from answermill.plans.inputs import read_cohort
 from answermill.sources.tables import QUESTIONNAIRE_ITEMS, read_table
 from answermill.sources.warehouse import METADATA, Warehouse
 
@@ -23,6 +23,16 @@ def albumin_ratio_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratio.fit_summary(read_cohort(spark, data_dir))
 
 
+def albumin_ratio_residual_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-number summary of that regression's residuals, which shows how skewed they are."""
+    return ratio.residual_quartiles(read_cohort(spark, data_dir))
+
+
+def albumin_ratio_gamma_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same predictors in a gamma model, whose effects are factors on the mean ratio."""
+    return ratio.relative_effects(read_cohort(spark, data_dir))
+
+
 def score_cohort_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the regression, and predict everyone's ratio with the model as it is read back."""
     cohort = read_cohort(spark, data_dir)

@@ -11,7 +11,7 @@ from answermill.jobs.metadata import (
     CODEBOOK,
     TABLE_DESCRIPTIONS,
     VARIABLE_CATALOG,
-    apply_codebook_release,
+    draft_merged_codebook,
     load_metadata_files,
     set_aside_bad_records,
 )
@@ -20,7 +20,7 @@ from answermill.operators.audit import header_mismatches
 from answermill.operators.catalog import documented_variables
 from answermill.operators.codebook import VARIABLE, diff_release
 from answermill.operators.reshape import union_all
-from answermill.plans.catalog import inventoried_warehouse
+from answermill.plans.inputs import inventoried_warehouse
 from answermill.runtime import run_concurrently, small_frame, spread
 from answermill.sources.delimited import bad_records
 from answermill.sources.release import CODEBOOK_FILE, MAPPING_FOLDER, ONTOLOGY_FOLDER, VARIABLE_FILE
@@ -116,7 +116,8 @@ def merge_codebook_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the codebook, upsert the release into it, and return the merged table."""
     warehouse = Warehouse.in_scratch(spark)
     warehouse.write(METADATA, CODEBOOK, read_table(spark, data_dir, "codebook"))
-    return apply_codebook_release(warehouse, read_table(spark, data_dir, "text_files"))
+    draft_merged_codebook(warehouse, read_table(spark, data_dir, "text_files")).commit()
+    return warehouse.read(METADATA, CODEBOOK)
 
 
 def diff_codebook_release(spark: SparkSession, data_dir: str) -> DataFrame:

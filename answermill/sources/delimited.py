@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answermill.functions.expressions import let_sql, text_array
+from answermill.functions.text import array_sql
 from answermill.sources.filesystem import qualified
 
 # Only the files of this folder enclose fields in double quotes.
@@ -27,7 +29,9 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^\t\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:\t{_FIELD})*+)(?:\r?\n|\z)"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
+_PLAIN_LINE = r"((?:[^\r\n]++|\r(?!\n))*+)"
 
+_IS_QUOTING = f"folder = '{QUOTING_FOLDER}'"
 _FILE = ["file_id", "folder", "file_name"]
 
 
@@ -46,11 +50,12 @@ def read_text_folder(spark: SparkSession, root: str) -> DataFrame:
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Each file's `header` as an array of names, empty if it has no line. No more is parsed."""
-    quoted = F.regexp_extract("file_text", rf"\A(?:\r?\n)*+{_RECORD}", 1)
-    plain = F.regexp_extract("file_text", r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)", 1)
-    lines = files.select(*_FILE, F.when(_is_quoting(), quoted).otherwise(plain).alias("line"))
-    header = F.when(F.col("line") != "", _names(F.col("line"))).otherwise(F.array())
-    return lines.select(*_FILE, header.alias("header"))
+    quoted, plain = (
+        rf"regexp_extract(file_text, r'\A(?:\r?\n)*+{line}', 1)" for line in (_RECORD, _PLAIN_LINE)
+    )
+    return files.selectExpr(*_FILE, f"if({_IS_QUOTING}, {quoted}, {plain}) AS line").selectExpr(
+        *_FILE, f"if(line = '', array(), {_names_sql('line')}) AS header"
+    )
 
 
 def read_records(files: DataFrame, fields: Mapping[str, str] | None = None) -> DataFrame:
@@ -59,46 +64,41 @@ def read_records(files: DataFrame, fields: Mapping[str, str] | None = None) -> D
     `reason` says why a record is bad, and is null for a good one. `fields` maps further output
     columns to header names. Such a column is null where the field is empty or the file lacks it.
     """
-    fields = dict(fields or {})
-    names = list(dict.fromkeys([*fields.values(), *INTEGER_FIELDS]))
-    slots = {name: f"_slot_{index}" for index, name in enumerate(names)}
-    lines = F.when(_is_quoting(), F.regexp_extract_all("file_text", F.lit(_RECORD), 1)).otherwise(
-        F.split("file_text", r"\r?\n")
-    )
-    records = (
-        files.select(*_FILE, F.array_remove(lines, "").alias("_lines"))
-        .withColumn("_header", _names(F.get("_lines", 0)))
-        .withColumns(
-            {
-                "_n_names": F.size("_header"),
-                **{
-                    slot: (F.array_position("_header", name) - 1).cast("int")
-                    for name, slot in slots.items()
-                },
-            }
+    fields = fields or {}
+    lines = rf"""array_remove(if({_IS_QUOTING},
+        regexp_extract_all(file_text, r'{_RECORD}', 1), split(file_text, r'\r?\n')), '')"""
+    wanted = [*fields.values(), *INTEGER_FIELDS]
+    written = [f"get(_fields, _slots[{index}])" for index in range(len(wanted))]
+    reason = f"""CASE
+        WHEN size(_fields) < _n_names THEN 'too_few_fields'
+        WHEN size(_fields) > _n_names THEN 'too_many_fields'
+        WHEN {" OR ".join(map(_is_no_integer_sql, written[len(fields) :]))} THEN 'not_an_integer'
+    END"""
+    cells = f"cast({array_sql(written[: len(fields)])} AS array<string>)"
+    parsed = f"""struct(size(_fields) AS n_fields, {reason} AS reason,
+        transform({cells}, field -> {_value_sql("field")}) AS _values)"""
+    return (
+        files.selectExpr(*_FILE, f"{lines} AS _lines")
+        .selectExpr("*", f"{_names_sql('get(_lines, 0)')} AS _header")
+        .withColumn("_wanted", text_array(wanted))
+        .selectExpr(
+            *_FILE,
+            "_lines",
+            "size(_header) AS _n_names",
+            "transform(_wanted, name -> int(array_position(_header, name)) - 1) AS _slots",
         )
-        .select("*", F.posexplode("_lines").alias("record_no", "_line"))
+        # Being outer spares the optimizer from splitting each file again to see if it is empty.
+        .selectExpr("*", "posexplode_outer(_lines) AS (record_no, _line)")
         .where("record_no > 0")
-        # A generator is evaluated once per record; later filters cannot duplicate the split.
-        .withColumn("_fields", F.explode(F.array(_split(F.col("_line")))))
-    )
-
-    def value(name: str) -> Column:
-        return _value(F.get("_fields", slots[name]))
-
-    n_fields = F.size("_fields")
-    reason = F.when(n_fields < F.col("_n_names"), "too_few_fields")
-    reason = reason.when(n_fields > F.col("_n_names"), "too_many_fields")
-    integers = F.array(*(F.get("_fields", slots[name]) for name in INTEGER_FIELDS))
-    reason = reason.when(
-        F.exists(F.transform(F.array_compact(integers), _value), _is_bad_integer), "not_an_integer"
-    )
-    return records.select(
-        *_FILE,
-        F.col("record_no").cast("bigint"),
-        n_fields.alias("n_fields"),
-        reason.alias("reason"),
-        *(value(name).alias(column) for column, name in fields.items()),
+        # A generator is evaluated once per record; later filters cannot duplicate the parsing.
+        .selectExpr("*", f"inline(array({let_sql('_fields', _split_sql('_line'), parsed)}))")
+        .selectExpr(
+            *_FILE,
+            "bigint(record_no) AS record_no",
+            "n_fields",
+            "reason",
+            *(f"_values[{index}] AS {column}" for index, column in enumerate(fields)),
+        )
     )
 
 
@@ -112,31 +112,28 @@ def bad_records(files: DataFrame) -> DataFrame:
     return read_records(files).where("reason IS NOT NULL")
 
 
-def _is_quoting() -> Column:
-    return F.col("folder") == QUOTING_FOLDER
-
+def _split_sql(line: str) -> str:
+    return rf"""if({_IS_QUOTING} AND contains({line}, '"'),
+        regexp_extract_all(char(9) || {line}, r'\t({_FIELD})', 1), split({line}, char(9)))"""
 
-def _split(line: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(rf"\t({_FIELD})"), 1)
-    return F.when(_is_quoting() & line.contains('"'), quoted).otherwise(F.split(line, "\t"))
 
+def _names_sql(line: str) -> str:
+    return f"transform({_split_sql(line)}, field -> {_value_sql('field')})"
 
-def _names(line: Column) -> Column:
-    return F.transform(_split(line), _value)
 
-
-def _value(field: Column) -> Column:
+def _value_sql(field: str) -> str:
     """A field without its enclosing quotes, or null if it is empty."""
-    is_quoted = _is_quoting() & field.startswith('"')
-    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
-    is_simple = F.locate('"', field, 2) == F.length(field)
-    return (
-        F.when((field == "") | (is_quoted & field.isin('"', '""')), None)
-        .when(~is_quoted, field)
-        .when(is_simple, F.btrim(field, F.lit('"')))
-        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
-    )
-
-
-def _is_bad_integer(text: Column) -> Column:
-    return text.isNotNull() & ~(text.rlike(INTEGER_PATTERN) & text.try_cast("int").isNotNull())
+    inside, after = (f"regexp_extract({field}, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
+    return f"""CASE
+        WHEN {field} = '' THEN NULL
+        WHEN NOT (startswith({field}, '"') AND {_IS_QUOTING}) THEN {field}
+        WHEN {field} IN ('"', '""') THEN NULL
+        WHEN locate('"', {field}, 2) = length({field}) THEN btrim({field}, '"')
+        ELSE replace({inside}, '""', '"') || {after}
+    END"""
+
+
+def _is_no_integer_sql(field: str) -> str:
+    fits = f"value RLIKE r'{INTEGER_PATTERN}' AND try_cast(value AS int) IS NOT NULL"
+    is_bad = let_sql("value", _value_sql(field), f"value IS NOT NULL AND NOT ({fits})")
+    return f"({field} IS NOT NULL AND {is_bad})"

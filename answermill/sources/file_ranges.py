@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,7 +15,7 @@ from answermill.runtime import ship_with_tasks
 
 TAIL_BYTES = 2**16
 
-_PROBE_SCHEMA = "_head binary, _size bigint, _used bigint"
+_PROBE_SCHEMA = "_head binary, n_bytes bigint, _used_bytes bigint"
 
 
 def probe_files(files: DataFrame, head_bytes: int) -> DataFrame:
@@ -30,8 +32,8 @@ def probe_files(files: DataFrame, head_bytes: int) -> DataFrame:
                 yield (
                     batch.slice(index, 1)
                     .append_column("_head", pa.array([head], pa.binary()))
-                    .append_column("_size", pa.array([size], pa.int64()))
-                    .append_column("_used", pa.array([used], pa.int64()))
+                    .append_column("n_bytes", pa.array([size], pa.int64()))
+                    .append_column("_used_bytes", pa.array([used], pa.int64()))
                 )
 
     schema = StructType([*files.schema, *StructType.fromDDL(_PROBE_SCHEMA)])
@@ -46,9 +48,9 @@ def read_range(path: str, start: int, length: int) -> bytes:
 
 
 def _open(path: str) -> pa.NativeFile:
-    if path.startswith("/"):
-        return fs.LocalFileSystem().open_input_file(path)
-    system, location = fs.FileSystem.from_uri(path)
+    """Open a path as Spark writes it, which unlike a URI has nothing escaped."""
+    uri = quote(f"file:{path}" if path.startswith("/") else path, safe="/:@")
+    system, location = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
     return system.open_input_file(location)
 
 

@@ -8,11 +8,9 @@ can be cut into blocks that different tasks decode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from answermill.functions.expressions import let
-from answermill.functions.text import fold
+from answermill.functions.expressions import let_sql
 from answermill.sources.file_ranges import probe_files
 
 READABLE, WARNING, ERROR = "readable", "warning", "error"
@@ -53,44 +51,40 @@ def inspect_files(files: DataFrame) -> DataFrame:
     sound but its records are cut short. Only readable files have variables and records.
     """
     if "file_bytes" in files.columns:
-        head, size = F.col("file_bytes"), F.length("file_bytes").cast("bigint")
-        used = F.expr("length(trim(TRAILING X'20' FROM file_bytes))")
-        probed = files
+        probed = files.selectExpr("*", "file_bytes AS _head", "bigint(length(file_bytes)) n_bytes")
+        # Blanks beyond one record and its padding cannot change the verdict.
+        tail = _latin1(f"substring(file_bytes, -width - {LINE})")
+        used_bytes = let_sql("tail", tail, "n_bytes - octet_length(tail) + octet_length(rtrim(tail))")
     else:
-        head, size, used = F.col("_head"), F.col("_size"), F.col("_used")
-        probed = probe_files(files, MAX_HEADER_BYTES)
-    count = _latin1(F.substring(head, VARIABLE_COUNT_AT + 1, 4))
-    n_variables = F.when(count.rlike("[0-9]{4}"), count.cast("int"))
-    data_start = (PREAMBLE + F.ceil(n_variables * ENTRY / LINE) * LINE + LINE).cast("int")
-    probed = probed.withColumns(
-        {
-            "_n_variables": n_variables,
-            "data_start": data_start,
-            "_header": F.substring(head, 1, data_start),
-            "n_bytes": size,
-            "_used": used,
-        }
+        probed, used_bytes = probe_files(files, MAX_HEADER_BYTES), "_used_bytes"
+    width = "aggregate(variables, 0, (total, v) -> total + v.length)"
+    layout = let_sql("used_bytes", used_bytes, _layout_sql())
+    layout = let_sql("variables", _variables_sql(), let_sql("width", width, layout))
+    count = _latin1(f"substring(_head, {VARIABLE_COUNT_AT + 1}, 4)")
+    entry_lines = f"ceil(_n_variables * {ENTRY} / {LINE})"
+    return (
+        probed.selectExpr("*", f"if({count} RLIKE '[0-9]{{4}}', int({count}), NULL) _n_variables")
+        .selectExpr("*", f"int({PREAMBLE} + ({entry_lines} + 1) * {LINE}) AS data_start")
+        .selectExpr("*", "substring(_head, 1, data_start) AS _header")
+        # A generator is evaluated once per file; later filters on `status` cannot duplicate it.
+        .selectExpr(*files.columns, "n_bytes", "data_start", f"inline(array({layout}))")
     )
-    # A generator is evaluated once per file; later filters on `status` cannot duplicate it.
-    layout = F.inline(F.array(let(_variables(), _layout)))
-    return probed.select(*files.columns, "n_bytes", "data_start", layout)
 
 
 def readable_files(files: DataFrame) -> DataFrame:
     """The inspected files that can be decoded."""
-    return inspect_files(files).where(F.col("status") == READABLE)
+    return inspect_files(files).where(f"status = '{READABLE}'")
 
 
 def file_variables(inspected: DataFrame, *keep: str) -> DataFrame:
     """One row per variable in each readable file's header, after the `keep` columns."""
-    variable = F.col("variable")
-    return inspected.select(*keep, F.posexplode("variables").alias("slot", "variable")).select(
+    return inspected.selectExpr(*keep, "posexplode(variables) AS (slot, variable)").selectExpr(
         *keep,
-        (F.col("slot") + 1).alias("ordinal"),
-        variable["name"].alias("variable_name"),
-        F.when(variable["type"] == TEXT_TYPE, "string").otherwise("double").alias("data_type"),
-        variable["length"].alias("byte_length"),
-        variable["label"].alias("variable_label"),
+        "slot + 1 AS ordinal",
+        "variable.name AS variable_name",
+        f"if(variable.type = {TEXT_TYPE}, 'string', 'double') AS data_type",
+        "variable.length AS byte_length",
+        "variable.label AS variable_label",
     )
 
 
@@ -100,89 +94,66 @@ def record_blocks(inspected: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataF
     The first block starts at 0, and a file without records keeps one empty block. Content that
     came in `file_bytes` is sliced into `records`. Files in storage are not read until decoding.
     """
-    width, n_records = F.col("record_length"), F.col("n_records")
-    per_block = F.greatest(F.floor(block_bytes / width), F.lit(1))
-    blocks, sliced = inspected, {}
+    per_block = f"greatest({block_bytes} DIV record_length, 1)"
+    kept, count, sliced = inspected.drop("file_bytes").columns, "n_records", []
     if "file_bytes" in inspected.columns:
-        data = F.substring("file_bytes", F.col("data_start") + 1, (n_records * width).cast("int"))
-        blocks = inspected.withColumn("records", data).drop("file_bytes")
+        data = "substring(file_bytes, data_start + 1, n_records * record_length)"
+        inspected = inspected.selectExpr(*kept, f"{data} AS _data")
         # Counting from the content has Spark fetch it once per file instead of once per block.
-        n_records = F.zeroifnull(F.floor(F.length("records") / width))
-        start, length = F.col("first_record") * width + 1, per_block * width
-        sliced = {"records": F.substring("records", start.cast("int"), length.cast("int"))}
-    starts = F.sequence(F.lit(0), F.greatest(n_records - 1, F.lit(0)), per_block)
-    remaining = F.col("n_records") - F.col("first_record")
-    return blocks.withColumn("first_record", F.explode(starts)).withColumns(
-        {"block_records": F.least(per_block, remaining), **sliced}
+        count = "length(_data) DIV record_length"
+        start, length = "first_record * record_length + 1", f"{per_block} * record_length"
+        sliced = [f"substring(_data, {start}, {length}) AS records"]
+    starts = f"sequence(0, greatest({count} - 1, 0), {per_block})"
+    size = f"least({per_block}, n_records - first_record)"
+    return inspected.selectExpr("*", f"explode({starts}) AS first_record").selectExpr(
+        *kept, "first_record", f"{size} AS block_records", *sliced
     )
 
 
-def _latin1(binary: Column) -> Column:
-    return F.decode(binary, "ISO-8859-1")
+def _latin1(binary: str) -> str:
+    return f"decode({binary}, 'ISO-8859-1')"
 
 
-def _variables() -> Column:
+def _variables_sql() -> str:
     """The header's entries. They are split as hex, which Spark can both search and convert."""
-
-    def parse(entry: Column) -> Column:
-        digits = {
-            name: F.substring(entry, 2 * offset + 1, 2 * length)
-            for name, (offset, length) in ENTRY_FIELDS.items()
-        }
-        return F.struct(
-            fold(_latin1(F.unhex(digits["name"]))).alias("name"),
-            F.nullif(F.rtrim(_latin1(F.unhex(digits["label"]))), F.lit("")).alias("label"),
-            *(
-                F.conv(digits[name], 16, 10).try_cast("int").alias(name)
-                for name in ("type", "length", "offset")
-            ),
-        )
-
-    entries = F.hex(F.substring("_header", PREAMBLE + 1, F.col("_n_variables") * ENTRY))
-    return F.transform(F.regexp_extract_all(entries, F.lit(f".{{{2 * ENTRY}}}"), 0), parse)
-
-
-def _has_sound_headers(variables: Column, record_length: Column) -> Column:
-    def has_mark(start: Column | int, mark: str) -> Column:
-        return F.substring("_header", start + 1, len(mark)) == F.lit(mark.encode())
-
-    def fits(variable: Column) -> Column:
-        kind, length = variable["type"], variable["length"]
-        is_number = (kind == NUMBER_TYPE) & length.between(2, 8)
-        is_text = (kind == TEXT_TYPE) & (length > 0)
-        in_record = variable["offset"] <= record_length - length
-        return (is_number | is_text) & in_record & (variable["name"] != "")
-
-    sound = (F.length("_header") == F.col("data_start")) & (F.col("_n_variables") > 0)
-    for line, mark in PREAMBLE_MARKS.items():
-        sound &= has_mark(line * LINE, mark)
-    sound &= has_mark(F.col("data_start") - LINE, OBS_MARK)
-    has_distinct_names = F.size(F.array_distinct(variables["name"])) == F.col("_n_variables")
-    return F.coalesce(sound & has_distinct_names & F.forall(variables, fits), F.lit(False))
-
-
-def _layout(variables: Column) -> Column:
-    data_bytes = F.col("n_bytes") - F.col("data_start")
-    used_bytes = F.col("_used") - F.col("data_start")
-
-    def outcome(status: str, variables=None, record_length=None, n_records=0) -> Column:
-        return F.struct(
-            F.lit(status).alias("status"),
-            F.lit(variables).alias("variables"),
-            F.lit(record_length).alias("record_length"),
-            F.lit(n_records).alias("n_records"),
-        )
-
-    def judge(record_length: Column) -> Column:
-        n_whole = F.floor(data_bytes / record_length)
-        is_cut = (F.col("n_bytes") % LINE != 0) | (used_bytes > n_whole * record_length)
-        # Blank records that start within the last 79 bytes only pad the final line.
-        unpadded = F.greatest(used_bytes, data_bytes - (LINE - 1), F.lit(0))
-        n_records = F.least(n_whole, F.ceil(unpadded / record_length))
-        return (
-            F.when(~_has_sound_headers(variables, record_length), outcome(ERROR))
-            .when(is_cut, outcome(WARNING))
-            .otherwise(outcome(READABLE, variables, record_length, n_records))
-        )
-
-    return let(F.aggregate(variables, F.lit(0), lambda n, v: n + v["length"]), judge)
+    digits = {
+        name: f"substring(entry, {2 * offset + 1}, {2 * length})"
+        for name, (offset, length) in ENTRY_FIELDS.items()
+    }
+    name, label = (_latin1(f"unhex({digits[field]})") for field in ("name", "label"))
+    entries = f"hex(substring(_header, {PREAMBLE + 1}, _n_variables * {ENTRY}))"
+    return f"""transform(regexp_extract_all({entries}, '.{{{2 * ENTRY}}}', 0), entry -> struct(
+        upper(rtrim({name})) AS name,
+        nullif(rtrim({label}), '') AS label,
+        int(conv({digits["type"]}, 16, 10)) AS type,
+        int(conv({digits["length"]}, 16, 10)) AS length,
+        try_cast(conv({digits["offset"]}, 16, 10) AS int) AS offset))"""
+
+
+def _sound_headers_sql() -> str:
+    marks = {line * LINE: mark for line, mark in PREAMBLE_MARKS.items()}
+    has_marks = " AND ".join(
+        f"substring(_header, {start} + 1, {len(mark)}) = binary('{mark}')"
+        for start, mark in {**marks, f"data_start - {LINE}": OBS_MARK}.items()
+    )
+    return f"""length(_header) = data_start AND {has_marks}
+        AND _n_variables > 0 AND size(array_distinct(variables.name)) = _n_variables
+        AND forall(variables, v -> v.name != '' AND v.offset <= width - v.length AND CASE v.type
+            WHEN {NUMBER_TYPE} THEN v.length BETWEEN 2 AND 8
+            WHEN {TEXT_TYPE} THEN v.length > 0
+        END)"""
+
+
+def _layout_sql() -> str:
+    """The verdict, from the `variables`, their `width` and the size without trailing blanks."""
+    outcome = "struct('{}' AS status, {} AS variables, {} AS record_length, {} AS n_records)".format
+    n_whole = "((n_bytes - data_start) DIV width)"
+    is_cut = f"n_bytes % {LINE} != 0 OR used_bytes > data_start + {n_whole} * width"
+    # Blank records that start within the last 79 bytes only pad the final line.
+    unpadded = f"(greatest(used_bytes, n_bytes - {LINE - 1}, data_start) - data_start)"
+    n_records = f"least({n_whole}, ceil({unpadded} / width))"
+    return f"""CASE
+        WHEN ({_sound_headers_sql()}) IS NOT TRUE THEN {outcome(ERROR, "NULL", "NULL", 0)}
+        WHEN {is_cut} THEN {outcome(WARNING, "NULL", "NULL", 0)}
+        ELSE {outcome(READABLE, "variables", "width", n_records)}
+    END"""

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from answermill.functions.expressions import total
-from answermill.jobs.ingest import DOWNLOAD_ERRORS, FILE_LOG, FILE_LOG_COLUMNS, failures, table_folder
+from answermill.jobs.ingest import (
+    DOWNLOAD_ERRORS,
+    FILE_LOG,
+    FILE_LOG_COLUMNS,
+    failures,
+    table_folder,
+)
 from answermill.operators.manifest import mark_excluded, named_files, public_files
 from answermill.sources.transport import ERROR, WARNING, inspect_files, record_blocks
 from answermill.sources.transport_records import decode_records

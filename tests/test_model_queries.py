@@ -74,6 +74,27 @@ def test_fit_summary(spark, data_dir, cohort):
     assert_rows(models.albumin_ratio_fit_summary(spark, data_dir), expected, TOLERANCE)
 
 
+def test_residual_quartiles(spark, data_dir, cohort):
+    x, expected = design_of(cohort), []
+    if is_unique(x):
+        residuals = cohort.ratio - x @ np.linalg.lstsq(x, cohort.ratio)[0]
+        expected = [(pct, np.percentile(residuals, pct)) for pct in (0, 25, 50, 75, 100)]
+    assert_rows(models.albumin_ratio_residual_quartiles(spark, data_dir), expected, TOLERANCE)
+
+
+def test_gamma_model_solves_its_likelihood_equations(spark, data_dir, cohort):
+    rows = cohort[cohort.ratio > 0]
+    fit = models.albumin_ratio_gamma_model(spark, data_dir).toArrow().to_pandas()
+    assert fit.empty == rows.empty
+    if not rows.empty:
+        x = design_of(rows)
+        fit = fit.set_index("term").loc[x.columns]
+        relative = rows.ratio / np.exp(x @ fit.estimate) - 1
+        _, corrections, std_errors = zip(*least_squares(x, relative))
+        assert corrections == pytest.approx(np.zeros(len(fit)), abs=1e-5)
+        assert std_errors == pytest.approx(fit.std_error.tolist(), rel=1e-5)
+
+
 def test_predictions(spark, data_dir, cohort):
     people = run_sql(
         data_dir,
