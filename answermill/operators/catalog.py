@@ -12,7 +12,7 @@ from answermill.functions.expressions import text_array
 from answermill.functions.text import clean_name, fold, strip_quotes, without_quotes
 from answermill.operators.codebook import VARIABLE
 from answermill.operators.reshape import union_all
-from answermill.operators.skew import Lookup
+from answermill.operators.skew import Lookup, summary_to_join
 
 TABLE_DESCRIPTION_COLUMNS = (
     "description",
@@ -97,13 +97,11 @@ def coverage_gaps(
     sightings = union_all(
         documented_variables(rows, F.lit(flag).alias("source")) for flag, rows in sources.items()
     )
-    described = table_docs.select(
-        clean_name("table_name").alias("table_name"), F.lit(True).alias("table_described")
-    )
+    described = _per_table(table_docs, F.lit(True).alias("table_described"))
     return (
         sightings.groupBy(*VARIABLE)
         .agg(*(F.bool_or(F.col("source") == flag).alias(flag) for flag in sources))
-        .join(described.distinct(), "table_name", "left")
+        .join(described, "table_name", "left")
         .fillna({"table_described": False})
         .where("NOT (in_codebook AND in_variable_docs AND table_described)")
     )
@@ -122,8 +120,8 @@ def find_variables(
         f"in_{column}": F.col(column).contains(F.lower("phrase")).eqNullSafe(True)
         for column in ("label", "question")
     }
-    years = table_docs.groupBy(clean_name("table_name").alias("table_name")).agg(
-        F.min("begin_year").alias("begin_year"), F.max("end_year").alias("end_year")
+    years = _per_table(
+        table_docs, F.min("begin_year").alias("begin_year"), F.max("end_year").alias("end_year")
     )
     return (
         texts.withColumn("phrase", F.explode(text_array(phrases)))
@@ -162,3 +160,8 @@ def availability(variable_docs: DataFrame, table_docs: DataFrame) -> DataFrame:
         )
         .drop("years")
     )
+
+
+def _per_table(table_docs: DataFrame, *aggregates: Column) -> DataFrame:
+    cleaned = table_docs.withColumn("table_name", clean_name("table_name"))
+    return summary_to_join(cleaned, ["table_name"], *aggregates)

@@ -11,7 +11,7 @@ from answermill.conventions import KEY_CANDIDATES, RANGE_MARKER
 from answermill.functions.codes import cut_sql
 from answermill.functions.expressions import text_array
 from answermill.functions.text import fold, fold_name, fold_sql, greatest_text_sql
-from answermill.operators.skew import with_group_summary
+from answermill.operators.skew import summary_to_join, with_group_summary
 
 VARIABLE = ["table_name", "variable_name"]
 CODE = [*VARIABLE, "code"]
@@ -54,18 +54,15 @@ def code_entries(codebook: DataFrame, tables: Iterable[str] | None = None) -> Da
 
 def codebook_variables(codebook: DataFrame, tables: Iterable[str] | None = None) -> DataFrame:
     """The distinct folded (table_name, variable_name) pairs that the codebook documents."""
-    return fold_codebook(codebook, tables).select(*VARIABLE).dropna().distinct()
+    return summary_to_join(fold_codebook(codebook, tables).dropna(subset=VARIABLE), VARIABLE)
 
 
 def detect_keys(columns: DataFrame, candidates: Sequence[str] = KEY_CANDIDATES) -> DataFrame:
     """Each table's `key_column`: the most preferred candidate among its variables."""
     name = fold("variable_name")
     preference = F.array_position(text_array(candidates), name)
-    return (
-        columns.where(name.isin(*candidates))
-        .groupBy("table_name")
-        .agg(F.min_by("variable_name", preference).alias("key_column"))
-    )
+    key = F.min_by("variable_name", preference).alias("key_column")
+    return summary_to_join(columns.where(name.isin(*candidates)), ["table_name"], key)
 
 
 def classify_variables(columns: DataFrame, codebook: DataFrame) -> DataFrame:
@@ -145,7 +142,7 @@ def diff_release(codebook: DataFrame, release: DataFrame) -> DataFrame:
         fold_codebook(side).dropna(subset=CODE).select(*CODE, "value_description")
         for side in (codebook, release)
     )
-    old = old.join(new.select(*VARIABLE).distinct(), VARIABLE, "left_semi")
+    old = old.join(summary_to_join(new, VARIABLE), VARIABLE, "left_semi")
     change = "if(bool_and(is_new), 'added', if(bool_or(is_new), 'relabelled', 'removed'))"
     return (
         old.withColumn("is_new", F.lit(False))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from answermill.functions.codes import code_text
 from answermill.operators.profile import SKETCH_PRECISION
 from answermill.operators.skew import balanced_join, per_key
+from answermill.operators.translate import Coding
 
 # The special code for a portion that was not weighed.
 NOT_WEIGHED = 99999
@@ -53,13 +54,16 @@ def daily_totals(food_records: DataFrame) -> DataFrame:
     return per_key(food_records.dropna(subset=["seqn", "drxday"]), "seqn", summarise)
 
 
-def top_foods(foods: DataFrame, demographics: DataFrame, n_foods: int) -> DataFrame:
-    """Each cycle's most reported foods, from rows of (seqn, food_label)."""
+def top_foods(
+    food_records: DataFrame, demographics: DataFrame, coding: Coding, n_foods: int
+) -> DataFrame:
+    """Each cycle's most reported foods, by label. Codes with equal labels count as one food."""
     cycles = demographics.select("seqn", "survey_years").dropna().distinct()
-    eaten = balanced_join([foods, cycles], ["seqn"])
+    eaten = balanced_join([food_records.select("seqn", "drxfdcd").dropna(), cycles], ["seqn"])
     cycle = Window.partitionBy("survey_years")
     return (
-        eaten.groupBy("survey_years", "food_label")
+        coding.label(eaten, ["drxfdcd"])
+        .groupBy("survey_years", F.col("drxfdcd").alias("food_label"))
         .agg(F.count("*").alias("n_records"), F.count_distinct("seqn").alias("n_respondents"))
         .select(
             "survey_years",

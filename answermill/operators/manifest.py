@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import islice
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from answermill.conventions import LIMITED_ACCESS_REASON, MAX_TABLE_NAME_LENGTH
 from answermill.functions.expressions import constant
-from answermill.operators.reshape import union_all
 from answermill.operators.skew import Lookup
+from answermill.runtime import collect_bounded
 
 MAX_INLINE_PATTERNS = 200
 
@@ -54,28 +52,21 @@ def mark_excluded(files: DataFrame, exclusion_list: DataFrame) -> DataFrame:
     """Add `is_excluded` and the sorted `reasons` to named files.
 
     Each entry is an unanchored, case-sensitive regular expression, tried on the name as listed.
-    A short list becomes a literal, so that file contents never pass through a join. A long one
-    is tried piece by piece on the distinct names, and the verdicts are joined back.
+    A short list is tried on every file, so that file contents never pass through a join. A long
+    one is tried once per distinct name, and the verdicts are joined back.
     """
-    entries = _valid_entries(exclusion_list).toLocalIterator()
-    pieces = list(iter(lambda: list(islice(entries, MAX_INLINE_PATTERNS)), [])) or [[]]
-    if len(pieces) == 1:
-        marked = files.withColumn("_reasons", _matching_reasons(pieces[0]))
-    elif files.isStreaming:
-        marked = files.withColumn("_reasons", F.concat(*map(_matching_reasons, pieces)))
+    entries = collect_bounded(_valid_entries(exclusion_list), "excluded tables")
+    if len(entries) <= MAX_INLINE_PATTERNS or files.isStreaming:
+        marked = files.withColumn("_reasons", _matching_reasons(entries))
     else:
         names = files.select("listed_name").distinct()
-        matches = union_all(
-            names.select("listed_name", F.explode(_matching_reasons(piece)).alias("reason"))
-            for piece in pieces
-        )
-        reasons = F.collect_set(F.struct("reason"))["reason"].alias("_reasons")
-        marked = Lookup(matches.groupBy("listed_name").agg(reasons), ["listed_name"]).join_to(files)
-    given = F.sort_array(F.array_distinct(F.array_compact("_reasons")))
-    return marked.select(
+        verdicts = names.withColumn("_reasons", _matching_reasons(entries))
+        marked = Lookup(verdicts, ["listed_name"]).join_to(files)
+    given = "sort_array(array_distinct(array_compact(_reasons)))"
+    return marked.selectExpr(
         *files.columns,
-        (F.zeroifnull(F.array_size("_reasons")) > 0).alias("is_excluded"),
-        F.when(F.array_size(given) > 0, F.array_join(given, "; ")).alias("reasons"),
+        "size(_reasons) > 0 AS is_excluded",
+        f"if(size({given}) > 0, array_join({given}, '; '), NULL) AS reasons",
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from answermill.conventions import MISSING_CODE, ROW_ID
@@ -12,7 +12,7 @@ from answermill.functions.expressions import text_array, total
 from answermill.functions.text import array_sql, identifier
 from answermill.operators.codebook import VARIABLE
 from answermill.operators.reshape import stack_cells, to_cells, union_all, with_response
-from answermill.runtime import small_frame
+from answermill.runtime import no_rows
 
 # 2^14 registers give a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
@@ -25,10 +25,8 @@ def variable_columns(table: DataFrame) -> list[str]:
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, n_rows) for each table."""
-    return union_all(
-        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
-        for name, table in tables.items()
-    )
+    counts = [table.agg(F.lit(name), F.count("*")) for name, table in tables.items()]
+    return union_all([no_rows("table_name string, n_rows bigint"), *counts])
 
 
 def count_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -94,7 +92,7 @@ def _per_column(tables: Mapping[str, DataFrame], **aggregates: str) -> DataFrame
     """Apply bigint-valued SQL aggregates of `{column}` to every column of every table."""
     if not tables:
         fields = [f"{name} string" for name in VARIABLE] + [f"{name} bigint" for name in aggregates]
-        return small_frame(SparkSession.active(), [], ", ".join(fields))
+        return no_rows(", ".join(fields))
 
     def summarise(table_name: str, table: DataFrame) -> DataFrame:
         columns = variable_columns(table)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from answermill.conventions import MISSING_CODE
 from answermill.functions.codes import code_number, is_number
-from answermill.functions.expressions import text_array, total
+from answermill.functions.expressions import constant, text_array, total
 from answermill.functions.text import fold, fold_name, identifier
 from answermill.operators.codebook import CODE, VARIABLE, fold_codebook
 from answermill.operators.profile import count_responses, count_values
@@ -172,14 +172,16 @@ def find_skip_violations(table: DataFrame, codebook: DataFrame, table_name: str)
     ruled = collect_bounded(rules.select("variable_name").distinct(), "variables")
     triggers = [table.columns[names.index(row.variable_name)] for row in ruled]
     flags = ", ".join(f"if({identifier(column)} IS NULL, '-', '+')" for column in table.columns)
-    cells = to_cells(table.withColumn("_answered", F.expr(f"concat({flags})")), triggers, ["_answered"])
+    flagged = table.withColumn("_answered", F.expr(f"concat({flags})"))
+    starts = {column.upper(): table.columns.index(column) + 1 for column in triggers}
     counts = (
-        cells.withColumn("_start", start)
+        to_cells(flagged, triggers, ["_answered"])
+        .withColumn("_start", constant(starts, "map<string, int>")[F.col("variable_name")])
         .withColumn("next_answer", F.expr("nullif(locate('+', _answered, _start + 1), 0)"))
         .groupBy("variable_name", "number", "text", "next_answer")
         .count()
     )
-    counts = given_answers(counts).withColumn("code", fold("response"))
+    counts = given_answers(checkpoint(counts)).withColumn("code", fold("response"))
     return (
         rules.join(counts, ["variable_name", "code"], "left")
         .groupBy("variable_name", "code", "skip_to_item", "n_skipped_columns")

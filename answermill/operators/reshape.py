@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answermill.conventions import ROW_ID
@@ -13,9 +13,7 @@ from answermill.functions.expressions import text_array
 from answermill.functions.text import array_sql, fold, greatest_text_sql, identifier
 from answermill.operators.codebook import VARIABLE, code_entries
 from answermill.operators.skew import Lookup
-from answermill.runtime import small_frame
-
-_STACKED_CELL_SCHEMA = "table_name string, variable_name string, number double, text string"
+from answermill.runtime import no_rows
 
 
 def with_row_id(table: DataFrame) -> DataFrame:
@@ -72,7 +70,7 @@ def stack_cells(
 ) -> DataFrame:
     """`to_cells` of the chosen columns of several tables in one, with their `table_name`."""
     if not columns:
-        return small_frame(SparkSession.active(), [], _STACKED_CELL_SCHEMA)
+        return no_rows("table_name string, variable_name string, number double, text string")
     return union_all(
         to_cells(tables[name], chosen, keep).select(F.lit(name).alias("table_name"), "*")
         for name, chosen in columns.items()

@@ -9,7 +9,7 @@ variable with a long code list is joined to its codebook entries.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -30,6 +30,8 @@ MAX_INLINE_CODES = 48
 
 _TEXT_MAPS = "array<map<string, int>>"
 
+Measurements = Mapping[str, Collection[str]]
+
 
 @dataclass(frozen=True)
 class Coding:
@@ -39,7 +41,7 @@ class Coding:
     key: str | None
     categorical: list[str]
     numeric: list[str]
-    in_codebook: bool
+    has_roles: bool
     entries: DataFrame
     first_entries: dict[str, list[Row]]
 
@@ -51,7 +53,7 @@ class Coding:
     @property
     def is_translatable(self) -> bool:
         """Whether `translate` labels anything, rather than pass the table through."""
-        return self.in_codebook and self.key is not None and bool(self.categorical)
+        return self.has_roles and self.key is not None and bool(self.categorical)
 
     def column_order(self, table: DataFrame) -> list[str]:
         """The columns after translation: row id, key, categorical columns, measurements."""
@@ -125,12 +127,13 @@ class Coding:
 
 
 def read_codings(
-    codebook: DataFrame,
-    tables: Mapping[str, DataFrame],
-    key_candidates: Sequence[str] = KEY_CANDIDATES,
+    codebook: DataFrame, tables: Mapping[str, DataFrame], measurements: Measurements | None = None
 ) -> dict[str, Coding]:
     """Look up any number of tables in one scan of the codebook.
 
+    Range rows tell which columns are measurements, so a codebook that loses one changes a table's
+    schema. For a table whose schema others rely on, `measurements` names those columns instead.
+
     At most `MAX_INLINE_CODES + 1` entries are fetched per column: enough to tell its role, to
     hold a short code list whole and to recognise a long one.
     """
@@ -145,34 +148,40 @@ def read_codings(
             for variable, column in columns.items()
             if (fold_name(name), variable) in first_entries
         }
-        key = next((columns[c] for c in key_candidates if c in columns), None)
+        key = next((columns[c] for c in KEY_CANDIDATES if c in columns), None)
         ranged = {column for column, rows in found.items() if any(row.is_range for row in rows)}
+        is_declared = name in (measurements or {})
+        numeric = measurements[name] if is_declared else ranged
         others = [column for column in columns.values() if column != key]
         codings[name] = Coding(
             table_name=name,
             key=key,
-            categorical=[column for column in others if column not in ranged],
-            numeric=[column for column in others if column in ranged],
-            in_codebook=fold_name(name) in known_tables,
+            categorical=[column for column in others if column not in numeric],
+            numeric=[column for column in others if column in numeric],
+            has_roles=is_declared or fold_name(name) in known_tables,
             entries=entries,
             first_entries=found,
         )
     return codings
 
 
-def read_coding(codebook: DataFrame, table: DataFrame, table_name: str) -> Coding:
+def read_coding(
+    codebook: DataFrame, table: DataFrame, table_name: str, measurements: Measurements | None = None
+) -> Coding:
     """Look up one table in the codebook."""
-    return read_codings(codebook, {table_name: table})[table_name]
+    return read_codings(codebook, {table_name: table}, measurements)[table_name]
 
 
-def translate(table: DataFrame, codebook: DataFrame, table_name: str) -> DataFrame:
+def translate(
+    table: DataFrame, codebook: DataFrame, table_name: str, measurements: Measurements | None = None
+) -> DataFrame:
     """Replace the codes in a table's categorical columns by their labels.
 
     A code that the codebook does not explain stays, as text, and null stays null. The key and
     the measurements are untouched, special codes included. A table with no codebook rows, no key
     or no categorical column is returned as it is.
     """
-    return read_coding(codebook, table, table_name).translate(table)
+    return read_coding(codebook, table, table_name, measurements).translate(table)
 
 
 def preview(table: DataFrame, coding: Coding, n_rows: int = 10) -> DataFrame:

@@ -9,7 +9,7 @@ from answermill.operators.diet import daily_totals, food_reach, portion_quantile
 from answermill.operators.translate import read_coding
 from answermill.plans.cohort import PERCENTS
 from answermill.plans.inputs import respondent_warehouse
-from answermill.sources.tables import read_table, read_tables
+from answermill.sources.tables import MEASUREMENTS, read_table, read_tables
 
 N_TOP_FOODS = 10
 
@@ -24,16 +24,28 @@ WITH meals AS (
     SELECT seqn, riagendr AS gender, count(*) AS copies
     FROM translated_demographics
     GROUP BY ALL
+), levels AS (
+    SELECT
+        CASE grouping_id() WHEN 0 THEN 'meal_gender' WHEN 1 THEN 'meal' ELSE 'all' END AS level,
+        meal,
+        gender,
+        sum(n * copies) AS records,
+        count(DISTINCT seqn) AS respondents,
+        try_divide(sum(kcal * copies), sum(n_kcal * copies)) AS kcal
+    FROM meals JOIN people USING (seqn)
+    GROUP BY ROLLUP (meal, gender)
+    -- Spark's rollup of no rows has no grand total.
+    UNION ALL VALUES ('all', NULL, NULL, 0, 0, NULL)
 )
 SELECT
-    CASE grouping_id() WHEN 0 THEN 'meal_gender' WHEN 1 THEN 'meal' ELSE 'all' END AS group_level,
+    level AS group_level,
     meal,
     gender,
-    sum(n * copies) AS n_records,
-    count(DISTINCT seqn) AS n_respondents,
-    try_divide(sum(kcal * copies), sum(n_kcal * copies)) AS mean_kcal
-FROM meals JOIN people USING (seqn)
-GROUP BY ROLLUP (meal, gender)
+    max(records) AS n_records,
+    max(respondents) AS n_respondents,
+    max(kcal) AS mean_kcal
+FROM levels
+GROUP BY ALL
 """
 
 
@@ -43,19 +55,18 @@ def daily_nutrient_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_foods_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most reported foods of each cycle, by name. Codes with equal names count as one."""
+    """The ten most reported foods of each cycle, by their readable names."""
     records, demographics, codebook = read_tables(
         spark, data_dir, "food_records", "demographics", "codebook"
     )
-    codes = records.select("seqn", "drxfdcd").dropna()
-    foods = read_coding(codebook, codes, "FOOD_RECORDS").label(codes, ["drxfdcd"])
-    return top_foods(foods.toDF("seqn", "food_label"), demographics, N_TOP_FOODS)
+    coding = read_coding(codebook, records, "FOOD_RECORDS")
+    return top_foods(records, demographics, coding, N_TOP_FOODS)
 
 
 def query_translated_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate and publish two tables, then answer an analyst's SQL about energy per meal."""
     warehouse = respondent_warehouse(spark, data_dir, ["food_records", "demographics"])
-    translate_tables(warehouse, read_table(spark, data_dir, "codebook"))
+    translate_tables(warehouse, read_table(spark, data_dir, "codebook"), measurements=MEASUREMENTS)
     warehouse.publish()
     return spark.sql(ENERGY_PER_MEAL)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from answermill.models import diabetes, imputation, ratio
 from answermill.plans.inputs import read_cohort
 from answermill.sources.tables import QUESTIONNAIRE_ITEMS, read_table
-from answermill.sources.warehouse import METADATA, Warehouse
+from answermill.sources.warehouse import ANALYSIS, Warehouse
 
 LASSO_PENALTY = 0.002
 N_IMPUTATIONS = 10
@@ -36,7 +36,7 @@ def albumin_ratio_gamma_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_cohort_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the regression, and predict everyone's ratio with the model as it is read back."""
     cohort = read_cohort(spark, data_dir)
-    stored = Warehouse.in_scratch(spark).write(METADATA, "ratio_model", ratio.model_table(cohort))
+    stored = Warehouse.in_scratch(spark).write(ANALYSIS, "ratio_model", ratio.model_table(cohort))
     return ratio.predict_ratios(cohort, stored)
 
 

@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from answermill.jobs.ingest import DOWNLOAD_ERRORS, FILE_LOG, store_exclusion_list
 from answermill.operators.reshape import LongLabels, union_all
 from answermill.operators.translate import read_coding
-from answermill.sources.tables import CODED_ANSWERS, read_table, read_tables
+from answermill.plans.inputs import read_cohort
+from answermill.sources.tables import CODED_ANSWERS, MEASUREMENTS, read_table, read_tables
 from answermill.sources.transport import READABLE
-from answermill.sources.warehouse import METADATA, RAW, TRANSLATED, Warehouse
+from answermill.sources.warehouse import ANALYSIS, METADATA, RAW, TRANSLATED, Warehouse
 from answermill.streaming.answers import (
     answer_counts_table,
     count_arriving_answers,
     translate_arrivals,
 )
-from answermill.streaming.cohort import GrowingCohort
+from answermill.streaming.cohort import COHORT, grow_cohort
 from answermill.streaming.files import (
     ARRIVED_RECORDS,
     DAILY_FETCHES,
     ingest_arrivals,
     monitor_fetches,
 )
-from answermill.streaming.reissues import ADDRESS, LatestIssues
+from answermill.streaming.reissues import ADDRESS, LATEST_ISSUES, LATEST_RECORDS, keep_latest_issues
 from answermill.streaming.replay import replay
 
 
@@ -48,11 +49,12 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each address's latest issue, and report it with the number of its stored records."""
-    latest = LatestIssues(Warehouse.in_scratch(spark))
-    replay([read_table(spark, data_dir, "source_files")], latest.start)
-    stored = latest.records().groupBy("file_id").count()
+    warehouse = Warehouse.in_scratch(spark)
+    source_files = read_table(spark, data_dir, "source_files")
+    replay([source_files], lambda files: keep_latest_issues(files, warehouse))
+    stored = warehouse.read(RAW, LATEST_RECORDS).groupBy("file_id").count()
     return (
-        latest.issues()
+        warehouse.read(METADATA, LATEST_ISSUES)
         .join(stored, "file_id", "left")
         .selectExpr(*ADDRESS, "file_id", "fetched_at", "n_issues", "zeroifnull(count) AS n_rows")
     )
@@ -70,7 +72,7 @@ def stream_translate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate arriving diary rows, and return the Translated table that they build up."""
     warehouse = Warehouse.in_scratch(spark)
     records, codebook = read_tables(spark, data_dir, "food_records", "codebook")
-    coding = read_coding(codebook, records, "FOOD_RECORDS")
+    coding = read_coding(codebook, records, "FOOD_RECORDS", MEASUREMENTS)
     replay([records], lambda rows: translate_arrivals(rows, warehouse, coding))
     return warehouse.read(TRANSLATED, "FOOD_RECORDS")
 
@@ -88,6 +90,9 @@ def stream_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cohort_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add respondents to the cohort once their sample and their answer have both arrived."""
-    cohort = GrowingCohort(Warehouse.in_scratch(spark), read_table(spark, data_dir, "demographics"))
-    replay(read_tables(spark, data_dir, "urine_lab", "diabetes_answers"), cohort.start)
-    return cohort.rows().drop("albumin_mg_per_l", "creatinine_mg_per_l")
+    warehouse, tables = Warehouse.in_scratch(spark), read_cohort(spark, data_dir)
+    replay(
+        [tables.lab, tables.answers.select("seqn", "diq010")],
+        lambda lab, answers: grow_cohort(lab, answers, warehouse, tables.demographics),
+    )
+    return warehouse.read(ANALYSIS, COHORT).drop("albumin_mg_per_l", "creatinine_mg_per_l")

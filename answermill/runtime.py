@@ -10,12 +10,19 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from answermill.functions.text import identifier
+
 MAX_SCHEMA_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
 
+# Stored bytes that are worth a task of their own, and the least that Spark puts in a split.
+MIN_TASK_BYTES = 2**17
+MIN_SPLIT_BYTES = 2**22
+
 T = TypeVar("T")
 R = TypeVar("R")
 
@@ -38,6 +45,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def no_rows(schema: str) -> DataFrame:
+    """An empty result, for an operator that was given no table to take a session from."""
+    return small_frame(SparkSession.active(), [], schema)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
 ) -> dict[T, R]:
@@ -60,11 +72,13 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Repartition a scan that has fewer splits than there are cores, ahead of costly row work.
+    """Deal out a scan of a few megabytes to the idle cores, ahead of costly work on its rows.
 
-    A large input already has enough splits and is not shuffled.
+    Spark reads such an input in one or two splits. A large one has enough and is not shuffled.
     """
+    n_bytes = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > n_cores:
+    n_tasks = min(n_cores, n_bytes // MIN_TASK_BYTES)
+    if n_tasks < 2 * max(1, n_bytes // MIN_SPLIT_BYTES) or n_tasks < 2 * len(rows.inputFiles()):
         return rows
-    return rows.repartition(n_cores)
+    return rows.repartition(n_tasks, F.expr(f"hash({', '.join(map(identifier, rows.columns))})"))

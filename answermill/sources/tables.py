@@ -47,6 +47,14 @@ SCHEMAS = {
         drxsodi double, drxnote string""",
 }
 
+# The columns of the respondent tables that hold measurements rather than codes.
+MEASUREMENTS = {
+    "DEMOGRAPHICS": ("ridagemn", "indratio", "wtexam", "sdstrat", "sdpsu"),
+    "URINE_LAB": ("urxums", "urxucr", "urxvol", "urxsod", "urxmetal"),
+    "DIABETES_ANSWERS": ("didage", "didcheck"),
+    "FOOD_RECORDS": ("drxline", "drxgrms", "drxkcal", "drxprot", "drxsugr", "drxsodi"),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""

@@ -26,32 +26,25 @@ def numbered_folders(spark: SparkSession, parent: str, name: str) -> list[int]:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Its rows lie in `folder`, unless `location` names another place."""
+    """One state of a table. Its rows lie in `paths`, which is normally just its own `folder`."""
 
     spark: SparkSession
     folder: str
     table_name: str
     schema: StructType
-    location: str | None = None
+    paths: list[str]
 
     def commit(self) -> Version:
         """Make this version the one that readers see."""
-        marker = {
-            "table_name": self.table_name,
-            "schema": self.schema.jsonValue(),
-            "location": self.location,
-        }
+        marker = {"table_name": self.table_name, "schema": self.schema.jsonValue()}
+        if self.paths != [self.folder]:
+            marker["paths"] = self.paths
         filesystem.write_text(self.spark, f"{self.folder}/{COMMIT_MARKER}", json.dumps(marker))
         return self
 
-    @property
-    def path(self) -> str:
-        """Where the data files are."""
-        return self.location or self.folder
-
     def read(self) -> DataFrame:
         """The rows of a version that is stored as Parquet."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(*self.paths)
 
 
 @dataclass(frozen=True)
@@ -72,14 +65,15 @@ class VersionedTable:
         for folder in reversed(self.folders()):
             if text := filesystem.read_text(self.spark, f"{folder}/{COMMIT_MARKER}"):
                 marker = json.loads(text)
-                schema = StructType.fromJson(marker["schema"])
-                return Version(self.spark, folder, marker["table_name"], schema, marker["location"])
+                schema, paths = StructType.fromJson(marker["schema"]), marker.get("paths", [folder])
+                return Version(self.spark, folder, marker["table_name"], schema, paths)
         return None
 
-    def next_version(self, schema: StructType, location: str | None = None) -> Version:
-        """An unused version for the caller to fill and commit."""
+    def next_version(self, schema: StructType, paths: list[str] | None = None) -> Version:
+        """An unused version, for the caller to fill unless its rows lie in other `paths`."""
         number = max(numbered_folders(self.spark, self.path, "version"), default=0) + 1
-        return Version(self.spark, f"{self.path}/version={number}", self.name, schema, location)
+        folder = f"{self.path}/version={number}"
+        return Version(self.spark, folder, self.name, schema, [folder] if paths is None else paths)
 
     def draft(self, rows: DataFrame, *partition_by: str) -> Version:
         """Write rows as a Parquet version that stays invisible until it is committed."""

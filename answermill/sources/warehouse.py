@@ -1,4 +1,8 @@
-"""The warehouse: Parquet tables under `<root>/<layer>/<table>/`, in four layers."""
+"""The warehouse: Parquet tables under `<root>/<layer>/<table>/`.
+
+A build fills four layers. The fifth, Analysis, is for what is derived from them, such as cohorts
+and fitted models.
+"""
 
 from __future__ import annotations
 
@@ -19,7 +23,8 @@ RAW = "raw"
 TRANSLATED = "translated"
 METADATA = "metadata"
 ONTOLOGY = "ontology"
-LAYERS = (RAW, TRANSLATED, METADATA, ONTOLOGY)
+ANALYSIS = "analysis"
+LAYERS = (RAW, TRANSLATED, METADATA, ONTOLOGY, ANALYSIS)
 
 CATALOG_SCHEMA = (
     "layer string, table_name string, column_name string, ordinal int, data_type string"
@@ -46,9 +51,13 @@ class Warehouse:
         """An empty warehouse in the shared scratch folder."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
+    def version(self, layer: str, name: str) -> Version | None:
+        """The table's latest complete version, if it has one."""
+        return self._table(layer, name).current()
+
     def has(self, layer: str, name: str) -> bool:
         """Whether a complete copy of the table is stored."""
-        return self._table(layer, name).current() is not None
+        return self.version(layer, name) is not None
 
     def tables(self, layer: str) -> dict[str, Version]:
         """The complete tables of a layer, by name, in order."""
@@ -57,7 +66,7 @@ class Warehouse:
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The table as it is now. Later writes do not disturb the returned DataFrame."""
-        version = self._table(layer, name).current()
+        version = self.version(layer, name)
         if version is None:
             raise LookupError(f"the {layer} layer of {self.root} has no table {name!r}")
         return version.read()
@@ -75,18 +84,18 @@ class Warehouse:
         """Create or replace a table in one step, and return the stored rows."""
         return self.draft(layer, name, rows).commit().read()
 
-    def attach(self, layer: str, name: str, location: str) -> None:
+    def attach(self, layer: str, name: str, *paths: str, schema: StructType | None = None) -> None:
         """Make Parquet data that lies elsewhere a table of the warehouse, without copying it."""
-        schema = self.spark.read.parquet(location).schema
-        location = filesystem.qualified(self.spark, location)
-        self._table(layer, name).next_version(schema, location).commit()
+        schema = schema or self.spark.read.parquet(*paths).schema
+        qualified = [filesystem.qualified(self.spark, path) for path in paths]
+        self._table(layer, name).next_version(schema, qualified).commit()
 
     def stream_location(self, layer: str, name: str, schema: StructType) -> str:
-        """The folder of a table that a stream appends to. The first call creates the table."""
+        """The folder of a table that a file sink appends to. The first call creates the table."""
         table = self._table(layer, name)
         location = filesystem.qualified(self.spark, f"{table.path}/stream")
-        current = table.current() or table.next_version(schema, location).commit()
-        if current.location != location:
+        current = table.current() or table.next_version(schema, [location]).commit()
+        if current.paths != [location]:
             raise ValueError(f"{layer} table {name!r} was written by a batch job, not by a stream")
         return location
 
@@ -116,10 +125,8 @@ class Warehouse:
             database = identifier(database_prefix + layer)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
             for name, version in self.tables(layer).items():
-                self.spark.sql(
-                    f"CREATE OR REPLACE VIEW {database}.{identifier(safe_name(name))} "
-                    f"AS SELECT * FROM parquet.{identifier(version.path)}"
-                )
+                view = f"{database}.{identifier(safe_name(name))}"
+                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_sql(version)}")
 
     def obsolete_folders(self) -> list[str]:
         """The folders of versions that a later one has replaced, for a retention job to remove."""
@@ -127,7 +134,11 @@ class Warehouse:
         for table in (table for layer in LAYERS for table in self._stored_tables(layer)):
             if current := table.current():
                 folders = table.folders()
-                obsolete += folders[: folders.index(current.folder)]
+                obsolete += [
+                    folder
+                    for folder in folders[: folders.index(current.folder)]
+                    if filesystem.qualified(self.spark, folder) not in current.paths
+                ]
         return obsolete
 
     def _table(self, layer: str, name: str) -> VersionedTable:
@@ -139,3 +150,10 @@ class Warehouse:
         folder = f"{self.root}/{layer}"
         names = filesystem.list_names(self.spark, folder)
         return [VersionedTable(self.spark, f"{folder}/{name}") for name in names]
+
+
+def _select_sql(version: Version) -> str:
+    columns = ", ".join(map(identifier, version.schema.names))
+    selects = [f"SELECT {columns} FROM parquet.{identifier(path)}" for path in version.paths]
+    no_rows = f"SELECT inline(cast(array() AS array<{version.schema.simpleString()}>))"
+    return " UNION ALL ".join(selects) or no_rows

@@ -1,4 +1,9 @@
-"""Growing the cohort as laboratory and questionnaire rows arrive, in any order."""
+"""Growing the cohort as laboratory and questionnaire rows arrive, in any order.
+
+A row may wait for its partner without limit, and keys repeat, so nothing can ever be evicted.
+That history would outgrow a join's state store and put a hot respondent in one partition of it.
+It is kept as Parquet instead, and each batch joins only what is new against it.
+"""
 
 from __future__ import annotations
 
@@ -6,46 +11,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from answermill.operators.cohort import Cohort, study_columns
-from answermill.sources.warehouse import Warehouse
+from answermill.sources.warehouse import ANALYSIS, Warehouse
 from answermill.streaming.sinks import AVAILABLE_NOW, BatchOutputs, Trigger, for_each_batch
 
-_JOB = "cohort"
-
-
-class GrowingCohort:
-    """The cohort rows whose laboratory and questionnaire rows have both arrived.
-
-    A row may wait for its partner without limit, and keys repeat, so nothing can ever be evicted.
-    That history would outgrow a join's state store and put a hot respondent in one partition of
-    it. It is kept as Parquet instead, and each batch joins only what is new against it.
-    """
-
-    def __init__(self, warehouse: Warehouse, demographics: DataFrame):
-        self._warehouse = warehouse
-        self._demographics = demographics
-
-    def start(
-        self, lab: DataFrame, answers: DataFrame, trigger: Trigger = AVAILABLE_NOW
-    ) -> StreamingQuery:
-        """Follow the two streams."""
-        streams = Cohort(lab, self._demographics, answers)
-        arrivals = streams.samples().unionByName(streams.clear_answers(), allowMissingColumns=True)
-        return for_each_batch(arrivals, self._warehouse, _JOB, self.apply, trigger)
-
-    def rows(self) -> DataFrame:
-        """The cohort so far, with the study's columns."""
-        outputs = self._outputs("rows")
-        return outputs.read(outputs.latest().schema)
-
-    def apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Add the combinations that have a new sample, and those with only a new answer."""
-        history = self._outputs("arrivals")
-        new = history.put(batch_id, arrivals)
-        old = history.read(new.schema, before=batch_id)
-        completed = Cohort(new, self._demographics, old.union(new)).rows()
-        if batch_id:
-            completed = completed.union(Cohort(old, self._demographics, new).rows())
-        self._outputs("rows").put(batch_id, study_columns(completed))
-
-    def _outputs(self, name: str) -> BatchOutputs:
-        return BatchOutputs(self._warehouse.spark, f"{self._warehouse.stream_folder(_JOB)}/{name}")
+COHORT = "cohort"
+
+
+def grow_cohort(
+    lab: DataFrame,
+    answers: DataFrame,
+    warehouse: Warehouse,
+    demographics: DataFrame,
+    trigger: Trigger = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Append each cohort row to the cohort table once its sample and its answer have arrived."""
+    history, cohort = (BatchOutputs(warehouse, COHORT, name) for name in ("arrivals", COHORT))
+
+    def add_rows(arrivals: DataFrame, batch_id: int) -> None:
+        new = history.put(batch_id, arrivals).read()
+        old = warehouse.spark.read.schema(new.schema).parquet(*history.folders_before(batch_id))
+        with_new_sample = Cohort(new, demographics, old.union(new)).rows()
+        with_old_sample = Cohort(old, demographics, new).rows()
+        cohort.append_to(ANALYSIS, batch_id, study_columns(with_new_sample.union(with_old_sample)))
+
+    streams = Cohort(lab, demographics, answers)
+    both = streams.samples().unionByName(streams.clear_answers(), allowMissingColumns=True)
+    return for_each_batch(both, warehouse, COHORT, add_rows, trigger)

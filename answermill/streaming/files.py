@@ -18,7 +18,13 @@ from answermill.operators.manifest import mark_excluded, named_files, public_fil
 from answermill.sources.transport import ERROR, WARNING, inspect_files, record_blocks
 from answermill.sources.transport_records import decode_records
 from answermill.sources.warehouse import METADATA, RAW, Warehouse
-from answermill.streaming.sinks import AVAILABLE_NOW, Trigger, append_to_table, for_each_batch
+from answermill.streaming.sinks import (
+    AVAILABLE_NOW,
+    BatchOutputs,
+    Trigger,
+    append_to_table,
+    for_each_batch,
+)
 
 ARRIVED_RECORDS = "arrived_records"
 DAILY_FETCHES = "daily_fetches"
@@ -45,11 +51,16 @@ def ingest_arrivals(
     """Append the records of unexcluded files to Raw, and the files to the log and error ledger."""
     files = mark_excluded(named_files(source_files), exclusion_list).where("NOT is_excluded")
     inspected = inspect_files(files)
-    records, log = records_as_read(inspected), inspected.select(*FILE_LOG_COLUMNS)
+    log, ledger = (BatchOutputs(warehouse, FILE_LOG, name) for name in (FILE_LOG, DOWNLOAD_ERRORS))
+
+    def log_files(batch: DataFrame, batch_id: int) -> None:
+        log.append_to(METADATA, batch_id, batch)
+        ledger.append_to(METADATA, batch_id, failures(log.get(batch_id).read()))
+
+    records = records_as_read(inspected)
     return [
         append_to_table(records, warehouse, RAW, ARRIVED_RECORDS, trigger, ["folder"]),
-        append_to_table(log, warehouse, METADATA, FILE_LOG, trigger),
-        append_to_table(failures(inspected), warehouse, METADATA, DOWNLOAD_ERRORS, trigger),
+        for_each_batch(inspected.select(*FILE_LOG_COLUMNS), warehouse, FILE_LOG, log_files, trigger),
     ]
 
 

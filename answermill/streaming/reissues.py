@@ -1,101 +1,86 @@
-"""Keeping only the latest issue of each file that the publisher reissues at the same address."""
+"""Keeping only the latest issue of each file that the publisher reissues at the same address.
+
+A batch writes the records of its winning files, in a partition per table. Where a winner replaces
+a stored issue, the rest of that one partition is carried over too, so a batch costs no more than
+the partitions that it touches. The table then switches to its new partitions in one step.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from answermill.jobs.ingest import table_folder
 from answermill.operators.manifest import named_files
-from answermill.operators.reshape import union_all
 from answermill.runtime import collect_bounded
 from answermill.sources.scratch import ScratchFolder
 from answermill.sources.transport import readable_files
-from answermill.sources.warehouse import Warehouse
+from answermill.sources.warehouse import METADATA, RAW, Warehouse
 from answermill.streaming.files import records_as_read
 from answermill.streaming.sinks import AVAILABLE_NOW, BatchOutputs, Trigger, for_each_batch
 
-ADDRESS = ["table_name", "data_url"]
-RECORD_COLUMNS = ["folder", "table_name", "file_id", "record_no", "cells"]
+LATEST_ISSUES = "latest_issues"
+LATEST_RECORDS = "latest_records"
 
-_JOB = "latest_issues"
+ADDRESS = ["table_name", "data_url"]
 
 
-class LatestIssues:
-    """The records of the latest readable issue of each table name and address.
+def keep_latest_issues(
+    source_files: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
+) -> StreamingQuery:
+    """Keep the records of each address's latest issue, and a table of those issues.
 
-    A batch writes the records of its winning files, partitioned by table. Where a winner replaces
-    a stored issue, the rest of that one partition is carried over too, so the cost of a batch is
-    that of the partitions it touches. The list of issues, which says in which batch each file's
-    records lie, is written last: readers see a batch whole or not at all.
+    A failed fetch, or an older issue that arrives late, replaces nothing.
     """
+    files = readable_files(named_files(source_files).dropna(subset="data_url"))
+    return for_each_batch(files, warehouse, LATEST_ISSUES, partial(_merge, warehouse), trigger)
 
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
 
-    def start(self, source_files: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-        """Apply arriving files. A failed fetch or an older issue replaces nothing."""
-        files = readable_files(named_files(source_files).dropna(subset="data_url"))
-        return for_each_batch(files, self._warehouse, _JOB, self.apply, trigger)
-
-    def issues(self) -> DataFrame:
-        """Per address: the latest issue's `file_id` and `fetched_at`, and `n_issues` seen."""
-        return self._outputs(self._warehouse.spark, "issues").latest().read()
+def _merge(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
+    """Apply a batch to the state that the one before it left, so that it can be repeated."""
+    issue_lists, record_sets = (
+        BatchOutputs(warehouse, LATEST_ISSUES, name) for name in (LATEST_ISSUES, LATEST_RECORDS)
+    )
+    previous, folder = issue_lists.get(batch_id - 1), table_folder(F.col("table_name"))
+    with ScratchFolder(warehouse.spark, "issues") as scratch:
+        latest = scratch.store(_latest_issues(files, previous and previous.read()))
+        winners = latest.where("is_new")
+        replaced = winners.select("earlier.*")
+        stale = _partitions(replaced)
+        arrived = records_as_read(files.join(winners, "file_id", "semi"))
+        schema = arrived.drop("folder").schema
+        carried = warehouse.spark.read.schema(schema).parquet(*stale).join(replaced, "file_id", "anti")
+        written = record_sets.put(
+            batch_id, arrived.unionByName(carried.withColumn("folder", folder)), "folder"
+        )
+        has_moved = F.expr("is_new AND n_records > 0") | F.col("stored_in").isin(stale)
+        place = F.when(has_moved, F.concat(F.lit(f"{written.folder}/folder="), folder))
+        placed = latest.withColumn("stored_in", place.otherwise(F.col("stored_in")))
+        issues = issue_lists.put(batch_id, placed.drop("is_new", "earlier"))
+    warehouse.attach(RAW, LATEST_RECORDS, *_partitions(issues.read()), schema=schema)
+    warehouse.attach(METADATA, LATEST_ISSUES, issues.folder, schema=issues.schema)
 
-    def records(self) -> DataFrame:
-        """The stored records, as read."""
-        return union_all(self._partitions_of(self.issues(), at_least_one=True))
 
-    def apply(self, files: DataFrame, batch_id: int) -> None:
-        """Merge one batch of inspected files into the state that the batch before it left."""
-        spark = files.sparkSession
-        issue_lists = self._outputs(spark, "issues")
-        issues = files.selectExpr(
-            *ADDRESS, "fetched_at", "file_id", f"{batch_id}L AS stored_in", "1L AS n_issues"
+def _latest_issues(files: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Per address: the latest issue, whether it `is_new`, and the `earlier` one that is stored."""
+    issue = ["fetched_at", "file_id", "n_records"]
+    issues = files.selectExpr(*ADDRESS, *issue, "string(NULL) stored_in", "1L n_issues", "true is_new")
+    if known:
+        issues = issues.unionByName(known.withColumn("is_new", F.lit(False)))
+    return (
+        issues.groupBy(*ADDRESS)
+        .agg(
+            F.max(F.struct(*issue, "stored_in", "is_new")).alias("latest"),
+            F.expr("sum(n_issues) AS n_issues"),
+            F.expr("max(if(is_new, NULL, struct(file_id, stored_in))) AS earlier"),
         )
-        if previous := issue_lists.get(batch_id - 1):
-            issues = issues.unionByName(previous.read())
-        is_new = F.col("stored_in") == batch_id
-        with ScratchFolder(spark, "issues") as scratch:
-            latest = scratch.store(
-                issues.groupBy(*ADDRESS)
-                .agg(
-                    F.max(F.struct("fetched_at", "file_id", "stored_in")).alias("latest"),
-                    F.sum("n_issues").alias("n_issues"),
-                    F.max(F.when(~is_new, F.struct("file_id", "stored_in"))).alias("earlier"),
-                )
-                .select(*ADDRESS, "latest.*", "n_issues", "earlier")
-            )
-            winners = latest.where(is_new)
-            replaced = winners.dropna(subset="earlier").select("table_name", "earlier.*")
-            arrived = records_as_read(files.join(winners, "file_id", "semi"))
-            carried = [
-                partition.join(replaced, "file_id", "anti").select(*RECORD_COLUMNS)
-                for partition in self._partitions_of(replaced)
-            ]
-            self._outputs(spark, "records").put(batch_id, union_all([arrived, *carried]), "folder")
-            moved = replaced.selectExpr("table_name", "stored_in", f"{batch_id}L AS moved_to")
-            issue_lists.put(
-                batch_id,
-                latest.join(moved.distinct(), ["table_name", "stored_in"], "left")
-                .withColumn("stored_in", F.coalesce("moved_to", "stored_in"))
-                .select(*issues.columns),
-            )
-
-    def _partitions_of(self, issues: DataFrame, at_least_one: bool = False) -> list[DataFrame]:
-        """Per batch, the stored records of the tables in which the given issues lie."""
-        places = issues.groupBy("stored_in").agg(F.collect_set("table_name"))
-        tables = dict(collect_bounded(places, "batches")) or ({0: []} if at_least_one else {})
-        outputs = self._outputs(issues.sparkSession, "records")
-        return [
-            outputs.get(batch_id)
-            .read()
-            .where(F.col("folder").isin([table_folder(F.lit(name)) for name in names]))
-            .where(F.col("table_name").isin(names))
-            .select(*RECORD_COLUMNS)
-            for batch_id, names in tables.items()
-        ]
-
-    def _outputs(self, spark: SparkSession, name: str) -> BatchOutputs:
-        return BatchOutputs(spark, f"{self._warehouse.stream_folder(_JOB)}/{name}")
+        .select(*ADDRESS, "latest.*", "n_issues", "earlier")
+    )
+
+
+def _partitions(issues: DataFrame) -> list[str]:
+    places = issues.select("stored_in").dropna().distinct()
+    return sorted(row.stored_in for row in collect_bounded(places, "partitions"))

@@ -7,13 +7,12 @@ works off what has arrived and then stops, which suits a scheduled run.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from answermill.sources.filesystem import qualified
 from answermill.sources.versions import Version, VersionedTable, numbered_folders
 from answermill.sources.warehouse import Warehouse
 
@@ -51,32 +50,32 @@ def for_each_batch(
     return writer.start(checkpointLocation=warehouse.stream_folder(job) + "/progress")
 
 
-@dataclass(frozen=True)
 class BatchOutputs:
-    """What each batch of a stream has written, in a folder per batch."""
+    """One of a streaming job's outputs, with a folder for what each batch has written."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, warehouse: Warehouse, job: str, name: str):
+        self._warehouse, self._name = warehouse, name
+        self._path = qualified(warehouse.spark, f"{warehouse.stream_folder(job)}/{name}")
 
-    def put(self, batch_id: int, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def put(self, batch_id: int, rows: DataFrame, *partition_by: str) -> Version:
         """Store a batch's rows, in place of those of an earlier attempt at the same batch."""
-        return self._table(batch_id).draft(rows, *partition_by).commit().read()
+        return self._table(batch_id).draft(rows, *partition_by).commit()
 
     def get(self, batch_id: int) -> Version | None:
         """What a batch has stored, if it got that far."""
         return self._table(batch_id).current()
 
-    def latest(self) -> Version | None:
-        """What the last batch that stored anything has stored."""
-        return next(filter(None, map(self.get, reversed(self._batch_ids()))), None)
+    def folders_before(self, batch_id: int) -> list[str]:
+        """Where the rows of all earlier batches lie."""
+        earlier = numbered_folders(self._warehouse.spark, self._path, "batch")
+        return [self.get(number).folder for number in earlier if number < batch_id]
 
-    def read(self, schema: StructType | str, before: float = float("inf")) -> DataFrame:
-        """The rows of all batches, or of those before a given one."""
-        versions = [self.get(batch_id) for batch_id in self._batch_ids() if batch_id < before]
-        return self.spark.read.schema(schema).parquet(*(v.path for v in versions if v))
-
-    def _batch_ids(self) -> list[int]:
-        return numbered_folders(self.spark, self.path, "batch")
+    def append_to(self, layer: str, batch_id: int, rows: DataFrame) -> None:
+        """`put` a batch's rows, and add them to the warehouse table that has this output's name."""
+        version, own = self.put(batch_id, rows), self._table(batch_id).path + "/"
+        current = self._warehouse.version(layer, self._name)
+        kept = [path for path in current.paths if not path.startswith(own)] if current else []
+        self._warehouse.attach(layer, self._name, *kept, version.folder, schema=version.schema)
 
     def _table(self, batch_id: int) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/batch={batch_id}")
+        return VersionedTable(self._warehouse.spark, f"{self._path}/batch={batch_id}")

@@ -6,15 +6,15 @@ from pathlib import Path
 from answermill.plans import streams
 from answermill.runtime import small_frame
 from answermill.sources.tables import SCHEMAS
-from answermill.sources.warehouse import METADATA, RAW
-from answermill.streaming.cohort import GrowingCohort
+from answermill.sources.warehouse import ANALYSIS, METADATA, RAW
+from answermill.streaming.cohort import COHORT, grow_cohort
 from answermill.streaming.files import (
     ARRIVED_RECORDS,
     DAILY_FETCHES,
     ingest_arrivals,
     monitor_fetches,
 )
-from answermill.streaming.reissues import LatestIssues
+from answermill.streaming.reissues import LATEST_ISSUES, LATEST_RECORDS, keep_latest_issues
 from answermill.streaming.replay import await_all
 from tests.support.compare import assert_rows, settings
 from tests.support.plain import grouped
@@ -101,28 +101,38 @@ def test_a_repeated_batch_doubles_no_record_and_no_count(spark, warehouse, tmp_p
 
 
 def test_only_the_latest_issues_records_are_stored(spark, warehouse, tmp_path):
-    inbox, latest = Inbox(spark, tmp_path / "inbox", SCHEMAS["source_files"]), LatestIssues(warehouse)
-    inbox.deliver(*(issue(n, url, 5, 2) for n, url in enumerate("abcd", 1)), issue(5, "a", 5, 2, "U"))
-    await_all(latest.start(inbox.stream()))
+    inbox = Inbox(spark, tmp_path / "inbox", SCHEMAS["source_files"])
+
+    def start():
+        return keep_latest_issues(inbox.stream(), warehouse)
+
+    inbox.deliver(issue(5, "a", 5, 2, "U"), *(issue(*f, 5, 2) for f in enumerate("abcd", 1)))
+    await_all(start())
+    _, untouched = warehouse.version(RAW, LATEST_RECORDS).paths
     newer, older, failed, emptied = ("a", 6, 3), ("b", None, 9), ("c", 7, None), ("d", 5, 0)
     inbox.deliver(*(issue(n, *file) for n, file in enumerate([newer, older, failed, emptied], 6)))
-    run_and_lose_the_last_commit(warehouse, lambda: latest.start(inbox.stream()))
-    assert_rows(latest.records().groupBy("file_id").count(), [(6, 3), (2, 2), (3, 2), (5, 2)])
-    issues = latest.issues().select("file_id", "n_issues", "stored_in")
-    assert_rows(issues, [(6, 2, 1), (2, 2, 1), (3, 1, 1), (9, 2, 1), (5, 1, 0)])
+    run_and_lose_the_last_commit(warehouse, start)
+    stored = warehouse.read(RAW, LATEST_RECORDS).groupBy("file_id").count()
+    assert_rows(stored, [(6, 3), (2, 2), (3, 2), (5, 2)])
+    issues = warehouse.read(METADATA, LATEST_ISSUES).select("file_id", "n_issues")
+    assert_rows(issues, [(6, 2), (2, 2), (3, 1), (9, 2), (5, 1)])
+    assert untouched in warehouse.version(RAW, LATEST_RECORDS).paths
 
 
 def test_cohort_rows_appear_once_both_sides_have_arrived(spark, warehouse, tmp_path):
     lab = Inbox(spark, tmp_path / "lab", "seqn bigint, urxums double, urxucr double")
     answers = Inbox(spark, tmp_path / "answers", "seqn bigint, diq010 double")
     people = spark.range(3).selectExpr("id seqn", "1D riagendr", "30D ridagemn", "1D ridreth1")
-    cohort = GrowingCohort(warehouse, people)
+
+    def start():
+        return grow_cohort(lab.stream(), answers.stream(), warehouse, people)
+
     lab.deliver((1, 5, 1))
     answers.deliver((2, 1))
-    await_all(cohort.start(lab.stream(), answers.stream()))
-    assert cohort.rows().isEmpty()
+    await_all(start())
+    assert warehouse.read(ANALYSIS, COHORT).isEmpty()
     lab.deliver((2, 6, 1), (1, 7, 1))
     answers.deliver((1, 2))
-    run_and_lose_the_last_commit(warehouse, lambda: cohort.start(lab.stream(), answers.stream()))
-    rows = cohort.rows().select("seqn", "albumin_mg_per_l", "diabetes_status")
+    run_and_lose_the_last_commit(warehouse, start)
+    rows = warehouse.read(ANALYSIS, COHORT).select("seqn", "albumin_mg_per_l", "diabetes_status")
     assert_rows(rows, [(1, 5.0, 0), (1, 7.0, 0), (2, 6.0, 1)])

@@ -77,6 +77,13 @@ def test_a_table_without_a_key_can_be_labelled_on_request(mini, codebook):
     assert_rows(labelled, zip(["Male", "Female", None, None, "Male"]))
 
 
+def test_declared_measurements_keep_the_schema_when_a_range_row_is_lost(spark, mini, codebook):
+    damaged = codebook_of(spark, ENTRIES[1:])
+    assert dict(translate(mini, damaged, "MINI").dtypes)["AGE"] == "string"
+    pinned = translate(mini, damaged, "MINI", {"MINI": ["AGE"]})
+    assert_rows(pinned, rows_of(translate(mini, codebook, "MINI")))
+
+
 def test_the_row_id_comes_first_and_is_no_variable(mini, codebook):
     translated = translate(with_row_id(mini), codebook, "MINI")
     assert translated.dtypes[:2] == [("row_id", "bigint"), ("SEQN", "bigint")]
