@@ -156,6 +156,6 @@ def _parser() -> argparse.ArgumentParser:
     asking.add_argument("statement")
 
     querying = command("query", _query, "run a ready-made query", printed)
-    querying.add_argument("name", help="a function in answermill.plans, such as quality.null_profile")
+    querying.add_argument("name", help="module and function, such as quality.null_profile")
     querying.add_argument("--inputs", required=True, help="a folder of input tables in Parquet")
     return parser

@@ -1,24 +1,24 @@
 """Loading delivered transport files into the Raw layer.
 
-The files are read once. That pass checks them, cuts them into blocks and stages the blocks by
-table, so each table's own job then reads nothing but its share. A table is decoded straight into
-an uncommitted version, which is published only if its keys turn out to be whole.
+Each table is decoded from the staged files straight into an uncommitted version, which is
+published only if its keys turn out to be whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answermill.functions.text import array_sql, identifier
+from answermill.jobs.staging import StagedFiles
 from answermill.operators.manifest import build_exclusion_list, mark_excluded, named_files
-from answermill.operators.stacking import StackingRules, read_layouts, variable_inventory
+from answermill.operators.stacking import StackingRules, variable_inventory
 from answermill.runtime import collect_bounded, map_concurrently, run_concurrently, small_frame
 from answermill.sources.scratch import ScratchFolder, measured
-from answermill.sources.transport import READABLE, inspect_files, record_blocks
+from answermill.sources.transport import READABLE
 from answermill.sources.warehouse import METADATA, RAW, Warehouse
 
 EXCLUDED_TABLES = "excluded_tables"
@@ -28,16 +28,6 @@ FILE_LOG = "file_log"
 
 FILE_LOG_COLUMNS = ("file_id", "table_name", "data_url", "is_excluded", "status", "n_records")
 
-# Staged rows hold up to a megabyte each. Small row groups keep a reader's batch small and let
-# the blocks of one large file be split between tasks.
-_STAGE_OPTIONS = {
-    "parquet.block.size": str(4 * 2**20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "4",
-    "parquet.enable.dictionary#records": "false",
-    "parquet.column.statistics.enabled#records": "false",
-}
-
 
 @dataclass(frozen=True)
 class TableOutcome:
@@ -49,39 +39,6 @@ class TableOutcome:
     n_values: int = 0
 
 
-def table_folder(name: Column) -> Column:
-    """A partition value for a table name that is valid on any file system."""
-    return F.concat(F.lit("t_"), F.regexp_replace(name, "[^A-Za-z0-9]", "_"))
-
-
-class StagedFiles:
-    """Files after the one pass over their content: inspected, and in blocks stored by table."""
-
-    def __init__(
-        self,
-        files: DataFrame,
-        scratch: ScratchFolder,
-        rules: StackingRules = StackingRules(),
-        skip_records_of: Collection[str] = (),
-    ):
-        blocks = record_blocks(inspect_files(files))
-        if skip_records_of and "records" in blocks.columns:
-            is_needed = ~F.col("table_name").isin(list(skip_records_of))
-            blocks = blocks.withColumn("records", F.when(is_needed, F.col("records")))
-        # Rebalancing merges the blocks of small tables and splits those of large ones.
-        blocks = blocks.withColumn("folder", table_folder(F.col("table_name")))
-        self._blocks = scratch.store(blocks.hint("rebalance", "folder"), "folder", **_STAGE_OPTIONS)
-        self.inspected = self._blocks.where("first_record = 0")
-        self.layouts = read_layouts(self.inspected, rules)
-
-    def blocks(self, table_name: str) -> DataFrame:
-        """The blocks of one table."""
-        return self._blocks.where(
-            (F.col("folder") == table_folder(F.lit(table_name)))
-            & (F.col("table_name") == table_name)
-        )
-
-
 def ingest(
     warehouse: Warehouse,
     source_files: DataFrame,
@@ -110,17 +67,15 @@ def ingest(
     complete = list(warehouse.tables(RAW)) if resume else []
     with ScratchFolder(spark, "ingest") as scratch:
         staged = StagedFiles(files, scratch, rules, skip_records_of=complete)
-        inspected = staged.inspected
         pending = [name for name in staged.layouts if name not in complete]
-        names = inspected.select("table_name").distinct()
-        outcomes, _, _ = run_concurrently(
+        outcomes, _ = run_concurrently(
             spark,
             lambda: store_raw_tables(warehouse, staged, pending),
-            lambda: _update(warehouse, VARIABLE_INVENTORY, variable_inventory(inspected, rules), names),
-            lambda: _update(warehouse, DOWNLOAD_ERRORS, failures(inspected), names.toDF("data_type")),
+            lambda: _store_ledgers(warehouse, staged.inspected, rules),
         )
         # The log goes last: a backfill takes a logged file as done.
-        log = _update(warehouse, FILE_LOG, inspected.select(*FILE_LOG_COLUMNS), names)
+        logged = staged.inspected.select(*FILE_LOG_COLUMNS)
+        log = warehouse.replace_rows(METADATA, FILE_LOG, logged, logged.select("table_name"))
     outcomes |= {name: TableOutcome("kept") for name in complete}
     return _report(log.join(files.select("table_name").distinct(), "table_name", "semi"), outcomes)
 
@@ -129,7 +84,8 @@ def store_exclusion_list(
     warehouse: Warehouse, source_files: DataFrame, exclusions: DataFrame
 ) -> DataFrame:
     """Store the combined exclusion list, and return it."""
-    return warehouse.write(METADATA, EXCLUDED_TABLES, build_exclusion_list(exclusions, source_files))
+    combined = build_exclusion_list(exclusions, source_files)
+    return warehouse.write(METADATA, EXCLUDED_TABLES, combined)
 
 
 def failures(inspected: DataFrame) -> DataFrame:
@@ -173,24 +129,6 @@ def store_raw_tables(
     return map_concurrently(warehouse.spark, store, names)
 
 
-def stack_table(
-    files: DataFrame, table_name: str, schema: str, rules: StackingRules = StackingRules()
-) -> DataFrame:
-    """One table's records, with declared columns, without going through a warehouse.
-
-    A column that no file has is null. A type clash that no rule covers or a fractional key fails.
-    """
-    spark = files.sparkSession
-    declared = small_frame(spark, [], schema)
-    own_files = files.where(F.col("table_name") == table_name)
-    staged = StagedFiles(own_files, ScratchFolder(spark, "stack"), rules)
-    if table_name not in staged.layouts:
-        return declared
-    layout = staged.layouts[table_name].only(declared.columns)
-    stacked = layout.with_whole_keys(layout.decode(staged.blocks(table_name)))
-    return stacked.to(declared.schema)
-
-
 def _backfill_files(warehouse: Warehouse, marked: DataFrame) -> DataFrame:
     """All files of the tables that have an excluded file which is not logged yet."""
     waiting = marked.where("is_excluded").select("file_id", "table_name")
@@ -200,12 +138,11 @@ def _backfill_files(warehouse: Warehouse, marked: DataFrame) -> DataFrame:
     return marked.where(F.col("table_name").isin([row.table_name for row in names]))
 
 
-def _update(warehouse: Warehouse, ledger: str, rows: DataFrame, tables: DataFrame) -> DataFrame:
-    """Add rows to a ledger, in place of whatever it had on the same tables."""
-    if warehouse.has(METADATA, ledger):
-        others = warehouse.read(METADATA, ledger).join(tables, tables.columns, "anti")
-        rows = rows.unionByName(others)
-    return warehouse.write(METADATA, ledger, rows)
+def _store_ledgers(warehouse: Warehouse, inspected: DataFrame, rules: StackingRules) -> None:
+    """Add the files' variables and failures, in place of what was known of the same tables."""
+    names, inventory = inspected.select("table_name"), variable_inventory(inspected, rules)
+    warehouse.replace_rows(METADATA, VARIABLE_INVENTORY, inventory, names)
+    warehouse.replace_rows(METADATA, DOWNLOAD_ERRORS, failures(inspected), names.toDF("data_type"))
 
 
 def _report(log: DataFrame, outcomes: dict[str, TableOutcome]) -> DataFrame:

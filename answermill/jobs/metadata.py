@@ -85,9 +85,5 @@ def draft_merged_codebook(warehouse: Warehouse, text_files: DataFrame) -> Versio
 
 def set_aside_bad_records(warehouse: Warehouse, files: DataFrame) -> None:
     """Log the bad records of some text files, in place of those of earlier files of their names."""
-    rejected = bad_records(files)
-    if warehouse.has(METADATA, REJECTED_RECORDS):
-        names = files.select("folder", "file_name").distinct()
-        others = warehouse.read(METADATA, REJECTED_RECORDS).join(names, names.columns, "anti")
-        rejected = rejected.unionByName(others)
-    warehouse.write(METADATA, REJECTED_RECORDS, rejected)
+    names = files.select("folder", "file_name")
+    warehouse.replace_rows(METADATA, REJECTED_RECORDS, bad_records(files), names)

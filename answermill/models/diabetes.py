@@ -22,10 +22,10 @@ from answermill.operators.cohort import (
     has_clear_answer,
     ratio,
 )
-from answermill.operators.reshape import given_answers, to_cells
+from answermill.operators.reshape import CELL, given_answers, to_cells
 from answermill.operators.skew import balanced_join
 from answermill.runtime import collect_bounded, small_frame, spread
-from answermill.sources.scratch import ScratchFolder
+from answermill.sources.scratch import ScratchFolder, checkpoint
 
 MAX_NEWTON_STEPS = 60
 NEWTON_TOLERANCE = 1e-8
@@ -66,27 +66,41 @@ def select_answers(answers: DataFrame, items: Sequence[str], penalty: float) ->
 
     Returns (term, estimate) for the intercept and every indicator, with 0 for those dropped, and
     no rows unless both outcomes occur. Indicators are not scaled and the intercept is free.
+
+    An indicator's gradient cannot exceed its share of the rows, so one that is rarer than the
+    penalty is 0 at the optimum. Leaving those out is exact, and bounds the size of the model.
     """
     spark, schema = answers.sparkSession, "term string, estimate double"
-    answers = spread(answers.where(has_clear_answer())).withColumn("label", diabetes_status())
-    share = answers.agg(F.avg("label")).first()[0]
+    labelled = answers.where(has_clear_answer()).withColumn("label", diabetes_status())
+    n_rows, share = labelled.selectExpr("count(*)", "avg(label)").first()
     if share in (None, 0, 1):
         return small_frame(spark, [], schema)
-    codes = given_answers(to_cells(answers, items).distinct())
-    found = collect_bounded(codes.selectExpr("variable_name || '=' || response"), "indicators")
-    terms = sorted(term for (term,) in found)
-    if not terms:
-        return small_frame(spark, [(INTERCEPT, np.log(share / (1 - share)))], schema)
+    counts = given_answers(to_cells(labelled, items).groupBy("variable_name", *CELL).count())
+    indicators = checkpoint(counts.selectExpr("variable_name || '=' || response AS term", "count"))
+    common = indicators.where(F.col("count") > penalty * n_rows)
+    terms = sorted(row.term for row in collect_bounded(common, "indicators"))
+    log_odds = np.log(share / (1 - share))
+    estimates = _fit_lasso(labelled, items, terms, penalty) if terms else [log_odds]
+    fitted = small_frame(spark, zip([INTERCEPT, *terms], estimates), schema)
+    rare = indicators.where(F.col("count") <= penalty * n_rows)
+    return fitted.union(rare.select("term", F.lit(0.0)))
+
+
+def _fit_lasso(
+    labelled: DataFrame, items: Sequence[str], terms: list[str], penalty: float
+) -> list[float]:
+    """The intercept, and the coefficient of each of the terms."""
     named = f"zip_with(names, {array_sql(items)}, (name, n) -> name || '=' || {code_text_sql('n')})"
-    tokens = answers.withColumn("names", text_array(item.upper() for item in items)).selectExpr(
-        "label", f"array_compact({named}) AS tokens"
+    tokens = (
+        spread(labelled)
+        .withColumn("names", text_array(item.upper() for item in items))
+        .selectExpr("label", f"array_compact({named}) AS tokens")
     )
-    indicators = CountVectorizerModel.from_vocabulary(terms, "tokens", "features").transform(tokens)
+    encoder = CountVectorizerModel.from_vocabulary(terms, "tokens", "features")
     lasso = LogisticRegression(
         regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=500, tol=1e-5
-    ).fit(indicators)
-    estimates = [lasso.intercept, *lasso.coefficients.toArray()]
-    return small_frame(spark, zip([INTERCEPT, *terms], estimates), schema)
+    ).fit(encoder.transform(tokens))
+    return [lasso.intercept, *lasso.coefficients.toArray()]
 
 
 def _newton(rows: DataFrame, values: list[str]) -> tuple[np.ndarray, np.ndarray, int] | None:
@@ -116,12 +130,13 @@ def _evaluate(
     """The number of outcomes, and the log-likelihood with its gradient and information matrix."""
     log_odds = " + ".join(f"{b!r}D * {x}" for b, x in zip(estimates.tolist(), values))
     pairs = list(combinations_with_replacement(values, 2))
+    log_likelihood = "n_yes * least(z, 0) - n_no * greatest(z, 0) - n * log1p(exp(-abs(z)))"
     n_obs, likelihood, gradient, upper = (
         rows.selectExpr("*", f"{log_odds} AS z")
         .selectExpr("*", "1 / (1 + exp(-z)) AS p", "1 / (1 + exp(z)) AS q", "n_yes + n_no AS n")
         .selectExpr(
             "sum(n)",
-            "zeroifnull(sum(n_yes * least(z, 0) - n_no * greatest(z, 0) - n * log1p(exp(-abs(z)))))",
+            f"zeroifnull(sum({log_likelihood}))",
             array_sql(f"sum((n_yes * q - n_no * p) * {x})" for x in values),
             array_sql(f"sum(n * p * q * {x} * {y})" for x, y in pairs),
         )

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from answermill.models.least_squares import INTERCEPT
 from answermill.runtime import small_frame
-from answermill.sources.scratch import checkpoint
 
-COEFFICIENT_SCHEMA = "term string, estimate double, std_error double, t_value double, p_value double"
+COEFFICIENT_SCHEMA = (
+    "term string, estimate double, std_error double, t_value double, p_value double"
+)
 
 
 @dataclass(frozen=True)
@@ -46,15 +47,15 @@ class GlmFit:
 
 def fit_glm(
     rows: DataFrame, formula: str, family: str = "gaussian", link: str | None = None
-) -> GlmFit | None:
-    """Fit a formula such as `y ~ a + b + a:b` to the rows that are complete; None without any.
+) -> GlmFit:
+    """Fit a formula such as `y ~ a + b + a:b` to the rows that have no null.
 
-    A text column is a factor whose baseline is its alphabetically first value.
+    A text column is a factor whose baseline is its alphabetically first value. The rows are read
+    several times, so costly ones should be stored first.
     """
-    rows = checkpoint(rows.dropna())
-    if rows.isEmpty():
-        return None
-    encoded = RFormula(formula=formula, stringIndexerOrderType="alphabetDesc").fit(rows).transform(rows)
+    complete = rows.dropna()
+    encoder = RFormula(formula=formula, stringIndexerOrderType="alphabetDesc").fit(complete)
+    encoded = encoder.transform(complete)
     estimator = GeneralizedLinearRegression(family=family, maxIter=100)
     model = (estimator.setLink(link) if link else estimator).fit(encoded)
     kinds = encoded.schema["features"].metadata["ml_attr"]["attrs"].values()

@@ -35,7 +35,11 @@ MAX_EM_STEPS = 500
 EM_TOLERANCE = 1e-8
 
 # The imputed columns, with SQL to and from the scale on which they are close to normal.
-_SCALES = {"ridagemn": ("{}", "{}"), "urxums": ("ln({})", "exp({})"), "urxucr": ("ln({})", "exp({})")}
+_SCALES = {
+    "ridagemn": ("{}", "{}"),
+    "urxums": ("ln({})", "exp({})"),
+    "urxucr": ("ln({})", "exp({})"),
+}
 _MEASURES = [to_normal.format(column) for column, (to_normal, _) in _SCALES.items()]
 _KNOWN = ["1D", "riagendr", "diabetes_status"]
 _VALUES = [*_KNOWN, *(f"zeroifnull({measure})" for measure in _MEASURES)]

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answermill.functions.codes import as_code_text
 from answermill.models.distributions import two_sided_p_value
 from answermill.models.glm import COEFFICIENT_SCHEMA, fit_glm
 from answermill.models.least_squares import (
@@ -23,7 +24,7 @@ from answermill.models.least_squares import (
     prediction,
 )
 from answermill.models.sampling_design import IN_SAMPLE, UNIT, sandwich_estimates
-from answermill.operators.cohort import TRAITS, Cohort, diabetes_status, ratio, study_columns
+from answermill.operators.cohort import TRAITS, Cohort, diabetes_status, ratio
 from answermill.operators.quantiles import Distribution
 from answermill.operators.reshape import to_cells
 from answermill.operators.skew import balanced_join
@@ -31,7 +32,11 @@ from answermill.runtime import collect_bounded, small_frame
 from answermill.sources.scratch import checkpoint
 
 RATIO_DESIGN = Design(
-    predictors={"gender": "riagendr", "age_months": "ridagemn", "diabetes_status": "diabetes_status"},
+    predictors={
+        "gender": "riagendr",
+        "age_months": "ridagemn",
+        "diabetes_status": "diabetes_status",
+    },
     factor_term="race_ethnicity",
     factor="ridreth1",
 )
@@ -47,7 +52,7 @@ def fit_ratio(cohort: Cohort) -> LinearFit | None:
 
 
 def coefficient_table(cohort: Cohort) -> DataFrame:
-    """Estimates, standard errors and t tests. The fit is linear: `exp_estimate` is no odds ratio."""
+    """Estimates, errors and t tests. The fit is linear, so `exp_estimate` is no odds ratio."""
     model, rows = fit_ratio(cohort), []
     if model and model.df_residual > 0:
         with np.errstate(all="ignore"):
@@ -96,23 +101,35 @@ def fit_summary(cohort: Cohort) -> DataFrame:
 
 def residual_quartiles(cohort: Cohort) -> DataFrame:
     """(pct, residual) at 0, 25, 50, 75 and 100 percent, interpolated between neighbouring ranks."""
-    rows = cohort.rows().select(*TRAITS, diabetes_status().alias("diabetes_status"), ratio().alias("y"))
-    rows = checkpoint(rows.dropna())
-    model = fit(RATIO_DESIGN, RATIO_DESIGN.moments(rows, Response.single("y")))
-    residual = F.col("y") - prediction(model.model_rows() if model else [])
-    histogram = rows.groupBy(residual.alias("value")).agg(F.count("*").alias("weight")).dropna()
-    return Distribution(histogram, []).percentiles([0, 25, 50, 75, 100]).toDF("pct", "residual")
+    rows = checkpoint(_observations(cohort))
+    model = _fit_rows(rows)
+    residual = F.col("ratio") - prediction(model.model_rows() if model else [])
+    histogram = (
+        rows.groupBy(F.lit("residual").alias("measure"), residual.alias("value"))
+        .agg(F.count("*").alias("weight"))
+        .dropna()
+    )
+    quartiles = Distribution(histogram, ["measure"]).percentiles([0, 25, 50, 75, 100])
+    return quartiles.selectExpr("pct", "value AS residual")
 
 
 def relative_effects(cohort: Cohort) -> DataFrame:
     """A gamma model with log link of the positive ratios, which are skewed to the right.
 
     Unlike in the linear fit, `exp_estimate` is here the factor by which the mean ratio changes.
+    There are no rows unless the predictors determine the fit and leave a degree of freedom.
     """
-    predictors = ["gender", "age_months", "race_ethnicity", "diabetes_status"]
-    rows = study_columns(cohort.rows()).selectExpr("albumin_creatinine_ratio AS y", *predictors)
-    model = fit_glm(rows.where("y > 0"), f"y ~ {' + '.join(predictors)}", "gamma", "log")
-    terms = model.coefficients() if model else small_frame(rows.sparkSession, [], COEFFICIENT_SCHEMA)
+    rows = checkpoint(_observations(cohort).where("ratio > 0"))
+    linear = _fit_rows(rows)
+    if linear and linear.df_residual > 0:
+        names = {column: term for term, column in RATIO_DESIGN.predictors.items()}
+        if len(linear.levels) > 1:
+            names[RATIO_DESIGN.factor] = RATIO_DESIGN.factor_term
+        named = as_code_text(rows, RATIO_DESIGN.factor).withColumnsRenamed(names)
+        model = fit_glm(named, f"ratio ~ {' + '.join(names.values())}", "gamma", "log")
+        terms = model.coefficients()
+    else:
+        terms = small_frame(rows.sparkSession, [], COEFFICIENT_SCHEMA)
     return terms.withColumn("exp_estimate", F.exp("estimate"))
 
 
@@ -158,7 +175,8 @@ def scan_items(cohort: Cohort, items: Sequence[str]) -> DataFrame:
     design = Design({"gender": "riagendr", "age_months": "ridagemn"}, "answer", "is_one")
     people = balanced_join([cohort.people(), cohort.sample_summary()], ["seqn"])
     products = people.selectExpr("seqn", *design.products(RATIOS)).where("n_obs > 0")
-    answers = balanced_join([cohort.clear_answers(items), design.add_up(products, "seqn")], ["seqn"])
+    per_respondent = design.add_up(products, "seqn")
+    answers = balanced_join([cohort.clear_answers(items), per_respondent], ["seqn"])
     cells = (
         to_cells(answers, items, design.sums)
         .where(~F.col("number").isin(*NON_ANSWERS))
@@ -166,12 +184,21 @@ def scan_items(cohort: Cohort, items: Sequence[str]) -> DataFrame:
     )
     moments = checkpoint(design.add_up(cells, "variable_name", "is_one"))
     effects = fit_groups(design, moments, ["variable_name"]).where("term = 'answer_1'")
-    every_item = small_frame(
-        moments.sparkSession, [(item.upper(), 0) for item in items], "variable_name string, n bigint"
-    )
+    zeros = [(item.upper(), 0) for item in items]
+    every_item = small_frame(moments.sparkSession, zeros, "variable_name string, n bigint")
     return (
         every_item.union(moments.select("variable_name", "n_obs"))
         .groupBy("variable_name")
         .agg(F.sum("n").alias("n_obs"))
         .join(effects.select("variable_name", "estimate", "std_error"), "variable_name", "left")
     )
+
+
+def _observations(cohort: Cohort) -> DataFrame:
+    """The cohort rows that have a ratio, for the summaries that sums cannot give."""
+    derived = diabetes_status().alias("diabetes_status"), ratio().alias("ratio")
+    return cohort.rows().select(*TRAITS, *derived).dropna()
+
+
+def _fit_rows(rows: DataFrame) -> LinearFit | None:
+    return fit(RATIO_DESIGN, RATIO_DESIGN.moments(rows, Response.single("ratio")))

@@ -61,13 +61,14 @@ def top_foods(
     cycles = demographics.select("seqn", "survey_years").dropna().distinct()
     eaten = balanced_join([food_records.select("seqn", "drxfdcd").dropna(), cycles], ["seqn"])
     cycle = Window.partitionBy("survey_years")
+    ranking = cycle.orderBy(F.desc("n_records"), "food_label")
     return (
         coding.label(eaten, ["drxfdcd"])
         .groupBy("survey_years", F.col("drxfdcd").alias("food_label"))
         .agg(F.count("*").alias("n_records"), F.count_distinct("seqn").alias("n_respondents"))
         .select(
             "survey_years",
-            F.row_number().over(cycle.orderBy(F.desc("n_records"), "food_label")).alias("food_rank"),
+            F.row_number().over(ranking).alias("food_rank"),
             "food_label",
             "n_records",
             "n_respondents",

@@ -11,7 +11,7 @@ from answermill.conventions import MISSING_CODE, ROW_ID
 from answermill.functions.expressions import text_array, total
 from answermill.functions.text import array_sql, identifier
 from answermill.operators.codebook import VARIABLE
-from answermill.operators.reshape import stack_cells, to_cells, union_all, with_response
+from answermill.operators.reshape import CELL, stack_cells, to_cells, union_all, with_response
 from answermill.runtime import no_rows
 
 # 2^14 registers give a standard error of 0.8 percent.
@@ -43,11 +43,13 @@ def estimate_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _per_column(tables, n_values="count({column})", approx_distinct=estimate)
 
 
-def count_values(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]) -> DataFrame:
+def count_values(
+    tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]
+) -> DataFrame:
     """`n_rows` per table, variable and distinct cell (`number` or `text`), null included."""
     return (
         stack_cells(tables, columns)
-        .groupBy(*VARIABLE, "number", "text")
+        .groupBy(*VARIABLE, *CELL)
         .agg(F.count("*").alias("n_rows"))
     )
 
@@ -80,7 +82,7 @@ def tabulate_codes(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     counts = (
         to_cells(table, columns)
-        .groupBy("variable_name", "number", "text")
+        .groupBy("variable_name", *CELL)
         .agg(F.count("*").alias("n_rows"))
         .withColumn("cumulative", F.sum("n_rows").over(in_order))
     )

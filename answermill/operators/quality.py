@@ -14,7 +14,7 @@ from answermill.functions.text import fold, fold_name, identifier
 from answermill.operators.codebook import CODE, VARIABLE, fold_codebook
 from answermill.operators.profile import count_responses, count_values
 from answermill.operators.quantiles import Distribution
-from answermill.operators.reshape import given_answers, stack_cells, to_cells, union_all
+from answermill.operators.reshape import CELL, given_answers, stack_cells, to_cells, union_all
 from answermill.operators.skew import Lookup, per_key
 from answermill.operators.translate import read_codings
 from answermill.runtime import collect_bounded, map_concurrently, small_frame
@@ -72,7 +72,9 @@ def find_out_of_range(tables: Mapping[str, DataFrame], codebook: DataFrame) -> D
     """
     measures = _measure_columns(tables, codebook)
     ranges = checkpoint(_ranges(codebook, tables))
-    widest = ranges.groupBy(*VARIABLE).agg(F.expr("max_by(struct(low, high), high - low) AS widest"))
+    widest = ranges.groupBy(*VARIABLE).agg(
+        F.expr("max_by(struct(low, high), high - low) AS widest")
+    )
     suspects = (
         Lookup(widest, VARIABLE)
         .join_to(stack_cells(tables, measures).dropna(subset="number"))
@@ -178,7 +180,7 @@ def find_skip_violations(table: DataFrame, codebook: DataFrame, table_name: str)
         to_cells(flagged, triggers, ["_answered"])
         .withColumn("_start", constant(starts, "map<string, int>")[F.col("variable_name")])
         .withColumn("next_answer", F.expr("nullif(locate('+', _answered, _start + 1), 0)"))
-        .groupBy("variable_name", "number", "text", "next_answer")
+        .groupBy("variable_name", *CELL, "next_answer")
         .count()
     )
     counts = given_answers(checkpoint(counts)).withColumn("code", fold("response"))

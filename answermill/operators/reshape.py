@@ -15,6 +15,9 @@ from answermill.operators.codebook import VARIABLE, code_entries
 from answermill.operators.skew import Lookup
 from answermill.runtime import no_rows
 
+# The two columns of a long table, one of which holds a cell's value.
+CELL = ["number", "text"]
+
 
 def with_row_id(table: DataFrame) -> DataFrame:
     """Add a unique `row_id`, since keys and even whole rows repeat.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from answermill.operators.cohort import TRAITS, Cohort, by_status, count_answers, ratio
 from answermill.operators.quantiles import Distribution
-from answermill.operators.reshape import LongLabels, given_answers, stack_cells, with_response
+from answermill.operators.reshape import CELL, LongLabels, given_answers, stack_cells, with_response
 from answermill.operators.skew import balanced_join
 from answermill.operators.translate import read_codings
 
@@ -56,8 +56,10 @@ def analysis_table(tables: Mapping[str, DataFrame], codebook: DataFrame) -> Data
     )
 
 
-def baseline_table(cohort: Cohort, codebook: DataFrame, characteristics: Sequence[str]) -> DataFrame:
-    """The cohort's size, share, mean age and mean ratio per diabetes status and demographic label."""
+def baseline_table(
+    cohort: Cohort, codebook: DataFrame, characteristics: Sequence[str]
+) -> DataFrame:
+    """Size, share, mean age and mean ratio per diabetes status and demographic label."""
     sums = ["n_rows", "age_sum", "n_ratios", "ratio_sum"]
     cells = cohort.cells([name for name in characteristics if name not in TRAITS])
     cells = cells.withColumn("age_sum", F.col("ridagemn") * F.col("n_rows"))
@@ -65,7 +67,7 @@ def baseline_table(cohort: Cohort, codebook: DataFrame, characteristics: Sequenc
         stack_cells(
             {"DEMOGRAPHICS": cells}, {"DEMOGRAPHICS": characteristics}, ["diabetes_status", *sums]
         )
-        .groupBy("diabetes_status", "table_name", "variable_name", "number", "text")
+        .groupBy("diabetes_status", "table_name", "variable_name", *CELL)
         .agg(*(F.sum(name).alias(name) for name in sums))
     )
     n_rows = F.sum("n_rows")
@@ -102,7 +104,7 @@ def answer_shares(
     sums = [F.sum(name).alias(name) for name in ("n_answers", "weight_sum")]
     by_code = (
         stack_cells({table_name: paired}, {table_name: columns}, weights.columns[1:])
-        .groupBy("survey_years", "table_name", "variable_name", "number", "text")
+        .groupBy("survey_years", "table_name", "variable_name", *CELL)
         .agg(*sums)
     )
     share = _share(F.sum("weight_sum"), "survey_years", "variable_name")

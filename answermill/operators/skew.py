@@ -17,10 +17,21 @@ from pyspark.sql import functions as F
 from answermill.functions.text import identifier
 from answermill.sources.scratch import checkpoint, measured
 
-ROWS_PER_SLICE = 200_000
-SAMPLE_FRACTION = 0.001
-MIN_SIGHTINGS = 4
+SAMPLE_FRACTION = 0.002
+
+# A key that the sample shows less often than this may be there by chance.
+MIN_SIGHTINGS = 5
+
+# A key is hot beyond this share of an average task's rows.
+HOT_SHARE = 0.25
+
+# Slices land on tasks by hash, so it takes several small ones per task to even them out.
+SLICES_PER_TASK = 4
+MIN_SLICE_ROWS = 5_000
+
+# The largest keys are salted. Any further one holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
+
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 _SALT = "_salt"
@@ -36,30 +47,34 @@ class HotKey:
 
 
 def find_hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKey]:
-    """The keys with the most rows in the join of the tables, or in the only table."""
+    """The keys with too many rows for one task, in the join of the tables or in the only one."""
     samples = [
-        table.select(_fingerprint(keys).alias("fingerprint"), F.lit(side).alias("side"))
+        table.sample(SAMPLE_FRACTION, seed=side).selectExpr(
+            f"{side} AS side", f"{_fingerprint_sql(keys)} AS fingerprint"
+        )
         for side, table in enumerate(tables)
     ]
-    loads = (
+    sightings = (
         reduce(DataFrame.union, samples)
-        .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy("fingerprint", "side")
+        .groupingSets([["side", "fingerprint"], []], "side", "fingerprint")
         .count()
-        .where(F.col("count") >= MIN_SIGHTINGS)
+        .where(f"count >= {MIN_SIGHTINGS}")
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS + 1)
         .collect()
     )
+    # Repeats multiply across sides. The row without a fingerprint counts the whole sample.
     largest_side, n_rows = {}, {}
-    for fingerprint, side, count in loads:
+    for side, fingerprint, count in sightings:
         largest_side.setdefault(fingerprint, side)
         n_rows[fingerprint] = n_rows.get(fingerprint, 1) * count / SAMPLE_FRACTION
     n_tasks = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    threshold = max(MIN_SLICE_ROWS, HOT_SHARE * n_rows.pop(None, 0) / n_tasks)
+    most_slices = SLICES_PER_TASK * n_tasks
     return [
-        HotKey(key, largest_side[key], min(math.ceil(rows / ROWS_PER_SLICE), 4 * n_tasks))
-        for key, rows in n_rows.items()
-        if rows > ROWS_PER_SLICE
+        HotKey(key, largest_side[key], min(math.ceil(n / MIN_SLICE_ROWS), most_slices))
+        for key, n in n_rows.items()
+        if n > threshold
     ]
 
 
@@ -106,7 +121,7 @@ def per_key(rows: DataFrame, key: str, summarise: Callable[[DataFrame], DataFram
     hot = find_hot_keys([rows], [key])
     if not hot:
         return summarise(rows.repartition(key))
-    is_hot = _fingerprint([key]).isin([hot_key.fingerprint for hot_key in hot])
+    is_hot = F.expr(_is_among_sql([key], hot))
     return summarise(rows.where(~is_hot).repartition(key)).union(summarise(rows.where(is_hot)))
 
 
@@ -128,8 +143,20 @@ def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column
     return rows.join(summary_to_join(rows, keys, *aggregates), list(keys))
 
 
-def _fingerprint(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*(F.col(identifier(key)).cast("string") for key in keys))
+def _fingerprint_sql(keys: Sequence[str]) -> str:
+    """A hash of the keys' text, so that it is the same for an int and an equal bigint."""
+    return f"xxhash64({', '.join(f'string({identifier(key)})' for key in keys)})"
+
+
+def _is_among_sql(keys: Sequence[str], hot: list[HotKey]) -> str:
+    return f"{_fingerprint_sql(keys)} IN ({', '.join(f'{key.fingerprint}L' for key in hot)})"
+
+
+def _n_slices_sql(keys: Sequence[str], hot: list[HotKey]) -> str:
+    if not hot:
+        return "1"
+    slices = ", ".join(f"{key.fingerprint}L, {key.n_slices}" for key in hot)
+    return f"if({_is_among_sql(keys, hot)}, map({slices})[{_fingerprint_sql(keys)}], 1)"
 
 
 def _with_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -137,18 +164,11 @@ def _with_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _salted(table: DataFrame, keys: Sequence[str], side: int, hot: list[HotKey]) -> DataFrame:
-    def n_slices(hot_keys: list[HotKey]) -> Column:
-        if not hot_keys:
-            return F.lit(1)
-        fingerprint = _fingerprint(keys)
-        slices = ", ".join(f"{key.fingerprint}L, {key.n_slices}" for key in hot_keys)
-        is_hot = fingerprint.isin([key.fingerprint for key in hot_keys])
-        return F.when(is_hot, F.expr(f"map({slices})")[fingerprint]).otherwise(1)
-
-    dealt = n_slices([key for key in hot if key.largest_side == side])
-    copied = n_slices([key for key in hot if key.largest_side != side])
+    """Give a row one salt if this table deals out its key, and every salt if another does."""
+    dealt = _n_slices_sql(keys, [key for key in hot if key.largest_side == side])
+    copied = _n_slices_sql(keys, [key for key in hot if key.largest_side != side])
+    columns = ", ".join(identifier(name) for name, kind in table.dtypes if "map<" not in kind)
     # The partition number spreads identical rows. Unlike a random salt, it is the same on a retry.
-    columns = [identifier(name) for name, kind in table.dtypes if "map<" not in kind]
-    first = F.when(dealt > 1, F.pmod(F.hash(F.spark_partition_id(), *columns), dealt)).otherwise(0)
-    salts = F.sequence(F.col(_SALT), F.col(_SALT) + copied - 1)
-    return table.withColumn(_SALT, first).withColumn(_SALT, F.explode(salts))
+    first = f"if({dealt} > 1, pmod(hash(spark_partition_id(), {columns}), {dealt}), 0)"
+    salts = f"explode(sequence({_SALT}, {_SALT} + {copied} - 1))"
+    return table.withColumn(_SALT, F.expr(first)).withColumn(_SALT, F.expr(salts))

@@ -1,59 +1,40 @@
-"""Replacing answer codes by their labels.
-
-A table is translated in one pass, with no shuffle and no Python. Short code lists become one
-literal in the plan, and a single expression labels all the columns that use them, so the plan
-of a table with a thousand columns is as quick to compile as that of a table with ten. Only a
-variable with a long code list is joined to its codebook entries.
-"""
+"""Replacing answer codes by their labels: which columns of a table are translated, and how."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from answermill.conventions import KEY_CANDIDATES, ROW_ID
-from answermill.functions.codes import cell_sql, code_number, code_text_sql, is_number, label_sql
-from answermill.functions.expressions import constant, let_sql
-from answermill.functions.text import array_sql, fold_name, fold_sql, identifier
-from answermill.operators.codebook import VARIABLE, code_entries
-from answermill.operators.skew import Lookup
-from answermill.runtime import small_frame
+from answermill.functions.codes import cell_sql, code_text_sql, is_number
+from answermill.functions.text import fold_name, identifier
+from answermill.operators.code_lists import CodeLists, read_code_lists
 from answermill.sources.scratch import checkpoint
 
-# A literal list is searched from start to end, so a hash join is faster beyond this length.
-MAX_INLINE_CODES = 48
-
-_TEXT_MAPS = "array<map<string, int>>"
-
+# Range rows tell which columns are measurements, so a codebook that loses one changes a table's
+# schema. Tables whose schema others rely on can name those columns instead, by table name.
 Measurements = Mapping[str, Collection[str]]
 
 
 @dataclass(frozen=True)
 class Coding:
-    """What the codebook says about the columns of one table, spelled as the table spells them."""
+    """The roles and code lists of one table's columns, spelled as the table spells them."""
 
     table_name: str
     key: str | None
     categorical: list[str]
     numeric: list[str]
-    has_roles: bool
-    entries: DataFrame
-    first_entries: dict[str, list[Row]]
+    is_translatable: bool
+    code_lists: CodeLists
 
     @property
     def documented(self) -> list[str]:
         """The categorical columns that have codebook rows."""
-        return [column for column in self.categorical if column in self.first_entries]
-
-    @property
-    def is_translatable(self) -> bool:
-        """Whether `translate` labels anything, rather than pass the table through."""
-        return self.has_roles and self.key is not None and bool(self.categorical)
+        return [column for column in self.categorical if self.code_lists.of(column)]
 
     def column_order(self, table: DataFrame) -> list[str]:
         """The columns after translation: row id, key, categorical columns, measurements."""
@@ -66,103 +47,23 @@ class Coding:
         """One row per input row, with the categorical columns labelled."""
         if not self.is_translatable:
             return table
-        return self._select_labelled(table, self.categorical, self.column_order(table))
+        return self.code_lists.select(table, self.column_order(table), self.categorical)
 
     def label(self, table: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Label the given columns in place, whatever their role and whether or not a key exists."""
-        return self._select_labelled(table, columns, table.columns)
-
-    def _select_labelled(
-        self, table: DataFrame, labelled: Sequence[str], order: Sequence[str]
-    ) -> DataFrame:
-        fields = {field.name: field for field in table.schema}
-        labels: dict[str, str] = {}
-        inlined: dict[bool, list[StructField]] = defaultdict(list)
-        for field in (fields[name] for name in labelled):
-            if len(self.first_entries.get(field.name, ())) > MAX_INLINE_CODES:
-                entry = f"_entry_{len(labels)}"
-                table = self._join_entries(table, field, entry)
-                labels[field.name] = _label_sql(field, cell_sql(field), entry)
-            else:
-                inlined[is_number(field)].append(field)
-        for index, alike in enumerate(inlined.values()):
-            array = f"_labels_{index}"
-            table = self._label_together(table, alike, array)
-            labels |= {field.name: f"{array}[{i}]" for i, field in enumerate(alike)}
-        return table.selectExpr(
-            *(f"{labels.get(name, identifier(name))} AS {identifier(name)}" for name in order)
-        )
-
-    def _label_together(self, table: DataFrame, alike: list[StructField], name: str) -> DataFrame:
-        """Add an array with the labels of columns that are all numbers or all text."""
-        match = "number" if is_number(alike[0]) else "code"
-        entries, slots = [], []
-        for field in alike:
-            rows = [r for r in self.first_entries.get(field.name, ()) if r[match] is not None]
-            slots.append({row[match]: slot for slot, row in enumerate(rows, len(entries))})
-            entries += [{"label": row.label, "rival": row.rival} for row in rows]
-        literals = {
-            "_entries": constant(entries, "array<struct<label: string, rival: string>>"),
-            "_slots": _number_maps(slots) if match == "number" else constant(slots, _TEXT_MAPS),
-        }
-        entry = f"get(_entries, slots[{_match_sql(alike[0], 'cell')}])"
-        label = _label_sql(alike[0], "cell", entry)
-        cells = array_sql(map(cell_sql, alike))
-        return table.withColumns(literals).selectExpr(
-            "* EXCEPT (_entries, _slots)",
-            f"zip_with({cells}, _slots, (cell, slots) -> if(cell IS NULL, NULL, {label})) {name}",
-        )
-
-    def _join_entries(self, table: DataFrame, field: StructField, name: str) -> DataFrame:
-        """Add the codebook entry that matches each cell of one column."""
-        entries = self.entries.where(
-            (F.col("table_name") == fold_name(self.table_name))
-            & (F.col("variable_name") == fold_name(field.name))
-        ).select(
-            (code_number("code") if is_number(field) else F.col("code")).alias("_code"),
-            F.struct("label", "rival").alias(name),
-        )
-        coded = table.withColumn("_code", F.expr(_match_sql(field, cell_sql(field))))
-        return Lookup(entries, ["_code"]).join_to(coded).drop("_code")
+        return self.code_lists.select(table, table.columns, columns)
 
 
-def read_codings(
-    codebook: DataFrame, tables: Mapping[str, DataFrame], measurements: Measurements | None = None
-) -> dict[str, Coding]:
-    """Look up any number of tables in one scan of the codebook.
-
-    Range rows tell which columns are measurements, so a codebook that loses one changes a table's
-    schema. For a table whose schema others rely on, `measurements` names those columns instead.
+def translate(
+    table: DataFrame, codebook: DataFrame, table_name: str, measurements: Measurements | None = None
+) -> DataFrame:
+    """Replace the codes in a table's categorical columns by their labels.
 
-    At most `MAX_INLINE_CODES + 1` entries are fetched per column: enough to tell its role, to
-    hold a short code list whole and to recognise a long one.
+    A code that the codebook does not explain stays, as text, and null stays null. The key and
+    the measurements are untouched, special codes included. A table with no codebook rows, no key
+    or no categorical column is returned as it is.
     """
-    entries = code_entries(codebook, tables)
-    first_entries = _first_entries(entries, tables)
-    known_tables = {table_name for table_name, _ in first_entries}
-    codings = {}
-    for name, table in tables.items():
-        columns = {fold_name(column): column for column in table.columns if column != ROW_ID}
-        found = {
-            column: first_entries[fold_name(name), variable]
-            for variable, column in columns.items()
-            if (fold_name(name), variable) in first_entries
-        }
-        key = next((columns[c] for c in KEY_CANDIDATES if c in columns), None)
-        ranged = {column for column, rows in found.items() if any(row.is_range for row in rows)}
-        is_declared = name in (measurements or {})
-        numeric = measurements[name] if is_declared else ranged
-        others = [column for column in columns.values() if column != key]
-        codings[name] = Coding(
-            table_name=name,
-            key=key,
-            categorical=[column for column in others if column not in numeric],
-            numeric=[column for column in others if column in numeric],
-            has_roles=is_declared or fold_name(name) in known_tables,
-            entries=entries,
-            first_entries=found,
-        )
-    return codings
+    return read_coding(codebook, table, table_name, measurements).translate(table)
 
 
 def read_coding(
@@ -172,16 +73,15 @@ def read_coding(
     return read_codings(codebook, {table_name: table}, measurements)[table_name]
 
 
-def translate(
-    table: DataFrame, codebook: DataFrame, table_name: str, measurements: Measurements | None = None
-) -> DataFrame:
-    """Replace the codes in a table's categorical columns by their labels.
-
-    A code that the codebook does not explain stays, as text, and null stays null. The key and
-    the measurements are untouched, special codes included. A table with no codebook rows, no key
-    or no categorical column is returned as it is.
-    """
-    return read_coding(codebook, table, table_name, measurements).translate(table)
+def read_codings(
+    codebook: DataFrame, tables: Mapping[str, DataFrame], measurements: Measurements | None = None
+) -> dict[str, Coding]:
+    """Look up any number of tables in one scan of the codebook."""
+    declared = measurements or {}
+    return {
+        name: _assign_roles(name, tables[name].columns, code_lists, declared.get(name))
+        for name, code_lists in read_code_lists(codebook, tables).items()
+    }
 
 
 def preview(table: DataFrame, coding: Coding, n_rows: int = 10) -> DataFrame:
@@ -189,65 +89,39 @@ def preview(table: DataFrame, coding: Coding, n_rows: int = 10) -> DataFrame:
 
     Both get a `row_no`, and the raw ones show their codes as text so that they fit one schema.
     """
-    order = sorted(table.columns, key=lambda column: column != coding.key)
-    row = F.struct(*map(identifier, order))
-    first = table.orderBy(*map(identifier, order)).limit(n_rows)
+    key_first = sorted(table.columns, key=lambda column: column != coding.key)
+    order = [identifier(column) for column in key_first]
     numbered = checkpoint(
-        first.agg(F.posexplode(F.sort_array(F.collect_list(row))).alias("slot", "row")).selectExpr(
-            "slot + 1 AS row_no", "row.*"
-        )
+        table.orderBy(*order)
+        .limit(n_rows)
+        .agg(F.posexplode(F.sort_array(F.collect_list(F.struct(*order)))).alias("slot", "row"))
+        .selectExpr("slot + 1 AS row_no", "row.*")
     )
     coded = coding.categorical if coding.is_translatable else []
-    texts = {c: F.expr(_text_sql(table.schema[c], cell_sql(table.schema[c]))) for c in coded}
-    layers = {"raw": numbered.withColumns(texts), "translated": coding.label(numbered, coded)}
-    shown = [identifier(column) for column in coding.column_order(table)]
-    raw, translated = (
-        rows.select(F.lit(layer).alias("layer"), "row_no", *shown) for layer, rows in layers.items()
+    raw = numbered.withColumns({name: _code_text(table.schema[name]) for name in coded})
+    translated = coding.label(numbered, coded)
+    shown = ["row_no", *map(identifier, coding.column_order(table))]
+    return raw.selectExpr("'raw' AS layer", *shown).union(
+        translated.selectExpr("'translated'", *shown)
     )
-    return raw.union(translated)
 
 
-def _first_entries(
-    entries: DataFrame, tables: Mapping[str, DataFrame]
-) -> dict[tuple[str, str | None], list[Row]]:
-    """The first entries of each column, range rows first.
-
-    Variables that a table lacks are pooled under None, so the result is bounded by the schemas.
-    """
-    names = {fold_name(column) for table in tables.values() for column in table.columns}
-    columns = small_frame(entries.sparkSession, zip(names), "column_name string")
-    ranking = Window.partitionBy(*VARIABLE).orderBy(F.desc("is_range"), "code")
-    rows = (
-        entries.join(F.broadcast(columns), F.expr("variable_name = column_name"), "left")
-        .withColumn("variable_name", F.col("column_name"))
-        .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= MAX_INLINE_CODES + 1)
-        .withColumn("number", code_number("code"))
-        .collect()
-    )
-    first_entries = defaultdict(list)
-    for row in rows:
-        first_entries[row.table_name, row.variable_name].append(row)
-    return dict(first_entries)
-
-
-def _number_maps(maps: list[dict[float, int]]) -> Column:
-    """A literal array of maps with double keys, which JSON cannot express."""
-    pairs = (", ".join(f"double('{key}'), {slot}" for key, slot in own.items()) for own in maps)
-    return F.expr(f"cast({array_sql(f'map({own})' for own in pairs)} AS array<map<double, int>>)")
-
-
-def _match_sql(field: StructField, cell: str) -> str:
-    """Numbers are looked up as numbers, so that only unmatched ones are ever printed."""
-    return cell if is_number(field) else fold_sql(cell)
-
-
-def _label_sql(field: StructField, cell: str, entry: str) -> str:
-    if not is_number(field):
-        return label_sql(cell, entry)
-    unmatched = let_sql("text", code_text_sql(cell), label_sql("text", entry))
-    return f"coalesce({entry}.label, {unmatched})"
-
-
-def _text_sql(field: StructField, cell: str) -> str:
-    return code_text_sql(cell) if is_number(field) else cell
+def _assign_roles(
+    table_name: str, columns: list[str], code_lists: CodeLists, declared: Collection[str] | None
+) -> Coding:
+    by_name = {fold_name(column): column for column in columns}
+    key = next((by_name[name] for name in KEY_CANDIDATES if name in by_name), None)
+    variables = [column for column in columns if column not in (key, ROW_ID)]
+    if declared is None:
+        numeric = [c for c in variables if any(entry.is_range for entry in code_lists.of(c))]
+    else:
+        numeric = [c for c in variables if c in declared]
+    categorical = [column for column in variables if column not in numeric]
+    is_known = declared is not None or bool(code_lists.first_entries)
+    is_translatable = is_known and key is not None and bool(categorical)
+    return Coding(table_name, key, categorical, numeric, is_translatable, code_lists)
+
+
+def _code_text(field: StructField) -> Column:
+    cell = cell_sql(field)
+    return F.expr(code_text_sql(cell) if is_number(field) else cell)

@@ -4,7 +4,9 @@ from answermill.plans.common_sql import BOOK, clean, fold
 
 _NAMES = f"{clean('table_name')} AS table_name, {clean('variable_name')} AS variable_name"
 _NAMED = "WHERE table_name IS NOT NULL AND variable_name IS NOT NULL"
-_TABLES = f"tables AS (SELECT {clean('table_name')} AS table_name, begin_year, end_year FROM table_docs)"
+_TABLES = f"""tables AS (
+    SELECT {clean("table_name")} AS table_name, begin_year, end_year FROM table_docs
+)"""
 _WORDINGS = f"""wordings AS (
     SELECT table_name, variable_name, code, {fold("value_description")} AS wording, is_range
     FROM book {_NAMED} AND code IS NOT NULL AND value_description IS NOT NULL

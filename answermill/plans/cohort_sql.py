@@ -11,7 +11,8 @@ def _agreed(table: str, *columns: str) -> str:
 
 
 def _label(column: str) -> str:
-    return f"(SELECT label FROM labels WHERE variable_name = '{column.upper()}' AND number = {column})"
+    is_same_cell = f"variable_name = '{column.upper()}' AND number = {column}"
+    return f"(SELECT label FROM labels WHERE {is_same_cell})"
 
 
 COHORT_ROWS = f"""

@@ -13,9 +13,9 @@ from answermill.jobs.ingest import (
     count_files,
     failures,
     ingest,
-    stack_table,
     store_exclusion_list,
 )
+from answermill.jobs.staging import stack_table
 from answermill.operators.manifest import mark_excluded, named_files, public_files, table_spellings
 from answermill.operators.skew import with_group_summary
 from answermill.operators.stacking import schema_drift
@@ -108,12 +108,12 @@ def backfill_excluded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = read_tables(spark, data_dir, "source_files", "exclusions")
     before = ingest(warehouse, *inputs).selectExpr("table_name", "n_rows AS rows_before")
     rebuilt = ingest(warehouse, *inputs, backfill=True).where("status = 'loaded'")
-    variables = warehouse.read(METADATA, VARIABLE_INVENTORY).distinct().groupBy("table_name").count()
+    variables = warehouse.read(METADATA, VARIABLE_INVENTORY).distinct()
     return (
         count_files(warehouse.read(METADATA, FILE_LOG).where("is_excluded"))
         .join(before, "table_name", "left")
         .join(rebuilt.select("table_name", "n_rows"), "table_name", "left")
-        .join(variables, "table_name", "left")
+        .join(variables.groupBy("table_name").count(), "table_name", "left")
         .selectExpr(
             "table_name",
             "n_files",

@@ -50,8 +50,9 @@ def ontology_xref_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_entailed_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the release's published entailed edges differ from what its direct edges imply."""
     files = read_table(spark, data_dir, "text_files").where(F.col("folder") == ONTOLOGY_FOLDER)
+    ends = {"term": "Subject", "ancestor": "Object"}
     edges, published = (
-        good_records(files.where(F.col("file_name") == name), {"term": "Subject", "ancestor": "Object"})
+        good_records(files.where(F.col("file_name") == name), ends)
         for name in ("ontology_edges.tsv", "ontology_entailed_edges.tsv")
     )
     return compare_entailed(edges, published)

@@ -144,7 +144,8 @@ def _as_type(table: DataFrame, column: str, data_type: str) -> Column:
     stored_type = dict(table.dtypes).get(column)
     if stored_type is None:
         return F.lit(None).cast(data_type)
+    stored = F.col(identifier(column))
     if stored_type == data_type:
-        return F.col(identifier(column))
-    text = code_text(column) if stored_type == "double" else F.col(identifier(column)).cast("string")
+        return stored
+    text = code_text(column) if stored_type == "double" else stored.cast("string")
     return text if data_type == "string" else parse_as(text, data_type)

@@ -18,11 +18,9 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole build, and profile every column of the Translated layer."""
     warehouse = _built_warehouse(spark, data_dir)
     profile = count_distinct(warehouse.read_layer(TRANSLATED))
-    return (
-        warehouse.column_catalog(TRANSLATED)
-        .join(profile.withColumnRenamed("variable_name", "column_name"), ["table_name", "column_name"])
-        .drop("layer", "ordinal")
-    )
+    profile = profile.withColumnRenamed("variable_name", "column_name")
+    columns = warehouse.column_catalog(TRANSLATED).drop("layer", "ordinal")
+    return columns.join(profile, ["table_name", "column_name"])
 
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

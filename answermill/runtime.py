@@ -1,4 +1,4 @@
-"""Small tools for jobs that handle many tables: bounded collection and concurrent writes."""
+"""Small tools for running jobs: bounded collection, concurrent actions and task placement."""
 
 from __future__ import annotations
 
@@ -19,16 +19,16 @@ from answermill.functions.text import identifier
 MAX_SCHEMA_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
 
-# Stored bytes that are worth a task of their own, and the least that Spark puts in a split.
+# The stored bytes that are worth a task of their own, and the most that are worth spreading.
 MIN_TASK_BYTES = 2**17
-MIN_SPLIT_BYTES = 2**22
+MAX_SPREAD_BYTES = 2**24
 
 T = TypeVar("T")
 R = TypeVar("R")
 
 
 def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_SCHEMA_ROWS) -> list[Row]:
-    """Collect what a plan is built from, such as table or column names, never survey data.
+    """Collect what a plan is built from, such as table or column names, never the data.
 
     Fails rather than run out of memory or return a part.
     """
@@ -79,6 +79,6 @@ def spread(rows: DataFrame) -> DataFrame:
     n_bytes = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(n_cores, n_bytes // MIN_TASK_BYTES)
-    if n_tasks < 2 * max(1, n_bytes // MIN_SPLIT_BYTES) or n_tasks < 2 * len(rows.inputFiles()):
+    if n_bytes > MAX_SPREAD_BYTES or n_tasks < 2 or n_tasks < 2 * len(rows.inputFiles()):
         return rows
     return rows.repartition(n_tasks, F.expr(f"hash({', '.join(map(identifier, rows.columns))})"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -16,7 +15,9 @@ SETTINGS = {
 }
 
 
-def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def start_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. The master and the shared folder normally come from the cluster."""
-    conf = SparkConf().setAppName("answermill").setAll([*(SETTINGS | (settings or {})).items()])
-    return SparkSession.builder.config(conf=conf.setMaster(master) if master else conf).getOrCreate()
+    builder = SparkSession.builder.appName("answermill").config(map=SETTINGS | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -54,7 +54,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
         probed = files.selectExpr("*", "file_bytes AS _head", "bigint(length(file_bytes)) n_bytes")
         # Blanks beyond one record and its padding cannot change the verdict.
         tail = _latin1(f"substring(file_bytes, -width - {LINE})")
-        used_bytes = let_sql("tail", tail, "n_bytes - octet_length(tail) + octet_length(rtrim(tail))")
+        used_bytes = let_sql("tail", tail, "n_bytes - length(tail) + length(rtrim(tail))")
     else:
         probed, used_bytes = probe_files(files, MAX_HEADER_BYTES), "_used_bytes"
     width = "aggregate(variables, 0, (total, v) -> total + v.length)"

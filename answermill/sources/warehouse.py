@@ -84,6 +84,12 @@ class Warehouse:
         """Create or replace a table in one step, and return the stored rows."""
         return self.draft(layer, name, rows).commit().read()
 
+    def replace_rows(self, layer: str, name: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Add rows to a table, in place of the stored ones that match any row of `keys`."""
+        if stored := self.version(layer, name):
+            rows = rows.unionByName(stored.read().join(keys.distinct(), keys.columns, "anti"))
+        return self.write(layer, name, rows)
+
     def attach(self, layer: str, name: str, *paths: str, schema: StructType | None = None) -> None:
         """Make Parquet data that lies elsewhere a table of the warehouse, without copying it."""
         schema = schema or self.spark.read.parquet(*paths).schema

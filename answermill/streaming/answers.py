@@ -19,7 +19,8 @@ def translate_arrivals(
     rows: DataFrame, warehouse: Warehouse, coding: Coding, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Append translated rows to the coding's Translated table. This needs no state."""
-    return append_to_table(coding.translate(rows), warehouse, TRANSLATED, coding.table_name, trigger)
+    translated = coding.translate(rows)
+    return append_to_table(translated, warehouse, TRANSLATED, coding.table_name, trigger)
 
 
 def answer_counts_table(table_name: str) -> str:

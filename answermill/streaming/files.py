@@ -7,13 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from answermill.functions.expressions import total
-from answermill.jobs.ingest import (
-    DOWNLOAD_ERRORS,
-    FILE_LOG,
-    FILE_LOG_COLUMNS,
-    failures,
-    table_folder,
-)
+from answermill.jobs.ingest import DOWNLOAD_ERRORS, FILE_LOG, FILE_LOG_COLUMNS, failures
+from answermill.jobs.staging import table_folder
 from answermill.operators.manifest import mark_excluded, named_files, public_files
 from answermill.sources.transport import ERROR, WARNING, inspect_files, record_blocks
 from answermill.sources.transport_records import decode_records
@@ -57,10 +52,10 @@ def ingest_arrivals(
         log.append_to(METADATA, batch_id, batch)
         ledger.append_to(METADATA, batch_id, failures(log.get(batch_id).read()))
 
-    records = records_as_read(inspected)
+    records, logged = records_as_read(inspected), inspected.select(*FILE_LOG_COLUMNS)
     return [
         append_to_table(records, warehouse, RAW, ARRIVED_RECORDS, trigger, ["folder"]),
-        for_each_batch(inspected.select(*FILE_LOG_COLUMNS), warehouse, FILE_LOG, log_files, trigger),
+        for_each_batch(logged, warehouse, FILE_LOG, log_files, trigger),
     ]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from answermill.jobs.ingest import table_folder
+from answermill.jobs.staging import table_folder
 from answermill.operators.manifest import named_files
 from answermill.runtime import collect_bounded
 from answermill.sources.scratch import ScratchFolder
@@ -41,21 +41,23 @@ def keep_latest_issues(
 
 def _merge(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
     """Apply a batch to the state that the one before it left, so that it can be repeated."""
-    issue_lists, record_sets = (
-        BatchOutputs(warehouse, LATEST_ISSUES, name) for name in (LATEST_ISSUES, LATEST_RECORDS)
-    )
-    previous, folder = issue_lists.get(batch_id - 1), table_folder(F.col("table_name"))
-    with ScratchFolder(warehouse.spark, "issues") as scratch:
-        latest = scratch.store(_latest_issues(files, previous and previous.read()))
+    spark = warehouse.spark
+    issue_lists = BatchOutputs(warehouse, LATEST_ISSUES, LATEST_ISSUES)
+    record_sets = BatchOutputs(warehouse, LATEST_ISSUES, LATEST_RECORDS)
+    previous = issue_lists.get(batch_id - 1)
+    folder = table_folder(F.col("table_name"))
+    with ScratchFolder(spark, "issues") as scratch:
+        latest = scratch.store(_latest_issues(files, previous.read() if previous else None))
         winners = latest.where("is_new")
         replaced = winners.select("earlier.*")
         stale = _partitions(replaced)
+
         arrived = records_as_read(files.join(winners, "file_id", "semi"))
         schema = arrived.drop("folder").schema
-        carried = warehouse.spark.read.schema(schema).parquet(*stale).join(replaced, "file_id", "anti")
-        written = record_sets.put(
-            batch_id, arrived.unionByName(carried.withColumn("folder", folder)), "folder"
-        )
+        carried = spark.read.schema(schema).parquet(*stale).join(replaced, "file_id", "anti")
+        records = arrived.unionByName(carried.withColumn("folder", folder))
+        written = record_sets.put(batch_id, records, "folder")
+
         has_moved = F.expr("is_new AND n_records > 0") | F.col("stored_in").isin(stale)
         place = F.when(has_moved, F.concat(F.lit(f"{written.folder}/folder="), folder))
         placed = latest.withColumn("stored_in", place.otherwise(F.col("stored_in")))
@@ -67,8 +69,10 @@ def _merge(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
 def _latest_issues(files: DataFrame, known: DataFrame | None) -> DataFrame:
     """Per address: the latest issue, whether it `is_new`, and the `earlier` one that is stored."""
     issue = ["fetched_at", "file_id", "n_records"]
-    issues = files.selectExpr(*ADDRESS, *issue, "string(NULL) stored_in", "1L n_issues", "true is_new")
-    if known:
+    issues = files.selectExpr(
+        *ADDRESS, *issue, "string(NULL) AS stored_in", "1L AS n_issues", "true AS is_new"
+    )
+    if known is not None:
         issues = issues.unionByName(known.withColumn("is_new", F.lit(False)))
     return (
         issues.groupBy(*ADDRESS)

@@ -17,16 +17,16 @@ DATA_SETS = os.environ.get("TEST_DATA_SETS", "awkward,sf0.001").split(",")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    session = start_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(folder / "catalog"),
-            "spark.driver.memory": "6g",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    # Started elsewhere, the executors cannot import the package, just as on a cluster.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(folder)
+        session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

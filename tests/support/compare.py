@@ -20,7 +20,9 @@ def rows_of(result) -> list[tuple]:
 def assert_rows(result, expected, tolerance: float = 1e-9) -> None:
     """The result has exactly these rows, in any order. Doubles may differ by the tolerance."""
     found, wanted = Counter(rows_of(result)), Counter(map(tuple, expected))
-    surplus, missing = (sorted(rows.elements(), key=_order) for rows in (found - wanted, wanted - found))
+    surplus, missing = (
+        sorted(rows.elements(), key=_order) for rows in (found - wanted, wanted - found)
+    )
     assert len(surplus) == len(missing), f"surplus {surplus[:5]}, missing {missing[:5]}"
     for left, right in zip(surplus, missing):
         assert len(left) == len(right), f"{left} is not {right}"

@@ -14,7 +14,9 @@ from tests.support.transport_files import parse_file
 
 KEYS = ["SEQN", "SAMPLEID", "DRXFDCD", "DRXMC", "POOLID"]
 INTEGER_FIELDS = ["Count", "Cumulative", "BeginYear", "EndYear"]
-CODEBOOK_FIELDS = "Variable TableName CodeOrValue ValueDescription Count Cumulative SkipToItem".split()
+CODEBOOK_FIELDS = (
+    "Variable TableName CodeOrValue ValueDescription Count Cumulative SkipToItem".split()
+)
 
 
 def fold(text):
@@ -57,7 +59,8 @@ class Codebook:
         self.descriptions, self.ranged = defaultdict(list), set()
         for row in rows:
             variable = fold(row["table_name"]), fold(row["variable_name"])
-            self.descriptions[(*variable, fold(row["code_or_value"]))].append(row["value_description"])
+            code = (*variable, fold(row["code_or_value"]))
+            self.descriptions[code].append(row["value_description"])
             if fold(row["value_description"]) == "RANGE OF VALUES":
                 self.ranged.add(variable)
 
@@ -85,9 +88,14 @@ class Codebook:
         key, categorical, numeric, action = self.roles(name, list(table.types))
         if action != "translate":
             return table
-        types = {c: "string" if c in categorical else table.types[c] for c in [key, *categorical, *numeric]}
+        types = {
+            c: "string" if c in categorical else table.types[c]
+            for c in [key, *categorical, *numeric]
+        }
         label = cache(lambda column, value: self.label(name, column, value))
-        return Table(types, [row | {c: label(c, row.get(c)) for c in categorical} for row in table.rows])
+        return Table(
+            types, [row | {c: label(c, row.get(c)) for c in categorical} for row in table.rows]
+        )
 
 
 def stack(name, files):
@@ -217,13 +225,13 @@ class Inputs:
 
     @cached_property
     def inventory(self):
-        return [
-            (variable, name)
-            for name, files in self.default_files.items()
-            for file in files
-            if not file["failed"]
-            for variable in [v.name for v in file["parsed"].variables] + ["YEARS"] * (name == "DEMO")
-        ]
+        pairs = []
+        for name, files in self.default_files.items():
+            for file in files:
+                pairs += [(variable.name, name) for variable in file["parsed"].variables]
+                if name == "DEMO" and not file["failed"]:
+                    pairs.append(("YEARS", name))
+        return pairs
 
     @cached_property
     def respondent_tables(self):
@@ -231,7 +239,9 @@ class Inputs:
         for name in ("demographics", "urine_lab", "diabetes_answers", "food_records"):
             table = pq.read_table(f"{self.folder}/{name}.parquet")
             table = table.rename_columns([column.upper() for column in table.column_names])
-            tables[name.upper()] = Table({f.name: str(f.type) for f in table.schema}, table.to_pylist())
+            tables[name.upper()] = Table(
+                {f.name: str(f.type) for f in table.schema}, table.to_pylist()
+            )
         return tables
 
     @cached_property
@@ -255,11 +265,13 @@ class Inputs:
     def release(self):
         """The release's codebook records, with the codebook's columns."""
         columns = pq.read_table(f"{self.folder}/codebook.parquet").column_names
+
+        def typed(record, name):
+            value = record.get(name)
+            return int(value) if value and name in INTEGER_FIELDS else value
+
         return [
-            {
-                column: int(record[name]) if name in INTEGER_FIELDS and record.get(name) else record.get(name)
-                for column, name in zip(columns, CODEBOOK_FIELDS)
-            }
+            {column: typed(record, name) for column, name in zip(columns, CODEBOOK_FIELDS)}
             for record in self.good_records("metadata", "variables_codebooks.tsv")
         ]
 

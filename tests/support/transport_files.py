@@ -84,7 +84,9 @@ def parse_file(content: bytes | None) -> Parsed:
         )
         if kind not in (1, 2) or (kind == 1 and not 2 <= length <= 8):
             return Parsed("error")
-        variables.append(Variable(_decode_text(name).upper(), kind == 2, length, _decode_text(label)))
+        variables.append(
+            Variable(_decode_text(name).upper(), kind == 2, length, _decode_text(label))
+        )
         offsets.append(offset)
     data, width = content[obs_at + 80 :], sum(variable.length for variable in variables)
     n_records = len(data) // width

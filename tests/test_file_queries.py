@@ -55,7 +55,12 @@ def test_headers(spark, inputs):
 
 def test_cells(spark, inputs):
     expected = [
-        (file["file_id"], number, variable.name, *((None, cell) if variable.is_text else (cell, None)))
+        (
+            file["file_id"],
+            number,
+            variable.name,
+            *((None, cell) if variable.is_text else (cell, None)),
+        )
         for file in inputs.public_files
         for number, record in enumerate(file["parsed"].records, 1)
         for variable, cell in zip(file["parsed"].variables, record)

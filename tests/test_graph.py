@@ -11,7 +11,8 @@ from tests.support.plain import grouped
 
 
 def distances(edges, starts):
-    leaving, found, queue = grouped(edges, lambda edge: edge[0]), dict.fromkeys(starts, 0), [*starts]
+    leaving = grouped(edges, lambda edge: edge[0])
+    found, queue = dict.fromkeys(starts, 0), list(starts)
     for term in queue:
         for _, other in leaving[term]:
             if other not in found:

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from answermill.jobs import audit, ingest, metadata, translation
 from answermill.jobs.build import build
 from answermill.jobs.ontology import load_ontology
+from answermill.jobs.staging import stack_table
 from answermill.operators import manifest
 from answermill.operators.stacking import TypeClashError
 from answermill.runtime import small_frame
@@ -21,7 +22,9 @@ LEDGERS = (ingest.DOWNLOAD_ERRORS, ingest.VARIABLE_INVENTORY, ingest.FILE_LOG)
 
 
 def source_files(spark, *listed):
-    rows = [(n, name, f"url {n}", None, "public", None, data) for n, (name, data) in enumerate(listed)]
+    rows = [
+        (n, name, f"url {n}", None, "public", None, data) for n, (name, data) in enumerate(listed)
+    ]
     return small_frame(spark, rows, SCHEMAS["source_files"])
 
 
@@ -145,7 +148,9 @@ def test_a_release_rewrites_only_the_tables_that_it_changes(spark, built):
 def test_ontology_types_come_from_all_values(spark, warehouse):
     records = f"whole\tdecimal\tmixed\thuge\tWhole\n1\t1\t1\t1\ta\n-2\t2.5\tNA\t{2**63}\t\n"
     tables = text_files(spark, "ontology-tables", {"ontology_terms.tsv": records})
-    mappings = text_files(spark, "ontology-mappings", {"ontology_maps.tsv": "Table\tScore\n7\t0.80"})
+    mappings = text_files(
+        spark, "ontology-mappings", {"ontology_maps.tsv": "Table\tScore\n7\t0.80"}
+    )
     stored = load_ontology(warehouse, tables.union(mappings))
     assert stored["ontology_maps"].dtypes == [("TableName", "bigint"), ("Score", "string")]
     assert dict(stored["terms"].dtypes) == {
@@ -161,13 +166,13 @@ def test_ontology_types_come_from_all_values(spark, warehouse):
 def test_stacking_fails_on_a_key_that_is_not_whole(spark, key):
     files = source_files(spark, ("T", write_file(["SEQN"], [(1,), (key,)])))
     with pytest.raises(PySparkException, match="not whole"):
-        ingest.stack_table(files, "T", "seqn bigint").collect()
+        stack_table(files, "T", "seqn bigint").collect()
 
 
 def test_stacking_fails_on_a_type_clash_without_a_rule(spark):
     listed = [("T", write_file([column], [])) for column in ("KID221", text("KID221", 4))]
     with pytest.raises(TypeClashError, match="KID221"):
-        ingest.stack_table(source_files(spark, *listed), "T", "kid221 string")
+        stack_table(source_files(spark, *listed), "T", "kid221 string")
 
 
 def test_a_long_exclusion_list_gives_the_same_verdicts(spark, awkward_dir, monkeypatch):

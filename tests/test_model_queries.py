@@ -69,8 +69,8 @@ def test_fit_summary(spark, data_dir, cohort):
         residuals = y - x @ [estimate for _, estimate, _ in fit]
         (n, k), deviance = x.shape, (residuals**2).sum()
         aic = n * (math.log(2 * math.pi * deviance / n) + 1) + 2 * (k + 1)
-        figures = y.var() * (n - 1), deviance, deviance / (n - k), aic, min(residuals), max(residuals)
-        expected = [(n, n - 1, n - k, *figures)]
+        deviances = y.var() * (n - 1), deviance, deviance / (n - k)
+        expected = [(n, n - 1, n - k, *deviances, aic, min(residuals), max(residuals))]
     assert_rows(models.albumin_ratio_fit_summary(spark, data_dir), expected, TOLERANCE)
 
 

@@ -35,7 +35,13 @@ def fit_line(spark, points):
 
 @pytest.mark.parametrize(
     ("t_value", "degrees", "expected"),
-    [(0, 5, 1), (1, 1, 0.5), (-2.228138852, 10, 0.05), (1.959964, 9e6, 0.05), (1.959964, 1e12, 0.05)],
+    [
+        (0, 5, 1),
+        (1, 1, 0.5),
+        (-2.228138852, 10, 0.05),
+        (1.959964, 9e6, 0.05),
+        (1.959964, 1e12, 0.05),
+    ],
 )
 def test_tabulated_t_probabilities(t_value, degrees, expected):
     assert two_sided_p_value(t_value, degrees) == pytest.approx(expected, abs=1e-7)
@@ -70,7 +76,12 @@ def test_a_formula_gives_the_same_fit_as_the_moments(spark, awkward_dir):
 
 @pytest.mark.parametrize(
     "counts",
-    [[(0, 0, 5), (1, 5, 0)], [(0, 0, 5), (1, 2, 2), (2, 5, 0)], [(0, 3, 0), (1, 3, 0)], [(1, 2, 3)]],
+    [
+        [(0, 0, 5), (1, 5, 0)],
+        [(0, 0, 5), (1, 2, 2), (2, 5, 0)],
+        [(0, 3, 0), (1, 3, 0)],
+        [(1, 2, 3)],
+    ],
     ids=["separated", "separated but for a tie", "one outcome", "constant predictor"],
 )
 def test_logistic_fits_without_a_finite_optimum_give_no_rows(spark, counts):
@@ -86,7 +97,9 @@ def test_the_odds_ratio_of_a_two_by_two_table(spark):
 
 
 def test_the_lasso_needs_both_outcomes_but_no_indicator(spark):
-    answers = small_frame(spark, [(1, None), (2, None), (2, None), (3, 1)], "diq010 double, q double")
+    answers = small_frame(
+        spark, [(1, None), (2, None), (2, None), (3, 1)], "diq010 double, q double"
+    )
     assert_rows(select_answers(answers, ["q"], 0.002), [("intercept", -math.log(2))])
     assert select_answers(answers.where("diq010 > 1"), ["q"], 0.002).isEmpty()
 

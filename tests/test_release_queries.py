@@ -94,7 +94,10 @@ def test_metadata_layer(spark, inputs):
     descriptions = {
         (
             fold(unquote(record.get("Table"))),
-            *((integer if name.endswith("Year") else unquote)(record.get(name)) for name in details),
+            *(
+                (integer if name.endswith("Year") else unquote)(record.get(name))
+                for name in details
+            ),
         )
         for record in inputs.good_records("metadata", "tables.tsv")
     }

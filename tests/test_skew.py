@@ -16,7 +16,7 @@ N_ROWS = 30_000
 def large_cluster(spark, monkeypatch):
     """Make small tables behave like large ones."""
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.05)
-    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 400)
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 400)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     values = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -82,7 +82,9 @@ def test_sums_over_the_cohort_never_form_the_product_of_repeats(spark):
         return spark.range(100_000).selectExpr("1L AS seqn", *(f"1D AS {c}" for c in columns))
 
     cohort = Cohort(
-        repeated("urxums", "urxucr"), repeated("riagendr", "ridagemn", "ridreth1"), repeated("diq010")
+        repeated("urxums", "urxucr"),
+        repeated("riagendr", "ridagemn", "ridreth1"),
+        repeated("diq010"),
     )
     assert_rows(cohort.cells().agg(F.sum("n_rows")), [(10**15,)])
     assert cohort.attrition().collect()[-1].n_rows == 10**15

@@ -30,7 +30,13 @@ def test_garbled_files_parse_as_they_do_character_by_character(spark):
         header, *records = split_records(files[-1][-1], folder == "metadata") or [[]]
         headers.append((number, header))
         expected += [
-            (number, place, len(fields), record_fault(header, fields), dict(zip(header, fields)).get("A"))
+            (
+                number,
+                place,
+                len(fields),
+                record_fault(header, fields),
+                dict(zip(header, fields)).get("A"),
+            )
             for place, fields in enumerate(records, 1)
         ]
     frame = small_frame(spark, files, SCHEMAS["text_files"])
@@ -55,7 +61,9 @@ def test_a_folder_of_files_becomes_rows(spark, tmp_path):
 
 def test_any_text_survives_an_export(spark, tmp_path):
     rng = random.Random(2)
-    rows = [(garbled(rng, 8) or None, rng.random() ** 20, garbled(rng, 8) or None) for _ in range(3000)]
+    rows = [
+        (garbled(rng, 8) or None, rng.random() ** 20, garbled(rng, 8) or None) for _ in range(3000)
+    ]
     rows += [(None, None, None), ("\0a\0", -0.0, " "), ("NA", 1e300, " ")]
     table = small_frame(spark, rows, "first string, number double, last string")
     folder = write_tsv(table, str(tmp_path))

@@ -2,8 +2,7 @@
 
 import pytest
 
-from answermill.operators import skew
-from answermill.operators import translate as translating
+from answermill.operators import code_lists, skew
 from answermill.operators.reshape import LongLabels, complete_rows, to_long, to_wide, with_row_id
 from answermill.operators.translate import read_coding, translate
 from answermill.runtime import small_frame
@@ -32,7 +31,9 @@ ENTRIES = [
 
 
 def codebook_of(spark, entries):
-    schema = "table_name string, variable_name string, code_or_value string, value_description string"
+    schema = (
+        "table_name string, variable_name string, code_or_value string, value_description string"
+    )
     return small_frame(spark, entries, schema)
 
 
@@ -91,7 +92,9 @@ def test_the_row_id_comes_first_and_is_no_variable(mini, codebook):
 
 def test_columns_of_any_type_and_name(spark):
     schema = "POOLID int, `a.b` float, `c``d` decimal(5, 2), cell smallint, text boolean"
-    table = spark.sql("SELECT 1, 0.1F, 2.50BD, 7S, true").toDF("POOLID", "a.b", "c`d", "cell", "text")
+    table = spark.sql("SELECT 1, 0.1F, 2.50BD, 7S, true").toDF(
+        "POOLID", "a.b", "c`d", "cell", "text"
+    )
     entries = [("T", "A.B", "0.1", "a"), ("T", "C`D", "2.5", "b"), ("T", "CELL", "7", "c")]
     typed = table.to(small_frame(spark, [], schema).schema)
     assert_rows(translate(typed, codebook_of(spark, entries), "T"), [(1, "a", "b", "c", "true")])
@@ -117,7 +120,7 @@ def test_a_table_is_scanned_once_and_never_shuffled(spark, awkward_dir):
 def test_code_lists_too_long_to_inline_or_broadcast_give_the_same(spark, awkward_dir, monkeypatch):
     tables = read_tables(spark, awkward_dir, "demographics", "codebook")
     inlined = rows_of(translate(*tables, "DEMOGRAPHICS"))
-    monkeypatch.setattr(translating, "MAX_INLINE_CODES", 1)
+    monkeypatch.setattr(code_lists, "MAX_INLINE_CODES", 1)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     joined = translate(*tables, "DEMOGRAPHICS")
     assert "Broadcast" not in plan_of(joined)

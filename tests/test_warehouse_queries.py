@@ -62,7 +62,9 @@ def test_label_counts_of_all_tables(spark, inputs):
         if action == "translate":
             labelled = inputs.codebook.translate(name, table)
             for column in categorical:
-                expected += [(name, column, *item) for item in Counter(labelled.column(column)).items()]
+                expected += [
+                    (name, column, *item) for item in Counter(labelled.column(column)).items()
+                ]
     assert_rows(translation.translate_all_tables(spark, inputs.folder), expected)
 
 
