@@ -169,6 +169,6 @@ def _salted(table: DataFrame, keys: Sequence[str], side: int, hot: list[HotKey])
     copied = _n_slices_sql(keys, [key for key in hot if key.largest_side != side])
     columns = ", ".join(identifier(name) for name, kind in table.dtypes if "map<" not in kind)
     # The partition number spreads identical rows. Unlike a random salt, it is the same on a retry.
-    first = f"if({dealt} > 1, pmod(hash(spark_partition_id(), {columns}), {dealt}), 0)"
+    first = f"if({dealt} > 1, pmod(bigint(hash({columns})) + spark_partition_id(), {dealt}), 0)"
     salts = f"explode(sequence({_SALT}, {_SALT} + {copied} - 1))"
     return table.withColumn(_SALT, F.expr(first)).withColumn(_SALT, F.expr(salts))
