@@ -66,11 +66,10 @@ def as_code_text(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.expr(printed)).withColumn(column, F.expr(plain))
 
 
-def code_number(column: str) -> Column:
-    """The double whose code text is in the named column. Codes such as `08` or `.` have none."""
-    code = identifier(column)
+def code_number_sql(code: str) -> str:
+    """SQL for the double that has a given code text. Codes such as `08` or `.` have none."""
     checked = f"if({code_text_sql('parsed')} = {code}, parsed, NULL)"
-    return F.expr(let_sql("parsed", f"try_cast({code} AS double)", checked))
+    return let_sql("parsed", f"try_cast({code} AS double)", checked)
 
 
 def label_sql(text: str, entry: str) -> str:

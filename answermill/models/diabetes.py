@@ -7,12 +7,11 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from answermill.functions.codes import code_text_sql
-from answermill.functions.expressions import text_array
+from answermill.functions.codes import code_text
 from answermill.functions.text import array_sql
 from answermill.models.least_squares import INTERCEPT, invert
 from answermill.operators.cohort import (
@@ -22,7 +21,7 @@ from answermill.operators.cohort import (
     has_clear_answer,
     ratio,
 )
-from answermill.operators.reshape import CELL, given_answers, to_cells
+from answermill.operators.reshape import to_cells
 from answermill.operators.skew import balanced_join
 from answermill.runtime import collect_bounded, small_frame, spread
 from answermill.sources.scratch import ScratchFolder, checkpoint
@@ -75,31 +74,23 @@ def select_answers(answers: DataFrame, items: Sequence[str], penalty: float) ->
     n_rows, share = labelled.selectExpr("count(*)", "avg(label)").first()
     if share in (None, 0, 1):
         return small_frame(spark, [], schema)
-    counts = given_answers(to_cells(labelled, items).groupBy("variable_name", *CELL).count())
-    indicators = checkpoint(counts.selectExpr("variable_name || '=' || response AS term", "count"))
-    common = indicators.where(F.col("count") > penalty * n_rows)
-    terms = sorted(row.term for row in collect_bounded(common, "indicators"))
-    log_odds = np.log(share / (1 - share))
-    estimates = _fit_lasso(labelled, items, terms, penalty) if terms else [log_odds]
-    fitted = small_frame(spark, zip([INTERCEPT, *terms], estimates), schema)
-    rare = indicators.where(F.col("count") <= penalty * n_rows)
-    return fitted.union(rare.select("term", F.lit(0.0)))
-
-
-def _fit_lasso(
-    labelled: DataFrame, items: Sequence[str], terms: list[str], penalty: float
-) -> list[float]:
-    """The intercept, and the coefficient of each of the terms."""
-    named = f"zip_with(names, {array_sql(items)}, (name, n) -> name || '=' || {code_text_sql('n')})"
-    tokens = (
-        spread(labelled)
-        .withColumn("names", text_array(item.upper() for item in items))
-        .selectExpr("label", f"array_compact({named}) AS tokens")
-    )
-    encoder = CountVectorizerModel.from_vocabulary(terms, "tokens", "features")
+    counts = to_cells(labelled, items).groupBy("variable_name", "number").count().dropna()
+    term = F.concat_ws("=", "variable_name", code_text("number"))
+    indicators = checkpoint(counts.withColumn("term", term))
+    is_common = F.col("count") > penalty * n_rows
+    common = sorted(collect_bounded(indicators.where(is_common), "indicators"))
+    estimates = _fit_lasso(labelled, common, penalty) if common else [np.log(share / (1 - share))]
+    fitted = small_frame(spark, zip([INTERCEPT, *(row.term for row in common)], estimates), schema)
+    return fitted.union(indicators.where(~is_common).select("term", F.lit(0.0)))
+
+
+def _fit_lasso(labelled: DataFrame, indicators: list[Row], penalty: float) -> list[float]:
+    """The intercept, and the coefficient of each (variable_name, number) indicator."""
+    flags = array_sql(f"double({row.variable_name} <=> {row.number!r}D)" for row in indicators)
+    features = spread(labelled).select("label", array_to_vector(F.expr(flags)).alias("features"))
     lasso = LogisticRegression(
         regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=500, tol=1e-5
-    ).fit(encoder.transform(tokens))
+    ).fit(features)
     return [lasso.intercept, *lasso.coefficients.toArray()]
 
 

@@ -1,8 +1,7 @@
 """Labelling the columns of a wide table in one pass, with no shuffle and no Python.
 
-Short code lists become one literal in the plan, and a single expression labels all the columns
-that use them, so a table with a thousand columns compiles about as fast as one with ten. Only a
-column with a long code list is joined to its codebook entries.
+Short code lists become literals in the plan, and only a column with a long one is joined to its
+codebook entries. Numbers are looked up as numbers, so only unmatched ones are ever printed.
 """
 
 from __future__ import annotations
@@ -13,9 +12,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
-
-from answermill.functions.codes import cell_sql, code_number, code_text_sql, is_number, label_sql
+from pyspark.sql.types import IntegralType, StructField
+
+from answermill.functions.codes import (
+    cell_sql,
+    code_number_sql,
+    code_text_sql,
+    is_number,
+    label_sql,
+)
 from answermill.functions.expressions import constant, let_sql
 from answermill.functions.text import array_sql, fold_name, fold_sql, identifier
 from answermill.operators.codebook import VARIABLE, code_entries
@@ -25,6 +30,71 @@ from answermill.runtime import small_frame
 # A literal list is searched from start to end, so a hash join is faster beyond this length.
 MAX_INLINE_CODES = 48
 
+# Up to this many columns of a type get generated code each, which is fastest per row. More share
+# one expression over an array, so that a table with a thousand columns still compiles quickly.
+MAX_COMPILED_COLUMNS = 12
+
+
+class _Cells:
+    """How cells of one type meet the codebook, in SQL. By default they do so as text."""
+
+    name = "string"
+
+    def cell(self, field: StructField) -> str:
+        return cell_sql(field)
+
+    def key_of_cell(self, cell: str) -> str:
+        return fold_sql(cell)
+
+    def key_of_code(self, code: str) -> str:
+        return code
+
+    def label(self, cell: str, entry: str) -> str:
+        return label_sql(cell, entry)
+
+    def maps(self, maps: list[dict]) -> Column:
+        return constant(maps, "array<map<string, int>>")
+
+
+class _NumberCells(_Cells):
+    """Doubles, which match the codes that are their own code text."""
+
+    name = "double"
+
+    def key_of_cell(self, cell: str) -> str:
+        return cell
+
+    def key_of_code(self, code: str) -> str:
+        return code_number_sql(code)
+
+    def label(self, cell: str, entry: str) -> str:
+        unmatched = let_sql("text", code_text_sql(cell), label_sql("text", entry))
+        return f"if({cell} IS NULL, NULL, coalesce({entry}.label, {unmatched}))"
+
+    def maps(self, maps: list[dict]) -> Column:
+        pairs = (", ".join(f"{self.name}('{k}'), {v}" for k, v in own.items()) for own in maps)
+        literal = array_sql(f"map({own})" for own in pairs)
+        return F.expr(f"cast({literal} AS array<map<{self.name}, int>>)")
+
+
+class _IntegerCells(_NumberCells):
+    """Integers, which may be too long for a double."""
+
+    name = "bigint"
+
+    def cell(self, field: StructField) -> str:
+        return f"bigint({identifier(field.name)})"
+
+    def key_of_code(self, code: str) -> str:
+        parsed = f"try_cast({code} AS bigint)"
+        return f"if(string({parsed}) = {code}, {parsed}, NULL)"
+
+    def label(self, cell: str, entry: str) -> str:
+        return label_sql(f"string({cell})", entry)
+
+
+_CELL_TYPES = _TEXT, _NUMBER, _INTEGER = _Cells(), _NumberCells(), _IntegerCells()
+
 
 @dataclass(frozen=True)
 class CodeLists:
@@ -44,51 +114,57 @@ class CodeLists:
     def select(self, table: DataFrame, columns: Sequence[str], coded: Sequence[str]) -> DataFrame:
         """Select columns of a table, with labels in those of them that are `coded`."""
         fields = {field.name: field for field in table.schema}
-        labels, numbers, texts = {}, [], []
-        for name in coded:
-            field = fields[name]
-            if len(self.of(name)) > MAX_INLINE_CODES:
+        labels, inlined = {}, defaultdict(list)
+        for field in (fields[name] for name in coded):
+            kind = _cell_type(field)
+            if len(self.of(field.name)) > MAX_INLINE_CODES:
                 entry = f"_entry_{len(labels)}"
                 table = self._join_entries(table, field, entry)
-                labels[name] = _label_sql(field, cell_sql(field), entry)
+                labels[field.name] = kind.label(kind.cell(field), entry)
             else:
-                (numbers if is_number(field) else texts).append(field)
-        for array, alike in (("_number_labels", numbers), ("_text_labels", texts)):
-            if alike:
-                table = self._label_together(table, alike, array)
-                labels |= {field.name: f"{array}[{slot}]" for slot, field in enumerate(alike)}
+                inlined[kind].append(field)
+        for kind, alike in inlined.items():
+            table, own_labels = self._inline_entries(table, kind, alike)
+            labels.update(zip((field.name for field in alike), own_labels))
         return table.selectExpr(
             *(f"{labels.get(name, identifier(name))} AS {identifier(name)}" for name in columns)
         )
 
-    def _label_together(self, table: DataFrame, alike: list[StructField], name: str) -> DataFrame:
-        """Add an array with the labels of columns that are all numbers or all text."""
-        match = "number" if is_number(alike[0]) else "code"
+    def _inline_entries(
+        self, table: DataFrame, kind: _Cells, alike: list[StructField]
+    ) -> tuple[DataFrame, list[str]]:
+        """Add the entries of columns of one type as literals. Also returns each label's SQL."""
         entries, slots = [], []
         for field in alike:
-            rows = [row for row in self.of(field.name) if row[match] is not None]
-            slots.append({row[match]: slot for slot, row in enumerate(rows, len(entries))})
+            rows = [row for row in self.of(field.name) if row[kind.name] is not None]
+            slots.append({row[kind.name]: slot for slot, row in enumerate(rows, len(entries))})
             entries += [{"label": row.label, "rival": row.rival} for row in rows]
-        literals = {
-            "_entries": constant(entries, "array<struct<label: string, rival: string>>"),
-            "_slots": _number_maps(slots) if match == "number" else _text_maps(slots),
-        }
-        entry = f"get(_entries, slots[{_match_sql(alike[0], 'cell')}])"
-        label = f"if(cell IS NULL, NULL, {_label_sql(alike[0], 'cell', entry)})"
-        cells = array_sql(map(cell_sql, alike))
-        return table.withColumns(literals).selectExpr(
-            "* EXCEPT (_entries, _slots)",
-            f"zip_with({cells}, _slots, (cell, slots) -> {label}) AS {name}",
+        prefix = f"_{kind.name}"
+        table = table.withColumns(
+            {
+                f"{prefix}_entries": constant(entries, "array<struct<label string, rival string>>"),
+                f"{prefix}_slots": kind.maps(slots),
+            }
         )
 
+        def label(cell: str, own_slots: str) -> str:
+            return kind.label(cell, f"get({prefix}_entries, {own_slots}[{kind.key_of_cell(cell)}])")
+
+        cells = [kind.cell(field) for field in alike]
+        if len(cells) <= MAX_COMPILED_COLUMNS:
+            return table, [label(cell, f"{prefix}_slots[{i}]") for i, cell in enumerate(cells)]
+        together = f"zip_with({array_sql(cells)}, {prefix}_slots, (c, s) -> {label('c', 's')})"
+        labelled = table.withColumn(f"{prefix}_labels", F.expr(together))
+        return labelled, [f"{prefix}_labels[{i}]" for i in range(len(cells))]
+
     def _join_entries(self, table: DataFrame, field: StructField, name: str) -> DataFrame:
         """Add the codebook entry that matches each cell of one column."""
-        code = code_number("code") if is_number(field) else F.col("code")
-        entries = self.entries.where(F.col("variable_name") == fold_name(field.name)).select(
-            code.alias("_code"), F.struct("label", "rival").alias(name)
+        kind = _cell_type(field)
+        entries = self.entries.where(F.col("variable_name") == fold_name(field.name)).selectExpr(
+            f"{kind.key_of_code('code')} AS _key", f"struct(label, rival) AS {name}"
         )
-        coded = table.withColumn("_code", F.expr(_match_sql(field, cell_sql(field))))
-        return Lookup(entries, ["_code"]).join_to(coded).drop("_code")
+        keyed = table.withColumn("_key", F.expr(kind.key_of_cell(kind.cell(field))))
+        return Lookup(entries.dropna(), ["_key"]).join_to(keyed).drop("_key")
 
 
 def read_code_lists(codebook: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, CodeLists]:
@@ -102,7 +178,7 @@ def read_code_lists(codebook: DataFrame, tables: Mapping[str, DataFrame]) -> dic
         .withColumn("variable_name", F.col("column_name"))
         .withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= MAX_INLINE_CODES + 1)
-        .withColumn("number", code_number("code"))
+        .selectExpr("*", *(f"{k.key_of_code('code')} AS {k.name}" for k in _CELL_TYPES))
         .collect()
     )
     first_entries = defaultdict(dict)
@@ -115,24 +191,7 @@ def read_code_lists(codebook: DataFrame, tables: Mapping[str, DataFrame]) -> dic
     }
 
 
-def _text_maps(maps: list[dict[str, int]]) -> Column:
-    return constant(maps, "array<map<string, int>>")
-
-
-def _number_maps(maps: list[dict[float, int]]) -> Column:
-    """A literal array of maps with double keys, which JSON cannot express."""
-    pairs = (", ".join(f"double('{key}'), {slot}" for key, slot in own.items()) for own in maps)
-    literal = array_sql(f"map({own})" for own in pairs)
-    return F.expr(f"cast({literal} AS array<map<double, int>>)")
-
-
-def _match_sql(field: StructField, cell: str) -> str:
-    """Numbers are looked up as numbers, so that only unmatched ones are ever printed."""
-    return cell if is_number(field) else fold_sql(cell)
-
-
-def _label_sql(field: StructField, cell: str, entry: str) -> str:
-    if not is_number(field):
-        return label_sql(cell, entry)
-    unmatched = let_sql("text", code_text_sql(cell), label_sql("text", entry))
-    return f"coalesce({entry}.label, {unmatched})"
+def _cell_type(field: StructField) -> _Cells:
+    if isinstance(field.dataType, IntegralType):
+        return _INTEGER
+    return _NUMBER if is_number(field) else _TEXT

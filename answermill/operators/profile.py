@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answermill.conventions import MISSING_CODE, ROW_ID
-from answermill.functions.expressions import text_array, total
+from answermill.functions.expressions import text_array
 from answermill.functions.text import array_sql, identifier
 from answermill.operators.codebook import VARIABLE
-from answermill.operators.reshape import CELL, stack_cells, to_cells, union_all, with_response
+from answermill.operators.reshape import Tables, group_cells, union_all, with_response
 from answermill.runtime import no_rows
 
 # 2^14 registers give a standard error of 0.8 percent.
@@ -23,74 +23,52 @@ def variable_columns(table: DataFrame) -> list[str]:
     return [column for column in table.columns if column != ROW_ID]
 
 
-def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+def count_rows(tables: Tables) -> DataFrame:
     """(table_name, n_rows) for each table."""
     counts = [table.agg(F.lit(name), F.count("*")) for name, table in tables.items()]
     return union_all([no_rows("table_name string, n_rows bigint"), *counts])
 
 
-def count_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
+def count_nulls(tables: Tables) -> DataFrame:
     """(table_name, variable_name, n_rows, n_null) for each column of each table."""
     return _per_column(tables, n_rows="count(*)", n_values="count({column})").selectExpr(
         *VARIABLE, "n_rows", "n_rows - n_values AS n_null"
     )
 
 
-def estimate_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
+def estimate_distinct(tables: Tables) -> DataFrame:
     """Per column: `n_values` non-null cells, and `approx_distinct` from a fixed-size sketch."""
     hashed = "if({column} IS NULL, NULL, xxhash64({column}))"
     estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_PRECISION}))"
     return _per_column(tables, n_values="count({column})", approx_distinct=estimate)
 
 
-def count_values(
-    tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """`n_rows` per table, variable and distinct cell (`number` or `text`), null included."""
-    return (
-        stack_cells(tables, columns)
-        .groupBy(*VARIABLE, *CELL)
-        .agg(F.count("*").alias("n_rows"))
-    )
-
-
-def count_responses(
-    tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """`n_rows` per table, variable and `response`, the code text of a cell or null."""
-    return with_response(count_values(tables, columns))
-
-
-def count_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
+def count_distinct(tables: Tables) -> DataFrame:
     """Per column of each table that has rows: n_rows, n_null and the exact `n_distinct`."""
-    is_null = F.expr("number IS NULL AND text IS NULL")
+    is_null = "number IS NULL AND text IS NULL"
     return (
-        count_values(tables, {name: variable_columns(table) for name, table in tables.items()})
+        group_cells(tables, {name: variable_columns(table) for name, table in tables.items()})
         .groupBy(*VARIABLE)
         .agg(
-            F.sum("n_rows").alias("n_rows"),
-            total(F.when(is_null, F.col("n_rows"))).alias("n_null"),
-            F.count_if(~is_null).alias("n_distinct"),
+            F.expr("sum(n_cells) AS n_rows"),
+            F.expr(f"sum(if({is_null}, n_cells, 0)) AS n_null"),
+            F.expr(f"count_if(NOT ({is_null})) AS n_distinct"),
         )
     )
 
 
 def tabulate_codes(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count each code of each column as a codebook does: ascending, missing last, cumulated."""
-    in_order = Window.partitionBy("variable_name").orderBy(
-        F.asc_nulls_last("number"), F.asc_nulls_last("text")
-    )
-    counts = (
-        to_cells(table, columns)
-        .groupBy("variable_name", *CELL)
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("cumulative", F.sum("n_rows").over(in_order))
+    in_order = "PARTITION BY variable_name ORDER BY number NULLS LAST, text NULLS LAST"
+    counts = group_cells({"": table}, {"": columns})
+    cumulated = counts.selectExpr("*", f"sum(n_cells) OVER ({in_order}) AS cumulative")
+    code = f"coalesce(response, '{MISSING_CODE}') AS code"
+    return with_response(cumulated).selectExpr(
+        "variable_name", code, "n_cells AS n_rows", "cumulative"
     )
-    code = F.coalesce("response", F.lit(MISSING_CODE))
-    return with_response(counts).select("variable_name", code.alias("code"), "n_rows", "cumulative")
 
 
-def _per_column(tables: Mapping[str, DataFrame], **aggregates: str) -> DataFrame:
+def _per_column(tables: Tables, **aggregates: str) -> DataFrame:
     """Apply bigint-valued SQL aggregates of `{column}` to every column of every table."""
     if not tables:
         fields = [f"{name} string" for name in VARIABLE] + [f"{name} bigint" for name in aggregates]

@@ -8,108 +8,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answermill.conventions import MISSING_CODE
-from answermill.functions.codes import code_number, is_number
-from answermill.functions.expressions import constant, text_array, total
+from answermill.functions.expressions import constant, total
 from answermill.functions.text import fold, fold_name, identifier
 from answermill.operators.codebook import CODE, VARIABLE, fold_codebook
-from answermill.operators.profile import count_responses, count_values
-from answermill.operators.quantiles import Distribution
-from answermill.operators.reshape import CELL, given_answers, stack_cells, to_cells, union_all
+from answermill.operators.reshape import (
+    CELL,
+    Tables,
+    given_answers,
+    group_cells,
+    stack_cells,
+    to_cells,
+    union_all,
+    variables_of,
+    with_response,
+)
 from answermill.operators.skew import Lookup, per_key
 from answermill.operators.translate import read_codings
-from answermill.runtime import collect_bounded, map_concurrently, small_frame
+from answermill.runtime import collect_bounded, map_concurrently
 from answermill.sources.scratch import checkpoint
 
-_DECIMAL = r"(-?[0-9]+(?:\.[0-9]+)?)"
-RANGE_PATTERN = rf"\A{_DECIMAL} TO {_DECIMAL}\z"
-
-
-def summarise_measures(tables: Mapping[str, DataFrame], codebook: DataFrame) -> DataFrame:
-    """Counts, extremes, exact median, mean and standard deviation of every measurement.
-
-    Special codes, such as 777 for a refusal, are counted and kept out of the statistics.
-    """
-    measures = _measure_columns(tables, codebook)
-    specials = _special_values(codebook, tables).withColumn("is_special", F.lit(True))
-    is_valid = F.col("number").isNotNull() & F.col("is_special").isNull()
-    histogram = (
-        count_values(tables, measures)
-        .join(specials, [*VARIABLE, "number"], "left")
-        .withColumn("weight", F.when(is_valid, F.col("n_rows")))
-        .withColumnRenamed("number", "value")
-    )
-    distribution = Distribution(histogram, VARIABLE)
-    medians = distribution.percentiles([50]).selectExpr(*VARIABLE, "value AS median")
-    # Deviations from the median are small enough for the variance to lose no digits.
-    deviation = F.col("value") - F.col("median")
-    weight, n_valid = F.col("weight"), F.sum("weight")
-    shift = F.sum(weight * deviation) / n_valid
-    squares = F.abs(F.sum(weight * deviation * deviation) - n_valid * shift * shift)
-    valid_value = F.when(weight.isNotNull(), F.col("value"))
-    # There is one median per column, so the broadcast is bounded by the schemas.
-    summary = (
-        distribution.rows.join(F.broadcast(medians), VARIABLE, "left")
-        .groupBy(*VARIABLE)
-        .agg(
-            F.sum(F.when(F.col("value").isNull(), F.col("n_rows"))).alias("n_null"),
-            F.sum(F.when(F.col("is_special"), F.col("n_rows"))).alias("n_special"),
-            n_valid.alias("n_valid"),
-            F.min(valid_value).alias("min_value"),
-            F.max("median").alias("median_value"),
-            F.max(valid_value).alias("max_value"),
-            (F.max("median") + shift).alias("mean_value"),
-            F.sqrt(F.try_divide(squares, n_valid - 1)).alias("sd_value"),
-        )
-    )
-    return _for_every(measures, summary).fillna(0, ["n_null", "n_special", "n_valid"])
-
-
-def find_out_of_range(tables: Mapping[str, DataFrame], codebook: DataFrame) -> DataFrame:
-    """Per measurement, the values that neither a range nor a special code allows.
-
-    A variable's widest range clears most cells during the scan. Only the distinct values outside
-    it are shuffled and held against the other ranges and the special codes.
-    """
-    measures = _measure_columns(tables, codebook)
-    ranges = checkpoint(_ranges(codebook, tables))
-    widest = ranges.groupBy(*VARIABLE).agg(
-        F.expr("max_by(struct(low, high), high - low) AS widest")
-    )
-    suspects = (
-        Lookup(widest, VARIABLE)
-        .join_to(stack_cells(tables, measures).dropna(subset="number"))
-        .withColumn("number", F.expr("if(number BETWEEN widest.low AND widest.high, NULL, number)"))
-        .groupBy(*VARIABLE, "number")
-        .count()
-    )
-    suspects = checkpoint(suspects)
-    in_range = F.expr(
-        "s.table_name = r.table_name AND s.variable_name = r.variable_name "
-        "AND s.number BETWEEN r.low AND r.high"
-    )
-    outside = (
-        suspects.dropna()
-        .join(_special_values(codebook, tables), [*VARIABLE, "number"], "anti")
-        .alias("s")
-        .join(ranges.alias("r"), in_range, "anti")
-        .withColumnRenamed("count", "n_outside")
-    )
-    summary = (
-        suspects.drop("number")
-        .unionByName(outside, allowMissingColumns=True)
-        .groupBy(*VARIABLE)
-        .agg(
-            F.sum("count").alias("n_values"),
-            F.sum("n_outside").alias("n_outside"),
-            F.min("number").alias("min_outside"),
-            F.max("number").alias("max_outside"),
-        )
-    )
-    return _for_every(measures, summary).fillna(0, ["n_values", "n_outside"])
-
 
 def find_unmatched_codes(
-    tables: Mapping[str, DataFrame], codebook: DataFrame, free_text: Collection[str] = ()
+    tables: Tables, codebook: DataFrame, key: str, free_text: Collection[str] = ()
 ) -> DataFrame:
     """The codes of documented variables that have no description, and who gave them."""
     columns = {
@@ -117,7 +37,7 @@ def find_unmatched_codes(
         for name, coding in read_codings(codebook, tables).items()
     }
     explained = fold_codebook(codebook, tables).dropna(subset="value_description").select(*CODE)
-    answers = given_answers(stack_cells(tables, columns, ["seqn"]))
+    answers = given_answers(stack_cells(tables, columns, [key]))
     return (
         Lookup(explained.distinct().withColumn("is_explained", F.lit(True)), CODE)
         .join_to(answers.withColumn("code", fold("response")))
@@ -125,27 +45,28 @@ def find_unmatched_codes(
         .groupBy(*CODE)
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_distinct("seqn").alias("n_respondents"),
-            F.min("seqn").alias("first_seqn"),
+            F.count_distinct(key).alias("n_respondents"),
+            F.min(key).alias(f"first_{key}"),
         )
     )
 
 
-def compare_published_counts(tables: Mapping[str, DataFrame], codebook: DataFrame) -> DataFrame:
+def compare_published_counts(tables: Tables, codebook: DataFrame) -> DataFrame:
     """The codes of categorical variables whose `published` and `observed` counts differ."""
     columns = {name: coding.documented for name, coding in read_codings(codebook, tables).items()}
     code = F.coalesce(fold("response"), F.lit(MISSING_CODE))
-    observed = count_responses(tables, columns).select(*VARIABLE, code.alias("code"), "n_rows")
+    counts = with_response(group_cells(tables, columns))
+    observed = counts.select(*VARIABLE, code.alias("code"), "n_cells")
     published = (
         fold_codebook(codebook, tables)
         .dropna(subset="code")
-        .join(_variable_frame(codebook, columns), VARIABLE, "semi")
+        .join(variables_of(codebook.sparkSession, columns), VARIABLE, "semi")
         .select(*CODE, "code_count")
     )
     return (
         observed.unionByName(published, allowMissingColumns=True)
         .groupBy(*CODE)
-        .agg(total("code_count").alias("published"), total("n_rows").alias("observed"))
+        .agg(total("code_count").alias("published"), total("n_cells").alias("observed"))
         .where("published != observed")
     )
 
@@ -156,34 +77,10 @@ def find_skip_violations(table: DataFrame, codebook: DataFrame, table_name: str)
     Each trigger cell is reduced to its code and the position of the row's next answer, so the
     rules are joined to a few counts rather than tried on every row.
     """
-    names = [fold_name(column) for column in table.columns]
-
-    def position(name: str) -> Column:
-        return F.array_position(text_array(names), F.col(name)).cast("int")
-
-    start, target = position("variable_name"), position("skip_to_item")
-    stop = F.when(target > start, target).otherwise(len(names) + 1)
-    rules = checkpoint(
-        fold_codebook(codebook, [table_name])
-        .select("variable_name", "code", fold("skip_to_item").alias("skip_to_item"))
-        .dropna()
-        .where(start > 0)
-        .distinct()
-        .withColumns({"stop": stop, "n_skipped_columns": stop - start - 1})
-    )
+    positions = {fold_name(column): place for place, column in enumerate(table.columns, 1)}
+    rules = checkpoint(_skip_rules(codebook, table_name, positions))
     ruled = collect_bounded(rules.select("variable_name").distinct(), "variables")
-    triggers = [table.columns[names.index(row.variable_name)] for row in ruled]
-    flags = ", ".join(f"if({identifier(column)} IS NULL, '-', '+')" for column in table.columns)
-    flagged = table.withColumn("_answered", F.expr(f"concat({flags})"))
-    starts = {column.upper(): table.columns.index(column) + 1 for column in triggers}
-    counts = (
-        to_cells(flagged, triggers, ["_answered"])
-        .withColumn("_start", constant(starts, "map<string, int>")[F.col("variable_name")])
-        .withColumn("next_answer", F.expr("nullif(locate('+', _answered, _start + 1), 0)"))
-        .groupBy("variable_name", *CELL, "next_answer")
-        .count()
-    )
-    counts = given_answers(checkpoint(counts)).withColumn("code", fold("response"))
+    counts = _count_next_answers(table, sorted(positions[row.variable_name] for row in ruled))
     return (
         rules.join(counts, ["variable_name", "code"], "left")
         .groupBy("variable_name", "code", "skip_to_item", "n_skipped_columns")
@@ -194,7 +91,7 @@ def find_skip_violations(table: DataFrame, codebook: DataFrame, table_name: str)
     )
 
 
-def check_keys(tables: Mapping[str, DataFrame], key: str, register: str) -> DataFrame:
+def check_keys(tables: Tables, key: str, register: str) -> DataFrame:
     """Per table: null, repeated and orphaned keys, and rows that are copies of others.
 
     A key is an orphan if the table named `register` lacks it.
@@ -226,29 +123,33 @@ def check_keys(tables: Mapping[str, DataFrame], key: str, register: str) -> Data
     )
 
 
-def _measure_columns(tables: Mapping[str, DataFrame], codebook: DataFrame) -> dict[str, list[str]]:
-    return {
-        name: [column for column in coding.numeric if is_number(tables[name].schema[column])]
-        for name, coding in read_codings(codebook, tables).items()
-    }
-
-
-def _special_values(codebook: DataFrame, tables: Collection[str]) -> DataFrame:
-    listed = fold_codebook(codebook, tables).where("NOT is_range").select(*CODE).distinct()
-    return listed.select(*VARIABLE, code_number("code").alias("number"))
-
+def _position_of(name: str, positions: Mapping[str, int]) -> Column:
+    return constant(dict(positions), "map<string, int>")[F.col(name)]
 
-def _ranges(codebook: DataFrame, tables: Collection[str]) -> DataFrame:
-    low, high = (F.regexp_extract("code", RANGE_PATTERN, n).try_cast("double") for n in (1, 2))
-    ranges = fold_codebook(codebook, tables).where("is_range")
-    return ranges.select(*VARIABLE, low.alias("low"), high.alias("high")).dropna().distinct()
 
-
-def _variable_frame(beside: DataFrame, columns: Mapping[str, list[str]]) -> DataFrame:
-    pairs = [(name, column.upper()) for name, chosen in columns.items() for column in chosen]
-    return small_frame(beside.sparkSession, pairs, "table_name string, variable_name string")
+def _skip_rules(codebook: DataFrame, table_name: str, positions: Mapping[str, int]) -> DataFrame:
+    """The distinct rules, each with the position at which it `stop`s skipping."""
+    start, target = (_position_of(name, positions) for name in ("variable_name", "skip_to_item"))
+    stop = F.when(target > start, target).otherwise(len(positions) + 1)
+    return (
+        fold_codebook(codebook, [table_name])
+        .select("variable_name", "code", fold("skip_to_item").alias("skip_to_item"))
+        .withColumns({"stop": stop, "n_skipped_columns": stop - start - 1})
+        .dropna()
+        .distinct()
+    )
 
 
-def _for_every(columns: Mapping[str, list[str]], summary: DataFrame) -> DataFrame:
-    """Give every column a row, also in a table without rows."""
-    return _variable_frame(summary, columns).join(summary, VARIABLE, "left")
+def _count_next_answers(table: DataFrame, positions: list[int]) -> DataFrame:
+    """Per column at one of the positions: rows by code and by position of the `next_answer`."""
+    columns = [table.columns[position - 1] for position in positions]
+    start = _position_of("variable_name", dict(zip(map(str.upper, columns), positions)))
+    flags = ", ".join(f"if({identifier(column)} IS NULL, '-', '+')" for column in table.columns)
+    counts = checkpoint(
+        to_cells(table.selectExpr("*", f"concat({flags}) AS _answered"), columns, ["_answered"])
+        .withColumn("_start", start)
+        .withColumn("next_answer", F.expr("nullif(locate('+', _answered, _start + 1), 0)"))
+        .groupBy("variable_name", *CELL, "next_answer")
+        .count()
+    )
+    return given_answers(counts).withColumn("code", fold("response"))

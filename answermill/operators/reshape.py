@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answermill.conventions import ROW_ID
@@ -13,11 +13,14 @@ from answermill.functions.expressions import text_array
 from answermill.functions.text import array_sql, fold, greatest_text_sql, identifier
 from answermill.operators.codebook import VARIABLE, code_entries
 from answermill.operators.skew import Lookup
-from answermill.runtime import no_rows
+from answermill.runtime import no_rows, small_frame
 
 # The two columns of a long table, one of which holds a cell's value.
 CELL = ["number", "text"]
 
+Tables = Mapping[str, DataFrame]
+ChosenColumns = Mapping[str, Sequence[str]]
+
 
 def with_row_id(table: DataFrame) -> DataFrame:
     """Add a unique `row_id`, since keys and even whole rows repeat.
@@ -40,44 +43,36 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def to_cells(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell, nulls included: the `keep` columns, variable_name, number and text.
+    """One row per cell, nulls included: variable_name, the `keep` columns, number and text.
 
     A cell fills `number` or `text`. Leaving doubles unprinted lets callers aggregate first and
-    print only the few distinct values, with `with_response`.
+    print only the few distinct values.
     """
-    fields = {field.name: field for field in table.schema}
-    numbers = [name for name in columns if is_number(fields[name])]
-    texts = [name for name in columns if not is_number(fields[name])]
-    kept = [identifier(name) for name in keep]
-    slots = array_sql([cell_sql(fields[name]) for name in numbers] + ["NULL"] * len(texts))
-    return (
-        table.selectExpr(
-            *kept,
-            f"cast({slots} AS array<double>) AS _numbers",
-            f"cast({array_sql(cell_sql(fields[n]) for n in texts)} AS array<string>) AS _texts",
-        )
-        # Being outer spares the optimizer from building each array again to see if it is empty.
-        .selectExpr(*kept, "_texts", "posexplode_outer(_numbers) AS (_slot, number)")
-        .where("_slot IS NOT NULL")
-        .select(
-            *kept,
-            text_array(n.upper() for n in numbers + texts)[F.col("_slot")].alias("variable_name"),
-            "number",
-            F.expr(f"get(_texts, _slot - {len(numbers)}) AS text"),
-        )
-    )
+    return stack_cells({"": table}, {"": columns}, keep).drop("table_name")
 
 
-def stack_cells(
-    tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]], keep: Sequence[str] = ()
-) -> DataFrame:
+def stack_cells(tables: Tables, columns: ChosenColumns, keep: Sequence[str] = ()) -> DataFrame:
     """`to_cells` of the chosen columns of several tables in one, with their `table_name`."""
-    if not columns:
-        return no_rows("table_name string, variable_name string, number double, text string")
-    return union_all(
-        to_cells(tables[name], chosen, keep).select(F.lit(name).alias("table_name"), "*")
-        for name, chosen in columns.items()
-    )
+    return _named(*_numbered_cells(tables, columns, keep))
+
+
+def group_cells(
+    tables: Tables, columns: ChosenColumns, by: Sequence[str] = (), sums: Sequence[str] = ()
+) -> DataFrame:
+    """One row per distinct cell and value of the `by` columns, with `n_cells` and some `sums`.
+
+    Variables are grouped by number and named afterwards, which is much faster than by name.
+    """
+    cells, variables = _numbered_cells(tables, columns, [*by, *sums])
+    totals = [F.expr(f"sum({name}) AS {name}") for name in map(identifier, sums)]
+    grouped = cells.groupBy("_slot", *by, *CELL).agg(F.expr("count(*) AS n_cells"), *totals)
+    return _named(grouped, variables)
+
+
+def variables_of(spark: SparkSession, columns: ChosenColumns) -> DataFrame:
+    """The (table_name, variable_name) pairs that `stack_cells` gives the chosen columns."""
+    pairs = [(name, column.upper()) for name, chosen in columns.items() for column in chosen]
+    return small_frame(spark, pairs, "table_name string, variable_name string")
 
 
 def with_response(cells: DataFrame) -> DataFrame:
@@ -93,7 +88,8 @@ def given_answers(cells: DataFrame) -> DataFrame:
 
 def to_long(table: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per given answer: the id columns, variable_name and the code text as `response`."""
-    return given_answers(to_cells(table, columns, ids))
+    answers = given_answers(to_cells(table, columns, ids))
+    return answers.select(*map(identifier, ids), "variable_name", "response")
 
 
 class LongLabels:
@@ -131,3 +127,37 @@ def complete_rows(wide: DataFrame, source: DataFrame) -> DataFrame:
     """
     pivoted = [column for column in wide.columns if column != ROW_ID]
     return source.drop(*pivoted).join(wide, ROW_ID, "left")
+
+
+def _numbered_cells(
+    tables: Tables, columns: ChosenColumns, keep: Sequence[str]
+) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """The cells, each with a `_slot` in the returned list of (table, variable) names."""
+    kept, parts, variables = [identifier(name) for name in keep], [], []
+    for name, chosen in columns.items():
+        fields = {field.name: field for field in tables[name].schema}
+        numbers = [fields[column] for column in chosen if is_number(fields[column])]
+        texts = [fields[column] for column in chosen if not is_number(fields[column])]
+        padded = array_sql([*map(cell_sql, numbers), *["NULL"] * len(texts)])
+        packed = tables[name].selectExpr(
+            *kept,
+            f"cast({padded} AS array<double>) AS _numbers",
+            f"cast({array_sql(map(cell_sql, texts))} AS array<string>) AS _texts",
+        )
+        # Being outer spares the optimizer from building each array again to see if it is empty.
+        explode = "posexplode_outer" if chosen else "posexplode"
+        text = f"get(_texts, _index - {len(numbers)})" if texts else "string(NULL)"
+        parts.append(
+            packed.selectExpr("*", f"{explode}(_numbers) AS (_index, number)").selectExpr(
+                f"_index + {len(variables)} AS _slot", *kept, "number", f"{text} AS text"
+            )
+        )
+        variables += [(name, field.name.upper()) for field in numbers + texts]
+    return union_all(parts or [no_rows("_slot int, number double, text string")]), variables
+
+
+def _named(cells: DataFrame, variables: list[tuple[str, str]]) -> DataFrame:
+    slot = F.col("_slot")
+    table_name = text_array(table for table, _ in variables)[slot].alias("table_name")
+    variable_name = text_array(variable for _, variable in variables)[slot].alias("variable_name")
+    return cells.select(table_name, variable_name, "*").drop("_slot")

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from answermill.operators.cohort import TRAITS, Cohort, by_status, count_answers, ratio
 from answermill.operators.quantiles import Distribution
-from answermill.operators.reshape import CELL, LongLabels, given_answers, stack_cells, with_response
+from answermill.operators.reshape import (
+    LongLabels,
+    Tables,
+    given_answers,
+    group_cells,
+    with_response,
+)
 from answermill.operators.skew import balanced_join
 from answermill.operators.translate import read_codings
 
@@ -23,7 +29,7 @@ def agreed_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.dropna(subset="seqn").groupBy("seqn").agg(*agreed)
 
 
-def analysis_table(tables: Mapping[str, DataFrame], codebook: DataFrame) -> DataFrame:
+def analysis_table(tables: Tables, codebook: DataFrame) -> DataFrame:
     """One labelled row per respondent in the demographics, drawn from all four tables.
 
     Each table is reduced to one row per respondent first, so the joins need no further shuffle.
@@ -63,12 +69,8 @@ def baseline_table(
     sums = ["n_rows", "age_sum", "n_ratios", "ratio_sum"]
     cells = cohort.cells([name for name in characteristics if name not in TRAITS])
     cells = cells.withColumn("age_sum", F.col("ridagemn") * F.col("n_rows"))
-    by_code = (
-        stack_cells(
-            {"DEMOGRAPHICS": cells}, {"DEMOGRAPHICS": characteristics}, ["diabetes_status", *sums]
-        )
-        .groupBy("diabetes_status", "table_name", "variable_name", *CELL)
-        .agg(*(F.sum(name).alias(name) for name in sums))
+    by_code = group_cells(
+        {"DEMOGRAPHICS": cells}, {"DEMOGRAPHICS": characteristics}, ["diabetes_status"], sums
     )
     n_rows = F.sum("n_rows")
     return (
@@ -101,18 +103,14 @@ def answer_shares(
         .agg(F.expr("count(*) AS n_answers"), F.expr("sum(greatest(wtexam, 0D)) AS weight_sum"))
     )
     paired = balanced_join([answers.selectExpr("seqn", *columns), weights], ["seqn"])
-    sums = [F.sum(name).alias(name) for name in ("n_answers", "weight_sum")]
-    by_code = (
-        stack_cells({table_name: paired}, {table_name: columns}, weights.columns[1:])
-        .groupBy("survey_years", "table_name", "variable_name", *CELL)
-        .agg(*sums)
-    )
+    sums = ["n_answers", "weight_sum"]
+    by_code = group_cells({table_name: paired}, {table_name: columns}, ["survey_years"], sums)
     share = _share(F.sum("weight_sum"), "survey_years", "variable_name")
     return (
         LongLabels(codebook, [table_name])
         .add_to(given_answers(by_code))
         .groupBy("survey_years", "variable_name", "label")
-        .agg(*sums, share.alias("weighted_share"))
+        .agg(*(F.sum(name).alias(name) for name in sums), share.alias("weighted_share"))
     )
 
 

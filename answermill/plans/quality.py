@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answermill.operators.measures import find_out_of_range, summarise_measures
 from answermill.operators.profile import count_nulls, estimate_distinct, tabulate_codes
 from answermill.operators.quality import (
     check_keys,
     compare_published_counts,
-    find_out_of_range,
     find_skip_violations,
     find_unmatched_codes,
-    summarise_measures,
 )
 from answermill.sources.tables import CODED_ANSWERS, read_respondent_tables, read_table, read_tables
 
@@ -45,7 +44,8 @@ def out_of_range_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that the codebook does not explain, which translation passes through silently."""
-    return find_unmatched_codes(*_tables_and_codebook(spark, data_dir), free_text=["drxnote"])
+    tables, codebook = _tables_and_codebook(spark, data_dir)
+    return find_unmatched_codes(tables, codebook, "seqn", free_text=["drxnote"])
 
 
 def audit_codebook_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,13 +120,13 @@ class Warehouse:
         return small_frame(self.spark, rows, CATALOG_SCHEMA)
 
     def publish(self) -> None:
-        """Let this session's SQL find every table as `<layer>_<table>`."""
+        """Let this session's SQL find every table, as it is now, as `<layer>_<table>`."""
         for layer in LAYERS:
             for name, rows in self.read_layer(layer).items():
                 rows.createOrReplaceTempView(f"{layer}_{safe_name(name)}")
 
     def register(self, database_prefix: str = "") -> None:
-        """Enter every table in the session's catalog as a view `<prefix><layer>.<table>`."""
+        """Enter every table, as it is now, in the catalog as a view `<prefix><layer>.<table>`."""
         for layer in LAYERS:
             database = identifier(database_prefix + layer)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")

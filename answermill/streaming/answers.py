@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from answermill.operators.profile import count_values
-from answermill.operators.reshape import LongLabels, with_response
+from answermill.operators.reshape import LongLabels, stack_cells, with_response
 from answermill.operators.translate import Coding
 from answermill.sources.warehouse import METADATA, TRANSLATED, Warehouse
 from answermill.streaming.sinks import AVAILABLE_NOW, Trigger, append_to_table, for_each_batch
@@ -43,8 +42,9 @@ def count_arriving_answers(
 
     def store(counts: DataFrame, _: int) -> None:
         by_label = labels.add_to(with_response(counts)).groupBy("variable_name", "label")
-        warehouse.write(METADATA, name, by_label.agg(F.sum("n_rows").alias("n_rows")))
+        warehouse.write(METADATA, name, by_label.agg(F.sum("count").alias("n_rows")))
 
     name = answer_counts_table(table_name)
-    by_code = count_values({table_name: rows}, {table_name: columns})
+    cells = stack_cells({table_name: rows}, {table_name: columns})
+    by_code = cells.groupBy(*cells.columns).count()
     return for_each_batch(by_code, warehouse, name, store, trigger, "complete")

@@ -5,7 +5,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from answermill.functions.codes import as_code_text, code_number, code_text
+from answermill.functions.codes import as_code_text, code_number_sql, code_text
 from answermill.runtime import small_frame
 from tests.support import plain
 from tests.support.compare import assert_rows
@@ -38,4 +38,4 @@ def test_only_canonical_codes_stand_for_numbers(spark):
     others = ["08", "88.0", ".", "-0", "1E3", " 1", "1D", ".5", "", None]
     codes = small_frame(spark, zip([*numbers, *others]), "code string")
     expected = [*numbers.items(), *((code, None) for code in others)]
-    assert_rows(codes.select("code", code_number("code")), expected)
+    assert_rows(codes.selectExpr("code", code_number_sql("code")), expected)

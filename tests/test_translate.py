@@ -117,14 +117,17 @@ def test_a_table_is_scanned_once_and_never_shuffled(spark, awkward_dir):
     assert "Python" not in plan
 
 
-def test_code_lists_too_long_to_inline_or_broadcast_give_the_same(spark, awkward_dir, monkeypatch):
-    tables = read_tables(spark, awkward_dir, "demographics", "codebook")
-    inlined = rows_of(translate(*tables, "DEMOGRAPHICS"))
+@pytest.mark.parametrize("name", ["demographics", "food_records"])
+def test_every_way_of_looking_up_codes_gives_the_same(spark, awkward_dir, monkeypatch, name):
+    tables = read_tables(spark, awkward_dir, name, "codebook")
+    compiled = rows_of(translate(*tables, name))
+    monkeypatch.setattr(code_lists, "MAX_COMPILED_COLUMNS", 0)
+    assert_rows(translate(*tables, name), compiled)
     monkeypatch.setattr(code_lists, "MAX_INLINE_CODES", 1)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
-    joined = translate(*tables, "DEMOGRAPHICS")
+    joined = translate(*tables, name)
     assert "Broadcast" not in plan_of(joined)
-    assert_rows(joined, inlined)
+    assert_rows(joined, compiled)
 
 
 def test_the_long_route_gives_the_same(mini, codebook):
