@@ -35,5 +35,6 @@ def build(
     else:
         load_metadata_files(warehouse, text_files)
     translate_tables(warehouse, warehouse.read(METADATA, CODEBOOK))
-    findings, _ = run_concurrently(warehouse.spark, lambda: audit(warehouse), warehouse.publish)
+    findings = audit(warehouse)
+    warehouse.publish()
     return findings

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answermill.functions.text import identifier
+from answermill.runtime import SHUFFLE_PARTITIONS
 from answermill.sources.scratch import checkpoint, measured
 
 SAMPLE_FRACTION = 0.002
@@ -68,7 +69,7 @@ def find_hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[HotK
     for side, fingerprint, count in sightings:
         largest_side.setdefault(fingerprint, side)
         n_rows[fingerprint] = n_rows.get(fingerprint, 1) * count / SAMPLE_FRACTION
-    n_tasks = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = int(tables[0].sparkSession.conf.get(SHUFFLE_PARTITIONS))
     threshold = max(MIN_SLICE_ROWS, HOT_SHARE * n_rows.pop(None, 0) / n_tasks)
     most_slices = SLICES_PER_TASK * n_tasks
     return [

@@ -21,7 +21,7 @@ from answermill.operators.catalog import documented_variables
 from answermill.operators.codebook import VARIABLE, diff_release
 from answermill.operators.reshape import union_all
 from answermill.plans.inputs import inventoried_warehouse
-from answermill.runtime import run_concurrently, small_frame, spread
+from answermill.runtime import run_concurrently, small_frame
 from answermill.sources.delimited import bad_records
 from answermill.sources.release import CODEBOOK_FILE, MAPPING_FOLDER, ONTOLOGY_FOLDER, VARIABLE_FILE
 from answermill.sources.tables import read_table
@@ -71,7 +71,7 @@ def load_variable_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of, and the reason for, each record of the release that cannot be loaded."""
     text_files = read_table(spark, data_dir, "text_files")
-    return bad_records(spread(text_files.where(F.col("file_name").endswith(".tsv"))))
+    return bad_records(text_files.where(F.col("file_name").endswith(".tsv")))
 
 
 def audit_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:

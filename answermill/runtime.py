@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from answermill.functions.text import identifier
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 MAX_SCHEMA_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
 

@@ -24,6 +24,9 @@ INTEGER_FIELDS = ("Count", "Cumulative", "BeginYear", "EndYear")
 
 INTEGER_PATTERN = r"\A-?[0-9]+\z"
 
+# Records are dealt out in runs of this length, so that a huge file is parsed by many tasks.
+RECORDS_PER_RUN = 1_000
+
 # All quantifiers are possessive, so matching is linear and needs no stack, whatever the input.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^\t\r\n]++|\r(?!\n))*+'
@@ -65,40 +68,23 @@ def read_records(files: DataFrame, fields: Mapping[str, str] | None = None) -> D
     columns to header names. Such a column is null where the field is empty or the file lacks it.
     """
     fields = fields or {}
-    lines = rf"""array_remove(if({_IS_QUOTING},
-        regexp_extract_all(file_text, r'{_RECORD}', 1), split(file_text, r'\r?\n')), '')"""
     wanted = [*fields.values(), *INTEGER_FIELDS]
     written = [f"get(_fields, _slots[{index}])" for index in range(len(wanted))]
-    reason = f"""CASE
-        WHEN size(_fields) < _n_names THEN 'too_few_fields'
-        WHEN size(_fields) > _n_names THEN 'too_many_fields'
-        WHEN {" OR ".join(map(_is_no_integer_sql, written[len(fields) :]))} THEN 'not_an_integer'
-    END"""
-    cells = f"cast({array_sql(written[: len(fields)])} AS array<string>)"
-    parsed = f"""struct(size(_fields) AS n_fields, {reason} AS reason,
-        transform({cells}, field -> {_value_sql("field")}) AS _values)"""
+    chosen, integers = written[: len(fields)], written[len(fields) :]
+    parsed = f"""struct(
+        size(_fields) AS n_fields,
+        CASE
+            WHEN size(_fields) < _n_names THEN 'too_few_fields'
+            WHEN size(_fields) > _n_names THEN 'too_many_fields'
+            WHEN {" OR ".join(map(_is_no_integer_sql, integers))} THEN 'not_an_integer'
+        END AS reason,
+        transform(cast({array_sql(chosen)} AS array<string>), f -> {_value_sql("f")}) AS _values)"""
+    values = (f"_values[{index}] AS {column}" for index, column in enumerate(fields))
     return (
-        files.selectExpr(*_FILE, f"{lines} AS _lines")
-        .selectExpr("*", f"{_names_sql('get(_lines, 0)')} AS _header")
-        .withColumn("_wanted", text_array(wanted))
-        .selectExpr(
-            *_FILE,
-            "_lines",
-            "size(_header) AS _n_names",
-            "transform(_wanted, name -> int(array_position(_header, name)) - 1) AS _slots",
-        )
-        # Being outer spares the optimizer from splitting each file again to see if it is empty.
-        .selectExpr("*", "posexplode_outer(_lines) AS (record_no, _line)")
-        .where("record_no > 0")
+        _record_lines(files, wanted)
         # A generator is evaluated once per record; later filters cannot duplicate the parsing.
         .selectExpr("*", f"inline(array({let_sql('_fields', _split_sql('_line'), parsed)}))")
-        .selectExpr(
-            *_FILE,
-            "bigint(record_no) AS record_no",
-            "n_fields",
-            "reason",
-            *(f"_values[{index}] AS {column}" for index, column in enumerate(fields)),
-        )
+        .selectExpr(*_FILE, "bigint(record_no) AS record_no", "n_fields", "reason", *values)
     )
 
 
@@ -112,6 +98,27 @@ def bad_records(files: DataFrame) -> DataFrame:
     return read_records(files).where("reason IS NOT NULL")
 
 
+def _record_lines(files: DataFrame, wanted: list[str]) -> DataFrame:
+    """Each record's text, with its file's number of names and the `_slots` of the wanted ones."""
+    lines = rf"""array_remove(if({_IS_QUOTING},
+        regexp_extract_all(file_text, r'{_RECORD}', 1), split(file_text, r'\r?\n')), '')"""
+    return (
+        files.selectExpr(*_FILE, f"{lines} AS _lines")
+        .selectExpr("*", f"{_names_sql('get(_lines, 0)')} AS _header")
+        .withColumn("_wanted", text_array(wanted))
+        .selectExpr(
+            *_FILE,
+            "_lines",
+            "size(_header) AS _n_names",
+            "transform(_wanted, name -> int(array_position(_header, name)) - 1) AS _slots",
+        )
+        # Being outer spares the optimizer from splitting each file again to see if it is empty.
+        .selectExpr("* EXCEPT (_lines)", "posexplode_outer(_lines) AS (record_no, _line)")
+        .where("record_no > 0")
+        .repartition("file_id", F.expr(f"record_no DIV {RECORDS_PER_RUN}"))
+    )
+
+
 def _split_sql(line: str) -> str:
     return rf"""if({_IS_QUOTING} AND contains({line}, '"'),
         regexp_extract_all(char(9) || {line}, r'\t({_FIELD})', 1), split({line}, char(9)))"""

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from answermill.runtime import ship_with_tasks
+from answermill.runtime import SHUFFLE_PARTITIONS, ship_with_tasks
 from answermill.sources.file_ranges import read_range
 from answermill.sources.transport import NUMBER_TYPE, TEXT_TYPE
 
@@ -90,7 +90,7 @@ def _decoder_input(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     if "records" in blocks.columns:
         return blocks.selectExpr(*layout, "records")
     # A list of byte ranges is tiny, so Spark would not spread it by itself.
-    n_tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = int(blocks.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     ranges = blocks.selectExpr(*layout, "file_path", "data_start")
     return ranges.repartition(n_tasks, "file_path", "first_record")
 

@@ -121,9 +121,12 @@ class Warehouse:
 
     def publish(self) -> None:
         """Let this session's SQL find every table, as it is now, as `<layer>_<table>`."""
-        for layer in LAYERS:
-            for name, rows in self.read_layer(layer).items():
-                rows.createOrReplaceTempView(f"{layer}_{safe_name(name)}")
+        views = {
+            f"{layer}_{safe_name(name)}": version
+            for layer in LAYERS
+            for name, version in self.tables(layer).items()
+        }
+        map_concurrently(self.spark, lambda v: views[v].read().createOrReplaceTempView(v), views)
 
     def register(self, database_prefix: str = "") -> None:
         """Enter every table, as it is now, in the catalog as a view `<prefix><layer>.<table>`."""

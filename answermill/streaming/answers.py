@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from answermill.operators.reshape import LongLabels, stack_cells, with_response
 from answermill.operators.translate import Coding
-from answermill.sources.warehouse import METADATA, TRANSLATED, Warehouse
-from answermill.streaming.sinks import AVAILABLE_NOW, Trigger, append_to_table, for_each_batch
+from answermill.sources.warehouse import TRANSLATED, Warehouse
+from answermill.streaming.sinks import AVAILABLE_NOW, Trigger, append_to_table, keep_totals
 
 
 def translate_arrivals(
@@ -40,11 +40,10 @@ def count_arriving_answers(
     The state counts codes, not labels, so it stays valid when the codebook changes.
     """
 
-    def store(counts: DataFrame, _: int) -> None:
-        by_label = labels.add_to(with_response(counts)).groupBy("variable_name", "label")
-        warehouse.write(METADATA, name, by_label.agg(F.sum("count").alias("n_rows")))
+    def by_label(counts: DataFrame) -> DataFrame:
+        labelled = labels.add_to(with_response(counts))
+        return labelled.groupBy("variable_name", "label").agg(F.sum("count").alias("n_rows"))
 
-    name = answer_counts_table(table_name)
     cells = stack_cells({table_name: rows}, {table_name: columns})
     by_code = cells.groupBy(*cells.columns).count()
-    return for_each_batch(by_code, warehouse, name, store, trigger, "complete")
+    return keep_totals(by_code, warehouse, answer_counts_table(table_name), trigger, by_label)

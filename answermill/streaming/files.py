@@ -19,6 +19,7 @@ from answermill.streaming.sinks import (
     Trigger,
     append_to_table,
     for_each_batch,
+    keep_totals,
 )
 
 ARRIVED_RECORDS = "arrived_records"
@@ -79,8 +80,4 @@ def monitor_fetches(
             total("n_bytes").alias("n_bytes"),
         )
     )
-
-    def store(figures: DataFrame, _: int) -> None:
-        warehouse.write(METADATA, DAILY_FETCHES, figures)
-
-    return for_each_batch(daily, warehouse, DAILY_FETCHES, store, trigger, "complete")
+    return keep_totals(daily, warehouse, DAILY_FETCHES, trigger)

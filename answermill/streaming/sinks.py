@@ -12,13 +12,16 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from answermill.runtime import SHUFFLE_PARTITIONS
 from answermill.sources.filesystem import qualified
 from answermill.sources.versions import Version, VersionedTable, numbered_folders
-from answermill.sources.warehouse import Warehouse
+from answermill.sources.warehouse import METADATA, Warehouse
 
 Trigger = Mapping[str, object]
 AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
 
+TOTALS_PARTITIONS = 4
+
 
 def append_to_table(
     rows: DataFrame,
@@ -50,6 +53,32 @@ def for_each_batch(
     return writer.start(checkpointLocation=warehouse.stream_folder(job) + "/progress")
 
 
+def keep_totals(
+    totals: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    trigger: Trigger,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> StreamingQuery:
+    """Replace a Metadata table by a small running aggregate after each batch.
+
+    A stream opens a state store per shuffle partition, which on a large cluster would be thousands
+    for a few rows. It copies the session's settings as it starts, so the setting is lowered for
+    just that moment. Do not plan other queries in the same session meanwhile.
+    """
+
+    def store(rows: DataFrame, _: int) -> None:
+        warehouse.write(METADATA, name, finish(rows))
+
+    conf = totals.sparkSession.conf
+    usual = conf.get(SHUFFLE_PARTITIONS)
+    conf.set(SHUFFLE_PARTITIONS, TOTALS_PARTITIONS)
+    try:
+        return for_each_batch(totals, warehouse, name, store, trigger, "complete")
+    finally:
+        conf.set(SHUFFLE_PARTITIONS, usual)
+
+
 class BatchOutputs:
     """One of a streaming job's outputs, with a folder for what each batch has written."""
 

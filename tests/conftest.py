@@ -13,6 +13,8 @@ from tests.support.plain import Inputs
 # any other name is a folder in TEST_DATA_DIR.
 DATA_SETS = os.environ.get("TEST_DATA_SETS", "awkward,sf0.001").split(",")
 
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,7 +28,7 @@ def spark(tmp_path_factory):
     # Started elsewhere, the executors cannot import the package, just as on a cluster.
     with pytest.MonkeyPatch.context() as patch:
         patch.chdir(folder)
-        session = start_session("local[*]", settings)
+        session = start_session(f"local[*,{TASK_ATTEMPTS}]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

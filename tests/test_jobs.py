@@ -70,9 +70,10 @@ def built(clean_build, warehouse):
     return warehouse
 
 
-def test_a_clean_build_passes_its_audit(clean_build):
+def test_a_clean_build_passes_its_audit(spark, clean_build):
     assert audit.has_passed(clean_build)
     assert clean_build.read(METADATA, audit.AUDIT_FINDINGS).isEmpty()
+    assert_rows(spark.table("metadata_build_status"), [("passed", 0, 0)])
     assert_rows(clean_build.read(RAW, "MOOD"), [(1, 1.0), (2, 2.0), (3, None)])
     assert_rows(clean_build.read(TRANSLATED, "MOOD"), [(1, "Glad"), (2, "2"), (3, None)])
 
