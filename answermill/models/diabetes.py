@@ -105,7 +105,8 @@ def _newton(rows: DataFrame, values: list[str]) -> tuple[np.ndarray, np.ndarray,
             continue
         estimates, best = estimates + step, likelihood
         covariance = invert(information)
-        if covariance is None:
+        # A likelihood above one half predicts every outcome, so they can be separated.
+        if covariance is None or likelihood > np.log(0.5):
             return None
         if scale is None:
             scale = np.sqrt(np.diag(information) / information[0, 0])

@@ -130,10 +130,11 @@ def summary_to_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -
     """`groupBy(keys).agg(...)` for a result that is then joined on those keys to skewed rows.
 
     Adaptive execution only splits a skewed join whose sides both come straight from a shuffle.
-    Taking the keys from an aggregate hides how the summary is partitioned, which ensures that.
+    Passing the keys through a condition hides how the summary is partitioned, which ensures that.
     """
-    summary = rows.groupBy(*keys).agg(F.first(F.struct(*keys)).alias("_group"), *aggregates)
-    return summary.drop(*keys).select("_group.*", "*").drop("_group")
+    summary = rows.groupBy(*keys).agg(F.expr("count(*) AS _size"), *aggregates)
+    hidden = {key: F.expr(f"if(_size > 0, {identifier(key)}, NULL)") for key in keys}
+    return summary.withColumns(hidden).drop("_size")
 
 
 def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
