@@ -1 +1,5 @@
-"""Column expressions that the operators share."""
+"""Column expressions that the operators share.
+
+Functions named `*_sql` return SQL text. Each `Column` operation is a call to the JVM, which adds
+up to seconds on a wide table, whereas text crosses in one call.
+"""

@@ -2,8 +2,6 @@
 
 Data files hold codes as doubles and codebooks hold them as text, so the two only meet if 1.0
 reads `1`. A plain cast gives `1.0` and `1.0E-4`, and would silently match nothing.
-
-The expressions are SQL text, so that they can sit inside a lambda over hundreds of columns.
 """
 
 from __future__ import annotations

@@ -11,6 +11,7 @@ Random numbers are hashes of the respondent key, so reruns and retried tasks giv
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -25,15 +26,13 @@ from answermill.models.least_squares import (
     product_name,
     with_level_indicators,
 )
+from answermill.models.normal_model import NormalModel
 from answermill.models.ratio import RATIO_DESIGN
 from answermill.operators.cohort import LAB_VALUES, TRAITS, Cohort, diabetes_status, ratio
 from answermill.operators.skew import Lookup, balanced_join
 from answermill.runtime import collect_bounded, small_frame
 from answermill.sources.scratch import checkpoint, measured
 
-MAX_EM_STEPS = 500
-EM_TOLERANCE = 1e-8
-
 # The imputed columns, with SQL to and from the scale on which they are close to normal.
 _SCALES = {
     "ridagemn": ("{}", "{}"),
@@ -41,10 +40,14 @@ _SCALES = {
     "urxucr": ("ln({})", "exp({})"),
 }
 _MEASURES = [to_normal.format(column) for column, (to_normal, _) in _SCALES.items()]
+
+# The model's columns, apart from the indicators of ethnicity, and which of them are imputed.
 _KNOWN = ["1D", "riagendr", "diabetes_status"]
 _VALUES = [*_KNOWN, *(f"zeroifnull({measure})" for measure in _MEASURES)]
 _IMPUTED = np.arange(len(_KNOWN), len(_VALUES))
+
 _KEYS = ["imputation", "pattern", "ridreth1"]
+_RECIPE_SCHEMA = "imputation int, pattern int, ridreth1 double, recipe array<array<double>>"
 
 
 def incomplete_cohort(cohort: Cohort) -> DataFrame:
@@ -68,17 +71,15 @@ def impute(rows: DataFrame, n_imputations: int, seed: int = 0) -> DataFrame:
         **{c: F.expr(f"array(min({m}), max({m}))") for c, m in zip(_SCALES, _MEASURES)},
     )
     copies = checkpoint(rows).selectExpr("*", f"explode(sequence(1, {n_imputations})) imputation")
-    drawn = {}
-    for index, (column, (_, from_normal)) in enumerate(_SCALES.items()):
-        low, high = observation.get[column]
-        if low is not None:
-            inputs = [*_VALUES, *(f"noise_{i}" for i in range(len(_MEASURES)))]
-            draw = " + ".join(f"recipe[{index}][{i}] * {value}" for i, value in enumerate(inputs))
-            bounded = from_normal.format(f"greatest({low!r}D, least({high!r}D, {draw}))")
-            drawn[column] = F.expr(f"coalesce({column}, {bounded})")
+    recipes = _recipes(_bootstrap_products(copies, n_imputations, seed))
+    drawn = {
+        column: F.expr(f"coalesce({column}, {_draw_sql(column, low, high)})")
+        for column, (low, high) in observation.get.items()
+        if low is not None
+    }
     noise = {f"noise_{i}": F.expr(_normal_sql(seed, i)) for i in range(len(_MEASURES))}
     return (
-        Lookup(_recipes(copies, n_imputations, seed), _KEYS)
+        Lookup(small_frame(copies.sparkSession, recipes, _RECIPE_SCHEMA), _KEYS)
         .join_to(copies)
         .withColumns(noise)
         .withColumns(drawn)
@@ -131,8 +132,16 @@ def _normal_sql(seed: int, index: int) -> str:
     return f"if(pattern = 0, 0D, sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle}))"
 
 
-def _recipes(copies: DataFrame, n_imputations: int, seed: int) -> DataFrame:
-    """Per imputation, pattern and level: each measure as a sum over a row's values and noise."""
+def _draw_sql(column: str, low: float, high: float) -> str:
+    """A draw of one column by its row's recipe, held between two bounds on the normal scale."""
+    index, (_, from_normal) = list(_SCALES).index(column), _SCALES[column]
+    inputs = [*_VALUES, *(f"noise_{i}" for i in range(len(_MEASURES)))]
+    draw = " + ".join(f"recipe[{index}][{i}] * {value}" for i, value in enumerate(inputs))
+    return from_normal.format(f"greatest({low!r}D, least({high!r}D, {draw}))")
+
+
+def _bootstrap_products(copies: DataFrame, n_imputations: int, seed: int) -> pd.DataFrame:
+    """Cross-products per imputation, pattern and level, under that imputation's random weights."""
     weighted = copies.selectExpr(
         *_KEYS,
         f"-ln({_uniform_sql(seed, 'weight')}) AS weight",
@@ -145,56 +154,24 @@ def _recipes(copies: DataFrame, n_imputations: int, seed: int) -> DataFrame:
         )
     )
     limit = n_imputations * 2 ** len(_MEASURES) * MAX_LEVELS
-    sums = pd.DataFrame(collect_bounded(moments, "level sums", limit), columns=moments.columns)
-    levels, size, recipes = sorted(set(sums["ridreth1"])), len(_VALUES), []
-    for imputation, own in sums.groupby("imputation"):
+    return pd.DataFrame(collect_bounded(moments, "level sums", limit), columns=moments.columns)
+
+
+def _recipes(sums: pd.DataFrame) -> Iterator[tuple]:
+    """Per imputation, pattern and level: each measure as a sum over a row's values and noise."""
+    levels, size = sorted(set(sums["ridreth1"])), len(_VALUES)
+    for imputation, own in sums.set_index("ridreth1").groupby("imputation"):
         products = {
-            pattern: with_level_indicators(
-                rows.set_index("ridreth1").reindex(levels, fill_value=0), size
-            )
+            pattern: with_level_indicators(rows.reindex(levels, fill_value=0), size)
             for pattern, rows in own.groupby("pattern")
         }
-        model = _expectation_maximisation(products)
+        model = NormalModel.fit(products, _IMPUTED)
         for pattern in products:
-            means, covariance = _conditional(*model, pattern)
+            means, covariance = model.conditional(pattern)
             variances, axes = np.linalg.eigh(covariance)
             noise = axes * np.sqrt(variances.clip(0)) @ axes.T
             for index, level in enumerate(levels):
                 recipe = np.hstack([means[:, :size], noise])
-                recipe[:, 0] += means[:, size + index - 1] if index else 0
-                recipes.append((imputation, pattern, level, recipe.tolist()))
-    schema = "imputation int, pattern int, ridreth1 double, recipe array<array<double>>"
-    return small_frame(copies.sparkSession, recipes, schema)
-
-
-def _conditional(
-    slopes: np.ndarray, covariance: np.ndarray, pattern: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The measures' means, linear in what a pattern has observed, and their covariance."""
-    observed = [i for i in range(len(_MEASURES)) if not pattern >> i & 1]
-    gain = covariance[:, observed] @ np.linalg.pinv(covariance[np.ix_(observed, observed)])
-    gain[observed] = np.eye(len(observed))
-    residuals = np.eye(slopes.shape[1])[_IMPUTED[observed]] - slopes[observed]
-    return slopes + gain @ residuals, covariance - gain @ covariance[observed]
-
-
-def _expectation_maximisation(products: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The measures' regression on the known columns, and their residual covariance."""
-    width = len(next(iter(products.values())))
-    known = np.delete(np.arange(width), _IMPUTED)
-    slopes, covariance = np.zeros((len(_IMPUTED), width)), np.eye(len(_IMPUTED))
-    for _ in range(MAX_EM_STEPS):
-        expected = np.zeros((width, width))
-        for pattern, observed in products.items():
-            fill = np.eye(width)
-            fill[_IMPUTED], unexplained = _conditional(slopes, covariance, pattern)
-            expected += fill @ observed @ fill.T
-            expected[np.ix_(_IMPUTED, _IMPUTED)] += observed[0, 0] * unexplained
-        before = np.hstack([slopes, covariance])
-        inverse = np.linalg.pinv(expected[np.ix_(known, known)], rcond=1e-12)
-        slopes[:, known] = expected[np.ix_(_IMPUTED, known)] @ inverse
-        explained = slopes @ expected[:, _IMPUTED]
-        covariance = (expected[np.ix_(_IMPUTED, _IMPUTED)] - explained) / expected[0, 0]
-        if np.allclose(before, np.hstack([slopes, covariance]), EM_TOLERANCE, EM_TOLERANCE):
-            break
-    return slopes, covariance
+                if index:
+                    recipe[:, 0] += means[:, size + index - 1]
+                yield imputation, pattern, level, recipe.tolist()

@@ -26,13 +26,14 @@ from answermill.functions.text import array_sql, fold_name, fold_sql, identifier
 from answermill.operators.codebook import VARIABLE, code_entries
 from answermill.operators.skew import Lookup
 from answermill.runtime import small_frame
+from answermill.sources.scratch import checkpoint
 
 # A literal list is searched from start to end, so a hash join is faster beyond this length.
 MAX_INLINE_CODES = 48
 
-# Up to this many columns of a type get generated code each, which is fastest per row. More share
-# one expression over an array, so that a table with a thousand columns still compiles quickly.
-MAX_COMPILED_COLUMNS = 12
+# Up to this many columns get generated code each, which is fastest per row. For more, that code
+# would be too large for the JVM to optimise, so they share one expression over an array.
+MAX_COMPILED_COLUMNS = 8
 
 
 class _Cells:
@@ -123,15 +124,16 @@ class CodeLists:
                 labels[field.name] = kind.label(kind.cell(field), entry)
             else:
                 inlined[kind].append(field)
+        is_narrow = len(coded) <= MAX_COMPILED_COLUMNS
         for kind, alike in inlined.items():
-            table, own_labels = self._inline_entries(table, kind, alike)
+            table, own_labels = self._inline_entries(table, kind, alike, is_narrow)
             labels.update(zip((field.name for field in alike), own_labels))
         return table.selectExpr(
             *(f"{labels.get(name, identifier(name))} AS {identifier(name)}" for name in columns)
         )
 
     def _inline_entries(
-        self, table: DataFrame, kind: _Cells, alike: list[StructField]
+        self, table: DataFrame, kind: _Cells, alike: list[StructField], is_narrow: bool
     ) -> tuple[DataFrame, list[str]]:
         """Add the entries of columns of one type as literals. Also returns each label's SQL."""
         entries, slots = [], []
@@ -151,7 +153,7 @@ class CodeLists:
             return kind.label(cell, f"get({prefix}_entries, {own_slots}[{kind.key_of_cell(cell)}])")
 
         cells = [kind.cell(field) for field in alike]
-        if len(cells) <= MAX_COMPILED_COLUMNS:
+        if is_narrow:
             return table, [label(cell, f"{prefix}_slots[{i}]") for i, cell in enumerate(cells)]
         together = f"zip_with({array_sql(cells)}, {prefix}_slots, (c, s) -> {label('c', 's')})"
         labelled = table.withColumn(f"{prefix}_labels", F.expr(together))
@@ -169,7 +171,7 @@ class CodeLists:
 
 def read_code_lists(codebook: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, CodeLists]:
     """Look up any number of tables in one scan. What is fetched is bounded by their schemas."""
-    entries = code_entries(codebook, tables)
+    entries = checkpoint(code_entries(codebook, tables))
     names = {fold_name(column) for table in tables.values() for column in table.columns}
     columns = small_frame(codebook.sparkSession, zip(names), "column_name string")
     ranking = Window.partitionBy(*VARIABLE).orderBy(F.desc("is_range"), "code")

@@ -1,4 +1,4 @@
-"""Counting rows, nulls and values. Each table is scanned once, however many columns it has."""
+"""Counting rows, nulls and values. Each column is read once, however many a table has."""
 
 from __future__ import annotations
 
@@ -17,6 +17,9 @@ from answermill.runtime import no_rows
 # 2^14 registers give a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
 
+# Spark generates no code for a scan of over 100 columns, so wide tables are read in strips.
+COLUMNS_PER_STRIP = 64
+
 
 def variable_columns(table: DataFrame) -> list[str]:
     """A table's columns apart from the generated row id."""
@@ -74,9 +77,8 @@ def _per_column(tables: Tables, **aggregates: str) -> DataFrame:
         fields = [f"{name} string" for name in VARIABLE] + [f"{name} bigint" for name in aggregates]
         return no_rows(", ".join(fields))
 
-    def summarise(table_name: str, table: DataFrame) -> DataFrame:
-        columns = variable_columns(table)
-        return table.agg(
+    def summarise(table_name: str, columns: list[str]) -> DataFrame:
+        return tables[table_name].agg(
             F.lit(table_name).alias("table_name"),
             text_array(column.upper() for column in columns).alias("variable_name"),
             *(
@@ -85,5 +87,9 @@ def _per_column(tables: Tables, **aggregates: str) -> DataFrame:
             ),
         )
 
-    summaries = union_all(summarise(name, table) for name, table in tables.items())
+    summaries = union_all(
+        summarise(name, columns[start : start + COLUMNS_PER_STRIP])
+        for name, columns in zip(tables, map(variable_columns, tables.values()))
+        for start in range(0, len(columns), COLUMNS_PER_STRIP)
+    )
     return summaries.select("table_name", F.inline(F.arrays_zip("variable_name", *aggregates)))

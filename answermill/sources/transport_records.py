@@ -24,6 +24,14 @@ BLANK = 0x20
 # A number that is one of these bytes followed by zeros is a missing value.
 MISSING_MARKS = b"._ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# By a number's length, the bits of a word that belong to it.
+_LENGTH_MASKS = np.array([2**64 - 2 ** (64 - 8 * length) for length in range(9)], np.uint64)
+
+# By a number's first byte, what its fraction is worth and whether it may mark a missing value.
+_BYTES = np.arange(256)
+_SCALES = np.ldexp(np.where(_BYTES < 128, 1.0, -1.0), 4 * (_BYTES % 128 - 64) - 56)
+_IS_MARK = np.isin(_BYTES, list(MISSING_MARKS))
+
 RECORD_SCHEMA = """
     record_no bigint,
     cells array<struct<variable_name: string, number_value: double, text_value: string>>"""
@@ -164,14 +172,11 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def _numbers_at(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Base-16 floats: a sign bit, an excess-64 exponent and a fraction of up to 56 bits."""
     words = np.ndarray(len(data) - 7, ">u8", data, strides=1)
-    masks = np.array([2**64 - 2 ** (64 - 8 * length) for length in range(9)], np.uint64)
-    bits = words[starts] & masks[lengths]
+    bits = words[starts] & _LENGTH_MASKS[lengths]
     first_byte = (bits >> np.uint64(56)).astype(np.uint8)
     fraction = (bits & np.uint64(2**56 - 1)).astype(np.int64)
-    every_byte = np.arange(256)
-    scales = np.ldexp(np.where(every_byte < 128, 1.0, -1.0), 4 * (every_byte % 128 - 64) - 56)
-    is_missing = np.isin(every_byte, list(MISSING_MARKS))[first_byte] & (fraction == 0)
-    return pa.array(fraction * scales[first_byte], mask=is_missing | (lengths == 0))
+    is_missing = _IS_MARK[first_byte] & (fraction == 0)
+    return pa.array(fraction * _SCALES[first_byte], mask=is_missing | (lengths == 0))
 
 
 def _texts_at(run: _Run, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:

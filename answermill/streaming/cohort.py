@@ -34,6 +34,7 @@ def grow_cohort(
         with_old_sample = Cohort(old, demographics, new).rows()
         cohort.append_to(ANALYSIS, batch_id, study_columns(with_new_sample.union(with_old_sample)))
 
+    # One stream carries both kinds of rows. The cohort tells them apart by what they fill.
     streams = Cohort(lab, demographics, answers)
     both = streams.samples().unionByName(streams.clear_answers(), allowMissingColumns=True)
     return for_each_batch(both, warehouse, COHORT, add_rows, trigger)

@@ -28,16 +28,6 @@ DAILY_FETCHES = "daily_fetches"
 SECONDS_PER_DAY = 86_400
 
 
-def records_as_read(inspected: DataFrame) -> DataFrame:
-    """The records of inspected files, with a `folder` to partition them by table.
-
-    A record's cells are stored as an array, so files may bring new columns and types at any time.
-    """
-    blocks = record_blocks(inspected).withColumn("folder", table_folder(F.col("table_name")))
-    spread_out = blocks.repartition("file_id", "first_record")
-    return decode_records(spread_out, ["folder", "table_name", "file_id"])
-
-
 def ingest_arrivals(
     source_files: DataFrame,
     warehouse: Warehouse,
@@ -53,7 +43,7 @@ def ingest_arrivals(
         log.append_to(METADATA, batch_id, batch)
         ledger.append_to(METADATA, batch_id, failures(log.get(batch_id).read()))
 
-    records, logged = records_as_read(inspected), inspected.select(*FILE_LOG_COLUMNS)
+    records, logged = _records_as_read(inspected), inspected.select(*FILE_LOG_COLUMNS)
     return [
         append_to_table(records, warehouse, RAW, ARRIVED_RECORDS, trigger, ["folder"]),
         for_each_batch(logged, warehouse, FILE_LOG, log_files, trigger),
@@ -81,3 +71,13 @@ def monitor_fetches(
         )
     )
     return keep_totals(daily, warehouse, DAILY_FETCHES, trigger)
+
+
+def _records_as_read(inspected: DataFrame) -> DataFrame:
+    """The records of inspected files, with a `folder` to partition them by table.
+
+    A record's cells are stored as an array, so files may bring new columns and types at any time.
+    """
+    blocks = record_blocks(inspected).withColumn("folder", table_folder(F.col("table_name")))
+    spread_out = blocks.repartition("file_id", "first_record")
+    return decode_records(spread_out, ["folder", "table_name", "file_id"])

@@ -1,25 +1,26 @@
 """Keeping only the latest issue of each file that the publisher reissues at the same address.
 
-A batch writes the records of its winning files, in a partition per table. Where a winner replaces
-a stored issue, the rest of that one partition is carried over too, so a batch costs no more than
-the partitions that it touches. The table then switches to its new partitions in one step.
+A batch writes the records of its winning files in partitions of one table and of bounded size.
+Where a winner replaces a stored issue, that one partition is rewritten without it, so a reissue
+costs the same however large the table is. The table then switches to its new partitions at once.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from answermill.jobs.staging import table_folder
 from answermill.operators.manifest import named_files
+from answermill.operators.skew import with_group_summary
 from answermill.runtime import collect_bounded
 from answermill.sources.scratch import ScratchFolder
-from answermill.sources.transport import readable_files
+from answermill.sources.transport import readable_files, record_blocks
+from answermill.sources.transport_records import decode_records
 from answermill.sources.warehouse import METADATA, RAW, Warehouse
-from answermill.streaming.files import records_as_read
 from answermill.streaming.sinks import AVAILABLE_NOW, BatchOutputs, Trigger, for_each_batch
 
 LATEST_ISSUES = "latest_issues"
@@ -27,6 +28,10 @@ LATEST_RECORDS = "latest_records"
 
 ADDRESS = ["table_name", "data_url"]
 
+# About this many delivered bytes share a partition, and up to this many tasks write it.
+PARTITION_BYTES = 8 * 2**30
+WRITERS_PER_PARTITION = 64
+
 
 def keep_latest_issues(
     source_files: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
@@ -45,30 +50,36 @@ def _merge(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
     issue_lists = BatchOutputs(warehouse, LATEST_ISSUES, LATEST_ISSUES)
     record_sets = BatchOutputs(warehouse, LATEST_ISSUES, LATEST_RECORDS)
     previous = issue_lists.get(batch_id - 1)
-    folder = table_folder(F.col("table_name"))
     with ScratchFolder(spark, "issues") as scratch:
         latest = scratch.store(_latest_issues(files, previous.read() if previous else None))
-        winners = latest.where("is_new")
-        replaced = winners.select("earlier.*")
+        winners = _with_folders(latest.where("is_new AND n_records > 0"), batch_id)
+        replaced = latest.where("is_new").select("earlier.*")
         stale = _partitions(replaced)
 
-        arrived = records_as_read(files.join(winners, "file_id", "semi"))
+        writer = F.expr(f"pmod(hash(first_record, file_id), {WRITERS_PER_PARTITION})")
+        blocks = record_blocks(files).join(winners, "file_id").repartition("folder", writer)
+        arrived = decode_records(blocks, ["folder", "table_name", "file_id"])
         schema = arrived.drop("folder").schema
-        carried = spark.read.schema(schema).parquet(*stale).join(replaced, "file_id", "anti")
-        records = arrived.unionByName(carried.withColumn("folder", folder))
-        written = record_sets.put(batch_id, records, "folder")
-
-        has_moved = F.expr("is_new AND n_records > 0") | F.col("stored_in").isin(stale)
-        place = F.when(has_moved, F.concat(F.lit(f"{written.folder}/folder="), folder))
-        placed = latest.withColumn("stored_in", place.otherwise(F.col("stored_in")))
-        issues = issue_lists.put(batch_id, placed.drop("is_new", "earlier"))
+        carried = (
+            spark.read.schema(schema)
+            .parquet(*stale)
+            .withColumn("folder", _folder_in(F.col("_metadata.file_path")))
+            .join(replaced, "file_id", "anti")
+        )
+        written = record_sets.put(batch_id, arrived.unionByName(carried), "folder")
+
+        stored_in = F.col("stored_in")
+        folder = F.coalesce("folder", F.when(stored_in.isin(stale), _folder_in(stored_in)))
+        place = F.coalesce(F.concat(F.lit(f"{written.folder}/folder="), folder), stored_in)
+        placed = latest.join(winners, "file_id", "left").withColumn("stored_in", place)
+        issues = issue_lists.put(batch_id, placed.drop("is_new", "earlier", "folder"))
     warehouse.attach(RAW, LATEST_RECORDS, *_partitions(issues.read()), schema=schema)
     warehouse.attach(METADATA, LATEST_ISSUES, issues.folder, schema=issues.schema)
 
 
 def _latest_issues(files: DataFrame, known: DataFrame | None) -> DataFrame:
     """Per address: the latest issue, whether it `is_new`, and the `earlier` one that is stored."""
-    issue = ["fetched_at", "file_id", "n_records"]
+    issue = ["fetched_at", "file_id", "n_records", "n_bytes"]
     issues = files.selectExpr(
         *ADDRESS, *issue, "string(NULL) AS stored_in", "1L AS n_issues", "true AS is_new"
     )
@@ -85,6 +96,19 @@ def _latest_issues(files: DataFrame, known: DataFrame | None) -> DataFrame:
     )
 
 
+def _with_folders(winners: DataFrame, batch_id: int) -> DataFrame:
+    """Each `file_id` with the `folder` of its partition, a name that it keeps when rewritten."""
+    n_buckets = F.expr(f"ceil(sum(n_bytes) / {PARTITION_BYTES}) AS n_buckets")
+    bucket = F.expr("pmod(hash(file_id), n_buckets)")
+    folder = F.concat_ws("-", table_folder(F.col("table_name")), F.lit(batch_id), bucket)
+    sized = with_group_summary(winners, ["table_name"], n_buckets)
+    return sized.select("file_id", folder.alias("folder"))
+
+
+def _folder_in(path: Column) -> Column:
+    return F.regexp_extract(path, ".*/folder=([^/]+)", 1)
+
+
 def _partitions(issues: DataFrame) -> list[str]:
     places = issues.select("stored_in").dropna().distinct()
     return sorted(row.stored_in for row in collect_bounded(places, "partitions"))

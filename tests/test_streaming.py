@@ -7,6 +7,7 @@ from answermill.plans import streams
 from answermill.runtime import small_frame
 from answermill.sources.tables import SCHEMAS
 from answermill.sources.warehouse import ANALYSIS, METADATA, RAW
+from answermill.streaming import reissues
 from answermill.streaming.cohort import COHORT, grow_cohort
 from answermill.streaming.files import (
     ARRIVED_RECORDS,
@@ -119,6 +120,18 @@ def test_only_the_latest_issues_records_are_stored(spark, warehouse, tmp_path):
     assert untouched in warehouse.version(RAW, LATEST_RECORDS).paths
 
 
+def test_a_reissue_rewrites_one_partition_of_a_large_table(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(reissues, "PARTITION_BYTES", 5_000)
+    inbox, partitions = Inbox(spark, tmp_path / "inbox", SCHEMAS["source_files"]), []
+    for delivery in ([issue(n, str(n), 1, 2) for n in range(20)], [issue(20, "7", 2, 5)]):
+        inbox.deliver(*delivery)
+        await_all(keep_latest_issues(inbox.stream(), warehouse))
+        partitions.append(set(warehouse.version(RAW, LATEST_RECORDS).paths))
+    before, after = partitions
+    assert (len(before), len(before - after)) == (4, 1)
+    assert warehouse.read(RAW, LATEST_RECORDS).count() == 19 * 2 + 5
+
+
 def test_cohort_rows_appear_once_both_sides_have_arrived(spark, warehouse, tmp_path):
     lab = Inbox(spark, tmp_path / "lab", "seqn bigint, urxums double, urxucr double")
     answers = Inbox(spark, tmp_path / "answers", "seqn bigint, diq010 double")

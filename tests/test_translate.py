@@ -1,6 +1,8 @@
 """The rules by which codes become labels, and the shape of the plan that applies them."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from answermill.operators import code_lists, skew
 from answermill.operators.reshape import LongLabels, complete_rows, to_long, to_wide, with_row_id
@@ -9,6 +11,7 @@ from answermill.runtime import small_frame
 from answermill.sources.scratch import checkpoint
 from answermill.sources.tables import read_tables
 from tests.support.compare import assert_rows, plan_of, rows_of
+from tests.support.plain import Codebook
 
 ROWS = [
     (1, 34.0, 1.0, 1.0, 3.0),
@@ -136,3 +139,28 @@ def test_the_long_route_gives_the_same(mini, codebook):
     wide = to_wide(LongLabels(codebook, ["MINI"]).add_to(answers), coded)
     direct = translate(source, codebook, "MINI")
     assert_rows(complete_rows(wide, source).select(*direct.columns), rows_of(direct))
+
+
+codes = st.none() | st.text("01.- aA", max_size=3)
+entries = st.tuples(
+    st.sampled_from(["T", "t ", "U", None]),
+    st.sampled_from(["X", "x ", "N", "S"]),
+    codes | st.sampled_from(["0", "1", "0.1"]),
+    st.none() | st.text("0aAbé'\\", max_size=2),
+)
+cells = st.tuples(
+    st.none() | st.integers(0, 2),
+    st.sampled_from([None, 0.0, -0.0, 1.0, -1.0, 0.1, 10.0]),
+    st.none() | st.integers(-1, 1),
+    codes,
+)
+
+
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(st.lists(entries, min_size=30), st.lists(cells, min_size=30), st.integers(1, 4))
+def test_any_codebook_labels_each_cell_on_its_own(spark, entries, rows, n_partitions):
+    codebook = codebook_of(spark, [("T", "UNUSED", "1", "Yes"), *entries])
+    table = small_frame(spark, rows, "SEQN bigint, X double, N int, S string")
+    label = Codebook([row.asDict() for row in codebook.collect()]).label
+    expected = [(key, *(label("T", *cell) for cell in zip("XNS", values))) for key, *values in rows]
+    assert_rows(translate(table.repartition(n_partitions), codebook, "T"), expected)
