@@ -68,6 +68,8 @@ def _translate(spark: SparkSession, options: Options) -> None:
     if options.table:
         coding = translation.translate_table(warehouse, codebook, options.table, options.into)
         _show(preview(warehouse.read(RAW, options.table), coding).orderBy("layer", "row_no"))
+    elif options.into:
+        raise SystemExit("--into needs --table")
     else:
         job = translation.translate_missing if options.missing else translation.translate_tables
         print("Translated:", *job(warehouse, codebook))

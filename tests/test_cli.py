@@ -54,6 +54,14 @@ def test_from_delivered_files_to_sql(spark, tmp_path, capsys):
     folder = capsys.readouterr().out.strip()
     assert_rows(read_tsv(spark, folder, "seqn int, sex string, years string"), PEOPLE)
 
+    codebook = tmp_path / "delivery/release/metadata/variables_codebooks.tsv"
+    codebook.write_bytes(codebook.read_bytes() + b"SEX\tDEMO\t1\tMan\n")
+    main(["release", *delivered])
+    assert capsys.readouterr().out == "Retranslated: DEMO\n"
+    main(["metadata", *delivered])
+    main(["sql", *stored, "SELECT table_name FROM metadata_variable_catalog"])
+    assert "HUGE" in capsys.readouterr().out
+
 
 def test_a_ready_made_query(spark, awkward_dir, capsys):
     main(["query", "cohort.cohort_attrition", "--inputs", awkward_dir])

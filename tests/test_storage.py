@@ -44,9 +44,11 @@ def test_tables_can_be_queried_by_layer_and_name(spark, warehouse, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "elsewhere"))
     warehouse.attach(RAW, "T", str(tmp_path / "elsewhere"))
     warehouse.write(METADATA, "notes", spark.range(2, 9))
+    warehouse.attach(RAW, "NOTHING", schema=spark.range(0).schema)
     warehouse.publish()
     warehouse.register("study_")
     assert_rows(spark.sql("SELECT id FROM raw_t JOIN study_metadata.notes USING (id)"), [(2,)])
+    assert_rows(spark.sql("SELECT id FROM study_raw.nothing"), [])
 
 
 def test_a_scratch_folder_removes_only_itself(spark):
