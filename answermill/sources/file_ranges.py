@@ -43,14 +43,19 @@ def probe_files(files: DataFrame, head_bytes: int) -> DataFrame:
 
 def read_range(path: str, start: int, length: int) -> bytes:
     """Some bytes of a file."""
-    with _open(path) as file:
+    with open_file(path) as file:
         return file.read_at(length, start)
 
 
-def _open(path: str) -> pa.NativeFile:
-    """Open a path as Spark writes it, which unlike a URI has nothing escaped."""
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, which unlike a URI has nothing escaped."""
     uri = quote(f"file:{path}" if path.startswith("/") else path, safe="/:@")
-    system, location = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file for reading at any offset."""
+    system, location = locate(path)
     return system.open_input_file(location)
 
 
@@ -58,7 +63,7 @@ def _probe(path: str | None, head_bytes: int) -> tuple[bytes | None, int | None,
     if not path:
         return None, None, None
     try:
-        file = _open(path)
+        file = open_file(path)
     except FileNotFoundError:
         return None, None, None
     with file:
