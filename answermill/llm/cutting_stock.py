@@ -43,28 +43,18 @@ def solve_relaxation(
     sizes: np.ndarray, demands: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and their fractional uses, by the revised simplex method."""
-    basis, uses = _greedy_basis(sizes, demands, capacity)
+    basis = _greedy_basis(sizes, demands, capacity)
     bound = sizes @ demands / capacity
     while True:
-        inverse = np.linalg.inv(basis.T)
-        prices = inverse.sum(axis=0)
+        prices = basis.inverse.sum(axis=0)
         offers = best_patterns(sizes, prices, capacity)
-        worth = offers @ prices
-        bound = max(bound, uses.sum() / worth.max())
+        worth = np.einsum("ij,j", offers, prices)
+        bound = max(bound, basis.uses.sum() / worth.max())
         while worth.max() > 1 + GAP / 2:
-            entering = offers[worth.argmax()]
-            held = np.flatnonzero(entering)
-            direction = inverse[:, held] @ entering[held]
-            rising = np.flatnonzero(direction > 1e-6)
-            leaving = rising[np.argmin(uses[rising] / direction[rising])]
-            row, step = inverse[leaving] / direction[leaving], uses[leaving] / direction[leaving]
-            moved = np.flatnonzero(np.abs(direction) > 1e-13)
-            inverse[moved] -= np.outer(direction[moved], row)
-            uses = np.maximum(uses - step * direction, 0)
-            basis[leaving], inverse[leaving], uses[leaving] = entering, row, step
+            row = basis.enter(offers[worth.argmax()])
             worth -= (worth.max() - 1) * np.einsum("ij,j", offers, row)
-        if uses.sum() <= bound * (1 + GAP) + 0.5:
-            return basis, uses
+        if basis.uses.sum() <= bound * (1 + GAP) + 0.5:
+            return basis.patterns, basis.uses
 
 
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -88,21 +78,38 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return patterns
 
 
-def _greedy_basis(
-    sizes: np.ndarray, demands: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A first solution. Each of its patterns uses up one size, which makes them independent."""
-    # Slightly uneven demands keep the pivots from cycling.
-    left = demands + np.random.default_rng(0).uniform(1e-5, 1e-4, len(sizes))
-    is_open, basis, uses = np.ones(len(sizes), bool), [], []
-    while is_open.any():
-        pattern = _largest_first(sizes, np.maximum(left.astype(np.int64), 1) * is_open, capacity)
+class _Basis:
+    """One pattern per size, their uses, and the inverse of their matrix. Pieces start out alone."""
+
+    def __init__(self, demands: np.ndarray):
+        self.patterns, self.inverse = np.eye(len(demands), dtype=np.int64), np.eye(len(demands))
+        # Slightly uneven demands keep the pivots from cycling.
+        self.uses = demands + np.random.default_rng(0).uniform(1e-5, 1e-4, len(demands))
+
+    def enter(self, pattern: np.ndarray) -> np.ndarray:
+        """Use a pattern until another falls out of use, and return its new row of the inverse."""
+        held = np.flatnonzero(pattern)
+        direction = np.einsum("ij,j", self.inverse[:, held], pattern[held])
+        falling = np.flatnonzero(direction > 1e-6)
+        leaving = falling[np.argmin(self.uses[falling] / direction[falling])]
+        row, step = (part[leaving] / direction[leaving] for part in (self.inverse, self.uses))
+        moved = np.flatnonzero(np.abs(direction) > 1e-13)
+        self.inverse[moved] -= np.outer(direction[moved], row)
+        self.uses = np.maximum(self.uses - step * direction, 0)
+        self.patterns[leaving], self.inverse[leaving], self.uses[leaving] = pattern, row, step
+        return row
+
+
+def _greedy_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> _Basis:
+    """A good start: patterns filled largest first from the pieces that are still alone."""
+    basis, is_alone = _Basis(demands), np.ones(len(sizes), bool)
+    while is_alone.any():
+        left = np.maximum(basis.uses.astype(np.int64), 1) * is_alone
+        pattern = _largest_first(sizes, left, capacity)
         held = np.flatnonzero(pattern)
-        scarcest = held[np.argmin(left[held] / pattern[held])]
-        basis.append(pattern)
-        uses.append(left[scarcest] / pattern[scarcest])
-        left, is_open[scarcest] = np.maximum(left - uses[-1] * pattern, 0), False
-    return np.array(basis), np.array(uses)
+        is_alone[held[np.argmin(basis.uses[held] / pattern[held])]] = False
+        basis.enter(pattern)
+    return basis
 
 
 def _largest_first(sizes: np.ndarray, left: np.ndarray, capacity: int) -> np.ndarray:
