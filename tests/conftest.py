@@ -16,6 +16,13 @@ DATA_SETS = os.environ.get("TEST_DATA_SETS", "awkward,sf0.001").split(",")
 TASK_ATTEMPTS = 2
 
 
+def given_tables(name: str) -> str:
+    """A folder of input tables in TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
@@ -44,7 +51,7 @@ def data_dir(request, awkward_dir, tmp_path_factory):
         return awkward_dir
     if request.param == "empty":
         return write_tables(tmp_path_factory.mktemp("empty"), {})
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return given_tables(request.param)
 
 
 @pytest.fixture(scope="session")
