@@ -42,6 +42,7 @@ _IDENTIFIER_STYLES = (
     "concat_ws('-', words, date_add(DATE '2000-01-01', int(n % 10000)))",
     "concat_ws('/', words, n % 100000)",
     "string(n)",
+    f"repeat(substr('{ALPHABET}', int(n div 100 % {len(ALPHABET)}) + 1, 1), 8)",
 )
 _RANDOM_STYLES = (
     "hex(noise)",
