@@ -2,7 +2,8 @@
 
 The model is a folder of tries, each with the contexts that hash to it. No task holds more than one
 of them: trigrams travel to their shard, counted for training and in text order for scoring, packed
-as one row per block of texts and shard. Nothing is pruned.
+as one row per block of texts and shard. The partial scores travel back to their block in the same
+way. Nothing is pruned.
 
 A word that would fill over a quarter of a shard has its contexts dealt to several shards by the
 word before it. Its bigram order is then conditioned on that class of earlier words as well, which
@@ -17,6 +18,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +43,8 @@ BLOCK_TRIGRAMS = 2**19
 
 _PARCEL = "shard bigint, n_trigrams bigint, earlier binary, last binary, word binary"
 _SHARDS = "shard bigint, path string, n_trigrams bigint, n_bytes bigint"
-_SUMS = {"n_tokens": "bigint", "n_known": "bigint", "unigram_score": "double", "score": "double"}
+_SUMS = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
+_FIGURES = ("n_tokens", "n_known", "unigram_score", "score")
 
 
 def train_language_model(
@@ -74,7 +77,7 @@ def train_language_model(
 
     def build_tries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(shared.value)
-        for shard, parcels in _by_shard(batches):
+        for shard, parcels in _grouped(batches, "shard"):
             trigrams, counts = _merge_counts(parcels, vocabulary.n_common, 2 * shard_tokens)
             trie = Trie.encode(trigrams, counts, vocabulary.unigrams(), discounts)
             path = new_file_path(f"{folder}/tries", ".trie")
@@ -108,22 +111,31 @@ class LanguageModel:
         shared = documents.sparkSession.sparkContext.broadcast(self._summary)
 
         def send_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(_Router(shared.value).text_parcels, text_blocks(batches, BLOCK_BYTES))
+            router, task = _Router(shared.value), TaskContext.get().partitionId()
+            for number, block in enumerate(text_blocks(batches, BLOCK_BYTES), task << 32):
+                parcels = router.text_parcels(block)
+                yield parcels.append_column("sender", pa.repeat(number, len(parcels)))
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary = Vocabulary(shared.value)
             unigrams = vocabulary.unigrams()
-            for block in (block for _, parcels in _by_shard(batches) for block in parcels):
-                yield _partial_scores(block, vocabulary, unigrams)
+            for _, parcels in _grouped(batches, "shard"):
+                yield from (_replies(block, vocabulary, unigrams) for block in parcels)
 
-        schema = f"{_PARCEL}, doc_ids array<bigint>, lengths binary"
+        schema = f"{_PARCEL}, doc_ids array<bigint>, lengths binary, sender bigint"
         parcels = ids_and_texts(documents).mapInArrow(send_texts, schema)
         parcels = Lookup(self.shards.select("shard", "path"), ["shard"]).join_to(parcels)
         # Tries are only read here, so several tasks may serve a shard that is asked much.
-        gathered = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
-        schema = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
-        partial = gathered.mapInArrow(look_up, f"doc_id bigint, {schema}")
-        return partial.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
+        return (
+            parcels.hint("rebalance", "shard")
+            .sortWithinPartitions("shard")
+            .mapInArrow(look_up, f"sender bigint, n_trigrams bigint, sums array<struct<{_SUMS}>>")
+            .repartition("sender")
+            .sortWithinPartitions("sender")
+            .mapInArrow(_add_replies, _SUMS)
+            .groupBy("doc_id")
+            .agg(*(F.sum(name).alias(name) for name in _FIGURES))
+        )
 
 
 class _Router:
@@ -175,15 +187,15 @@ def _mix(symbols: np.ndarray) -> np.ndarray:
     return (symbols.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 33).astype(np.uint32)
 
 
-def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """Each shard of sorted parcels, with its parcels in blocks of bounded size."""
+def _grouped(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator]]:
+    """Each value of the key that parcels are sorted by, with its parcels in bounded blocks."""
     runs = (
         batch.slice(start, length)
         for batch in batches
-        for start, length in zip(*runs_of(batch["shard"].to_numpy()))
+        for start, length in zip(*runs_of(batch[key].to_numpy()))
     )
-    for shard, own in groupby(runs, lambda run: run["shard"][0].as_py()):
-        yield shard, blocks(own, lambda run: run["n_trigrams"].to_numpy(), BLOCK_TRIGRAMS)
+    for value, own in groupby(runs, lambda run: run[key][0].as_py()):
+        yield value, blocks(own, lambda run: run["n_trigrams"].to_numpy(), BLOCK_TRIGRAMS)
 
 
 def _merge_counts(parcels, n_common: int, limit: int) -> tuple[Trigrams, np.ndarray]:
@@ -205,7 +217,7 @@ def _merge_counts(parcels, n_common: int, limit: int) -> tuple[Trigrams, np.ndar
     return Trigrams(*symbols), counts
 
 
-def _partial_scores(
+def _replies(
     parcels: pa.RecordBatch, vocabulary: Vocabulary, unigrams: np.ndarray
 ) -> pa.RecordBatch:
     """Sum, per document, what one shard knows about its trigrams.
@@ -227,4 +239,15 @@ def _partial_scores(
     lengths = from_varints(parcels["lengths"])
     starts = offsets_of(lengths)[:-1]
     sums = [np.add.reduceat(terms, starts) for terms in (np.sign(counts), baseline, scores)]
-    return pa.record_batch([parcels["doc_ids"].flatten(), lengths, *sums], ["doc_id", *_SUMS])
+    doc_ids = parcels["doc_ids"]
+    sums = pa.StructArray.from_arrays([doc_ids.flatten(), lengths, *sums], ["doc_id", *_FIGURES])
+    sums = pa.ListArray.from_arrays(offsets_of(doc_ids.value_lengths().to_numpy()), sums)
+    return parcels.select(["sender", "n_trigrams"]).append_column("sums", sums)
+
+
+def _add_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what all the shards replied to each block of texts."""
+    for _, replies in _grouped(batches, "sender"):
+        sums = pa.Table.from_struct_array(pa.chunked_array(r["sums"].flatten() for r in replies))
+        totals = sums.group_by("doc_id", use_threads=False).aggregate([(f, "sum") for f in _FIGURES])
+        yield from totals.rename_columns(sums.column_names).to_batches()
