@@ -21,9 +21,12 @@ BLOCK_BYTES = 12 * 2**20
 REMEMBERED_WORDS = 1_500_000
 
 # The tokenizer needs about a hundred times the memory of the text that it is given.
-_CALL_BYTES = 2**16
+_CALL_BYTES = 2**13
 
-_PROBE = "  It's 2024,\tisn't\n\nit?\r\n\x0bCafé ́x\x0c(ΣΑΣ) 's  end. "
+# A word of one token, by which the ids of many words that were encoded as one text are told apart.
+_SEPARATOR = "^"
+
+_PROBE = "  It's 2024,\tisn't\n\nit?\r\n\x0bCafé ́x\x0c(ΣΑΣ) 's ^ ! end. "
 
 
 class Encoder:
@@ -36,35 +39,42 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
-        probe = pa.array([_PROBE])
-        whole, _ = from_binary(self._encode_each(probe), TOKEN_ID)
-        self.works_by_word = np.array_equal(whole, self._encode_by_word(probe)[0])
+        self._separator_ids = self._ids(_SEPARATOR)
+        by_word = chain.from_iterable(map(self._ids, _PROBE.split()))
+        self.works_by_word = self._ids(_PROBE) == list(by_word) and len(self._separator_ids) == 1
 
     def encode(self, texts: pa.StringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the offsets of the texts in them."""
         if self.works_by_word:
             ids, offsets = self._encode_by_word(texts.cast(pa.string()))
         else:
-            ids, offsets = from_binary(self._encode_each(texts), TOKEN_ID)
+            ids, offsets = from_binary(self._encode_each(texts.tolist()), TOKEN_ID)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _encode_by_word(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         words, n_known = pc.ascii_split_whitespace(texts), len(self._words)
         coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(coded.dictionary[n_known:])])
+        new = text_blocks([pa.record_batch({"text": coded.dictionary[n_known:]})], _CALL_BYTES)
+        new_ids = [self._encode_together(block["text"].tolist()) for block in new]
+        word_ids = pa.concat_arrays([self._word_ids, *new_ids])
         ids, word_offsets = from_binary(word_ids.take(coded.indices[n_known:]), TOKEN_ID)
         self._words = coded.dictionary[:REMEMBERED_WORDS]
         self._word_ids = word_ids[:REMEMBERED_WORDS]
         return ids, word_offsets[words.offsets.to_numpy()]
 
-    def _encode_each(self, texts: pa.StringArray) -> pa.BinaryArray:
-        parts = [pa.array([], pa.binary())]
-        for block in text_blocks([pa.record_batch({"text": texts})], _CALL_BYTES):
-            found = self._tokenizer.encode_batch_fast(block[0].tolist(), add_special_tokens=False)
-            ids = [encoding.ids for encoding in found]
-            flat = np.fromiter(chain.from_iterable(ids), TOKEN_ID)
-            parts.append(to_binary(flat, offsets_of(list(map(len, ids)))))
-        return pa.concat_arrays(parts)
+    def _encode_together(self, words: list[str]) -> pa.BinaryArray:
+        ids = np.array(self._ids(f" {_SEPARATOR} ".join(["", *words, ""])), TOKEN_ID)
+        cuts = np.flatnonzero(ids == self._separator_ids[0])
+        if len(cuts) != len(words) + 1:
+            return self._encode_each(words)
+        return to_binary(np.delete(ids, cuts), cuts - np.arange(len(cuts)))
+
+    def _encode_each(self, texts: list[str]) -> pa.BinaryArray:
+        ids = [np.array(self._ids(text), TOKEN_ID) for text in texts]
+        return to_binary(np.concatenate(ids), offsets_of(list(map(len, ids))))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
