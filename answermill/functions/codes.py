@@ -93,6 +93,11 @@ def cell_sql(field: StructField) -> str:
     return f"double(string({name}))" if is_number(field) else f"string({name})"
 
 
+def cell_text_sql(field: StructField) -> str:
+    """SQL for the code text of a column's cells, whatever its type."""
+    return code_text_sql(cell_sql(field)) if is_number(field) else cell_sql(field)
+
+
 def _plain_sql(scientific: str) -> str:
     return _PLAIN.format(
         s=scientific,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,16 @@ def text_array(items: Iterable[str]) -> Column:
     return constant(list(items), "array<string>")
 
 
+def by_pair(
+    values: Mapping[tuple[str, str], object], data_type: str, outer: str, inner: str
+) -> Column:
+    """The value that a mapping has for the texts in two columns, or null."""
+    nested: dict[str, dict] = {}
+    for (first, second), value in values.items():
+        nested.setdefault(first, {})[second] = value
+    return constant(nested, f"map<string, map<string, {data_type}>>")[F.col(outer)][F.col(inner)]
+
+
 def let_sql(name: str, value: str, body: str) -> str:
     """SQL that evaluates `value` once per row, however often `body` uses it under `name`."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -49,6 +49,12 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_prefix(*tables: DataFrame) -> str:
+    """A prefix for helper columns with which no column of the tables begins."""
+    depths = (len(name) - len(name.lstrip("_")) for table in tables for name in table.columns)
+    return "_" * (max(depths, default=0) + 1)
+
+
 def array_sql(items: Iterable[str]) -> str:
     """SQL for an array of the given expressions."""
     return f"array({', '.join(items)})"

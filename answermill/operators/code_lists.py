@@ -22,7 +22,7 @@ from answermill.functions.codes import (
     label_sql,
 )
 from answermill.functions.expressions import constant, let_sql
-from answermill.functions.text import array_sql, fold_name, fold_sql, identifier
+from answermill.functions.text import array_sql, fold_name, fold_sql, identifier, unused_prefix
 from answermill.operators.codebook import VARIABLE, code_entries
 from answermill.operators.skew import Lookup
 from answermill.runtime import small_frame
@@ -119,7 +119,7 @@ class CodeLists:
         for field in (fields[name] for name in coded):
             kind = _cell_type(field)
             if len(self.of(field.name)) > MAX_INLINE_CODES:
-                entry = f"_entry_{len(labels)}"
+                entry = f"{unused_prefix(table)}entry"
                 table = self._join_entries(table, field, entry)
                 labels[field.name] = kind.label(kind.cell(field), entry)
             else:
@@ -141,7 +141,7 @@ class CodeLists:
             rows = [row for row in self.of(field.name) if row[kind.name] is not None]
             slots.append({row[kind.name]: slot for slot, row in enumerate(rows, len(entries))})
             entries += [{"label": row.label, "rival": row.rival} for row in rows]
-        prefix = f"_{kind.name}"
+        prefix = f"{unused_prefix(table)}{kind.name}"
         table = table.withColumns(
             {
                 f"{prefix}_entries": constant(entries, "array<struct<label string, rival string>>"),
@@ -161,12 +161,12 @@ class CodeLists:
 
     def _join_entries(self, table: DataFrame, field: StructField, name: str) -> DataFrame:
         """Add the codebook entry that matches each cell of one column."""
-        kind = _cell_type(field)
+        kind, key = _cell_type(field), f"{name}_key"
         entries = self.entries.where(F.col("variable_name") == fold_name(field.name)).selectExpr(
-            f"{kind.key_of_code('code')} AS _key", f"struct(label, rival) AS {name}"
+            f"{kind.key_of_code('code')} AS {key}", f"struct(label, rival) AS {name}"
         )
-        keyed = table.withColumn("_key", F.expr(kind.key_of_cell(kind.cell(field))))
-        return Lookup(entries.dropna(), ["_key"]).join_to(keyed).drop("_key")
+        keyed = table.withColumn(key, F.expr(kind.key_of_cell(kind.cell(field))))
+        return Lookup(entries.dropna(), [key]).join_to(keyed).drop(key)
 
 
 def read_code_lists(codebook: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, CodeLists]:

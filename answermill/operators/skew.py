@@ -1,82 +1,85 @@
 """Joins and aggregations that stay balanced when one key holds a large share of the rows.
 
-Hot keys are spotted in a sample of the key column. The sample only decides how the work is
-split; every row is joined or aggregated whatever it shows.
+Keys are counted exactly, so a key is also found when it is hot only because its repeats in several
+tables multiply. There is no limit to the number of hot keys.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answermill.functions.text import identifier
+from answermill.functions.text import array_sql, identifier, unused_prefix
 from answermill.runtime import SHUFFLE_PARTITIONS
 from answermill.sources.scratch import checkpoint, measured
 
-SAMPLE_FRACTION = 0.002
+# A key is cut into slices of about this many result rows.
+MIN_SLICE_ROWS = 20_000
 
-# A key that the sample shows less often than this may be there by chance.
-MIN_SIGHTINGS = 5
+# Slices land on tasks by hash. This many per task even them out, and more would only cost copies.
+SLICES_PER_TASK = 32
 
-# A key is hot beyond this share of an average task's rows.
-HOT_SHARE = 0.25
+MAX_BROADCAST_BYTES = 32 * 2**20
 
-# Slices land on tasks by hash, so it takes several small ones per task to even them out.
-SLICES_PER_TASK = 4
-MIN_SLICE_ROWS = 5_000
 
-# The largest keys are salted. Any further one holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+class Lookup:
+    """A table that is stored and measured, to be broadcast only if it is small."""
 
-MAX_BROADCAST_BYTES = 32 * 2**20
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        table, size = measured(table, n_bytes=F.expr("sum(octet_length(to_json(struct(*))))"))
+        stored, self._keys = checkpoint(table), list(keys)
+        self.n_bytes = size.get["n_bytes"] or 0
+        self._is_small = self.n_bytes <= MAX_BROADCAST_BYTES
+        self.rows = F.broadcast(stored) if self._is_small else stored.hint("merge")
 
-_SALT = "_salt"
+    def join_to(self, rows: DataFrame) -> DataFrame:
+        """Add the table's columns to the rows; they are null where nothing matches."""
+        if self._is_small:
+            return rows.join(self.rows, self._keys, "left")
+        return balanced_join([rows, self.rows], self._keys, "left")
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the table has. A small table finds them without a shuffle."""
+        return rows.join(self.rows, self._keys, "semi").select(*map(identifier, rows.columns))
 
-@dataclass(frozen=True)
-class HotKey:
-    """A key, known by its hash, that is too big for one task."""
 
-    fingerprint: int
-    largest_side: int
-    n_slices: int
+class HotKeys:
+    """The keys with too many rows for one task, in the join of some tables or in the only one.
 
+    A hot key is a grid with a dimension per table, as fine as that table's share of the repeats.
+    """
 
-def find_hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKey]:
-    """The keys with too many rows for one task, in the join of the tables or in the only one."""
-    samples = [
-        table.sample(SAMPLE_FRACTION, seed=side).selectExpr(
-            f"{side} AS side", f"{_fingerprint_sql(keys)} AS fingerprint"
+    def __init__(self, tables: Sequence[DataFrame], keys: Sequence[str], prefix: str):
+        self._fingerprint, self.slices = f"{prefix}fingerprint", f"{prefix}slices"
+        # The hash is of the keys' text, so that it is the same for an int and an equal bigint.
+        self._hash = F.xxhash64(*(F.col(identifier(key)).cast("string") for key in keys))
+        tagged = (table.select(self._hash, F.lit(side)) for side, table in enumerate(tables))
+        counts = [f"double(count_if(side = {side}))" for side in range(len(tables))]
+        n_tasks = int(tables[0].sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        n_cells = f"least(n_rows / {MIN_SLICE_ROWS}, {SLICES_PER_TASK * n_tasks})"
+        slices = f"transform(counts, n -> int(ceil(power({n_cells}, ln(n) / ln(n_rows)))))"
+        hot = (
+            reduce(DataFrame.union, tagged)
+            .toDF(self._fingerprint, "side")
+            .groupBy(self._fingerprint)
+            .agg(
+                F.expr(f"{array_sql(counts)} AS counts"), F.expr(f"{' * '.join(counts)} AS n_rows")
+            )
+            .where(F.col("n_rows") > MIN_SLICE_ROWS)
+            .selectExpr(self._fingerprint, f"{slices} AS {self.slices}")
         )
-        for side, table in enumerate(tables)
-    ]
-    sightings = (
-        reduce(DataFrame.union, samples)
-        .groupingSets([["side", "fingerprint"], []], "side", "fingerprint")
-        .count()
-        .where(f"count >= {MIN_SIGHTINGS}")
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS + 1)
-        .collect()
-    )
-    # Repeats multiply across sides. The row without a fingerprint counts the whole sample.
-    largest_side, n_rows = {}, {}
-    for side, fingerprint, count in sightings:
-        largest_side.setdefault(fingerprint, side)
-        n_rows[fingerprint] = n_rows.get(fingerprint, 1) * count / SAMPLE_FRACTION
-    n_tasks = int(tables[0].sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    threshold = max(MIN_SLICE_ROWS, HOT_SHARE * n_rows.pop(None, 0) / n_tasks)
-    most_slices = SLICES_PER_TASK * n_tasks
-    return [
-        HotKey(key, largest_side[key], min(math.ceil(n / MIN_SLICE_ROWS), most_slices))
-        for key, n in n_rows.items()
-        if n > threshold
-    ]
+        self._lookup = Lookup(hot, [self._fingerprint])
+
+    def __bool__(self) -> bool:
+        return self._lookup.n_bytes > 0
+
+    def mark(self, table: DataFrame) -> DataFrame:
+        """Add the column `self.slices`: the grid's size per table, or null for a usual key."""
+        keyed = table.withColumn(self._fingerprint, self._hash)
+        return keyed.join(self._lookup.rows, self._fingerprint, "left").drop(self._fingerprint)
 
 
 def balanced_join(
@@ -84,33 +87,23 @@ def balanced_join(
 ) -> DataFrame:
     """Equi-join tables on shared key columns, salting the keys that are hot.
 
-    Keys may repeat heavily in the first `n_repeating` tables. A hot key's rows are dealt out to
-    several tasks from the table that has most of them, and copied to those tasks from the others.
+    Keys may repeat heavily in the first `n_repeating` tables. Each of those deals a hot key's rows
+    to its own dimension of the key's grid, and every row is copied along the other dimensions.
     """
     if how != "inner" and (how != "left" or n_repeating > 1):
         raise ValueError("only inner joins, and left joins from one repeating table, can be salted")
     if how == "inner":
         tables = [_with_keys(table, keys) for table in tables]
-    hot = [] if tables[0].isStreaming else find_hot_keys(tables[:n_repeating], keys)
-    if hot:
-        tables = [_salted(table, keys, side, hot) for side, table in enumerate(tables)]
-        keys = [*keys, _SALT]
-    return reduce(lambda left, right: left.join(right, list(keys), how), tables).drop(_SALT)
-
-
-class Lookup:
-    """A table to left-join to others: by broadcast if it measures small, and otherwise salted."""
-
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        table, size = measured(table, n_bytes=F.expr("sum(octet_length(to_json(struct(*))))"))
-        self._table, self._keys = checkpoint(table), list(keys)
-        self._is_small = (size.get["n_bytes"] or 0) <= MAX_BROADCAST_BYTES
-
-    def join_to(self, rows: DataFrame) -> DataFrame:
-        """Add the table's columns to the rows; they are null where nothing matches."""
-        if self._is_small:
-            return rows.join(F.broadcast(self._table), self._keys, "left")
-        return balanced_join([rows, self._table.hint("merge")], self._keys, "left")
+    prefix = unused_prefix(*tables)
+    salt = f"{prefix}salt"
+    if not tables[0].isStreaming and (hot := HotKeys(tables[:n_repeating], keys, prefix)):
+        tables = [_salted(table, side, hot, n_repeating, salt) for side, table in enumerate(tables)]
+        keys = [*keys, salt]
+        if n_repeating > 1:
+            # Few rows may make very many here, so their size must not decide the number of tasks.
+            n_tasks = int(tables[0].sparkSession.conf.get(SHUFFLE_PARTITIONS))
+            tables = [table.repartition(n_tasks, *map(identifier, keys)) for table in tables]
+    return reduce(lambda left, right: left.join(right, list(keys), how), tables).drop(salt)
 
 
 def per_key(rows: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -119,11 +112,14 @@ def per_key(rows: DataFrame, key: str, summarise: Callable[[DataFrame], DataFram
     Hot keys are kept out of that shuffle, which would send each of them to a single task. They
     go through the chain on their own, where every step aggregates before it shuffles.
     """
-    hot = find_hot_keys([rows], [key])
+    hot = HotKeys([rows], [key], unused_prefix(rows))
     if not hot:
         return summarise(rows.repartition(key))
-    is_hot = F.expr(_is_among_sql([key], hot))
-    return summarise(rows.where(~is_hot).repartition(key)).union(summarise(rows.where(is_hot)))
+    usual, large = (
+        hot.mark(rows).where(f"{hot.slices} {test}").drop(hot.slices)
+        for test in ("IS NULL", "IS NOT NULL")
+    )
+    return summarise(usual.repartition(key)).union(summarise(large))
 
 
 def summary_to_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -132,9 +128,10 @@ def summary_to_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -
     Adaptive execution only splits a skewed join whose sides both come straight from a shuffle.
     Passing the keys through a condition hides how the summary is partitioned, which ensures that.
     """
-    summary = rows.groupBy(*keys).agg(F.expr("count(*) AS _size"), *aggregates)
-    hidden = {key: F.expr(f"if(_size > 0, {identifier(key)}, NULL)") for key in keys}
-    return summary.withColumns(hidden).drop("_size")
+    size = f"{unused_prefix(rows)}size"
+    summary = rows.groupBy(*keys).agg(F.count("*").alias(size), *aggregates)
+    hidden = {key: F.expr(f"if({size} > 0, {identifier(key)}, NULL)") for key in keys}
+    return summary.withColumns(hidden).drop(size)
 
 
 def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -145,32 +142,22 @@ def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column
     return rows.join(summary_to_join(rows, keys, *aggregates), list(keys))
 
 
-def _fingerprint_sql(keys: Sequence[str]) -> str:
-    """A hash of the keys' text, so that it is the same for an int and an equal bigint."""
-    return f"xxhash64({', '.join(f'string({identifier(key)})' for key in keys)})"
-
-
-def _is_among_sql(keys: Sequence[str], hot: list[HotKey]) -> str:
-    return f"{_fingerprint_sql(keys)} IN ({', '.join(f'{key.fingerprint}L' for key in hot)})"
-
-
-def _n_slices_sql(keys: Sequence[str], hot: list[HotKey]) -> str:
-    if not hot:
-        return "1"
-    slices = ", ".join(f"{key.fingerprint}L, {key.n_slices}" for key in hot)
-    return f"if({_is_among_sql(keys, hot)}, map({slices})[{_fingerprint_sql(keys)}], 1)"
-
-
 def _with_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return table.where(" AND ".join(f"{identifier(key)} IS NOT NULL" for key in keys))
 
 
-def _salted(table: DataFrame, keys: Sequence[str], side: int, hot: list[HotKey]) -> DataFrame:
-    """Give a row one salt if this table deals out its key, and every salt if another does."""
-    dealt = _n_slices_sql(keys, [key for key in hot if key.largest_side == side])
-    copied = _n_slices_sql(keys, [key for key in hot if key.largest_side != side])
-    columns = ", ".join(identifier(name) for name, kind in table.dtypes if "map<" not in kind)
-    # The partition number spreads identical rows. Unlike a random salt, it is the same on a retry.
-    first = f"if({dealt} > 1, pmod(bigint(hash({columns})) + spark_partition_id(), {dealt}), 0)"
-    salts = f"explode(sequence({_SALT}, {_SALT} + {copied} - 1))"
-    return table.withColumn(_SALT, F.expr(first)).withColumn(_SALT, F.expr(salts))
+def _salted(table: DataFrame, side: int, hot: HotKeys, n_sides: int, salt: str) -> DataFrame:
+    """Repeat each row for the cells of its key's grid that lie in its own slice."""
+    sizes = [f"coalesce({hot.slices}[{index}], 1)" for index in range(n_sides)]
+    own = sizes[side] if side < n_sides else "1"
+    stride, outer = (" * ".join(["1", *part]) for part in (sizes[:side], sizes[side + 1 :]))
+    marked = hot.mark(table).withColumn(salt, F.lit(0))
+    if side < n_sides:
+        # Rows take the slices in turn. Sorting them first makes a retried task deal them alike.
+        columns = [identifier(name) for name, kind in table.dtypes if "map<" not in kind]
+        turn = "monotonically_increasing_id() + spark_partition_id()"
+        marked = marked.sortWithinPartitions(F.xxhash64(*columns), *columns)
+        marked = marked.withColumn(salt, F.expr(f"int(({turn}) % {2**33} % {own})"))
+    cell = f"int(n % ({stride}) + ({stride}) * ({salt} + {own} * (n div ({stride}))))"
+    cells = f"explode(transform(sequence(0, {stride} * {outer} - 1), n -> {cell}))"
+    return marked.withColumn(salt, F.expr(cells)).drop(hot.slices)

@@ -15,7 +15,6 @@ N_ROWS = 30_000
 @pytest.fixture(autouse=True)
 def large_cluster(spark, monkeypatch):
     """Make small tables behave like large ones."""
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.05)
     monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 400)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     values = {
@@ -43,6 +42,28 @@ def test_each_table_may_have_a_hot_key_of_its_own(spark):
     assert largest_task_share(balanced) < 0.2 < largest_task_share(plain)
 
 
+def test_repeats_that_multiply_are_split_with_the_usual_settings(spark, monkeypatch):
+    def table(*columns):
+        seqn = "if(id < 250, 0, id) AS seqn"
+        return spark.range(200_000).selectExpr(seqn, *(f"1D AS {c}" for c in columns))
+
+    monkeypatch.undo()
+    traits = table("riagendr", "ridagemn", "ridreth1")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        rows = Cohort(table("urxums", "urxucr"), traits, table("diq010")).rows()
+        assert rows.count() == 250**3 + 199_750
+        assert largest_task_share(rows) < 2 / 8
+
+
+def test_any_number_of_keys_may_be_hot(spark):
+    left = spark.range(1500 * 25).selectExpr("id % 1500 AS k", "id AS _salt")
+    right = left.toDF("k", "_slices")
+    joined = skew.balanced_join([left, right], ["k"], n_repeating=2)
+    checksum = "count(*)", "sum(_salt * _slices)"
+    assert_rows(joined.selectExpr(*checksum), rows_of(left.join(right, "k").selectExpr(*checksum)))
+    assert joined.select("k", F.spark_partition_id()).distinct().count() > 3 * 1500
+
+
 @pytest.mark.parametrize("hot", ["7", "NULL"])
 def test_a_lookup_that_is_too_large_to_broadcast_is_salted(spark, hot):
     rows, table = lopsided(spark, hot), spark.range(500).selectExpr("id AS k", "-id AS found")

@@ -164,3 +164,13 @@ def test_any_codebook_labels_each_cell_on_its_own(spark, entries, rows, n_partit
     label = Codebook([row.asDict() for row in codebook.collect()]).label
     expected = [(key, *(label("T", *cell) for cell in zip("XNS", values))) for key, *values in rows]
     assert_rows(translate(table.repartition(n_partitions), codebook, "T"), expected)
+
+
+@pytest.mark.parametrize("n_codes", [code_lists.MAX_INLINE_CODES, code_lists.MAX_INLINE_CODES + 1])
+def test_columns_may_have_any_name(spark, n_codes):
+    names = ["_KEY", "_ENTRY", "__ENTRY_KEY", "_DOUBLE_SLOTS", "_SALT"]
+    table = small_frame(
+        spark, [(1, 2, *range(5))], ", ".join(f"{n} double" for n in ["SEQN", "Q", *names])
+    )
+    codebook = codebook_of(spark, [("T", "Q", str(n), f"Code {n}") for n in range(n_codes)])
+    assert_rows(translate(table, codebook, "T"), [(1.0, "Code 2", *"01234")])
