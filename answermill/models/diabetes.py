@@ -13,21 +13,22 @@ from pyspark.sql import functions as F
 
 from answermill.functions.codes import code_text
 from answermill.functions.text import array_sql
-from answermill.models.least_squares import INTERCEPT, invert
+from answermill.models.least_squares import INTERCEPT, ConvergenceError, invert
 from answermill.operators.cohort import (
     Cohort,
     count_answers,
     diabetes_status,
     has_clear_answer,
+    join_counted,
     ratio,
 )
 from answermill.operators.reshape import to_cells
-from answermill.operators.skew import balanced_join
-from answermill.runtime import collect_bounded, small_frame, spread
+from answermill.runtime import collect_bounded, small_frame
 from answermill.sources.scratch import ScratchFolder, checkpoint
 
 MAX_NEWTON_STEPS = 60
 NEWTON_TOLERANCE = 1e-8
+MAX_LASSO_STEPS = 500
 
 LOG_ODDS_PREDICTORS = {"gender": "riagendr", "age_months": "ridagemn", "log_ratio": "log_ratio"}
 
@@ -35,17 +36,18 @@ LOG_ODDS_PREDICTORS = {"gender": "riagendr", "age_months": "ridagemn", "log_rati
 def odds_ratios(cohort: Cohort) -> DataFrame:
     """The odds of diabetes given gender, age and the logarithm of a positive ratio."""
     samples = cohort.samples().select("seqn", F.log(ratio()).alias("log_ratio")).dropna()
-    tables = [samples, cohort.people(), count_answers(cohort.clear_answers())]
-    return fit_logistic(balanced_join(tables, ["seqn"], n_repeating=2), LOG_ODDS_PREDICTORS)
+    rows = join_counted([samples, cohort.people(), count_answers(cohort.clear_answers())])
+    outcomes = {name: F.col(name) * F.col("n_rows") for name in ("n_yes", "n_no")}
+    return fit_logistic(rows.withColumns(outcomes), LOG_ODDS_PREDICTORS)
 
 
 def fit_logistic(rows: DataFrame, predictors: dict[str, str]) -> DataFrame:
     """Maximum-likelihood logistic regression on rows that count `n_yes` and `n_no` outcomes.
 
     Returns (term, estimate, std_error, odds_ratio, n_obs), and no rows unless a unique finite
-    optimum exists. Each Newton step is one aggregation. If the outcomes can be separated the
-    steps never shrink, which is how that case is recognised; a solver that watches the
-    likelihood would stop there and report huge coefficients.
+    optimum exists. Each Newton step is one aggregation. A step that makes no outcome less likely
+    proves that they can be separated; a solver that watches the likelihood would stop there and
+    report huge coefficients. Running out of steps without either result is an error.
     """
     spark, terms = rows.sparkSession, [INTERCEPT, *predictors]
     with ScratchFolder(spark, "logistic") as scratch:
@@ -87,10 +89,16 @@ def select_answers(answers: DataFrame, items: Sequence[str], penalty: float) ->
 def _fit_lasso(labelled: DataFrame, indicators: list[Row], penalty: float) -> list[float]:
     """The intercept, and the coefficient of each (variable_name, number) indicator."""
     flags = array_sql(f"double({row.variable_name} <=> {row.number!r}D)" for row in indicators)
-    features = spread(labelled).select("label", array_to_vector(F.expr(flags)).alias("features"))
+    features = labelled.select("label", array_to_vector(F.expr(flags)).alias("features"))
     lasso = LogisticRegression(
-        regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=500, tol=1e-5
+        regParam=penalty,
+        elasticNetParam=1.0,
+        standardization=False,
+        maxIter=MAX_LASSO_STEPS,
+        tol=1e-5,
     ).fit(features)
+    if lasso.summary.totalIterations >= MAX_LASSO_STEPS:
+        raise ConvergenceError(f"the lasso did not settle in {MAX_LASSO_STEPS} steps")
     return [lasso.intercept, *lasso.coefficients.toArray()]
 
 
@@ -99,7 +107,11 @@ def _newton(rows: DataFrame, values: list[str]) -> tuple[np.ndarray, np.ndarray,
     estimates, step = np.zeros((2, len(values)))
     best, scale = -np.inf, None
     for _ in range(MAX_NEWTON_STEPS):
-        n_obs, likelihood, gradient, information = _evaluate(rows, values, estimates + step)
+        n_obs, likelihood, gradient, information, separates = _try_step(
+            rows, values, estimates, step
+        )
+        if separates:
+            return None
         if likelihood < best - 1e-9 * abs(best):
             step = step / 2
             continue
@@ -113,27 +125,34 @@ def _newton(rows: DataFrame, values: list[str]) -> tuple[np.ndarray, np.ndarray,
         step = covariance @ gradient
         if np.abs(step * scale).max() < NEWTON_TOLERANCE:
             return estimates + step, covariance, n_obs
-    return None
+    raise ConvergenceError(f"the logistic fit did not settle in {MAX_NEWTON_STEPS} steps")
 
 
-def _evaluate(
-    rows: DataFrame, values: list[str], estimates: np.ndarray
-) -> tuple[int, float, np.ndarray, np.ndarray]:
-    """The number of outcomes, and the log-likelihood with its gradient and information matrix."""
-    log_odds = " + ".join(f"{b!r}D * {x}" for b, x in zip(estimates.tolist(), values))
+def _try_step(
+    rows: DataFrame, values: list[str], estimates: np.ndarray, step: np.ndarray
+) -> tuple[int, float, np.ndarray, np.ndarray, bool]:
+    """The number of outcomes; after the step, the log-likelihood with its gradient and information
+    matrix; and whether the step favours some outcome and harms none."""
+    log_odds, shift = (
+        " + ".join(f"{b!r}D * {x}" for b, x in zip(weights.tolist(), values))
+        for weights in (estimates + step, step)
+    )
+    least_gain = "least(min(if(n_yes > 0, shift, NULL)), min(if(n_no > 0, -shift, NULL)))"
     pairs = list(combinations_with_replacement(values, 2))
     log_likelihood = "n_yes * least(z, 0) - n_no * greatest(z, 0) - n * log1p(exp(-abs(z)))"
-    n_obs, likelihood, gradient, upper = (
-        rows.selectExpr("*", f"{log_odds} AS z")
+    n_obs, likelihood, gradient, upper, separates = (
+        rows.selectExpr("*", f"{log_odds} AS z", f"{shift} AS shift")
         .selectExpr("*", "1 / (1 + exp(-z)) AS p", "1 / (1 + exp(z)) AS q", "n_yes + n_no AS n")
         .selectExpr(
             "sum(n)",
             f"zeroifnull(sum({log_likelihood}))",
             array_sql(f"sum((n_yes * q - n_no * p) * {x})" for x in values),
             array_sql(f"sum(n * p * q * {x} * {y})" for x, y in pairs),
+            f"{least_gain} > -{NEWTON_TOLERANCE} * max(abs(shift))",
         )
         .first()
     )
     information = np.zeros((len(values), len(values)))
     information[np.triu_indices(len(values))] = np.array(upper, float)
-    return n_obs, likelihood, np.array(gradient, float), information + np.triu(information, 1).T
+    information += np.triu(information, 1).T
+    return n_obs, likelihood, np.array(gradient, float), information, bool(separates)

@@ -4,6 +4,12 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from answermill.runtime import ship_with_tasks
+
 # Beyond this, Student's t is within 1e-7 of the normal distribution.
 NORMAL_DEGREES = 10_000_000
 
@@ -16,6 +22,16 @@ def two_sided_p_value(t_value: float, degrees: float) -> float:
     return _beta_share(degrees / (degrees + square), square / (degrees + square), degrees / 2, 0.5)
 
 
+def p_values(t_values: Column, degrees: float) -> Column:
+    """`two_sided_p_value` for a column with a row per term of a model."""
+
+    @F.arrow_udf("double")
+    def probabilities(values: pa.Array) -> pa.Array:
+        return pa.array([two_sided_p_value(t, degrees) for t in values.to_pylist()], pa.float64())
+
+    return probabilities(t_values)
+
+
 def _beta_share(x: float, rest: float, a: float, b: float) -> float:
     """The regularised incomplete beta function at x = 1 - rest (DLMF 8.17.22)."""
     if x == 0 or rest == 0:
@@ -29,3 +45,6 @@ def _beta_share(x: float, rest: float, a: float, b: float) -> float:
         fraction = 1 + odd / (1 + even / fraction)
     log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
     return math.exp(a * math.log(x) + b * math.log(rest) - log_beta) / (a * fraction)
+
+
+ship_with_tasks(__name__)

@@ -8,9 +8,11 @@ from pyspark.ml.feature import RFormula
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from answermill.models.least_squares import INTERCEPT
+from answermill.models.least_squares import INTERCEPT, ConvergenceError
 from answermill.runtime import small_frame
 
+MAX_STEPS = 100
+
 COEFFICIENT_SCHEMA = (
     "term string, estimate double, std_error double, t_value double, p_value double"
 )
@@ -56,8 +58,10 @@ def fit_glm(
     complete = rows.dropna()
     encoder = RFormula(formula=formula, stringIndexerOrderType="alphabetDesc").fit(complete)
     encoded = encoder.transform(complete)
-    estimator = GeneralizedLinearRegression(family=family, maxIter=100)
+    estimator = GeneralizedLinearRegression(family=family, maxIter=MAX_STEPS)
     model = (estimator.setLink(link) if link else estimator).fit(encoded)
+    if model.summary.numIterations >= MAX_STEPS:
+        raise ConvergenceError(f"the {family} model did not settle in {MAX_STEPS} steps")
     kinds = encoded.schema["features"].metadata["ml_attr"]["attrs"].values()
     names = {attribute["idx"]: attribute["name"] for kind in kinds for attribute in kind}
     return GlmFit(rows.sparkSession, model, [names[index] for index in sorted(names)])

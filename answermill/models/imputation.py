@@ -1,35 +1,37 @@
 """Multiple imputation of missing ages and laboratory values, pooled by Rubin's rules.
 
-Age, log albumin and log creatinine are taken as jointly normal given gender, ethnicity and
-diabetes status. That model depends on the rows only through cross-products per pattern of missing
-values, so one Spark pass is enough to fit it by expectation-maximisation. Each imputation fits
-it to its own bootstrap weighting of the respondents, which carries the model's uncertainty into
-the draws (Honaker and King, 2010). A second pass draws the values and sums up all regressions.
+Age, log albumin and log creatinine are taken as jointly normal given gender, diabetes status and
+their own means in the ethnic group, so the model has the same size however many groups there are.
+It depends on the rows only through cross-products per pattern of missing values, so one Spark pass
+is enough to fit it by expectation-maximisation. Each imputation fits it to its own bootstrap
+weighting of the respondents, which carries the model's uncertainty into the draws (Honaker and
+King, 2010). A second pass draws the values and sums up all regressions.
 
 Random numbers are hashes of the respondent key, so reruns and retried tasks give the same draws.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answermill.models.least_squares import (
-    MAX_LEVELS,
-    Response,
-    fit_groups,
-    product_name,
-    with_level_indicators,
-)
+from answermill.functions.text import array_sql
+from answermill.models.least_squares import Response, fit_groups
 from answermill.models.normal_model import NormalModel
 from answermill.models.ratio import RATIO_DESIGN
-from answermill.operators.cohort import LAB_VALUES, TRAITS, Cohort, diabetes_status, ratio
-from answermill.operators.skew import Lookup, balanced_join
+from answermill.operators.cohort import (
+    LAB_VALUES,
+    TRAITS,
+    Cohort,
+    diabetes_status,
+    join_counted,
+    ratio,
+)
+from answermill.operators.skew import Lookup
 from answermill.runtime import collect_bounded, small_frame
 from answermill.sources.scratch import checkpoint, measured
 
@@ -41,37 +43,41 @@ _SCALES = {
 }
 _MEASURES = [to_normal.format(column) for column, (to_normal, _) in _SCALES.items()]
 
-# The model's columns, apart from the indicators of ethnicity, and which of them are imputed.
-_KNOWN = ["1D", "riagendr", "diabetes_status"]
+# The model's columns, and which of them are imputed.
+_GROUP_EFFECTS = [f"group_{column}" for column in _SCALES]
+_KNOWN = ["1D", "riagendr", "diabetes_status", *_GROUP_EFFECTS]
 _VALUES = [*_KNOWN, *(f"zeroifnull({measure})" for measure in _MEASURES)]
 _IMPUTED = np.arange(len(_KNOWN), len(_VALUES))
 
-_KEYS = ["imputation", "pattern", "ridreth1"]
-_RECIPE_SCHEMA = "imputation int, pattern int, ridreth1 double, recipe array<array<double>>"
+_KEYS = ["imputation", "pattern"]
+_RECIPE_SCHEMA = "imputation int, pattern int, recipe array<array<double>>"
 
 
 def incomplete_cohort(cohort: Cohort) -> DataFrame:
-    """The cohort's rows, and those that it loses for lack of an age or a laboratory value."""
+    """The cohort's rows, and those that lack an age or a laboratory value, with their `n_rows`."""
     tables = [
         cohort.lab.select("seqn", *LAB_VALUES),
         cohort.demographics.select("seqn", *TRAITS).dropna(subset=["riagendr", "ridreth1"]),
         cohort.clear_answers().select("seqn", diabetes_status().alias("diabetes_status")),
     ]
-    return balanced_join(tables, ["seqn"], n_repeating=3)
+    return join_counted(tables)
 
 
 def impute(rows: DataFrame, n_imputations: int, seed: int = 0) -> DataFrame:
     """Repeat each row once per `imputation`, with its missing values drawn afresh each time.
 
-    Observed values never change, and draws are kept within the observed range.
+    Observed values never change, and draws are kept within the observed range. A row may stand for
+    `n_rows` equal ones.
     """
     pattern = " + ".join(f"{2**i} * int({m} IS NULL)" for i, m in enumerate(_MEASURES))
+    n_rows = F.col("n_rows") if "n_rows" in rows.columns else F.lit(1)
     rows, observation = measured(
-        rows.withColumn("pattern", F.expr(pattern)),
+        rows.withColumns({"pattern": F.expr(pattern), "n_rows": n_rows}),
         **{c: F.expr(f"array(min({m}), max({m}))") for c, m in zip(_SCALES, _MEASURES)},
     )
-    copies = checkpoint(rows).selectExpr("*", f"explode(sequence(1, {n_imputations})) imputation")
-    recipes = _recipes(_bootstrap_products(copies, n_imputations, seed))
+    rows = _with_group_effects(checkpoint(rows), observation.get)
+    copies = rows.selectExpr("*", f"explode(sequence(1, {n_imputations})) AS imputation")
+    recipes = _recipes(_bootstrap_products(copies, seed))
     drawn = {
         column: F.expr(f"coalesce({column}, {_draw_sql(column, low, high)})")
         for column, (low, high) in observation.get.items()
@@ -83,7 +89,7 @@ def impute(rows: DataFrame, n_imputations: int, seed: int = 0) -> DataFrame:
         .join_to(copies)
         .withColumns(noise)
         .withColumns(drawn)
-        .drop("pattern", "recipe", *noise)
+        .drop("pattern", "recipe", *noise, *_GROUP_EFFECTS)
     )
 
 
@@ -94,7 +100,7 @@ def pooled_regression(imputed: DataFrame) -> DataFrame:
     `degrees_of_freedom` has the small-sample correction of Barnard and Rubin (1999).
     """
     rows = imputed.withColumn("ratio", ratio()).dropna(subset=["ratio", "ridagemn"])
-    moments = RATIO_DESIGN.moments(rows, Response.single("ratio"), ["imputation"])
+    moments = RATIO_DESIGN.moments(rows, Response.single("ratio", "n_rows"), ["imputation"])
     return (
         fit_groups(RATIO_DESIGN, moments, ["imputation"])
         .withColumn("df", F.expr("n_obs - count(*) OVER (PARTITION BY imputation)"))
@@ -140,38 +146,39 @@ def _draw_sql(column: str, low: float, high: float) -> str:
     return from_normal.format(f"greatest({low!r}D, least({high!r}D, {draw}))")
 
 
-def _bootstrap_products(copies: DataFrame, n_imputations: int, seed: int) -> pd.DataFrame:
-    """Cross-products per imputation, pattern and level, under that imputation's random weights."""
+def _with_group_effects(rows: DataFrame, spans: dict[str, list]) -> DataFrame:
+    """Add the mean of each measure in the row's ethnic group, as a share of its observed span."""
+    effects = []
+    for name, measure, (low, high) in zip(_GROUP_EFFECTS, _MEASURES, map(spans.get, _SCALES)):
+        mean = f"sum(n_rows * {measure}) / sum(nvl2({measure}, n_rows, NULL))"
+        share = "NULL" if low == high else f"({mean} - {low!r}D) / {high - low!r}D"
+        effects.append(F.expr(f"coalesce({share} - 0.5D, 0D) AS {name}"))
+    return Lookup(rows.groupBy("ridreth1").agg(*effects), ["ridreth1"]).join_to(rows)
+
+
+def _bootstrap_products(copies: DataFrame, seed: int) -> dict[int, dict[int, np.ndarray]]:
+    """Cross-products by imputation and pattern, under that imputation's random weights."""
     weighted = copies.selectExpr(
         *_KEYS,
-        f"-ln({_uniform_sql(seed, 'weight')}) AS weight",
+        f"-n_rows * ln({_uniform_sql(seed, 'weight')}) AS weight",
         *(f"{value} AS v{i}" for i, value in enumerate(_VALUES)),
     )
-    moments = weighted.groupBy(*_KEYS).agg(
-        *(
-            F.expr(f"sum(weight * v{i} * v{j}) AS {product_name(i, j)}")
-            for i, j in combinations_with_replacement(range(len(_VALUES)), 2)
-        )
+    places = range(len(_VALUES))
+    matrix = array_sql(
+        array_sql(f"sum(weight * v{min(i, j)} * v{max(i, j)})" for j in places) for i in places
     )
-    limit = n_imputations * 2 ** len(_MEASURES) * MAX_LEVELS
-    return pd.DataFrame(collect_bounded(moments, "level sums", limit), columns=moments.columns)
-
-
-def _recipes(sums: pd.DataFrame) -> Iterator[tuple]:
-    """Per imputation, pattern and level: each measure as a sum over a row's values and noise."""
-    levels, size = sorted(set(sums["ridreth1"])), len(_VALUES)
-    for imputation, own in sums.set_index("ridreth1").groupby("imputation"):
-        products = {
-            pattern: with_level_indicators(rows.reindex(levels, fill_value=0), size)
-            for pattern, rows in own.groupby("pattern")
-        }
-        model = NormalModel.fit(products, _IMPUTED)
-        for pattern in products:
+    products = defaultdict(dict)
+    for row in collect_bounded(weighted.groupBy(*_KEYS).agg(F.expr(matrix)), "patterns"):
+        products[row.imputation][row.pattern] = np.array(row[-1])
+    return products
+
+
+def _recipes(products: dict[int, dict[int, np.ndarray]]) -> Iterator[tuple]:
+    """Per imputation and pattern: each measure as a sum over a row's values and noise."""
+    for imputation, by_pattern in products.items():
+        model = NormalModel.fit(by_pattern, _IMPUTED)
+        for pattern in by_pattern:
             means, covariance = model.conditional(pattern)
             variances, axes = np.linalg.eigh(covariance)
             noise = axes * np.sqrt(variances.clip(0)) @ axes.T
-            for index, level in enumerate(levels):
-                recipe = np.hstack([means[:, :size], noise])
-                if index:
-                    recipe[:, 0] += means[:, size + index - 1]
-                yield imputation, pattern, level, recipe.tolist()
+            yield imputation, pattern, np.hstack([means, noise]).tolist()

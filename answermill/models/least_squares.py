@@ -1,33 +1,46 @@
 """Linear regression on numeric predictors and one categorical factor, in a single pass.
 
-Spark sums the cross-products of the predictors and the response per level of the factor. Those
-sums determine the fit, add up across any split of the rows, and need no prior pass to find the
-levels. So one aggregation can fit a model, or a model for each of thousands of groups.
+Spark sums the cross-products of the predictors and the response per level of the factor. Centring
+them within each level eliminates the factor's indicators, and leaves a system only as large as the
+predictors are many. The levels' effects follow from its solution and stay in Spark, so a factor may
+have any number of levels, and one aggregation can fit a model for each of thousands of groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
+from answermill.functions.codes import code_text_sql
 from answermill.functions.expressions import constant
+from answermill.functions.text import array_sql
+from answermill.operators.skew import Lookup
 from answermill.runtime import collect_bounded, ship_with_tasks
+from answermill.sources.scratch import checkpoint
 
-MAX_LEVELS = 1_000
-
-# A system whose least eigenvalue, at unit diagonal, is below this has no unique solution.
+# A system whose least eigenvalue, at unit column length, is below this has no unique solution.
 SINGULAR = 1e-12
 
 INTERCEPT = "intercept"
 MODEL_SCHEMA = "term string, input_column string, level double, estimate double"
-GROUP_FIT_SCHEMA = "term string, n_obs bigint, estimate double, std_error double"
+
+# `base` is the least level. `inverse` is that of the predictors' scatter within levels.
+_SOLUTION = """
+    n_obs bigint, n_terms bigint, null_deviance double, residual_deviance double,
+    base_level double, base_weight double, base_means array<double>,
+    slopes array<double>, inverse array<array<double>>"""
+
+
+class ConvergenceError(RuntimeError):
+    """An iterative fit used up its steps without settling."""
 
 
 @dataclass(frozen=True)
@@ -40,9 +53,9 @@ class Response:
     weight: str = "1D"
 
     @classmethod
-    def single(cls, column: str) -> Response:
-        """One observation per row."""
-        return cls("1", column, f"{column} * {column}")
+    def single(cls, column: str, copies: str = "1") -> Response:
+        """One observation per row, or several equal ones."""
+        return cls(copies, f"{copies} * {column}", f"{copies} * {column} * {column}")
 
 
 @dataclass(frozen=True)
@@ -86,81 +99,69 @@ class Design:
 
 @dataclass(frozen=True)
 class LinearFit:
-    """A unique fit. Coefficients are ordered: intercept, predictors, all levels but the least."""
+    """A unique fit. `levels` has each level's moments, and the shared solution as `fit`."""
 
     design: Design
-    levels: list[float]
-    estimates: np.ndarray
-    inverse: np.ndarray
+    levels: DataFrame
     n_obs: int
+    n_terms: int
     null_deviance: float
     residual_deviance: float
 
-    @property
-    def terms(self) -> list[str]:
-        """The name of each coefficient."""
-        return [INTERCEPT, *self.design.predictors, *map(self._level_term, self.levels[1:])]
-
     @property
     def df_residual(self) -> int:
         """Observations minus coefficients."""
-        return self.n_obs - len(self.estimates)
+        return self.n_obs - self.n_terms
 
-    @property
-    def std_errors(self) -> np.ndarray:
-        """Classical standard errors. They need a residual degree of freedom."""
-        return np.sqrt(np.diag(self.inverse) * self.residual_deviance / self.df_residual)
-
-    def model_rows(self) -> list[tuple]:
-        """The fit in `MODEL_SCHEMA`, baseline level included: all that `prediction` needs."""
-        design, estimates = self.design, self.estimates.tolist()
-        columns = {INTERCEPT: None, **design.predictors}
-        effects = zip(self.levels, [0.0, *estimates[len(columns) :]])
-        return [(term, columns[term], None, value) for term, value in zip(columns, estimates)] + [
-            (self._level_term(level), design.factor, level, effect) for level, effect in effects
-        ]
+    def terms(self) -> DataFrame:
+        """The intercept, the predictors and all levels but the least: see `_terms`."""
+        return _terms(self.design, self.levels).where("NOT is_base")
 
-    def _level_term(self, level: float) -> str:
-        return f"{self.design.factor_term}_{np.format_float_positional(level + 0.0, trim='-')}"
+    def model_table(self) -> DataFrame:
+        """The fit in `MODEL_SCHEMA`, least level included: all that `predict` needs."""
+        return _terms(self.design, self.levels).select(*StructType.fromDDL(MODEL_SCHEMA).names)
 
 
 def fit(design: Design, moments: DataFrame) -> LinearFit | None:
     """Fit one model from its per-level moments. None if the fit is not unique."""
-    rows = collect_bounded(moments, f"levels of {design.factor}", MAX_LEVELS)
-    return _solve(design, pd.DataFrame(rows, columns=moments.columns)) if rows else None
+    moments = checkpoint(moments)
+    solution = _solve(_eliminate_levels(design, moments).first().asDict(recursive=True))
+    if solution is None:
+        return None
+    figures = (
+        solution[name] for name in ("n_obs", "n_terms", "null_deviance", "residual_deviance")
+    )
+    return LinearFit(design, moments.withColumn("fit", constant(solution, _SOLUTION)), *figures)
 
 
 def fit_groups(design: Design, moments: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Fit a model per group, on the executors, and return its terms in `GROUP_FIT_SCHEMA`.
+    """(term, n_obs, estimate, std_error) of a model per group, solved on the executors.
 
     A group whose fit is not unique or has no degree of freedom left gives no rows.
     """
+    solution_type = StructType.fromDDL(_SOLUTION)
+    arrow_type = to_arrow_type(solution_type)
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            solutions = pa.array([_solve(system) for system in batch.to_pylist()], arrow_type)
+            yield batch.select(list(by)).append_column("fit", solutions)
+
+    moments = checkpoint(moments)
+    schema = StructType([*moments.select(*by).schema, StructField("fit", solution_type)])
+    solved = _eliminate_levels(design, moments, by).mapInArrow(solve, schema)
+    levels = moments.join(solved.where("fit.n_obs > fit.n_terms"), list(by))
+    terms = _terms(design, levels, by).where("NOT is_base")
+    return terms.select(*by, "term", "n_obs", "estimate", "std_error")
 
-    def fit_group(key: tuple, levels: pd.DataFrame) -> pd.DataFrame:
-        if len(levels) > MAX_LEVELS:
-            raise ValueError(f"more than {MAX_LEVELS:,} levels of {design.factor}")
-        model = _solve(design, levels)
-        if model is None or model.df_residual < 1:
-            return pd.DataFrame()
-        terms = zip(model.terms, model.estimates, model.std_errors)
-        return pd.DataFrame([(*key, term, model.n_obs, *figures) for term, *figures in terms])
-
-    schema = StructType([*moments.select(*by).schema, *StructType.fromDDL(GROUP_FIT_SCHEMA)])
-    return moments.groupBy(*by).applyInPandas(fit_group, schema)
-
-
-def prediction(model_rows: Iterable[Sequence]) -> Column:
-    """A model's value for a row. It is null for a level that the fit never saw, or no model."""
-    value, effects, factor = F.lit(0.0), {}, None
-    for _, column, level, estimate in model_rows:
-        if level is not None:
-            effects[level], factor = estimate, column
-        else:
-            value += estimate * F.col(column) if column else estimate
-    if not effects:
-        return F.lit(None).cast("double")
-    levels, values = (constant(list(part), "array<double>") for part in zip(*effects.items()))
-    return value + F.map_from_arrays(levels, values)[F.col(factor)]
+
+def predict(rows: DataFrame, model: DataFrame, factor: str, name: str) -> DataFrame:
+    """Add a `model_table`'s value for each row: null for a level that it never saw, or no model."""
+    value = F.col(name)
+    for term in collect_bounded(model.where("level IS NULL"), "predictors"):
+        value += term.estimate * (F.col(term.input_column) if term.input_column else 1)
+    effects = model.where("level IS NOT NULL").select("level", "estimate").toDF(factor, name)
+    return Lookup(effects, [factor]).join_to(rows).select(*rows.columns, value.alias(name))
 
 
 def product_name(i: int, j: int) -> str:
@@ -173,20 +174,23 @@ def product_names(size: int) -> list[str]:
     return [product_name(i, j) for i, j in combinations_with_replacement(range(size), 2)]
 
 
-def with_level_indicators(levels: pd.DataFrame, size: int) -> np.ndarray:
-    """The whole cross-product matrix: the variables, then an indicator per level but the first.
+def mean_sql(i: int) -> str:
+    """SQL for the mean of a variable, by its position, from a level's moments."""
+    return f"({product_name(0, i)} / {product_name(0, 0)})"
 
-    `levels` has one row of summed products per level. Variable 0 must be the constant 1.
-    """
-    names = [product_name(i, j) for i in range(size) for j in range(size)]
-    sums = levels[names].to_numpy(float).reshape(-1, size, size)
-    totals = sums[1:, 0, :]
-    return np.block([[sums.sum(axis=0), totals.T], [totals, np.diag(totals[:, 0])]])
+
+def dot_sql(left: str, right: str) -> str:
+    """SQL for the inner product of two arrays."""
+    products = f"zip_with({left}, {right}, (a, b) -> a * b)"
+    return f"aggregate({products}, 0D, (total, product) -> total + product)"
 
 
-def invert(matrix: np.ndarray) -> np.ndarray | None:
-    """The inverse of a cross-product matrix, or None if its columns are dependent."""
-    lengths = np.sqrt(np.diag(matrix))
+def invert(matrix: np.ndarray, squares: np.ndarray | None = None) -> np.ndarray | None:
+    """The inverse of a cross-product matrix, or None if its columns are dependent.
+
+    If the columns were centred, `squares` must be their sums of squares from before.
+    """
+    lengths = np.sqrt(np.diag(matrix) if squares is None else squares)
     if not (np.isfinite(matrix).all() and lengths.all()):
         return None
     scale = np.outer(lengths, lengths)
@@ -195,23 +199,77 @@ def invert(matrix: np.ndarray) -> np.ndarray | None:
     return np.linalg.inv(matrix / scale) / scale
 
 
-def _solve(design: Design, levels: pd.DataFrame) -> LinearFit | None:
-    levels = levels.sort_values(design.factor)
-    products = with_level_indicators(levels, design.size)
-    y = design.size - 1
-    x = np.delete(np.arange(len(products)), y)
-    inverse = invert(products[np.ix_(x, x)])
+def _eliminate_levels(design: Design, moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the scatter within levels of the predictors and the response, and some totals."""
+    variables = range(1, design.size)
+    scatter = array_sql(
+        array_sql(f"sum({product_name(i, j)} - m_0_{i} * {mean_sql(j)})" for j in variables)
+        for i in variables
+    )
+    aggregates = {
+        "n_obs": "sum(n_obs)",
+        "n_terms": f"count(*) + {len(design.predictors)}",
+        "scatter": scatter,
+        "squares": array_sql(f"sum({product_name(i, i)})" for i in variables),
+        "explained_by_mean": f"power(sum(m_0_{variables[-1]}), 2) / sum(m_0_0)",
+        "base_level": f"double(min({design.factor}))",
+        "base_weight": f"min_by(m_0_0, {design.factor})",
+        "base_means": array_sql(f"min_by({mean_sql(i)}, {design.factor})" for i in variables),
+    }
+    return moments.groupBy(*by).agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+
+
+def _solve(system: dict) -> dict | None:
+    if not system["n_obs"]:
+        return None
+    scatter, squares = np.array(system["scatter"]), np.array(system["squares"])
+    inverse = invert(scatter[:-1, :-1], squares[:-1])
     if inverse is None:
         return None
-    estimates = inverse @ products[x, y]
-    return LinearFit(
-        design=design,
-        levels=levels[design.factor].astype(float).tolist(),
-        estimates=estimates,
-        inverse=inverse,
-        n_obs=int(levels["n_obs"].sum()),
-        null_deviance=max(float(products[y, y] - products[0, y] ** 2 / products[0, 0]), 0.0),
-        residual_deviance=max(float(products[y, y] - estimates @ products[x, y]), 0.0),
+    slopes = inverse @ scatter[:-1, -1]
+    return system | {
+        "slopes": slopes.tolist(),
+        "inverse": inverse.tolist(),
+        "null_deviance": max(float(squares[-1] - system["explained_by_mean"]), 0.0),
+        "residual_deviance": max(float(scatter[-1, -1] - slopes @ scatter[:-1, -1]), 0.0),
+    }
+
+
+def _terms(design: Design, levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A row per term, with its `estimate` and classical `std_error`.
+
+    Each estimate is a sum of three independent parts: `own` times its level's mean response, `base`
+    times the least level's, and the slopes times its `loadings`.
+    """
+    n_slopes = len(design.predictors)
+    places, level = range(n_slopes), f"double({design.factor})"
+
+    def term(name: str, column: str, level: str, own: int, base: int, loadings: list[str]) -> str:
+        return f"""struct({name} AS term, string({column}) AS input_column,
+            double({level}) AS level, {own} AS own, {base} AS base,
+            {array_sql(loadings)} AS loadings)"""
+
+    gaps = [f"fit.base_means[{i}] - {mean_sql(i + 1)}" for i in places]
+    name = f"'{design.factor_term}_' || {code_text_sql(level)}"
+    effect = term(name, f"'{design.factor}'", level, 1, -1, gaps)
+    shared = [
+        term(f"'{INTERCEPT}'", "NULL", "NULL", 0, 1, [f"-fit.base_means[{i}]" for i in places])
+    ]
+    for place, (name, column) in enumerate(design.predictors.items()):
+        unit = [f"{int(i == place)}D" for i in places]
+        shared.append(term(f"'{name}'", f"'{column}'", "NULL", 0, 0, unit))
+    of_base_level = array_sql([*shared, effect])
+    generated = f"inline(if({level} = fit.base_level, {of_base_level}, array({effect})))"
+
+    means = f"own * {mean_sql(n_slopes + 1)} + base * fit.base_means[{n_slopes}]"
+    spread = dot_sql("loadings", f"transform(fit.inverse, line -> {dot_sql('line', 'loadings')})")
+    dispersion = "try_divide(fit.residual_deviance, fit.n_obs - fit.n_terms)"
+    return levels.selectExpr("*", generated).selectExpr(
+        *by,
+        *("term", "input_column", "level", "fit.n_obs", "base", "loadings"),
+        "level <=> fit.base_level AS is_base",
+        f"{means} + {dot_sql('loadings', 'fit.slopes')} AS estimate",
+        f"sqrt({dispersion} * (own / m_0_0 + abs(base) / fit.base_weight + {spread})) AS std_error",
     )
 
 

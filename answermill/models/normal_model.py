@@ -11,7 +11,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-MAX_STEPS = 500
+from answermill.models.least_squares import ConvergenceError
+
+MAX_STEPS = 10_000
 TOLERANCE = 1e-8
 
 
@@ -31,8 +33,8 @@ class NormalModel:
         for _ in range(MAX_STEPS):
             before, model = model, model._refitted(model._expected_products(products))
             if np.allclose(before._parameters(), model._parameters(), TOLERANCE, TOLERANCE):
-                break
-        return model
+                return model
+        raise ConvergenceError(f"the imputation model did not settle in {MAX_STEPS:,} steps")
 
     def conditional(self, pattern: int) -> tuple[np.ndarray, np.ndarray]:
         """The measures' means, as a linear map of what a pattern has, and their covariance."""

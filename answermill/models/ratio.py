@@ -6,29 +6,27 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answermill.functions.codes import as_code_text
-from answermill.models.distributions import two_sided_p_value
+from answermill.models.distributions import p_values
 from answermill.models.glm import COEFFICIENT_SCHEMA, fit_glm
 from answermill.models.least_squares import (
-    MAX_LEVELS,
     MODEL_SCHEMA,
     Design,
     LinearFit,
     Response,
     fit,
     fit_groups,
-    prediction,
+    predict,
 )
 from answermill.models.sampling_design import IN_SAMPLE, UNIT, sandwich_estimates
-from answermill.operators.cohort import TRAITS, Cohort, diabetes_status, ratio
+from answermill.operators.cohort import TRAITS, Cohort, diabetes_status, join_counted, ratio
 from answermill.operators.quantiles import Distribution
 from answermill.operators.reshape import to_cells
 from answermill.operators.skew import balanced_join
-from answermill.runtime import collect_bounded, small_frame
+from answermill.runtime import small_frame
 from answermill.sources.scratch import checkpoint
 
 RATIO_DESIGN = Design(
@@ -53,18 +51,14 @@ def fit_ratio(cohort: Cohort) -> LinearFit | None:
 
 def coefficient_table(cohort: Cohort) -> DataFrame:
     """Estimates, errors and t tests. The fit is linear, so `exp_estimate` is no odds ratio."""
-    model, rows = fit_ratio(cohort), []
+    model = fit_ratio(cohort)
     if model and model.df_residual > 0:
-        with np.errstate(all="ignore"):
-            t_values, powers = model.estimates / model.std_errors, np.exp(model.estimates)
-        p_values = [two_sided_p_value(t, model.df_residual) for t in t_values]
-        rows = zip(model.terms, model.estimates, model.std_errors, t_values, p_values, powers)
-    return small_frame(
-        cohort.lab.sparkSession,
-        rows,
-        "term string, estimate double, std_error double, t_value double, p_value double, "
-        "exp_estimate double",
-    )
+        t_value = F.expr("if(std_error = 0, estimate * double('inf'), estimate / std_error)")
+        tests = {"t_value": t_value, "p_value": p_values(t_value, model.df_residual)}
+        terms = model.terms().select("term", "estimate", "std_error").withColumns(tests)
+    else:
+        terms = small_frame(cohort.lab.sparkSession, [], COEFFICIENT_SCHEMA)
+    return terms.withColumn("exp_estimate", F.exp("estimate"))
 
 
 def fit_summary(cohort: Cohort) -> DataFrame:
@@ -81,13 +75,11 @@ def fit_summary(cohort: Cohort) -> DataFrame:
     )
     model, rows = fit(RATIO_DESIGN, RATIO_DESIGN.moments(patterns, RATIOS)), []
     if model and model.df_residual > 0:
-        fitted = prediction(model.model_rows())
-        extremes = patterns.agg(
-            F.min(F.col("min_ratio") - fitted), F.max(F.col("max_ratio") - fitted)
-        ).first()
+        fitted = predict(patterns, model.model_table(), RATIO_DESIGN.factor, "fitted")
+        extremes = fitted.selectExpr("min(min_ratio - fitted)", "max(max_ratio - fitted)").first()
         n_obs, deviance = model.n_obs, model.residual_deviance
         log_variance = math.log(2 * math.pi * deviance / n_obs) if deviance else -math.inf
-        aic = n_obs * (log_variance + 1) + 2 * (len(model.terms) + 1)
+        aic = n_obs * (log_variance + 1) + 2 * (model.n_terms + 1)
         deviances = (model.null_deviance, deviance, deviance / model.df_residual)
         rows = [(n_obs, n_obs - 1, model.df_residual, *deviances, aic, *extremes)]
     return small_frame(
@@ -101,12 +93,13 @@ def fit_summary(cohort: Cohort) -> DataFrame:
 
 def residual_quartiles(cohort: Cohort) -> DataFrame:
     """(pct, residual) at 0, 25, 50, 75 and 100 percent, interpolated between neighbouring ranks."""
-    rows = checkpoint(_observations(cohort))
-    model = _fit_rows(rows)
-    residual = F.col("ratio") - prediction(model.model_rows() if model else [])
+    rows = join_counted([cohort.samples(), cohort.people(), cohort.clear_answers()])
+    rows = checkpoint(_observations(rows, "n_rows"))
+    model = fit(RATIO_DESIGN, RATIO_DESIGN.moments(rows, Response.single("ratio", "n_rows")))
     histogram = (
-        rows.groupBy(F.lit("residual").alias("measure"), residual.alias("value"))
-        .agg(F.count("*").alias("weight"))
+        predict(rows, _as_table(cohort, model), RATIO_DESIGN.factor, "fitted")
+        .groupBy(F.lit("residual").alias("measure"), F.expr("ratio - fitted AS value"))
+        .agg(F.sum("n_rows").alias("weight"))
         .dropna()
     )
     quartiles = Distribution(histogram, ["measure"]).percentiles([0, 25, 50, 75, 100])
@@ -119,11 +112,11 @@ def relative_effects(cohort: Cohort) -> DataFrame:
     Unlike in the linear fit, `exp_estimate` is here the factor by which the mean ratio changes.
     There are no rows unless the predictors determine the fit and leave a degree of freedom.
     """
-    rows = checkpoint(_observations(cohort).where("ratio > 0"))
-    linear = _fit_rows(rows)
+    rows = checkpoint(_observations(cohort.rows()).where("ratio > 0"))
+    linear = fit(RATIO_DESIGN, RATIO_DESIGN.moments(rows, Response.single("ratio")))
     if linear and linear.df_residual > 0:
         names = {column: term for term, column in RATIO_DESIGN.predictors.items()}
-        if len(linear.levels) > 1:
+        if linear.n_terms > len(names) + 1:
             names[RATIO_DESIGN.factor] = RATIO_DESIGN.factor_term
         named = as_code_text(rows, RATIO_DESIGN.factor).withColumnsRenamed(names)
         model = fit_glm(named, f"ratio ~ {' + '.join(names.values())}", "gamma", "log")
@@ -151,19 +144,14 @@ def fit_weighted(cohort: Cohort) -> DataFrame:
 
 def model_table(cohort: Cohort) -> DataFrame:
     """The fitted regression with its category coding, ready to store. Empty if not unique."""
-    model = fit_ratio(cohort)
-    return small_frame(cohort.lab.sparkSession, model.model_rows() if model else [], MODEL_SCHEMA)
+    return _as_table(cohort, fit_ratio(cohort))
 
 
 def predict_ratios(cohort: Cohort, model: DataFrame) -> DataFrame:
     """Apply a stored `model_table` to everyone with traits and a clear answer, sampled or not."""
-    model_rows = collect_bounded(model, "model terms", MAX_LEVELS + RATIO_DESIGN.size)
-    pairs = balanced_join([cohort.people(), cohort.clear_answers().distinct()], ["seqn"])
-    return (
-        pairs.distinct()
-        .withColumn("diabetes_status", diabetes_status())
-        .select("seqn", *TRAITS, "diq010", prediction(model_rows).alias("predicted_ratio"))
-    )
+    distinct = [cohort.people().distinct(), cohort.clear_answers().distinct()]
+    pairs = balanced_join(distinct, ["seqn"]).withColumn("diabetes_status", diabetes_status())
+    return predict(pairs, model, RATIO_DESIGN.factor, "predicted_ratio").drop("diabetes_status")
 
 
 def scan_items(cohort: Cohort, items: Sequence[str]) -> DataFrame:
@@ -194,11 +182,11 @@ def scan_items(cohort: Cohort, items: Sequence[str]) -> DataFrame:
     )
 
 
-def _observations(cohort: Cohort) -> DataFrame:
+def _observations(rows: DataFrame, *keep: str) -> DataFrame:
     """The cohort rows that have a ratio, for the summaries that sums cannot give."""
     derived = diabetes_status().alias("diabetes_status"), ratio().alias("ratio")
-    return cohort.rows().select(*TRAITS, *derived).dropna()
+    return rows.select(*TRAITS, *derived, *keep).dropna()
 
 
-def _fit_rows(rows: DataFrame) -> LinearFit | None:
-    return fit(RATIO_DESIGN, RATIO_DESIGN.moments(rows, Response.single("ratio")))
+def _as_table(cohort: Cohort, model: LinearFit | None) -> DataFrame:
+    return model.model_table() if model else small_frame(cohort.lab.sparkSession, [], MODEL_SCHEMA)

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answermill.models.least_squares import LinearFit, product_name
-from answermill.operators.skew import Lookup, with_group_summary
-from answermill.runtime import small_frame
+from answermill.functions.expressions import constant
+from answermill.functions.text import array_sql
+from answermill.models.least_squares import LinearFit, dot_sql, mean_sql, product_name
+from answermill.operators.skew import Lookup, balanced_join, with_group_summary
 from answermill.sources.scratch import checkpoint
 
 UNIT = ["sdstrat", "sdpsu"]
@@ -75,34 +76,76 @@ def weighted_proportions(people: DataFrame, domains: Sequence[str]) -> DataFrame
 def sandwich_estimates(model: LinearFit, unit_moments: DataFrame) -> DataFrame:
     """(term, estimate, std_error) of a weighted fit, from its moments per unit and level.
 
-    A unit's residual totals are linear in its moments, so the rows need no second pass.
+    A unit bears on every term through a few shared parts: the least level's mean and the slopes. It
+    bears on another level's mean only if it has rows there. Each term's variance is put together
+    from the covariances of these parts, so units are never paired with all levels.
     """
-    design, n_shared = model.design, model.design.size - 1
-    loadings = []
-    for index, level in enumerate(model.levels):
-        # Within one level, its indicator is the constant 1 and adds to the intercept.
-        slopes, inverse = model.estimates[:n_shared].copy(), model.inverse[:, :n_shared].copy()
-        if index:
-            slopes[0] += model.estimates[n_shared + index - 1]
-            inverse[:, 0] += model.inverse[:, n_shared + index - 1]
-        loadings += [
-            (level, term, estimate, slopes.tolist(), row.tolist())
-            for term, estimate, row in zip(model.terms, model.estimates, inverse)
-        ]
-    schema = (
-        f"{design.factor} double, term string, estimate double, "
-        "slopes array<double>, inverse array<double>"
+    influences = checkpoint(_influences(model, unit_moments))
+    parts = [name for name in influences.columns if name.startswith("part_")]
+    units = influences.groupBy(*UNIT).agg(*(F.sum(part).alias(part) for part in parts))
+    means = (F.avg(part).alias(f"mean_{part}") for part in parts)
+    units = with_group_summary(units, ["sdstrat"], F.count("*").alias("m"), *means).selectExpr(
+        *UNIT,
+        "m",
+        "zeroifnull(try_divide(m, m - 1)) AS factor",
+        f"{array_sql(f'{part} - mean_{part}' for part in parts)} AS shared",
+    )
+    units, places = checkpoint(units), range(len(parts))
+    products = (
+        array_sql(f"sum(factor * shared[{i}] * shared[{j}])" for j in places) for i in places
+    )
+    (covariance,) = units.selectExpr(array_sql(products)).first()
+    levels = (
+        balanced_join([influences, units], UNIT)
+        .groupBy("level", "sdstrat", "m", "factor")
+        .agg(
+            F.expr("sum(own * own) - sum(own) * sum(own) / m AS squares"),
+            F.expr(f"{array_sql(f'sum(own * shared[{i}])' for i in places)} AS products"),
+        )
+        .groupBy("level")
+        .agg(
+            F.expr("sum(factor * squares) AS own_variance"),
+            F.expr(
+                f"{array_sql(f'sum(factor * products[{i}])' for i in places)} AS own_covariance"
+            ),
+        )
+    )
+    of_shared = dot_sql("mix", f"transform(covariance, line -> {dot_sql('line', 'mix')})")
+    of_own = f"zeroifnull(own_variance + 2 * {dot_sql('mix', 'own_covariance')})"
+    return (
+        model.terms()
+        .join(levels, "level", "left")
+        .withColumn("mix", F.expr("array_prepend(loadings, double(base))"))
+        .withColumn("covariance", constant(covariance, "array<array<double>>"))
+        .selectExpr("term", "estimate", f"sqrt(greatest({of_shared} + {of_own}, 0)) AS std_error")
     )
-    lookup = Lookup(small_frame(unit_moments.sparkSession, loadings, schema), [design.factor])
+
+
+def _influences(model: LinearFit, unit_moments: DataFrame) -> DataFrame:
+    """What a unit's rows of a `level` add to its `own` mean, and to each shared part.
+
+    Their residual totals are linear in their moments, so the rows need no second pass.
+    """
+    factor, response = model.design.factor, model.design.size - 1
+    predictors = range(1, response)
+    means = f"{array_sql(map(mean_sql, range(response + 1)))} AS means"
+    levels = Lookup(model.levels.selectExpr(factor, "fit", "m_0_0 AS weight", means), [factor])
 
     def residual_total(i: int) -> str:
-        fitted = " + ".join(f"slopes[{j}] * {product_name(i, j)}" for j in range(n_shared))
-        return f"({product_name(i, n_shared)} - ({fitted}))"
-
-    influence = " + ".join(f"inverse[{i}] * {residual_total(i)}" for i in range(n_shared))
-    influences = (
-        lookup.join_to(unit_moments)
-        .groupBy("term", "estimate", *UNIT)
-        .agg(F.expr(f"sum({influence}) AS influence"))
+        centred = [
+            f"({product_name(i, j)} - means[{j}] * m_0_{i})" for j in (*predictors, response)
+        ]
+        return f"{centred[-1]} - {dot_sql('fit.slopes', array_sql(centred[:-1]))}"
+
+    scores = array_sql(f"totals[{i}] - means[{i}] * totals[0]" for i in predictors)
+    return (
+        levels.join_to(unit_moments)
+        .withColumn("totals", F.expr(array_sql(map(residual_total, range(response)))))
+        .selectExpr(
+            *UNIT,
+            f"double({factor}) AS level",
+            "totals[0] / weight AS own",
+            f"if({factor} = fit.base_level, totals[0] / weight, 0D) AS part_0",
+            *(f"{dot_sql(f'fit.inverse[{i - 1}]', scores)} AS part_{i}" for i in predictors),
+        )
     )
-    return design_std_errors(influences, unit_moments, ["term", "estimate"])

@@ -56,6 +56,14 @@ def by_status(rows: DataFrame) -> DataFrame:
     )
 
 
+def join_counted(tables: Sequence[DataFrame]) -> DataFrame:
+    """Join tables by respondent, with one row and its `n_rows` in place of equal rows."""
+    counts = [f"n_rows_{side}" for side in range(len(tables))]
+    counted = [t.groupBy(t.columns).agg(F.count("*").alias(n)) for t, n in zip(tables, counts)]
+    joined = balanced_join(counted, ["seqn"], n_repeating=len(tables))
+    return joined.withColumn("n_rows", F.expr(" * ".join(counts))).drop(*counts)
+
+
 def study_columns(cohort_rows: DataFrame) -> DataFrame:
     """Cohort rows under the names and units that the study uses."""
     return as_code_text(cohort_rows, "ridreth1").select(

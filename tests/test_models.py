@@ -1,7 +1,6 @@
 """Degenerate fits, and the models that are judged on values held out from them."""
 
 import math
-import os
 
 import numpy as np
 import pandas as pd
@@ -9,12 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from answermill.models import ratio
+from answermill.models import diabetes, glm, normal_model, ratio
 from answermill.models.diabetes import fit_logistic, select_answers
 from answermill.models.distributions import two_sided_p_value
 from answermill.models.glm import fit_glm
 from answermill.models.imputation import impute, pooled_regression
-from answermill.models.least_squares import Design, Response, fit, prediction
+from answermill.models.least_squares import ConvergenceError, Design, Response, fit, predict
 from answermill.models.term_suggestions import suggest_terms
 from answermill.operators.cohort import study_columns
 from answermill.operators.terms import mapped_terms
@@ -22,6 +21,7 @@ from answermill.plans import models, ontology
 from answermill.plans.inputs import read_cohort
 from answermill.runtime import small_frame
 from answermill.sources.tables import read_tables
+from tests.conftest import given_tables
 from tests.support.compare import assert_rows, rows_of
 from tests.support.plain import grouped
 
@@ -58,9 +58,25 @@ def test_a_fit_that_is_not_unique_is_none(spark, points):
 
 def test_an_exact_fit_predicts_only_the_levels_that_it_saw(spark):
     model = fit_line(spark, [(0, 1, 5), (1, 1, 7), (0, 2.5, 6)])
-    assert (model.terms, model.df_residual) == (["intercept", "slope", "group_2.5"], 0)
+    assert_rows(model.terms().select("term"), zip(["intercept", "slope", "group_2.5"]))
+    assert model.df_residual == 0
     rows = small_frame(spark, [(2, 1), (2, 2.5), (2, 3)], "x double, g double")
-    assert_rows(rows.select(prediction(model.model_rows())), [(9.0,), (10.0,), (None,)])
+    assert_rows(
+        predict(rows, model.model_table(), "g", "y").select("y"), [(9.0,), (10.0,), (None,)]
+    )
+
+
+def test_a_factor_may_have_thousands_of_levels(spark):
+    rng, level = np.random.default_rng(0), np.arange(4500) % 2000
+    x = rng.normal(size=len(level)) + level % 7
+    y = 3 * x + level / 100 + rng.normal(size=len(level))
+    design = np.column_stack([np.ones(len(x)), x, np.eye(2000)[level, 1:]])
+    inverse = np.linalg.pinv(design.T @ design, hermitian=True)
+    estimates = inverse @ (design.T @ y)
+    errors = np.sqrt(np.diag(inverse) * ((y - design @ estimates) ** 2).sum() / (4500 - 2001))
+    terms = ["intercept", "slope", *(f"group_{n}" for n in range(1, 2000))]
+    found = fit_line(spark, zip(x, level * 1.0, y)).terms().select("term", "estimate", "std_error")
+    assert_rows(found, zip(terms, estimates.tolist(), errors.tolist()), 1e-6)
 
 
 def test_a_formula_gives_the_same_fit_as_the_moments(spark, awkward_dir):
@@ -122,6 +138,27 @@ def made_up_people():
     )
 
 
+def test_a_solver_that_runs_out_of_steps_says_so(spark, made_up_people, monkeypatch):
+    for module, limit in [
+        (diabetes, "MAX_NEWTON_STEPS"),
+        (diabetes, "MAX_LASSO_STEPS"),
+        (glm, "MAX_STEPS"),
+        (normal_model, "MAX_STEPS"),
+    ]:
+        monkeypatch.setattr(module, limit, 1)
+    people = spark.createDataFrame(pa.table(made_up_people))
+    answers = people.selectExpr("2D - diabetes_status AS diq010", "round(urxums) AS q")
+    outcomes = answers.selectExpr("q", "bigint(2 - diq010) AS n_yes", "bigint(diq010 - 1) AS n_no")
+    for solve in (
+        lambda: fit_logistic(outcomes, {"q": "q"}),
+        lambda: select_answers(answers, ["q"], 0.002),
+        lambda: fit_glm(people, "urxums ~ ridagemn", "gamma", "log"),
+        lambda: impute(people, 2),
+    ):
+        with pytest.raises(ConvergenceError):
+            solve()
+
+
 def test_imputation_recovers_held_out_values_and_the_full_fit(spark, made_up_people):
     rng, masked = np.random.default_rng(6), made_up_people.copy()
     # Albumin goes missing mostly among the old, so that the complete cases are biased.
@@ -147,13 +184,15 @@ def test_imputation_adds_rows_to_the_cohort_and_is_repeatable(spark, awkward_dir
     pooled = models.impute_and_pool_regression(spark, awkward_dir)
     complete = ratio.fit_ratio(read_cohort(spark, awkward_dir))
     rows = pooled.collect()
-    assert sorted(row.term for row in rows) == sorted(complete.terms)
+    assert sorted(row.term for row in rows) == sorted(
+        row.term for row in complete.terms().collect()
+    )
     assert all(row.n_obs > complete.n_obs and 0 < row.missing_information < 1 for row in rows)
     assert_rows(models.impute_and_pool_regression(spark, awkward_dir), rows, 1e-6)
 
 
 def test_suggestions_recover_held_out_mappings(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    data_dir = given_tables("sf0.01")
     names = ("variable_docs", "variable_mappings", "ontology_links")
     docs, mappings, links = read_tables(spark, data_dir, *names)
     is_hidden = F.expr("pmod(hash(upper(trim(table_name)), upper(trim(variable_name))), 5) = 0")
