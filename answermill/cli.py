@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from answermill.jobs import translation
 from answermill.jobs.audit import audit, has_passed
-from answermill.jobs.build import build
+from answermill.jobs.build import build, refresh
+from answermill.jobs.comparison import compare_layers
 from answermill.jobs.ingest import ingest
-from answermill.jobs.metadata import CODEBOOK, Documentation, load_metadata_files
+from answermill.jobs.metadata import CODEBOOK, USUAL_ORDERS, Documentation, load_metadata_files
 from answermill.jobs.ontology import load_ontology
-from answermill.operators.translate import preview
 from answermill.session import start_session
 from answermill.sources.delivery import read_delivery
 from answermill.sources.export import write_tsv
@@ -38,21 +38,36 @@ def _build(spark: SparkSession, options: Options) -> int:
         tables = read_tables(spark, options.inputs, "codebook", "table_docs", "variable_docs")
         documentation = Documentation(*tables)
     delivery = _inputs(spark, options, "source_files", "exclusions", "text_files")
-    _show(build(warehouse, *delivery, documentation).orderBy("table_name"))
+    findings = build(
+        warehouse,
+        *delivery,
+        documentation,
+        row_ids=options.row_ids,
+        column_orders=USUAL_ORDERS if options.by_position else None,
+        require_ontology=options.require_ontology,
+        database_prefix=options.register,
+    )
+    _show(findings.orderBy("table_name"))
     return int(not has_passed(warehouse))
 
 
+def _refresh(spark: SparkSession, options: Options) -> None:
+    warehouse = Warehouse(spark, options.warehouse)
+    delivery = _inputs(spark, options, "source_files", "exclusions")
+    _show(refresh(warehouse, *delivery, warehouse.read(METADATA, CODEBOOK)).orderBy("table_name"))
+
+
 def _ingest(spark: SparkSession, options: Options) -> None:
     delivery = _inputs(spark, options, "source_files", "exclusions")
     warehouse = Warehouse(spark, options.warehouse)
-    report = ingest(warehouse, *delivery, backfill=options.backfill, resume=options.resume)
-    _show(report.orderBy("table_name"))
+    modes = {name: getattr(options, name) for name in ("backfill", "resume", "row_ids")}
+    _show(ingest(warehouse, *delivery, **modes).orderBy("table_name"))
 
 
 def _metadata(spark: SparkSession, options: Options) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     (text_files,) = _inputs(spark, options, "text_files")
-    load_metadata_files(warehouse, text_files)
+    load_metadata_files(warehouse, text_files, USUAL_ORDERS if options.by_position else None)
     load_ontology(warehouse, text_files)
 
 
@@ -66,8 +81,8 @@ def _translate(spark: SparkSession, options: Options) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     codebook = warehouse.read(METADATA, CODEBOOK)
     if options.table:
-        coding = translation.translate_table(warehouse, codebook, options.table, options.into)
-        _show(preview(warehouse.read(RAW, options.table), coding).orderBy("layer", "row_no"))
+        translation.translate_table(warehouse, codebook, options.table, options.into)
+        _preview(spark, options)
     elif options.into:
         raise SystemExit("--into needs --table")
     else:
@@ -75,9 +90,25 @@ def _translate(spark: SparkSession, options: Options) -> None:
         print("Translated:", *job(warehouse, codebook))
 
 
+def _preview(spark: SparkSession, options: Options) -> None:
+    rows = translation.preview_table(
+        Warehouse(spark, options.warehouse), options.table, options.into
+    )
+    _show(rows.orderBy("layer", "row_no"))
+
+
+def _compare(spark: SparkSession, options: Options) -> None:
+    old, new = (Warehouse(spark, root) for root in (options.earlier, options.warehouse))
+    _deliver(compare_layers(old, new, options.layer), options)
+
+
+def _register(spark: SparkSession, options: Options) -> None:
+    Warehouse(spark, options.warehouse).register(options.prefix)
+
+
 def _audit(spark: SparkSession, options: Options) -> int:
     warehouse = Warehouse(spark, options.warehouse)
-    _show(audit(warehouse).orderBy("table_name"))
+    _show(audit(warehouse, require_ontology=options.require_ontology).orderBy("table_name"))
     return int(not has_passed(warehouse))
 
 
@@ -87,7 +118,7 @@ def _export(spark: SparkSession, options: Options) -> None:
 
 
 def _sql(spark: SparkSession, options: Options) -> None:
-    Warehouse(spark, options.warehouse).publish()
+    Warehouse.open(spark, options.warehouse)
     _deliver(spark.sql(options.statement), options)
 
 
@@ -122,6 +153,14 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--delivery", help="a folder of delivered files with a manifest.tsv")
     printed.add_argument("--output", help="write the result to this new folder, as Parquet")
 
+    ids, by_position, ontology = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    for parent, flag, purpose in (
+        (ids, "--row-ids", "give each row an id that Raw and Translated share"),
+        (by_position, "--by-position", "read metadata fields in the usual order, not by header"),
+        (ontology, "--require-ontology", "fail if one of the usual Ontology tables is absent"),
+    ):
+        parent.add_argument(flag, action="store_true", help=purpose)
+
     parser = argparse.ArgumentParser(prog="answermill")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -130,14 +169,18 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("build", _build, "run every stage, from files to audit", stored, delivered)
+    stages = stored, delivered, ids, by_position, ontology
+    command("build", _build, "run every stage, from files to audit", *stages).add_argument(
+        "--register", nargs="?", const="", metavar="PREFIX", help="enter the tables in the catalog"
+    )
+    command("refresh", _refresh, "rewrite what a new delivery changes", stored, delivered)
 
-    loading = command("ingest", _ingest, "load transport files into Raw", stored, delivered)
+    loading = command("ingest", _ingest, "load transport files into Raw", stored, delivered, ids)
     mode = loading.add_mutually_exclusive_group()
     mode.add_argument("--backfill", action="store_true", help="add the excluded files")
     mode.add_argument("--resume", action="store_true", help="keep the tables that are complete")
 
-    command("metadata", _metadata, "load documentation and ontology files", stored, delivered)
+    command("metadata", _metadata, "load a release's text files", stored, delivered, by_position)
     command("release", _release, "merge a codebook release and retranslate", stored, delivered)
 
     translating = command("translate", _translate, "turn codes into labels", stored)
@@ -146,7 +189,18 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--table", help="only this Raw table, with a preview")
     translating.add_argument("--into", help="the Translated table for --table")
 
-    command("audit", _audit, "check the stored layers", stored)
+    command("audit", _audit, "check the stored layers", stored, ontology)
+
+    previewing = command("preview", _preview, "show a table's first rows in both layers", stored)
+    previewing.add_argument("table")
+    previewing.set_defaults(into=None)
+
+    comparing = command("compare", _compare, "count what changed since a copy", stored, printed)
+    comparing.add_argument("earlier", help="the root folder of the earlier warehouse")
+    comparing.add_argument("--layer", choices=LAYERS, default=RAW)
+
+    registering = command("register", _register, "enter the tables in the catalog", stored)
+    registering.add_argument("--prefix", default="", help="what the layers' databases begin with")
 
     exporting = command("export", _export, "write a table as tab-separated text", stored)
     exporting.add_argument("layer", choices=LAYERS)

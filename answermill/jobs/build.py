@@ -1,16 +1,28 @@
-"""The whole build, from delivered files to an audited warehouse."""
+"""The whole build, from delivered files to an audited warehouse, and keeping it up to date."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from answermill.conventions import ROW_ID
 from answermill.jobs.audit import audit
 from answermill.jobs.ingest import ingest
-from answermill.jobs.metadata import CODEBOOK, Documentation, load_metadata_files, store_metadata
+from answermill.jobs.metadata import (
+    CODEBOOK,
+    ColumnOrders,
+    Documentation,
+    load_documentation,
+    store_documentation,
+    store_metadata,
+)
 from answermill.jobs.ontology import load_ontology
-from answermill.jobs.translation import translate_tables
-from answermill.runtime import run_concurrently
-from answermill.sources.warehouse import METADATA, Warehouse
+from answermill.jobs.translation import translate_missing, translate_tables
+from answermill.operators.profile import count_rows
+from answermill.runtime import run_concurrently, small_frame
+from answermill.sources.warehouse import METADATA, RAW, TRANSLATED, Warehouse
+
+REFRESH_REPORT = "refresh_report"
 
 
 def build(
@@ -19,22 +31,72 @@ def build(
     exclusions: DataFrame,
     text_files: DataFrame,
     documentation: Documentation | None = None,
+    *,
+    row_ids: bool = False,
+    column_orders: ColumnOrders | None = None,
+    require_ontology: bool = False,
+    database_prefix: str | None = None,
 ) -> DataFrame:
     """Ingest, load ontologies and metadata, translate, audit and publish. Returns the findings.
 
-    The documentation comes from the release's text files unless it is given as tables. A fatal
-    finding marks the build failed but hides no table, so that it can be looked into.
+    The documentation comes from the release's text files, read by their headers or by
+    `column_orders`, unless it is given as tables. Tables of an earlier build that this delivery
+    does not yield are retired. A fatal finding marks the build failed but hides no table, so that
+    it can be looked into. With a `database_prefix`, even an empty one, the tables also enter the
+    catalog.
     """
-    run_concurrently(
+
+    def document() -> Documentation:
+        if documentation:
+            return store_documentation(warehouse, documentation)
+        return load_documentation(warehouse, text_files, column_orders)
+
+    stored, *_ = run_concurrently(
         warehouse.spark,
-        lambda: ingest(warehouse, source_files, exclusions),
+        document,
+        lambda: ingest(warehouse, source_files, exclusions, refresh=True, row_ids=row_ids),
         lambda: load_ontology(warehouse, text_files),
     )
-    if documentation:
-        store_metadata(warehouse, documentation)
-    else:
-        load_metadata_files(warehouse, text_files)
-    translate_tables(warehouse, warehouse.read(METADATA, CODEBOOK))
-    findings = audit(warehouse)
+    run_concurrently(
+        warehouse.spark,
+        lambda: store_metadata(warehouse, stored),
+        lambda: translate_tables(warehouse, warehouse.read(METADATA, CODEBOOK)),
+    )
+    findings = audit(warehouse, require_ontology=require_ontology)
     warehouse.publish()
+    if database_prefix is not None:
+        warehouse.register(database_prefix)
     return findings
+
+
+def refresh(
+    warehouse: Warehouse, source_files: DataFrame, exclusions: DataFrame, codebook: DataFrame
+) -> DataFrame:
+    """Make Raw and Translated those of a new delivery, rewriting only the tables that change.
+
+    Stores and returns, per table, the `action` (added, replaced, kept or retired) and its
+    `rows_before`, `raw_rows` and `translated_rows`. It fails if the two layers then disagree. A
+    warehouse that has row ids keeps them. For a new codebook, see `translation.update_to_release`.
+    """
+    before = warehouse.tables(RAW)
+    row_ids = any(ROW_ID in version.schema.names for version in before.values())
+    ingest(warehouse, source_files, exclusions, refresh=True, row_ids=row_ids)
+    after = warehouse.tables(RAW)
+    for name in warehouse.tables(TRANSLATED).keys() - after.keys():
+        warehouse.retire(TRANSLATED, name)
+    translate_missing(warehouse, codebook)
+
+    actions = dict.fromkeys(before, "retired") | dict.fromkeys(after, "added")
+    for name in before.keys() & after.keys():
+        actions[name] = "kept" if before[name].folder == after[name].folder else "replaced"
+    report = small_frame(warehouse.spark, actions.items(), "table_name string, action string")
+    for column, tables in {
+        "rows_before": {name: version.read() for name, version in before.items()},
+        "raw_rows": warehouse.read_layer(RAW),
+        "translated_rows": warehouse.read_layer(TRANSLATED),
+    }.items():
+        report = report.join(count_rows(tables).toDF("table_name", column), "table_name", "left")
+    report = warehouse.write(METADATA, REFRESH_REPORT, report)
+    if uneven := report.where(~F.col("raw_rows").eqNullSafe(F.col("translated_rows"))).first():
+        raise RuntimeError(f"Raw and Translated disagree after the refresh: {uneven}")
+    return report

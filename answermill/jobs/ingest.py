@@ -1,25 +1,29 @@
 """Loading delivered transport files into the Raw layer.
 
 Each table is decoded from the staged files straight into an uncommitted version, which is
-published only if its keys turn out to be whole.
+published only if its keys turn out to be whole. Whenever a Raw table changes or goes, its
+Translated copy is retired first, so that a stale copy is never served.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answermill.conventions import ROW_ID
 from answermill.functions.text import array_sql, identifier
 from answermill.jobs.staging import StagedFiles
 from answermill.operators.manifest import build_exclusion_list, mark_excluded, named_files
-from answermill.operators.stacking import StackingRules, variable_inventory
+from answermill.operators.reshape import with_row_id
+from answermill.operators.stacking import StackingRules, TableLayout, variable_inventory
 from answermill.runtime import collect_bounded, map_concurrently, run_concurrently, small_frame
 from answermill.sources.scratch import ScratchFolder, measured
 from answermill.sources.transport import READABLE
-from answermill.sources.warehouse import METADATA, RAW, Warehouse
+from answermill.sources.versions import Version
+from answermill.sources.warehouse import METADATA, RAW, TRANSLATED, Warehouse
 
 EXCLUDED_TABLES = "excluded_tables"
 DOWNLOAD_ERRORS = "download_errors"
@@ -28,6 +32,8 @@ FILE_LOG = "file_log"
 
 FILE_LOG_COLUMNS = ("file_id", "table_name", "data_url", "is_excluded", "status", "n_records")
 
+LOADED, KEPT = "loaded", "kept"
+
 
 @dataclass(frozen=True)
 class TableOutcome:
@@ -46,38 +52,68 @@ def ingest(
     *,
     backfill: bool = False,
     resume: bool = False,
+    refresh: bool = False,
+    row_ids: bool = False,
     rules: StackingRules = StackingRules(),
 ) -> DataFrame:
     """Store one Raw table per canonical name, along with the ledgers, and report on each name.
 
-    By default the files that the exclusion list leaves are loaded. With `backfill`, each table
-    that has an excluded file not seen before is built from all its files instead. With `resume`,
-    tables that are already complete are kept. Tables and their ledger rows are replaced whole, so
-    any run can be repeated without doubling anything.
+    A file is a row with its content in `file_bytes` or its place in storage in `file_path`. By
+    default the files that the exclusion list leaves are loaded: each of their tables is replaced,
+    or retired if it cannot be loaded, and other tables stay. The other modes are:
+
+    - `resume` keeps the tables that are already complete.
+    - `refresh` takes the files as the whole delivery. It keeps the tables whose files are the same
+      as before, and retires every table that no file feeds.
+    - `backfill` adds the excluded files that were not seen before to their tables. A table that
+      they do not fit stays as it was.
 
-    The report's `status` is loaded, kept, empty (no record), unreadable (no readable file) or
-    refused (a type clash or a fractional key). Only a loaded table is written.
+    With `row_ids`, every row gets a lasting id that its Translated row will share. Any run can be
+    repeated without doubling anything. The report's `status` is loaded, kept, empty (no record),
+    unreadable (no readable file) or refused (a type clash or a fractional key).
     """
-    if backfill and resume:
-        raise ValueError("a backfill needs no resuming: run it again")
-    spark = warehouse.spark
+    if backfill + resume + refresh > 1:
+        raise ValueError("choose at most one of backfill, resume and refresh")
+    spark, stored = warehouse.spark, warehouse.tables(RAW)
     exclusion_list = store_exclusion_list(warehouse, source_files, exclusions)
     files = mark_excluded(named_files(source_files), exclusion_list).drop("reasons")
-    files = _backfill_files(warehouse, files) if backfill else files.where("NOT is_excluded")
-    complete = list(warehouse.tables(RAW)) if resume else []
+    if backfill:
+        files = _backfill_files(warehouse, files, stored)
+    else:
+        files = files.where("NOT is_excluded")
+    kept = list(stored) if resume else []
     with ScratchFolder(spark, "ingest") as scratch:
-        staged = StagedFiles(files, scratch, rules, skip_records_of=complete)
-        pending = [name for name in staged.layouts if name not in complete]
-        outcomes, _ = run_concurrently(
+        staged = StagedFiles(files, scratch, rules, skip_records_of=kept)
+        if refresh:
+            kept = [n for n, v in stored.items() if _is_current(v, staged.layouts.get(n), row_ids)]
+        pending = [name for name in staged.layouts if name not in kept]
+        extended = stored if backfill else {}
+        scope = ["table_name", "file_id"] if backfill else ["table_name"]
+
+        def update_ledger(
+            name: str, rows: DataFrame, table_column: str = "table_name"
+        ) -> DataFrame:
+            if refresh:
+                return warehouse.write(METADATA, name, rows)
+            own = staged.inspected.select(*scope).withColumnRenamed("table_name", table_column)
+            return warehouse.replace_rows(METADATA, name, rows, own)
+
+        outcomes, *_ = run_concurrently(
             spark,
-            lambda: store_raw_tables(warehouse, staged, pending),
-            lambda: _store_ledgers(warehouse, staged.inspected, rules),
+            lambda: store_raw_tables(warehouse, staged, pending, extended, row_ids=row_ids),
+            lambda: update_ledger(VARIABLE_INVENTORY, variable_inventory(staged.inspected, rules)),
+            lambda: update_ledger(DOWNLOAD_ERRORS, failures(staged.inspected), "data_type"),
         )
+        outcomes |= {name: TableOutcome(KEPT) for name in kept}
+        if stored and not backfill:
+            concerned = stored.keys() if refresh else stored.keys() & _table_names(staged.inspected)
+            sound = {name for name, outcome in outcomes.items() if outcome.status in (LOADED, KEPT)}
+            for name in concerned - sound:
+                warehouse.retire(TRANSLATED, name)
+                warehouse.retire(RAW, name)
         # The log goes last: a backfill takes a logged file as done.
-        logged = staged.inspected.select(*FILE_LOG_COLUMNS)
-        log = warehouse.replace_rows(METADATA, FILE_LOG, logged, logged.select("table_name"))
-    outcomes |= {name: TableOutcome("kept") for name in complete}
-    return _report(log.join(files.select("table_name").distinct(), "table_name", "semi"), outcomes)
+        log = update_ledger(FILE_LOG, staged.inspected.select(*FILE_LOG_COLUMNS))
+    return _report(log.join(files.select(*scope).distinct(), scope, "semi"), outcomes)
 
 
 def store_exclusion_list(
@@ -103,46 +139,80 @@ def count_files(log: DataFrame) -> DataFrame:
 
 
 def store_raw_tables(
-    warehouse: Warehouse, staged: StagedFiles, names: Iterable[str]
+    warehouse: Warehouse,
+    staged: StagedFiles,
+    names: Iterable[str],
+    extended: Mapping[str, Version] | None = None,
+    *,
+    row_ids: bool = False,
 ) -> dict[str, TableOutcome]:
-    """Decode, check and publish some of the staged tables, side by side."""
+    """Decode, check and publish some of the staged tables, side by side.
+
+    The records of a table that has a version in `extended` are added to that version's.
+    """
 
     def store(name: str) -> TableOutcome:
-        layout = staged.layouts[name]
-        if layout.clashes:
-            return TableOutcome("refused")
-        if not layout.has_records:
-            return TableOutcome("empty")
-        decoded, observation = measured(
-            layout.decode(staged.blocks(name)),
-            n_rows=F.expr("count(*)"),
-            n_bad_keys=F.expr(f"count_if({layout.bad_key_sql()})"),
-            n_values=F.expr(array_sql(f"count({identifier(c)})" for c in layout.columns)),
-        )
-        draft = warehouse.draft(RAW, name, layout.with_whole_keys(decoded, strict=False))
-        found = observation.get
-        if found["n_bad_keys"]:
-            return TableOutcome("refused")
-        draft.commit()
-        return TableOutcome("loaded", found["n_rows"], len(layout.columns), sum(found["n_values"]))
+        return _store_table(warehouse, staged, name, (extended or {}).get(name), row_ids)
 
     return map_concurrently(warehouse.spark, store, names)
 
 
-def _backfill_files(warehouse: Warehouse, marked: DataFrame) -> DataFrame:
-    """All files of the tables that have an excluded file which is not logged yet."""
-    waiting = marked.where("is_excluded").select("file_id", "table_name")
+def _store_table(
+    warehouse: Warehouse, staged: StagedFiles, name: str, earlier: Version | None, row_ids: bool
+) -> TableOutcome:
+    layout, notes = staged.layouts[name], earlier.notes if earlier else {}
+    if earlier:
+        if layout.fingerprint in notes["fingerprints"]:
+            return TableOutcome(KEPT)
+        layout, row_ids = layout.after(earlier.schema), ROW_ID in earlier.schema.names
+    if layout.clashes:
+        return TableOutcome("refused")
+    if not layout.has_records:
+        return TableOutcome("empty")
+    decoded = layout.decode(staged.blocks(name))
+    decoded, observation = measured(
+        with_row_id(decoded, notes.get("next_row_id", 0)) if row_ids else decoded,
+        n_rows=F.expr("count(*)"),
+        n_bad_keys=F.expr(f"count_if({layout.bad_key_sql()})"),
+        n_values=F.expr(array_sql(f"count({identifier(c)})" for c in layout.columns)),
+        next_row_id=F.max(ROW_ID if row_ids else F.lit(-1)) + 1,
+    )
+    draft = warehouse.draft(RAW, name, layout.with_whole_keys(decoded))
+    found = observation.get
+    if found["n_bad_keys"]:
+        draft.abandon()
+        return TableOutcome("refused")
+    warehouse.retire(TRANSLATED, name)
+    (draft.following(earlier) if earlier else draft).commit(
+        fingerprints=[*notes.get("fingerprints", []), layout.fingerprint],
+        next_row_id=found["next_row_id"] or notes.get("next_row_id", 0),
+    )
+    return TableOutcome(LOADED, found["n_rows"], len(layout.columns), sum(found["n_values"]))
+
+
+def _is_current(version: Version, layout: TableLayout | None, row_ids: bool) -> bool:
+    """Whether loading a table's files would give the version that is stored."""
+    is_same = layout is not None and version.notes.get("fingerprints") == [layout.fingerprint]
+    return is_same and row_ids == (ROW_ID in version.schema.names)
+
+
+def _backfill_files(
+    warehouse: Warehouse, marked: DataFrame, stored: Mapping[str, Version]
+) -> DataFrame:
+    """The excluded files that are not logged yet, and their tables' others where none is stored."""
+    listed = ["file_id", "table_name"]
+    waiting = marked.where("is_excluded")
     if warehouse.has(METADATA, FILE_LOG):
-        waiting = waiting.join(warehouse.read(METADATA, FILE_LOG), waiting.columns, "anti")
-    names = collect_bounded(waiting.select("table_name").distinct(), "tables")
-    return marked.where(F.col("table_name").isin([row.table_name for row in names]))
+        waiting = waiting.join(warehouse.read(METADATA, FILE_LOG).select(listed), listed, "anti")
+    names = _table_names(waiting)
+    if foreign := [n for n in names & stored.keys() if "fingerprints" not in stored[n].notes]:
+        raise ValueError(f"load these tables again before adding files to them: {sorted(foreign)}")
+    starts_afresh = F.col("table_name").isin(list(names - stored.keys()))
+    return marked.where(starts_afresh).unionByName(waiting.where(~starts_afresh))
 
 
-def _store_ledgers(warehouse: Warehouse, inspected: DataFrame, rules: StackingRules) -> None:
-    """Add the files' variables and failures, in place of what was known of the same tables."""
-    names, inventory = inspected.select("table_name"), variable_inventory(inspected, rules)
-    warehouse.replace_rows(METADATA, VARIABLE_INVENTORY, inventory, names)
-    warehouse.replace_rows(METADATA, DOWNLOAD_ERRORS, failures(inspected), names.toDF("data_type"))
+def _table_names(files: DataFrame) -> set[str]:
+    return {name for (name,) in collect_bounded(files.select("table_name").distinct(), "tables")}
 
 
 def _report(log: DataFrame, outcomes: dict[str, TableOutcome]) -> DataFrame:

@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from answermill.functions.text import strip_quotes
 from answermill.jobs.ingest import VARIABLE_INVENTORY
+from answermill.operators.audit import header_order_mismatches
 from answermill.operators.catalog import describe_tables, describe_variables
-from answermill.operators.codebook import merge_release
-from answermill.operators.reshape import union_all
+from answermill.operators.codebook import VARIABLE, merge_release
 from answermill.runtime import run_concurrently
-from answermill.sources.delimited import bad_records
+from answermill.sources.delimited import ParsedFiles
 from answermill.sources.release import CODEBOOK_FILE, METADATA_FILES, TABLE_FILE, VARIABLE_FILE
+from answermill.sources.scratch import ScratchFolder
 from answermill.sources.versions import Version
 from answermill.sources.warehouse import METADATA, Warehouse
 
 CODEBOOK = "codebook"
+TABLE_DOCS = "table_docs"
+VARIABLE_DOCS = "variable_docs"
 TABLE_DESCRIPTIONS = "table_descriptions"
 VARIABLE_CATALOG = "variable_catalog"
 REJECTED_RECORDS = "rejected_records"
+HEADER_DIFFERENCES = "header_differences"
+
+# By file name, the usual header names in the order that its fields are declared to have.
+ColumnOrders = Mapping[str, Sequence[str]]
+USUAL_ORDERS: ColumnOrders = {kind.file_name: kind.header for kind in METADATA_FILES}
 
 
 @dataclass(frozen=True)
@@ -30,30 +40,56 @@ class Documentation:
     table_docs: DataFrame
     variable_docs: DataFrame
 
-    @classmethod
-    def from_release(cls, text_files: DataFrame) -> Documentation:
-        """The good records of a release's metadata files."""
-        return cls(*(kind.read(text_files) for kind in (CODEBOOK_FILE, TABLE_FILE, VARIABLE_FILE)))
+
+def store_documentation(warehouse: Warehouse, documentation: Documentation) -> Documentation:
+    """Store the codebook of documentation that came as tables."""
+    codebook = warehouse.write(METADATA, CODEBOOK, documentation.codebook)
+    return replace(documentation, codebook=codebook)
+
+
+def load_documentation(
+    warehouse: Warehouse, text_files: DataFrame, column_orders: ColumnOrders | None = None
+) -> Documentation:
+    """Parse a release's metadata files, once, into a stored table per file name.
+
+    Fields belong to the names in their file's header, or to the declared ones by position if the
+    file name is in `column_orders`. Bad records are set aside, and headers that differ from the
+    declared or usual order are reported in `HEADER_DIFFERENCES`; neither fails the load.
+    """
+    orders = {**USUAL_ORDERS, **(column_orders or {})}
+    headers = {kind.key: orders[kind.file_name] for kind in METADATA_FILES}
+    declared = [kind.key for kind in METADATA_FILES if kind.file_name in (column_orders or {})]
+    with ScratchFolder(warehouse.spark, "metadata") as scratch:
+        parsed = ParsedFiles(text_files, headers, scratch, by_position=declared)
+        differences = header_order_mismatches(text_files, headers)
+        *tables, _, _ = run_concurrently(
+            warehouse.spark,
+            lambda: warehouse.write(METADATA, CODEBOOK, CODEBOOK_FILE.table(parsed)),
+            lambda: warehouse.write(METADATA, TABLE_DOCS, strip_quotes(TABLE_FILE.table(parsed))),
+            lambda: warehouse.write(
+                METADATA, VARIABLE_DOCS, strip_quotes(VARIABLE_FILE.table(parsed))
+            ),
+            lambda: warehouse.write(METADATA, HEADER_DIFFERENCES, differences),
+            lambda: set_aside_bad_records(warehouse, parsed),
+        )
+    return Documentation(*tables)
 
 
 def store_metadata(warehouse: Warehouse, documentation: Documentation) -> None:
-    """Store the codebook, and describe the tables and variables in the stored inventory."""
+    """Describe each table and each variable of the stored inventory."""
+    variables = warehouse.read(METADATA, VARIABLE_INVENTORY).select(*VARIABLE).distinct()
     run_concurrently(
         warehouse.spark,
-        lambda: warehouse.write(METADATA, CODEBOOK, documentation.codebook),
         lambda: store_table_descriptions(warehouse, documentation.table_docs),
-        lambda: store_variable_catalog(warehouse, documentation.variable_docs),
+        lambda: store_variable_catalog(warehouse, documentation.variable_docs, variables),
     )
 
 
-def load_metadata_files(warehouse: Warehouse, text_files: DataFrame) -> None:
-    """`store_metadata` from a release's text files, setting bad records aside."""
-    files = union_all(kind.files(text_files) for kind in METADATA_FILES)
-    run_concurrently(
-        warehouse.spark,
-        lambda: store_metadata(warehouse, Documentation.from_release(text_files)),
-        lambda: set_aside_bad_records(warehouse, files),
-    )
+def load_metadata_files(
+    warehouse: Warehouse, text_files: DataFrame, column_orders: ColumnOrders | None = None
+) -> None:
+    """Build the Metadata layer from a release's text files."""
+    store_metadata(warehouse, load_documentation(warehouse, text_files, column_orders))
 
 
 def store_table_descriptions(warehouse: Warehouse, table_docs: DataFrame) -> DataFrame:
@@ -62,10 +98,13 @@ def store_table_descriptions(warehouse: Warehouse, table_docs: DataFrame) -> Dat
     return warehouse.write(METADATA, TABLE_DESCRIPTIONS, describe_tables(table_docs, inventory))
 
 
-def store_variable_catalog(warehouse: Warehouse, variable_docs: DataFrame) -> DataFrame:
-    """Create or replace the catalogue: the stored inventory, row for row, with descriptions."""
-    inventory = warehouse.read(METADATA, VARIABLE_INVENTORY)
-    return warehouse.write(METADATA, VARIABLE_CATALOG, describe_variables(inventory, variable_docs))
+def store_variable_catalog(
+    warehouse: Warehouse, variable_docs: DataFrame, variables: DataFrame | None = None
+) -> DataFrame:
+    """Create or replace the catalogue: the variables, or each inventory row, with descriptions."""
+    if variables is None:
+        variables = warehouse.read(METADATA, VARIABLE_INVENTORY)
+    return warehouse.write(METADATA, VARIABLE_CATALOG, describe_variables(variables, variable_docs))
 
 
 def draft_merged_codebook(warehouse: Warehouse, text_files: DataFrame) -> Version:
@@ -74,16 +113,14 @@ def draft_merged_codebook(warehouse: Warehouse, text_files: DataFrame) -> Versio
     Until then readers see the old codebook, and afterwards the new one, never a mix.
     """
     stored = warehouse.read(METADATA, CODEBOOK).select(*CODEBOOK_FILE.fields)
-    merged = merge_release(stored, CODEBOOK_FILE.read(text_files))
-    draft, _ = run_concurrently(
-        warehouse.spark,
-        lambda: warehouse.draft(METADATA, CODEBOOK, merged),
-        lambda: set_aside_bad_records(warehouse, CODEBOOK_FILE.files(text_files)),
-    )
-    return draft
+    with ScratchFolder(warehouse.spark, "release") as scratch:
+        parsed = CODEBOOK_FILE.parse(text_files, scratch)
+        set_aside_bad_records(warehouse, parsed)
+        return warehouse.draft(
+            METADATA, CODEBOOK, merge_release(stored, CODEBOOK_FILE.table(parsed))
+        )
 
 
-def set_aside_bad_records(warehouse: Warehouse, files: DataFrame) -> None:
+def set_aside_bad_records(warehouse: Warehouse, parsed: ParsedFiles) -> None:
     """Log the bad records of some text files, in place of those of earlier files of their names."""
-    names = files.select("folder", "file_name")
-    warehouse.replace_rows(METADATA, REJECTED_RECORDS, bad_records(files), names)
+    warehouse.replace_rows(METADATA, REJECTED_RECORDS, parsed.bad_records(), parsed.kinds())

@@ -1,6 +1,7 @@
 """The one pass over the content of delivered files, which sorts their blocks by table.
 
 Files of all tables lie mixed together. After this pass, each table's own job reads only its share.
+Every task writes the blocks that it has read, so no content is shuffled.
 """
 
 from __future__ import annotations
@@ -45,9 +46,8 @@ class StagedFiles:
         if skip_records_of and "records" in blocks.columns:
             is_needed = ~F.col("table_name").isin(list(skip_records_of))
             blocks = blocks.withColumn("records", F.when(is_needed, F.col("records")))
-        # Rebalancing merges the blocks of small tables and splits those of large ones.
         blocks = blocks.withColumn("folder", table_folder(F.col("table_name")))
-        self._blocks = scratch.store(blocks.hint("rebalance", "folder"), "folder", **_STAGE_OPTIONS)
+        self._blocks = scratch.store(blocks, "folder", **_STAGE_OPTIONS)
         self.inspected = self._blocks.where("first_record = 0")
         self.layouts = read_layouts(self.inspected, rules)
 
@@ -64,14 +64,17 @@ def stack_table(
 ) -> DataFrame:
     """One table's records, with declared columns, without going through a warehouse.
 
-    A column that no file has is null. A type clash that no rule covers or a fractional key fails.
+    The headers are read first, and the records are then decoded where they lie. A column that no
+    file has is null. A type clash that no rule covers or a fractional key fails, whether or not its
+    column is declared.
     """
-    spark = files.sparkSession
-    declared = small_frame(spark, [], schema)
-    own_files = files.where(F.col("table_name") == table_name)
-    staged = StagedFiles(own_files, ScratchFolder(spark, "stack"), rules)
-    if table_name not in staged.layouts:
+    declared = small_frame(files.sparkSession, [], schema)
+    inspected = inspect_files(files.where(F.col("table_name") == table_name))
+    layout = read_layouts(inspected, rules).get(table_name)
+    if layout is None:
         return declared
-    layout = staged.layouts[table_name].only(declared.columns)
-    stacked = layout.with_whole_keys(layout.decode(staged.blocks(table_name)))
-    return stacked.to(declared.schema)
+    layout = layout.only(declared.columns)
+    failure = F.raise_error(f"{table_name} holds a key that is not whole")
+    is_sound = F.when(F.expr(layout.bad_key_sql()), failure).otherwise(True)
+    decoded = layout.decode(record_blocks(inspected)).where(is_sound)
+    return layout.with_whole_keys(decoded).to(declared.schema)

@@ -22,15 +22,15 @@ Tables = Mapping[str, DataFrame]
 ChosenColumns = Mapping[str, Sequence[str]]
 
 
-def with_row_id(table: DataFrame) -> DataFrame:
-    """Add a unique `row_id`, since keys and even whole rows repeat.
+def with_row_id(table: DataFrame, least: int = 0) -> DataFrame:
+    """Add a unique `row_id` from `least` upwards, since keys and even whole rows repeat.
 
     The ids cost no shuffle, but hold only for one evaluation: store the result before joining on
     them.
     """
     if ROW_ID in (column.lower() for column in table.columns):
         raise ValueError(f"the table already has a column {ROW_ID}")
-    return table.withColumn(ROW_ID, F.monotonically_increasing_id())
+    return table.withColumn(ROW_ID, F.monotonically_increasing_id() + least)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

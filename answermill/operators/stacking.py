@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from answermill.conventions import KEY_CANDIDATES
+from answermill.conventions import KEY_CANDIDATES, ROW_ID
 from answermill.functions.codes import code_text_sql
 from answermill.functions.text import identifier, without_line_breaks_sql
 from answermill.runtime import collect_bounded
@@ -38,12 +40,16 @@ class StackingRules:
 
 @dataclass(frozen=True)
 class TableLayout:
-    """A stacked table's columns, in order, each with the types that its files give it."""
+    """A stacked table's columns, in order, each with the types that its files give it.
+
+    The `fingerprint` stands for the readable files that feed it, and for the rules.
+    """
 
     table_name: str
     columns: dict[str, set[str]]
     has_records: bool
     rules: StackingRules
+    fingerprint: str
 
     @property
     def clashes(self) -> list[str]:
@@ -55,10 +61,21 @@ class TableLayout:
         ]
 
     def only(self, names: Sequence[str]) -> TableLayout:
-        """The layout of some columns. The others are then not decoded at all."""
-        wanted = {name.upper() for name in names}
+        """The layout of some columns, and of those that need checking. No other is decoded."""
+        wanted = {*map(str.upper, names), *self.clashes, *self._keys()}
         return replace(self, columns={n: t for n, t in self.columns.items() if n in wanted})
 
+    def after(self, stored: StructType) -> TableLayout:
+        """The layout of a stored table once these files are added to it."""
+        columns = {
+            field.name: {"string" if isinstance(field.dataType, StringType) else "double"}
+            for field in stored
+            if field.name != ROW_ID
+        }
+        for name, types in self.columns.items():
+            columns[name] = columns.get(name, set()) | types
+        return replace(self, columns=columns, has_records=True)
+
     def decode(self, blocks: DataFrame) -> DataFrame:
         """The records of this table's blocks as clean columns, with keys still as doubles."""
         if self.clashes:
@@ -82,15 +99,11 @@ class TableLayout:
         """SQL that tells whether a decoded record has a key that is no whole 64-bit number."""
         return " OR ".join(_is_fractional_sql(key) for key in self._keys()) or "false"
 
-    def with_whole_keys(self, decoded: DataFrame, *, strict: bool = True) -> DataFrame:
-        """Make keys bigint. A cast would silently cut off a fraction, so `strict` fails on one."""
-        keys = {}
-        for key in self._keys():
-            whole = F.col(identifier(key)).try_cast("bigint")
-            failure = F.raise_error(f"{self.table_name}.{key} holds a key that is not whole")
-            checked = F.when(F.expr(_is_fractional_sql(key)), failure).otherwise(whole)
-            keys[key] = checked if strict else whole
-        return decoded.withColumns(keys)
+    def with_whole_keys(self, decoded: DataFrame) -> DataFrame:
+        """Make keys bigint. That cuts off a fraction, so the caller must check `bad_key_sql`."""
+        return decoded.withColumns(
+            {k: F.col(identifier(k)).try_cast("bigint") for k in self._keys()}
+        )
 
     def _keys(self) -> list[str]:
         return [
@@ -111,21 +124,23 @@ def file_columns(inspected: DataFrame, rules: StackingRules = StackingRules()) -
     )
     is_stamped = F.col("table_name").isin(list(rules.cycle_tables))
     variables = F.when(is_stamped, F.array_append("variables", stamp)).otherwise(F.col("variables"))
-    stamped = inspected.withColumn("variables", variables)
-    return file_variables(stamped, "file_id", "table_name", "n_records")
+    identity = F.xxhash64("file_id", "survey_years", "n_bytes", "content_mark")
+    stamped = inspected.withColumns({"variables": variables, "file_hash": identity})
+    return file_variables(stamped, "file_id", "table_name", "n_records", "file_hash")
 
 
 def variable_inventory(inspected: DataFrame, rules: StackingRules = StackingRules()) -> DataFrame:
-    """(variable_name, table_name) for every column of every readable file, with repeats."""
-    return file_columns(inspected, rules).select("variable_name", "table_name")
+    """(variable_name, table_name, file_id) for every column of every readable file."""
+    return file_columns(inspected, rules).select("variable_name", "table_name", "file_id")
 
 
-def table_columns(columns: DataFrame) -> DataFrame:
+def table_columns(columns: DataFrame, *aggregates: Column) -> DataFrame:
     """Reduce the columns of files to those of tables. `position` sorts by first appearance."""
     return columns.groupBy("table_name", "variable_name").agg(
         F.min(F.struct("file_id", "ordinal")).alias("position"),
         F.collect_set("data_type").alias("data_types"),
         F.bool_or(F.col("n_records") > 0).alias("has_records"),
+        *aggregates,
     )
 
 
@@ -133,7 +148,8 @@ def read_layouts(
     inspected: DataFrame, rules: StackingRules = StackingRules()
 ) -> dict[str, TableLayout]:
     """The layout of every table that has a readable file."""
-    rows = collect_bounded(table_columns(file_columns(inspected, rules)), "table columns")
+    files = F.bit_xor("file_hash").alias("files")
+    rows = collect_bounded(table_columns(file_columns(inspected, rules), files), "table columns")
     by_table = defaultdict(list)
     for row in sorted(rows, key=lambda row: (row.table_name, row.position)):
         by_table[row.table_name].append(row)
@@ -143,6 +159,9 @@ def read_layouts(
             columns={row.variable_name: set(row.data_types) for row in columns},
             has_records=any(row.has_records for row in columns),
             rules=rules,
+            fingerprint=hashlib.sha256(
+                f"{rules} {[c.files for c in columns]}".encode()
+            ).hexdigest(),
         )
         for name, columns in by_table.items()
     }

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from answermill.conventions import KEY_CANDIDATES, ROW_ID
-from answermill.functions.codes import cell_sql, code_text_sql, is_number
-from answermill.functions.text import fold_name, identifier
+from answermill.functions.codes import cell_text_sql
+from answermill.functions.text import fold_name, identifier, text_columns
 from answermill.operators.code_lists import CodeLists, read_code_lists
 from answermill.sources.scratch import checkpoint
 
@@ -84,33 +83,47 @@ def read_codings(
     }
 
 
-def preview(table: DataFrame, coding: Coding, n_rows: int = 10) -> DataFrame:
-    """A table's first rows by key, each twice: in the `layer` raw and in the `layer` translated.
+def key_column(columns: Sequence[str]) -> str | None:
+    """The most preferred key candidate among a table's columns, as the table spells it."""
+    by_name = {fold_name(column): column for column in columns}
+    return next((by_name[name] for name in KEY_CANDIDATES if name in by_name), None)
+
+
+def preview(raw: DataFrame, translated: DataFrame, n_rows: int = 10) -> DataFrame:
+    """A table's first rows by key, from the `layer` raw and from the `layer` translated.
 
-    Both get a `row_no`, and the raw ones show their codes as text so that they fit one schema.
+    Both get a `row_no`, and the raw ones show their codes as text so that they fit one schema. With
+    row ids, equal numbers are the same row. Without, each layer settles ties by its own values.
     """
-    key_first = sorted(table.columns, key=lambda column: column != coding.key)
-    order = [identifier(column) for column in key_first]
-    numbered = checkpoint(
+    first = checkpoint(_first_rows(raw, n_rows))
+    if ROW_ID in raw.columns and ROW_ID in translated.columns:
+        labelled = translated.join(F.broadcast(first.select(ROW_ID, "row_no")), ROW_ID)
+    else:
+        labelled = _first_rows(translated, n_rows)
+    coded = set(text_columns(translated))
+    texts = {
+        field.name: F.expr(cell_text_sql(field)) for field in raw.schema if field.name in coded
+    }
+    shown = ["row_no", *map(identifier, translated.drop(ROW_ID).columns)]
+    first = first.withColumns(texts).selectExpr("'raw' AS layer", *shown)
+    return first.union(labelled.selectExpr("'translated'", *shown))
+
+
+def _first_rows(table: DataFrame, n_rows: int) -> DataFrame:
+    key = key_column(table.columns)
+    order = [identifier(c) for c in sorted(table.columns, key=lambda c: (c != key, c == ROW_ID))]
+    return (
         table.orderBy(*order)
         .limit(n_rows)
         .agg(F.posexplode(F.sort_array(F.collect_list(F.struct(*order)))).alias("slot", "row"))
         .selectExpr("slot + 1 AS row_no", "row.*")
     )
-    coded = coding.categorical if coding.is_translatable else []
-    raw = numbered.withColumns({name: _code_text(table.schema[name]) for name in coded})
-    translated = coding.label(numbered, coded)
-    shown = ["row_no", *map(identifier, coding.column_order(table))]
-    return raw.selectExpr("'raw' AS layer", *shown).union(
-        translated.selectExpr("'translated'", *shown)
-    )
 
 
 def _assign_roles(
     table_name: str, columns: list[str], code_lists: CodeLists, declared: Collection[str] | None
 ) -> Coding:
-    by_name = {fold_name(column): column for column in columns}
-    key = next((by_name[name] for name in KEY_CANDIDATES if name in by_name), None)
+    key = key_column(columns)
     variables = [column for column in columns if column not in (key, ROW_ID)]
     if declared is None:
         numeric = [c for c in variables if any(entry.is_range for entry in code_lists.of(c))]
@@ -120,8 +133,3 @@ def _assign_roles(
     is_known = declared is not None or bool(code_lists.first_entries)
     is_translatable = is_known and key is not None and bool(categorical)
     return Coding(table_name, key, categorical, numeric, is_translatable, code_lists)
-
-
-def _code_text(field: StructField) -> Column:
-    cell = cell_sql(field)
-    return F.expr(code_text_sql(cell) if is_number(field) else cell)

@@ -20,7 +20,6 @@ from answermill.operators.manifest import mark_excluded, named_files, public_fil
 from answermill.operators.skew import with_group_summary
 from answermill.operators.stacking import schema_drift
 from answermill.plans.inputs import default_load_files
-from answermill.runtime import spread
 from answermill.sources.export import read_tsv, write_tsv
 from answermill.sources.scratch import scratch_path
 from answermill.sources.tables import read_table, read_tables
@@ -107,19 +106,19 @@ def backfill_excluded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     inputs = read_tables(spark, data_dir, "source_files", "exclusions")
     before = ingest(warehouse, *inputs).selectExpr("table_name", "n_rows AS rows_before")
-    rebuilt = ingest(warehouse, *inputs, backfill=True).where("status = 'loaded'")
-    variables = warehouse.read(METADATA, VARIABLE_INVENTORY).distinct()
+    added = ingest(warehouse, *inputs, backfill=True).where("status = 'loaded'")
+    variables = warehouse.read(METADATA, VARIABLE_INVENTORY).drop("file_id").distinct()
     return (
         count_files(warehouse.read(METADATA, FILE_LOG).where("is_excluded"))
         .join(before, "table_name", "left")
-        .join(rebuilt.select("table_name", "n_rows"), "table_name", "left")
+        .join(added.select("table_name", "n_rows"), "table_name", "left")
         .join(variables.groupBy("table_name").count(), "table_name", "left")
         .selectExpr(
             "table_name",
             "n_files",
             "n_failed",
             "coalesce(rows_before, 0) AS rows_before",
-            "coalesce(n_rows, rows_before, 0) AS rows_after",
+            "coalesce(rows_before, 0) + coalesce(n_rows, 0) AS rows_after",
             "int(coalesce(count, 0)) AS n_variables",
         )
     )
@@ -127,6 +126,6 @@ def backfill_excluded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_raw_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the food diary as tab-separated text, and return it as read back from the files."""
-    records = strip_line_breaks(spread(read_table(spark, data_dir, "food_records")))
+    records = strip_line_breaks(read_table(spark, data_dir, "food_records"))
     folder = write_tsv(records, scratch_path(spark, "export"), mode="overwrite")
     return read_tsv(spark, folder, records.schema)

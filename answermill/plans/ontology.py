@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answermill.models.term_suggestions import suggest_terms
+from answermill.operators.extraction import extract_concept
 from answermill.operators.graph import ancestors, connected_groups
 from answermill.operators.terms import (
     best_terms,
@@ -17,7 +18,7 @@ from answermill.operators.terms import (
 )
 from answermill.sources.delimited import good_records
 from answermill.sources.release import ONTOLOGY_FOLDER
-from answermill.sources.tables import read_table, read_tables
+from answermill.sources.tables import read_respondent_tables, read_table, read_tables
 
 CONCEPT = "kidney finding"
 
@@ -42,6 +43,13 @@ def variables_under_concept(spark: SparkSession, data_dir: str) -> DataFrame:
     return variables_under(*_mappings_and_links(spark, data_dir), CONCEPT)
 
 
+def extract_concept_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every respondent's answers and measurements that concern a kidney finding of any kind."""
+    tables = read_respondent_tables(spark, data_dir)
+    codebook = read_table(spark, data_dir, "codebook")
+    return extract_concept(CONCEPT, tables, codebook, *_mappings_and_links(spark, data_dir))
+
+
 def ontology_xref_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of identifiers that are declared equivalent, directly or through others."""
     return connected_groups(equivalences_of(read_table(spark, data_dir, "ontology_links")))

@@ -1,6 +1,6 @@
 """The ontology queries in DuckDB SQL."""
 
-from answermill.plans.common_sql import fold
+from answermill.plans.common_sql import BOOK, LABELLED, ROLES, cells, fold
 
 _NAMES = """names AS (
     SELECT subject_term AS term, min(object_value) AS term_label
@@ -84,6 +84,18 @@ FROM mapped JOIN below USING (term)
 GROUP BY table_name, variable_name
 """
 
+CONCEPT_DATA = f"""
+WITH {BOOK}, {ROLES}, {cells()}, {LABELLED}
+SELECT
+    seqn, table_name, variable_name,
+    CASE role WHEN 'categorical' THEN label END AS label,
+    CASE role WHEN 'numeric' THEN coalesce(number, try_cast(text AS DOUBLE)) END AS number_value
+FROM labelled
+JOIN roles USING (table_name, variable_name)
+JOIN ({VARIABLES_UNDER_CONCEPT}) USING (table_name, variable_name)
+WHERE role != 'key' AND response IS NOT NULL
+"""
+
 EQUIVALENCE_GROUPS = """
 WITH RECURSIVE
 links AS (

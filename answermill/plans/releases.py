@@ -7,23 +7,25 @@ from pyspark.sql import functions as F
 
 from answermill.functions.codes import code_text
 from answermill.functions.text import fold, identifier, strip_quotes
-from answermill.jobs.metadata import (
-    CODEBOOK,
-    TABLE_DESCRIPTIONS,
-    VARIABLE_CATALOG,
-    draft_merged_codebook,
-    load_metadata_files,
-    set_aside_bad_records,
-)
+from answermill.jobs import metadata
+from answermill.jobs.metadata import CODEBOOK, TABLE_DOCS, VARIABLE_DOCS
 from answermill.jobs.ontology import load_ontology, parse_as
 from answermill.operators.audit import header_mismatches
 from answermill.operators.catalog import documented_variables
 from answermill.operators.codebook import VARIABLE, diff_release
+from answermill.operators.profile import count_distinct
 from answermill.operators.reshape import union_all
 from answermill.plans.inputs import inventoried_warehouse
-from answermill.runtime import run_concurrently, small_frame
+from answermill.runtime import small_frame
 from answermill.sources.delimited import bad_records
-from answermill.sources.release import CODEBOOK_FILE, MAPPING_FOLDER, ONTOLOGY_FOLDER, VARIABLE_FILE
+from answermill.sources.release import (
+    CODEBOOK_FILE,
+    MAPPING_FOLDER,
+    METADATA_FILES,
+    ONTOLOGY_FOLDER,
+    VARIABLE_FILE,
+)
+from answermill.sources.scratch import ScratchFolder
 from answermill.sources.tables import read_table
 from answermill.sources.warehouse import METADATA, Warehouse
 
@@ -52,20 +54,43 @@ MAPPING_LISTING = {
 
 def load_codebook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the release's codebook files as one typed table, setting bad records aside."""
-    warehouse, text_files = Warehouse.in_scratch(spark), read_table(spark, data_dir, "text_files")
-    codebook, _ = run_concurrently(
-        spark,
-        lambda: warehouse.write(METADATA, CODEBOOK, CODEBOOK_FILE.read(text_files)),
-        lambda: set_aside_bad_records(warehouse, CODEBOOK_FILE.files(text_files)),
-    )
-    return codebook
+    warehouse = Warehouse.in_scratch(spark)
+    with ScratchFolder(spark, "codebook") as scratch:
+        parsed = CODEBOOK_FILE.parse(read_table(spark, data_dir, "text_files"), scratch)
+        metadata.set_aside_bad_records(warehouse, parsed)
+        return warehouse.write(METADATA, CODEBOOK, CODEBOOK_FILE.table(parsed))
 
 
 def load_variable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release's variable descriptions, whatever their column order, without stray quotes."""
     text_files = read_table(spark, data_dir, "text_files")
-    set_aside_bad_records(Warehouse.in_scratch(spark), VARIABLE_FILE.files(text_files))
-    return strip_quotes(VARIABLE_FILE.read(text_files))
+    parsed = VARIABLE_FILE.parse(text_files, ScratchFolder(spark, "variables"))
+    metadata.set_aside_bad_records(Warehouse.in_scratch(spark), parsed)
+    return strip_quotes(VARIABLE_FILE.table(parsed))
+
+
+def load_metadata_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the metadata files by their usual column order, and report on each declared column."""
+    warehouse, text_files = Warehouse.in_scratch(spark), read_table(spark, data_dir, "text_files")
+    metadata.load_documentation(warehouse, text_files, metadata.USUAL_ORDERS)
+    tables = {
+        kind.file_name: warehouse.read(METADATA, name).toDF(*kind.header)
+        for kind, name in zip(METADATA_FILES, (CODEBOOK, TABLE_DOCS, VARIABLE_DOCS))
+    }
+    declared = [(name, c, c.upper()) for name, table in tables.items() for c in table.columns]
+    values = count_distinct(tables).withColumnRenamed("table_name", "file_name")
+    rejected = warehouse.read(METADATA, metadata.REJECTED_RECORDS).groupBy("file_name")
+    column = ["file_name", "column_name"]
+    headers = warehouse.read(METADATA, metadata.HEADER_DIFFERENCES).groupBy(column)
+    return (
+        small_frame(spark, declared, "file_name string, column_name string, variable_name string")
+        .join(values, ["file_name", "variable_name"], "left")
+        .join(rejected.agg(F.count("*").alias("n_rejected")), "file_name", "left")
+        .join(headers.agg(F.count("*").alias("n_other_headers")), column, "left")
+        .withColumn("n_values", F.col("n_rows") - F.col("n_null"))
+        .select(*column, "n_rows", "n_rejected", "n_values", "n_distinct", "n_other_headers")
+        .fillna(0)
+    )
 
 
 def rejected_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +107,13 @@ def audit_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_metadata_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the Metadata layer from the release, and count what it holds on each table."""
     warehouse = inventoried_warehouse(spark, data_dir)
-    text_files = read_table(spark, data_dir, "text_files")
-    load_metadata_files(warehouse, text_files)
-    pairs = warehouse.read(METADATA, VARIABLE_CATALOG).select(*VARIABLE).distinct()
+    metadata.load_metadata_files(warehouse, read_table(spark, data_dir, "text_files"))
+    pairs = warehouse.read(METADATA, metadata.VARIABLE_CATALOG).select(*VARIABLE)
     variables = pairs.withColumn("table_name", fold("table_name"))
-    documented = documented_variables(VARIABLE_FILE.read(text_files))
+    documented = documented_variables(warehouse.read(METADATA, VARIABLE_DOCS))
     counted = {
         "n_codebook_rows": warehouse.read(METADATA, CODEBOOK).dropna(subset="table_name"),
-        "n_descriptions": warehouse.read(METADATA, TABLE_DESCRIPTIONS),
+        "n_descriptions": warehouse.read(METADATA, metadata.TABLE_DESCRIPTIONS),
         "n_variables": variables,
         "n_documented": variables.join(documented, VARIABLE, "semi"),
     }
@@ -116,7 +140,7 @@ def merge_codebook_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the codebook, upsert the release into it, and return the merged table."""
     warehouse = Warehouse.in_scratch(spark)
     warehouse.write(METADATA, CODEBOOK, read_table(spark, data_dir, "codebook"))
-    draft_merged_codebook(warehouse, read_table(spark, data_dir, "text_files")).commit()
+    metadata.draft_merged_codebook(warehouse, read_table(spark, data_dir, "text_files")).commit()
     return warehouse.read(METADATA, CODEBOOK)
 
 

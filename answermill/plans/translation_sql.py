@@ -7,8 +7,11 @@ from answermill.plans.common_sql import (
     cells,
     code_text,
     column_types,
+    fold,
     translated,
 )
+from answermill.plans.translation import SLEEP_CODES, SLEEP_MEASUREMENTS
+from answermill.sources.tables import SLEEP_TABLES
 
 DEMOGRAPHIC_CODES = "riagendr ridreth1 dmdedu dmdmar dmdlang dmdsite survey_years".split()
 FOOD_CODES = "drxday drxfdcd drxmc drxmeal drxsrc drxnote".split()
@@ -58,3 +61,34 @@ FROM labelled
 WHERE variable_name = 'DIQ010' OR variable_name LIKE 'DQ%'
 GROUP BY variable_name, label
 """
+
+_POOLED_COLUMNS = ", ".join(
+    f"max({value}) FILTER (c.variable_name = '{name.upper()}') AS {name}"
+    for value, names in [
+        ("left(coalesce(usual, response), 256)", SLEEP_CODES),
+        ("number", SLEEP_MEASUREMENTS),
+    ]
+    for name in names
+)
+
+POOLED_SLEEP_DIARIES = f"""
+WITH {cells(SLEEP_TABLES)},
+wordings AS (
+    SELECT
+        {fold("table_name")} AS cycle, {fold("variable_name")} AS item,
+        {fold("code_or_value")} AS code, {fold("value_description")} AS folded, value_description
+    FROM sleep_codebook
+    WHERE cycle IN ('SLEEP_I', 'SLEEP_J', 'SLEEP_K') AND folded IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY cycle, item, code ORDER BY folded DESC, value_description DESC)
+),
+winners AS (
+    SELECT item, code, arg_max(value_description, cycle) AS usual
+    FROM wordings
+    GROUP BY item, code, folded
+    QUALIFY 1 = row_number() OVER (PARTITION BY item, code ORDER BY count(*) DESC, folded)
+)
+SELECT table_name, seqn, {_POOLED_COLUMNS}
+FROM cells c LEFT JOIN winners ON item = c.variable_name AND code = {fold("response")}
+GROUP BY table_name, row_no, seqn
+"""

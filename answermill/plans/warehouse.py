@@ -9,18 +9,35 @@ from answermill.jobs.build import build
 from answermill.jobs.ingest import ingest
 from answermill.jobs.metadata import Documentation
 from answermill.jobs.translation import translate_tables
-from answermill.operators.profile import count_distinct
+from answermill.operators.profile import count_distinct, variable_columns
+from answermill.operators.reshape import union_all
+from answermill.runtime import map_concurrently, small_frame
 from answermill.sources.tables import read_table, read_tables
-from answermill.sources.warehouse import METADATA, RAW, TRANSLATED, Warehouse
+from answermill.sources.warehouse import METADATA, ONTOLOGY, RAW, TRANSLATED, Warehouse, view_name
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole build, and profile every column of the Translated layer."""
-    warehouse = _built_warehouse(spark, data_dir)
-    profile = count_distinct(warehouse.read_layer(TRANSLATED))
-    profile = profile.withColumnRenamed("variable_name", "column_name")
-    columns = warehouse.column_catalog(TRANSLATED).drop("layer", "ordinal")
-    return columns.join(profile, ["table_name", "column_name"])
+    return profile_layer(_built_warehouse(spark, data_dir), TRANSLATED)
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and register a warehouse, then size its data tables by SQL from a new session."""
+    root = _built_warehouse(spark, data_dir, database_prefix="").root
+    later = spark.newSession()
+    reopened = Warehouse.open(later, root)
+
+    def size(layer_and_name: tuple[str, str]) -> DataFrame:
+        layer, name = layer_and_name
+        view = view_name(layer, name)
+        values = [layer, name.upper(), len(variable_columns(later.table(view)))]
+        return later.sql(f"SELECT ?, ?, count(*), ? FROM {view}", values)
+
+    tables = [(layer, n) for layer in (RAW, TRANSLATED, ONTOLOGY) for n in reopened.tables(layer)]
+    schema = "layer string, table_name string, n_rows bigint, n_columns int"
+    return union_all(
+        [small_frame(later, [], schema), *map_concurrently(later, size, tables).values()]
+    )
 
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +53,17 @@ def warehouse_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.column_catalog(RAW, TRANSLATED)
 
 
-def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def profile_layer(warehouse: Warehouse, layer: str) -> DataFrame:
+    """The type of each stored column of a layer, and its rows, nulls and distinct values."""
+    profile = count_distinct(warehouse.read_layer(layer))
+    profile = profile.withColumnRenamed("variable_name", "column_name")
+    columns = warehouse.column_catalog(layer).drop("layer", "ordinal")
+    return columns.join(profile, ["table_name", "column_name"])
+
+
+def _built_warehouse(spark: SparkSession, data_dir: str, **options) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark)
     delivery = read_tables(spark, data_dir, "source_files", "exclusions", "text_files")
     docs = read_tables(spark, data_dir, "codebook", "table_docs", "variable_docs")
-    build(warehouse, *delivery, Documentation(*docs))
+    build(warehouse, *delivery, Documentation(*docs), **options)
     return warehouse

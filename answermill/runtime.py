@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -9,21 +10,19 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from answermill.functions.text import identifier
+from answermill.functions.expressions import total
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 MAX_SCHEMA_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
 
-# The stored bytes that are worth a task of their own, and the most that are worth spreading.
-MIN_TASK_BYTES = 2**17
-MAX_SPREAD_BYTES = 2**24
+# The stored bytes that are worth a task of their own.
+TASK_BYTES = 64 * 2**20
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -73,14 +72,12 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a scan of a few megabytes to the idle cores, ahead of costly work on its rows.
+def deal_by_bytes(listing: DataFrame, size: Column | str, *order_by: str) -> DataFrame:
+    """Deal rows that stand for stored bytes to enough tasks for those bytes, in sorted ranges.
 
-    Spark reads such an input in one or two splits. A large one has enough and is not shuffled.
+    Such a list is tiny, so Spark would not spread it by itself.
     """
-    n_bytes = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_cores, n_bytes // MIN_TASK_BYTES)
-    if n_bytes > MAX_SPREAD_BYTES or n_tasks < 2 or n_tasks < 2 * len(rows.inputFiles()):
-        return rows
-    return rows.repartition(n_tasks, F.expr(f"hash({', '.join(map(identifier, rows.columns))})"))
+    n_bytes = listing.agg(total(size)).first()[0]
+    n_cores = listing.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(n_bytes / TASK_BYTES), min(n_cores, n_bytes >> 20), 1)
+    return listing.repartitionByRange(n_tasks, *order_by).sortWithinPartitions(*order_by)

@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches of a few thousand groups stay in a hash table instead of being sorted.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # A checkpoint is freed once no DataFrame needs it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A build compiles several plans per table.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line of every expression costs ten calls to the JVM for each.

@@ -3,18 +3,21 @@
 Spark's CSV reader binds all files by position to one schema, and the publisher's files swap,
 drop and add columns. So files are split into records and fields with Spark's text functions, and
 fields are bound by the names in their own file's header.
+
+A file is a row of (file_id, folder, file_name, file_text). One that comes in several rows, each
+with the header line, also has the number of `records_before` each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answermill.functions.expressions import let_sql, text_array
-from answermill.functions.text import array_sql
-from answermill.sources.filesystem import qualified
+from answermill.functions.expressions import by_pair, let_sql, text_array
+from answermill.runtime import small_frame
+from answermill.sources.scratch import ScratchFolder
 
 # Only the files of this folder enclose fields in double quotes.
 QUOTING_FOLDER = "metadata"
@@ -37,22 +40,59 @@ _PLAIN_LINE = r"((?:[^\r\n]++|\r(?!\n))*+)"
 _IS_QUOTING = f"folder = '{QUOTING_FOLDER}'"
 _FILE = ["file_id", "folder", "file_name"]
 
+# A folder and a file name. All files of a kind feed one table.
+FileKind = tuple[str, str]
 
-def read_text_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below a folder as a row of (file_id, folder, file_name, file_text)."""
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    relative = F.substr(path, F.lit(len(qualified(spark, root)) + 2))
-    return files.select(
-        F.xxhash64(relative).alias("file_id"),
-        F.regexp_extract(relative, "^(.*)/", 1).alias("folder"),
-        F.substring_index(relative, "/", -1).alias("file_name"),
-        F.col("value").alias("file_text"),
-    )
+
+class ParsedFiles:
+    """The records of some kinds of files, parsed in one pass and stored for every use.
+
+    `headers` has the names to keep of each kind. In the kinds that are read `by_position`, fields
+    take those names in turn, whatever the file's own header says.
+    """
+
+    def __init__(
+        self,
+        files: DataFrame,
+        headers: Mapping[FileKind, Sequence[str]],
+        scratch: ScratchFolder,
+        by_position: Collection[FileKind] = (),
+    ):
+        def of_kind(values: dict, data_type: str) -> Column:
+            return by_pair(values, data_type, "folder", "file_name")
+
+        self._headers = {kind: list(names) for kind, names in headers.items()}
+        self._numbers = {kind: number for number, kind in enumerate(headers)}
+        wanted = of_kind(self._headers, "array<string>")
+        declared = of_kind({kind: self._headers[kind] for kind in by_position}, "array<string>")
+        is_named = F.col("file_name").isin([file_name for _, file_name in headers])
+        records = _parse(files.where(is_named & wanted.isNotNull()), wanted, declared)
+        self._records = scratch.store(
+            records.withColumn("kind", of_kind(self._numbers, "int")), "kind"
+        )
+
+    def kinds(self) -> DataFrame:
+        """The (folder, file_name) pairs that were asked for."""
+        spark = self._records.sparkSession
+        return small_frame(spark, self._headers, "folder string, file_name string")
+
+    def good_records(self, kind: FileKind, fields: Mapping[str, str]) -> DataFrame:
+        """Like the function of this name, for the files of one kind."""
+        records = self._records.where((F.col("kind") == self._numbers[kind]) & F.isnull("reason"))
+        slot = self._headers[kind].index
+        return records.selectExpr(
+            *(f"_values[{slot(n)}] AS {column}" for column, n in fields.items())
+        )
+
+    def bad_records(self) -> DataFrame:
+        """Like the function of this name."""
+        return self._records.where("reason IS NOT NULL").drop("kind", "_values")
 
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Each file's `header` as an array of names, empty if it has no line. No more is parsed."""
+    if "records_before" in files.columns:
+        files = files.where("records_before = 0")
     quoted, plain = (
         rf"regexp_extract(file_text, r'\A(?:\r?\n)*+{line}', 1)" for line in (_RECORD, _PLAIN_LINE)
     )
@@ -68,24 +108,9 @@ def read_records(files: DataFrame, fields: Mapping[str, str] | None = None) -> D
     columns to header names. Such a column is null where the field is empty or the file lacks it.
     """
     fields = fields or {}
-    wanted = [*fields.values(), *INTEGER_FIELDS]
-    written = [f"get(_fields, _slots[{index}])" for index in range(len(wanted))]
-    chosen, integers = written[: len(fields)], written[len(fields) :]
-    parsed = f"""struct(
-        size(_fields) AS n_fields,
-        CASE
-            WHEN size(_fields) < _n_names THEN 'too_few_fields'
-            WHEN size(_fields) > _n_names THEN 'too_many_fields'
-            WHEN {" OR ".join(map(_is_no_integer_sql, integers))} THEN 'not_an_integer'
-        END AS reason,
-        transform(cast({array_sql(chosen)} AS array<string>), f -> {_value_sql("f")}) AS _values)"""
     values = (f"_values[{index}] AS {column}" for index, column in enumerate(fields))
-    return (
-        _record_lines(files, wanted)
-        # A generator is evaluated once per record; later filters cannot duplicate the parsing.
-        .selectExpr("*", f"inline(array({let_sql('_fields', _split_sql('_line'), parsed)}))")
-        .selectExpr(*_FILE, "bigint(record_no) AS record_no", "n_fields", "reason", *values)
-    )
+    records = _parse(files, text_array(fields.values()), F.lit(None))
+    return records.selectExpr("* EXCEPT (_values)", *values)
 
 
 def good_records(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -98,23 +123,43 @@ def bad_records(files: DataFrame) -> DataFrame:
     return read_records(files).where("reason IS NOT NULL")
 
 
-def _record_lines(files: DataFrame, wanted: list[str]) -> DataFrame:
+def _parse(files: DataFrame, wanted: Column, declared: Column) -> DataFrame:
+    """Each record's place, its `reason`, and the `_values` of the names wanted of its file."""
+    n_checked = len(INTEGER_FIELDS)
+    integers = [f"get(_fields, _slots[{index}])" for index in range(n_checked)]
+    written = f"transform(slice(_slots, {n_checked + 1}, size(_slots)), slot -> get(_fields, slot))"
+    parsed = f"""struct(
+        size(_fields) AS n_fields,
+        CASE
+            WHEN size(_fields) < _n_names THEN 'too_few_fields'
+            WHEN size(_fields) > _n_names THEN 'too_many_fields'
+            WHEN {" OR ".join(map(_is_no_integer_sql, integers))} THEN 'not_an_integer'
+        END AS reason,
+        transform({written}, f -> {_value_sql("f")}) AS _values)"""
+    # A generator is evaluated once per record; later filters cannot duplicate the parsing.
+    parsed = f"inline(array({let_sql('_fields', _split_sql('_line'), parsed)}))"
+    lines = _record_lines(files, F.concat(text_array(INTEGER_FIELDS), wanted), declared)
+    return lines.selectExpr(*_FILE, "record_no", parsed)
+
+
+def _record_lines(files: DataFrame, wanted: Column, declared: Column) -> DataFrame:
     """Each record's text, with its file's number of names and the `_slots` of the wanted ones."""
     lines = rf"""array_remove(if({_IS_QUOTING},
         regexp_extract_all(file_text, r'{_RECORD}', 1), split(file_text, r'\r?\n')), '')"""
+    before = "records_before" if "records_before" in files.columns else "0"
+    header = F.coalesce(declared, F.expr(_names_sql("get(_lines, 0)")))
     return (
-        files.selectExpr(*_FILE, f"{lines} AS _lines")
-        .selectExpr("*", f"{_names_sql('get(_lines, 0)')} AS _header")
-        .withColumn("_wanted", text_array(wanted))
+        files.selectExpr(*_FILE, f"bigint({before}) AS _before", f"{lines} AS _lines")
+        .withColumns({"_header": header, "_wanted": wanted})
         .selectExpr(
-            *_FILE,
-            "_lines",
+            "* EXCEPT (_header, _wanted)",
             "size(_header) AS _n_names",
             "transform(_wanted, name -> int(array_position(_header, name)) - 1) AS _slots",
         )
         # Being outer spares the optimizer from splitting each file again to see if it is empty.
         .selectExpr("* EXCEPT (_lines)", "posexplode_outer(_lines) AS (record_no, _line)")
         .where("record_no > 0")
+        .withColumn("record_no", F.expr("_before + record_no"))
         .repartition("file_id", F.expr(f"record_no DIV {RECORDS_PER_RUN}"))
     )
 

@@ -15,8 +15,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answermill.sources.delimited import read_records, read_text_folder
+from answermill.sources.delimited import read_records
 from answermill.sources.filesystem import qualified
+from answermill.sources.text_folder import read_text_folder
 
 MANIFEST_FIELDS = {
     "table_name": "Table",
@@ -52,9 +53,8 @@ def read_manifest(spark: SparkSession, path: str, files_root: str) -> DataFrame:
 
 def _read_list(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
     """A list that steers the load. Skipping a bad line would go unnoticed, so it fails the job."""
-    file = spark.read.text(path, wholetext=True).selectExpr(
-        "0L AS file_id", "'' AS folder", "_metadata.file_name", "value AS file_text"
-    )
+    folder, _, name = qualified(spark, path).rpartition("/")
+    file = read_text_folder(spark, folder, name)
     failure = "raise_error(format_string('%s, record %d: %s', file_name, record_no, reason))"
     records = read_records(file, fields).where(f"if(reason IS NULL, true, {failure})")
     return records.select("record_no", *fields)

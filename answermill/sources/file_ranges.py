@@ -15,25 +15,26 @@ from answermill.runtime import ship_with_tasks
 
 TAIL_BYTES = 2**16
 
-_PROBE_SCHEMA = "_head binary, n_bytes bigint, _used_bytes bigint"
+_PROBE_SCHEMA = "_head binary, n_bytes bigint, _used_bytes bigint, content_mark bigint"
 
 
 def probe_files(files: DataFrame, head_bytes: int) -> DataFrame:
-    """Add each `file_path`'s first bytes, its size and its size without trailing blanks.
+    """Add each `file_path`'s first bytes, its size with and without trailing blanks, and its time.
 
-    All three are null for an absent file. Any other storage failure fails the task, so that
+    All four are null for an absent file. Any other storage failure fails the task, so that
     Spark retries it instead of logging a sound file as damaged.
     """
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, path in enumerate(batch["file_path"].to_pylist()):
-                head, size, used = _probe(path, head_bytes)
+                head, size, used, changed_at = _probe(path, head_bytes)
                 yield (
                     batch.slice(index, 1)
                     .append_column("_head", pa.array([head], pa.binary()))
                     .append_column("n_bytes", pa.array([size], pa.int64()))
                     .append_column("_used_bytes", pa.array([used], pa.int64()))
+                    .append_column("content_mark", pa.array([changed_at], pa.int64()))
                 )
 
     schema = StructType([*files.schema, *StructType.fromDDL(_PROBE_SCHEMA)])
@@ -41,10 +42,24 @@ def probe_files(files: DataFrame, head_bytes: int) -> DataFrame:
     return files.repartition(n_tasks, "file_id").mapInArrow(probe, schema)
 
 
-def read_range(path: str, start: int, length: int) -> bytes:
-    """Some bytes of a file."""
-    with open_file(path) as file:
-        return file.read_at(length, start)
+class RangeReader:
+    """Reads byte ranges, and keeps a file open for as long as they are of the same one."""
+
+    def __init__(self):
+        self._path = self._file = None
+
+    def read(self, path: str, start: int, length: int) -> bytes:
+        """Some bytes of a file."""
+        if path != self._path:
+            self.close()
+            self._path, self._file = path, open_file(path)
+        return self._file.read_at(length, start)
+
+    def close(self) -> None:
+        """Close the file that is open, if any."""
+        if self._file is not None:
+            self._file.close()
+        self._path = self._file = None
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -59,13 +74,15 @@ def open_file(path: str) -> pa.NativeFile:
     return system.open_input_file(location)
 
 
-def _probe(path: str | None, head_bytes: int) -> tuple[bytes | None, int | None, int | None]:
+def _probe(path: str | None, head_bytes: int) -> tuple:
     if not path:
-        return None, None, None
+        return (None,) * 4
+    system, location = locate(path)
     try:
-        file = open_file(path)
+        file = system.open_input_file(location)
     except FileNotFoundError:
-        return None, None, None
+        return (None,) * 4
+    changed_at = system.get_file_info(location).mtime_ns
     with file:
         size = used = file.size()
         tail = b""
@@ -73,7 +90,7 @@ def _probe(path: str | None, head_bytes: int) -> tuple[bytes | None, int | None,
             start = max(used - TAIL_BYTES, 0)
             tail = file.read_at(used - start, start).rstrip(b" ")
             used = start + len(tail)
-        return file.read_at(min(head_bytes, size), 0), size, used
+        return file.read_at(min(head_bytes, size), 0), size, used, changed_at
 
 
 ship_with_tasks(__name__)

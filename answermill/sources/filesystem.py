@@ -17,6 +17,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, location = hadoop_path(spark, path)
+    return system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, or none if it does not exist."""
     system, location = hadoop_path(spark, folder)

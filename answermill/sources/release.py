@@ -7,7 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answermill.sources.delimited import INTEGER_FIELDS, QUOTING_FOLDER, good_records
+from answermill.sources.delimited import (
+    INTEGER_FIELDS,
+    QUOTING_FOLDER,
+    FileKind,
+    ParsedFiles,
+    good_records,
+)
+from answermill.sources.scratch import ScratchFolder
 
 METADATA_FOLDER = QUOTING_FOLDER
 ONTOLOGY_FOLDER = "ontology-tables"
@@ -21,16 +28,31 @@ class MetadataFile:
     file_name: str
     fields: dict[str, str]
 
-    def files(self, text_files: DataFrame) -> DataFrame:
-        """The release's files of this kind."""
-        return text_files.where(
-            (F.col("folder") == METADATA_FOLDER) & (F.col("file_name") == self.file_name)
-        )
+    @property
+    def key(self) -> FileKind:
+        """The folder and the name of these files."""
+        return METADATA_FOLDER, self.file_name
 
-    def read(self, text_files: DataFrame) -> DataFrame:
+    @property
+    def header(self) -> tuple[str, ...]:
+        """The usual header."""
+        return tuple(self.fields.values())
+
+    def parse(self, text_files: DataFrame, scratch: ScratchFolder) -> ParsedFiles:
+        """Parse the release's files of this kind, for both their good and their bad records."""
+        return ParsedFiles(text_files, {self.key: self.header}, scratch)
+
+    def table(self, parsed: ParsedFiles) -> DataFrame:
         """The good records of all files of this kind, typed, with repeats kept."""
+        return self._typed(parsed.good_records(self.key, self.fields))
+
+    def read(self, text_files: DataFrame) -> DataFrame:
+        """The `table` straight from the files, for a caller that needs nothing else of them."""
+        is_own = (F.col("folder") == METADATA_FOLDER) & (F.col("file_name") == self.file_name)
+        return self._typed(good_records(text_files.where(is_own), self.fields))
+
+    def _typed(self, records: DataFrame) -> DataFrame:
         integers = [column for column, name in self.fields.items() if name in INTEGER_FIELDS]
-        records = good_records(self.files(text_files), self.fields)
         return records.withColumns({column: F.col(column).try_cast("int") for column in integers})
 
 
@@ -95,7 +117,7 @@ _MAPPING_HEADER = (
 
 # The columns that the publisher's files are expected to have, by folder and file name.
 USUAL_HEADERS = {
-    **{(METADATA_FOLDER, kind.file_name): tuple(kind.fields.values()) for kind in METADATA_FILES},
+    **{kind.key: kind.header for kind in METADATA_FILES},
     (ONTOLOGY_FOLDER, "ontology_edges.tsv"): _LINK_HEADER,
     (ONTOLOGY_FOLDER, "ontology_entailed_edges.tsv"): _LINK_HEADER,
     (ONTOLOGY_FOLDER, "ontology_dbxrefs.tsv"): _LINK_HEADER,

@@ -11,6 +11,8 @@ from answermill.sources.filesystem import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER = f"answermill-{uuid.uuid4().hex}"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder. Only a single-machine session may do without naming one."""
@@ -26,8 +28,12 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. It is freed when the program ends."""
+    folder = f"{scratch_root(spark)}/{_OWN_FOLDER}"
+    system, location = hadoop_path(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -46,8 +52,8 @@ def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observat
 class ScratchFolder:
     """A new folder for the intermediate tables of one job.
 
-    Used in a `with` block, it is removed at the end. It is the only thing that this library
-    ever deletes.
+    Used in a `with` block, it is removed at the end, and otherwise when the program ends. Scratch
+    folders are the only thing that this library ever deletes.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):

@@ -45,7 +45,21 @@ SCHEMAS = {
         seqn bigint, drxday double, drxline double, drxfdcd bigint, drxmc bigint, drxmeal double,
         drxsrc double, drxgrms double, drxkcal double, drxprot double, drxsugr double,
         drxsodi double, drxnote string""",
+    "sleep_i": """
+        seqn bigint, sldnight double, sldhours double, slqrest double, slqsnore double,
+        slqaid double, slqnap double, slqplace double, sldremed double""",
+    "sleep_j": """
+        seqn bigint, sldnight double, slqshift string, sldremed double, slqplace string,
+        slqnap double, slqaid double, slqsnore double, slqrest double, sldhours double,
+        sldwake double""",
+    "sleep_k": """
+        seqn bigint, sldnight double, sldhours double, sldwake double, slqrest double,
+        slqsnore double, slqaid double, slqplace string, sldremed double, slqshift string""",
 }
+SCHEMAS["sleep_codebook"] = SCHEMAS["codebook"]
+
+# The sleep diary's table in each cycle, from the earliest to the latest.
+SLEEP_TABLES = ("sleep_i", "sleep_j", "sleep_k")
 
 # The columns of the respondent tables that hold measurements rather than codes.
 MEASUREMENTS = {

@@ -48,10 +48,12 @@ def inspect_files(files: DataFrame) -> DataFrame:
     """Add each file's n_bytes, data_start, status, variables, record_length and n_records.
 
     A file is an error if it is absent or its headers are malformed, and a warning if they are
-    sound but its records are cut short. Only readable files have variables and records.
+    sound but its records are cut short. Only readable files have variables and records. A further
+    `content_mark` changes with the content: it is a checksum, or in storage the time of writing.
     """
     if "file_bytes" in files.columns:
-        probed = files.selectExpr("*", "file_bytes AS _head", "bigint(length(file_bytes)) n_bytes")
+        described = "bigint(length(file_bytes)) AS n_bytes", "crc32(file_bytes) AS content_mark"
+        probed = files.selectExpr("*", "file_bytes AS _head", *described)
         # Blanks beyond one record and its padding cannot change the verdict.
         tail = _latin1(f"substring(file_bytes, -width - {LINE})")
         used_bytes = let_sql("tail", tail, "n_bytes - length(tail) + length(rtrim(tail))")
@@ -61,13 +63,14 @@ def inspect_files(files: DataFrame) -> DataFrame:
     layout = let_sql("used_bytes", used_bytes, _layout_sql())
     layout = let_sql("variables", _variables_sql(), let_sql("width", width, layout))
     count = _latin1(f"substring(_head, {VARIABLE_COUNT_AT + 1}, 4)")
+    kept = [*files.columns, "n_bytes", "content_mark", "data_start"]
     entry_lines = f"ceil(_n_variables * {ENTRY} / {LINE})"
     return (
         probed.selectExpr("*", f"if({count} RLIKE '[0-9]{{4}}', int({count}), NULL) _n_variables")
         .selectExpr("*", f"int({PREAMBLE} + ({entry_lines} + 1) * {LINE}) AS data_start")
         .selectExpr("*", "substring(_head, 1, data_start) AS _header")
         # A generator is evaluated once per file; later filters on `status` cannot duplicate it.
-        .selectExpr(*files.columns, "n_bytes", "data_start", f"inline(array({layout}))")
+        .selectExpr(*kept, f"inline(array({layout}))")
     )
 
 

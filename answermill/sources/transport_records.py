@@ -7,15 +7,17 @@ array and cells are gathered from it by position, so there is no loop over files
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from answermill.runtime import SHUFFLE_PARTITIONS, ship_with_tasks
-from answermill.sources.file_ranges import read_range
+from answermill.runtime import deal_by_bytes, ship_with_tasks
+from answermill.sources.file_ranges import RangeReader
 from answermill.sources.transport import NUMBER_TYPE, TEXT_TYPE
 
 RUN_BYTES = 2 * 2**20
@@ -97,22 +99,23 @@ def _decoder_input(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     blocks = blocks.where("block_records > 0")
     if "records" in blocks.columns:
         return blocks.selectExpr(*layout, "records")
-    # A list of byte ranges is tiny, so Spark would not spread it by itself.
-    n_tasks = int(blocks.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     ranges = blocks.selectExpr(*layout, "file_path", "data_start")
-    return ranges.repartition(n_tasks, "file_path", "first_record")
+    if ranges.isStreaming:
+        return ranges
+    n_bytes = F.col("block_records") * F.col("record_length")
+    return deal_by_bytes(ranges, n_bytes, "file_path", "first_record")
 
 
 class _Run:
     """Consecutive blocks as one byte array, with the position of every record in it."""
 
-    def __init__(self, blocks: pa.RecordBatch):
+    def __init__(self, blocks: pa.RecordBatch, reader: RangeReader):
         self.blocks = blocks
         self.n_records = blocks["block_records"].to_numpy()
         self.block = np.repeat(np.arange(len(blocks)), self.n_records)
         self.starts = _boundaries(blocks["record_length"].to_numpy()[self.block])[:-1]
         # The zero bytes let a short number at the very end be read as a full word.
-        self.data = np.frombuffer(b"".join([*_contents(blocks), bytes(8)]), np.uint8)
+        self.data = np.frombuffer(b"".join([*_contents(blocks, reader), bytes(8)]), np.uint8)
         variables = blocks["variables"].flatten()
         self.n_variables = blocks["variables"].value_lengths().to_numpy()
         self.first_variable = _boundaries(self.n_variables)[:-1]
@@ -140,21 +143,22 @@ class _Run:
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
     """Regroup batches by size, so that memory depends on neither file nor batch size."""
-    for batch in batches:
-        sizes = batch["block_records"].to_numpy() * batch["record_length"].to_numpy()
-        _, firsts, counts = np.unique(
-            _boundaries(sizes)[:-1] // RUN_BYTES, return_index=True, return_counts=True
-        )
-        for first, count in zip(firsts, counts):
-            yield _Run(batch.slice(first, count))
+    with closing(RangeReader()) as reader:
+        for batch in batches:
+            sizes = batch["block_records"].to_numpy() * batch["record_length"].to_numpy()
+            _, firsts, counts = np.unique(
+                _boundaries(sizes)[:-1] // RUN_BYTES, return_index=True, return_counts=True
+            )
+            for first, count in zip(firsts, counts):
+                yield _Run(batch.slice(first, count), reader)
 
 
-def _contents(blocks: pa.RecordBatch) -> list[bytes]:
+def _contents(blocks: pa.RecordBatch, reader: RangeReader) -> list[bytes]:
     if "records" in blocks.schema.names:
         return blocks["records"].to_pylist()
     fields = ("file_path", "data_start", "first_record", "block_records", "record_length")
     return [
-        read_range(path, start + first * width, count * width)
+        reader.read(path, start + first * width, count * width)
         for path, start, first, count, width in zip(*(blocks[f].to_pylist() for f in fields))
     ]
 

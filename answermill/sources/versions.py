@@ -1,14 +1,15 @@
 """Replacing a stored table without a moment in which it is missing or half written.
 
 Every write goes to a new `version=N` folder and ends with a commit marker. Readers take the
-highest version that has a marker. Nothing is deleted, so a job can read the table that it is
-replacing, and a write that stops leaves the previous version in force.
+highest version that has a marker, which may also say that the table is retired. Nothing is deleted,
+so a job can read the table that it is replacing, and a write that stops leaves the previous
+version in force.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from answermill.sources import filesystem
 
 COMMIT_MARKER = "_commit.json"
+ABANDON_MARKER = "_abandoned"
 
 
 def numbered_folders(spark: SparkSession, parent: str, name: str) -> list[int]:
@@ -26,25 +28,44 @@ def numbered_folders(spark: SparkSession, parent: str, name: str) -> list[int]:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Its rows lie in `paths`, which is normally just its own `folder`."""
+    """One state of a table. Its rows lie in `paths`, which is normally just its own `folder`.
+
+    `removed` may name Parquet files with the keys of rows that no longer count. `notes` are
+    whatever the writer wants to find again, and are committed together with the rows.
+    """
 
     spark: SparkSession
     folder: str
     table_name: str
     schema: StructType
     paths: list[str]
+    removed: str | None = None
+    notes: dict = field(default_factory=dict)
 
-    def commit(self) -> Version:
+    def commit(self, **notes) -> Version:
         """Make this version the one that readers see."""
-        marker = {"table_name": self.table_name, "schema": self.schema.jsonValue()}
+        marker = {"table_name": self.table_name, "schema": self.schema.jsonValue(), "notes": notes}
         if self.paths != [self.folder]:
-            marker["paths"] = self.paths
+            marker |= {"paths": self.paths, "removed": self.removed}
         filesystem.write_text(self.spark, f"{self.folder}/{COMMIT_MARKER}", json.dumps(marker))
-        return self
+        return replace(self, notes=notes)
+
+    def abandon(self) -> None:
+        """Note that this draft will never be committed, so that its folder counts as obsolete."""
+        filesystem.write_text(self.spark, f"{self.folder}/{ABANDON_MARKER}", "")
+
+    def following(self, earlier: Version) -> Version:
+        """This draft with the rows of an earlier version before its own. Nothing is copied."""
+        paths = [filesystem.qualified(self.spark, path) for path in (*earlier.paths, *self.paths)]
+        return replace(self, paths=paths)
 
     def read(self) -> DataFrame:
         """The rows of a version that is stored as Parquet."""
-        return self.spark.read.schema(self.schema).parquet(*self.paths)
+        rows = self.spark.read.schema(self.schema).parquet(*self.paths)
+        if not self.removed:
+            return rows
+        removed = self.spark.read.parquet(self.removed)
+        return rows.join(removed, removed.columns, "anti").to(rows.schema)
 
 
 @dataclass(frozen=True)
@@ -61,13 +82,12 @@ class VersionedTable:
         return [f"{self.path}/version={number}" for number in numbers]
 
     def current(self) -> Version | None:
-        """The latest committed version, if there is one."""
-        for folder in reversed(self.folders()):
-            if text := filesystem.read_text(self.spark, f"{folder}/{COMMIT_MARKER}"):
-                marker = json.loads(text)
-                schema, paths = StructType.fromJson(marker["schema"]), marker.get("paths", [folder])
-                return Version(self.spark, folder, marker["table_name"], schema, paths)
-        return None
+        """The latest committed version, unless there is none or the table has been retired."""
+        folder, marker = self._latest_marker()
+        if not marker:
+            return None
+        marker = {"paths": [folder], **marker, "schema": StructType.fromJson(marker["schema"])}
+        return Version(self.spark, folder, **marker)
 
     def next_version(self, schema: StructType, paths: list[str] | None = None) -> Version:
         """An unused version, for the caller to fill unless its rows lie in other `paths`."""
@@ -75,8 +95,31 @@ class VersionedTable:
         folder = f"{self.path}/version={number}"
         return Version(self.spark, folder, self.name, schema, [folder] if paths is None else paths)
 
-    def draft(self, rows: DataFrame, *partition_by: str) -> Version:
+    def draft(self, rows: DataFrame) -> Version:
         """Write rows as a Parquet version that stays invisible until it is committed."""
         version = self.next_version(rows.schema)
-        rows.write.parquet(version.folder, partitionBy=list(partition_by) or None)
+        rows.write.parquet(version.folder)
         return version
+
+    def retire(self) -> None:
+        """Commit the table's absence, if it is there."""
+        if self.current():
+            folder = self.next_version(StructType()).folder
+            filesystem.write_text(self.spark, f"{folder}/{COMMIT_MARKER}", "{}")
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that were replaced, retired or abandoned."""
+        latest, marker = self._latest_marker()
+        folders, in_use = self.folders(), marker.get("paths", [])
+        n_earlier = folders.index(latest) if latest else 0
+        unused = [
+            f for f in folders[:n_earlier] if filesystem.qualified(self.spark, f) not in in_use
+        ]
+        later = folders[n_earlier:]
+        return unused + [f for f in later if filesystem.exists(self.spark, f"{f}/{ABANDON_MARKER}")]
+
+    def _latest_marker(self) -> tuple[str | None, dict]:
+        for folder in reversed(self.folders()):
+            if text := filesystem.read_text(self.spark, f"{folder}/{COMMIT_MARKER}"):
+                return folder, json.loads(text)
+        return None, {}

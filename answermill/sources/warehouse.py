@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+import threading
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +18,7 @@ from answermill.conventions import ROW_ID
 from answermill.functions.text import identifier
 from answermill.runtime import map_concurrently, small_frame
 from answermill.sources import filesystem
+from answermill.sources.batches import BatchFolders
 from answermill.sources.scratch import scratch_path
 from answermill.sources.versions import Version, VersionedTable
 
@@ -39,12 +42,25 @@ def safe_name(table_name: str) -> str:
     return f"{plain}_{hashlib.sha256(table_name.encode()).hexdigest()[:12]}"
 
 
+def view_name(layer: str, table_name: str) -> str:
+    """The name by which a session's SQL finds a published table, such as `raw_DEMO`."""
+    return f"{layer}_{safe_name(table_name)}"
+
+
 class Warehouse:
     """Reads, replaces and publishes tables. A table exists once a write of it has finished."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._row_locks: dict[tuple[str, str], threading.Lock] = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Warehouse:
+        """A stored warehouse, with its tables published in this session. It needs only its root."""
+        warehouse = cls(spark, root)
+        warehouse.publish()
+        return warehouse
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -61,7 +77,7 @@ class Warehouse:
 
     def tables(self, layer: str) -> dict[str, Version]:
         """The complete tables of a layer, by name, in order."""
-        versions = filter(None, (table.current() for table in self._stored_tables(layer)))
+        versions = filter(None, (table.current() for table in self._folders(layer).values()))
         return {v.table_name: v for v in sorted(versions, key=lambda v: v.table_name)}
 
     def read(self, layer: str, name: str) -> DataFrame:
@@ -86,15 +102,31 @@ class Warehouse:
 
     def replace_rows(self, layer: str, name: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """Add rows to a table, in place of the stored ones that match any row of `keys`."""
-        if stored := self.version(layer, name):
-            rows = rows.unionByName(stored.read().join(keys.distinct(), keys.columns, "anti"))
-        return self.write(layer, name, rows)
-
-    def attach(self, layer: str, name: str, *paths: str, schema: StructType | None = None) -> None:
+        with self._row_locks.setdefault((layer, name), threading.Lock()):
+            if stored := self.version(layer, name):
+                kept = stored.read().join(keys.distinct(), keys.columns, "anti")
+                rows = rows.unionByName(kept, allowMissingColumns=True)
+            return self.write(layer, name, rows)
+
+    def retire(self, layer: str, name: str) -> None:
+        """Take a table out of its layer, if it is there. Its files stay until they are obsolete."""
+        self._table(layer, name).retire()
+
+    def attach(
+        self,
+        layer: str,
+        name: str,
+        *paths: str,
+        schema: StructType | None = None,
+        removed: str | None = None,
+        **notes,
+    ) -> Version:
         """Make Parquet data that lies elsewhere a table of the warehouse, without copying it."""
-        schema = schema or self.spark.read.parquet(*paths).schema
+        if schema is None:
+            schema = self.spark.read.parquet(*paths).schema
         qualified = [filesystem.qualified(self.spark, path) for path in paths]
-        self._table(layer, name).next_version(schema, qualified).commit()
+        version = self._table(layer, name).next_version(schema, qualified)
+        return replace(version, removed=removed).commit(**notes)
 
     def stream_location(self, layer: str, name: str, schema: StructType) -> str:
         """The folder of a table that a file sink appends to. The first call creates the table."""
@@ -120,34 +152,43 @@ class Warehouse:
         return small_frame(self.spark, rows, CATALOG_SCHEMA)
 
     def publish(self) -> None:
-        """Let this session's SQL find every table, as it is now, as `<layer>_<table>`."""
+        """Let this session's SQL find every table, as it is now, under its `view_name`."""
+
+        def publish(view: str) -> None:
+            if version := views[view].current():
+                version.read().createOrReplaceTempView(view)
+            else:
+                self.spark.catalog.dropTempView(view)
+
         views = {
-            f"{layer}_{safe_name(name)}": version
-            for layer in LAYERS
-            for name, version in self.tables(layer).items()
+            f"{layer}_{name}": t for layer in LAYERS for name, t in self._folders(layer).items()
         }
-        map_concurrently(self.spark, lambda v: views[v].read().createOrReplaceTempView(v), views)
+        map_concurrently(self.spark, publish, views)
 
     def register(self, database_prefix: str = "") -> None:
         """Enter every table, as it is now, in the catalog as a view `<prefix><layer>.<table>`."""
+
+        def register(view: str) -> None:
+            version = views[view].current()
+            if version and version.schema.names:
+                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_sql(version)}")
+            else:
+                self.spark.sql(f"DROP VIEW IF EXISTS {view}")
+
+        views = {}
         for layer in LAYERS:
             database = identifier(database_prefix + layer)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-            for name, version in self.tables(layer).items():
-                view = f"{database}.{identifier(safe_name(name))}"
-                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_sql(version)}")
+            location = filesystem.qualified(self.spark, f"{self.root}/catalog/{layer}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location!r}")
+            views |= {f"{database}.{identifier(n)}": t for n, t in self._folders(layer).items()}
+        map_concurrently(self.spark, register, views)
 
     def obsolete_folders(self) -> list[str]:
-        """The folders of versions that a later one has replaced, for a retention job to remove."""
-        obsolete = []
-        for table in (table for layer in LAYERS for table in self._stored_tables(layer)):
-            if current := table.current():
-                folders = table.folders()
-                obsolete += [
-                    folder
-                    for folder in folders[: folders.index(current.folder)]
-                    if filesystem.qualified(self.spark, folder) not in current.paths
-                ]
+        """The folders that no table or stream reads any more, for a retention job to remove."""
+        tables = [table for layer in LAYERS for table in self._folders(layer).values()]
+        obsolete = [folder for table in tables for folder in table.obsolete_folders()]
+        for job in filesystem.list_names(self.spark, f"{self.root}/streams"):
+            obsolete += BatchFolders(self.spark, f"{self.root}/streams/{job}").obsolete_folders()
         return obsolete
 
     def _table(self, layer: str, name: str) -> VersionedTable:
@@ -155,14 +196,27 @@ class Warehouse:
             raise ValueError(f"unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
         return VersionedTable(self.spark, f"{self.root}/{layer}/{safe_name(name)}", name)
 
-    def _stored_tables(self, layer: str) -> list[VersionedTable]:
+    def _folders(self, layer: str) -> dict[str, VersionedTable]:
+        """Every table that the layer has or once had, by its safe name."""
         folder = f"{self.root}/{layer}"
         names = filesystem.list_names(self.spark, folder)
-        return [VersionedTable(self.spark, f"{folder}/{name}") for name in names]
+        return {name: VersionedTable(self.spark, f"{folder}/{name}") for name in names}
 
 
 def _select_sql(version: Version) -> str:
-    columns = ", ".join(map(identifier, version.schema.names))
-    selects = [f"SELECT {columns} FROM parquet.{identifier(path)}" for path in version.paths]
+    """The version's rows as SQL. A column that was added later is null in the earlier paths."""
+
+    def select(path: str) -> str:
+        own = version.spark.read.parquet(path).schema if len(version.paths) > 1 else version.schema
+        names = version.schema.names
+        columns = (
+            f"{identifier(n) if n in own.names else 'NULL'} AS {identifier(n)}" for n in names
+        )
+        return f"SELECT {', '.join(columns)} FROM parquet.{identifier(path)}{removal}"
+
+    removal = ""
+    if version.removed:
+        keys = ", ".join(map(identifier, version.spark.read.parquet(version.removed).columns))
+        removal = f" ANTI JOIN parquet.{identifier(version.removed)} USING ({keys})"
     no_rows = f"SELECT inline(cast(array() AS array<{version.schema.simpleString()}>))"
-    return " UNION ALL ".join(selects) or no_rows
+    return " UNION ALL ".join(map(select, version.paths)) or no_rows

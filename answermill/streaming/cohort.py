@@ -2,19 +2,24 @@
 
 A row may wait for its partner without limit, and keys repeat, so nothing can ever be evicted.
 That history would outgrow a join's state store and put a hot respondent in one partition of it.
-It is kept as Parquet instead, and each batch joins only what is new against it.
+It is kept as Parquet instead, sorted by respondent. Each batch picks its own respondents out of
+the history and the demographics before anything is shuffled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from answermill.operators.cohort import Cohort, study_columns
+from answermill.operators.skew import Lookup
+from answermill.sources.scratch import checkpoint, measured
 from answermill.sources.warehouse import ANALYSIS, Warehouse
-from answermill.streaming.sinks import AVAILABLE_NOW, BatchOutputs, Trigger, for_each_batch
+from answermill.streaming.sinks import AVAILABLE_NOW, Batch, IncrementalTables, Trigger
 
 COHORT = "cohort"
+_ARRIVALS = "arrivals"
 
 
 def grow_cohort(
@@ -25,16 +30,30 @@ def grow_cohort(
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Append each cohort row to the cohort table once its sample and its answer have arrived."""
-    history, cohort = (BatchOutputs(warehouse, COHORT, name) for name in ("arrivals", COHORT))
 
-    def add_rows(arrivals: DataFrame, batch_id: int) -> None:
-        new = history.put(batch_id, arrivals).read()
-        old = warehouse.spark.read.schema(new.schema).parquet(*history.folders_before(batch_id))
-        with_new_sample = Cohort(new, demographics, old.union(new)).rows()
-        with_old_sample = Cohort(old, demographics, new).rows()
-        cohort.append_to(ANALYSIS, batch_id, study_columns(with_new_sample.union(with_old_sample)))
+    def add_rows(arrivals: DataFrame, batch: Batch) -> None:
+        arrivals, span = measured(arrivals, least=F.min("seqn"), greatest=F.max("seqn"))
+        new = batch.add(_ARRIVALS, arrivals.sortWithinPartitions("seqn"))
+        respondents = Lookup(new.select("seqn").distinct(), ["seqn"])
+        is_near = F.col("seqn").between(span.get["least"], span.get["greatest"])
+        old, people = (
+            checkpoint(respondents.matching(rows.where(is_near)))
+            for rows in (batch.earlier(_ARRIVALS, new), streams.people())
+        )
+        with_new_sample = Cohort(new, people, old.union(new)).rows()
+        with_old_sample = Cohort(old, people, new).rows()
+        batch.add(COHORT, study_columns(with_new_sample.union(with_old_sample)))
 
     # One stream carries both kinds of rows. The cohort tells them apart by what they fill.
     streams = Cohort(lab, demographics, answers)
     both = streams.samples().unionByName(streams.clear_answers(), allowMissingColumns=True)
-    return for_each_batch(both, warehouse, COHORT, add_rows, trigger)
+    return _tables(warehouse).keep(both, add_rows, trigger)
+
+
+def compact_cohort(warehouse: Warehouse) -> None:
+    """Merge the batches' files into sorted ones. The stream must be stopped meanwhile."""
+    _tables(warehouse).compact("seqn")
+
+
+def _tables(warehouse: Warehouse) -> IncrementalTables:
+    return IncrementalTables(warehouse, COHORT, {_ARRIVALS: None, COHORT: ANALYSIS})

@@ -15,10 +15,10 @@ from answermill.sources.transport_records import decode_records
 from answermill.sources.warehouse import METADATA, RAW, Warehouse
 from answermill.streaming.sinks import (
     AVAILABLE_NOW,
-    BatchOutputs,
+    Batch,
+    IncrementalTables,
     Trigger,
     append_to_table,
-    for_each_batch,
     keep_totals,
 )
 
@@ -37,16 +37,17 @@ def ingest_arrivals(
     """Append the records of unexcluded files to Raw, and the files to the log and error ledger."""
     files = mark_excluded(named_files(source_files), exclusion_list).where("NOT is_excluded")
     inspected = inspect_files(files)
-    log, ledger = (BatchOutputs(warehouse, FILE_LOG, name) for name in (FILE_LOG, DOWNLOAD_ERRORS))
+    ledgers = IncrementalTables(
+        warehouse, FILE_LOG, {FILE_LOG: METADATA, DOWNLOAD_ERRORS: METADATA}
+    )
 
-    def log_files(batch: DataFrame, batch_id: int) -> None:
-        log.append_to(METADATA, batch_id, batch)
-        ledger.append_to(METADATA, batch_id, failures(log.get(batch_id).read()))
+    def log_files(arrived: DataFrame, batch: Batch) -> None:
+        batch.add(DOWNLOAD_ERRORS, failures(batch.add(FILE_LOG, arrived)))
 
     records, logged = _records_as_read(inspected), inspected.select(*FILE_LOG_COLUMNS)
     return [
         append_to_table(records, warehouse, RAW, ARRIVED_RECORDS, trigger, ["folder"]),
-        for_each_batch(logged, warehouse, FILE_LOG, log_files, trigger),
+        ledgers.keep(logged, log_files, trigger),
     ]
 
 

@@ -1,36 +1,28 @@
 """Keeping only the latest issue of each file that the publisher reissues at the same address.
 
-A batch writes the records of its winning files in partitions of one table and of bounded size.
-Where a winner replaces a stored issue, that one partition is rewritten without it, so a reissue
-costs the same however large the table is. The table then switches to its new partitions at once.
+A batch appends the records of its winning files, and lists the files that they replace, whose
+records readers no longer see. So a reissue rewrites nothing. `compact_issues` frees the space.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from answermill.jobs.staging import table_folder
 from answermill.operators.manifest import named_files
-from answermill.operators.skew import with_group_summary
-from answermill.runtime import collect_bounded
-from answermill.sources.scratch import ScratchFolder
+from answermill.operators.skew import Lookup
+from answermill.sources.scratch import checkpoint
 from answermill.sources.transport import readable_files, record_blocks
 from answermill.sources.transport_records import decode_records
 from answermill.sources.warehouse import METADATA, RAW, Warehouse
-from answermill.streaming.sinks import AVAILABLE_NOW, BatchOutputs, Trigger, for_each_batch
+from answermill.streaming.sinks import AVAILABLE_NOW, Batch, IncrementalTables, Trigger
 
 LATEST_ISSUES = "latest_issues"
 LATEST_RECORDS = "latest_records"
 
 ADDRESS = ["table_name", "data_url"]
-
-# About this many delivered bytes share a partition, and up to this many tasks write it.
-PARTITION_BYTES = 8 * 2**30
-WRITERS_PER_PARTITION = 64
+_ISSUE = ["fetched_at", "file_id", "n_records", "n_bytes"]
 
 
 def keep_latest_issues(
@@ -41,74 +33,38 @@ def keep_latest_issues(
     A failed fetch, or an older issue that arrives late, replaces nothing.
     """
     files = readable_files(named_files(source_files).dropna(subset="data_url"))
-    return for_each_batch(files, warehouse, LATEST_ISSUES, partial(_merge, warehouse), trigger)
-
-
-def _merge(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
-    """Apply a batch to the state that the one before it left, so that it can be repeated."""
-    spark = warehouse.spark
-    issue_lists = BatchOutputs(warehouse, LATEST_ISSUES, LATEST_ISSUES)
-    record_sets = BatchOutputs(warehouse, LATEST_ISSUES, LATEST_RECORDS)
-    previous = issue_lists.get(batch_id - 1)
-    with ScratchFolder(spark, "issues") as scratch:
-        latest = scratch.store(_latest_issues(files, previous.read() if previous else None))
-        winners = _with_folders(latest.where("is_new AND n_records > 0"), batch_id)
-        replaced = latest.where("is_new").select("earlier.*")
-        stale = _partitions(replaced)
-
-        writer = F.expr(f"pmod(hash(first_record, file_id), {WRITERS_PER_PARTITION})")
-        blocks = record_blocks(files).join(winners, "file_id").repartition("folder", writer)
-        arrived = decode_records(blocks, ["folder", "table_name", "file_id"])
-        schema = arrived.drop("folder").schema
-        carried = (
-            spark.read.schema(schema)
-            .parquet(*stale)
-            .withColumn("folder", _folder_in(F.col("_metadata.file_path")))
-            .join(replaced, "file_id", "anti")
-        )
-        written = record_sets.put(batch_id, arrived.unionByName(carried), "folder")
-
-        stored_in = F.col("stored_in")
-        folder = F.coalesce("folder", F.when(stored_in.isin(stale), _folder_in(stored_in)))
-        place = F.coalesce(F.concat(F.lit(f"{written.folder}/folder="), folder), stored_in)
-        placed = latest.join(winners, "file_id", "left").withColumn("stored_in", place)
-        issues = issue_lists.put(batch_id, placed.drop("is_new", "earlier", "folder"))
-    warehouse.attach(RAW, LATEST_RECORDS, *_partitions(issues.read()), schema=schema)
-    warehouse.attach(METADATA, LATEST_ISSUES, issues.folder, schema=issues.schema)
-
-
-def _latest_issues(files: DataFrame, known: DataFrame | None) -> DataFrame:
-    """Per address: the latest issue, whether it `is_new`, and the `earlier` one that is stored."""
-    issue = ["fetched_at", "file_id", "n_records", "n_bytes"]
-    issues = files.selectExpr(
-        *ADDRESS, *issue, "string(NULL) AS stored_in", "1L AS n_issues", "true AS is_new"
-    )
-    if known is not None:
-        issues = issues.unionByName(known.withColumn("is_new", F.lit(False)))
-    return (
-        issues.groupBy(*ADDRESS)
-        .agg(
-            F.max(F.struct(*issue, "stored_in", "is_new")).alias("latest"),
-            F.expr("sum(n_issues) AS n_issues"),
-            F.expr("max(if(is_new, NULL, struct(file_id, stored_in))) AS earlier"),
-        )
-        .select(*ADDRESS, "latest.*", "n_issues", "earlier")
-    )
+    return _tables(warehouse).keep(files, _merge, trigger)
 
 
-def _with_folders(winners: DataFrame, batch_id: int) -> DataFrame:
-    """Each `file_id` with the `folder` of its partition, a name that it keeps when rewritten."""
-    n_buckets = F.expr(f"ceil(sum(n_bytes) / {PARTITION_BYTES}) AS n_buckets")
-    bucket = F.expr("pmod(hash(file_id), n_buckets)")
-    folder = F.concat_ws("-", table_folder(F.col("table_name")), F.lit(batch_id), bucket)
-    sized = with_group_summary(winners, ["table_name"], n_buckets)
-    return sized.select("file_id", folder.alias("folder"))
+def compact_issues(warehouse: Warehouse) -> None:
+    """Rewrite both tables without the replaced rows. The stream must be stopped meanwhile."""
+    _tables(warehouse).compact()
 
 
-def _folder_in(path: Column) -> Column:
-    return F.regexp_extract(path, ".*/folder=([^/]+)", 1)
+def _tables(warehouse: Warehouse) -> IncrementalTables:
+    return IncrementalTables(
+        warehouse, LATEST_ISSUES, {LATEST_ISSUES: METADATA, LATEST_RECORDS: RAW}
+    )
+
 
+def _merge(files: DataFrame, batch: Batch) -> None:
+    """Look up the batch's addresses, and no others, among the stored issues."""
+    arrived = checkpoint(
+        files.selectExpr(*ADDRESS, *_ISSUE, "1L n_issues", f"{batch.id}L batch_id")
+    )
+    known = Lookup(arrived.select(ADDRESS), ADDRESS).matching(batch.earlier(LATEST_ISSUES, arrived))
+    known = checkpoint(known)
+    latest = batch.add(
+        LATEST_ISSUES,
+        arrived.union(known)
+        .groupBy(ADDRESS)
+        .agg(F.max(F.struct(*_ISSUE)).alias("latest"), F.sum("n_issues").alias("n_issues"))
+        .selectExpr(*ADDRESS, "latest.*", "n_issues", f"{batch.id}L AS batch_id"),
+    )
+    batch.remove(LATEST_ISSUES, known.select("file_id", "batch_id"))
+    batch.remove(LATEST_RECORDS, known.select("file_id").join(latest, "file_id", "anti"))
 
-def _partitions(issues: DataFrame) -> list[str]:
-    places = issues.select("stored_in").dropna().distinct()
-    return sorted(row.stored_in for row in collect_bounded(places, "partitions"))
+    winners = Lookup(latest.select("file_id").join(known, "file_id", "anti"), ["file_id"])
+    blocks = record_blocks(winners.matching(files)).repartition("file_id", "first_record")
+    blocks = blocks.sortWithinPartitions("table_name", "file_id")
+    batch.add(LATEST_RECORDS, decode_records(blocks, ["table_name", "file_id"]))

@@ -17,11 +17,13 @@ def replay(
     tables: Sequence[DataFrame],
     start_job: Callable[..., StreamingQuery | list[StreamingQuery]],
     n_deliveries: int = 3,
+    batch_bytes: int = 16 * 2**30,
 ) -> None:
     """Deliver every row of the tables, unchanged, in several deliveries of arbitrary order.
 
     `start_job` gets a stream per table and must stop once it has caught up. It is started anew
-    for each delivery, and so has to resume from what it stored before.
+    for each delivery, and so has to resume from what it stored before. A large delivery is
+    worked off in batches of about `batch_bytes`.
     """
     spark = tables[0].sparkSession
     with ScratchFolder(spark, "replay") as scratch:
@@ -40,8 +42,9 @@ def replay(
                     filesystem.move(spark, f"{source}/delivery={number}", f"{inbox}/{number}")
                 else:
                     table.limit(0).write.parquet(f"{inbox}/{number}")
+            options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
             streams = [
-                spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+                spark.readStream.schema(table.schema).options(**options).parquet(inbox)
                 for table, inbox in zip(tables, inboxes)
             ]
             await_all(start_job(*streams))

@@ -7,20 +7,20 @@ works off what has arrived and then stops, which suits a scheduled run.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from answermill.runtime import SHUFFLE_PARTITIONS
-from answermill.sources.filesystem import qualified
-from answermill.sources.versions import Version, VersionedTable, numbered_folders
+from answermill.sources import filesystem
+from answermill.sources.batches import BatchFolders
 from answermill.sources.warehouse import METADATA, Warehouse
 
 Trigger = Mapping[str, object]
 AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
 
-TOTALS_PARTITIONS = 4
+_REMOVED = ".removed"
 
 
 def append_to_table(
@@ -62,49 +62,100 @@ def keep_totals(
 ) -> StreamingQuery:
     """Replace a Metadata table by a small running aggregate after each batch.
 
-    A stream opens a state store per shuffle partition, which on a large cluster would be thousands
-    for a few rows. It copies the session's settings as it starts, so the setting is lowered for
-    just that moment. Do not plan other queries in the same session meanwhile.
+    A stream opens a state store per shuffle partition of the session that first starts it. On a
+    large cluster, read it in a `newSession()` of its own in which that setting is small.
     """
 
     def store(rows: DataFrame, _: int) -> None:
         warehouse.write(METADATA, name, finish(rows))
 
-    conf = totals.sparkSession.conf
-    usual = conf.get(SHUFFLE_PARTITIONS)
-    conf.set(SHUFFLE_PARTITIONS, TOTALS_PARTITIONS)
-    try:
-        return for_each_batch(totals, warehouse, name, store, trigger, "complete")
-    finally:
-        conf.set(SHUFFLE_PARTITIONS, usual)
-
-
-class BatchOutputs:
-    """One of a streaming job's outputs, with a folder for what each batch has written."""
-
-    def __init__(self, warehouse: Warehouse, job: str, name: str):
-        self._warehouse, self._name = warehouse, name
-        self._path = qualified(warehouse.spark, f"{warehouse.stream_folder(job)}/{name}")
-
-    def put(self, batch_id: int, rows: DataFrame, *partition_by: str) -> Version:
-        """Store a batch's rows, in place of those of an earlier attempt at the same batch."""
-        return self._table(batch_id).draft(rows, *partition_by).commit()
-
-    def get(self, batch_id: int) -> Version | None:
-        """What a batch has stored, if it got that far."""
-        return self._table(batch_id).current()
-
-    def folders_before(self, batch_id: int) -> list[str]:
-        """Where the rows of all earlier batches lie."""
-        earlier = numbered_folders(self._warehouse.spark, self._path, "batch")
-        return [self.get(number).folder for number in earlier if number < batch_id]
-
-    def append_to(self, layer: str, batch_id: int, rows: DataFrame) -> None:
-        """`put` a batch's rows, and add them to the warehouse table that has this output's name."""
-        version, own = self.put(batch_id, rows), self._table(batch_id).path + "/"
-        current = self._warehouse.version(layer, self._name)
-        kept = [path for path in current.paths if not path.startswith(own)] if current else []
-        self._warehouse.attach(layer, self._name, *kept, version.folder, schema=version.schema)
-
-    def _table(self, batch_id: int) -> VersionedTable:
-        return VersionedTable(self._warehouse.spark, f"{self._path}/batch={batch_id}")
+    return for_each_batch(totals, warehouse, name, store, trigger, "complete")
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One batch's changes to `IncrementalTables`. They appear together when its handler returns."""
+
+    id: int
+    folders: BatchFolders
+    draft: str
+
+    def earlier(self, name: str, like: DataFrame) -> DataFrame:
+        """A table as the batches before this one left it. `like` has its columns."""
+        if self.id == 0:
+            return like.limit(0)
+        rows = like.sparkSession.read.schema(like.schema).parquet(f"{self.folders.folder()}/{name}")
+        if removed := _removed(self.folders, self.id - 1, name):
+            keys = like.sparkSession.read.parquet(removed)
+            rows = rows.join(keys, keys.columns, "anti")
+        return rows.select(like.columns)
+
+    def add(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, and return them as stored."""
+        rows.write.parquet(f"{self.draft}/{name}")
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self.draft}/{name}")
+
+    def remove(self, name: str, keys: DataFrame) -> None:
+        """Take the rows that match any row of `keys` out of a table, for good."""
+        keys.write.parquet(f"{self.draft}/{name}{_REMOVED}")
+
+
+@dataclass(frozen=True)
+class IncrementalTables:
+    """The tables that a job changes batch by batch: the layer of each, or None if private."""
+
+    warehouse: Warehouse
+    job: str
+    layers: Mapping[str, str | None]
+
+    def keep(
+        self, rows: DataFrame, handle: Callable[[DataFrame, Batch], object], trigger: Trigger
+    ) -> StreamingQuery:
+        """Start the job. `handle` must write the same outputs in every batch, if need be empty."""
+
+        def apply(arrived: DataFrame, batch_id: int) -> None:
+            folders = self._folders()
+            if not folders.has(batch_id):
+                batch = Batch(batch_id, folders, folders.new_draft(batch_id))
+                handle(arrived, batch)
+                filesystem.move(folders.spark, batch.draft, folders.folder(batch_id))
+            self._expose(folders, batch_id)
+
+        return for_each_batch(rows, self.warehouse, self.job, apply, trigger)
+
+    def compact(self, *order_by: str) -> None:
+        """Rewrite all batches as one, without the removed rows. The job must not be running."""
+        folders, spark = self._folders(), self.warehouse.spark
+        if (last := folders.last_batch()) is None:
+            return
+        generation = folders.new_draft(last)
+        merged = Batch(last + 1, folders, f"{generation}/batch-{last}")
+        for name in self.layers:
+            rows = merged.earlier(name, spark.read.parquet(f"{folders.folder(last)}/{name}"))
+            merged.add(name, rows.orderBy(*order_by) if order_by else rows)
+            if removed := _removed(folders, last, name):
+                merged.remove(name, spark.read.parquet(removed).limit(0))
+        filesystem.move(spark, generation, f"{folders.path}/generation={folders.generation + 1}")
+        self._expose(self._folders(), last)
+
+    def _folders(self) -> BatchFolders:
+        spark = self.warehouse.spark
+        return BatchFolders(
+            spark, filesystem.qualified(spark, self.warehouse.stream_folder(self.job))
+        )
+
+    def _expose(self, folders: BatchFolders, batch_id: int) -> None:
+        """Point the warehouse's tables at the current generation, unless they do already."""
+        for name, layer in self.layers.items():
+            pattern = f"{folders.folder()}/{name}"
+            current = layer and self.warehouse.version(layer, name)
+            if layer and not (current and current.paths == [pattern]):
+                schema = folders.spark.read.parquet(f"{folders.folder(batch_id)}/{name}").schema
+                removed = _removed(folders, batch_id, name)
+                self.warehouse.attach(layer, name, pattern, schema=schema, removed=removed)
+
+
+def _removed(folders: BatchFolders, batch_id: int, name: str) -> str | None:
+    """The pattern of a table's removed keys, if its batches, such as this one, write any."""
+    has_any = filesystem.exists(folders.spark, f"{folders.folder(batch_id)}/{name}{_REMOVED}")
+    return f"{folders.folder()}/{name}{_REMOVED}" if has_any else None

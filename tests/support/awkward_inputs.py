@@ -54,6 +54,7 @@ def write_tables(folder: Path, tables: dict[str, list]) -> str:
 def awkward_tables() -> dict[str, list]:
     return {
         **_respondent_tables(random.Random(7)),
+        **_sleep_tables(),
         "source_files": _source_files(),
         "exclusions": [
             ("BIG", "Too big"),
@@ -107,6 +108,12 @@ def awkward_tables() -> dict[str, list]:
                 ("C", "T", "GONE:1", "0.5\n"),
                 (None, "T", "T:02", "1"),
                 ("D", "T", None, "1"),
+                ("urxvol ", "Urine_Lab", "T:19", None),
+                ("URXVOL", "URINE_LAB", "C:1", "1"),
+                ("SEQN", "URINE_LAB", "T:02", "1"),
+                ("DRXNOTE", "FOOD_RECORDS", "T:02", "1"),
+                ("DMDMAR", "DEMOGRAPHICS", "T:13", "1"),
+                ("DMDEDU", "DEMOGRAPHICS", "T:00", "1"),
             ]
         ],
     }
@@ -183,6 +190,33 @@ def _respondent_tables(rng: random.Random) -> dict[str, list]:
     return {name: rows + rows[:3] + [(3,), (None,)] for name, rows in tables.items()}
 
 
+def _sleep_tables() -> dict[str, list]:
+    wordings = {
+        ("SLQREST", "1"): ["rested", "Rested ", "Fresh"],
+        ("SLQREST", "2"): ["Weary", None, "tired"],
+        ("slqplace ", "1"): ["Home", None, None],
+        ("SLQPLACE", "h"): [None, "Hotel " * 60, None],
+        ("SLQNAP", "1"): [None, None, "Napped"],
+        ("SLDHOURS", "77"): ["Refused"] * 3,
+        (None, "1"): ["Nameless"] * 3,
+        **{("SLDREMED", str(n)): [f"Tea {n}", f"tea {n}", None] for n in range(60)},
+    }
+    codebook = [
+        (variable, table, code, wording)
+        for (variable, code), own in wordings.items()
+        for table, wording in zip(["SLEEP_I", "sleep_j ", "Sleep_K"], own)
+    ]
+    codebook += [("SLQREST", "SLEEP_K", "1", "Fresh"), ("SLQREST", "SLEEP_I", "2", "drowsy")] * 3
+    night = {"seqn": 1, "slqrest": 1, "slqnap": 1, "sldhours": 77, "sldremed": 55, "sldwake": 2.5}
+    places = ["1", "H ", "", "x" * 300]
+    return {
+        "sleep_i": [night | {"slqplace": 1}, night | {"slqplace": 1}, {"slqrest": 2.5}, {}],
+        "sleep_j": [night | {"slqplace": place, "slqshift": place} for place in places],
+        "sleep_k": [night | {"slqrest": 2, "slqplace": "h", "sldremed": 99}],
+        "sleep_codebook": [*codebook, ("SLQREST", "SLEEP_H", "2", "Weary")],
+    }
+
+
 def _codebook() -> list[tuple]:
     rows = [
         (c, table, "0 to 100", "Range of Values")

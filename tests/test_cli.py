@@ -62,6 +62,15 @@ def test_from_delivered_files_to_sql(spark, tmp_path, capsys):
     main(["sql", *stored, "SELECT table_name FROM metadata_variable_catalog"])
     assert "HUGE" in capsys.readouterr().out
 
+    main(["refresh", *delivered])
+    assert "HUGE|retired" in capsys.readouterr().out
+    main(["preview", *stored, "DEMO"])
+    assert "Man" in capsys.readouterr().out
+    main(["compare", *stored, str(tmp_path / "nothing")])
+    assert "DEMO" in capsys.readouterr().out
+    main(["register", *stored, "--prefix", "cli_"])
+    assert spark.table("cli_translated.demo").count() == 3
+
 
 def test_a_ready_made_query(spark, awkward_dir, capsys):
     main(["query", "cohort.cohort_attrition", "--inputs", awkward_dir])

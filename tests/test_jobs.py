@@ -1,12 +1,14 @@
 """Jobs can be repeated and resumed, and the audit finds each fault that is planted."""
 
 import shutil
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
 
 from answermill.jobs import audit, ingest, metadata, translation
-from answermill.jobs.build import build
+from answermill.jobs.build import build, refresh
+from answermill.jobs.comparison import compare_layers
 from answermill.jobs.ontology import load_ontology
 from answermill.jobs.staging import stack_table
 from answermill.operators import manifest
@@ -54,13 +56,18 @@ def delivery(spark):
 
 
 @pytest.fixture(scope="module")
-def clean_build(spark, delivery, tmp_path_factory):
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("clean")))
-    release = {
+def release(spark):
+    files = {
         "variables_codebooks.tsv": CODEBOOK_HEADER + "DIET\tQ1\t1\tYes\nMOOD\tQ1\t1\tGlad\n",
         "tables.tsv": "Table\nDIET\nMOOD\n",
     }
-    build(warehouse, *delivery, text_files(spark, "metadata", release))
+    return text_files(spark, "metadata", files)
+
+
+@pytest.fixture(scope="module")
+def clean_build(spark, delivery, release, tmp_path_factory):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("clean")))
+    build(warehouse, *delivery, release)
     return warehouse
 
 
@@ -88,8 +95,8 @@ def test_the_audit_finds_every_planted_fault(spark, built):
     assert_rows(
         audit.audit(built),
         [
-            ("column_set", "table_descriptions", None, True),
-            ("column_set", "edges", None, True),
+            ("column_set", "TABLE_DESCRIPTIONS", None, True),
+            ("column_set", "EDGES", None, True),
             ("undocumented_table", "MOOD", None, True),
             ("unloaded_table", "GHOST", None, True),
             ("untranslated_table", "P_NEW", None, True),
@@ -115,6 +122,113 @@ def test_a_backfill_touches_only_its_tables_and_only_once(built, delivery):
     assert (folders(built, RAW), ledgers(built)) == once
 
 
+def test_a_backfill_decodes_only_new_files_and_leaves_no_stale_copy(built, delivery):
+    report = ingest.ingest(built, *delivery, backfill=True)
+    assert_rows(report.select("table_name", "n_files", "n_rows"), [("MOOD", 1, 3), ("LATE", 2, 3)])
+    assert list(built.tables(TRANSLATED)) == ["DIET"]
+    translation.translate_missing(built, built.read(METADATA, metadata.CODEBOOK))
+    assert [table.count() for table in built.read_layer(TRANSLATED).values()] == [3, 3, 6]
+    assert not [folder for folder in built.obsolete_folders() if "/raw/" in folder]
+
+
+def test_a_backfill_may_bring_columns_keeps_ids_apart_and_survives_a_lost_log(spark, warehouse):
+    first, second = write_file(["SEQN"], [(1,), (1,)]), write_file(["Q", "SEQN"], [(5, 2)])
+    files = source_files(spark, ("T", first), ("t", second))
+    exclusions = small_frame(spark, [("t", None)], SCHEMAS["exclusions"])
+    ingest.ingest(warehouse, files, exclusions, row_ids=True)
+    for _ in range(2):
+        ingest.ingest(warehouse, files, exclusions, backfill=True)
+        warehouse.retire(METADATA, ingest.FILE_LOG)
+    warehouse.register("filled_")
+    assert_rows(spark.table("filled_raw.t").drop("row_id"), [(1, None), (1, None), (2, 5.0)])
+    assert warehouse.read(RAW, "T").select("row_id").distinct().count() == 3
+
+
+def test_a_table_that_can_no_longer_be_loaded_leaves_both_layers(spark, warehouse, delivery):
+    spoiled = {"A": write_file(["SEQN"], [(1.5,)]), "B": write_file(["SEQN"], []), "C": None}
+    for name in "ABCD":
+        warehouse.write(TRANSLATED, name, warehouse.write(RAW, name, spark.range(1)))
+    warehouse.publish()
+    report = ingest.ingest(warehouse, source_files(spark, *spoiled.items()), delivery[1])
+    assert_rows(report.select("status"), [("refused",), ("empty",), ("unreadable",)])
+    assert list(warehouse.tables(RAW)) == list(warehouse.tables(TRANSLATED)) == ["D"]
+    assert {
+        f"{warehouse.root}/raw/A/version={n}" for n in (1, 2)
+    } < set(warehouse.obsolete_folders())
+    warehouse.publish()
+    assert not spark.catalog.tableExists("raw_a")
+
+
+def test_a_second_build_gives_the_same_warehouse(built, delivery, release):
+    def content():
+        layers = {layer: built.read_layer(layer) for layer in (RAW, TRANSLATED, METADATA)}
+        return {
+            (k, n): Counter(rows_of(t)) for k, tables in layers.items() for n, t in tables.items()
+        }
+
+    before = content()
+    build(built, *delivery, release)
+    assert content() == before
+
+
+def test_a_refresh_rewrites_only_what_changed(spark, built, clean_build, delivery):
+    same, changed = (write_file(["SEQN", "Q1"], [(1, 1), (2, n), (3, None)]) for n in (2, 1))
+    codebook, before = built.read(METADATA, metadata.CODEBOOK), folders(built, TRANSLATED)
+    files = source_files(spark, ("DIET", same), ("MOOD", changed), ("NEW", same))
+    expected = [
+        ("DIET", "kept", 3, 3, 3), ("MOOD", "replaced", 3, 3, 3), ("NEW", "added", None, 3, 3)
+    ]
+    assert_rows(refresh(built, files, delivery[1], codebook), expected)
+    assert rewritten(built, TRANSLATED, before) == {"MOOD", "NEW"}
+    report = refresh(built, files.where("file_id > 0"), delivery[1], codebook)
+    assert_rows(report.where("action != 'kept'"), [("DIET", "retired", 3, None, None)])
+    assert [len(ledger) for ledger in ledgers(built)] == [0, 4, 2]
+    assert_rows(
+        compare_layers(clean_build, built),
+        [("DIET", 3, 0, 0, 2, 0, 3), ("MOOD", 3, 3, 0, 0, 1, 1), ("NEW", 0, 3, 2, 0, 3, 0)],
+    )
+
+
+def test_a_build_with_row_ids_is_audited_cell_by_cell(warehouse, delivery, release):
+    assert build(warehouse, *delivery, release, row_ids=True).isEmpty()
+    diet, mood = warehouse.read_layer(TRANSLATED).values()
+    warehouse.write(TRANSLATED, "DIET", diet.replace("Yes", "No"))
+    warehouse.write(TRANSLATED, "MOOD", mood.replace(1, 0, "row_id"))
+    expected = [("cell_label", "DIET", "Q1", True), ("row_ids", "MOOD", None, True)]
+    assert_rows(audit.audit(warehouse), expected)
+    first_rows = translation.preview_table(warehouse, "DIET").where("row_no = 1")
+    assert_rows(first_rows, [("raw", 1, 1, "1"), ("translated", 1, 1, "No")])
+
+
+def test_ontology_tables_can_be_required(spark, built):
+    files = {
+        "ontology_edges.tsv": "Subject\tObject\tOntology\nA\tB\tX\nB\tB\tX\nB\t\tX\n",
+        "ontology_labels.tsv": "Subject\tObject\nA\ta\n\tnone\n",
+        "ontology_dbxrefs.tsv": "",
+    }
+    load_ontology(built, text_files(spark, "ontology-tables", files))
+    absent = [("absent_table", name) for name in ("ENTAILED_EDGES", "VARIABLES_MAPPINGS")]
+    expected = [("unknown_term", "EDGES", "B", 3, False), *((*a, None, None, True) for a in absent)]
+    assert_rows(audit.audit_ontology(built), expected)
+    assert not audit.has_passed(built)
+    findings = audit.audit(built, require_ontology=True).where("check_name != 'column_set'")
+    assert_rows(findings.select("check_name", "table_name"), absent)
+
+
+def test_the_stored_catalogue_has_each_variable_once(built, delivery, release):
+    ingest.ingest(built, *delivery, backfill=True)
+    metadata.load_metadata_files(built, release)
+    assert built.read(METADATA, metadata.VARIABLE_CATALOG).where("table_name = 'MOOD'").count() == 2
+
+
+def test_a_declared_order_overrides_the_header(spark, warehouse):
+    files = text_files(spark, "metadata", {"variables_codebooks.tsv": "a\tb\n\t\t\tYes\t1\tT\tQ\n"})
+    orders = {"variables_codebooks.tsv": metadata.USUAL_ORDERS["variables_codebooks.tsv"][::-1]}
+    loaded = metadata.load_documentation(warehouse, files, orders)
+    assert_rows(loaded.codebook, [("Q", "T", "1", "Yes", None, None, None)])
+    assert warehouse.read(METADATA, metadata.HEADER_DIFFERENCES).count() == 7
+
+
 def test_a_resumed_ingest_ends_like_an_uninterrupted_one(clean_build, warehouse, delivery):
     warehouse.write(RAW, "DIET", clean_build.read(RAW, "DIET"))
     warehouse.draft(RAW, "MOOD", clean_build.read(RAW, "MOOD").dropna())
@@ -170,10 +284,11 @@ def test_stacking_fails_on_a_key_that_is_not_whole(spark, key):
         stack_table(files, "T", "seqn bigint").collect()
 
 
-def test_stacking_fails_on_a_type_clash_without_a_rule(spark):
-    listed = [("T", write_file([column], [])) for column in ("KID221", text("KID221", 4))]
+@pytest.mark.parametrize("returned", ["kid221 string", "seqn bigint"])
+def test_stacking_fails_on_a_type_clash_without_a_rule(spark, returned):
+    listed = [("T", write_file(["SEQN", column], [])) for column in ("KID221", text("KID221", 4))]
     with pytest.raises(TypeClashError, match="KID221"):
-        stack_table(source_files(spark, *listed), "T", "kid221 string")
+        stack_table(source_files(spark, *listed), "T", returned)
 
 
 def test_a_long_exclusion_list_gives_the_same_verdicts(spark, awkward_dir, monkeypatch):

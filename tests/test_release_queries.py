@@ -6,7 +6,15 @@ from collections import Counter
 from answermill.plans import ontology, releases, translation
 from answermill.sources.release import USUAL_HEADERS
 from tests.support.compare import assert_rows
-from tests.support.plain import Codebook, fold, greatest, grouped, record_fault, unquote
+from tests.support.plain import (
+    INTEGER_FIELDS,
+    Codebook,
+    fold,
+    greatest,
+    grouped,
+    record_fault,
+    unquote,
+)
 
 
 def integer(text):
@@ -111,6 +119,21 @@ def test_metadata_layer(spark, inputs):
     assert_rows(releases.load_metadata_layer(spark, inputs.folder), expected)
 
 
+def test_metadata_by_position(spark, inputs):
+    expected = []
+    for kind, declared in USUAL_HEADERS.items():
+        files = [file for file in inputs.text_files if (file["folder"], file["file_name"]) == kind]
+        records = [record for file in files for record in file["records"]]
+        good = [record for record in records if not record_fault(declared, record)]
+        for slot, name in enumerate(declared if kind[0] == "metadata" else ()):
+            clean = int if name in INTEGER_FIELDS else str if "codebook" in kind[1] else unquote
+            values = [clean(record[slot]) for record in good if record[slot] is not None]
+            n_other = sum(file["header"][slot : slot + 1] != [name] for file in files)
+            sizes = len(good), len(records) - len(good), len(values), len(set(values))
+            expected.append((kind[1], name, *sizes, n_other))
+    assert_rows(releases.load_metadata_by_position(spark, inputs.folder), expected)
+
+
 def test_merged_codebook(spark, inputs):
     expected = [row.values() for row in inputs.merged_codebook]
     assert_rows(releases.merge_codebook_release(spark, inputs.folder), expected)

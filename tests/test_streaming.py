@@ -5,10 +5,11 @@ from pathlib import Path
 
 from answermill.plans import streams
 from answermill.runtime import small_frame
+from answermill.sources import filesystem
 from answermill.sources.tables import SCHEMAS
 from answermill.sources.warehouse import ANALYSIS, METADATA, RAW
 from answermill.streaming import reissues
-from answermill.streaming.cohort import COHORT, grow_cohort
+from answermill.streaming.cohort import COHORT, compact_cohort, grow_cohort
 from answermill.streaming.files import (
     ARRIVED_RECORDS,
     DAILY_FETCHES,
@@ -17,6 +18,7 @@ from answermill.streaming.files import (
 )
 from answermill.streaming.reissues import LATEST_ISSUES, LATEST_RECORDS, keep_latest_issues
 from answermill.streaming.replay import await_all
+from answermill.streaming.sinks import AVAILABLE_NOW, IncrementalTables
 from tests.support.compare import assert_rows, settings
 from tests.support.plain import grouped
 from tests.support.transport_files import write_file
@@ -109,7 +111,7 @@ def test_only_the_latest_issues_records_are_stored(spark, warehouse, tmp_path):
 
     inbox.deliver(issue(5, "a", 5, 2, "U"), *(issue(*f, 5, 2) for f in enumerate("abcd", 1)))
     await_all(start())
-    _, untouched = warehouse.version(RAW, LATEST_RECORDS).paths
+    untouched = set(warehouse.read(RAW, LATEST_RECORDS).inputFiles())
     newer, older, failed, emptied = ("a", 6, 3), ("b", None, 9), ("c", 7, None), ("d", 5, 0)
     inbox.deliver(*(issue(n, *file) for n, file in enumerate([newer, older, failed, emptied], 6)))
     run_and_lose_the_last_commit(warehouse, start)
@@ -117,19 +119,47 @@ def test_only_the_latest_issues_records_are_stored(spark, warehouse, tmp_path):
     assert_rows(stored, [(6, 3), (2, 2), (3, 2), (5, 2)])
     issues = warehouse.read(METADATA, LATEST_ISSUES).select("file_id", "n_issues")
     assert_rows(issues, [(6, 2), (2, 2), (3, 1), (9, 2), (5, 1)])
-    assert untouched in warehouse.version(RAW, LATEST_RECORDS).paths
+    assert untouched < set(warehouse.read(RAW, LATEST_RECORDS).inputFiles())
 
 
-def test_a_reissue_rewrites_one_partition_of_a_large_table(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(reissues, "PARTITION_BYTES", 5_000)
-    inbox, partitions = Inbox(spark, tmp_path / "inbox", SCHEMAS["source_files"]), []
-    for delivery in ([issue(n, str(n), 1, 2) for n in range(20)], [issue(20, "7", 2, 5)]):
+def test_a_reissue_only_appends_and_compaction_frees_the_rest(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", SCHEMAS["source_files"])
+
+    def counts_after(*delivery):
         inbox.deliver(*delivery)
         await_all(keep_latest_issues(inbox.stream(), warehouse))
-        partitions.append(set(warehouse.version(RAW, LATEST_RECORDS).paths))
-    before, after = partitions
-    assert (len(before), len(before - after)) == (4, 1)
-    assert warehouse.read(RAW, LATEST_RECORDS).count() == 19 * 2 + 5
+        on_disk = spark.read.parquet(*warehouse.version(RAW, LATEST_RECORDS).paths)
+        return warehouse.read(RAW, LATEST_RECORDS).count(), on_disk.count()
+
+    assert counts_after(*(issue(n, str(n), 1, 2) for n in range(20))) == (40, 40)
+    assert counts_after(issue(20, "7", 2, 5)) == (43, 45)
+    reissues.compact_issues(warehouse)
+    assert counts_after(issue(21, "7", 3, 1)) == (39, 44)
+    assert f"{warehouse.root}/streams/latest_issues/generation=0" in warehouse.obsolete_folders()
+    warehouse.register("issued_")
+    assert spark.table("issued_raw.latest_records").count() == 39
+
+
+def test_committing_a_batch_does_not_get_dearer(spark, warehouse, tmp_path, monkeypatch):
+    inbox, calls, resolve = str(tmp_path / "inbox"), [0], filesystem.hadoop_path
+    spark.range(20, numPartitions=20).write.parquet(inbox)
+
+    def counted(*arguments):
+        calls[-1] += 1
+        return resolve(*arguments)
+
+    def handle(rows, batch):
+        calls.append(0)
+        batch.add("numbers", rows)
+
+    monkeypatch.setattr(filesystem, "hadoop_path", counted)
+    stream = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(inbox)
+    await_all(
+        IncrementalTables(warehouse, "job", {"numbers": RAW}).keep(stream, handle, AVAILABLE_NOW)
+    )
+    # Each count runs from one handler to the next. The first batch also creates the table.
+    assert len(calls) == 21 and len(set(calls[2:-1])) == 1
+    assert_rows(warehouse.read(RAW, "numbers"), zip(range(20)))
 
 
 def test_cohort_rows_appear_once_both_sides_have_arrived(spark, warehouse, tmp_path):
@@ -144,6 +174,7 @@ def test_cohort_rows_appear_once_both_sides_have_arrived(spark, warehouse, tmp_p
     answers.deliver((2, 1))
     await_all(start())
     assert warehouse.read(ANALYSIS, COHORT).isEmpty()
+    compact_cohort(warehouse)
     lab.deliver((2, 6, 1), (1, 7, 1))
     answers.deliver((1, 2))
     run_and_lose_the_last_commit(warehouse, start)

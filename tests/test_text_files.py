@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 
 from answermill.runtime import small_frame
-from answermill.sources.delimited import read_headers, read_records, read_text_folder
+from answermill.sources import text_folder
+from answermill.sources.delimited import read_headers, read_records
 from answermill.sources.export import read_tsv, write_tsv
 from answermill.sources.tables import SCHEMAS
-from tests.support.compare import assert_rows
+from answermill.sources.text_folder import read_text_folder
+from tests.support.compare import assert_rows, rows_of, settings
 from tests.support.plain import record_fault, split_records
 
 # Pieces from which the tests make up garbled text.
@@ -56,7 +58,17 @@ def test_a_folder_of_files_becomes_rows(spark, tmp_path):
     nested.mkdir(parents=True)
     (nested / "x y.tsv").write_bytes(b"A\r\n1\r\n")
     files = read_text_folder(spark, str(tmp_path / "a release"))
-    assert_rows(files.drop("file_id"), [("maps/left+out", "x y.tsv", "A\r\n1\r\n")])
+    assert_rows(files.drop("file_id"), [("maps/left+out", "x y.tsv", "A\r\n1\r\n", 0)])
+
+
+def test_a_large_unquoted_file_is_read_in_splits_and_parses_alike(spark, tmp_path, monkeypatch):
+    (tmp_path / "big.tsv").write_bytes(("\r\nA\tB\n" + garbled(random.Random(3), 10**5)).encode())
+    whole = rows_of(read_records(read_text_folder(spark, str(tmp_path)), {"a": "A"}))
+    monkeypatch.setattr(text_folder, "WHOLE_FILE_BYTES", 100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4KB"}):
+        parts = read_text_folder(spark, str(tmp_path))
+        assert parts.count() > 3 and read_headers(parts).count() == 1
+        assert_rows(read_records(parts, {"a": "A"}), whole)
 
 
 def test_any_text_survives_an_export(spark, tmp_path):

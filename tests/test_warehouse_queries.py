@@ -46,7 +46,7 @@ def test_audit_findings(spark, inputs):
         columns = {name for file in own for name in file["header"]} - {None}
         if folder != "metadata" and columns != set(USUAL_HEADERS.get((folder, file_name), columns)):
             table = file_name.removeprefix("ontology_").removesuffix(".tsv")
-            expected.add(("column_set", table, None, True))
+            expected.add(("column_set", table.upper(), None, True))
     for name, table in inputs.raw.items():
         if "SEQN" in table.types and fold(name) not in listed:
             variables = {fold(row["variable_name"]) for row in inputs.codebook.by_table[fold(name)]}
@@ -68,6 +68,35 @@ def test_label_counts_of_all_tables(spark, inputs):
     assert_rows(translation.translate_all_tables(spark, inputs.folder), expected)
 
 
+def test_labels_trace_back_to_their_codes(spark, inputs):
+    expected = [
+        (name, column, code_text(cell), inputs.codebook.label(name, column, cell), count)
+        for name, table in inputs.raw.items()
+        for _, categorical, _, action in [inputs.codebook.roles(name, list(table.types))]
+        if action == "translate"
+        for column in categorical
+        for cell, count in Counter(table.column(column)).items()
+    ]
+    assert_rows(translation.trace_labels_to_codes(spark, inputs.folder), expected)
+
+
+def test_a_later_session_finds_the_published_tables(spark, inputs):
+    expected = [
+        (layer, name, len(table.rows), len(table.types))
+        for layer in ("raw", "translated")
+        for name, table in inputs.raw.items()
+    ]
+    kinds = grouped(inputs.text_files, lambda file: (file["folder"], file["file_name"]))
+    for (folder, file_name), own in kinds.items():
+        if folder in ("ontology-tables", "ontology-mappings") and file_name != "README.md":
+            name = file_name.removeprefix("ontology_").removesuffix(".tsv").upper()
+            columns = {column for file in own for column in file["header"]} - {None}
+            n_rows = len(inputs.good_records(folder, file_name))
+            expected.append(("ontology", name, n_rows, len(columns)))
+    assert_rows(warehouse.publish_warehouse(spark, inputs.folder), expected)
+    assert spark.newSession().table("metadata.codebook").count() == len(inputs.rows("codebook"))
+
+
 def test_row_ids_are_unique_and_lasting(spark, inputs):
     identified = translation.assign_row_ids(spark, inputs.folder)
     rows = rows_of(identified)
