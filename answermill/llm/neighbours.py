@@ -47,8 +47,8 @@ class VectorIndex:
             cell = Cell(stored["ids"], vectors, matrix)
             stop_ratio = chi_square_quantile(confidence, matrix.shape[1])
             query_ids = block["vec_id"].to_numpy()
-            asked = zip(query_ids, _matrix(block).astype(np.float64))
-            ids, scores = zip(*(cell.search(*query, k, stop_ratio) for query in asked))
+            asked = _matrix(block).astype(np.float64)
+            ids, scores = zip(*cell.search(query_ids, asked, k, stop_ratio))
             owners = np.repeat(query_ids, list(map(len, ids)))
             columns = [owners, np.concatenate(ids), np.concatenate(scores)]
             return pa.table(columns, ["query_id", "vec_id", "score"])

@@ -14,8 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 
-LEAF_SIZE = 32
-FIRST_BATCH = 64
+LEAF_SIZE = 256
+
+# This many queries search side by side, which turns the work in a leaf into matrix products.
+QUERIES_IN_STEP = 128
+
+# More than rounding can change a distance or a score on the unit sphere.
+_SLACK = 1e-12
 
 
 class KdTree:
@@ -32,34 +37,34 @@ class KdTree:
         return np.concatenate([half[KdTree.arrange(points[half])] for half in halves])
 
     def __init__(self, arranged: np.ndarray):
-        self._size = len(arranged)
-        filled = np.pad(arranged, ((0, -len(arranged) % LEAF_SIZE), (0, 0)), "edge")
-        self._leaves = filled.reshape(-1, LEAF_SIZE, arranged.shape[1])
-        self._lows, self._highs = self._leaves.min(axis=1), self._leaves.max(axis=1)
-
-    def neighbours(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All points with their squared distances, nearest first, in batches.
-
-        Leaves are opened by the distance of their boxes, and only as the batches are asked for.
-        """
-        gaps = np.clip(query, self._lows, self._highs) - query
-        bounds = np.einsum("ij,ij->i", gaps, gaps)
-        closed, n_leaves = np.argsort(bounds), FIRST_BATCH // 8
-        points, distances = np.empty(0, np.int64), np.empty(0)
-        while len(closed):
-            opened, closed, n_leaves = closed[:n_leaves], closed[n_leaves:], 4 * n_leaves
-            gaps = (self._leaves[opened] - query).reshape(-1, len(query))
-            members = (opened[:, None] * LEAF_SIZE + np.arange(LEAF_SIZE)).ravel()
-            is_real = members < self._size
-            points = np.append(points, members[is_real])
-            distances = np.append(distances, np.einsum("ij,ij->i", gaps, gaps)[is_real])
-            is_next = distances <= (bounds[closed[0]] if len(closed) else np.inf)
-            ready = np.flatnonzero(is_next)
-            ready, size = ready[np.argsort(distances[ready])], FIRST_BATCH
-            while len(ready):
-                yield points[ready[:size]], distances[ready[:size]]
-                ready, size = ready[size:], 4 * size
-            points, distances = points[~is_next], distances[~is_next]
+        self._points, self._squares = arranged, (arranged**2).sum(axis=1)
+        self._starts = np.arange(0, len(arranged), LEAF_SIZE)
+        self._lows = np.minimum.reduceat(arranged, self._starts)
+        self._highs = np.maximum.reduceat(arranged, self._starts)
+
+    def bounds(self, queries: np.ndarray) -> np.ndarray:
+        """The squared distance from each query to each leaf's box."""
+        return ((np.clip(queries[:, None], self._lows, self._highs) - queries[:, None]) ** 2).sum(2)
+
+    def first_radii(self, queries: np.ndarray, bounds: np.ndarray, n_points: int) -> np.ndarray:
+        """Squared radii that hold that many points of each query's nearest leaf, or all of them."""
+        members = self._starts[bounds.argmin(axis=1), None] + np.arange(LEAF_SIZE)
+        distances = ((self._points.take(members, 0, mode="clip") - queries[:, None]) ** 2).sum(2)
+        return np.sort(distances)[:, min(n_points, LEAF_SIZE) - 1] + _SLACK
+
+    def shells(
+        self, queries: np.ndarray, bounds: np.ndarray, inner: np.ndarray, outer: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+        """The points between two squared radii of each query, as (queries, leaf, which pairs)."""
+        for index, start in enumerate(self._starts):
+            asking = np.flatnonzero((bounds[:, index] <= outer) & (inner < outer))
+            near, leaf = queries[asking], slice(start, start + LEAF_SIZE)
+            distances = -2 * near @ self._points[leaf].T
+            distances += self._squares[leaf]
+            lowest, highest = (radii[asking] - (near**2).sum(axis=1) for radii in (inner, outer))
+            is_within = (distances > lowest[:, None]) & (distances <= highest[:, None] + _SLACK)
+            has_any = is_within.any(axis=1)
+            yield asking[has_any], leaf, is_within[has_any]
 
 
 def projection(n_dimensions: int, n_projections: int, seed: int) -> np.ndarray:
@@ -84,25 +89,40 @@ class Cell:
         self.n_verified = 0
 
     def search(
-        self, query_id: int, query: np.ndarray, k: int, stop_ratio: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and inner products of the k best vectors found, other than the query's own.
-
-        It stops once the next projected distance is over `stop_ratio` times the k-th true one.
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, stop_ratio: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per query, the ids and inner products of the k best vectors found, other than its own."""
+        for start in range(0, len(queries), QUERIES_IN_STEP):
+            step = slice(start, start + QUERIES_IN_STEP)
+            finalists = self._finalists(query_ids[step], queries[step], k, stop_ratio)
+            for query, points in zip(queries[step], map(np.flatnonzero, finalists)):
+                # Summed in order, equal vectors get exactly equal scores wherever they lie.
+                scores = np.cumsum(self._vectors[points] * query, axis=1)[:, -1]
+                best = np.lexsort((self._ids[points], -scores))[:k]
+                yield self._ids[points[best]], scores[best]
+
+    def _finalists(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, stop_ratio: float
+    ) -> np.ndarray:
+        """Verify projected neighbours in widening shells, and flag the k best with their ties.
+
+        A query stops once its shell reaches `stop_ratio` times its k-th true squared distance.
         """
-        norm = np.linalg.norm(query)
-        ids, scores, reach = np.empty(0, np.int64), np.empty(0), np.inf
-        for points, distances in self._tree.neighbours(query / norm @ self._matrix[:-1]):
-            points = points[distances <= reach]
-            if not len(points):
-                break
-            self.n_verified += len(points)
-            exact = np.einsum("ij,j->i", self._vectors[points], query)
-            enters = exact >= (scores[-1] if len(ids) == k else -np.inf)
-            enters &= self._ids[points] != query_id
-            ids, scores = np.append(ids, self._ids[points[enters]]), np.append(scores, exact[enters])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(ids) == k:
-                reach = stop_ratio * (2 - 2 * scores[-1] / norm / self._radius + 1e-12)
-        return ids, scores
+        directions = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+        projected, scaled = directions @ self._matrix[:-1], directions / self._radius
+        bounds = self._tree.bounds(projected)
+        scores = np.full((len(queries), max(len(self._ids), k)), -np.inf)
+        kth_best, inner = np.full((2, len(queries)), -np.inf)
+        outer = self._tree.first_radii(projected, bounds, k + 1)
+        while len(searching := np.flatnonzero(inner < outer)):
+            for asking, leaf, is_next in self._tree.shells(projected, bounds, inner, outer):
+                is_next &= self._ids[leaf] != query_ids[asking, None]
+                found = scaled[asking] @ self._vectors[leaf].T
+                scores[asking, leaf] = np.where(is_next, found, scores[asking, leaf])
+            for query in searching:
+                if len(contenders := scores[query][scores[query] > kth_best[query] - _SLACK]) >= k:
+                    kth_best[query] = np.partition(contenders, -k)[-k]
+            reach = stop_ratio * (2 - 2 * kth_best + _SLACK)
+            inner, outer = outer, np.minimum(reach, np.maximum(2 * outer, reach / 16))
+        self.n_verified += int(np.isfinite(scores).sum())
+        return scores > kth_best[:, None] - _SLACK

@@ -21,7 +21,8 @@ def assert_recall(result, vectors, query_ids, k):
     assert sorted(lists) == sorted(query_ids)
     for query_id, rows in lists.items():
         query = vectors[query_id]
-        exact = {n: (v * query).sum() for n, v in vectors.items() if n != query_id and len(v) == len(query)}
+        exact = {n: (v * query).sum() for n, v in vectors.items() if len(v) == len(query)}
+        del exact[query_id]
         assert [row.rank for row in rows] == list(range(1, min(k, len(exact)) + 1))
         assert [row.score for row in rows] == pytest.approx([exact[r.vec_id] for r in rows], 1e-12)
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
@@ -43,22 +44,31 @@ def test_recall_holds_over_many_cells_and_query_blocks(spark, tmp_path):
     rows = small_frame(spark, [(n, v.tolist()) for n, v in vectors.items()], VECTORS)
     index = build_index(rows, str(tmp_path / "index"), cell_rows=700)
     assert index.cells.count() == 5
-    assert_recall(index.search(rows.where("vec_id < 40"), 10, block_rows=16), vectors, range(40), 10)
+    assert_recall(
+        index.search(rows.where("vec_id < 40"), 10, block_rows=16), vectors, range(40), 10
+    )
 
 
 def test_few_candidates_repeats_and_missing_ids(spark, tmp_path):
-    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [-2.0, 1.0]), (2, [-2.0, 5.0]), (None, [9.0, 9.0])]
+    rows = [
+        (1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [-2.0, 1.0]), (2, [-2.0, 5.0]), (None, [9.0, 9.0])
+    ]
     rows = small_frame(spark, [*rows, (4, [1.0])], VECTORS)
     found = build_index(rows, str(tmp_path / "index")).search(rows.where("vec_id IN (1, 4)"), 20)
     assert_rows(found, [(1, 1, 2, -2.0), (1, 2, 3, -2.0)])
 
 
-@pytest.mark.parametrize("size", [1, 32, 33, 2500])
-def test_the_tree_lists_all_points_nearest_first(size):
-    points = np.random.default_rng(size).normal(size=(size, 4))
+@pytest.mark.parametrize("size", [1, 256, 257, 2500])
+def test_the_tree_lists_all_points_shell_by_shell(size):
+    chance = np.random.default_rng(size)
+    points, asked = chance.normal(size=(size, 4)), chance.normal(size=(3, 4))
     points = points[KdTree.arrange(points)]
-    listed = np.concatenate([batch for batch, _ in KdTree(points).neighbours(np.ones(4))])
-    assert listed.tolist() == np.argsort(((points - 1) ** 2).sum(axis=1)).tolist()
+    tree, distances = KdTree(points), ((points - asked[:, None]) ** 2).sum(axis=2)
+    for inner, outer in [(-1, 0.5), (0.5, 3), (3, np.inf)]:
+        listed, radii = np.zeros((3, size), bool), np.full((3, 2), (inner, outer)).T
+        for asking, leaf, is_within in tree.shells(asked, tree.bounds(asked), *radii):
+            listed[asking, leaf] = is_within
+        assert (listed == ((inner < distances) & (distances <= outer))).all()
 
 
 def test_the_stopping_test_spares_most_of_a_clustered_cell():
@@ -67,6 +77,6 @@ def test_the_stopping_test_spares_most_of_a_clustered_cell():
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     order = KdTree.arrange(lift(vectors)[0] @ matrix)
     cell = Cell(order, vectors[order], matrix)
-    ids, _ = cell.search(0, vectors[0], 10, chi_square_quantile(0.95, 10))
+    [(ids, _)] = cell.search(np.array([0]), vectors[:1], 10, chi_square_quantile(0.95, 10))
     assert len(set(ids) & set(np.argsort(-vectors @ vectors[0])[1:11])) >= 9
     assert cell.n_verified < 250
