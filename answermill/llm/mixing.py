@@ -104,13 +104,14 @@ def mix_sources(documents: DataFrame, weighting: Weighting, **settings) -> DataF
 def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
     """Water filling: a target is the source's weight times a common level, or else its limit.
 
-    Sources reach their limits in the order of limit per weight. Supposing that the first few have
-    gives a level that is never too high, and that is right for the right few.
+    Each pass shares what the full sources leave among the others, until no more are full.
     """
-    limit = F.col("source_size") * max_repeats
-    n_words, all_weight = sources.agg(total("source_size"), total("weight")).first()
-    weighted, order = sources.where("weight > 0"), [limit / F.col("weight")]
-    filled = with_prefix_sums(weighted, [], order, given=limit, spent=F.col("weight"))
-    level = F.try_divide(share * n_words - F.col("given"), all_weight - F.col("spent"))
-    level = filled.agg(F.max(level)).first()[0] or 0.0
-    return sources.withColumn("target", F.least(F.col("weight") * level, limit.cast("double")))
+    limit, weight = (F.col("source_size") * max_repeats).cast("double"), F.col("weight")
+    level = 0.0
+    while True:
+        is_full = weight * level > limit
+        left = share * total("source_size") - total(F.when(is_full, limit))
+        raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, weight)))).first()[0]
+        if not raised or raised <= level * (1 + 1e-14):
+            return sources.withColumn("target", F.least(weight * level, limit))
+        level = raised
