@@ -89,7 +89,8 @@ class RankedBits:
             n_lower = np.bitwise_count(word.astype(half))
             is_higher = (left >= n_lower).view(np.uint8)
             shift = is_higher * np.uint8(np.iinfo(half).bits)
-            word, left, place = (word >> shift).astype(half), left - is_higher * n_lower, place + shift
+            word = (word >> shift).astype(half)
+            left, place = left - is_higher * n_lower, place + shift
         return 64 * index + (place + _SET_PLACES[word.astype(np.intp) * 8 + left])
 
     def _ones_before(self, words: np.ndarray) -> np.ndarray:

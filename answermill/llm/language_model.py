@@ -249,5 +249,7 @@ def _add_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up what all the shards replied to each block of texts."""
     for _, replies in _grouped(batches, "sender"):
         sums = pa.Table.from_struct_array(pa.chunked_array(r["sums"].flatten() for r in replies))
-        totals = sums.group_by("doc_id", use_threads=False).aggregate([(f, "sum") for f in _FIGURES])
+        totals = sums.group_by("doc_id", use_threads=False).aggregate(
+            [(f, "sum") for f in _FIGURES]
+        )
         yield from totals.rename_columns(sums.column_names).to_batches()

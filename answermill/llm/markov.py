@@ -77,7 +77,8 @@ def train_model(samples: DataFrame) -> RandomnessModel:
     """
     pairs = f"explode(regexp_extract_all(sample, '(?=([{ALPHABET}]{{2}}))', 1)) AS pair"
     counts = {True: Counter(), False: Counter(), None: Counter()}
-    for row in samples.selectExpr("is_random", pairs).groupBy("is_random", "pair").count().collect():
+    counted = samples.selectExpr("is_random", pairs).groupBy("is_random", "pair").count()
+    for row in counted.collect():
         counts[row.is_random][row.pair] = row["count"]
     chains = zip(_transitions(counts[True]), _transitions(counts[False]))
     return RandomnessModel(tuple(round(math.log(random / plain), 3) for random, plain in chains))

@@ -49,11 +49,11 @@ def count_trigrams(
 
 
 class Trie:
-    """A stored shard. `unigrams` has the log10 probability of each common word, then of any other."""
+    """A stored shard. `unigrams` are log10 probabilities: of each common word, then of others."""
 
     @staticmethod
     def encode(trigrams: Trigrams, counts: np.ndarray, unigrams: np.ndarray, discounts) -> dict:
-        """Smooth the output of `count_trigrams` by interpolated modified Kneser-Ney, and pack it."""
+        """Smooth the output of `count_trigrams` by interpolated Kneser-Ney, and pack it."""
         n_common = len(unigrams) - 1
         numbering = _Numbering.of(trigrams, n_common)
         root_starts, lengths = runs_of(trigrams.last)
@@ -93,7 +93,7 @@ class Trie:
         return self._rare_counts[self._numbering.ids(symbols) - self._numbering.n_common]
 
     def log_probabilities(self, trigrams: Trigrams) -> np.ndarray:
-        """log10 P(word | earlier, last), from the longest stored n-gram and the back-off weights."""
+        """log10 P(word | earlier, last), from the longest stored n-gram and back-off weights."""
         size = self._numbering.size
         earlier, last, word = map(self._numbering.ids, trigrams)
         order = np.argsort(last * size + earlier)
@@ -111,7 +111,9 @@ class Trie:
         context = np.repeat(self._contexts.find(root[starts], earlier[starts])[0], lengths)
         trigram, _ = self._trigrams.find(context, relative[pair])
         found = np.empty(len(order))
-        found[order] = self._trigrams.weights(trigram, self._contexts.weights(context) + lower[pair])
+        found[order] = self._trigrams.weights(
+            trigram, self._contexts.weights(context) + lower[pair]
+        )
         return found
 
 

@@ -57,7 +57,9 @@ def judge_quality(
     of_source = "named_struct('lang', lang, 'source', source, 'all_sources', false)"
     of_language = "named_struct('lang', lang, 'source', string(NULL), 'all_sources', true)"
     with ScratchFolder(spark, "points") as scratch:
-        texts = counted.where("NOT base_failed").select("lang", "source", "point", "row_key.content")
+        texts = counted.where("NOT base_failed").select(
+            "lang", "source", "point", "row_key.content"
+        )
         texts = scratch.store(texts.distinct())
         points = texts.selectExpr(f"explode(array({of_source}, {of_language})) AS group", "point")
         estimates = fit_robust_estimates(points, list(FEATURES.values()), support)

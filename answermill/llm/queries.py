@@ -77,13 +77,14 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of the patterns' hits."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of pattern hits."""
 
     def of_kind(kind: str) -> Column:
         return F.filter("spans", lambda span: span["kind"] == kind)
 
     def listed(spans: str) -> Column:
-        return F.expr(f"concat_ws(',', transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)))")
+        printed = f"transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end))"
+        return F.concat_ws(",", F.expr(printed))
 
     documents = read_corpus_table(spark, data_dir)
     return find_secrets(documents, train_model(labelled_samples(documents))).select(

@@ -87,7 +87,9 @@ def _estimates(moments: DataFrame, floors: Sequence[float], support: float) -> D
         raw = f"(m{min(i, j)}_{max(i, j)} - m{i} * m{j})"
         return f"{raw} / {shrinkage!r}D + {(i == j) * floors[i] ** 2!r}D"
 
-    inverted = moments.selectExpr("*", f"{_inverse_sql(_matrix(size, covariance), size)} AS inverse")
+    inverted = moments.selectExpr(
+        "*", f"{_inverse_sql(_matrix(size, covariance), size)} AS inverse"
+    )
     return inverted.selectExpr(
         "group",
         "n_points",

@@ -33,7 +33,7 @@ MIN_LOG_RATIO = 10.0
 def secret_spans(model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO) -> Column:
     """The secrets in `text`, as an array of (kind, start, end) in code points, end exclusive.
 
-    The kinds are those of `PATTERNS`, then `RANDOM`; spans are ordered by start, then in that order.
+    The kinds are those of `PATTERNS`, then `RANDOM`; spans sort by start, then in that order.
     Each kind is searched on its own, leftmost first, so spans of different kinds may overlap. The
     span of an assignment is its value. A null or empty text has no spans.
     """
@@ -82,9 +82,8 @@ def mask_secrets(
         transform(sequence(gap.first, gap.first + gap.length - 1), n -> letters[n - 1]), '')))"""
     masked = F.array_join(F.expr(let_sql("letters", "split(text, '')", kept)), mask)
     text = F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
-    return scanned.select(
-        *((text if name == "text" else F.col("row")[name]).alias(name) for name in documents.columns)
-    )
+    columns = {name: F.col("row")[name] for name in documents.columns} | {"text": text}
+    return scanned.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def _hits_sql(pattern: str, group: int) -> str:

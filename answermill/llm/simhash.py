@@ -21,6 +21,7 @@ from answermill.llm.arrays import blocks
 from answermill.llm.corpus import TEXT_SQL, repeat_rows, row_key, words_sql
 from answermill.operators.graph import connected_groups
 from answermill.operators.skew import balanced_join, with_group_summary
+from answermill.runtime import SHUFFLE_PARTITIONS
 from answermill.sources.scratch import ScratchFolder
 
 N_BITS = 64
@@ -33,7 +34,9 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     Only A-Z are lower-cased. A text of fewer words is one shingle. One without words, or a null
     one, has the fingerprint 0.
     """
-    words = words_sql(f"translate({TEXT_SQL}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')")
+    words = words_sql(
+        f"translate({TEXT_SQL}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    )
     shingle = ", ".join(f"get(words, i + {step})" for step in range(shingle_words))
     starts = f"slice(words, 1, greatest(size(words) - {shingle_words - 1}, 1))"
     hashes = f"transform({starts}, (word, i) -> xxhash64(concat_ws(' ', {shingle})))"
@@ -71,7 +74,7 @@ def near_duplicates(
     A group is what links of at most `max_distance` differing bits connect, and its component_id is
     its least doc_id. Copies are reduced to one fingerprint before the search. Null and empty texts
     link like any others. Rows with null or repeated ids each keep their own fingerprint; a group
-    with null ids alone has a null component_id. Other columns are ignored, and no rows give no rows.
+    with null ids alone has a null component_id. Other columns are ignored; no rows give no rows.
     """
     spark = documents.sparkSession
     results = ScratchFolder(spark, "fingerprints")
@@ -81,7 +84,7 @@ def near_duplicates(
         distinct = printed.groupBy("fingerprint").agg(F.min(precedence).alias("first"))
         distinct = scratch.store(distinct)
         # A ball is many times the size of its centre, so the centres are spread out beforehand.
-        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = int(spark.conf.get(SHUFFLE_PARTITIONS))
         centres = distinct.select("fingerprint").repartition(n_tasks, "fingerprint")
         links = scratch.store(close_links(centres, max_distance).toDF("term", "other"))
         groups = connected_groups(links).selectExpr("term AS fingerprint", "group_term")
@@ -98,7 +101,9 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     """One row, with all its columns, of each group of `near_duplicates`: that of the least id."""
     groups = near_duplicates(documents, **settings)
     leaders = groups.where("doc_id <=> component_id").selectExpr("representative AS row_key")
-    return repeat_rows(documents, row_key("text"), leaders.distinct().withColumn("copies", F.lit(1)))
+    return repeat_rows(
+        documents, row_key("text"), leaders.distinct().withColumn("copies", F.lit(1))
+    )
 
 
 def _majority_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

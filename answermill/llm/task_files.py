@@ -6,19 +6,14 @@ table. Readers go by that table, so whatever a lost or speculative attempt left
 
 from __future__ import annotations
 
-import math
 import uuid
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
 
-from answermill.functions.expressions import total
 from answermill.sources.file_ranges import locate
 
-TASK_BYTES = 64 * 2**20
-
 
 def new_file_path(folder: str, suffix: str) -> str:
     """A path in the folder that no other attempt will use."""
@@ -52,14 +47,6 @@ def map_arrays(path: str) -> dict:
         return _from_cell(pa.ipc.open_file(file).get_batch(0).to_struct_array())
 
 
-def deal_by_bytes(listing: DataFrame, size: str, *order_by: str) -> DataFrame:
-    """Deal rows that stand for stored bytes to enough tasks for those bytes, in sorted ranges."""
-    n_bytes = listing.agg(total(size)).first()[0]
-    n_cores = listing.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(n_cores, math.ceil(n_bytes / TASK_BYTES))
-    return listing.repartitionByRange(n_tasks, *order_by).sortWithinPartitions(*order_by)
-
-
 def _to_cell(value) -> pa.Array:
     if isinstance(value, dict):
         return pa.StructArray.from_arrays([_to_cell(item) for item in value.values()], list(value))

@@ -17,8 +17,9 @@ from answermill.llm.arrays import blocks, runs_of, text_blocks, to_binary
 from answermill.llm.bits import AddressableCodes
 from answermill.llm.corpus import ids_and_texts
 from answermill.llm.prefix_sums import with_prefix_sums
-from answermill.llm.task_files import deal_by_bytes, map_arrays, new_file_path, write_arrays
+from answermill.llm.task_files import map_arrays, new_file_path, write_arrays
 from answermill.llm.tokens import BLOCK_BYTES, TOKEN_ID, shared_encoder
+from answermill.runtime import deal_by_bytes
 from answermill.sources.filesystem import qualified
 
 _FILES = "path string, first_doc_id bigint, part int, n_tokens bigint, n_bytes bigint"
@@ -84,7 +85,9 @@ def write_token_files(
         for part, block in enumerate(text_blocks(batches, text_bytes_per_file)):
             ids, offsets = encoder().encode(block["text"], end_id)
             path = new_file_path(f"{folder}/tokens", ".dac")
-            n_bytes = write_arrays(path, TokenFile.encode(block["doc_id"], ids, offsets, chunk_bits))
+            n_bytes = write_arrays(
+                path, TokenFile.encode(block["doc_id"], ids, offsets, chunk_bits)
+            )
             entry = [[path], block["doc_id"][:1], np.int32([part]), [len(ids)], [n_bytes]]
             yield pa.record_batch(entry, ["path", "first_doc_id", "part", "n_tokens", "n_bytes"])
 

@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from answermill.llm.arrays import blocks, runs_of
-from answermill.llm.task_files import create_file, deal_by_bytes, new_file_path
+from answermill.llm.task_files import create_file, new_file_path
 from answermill.operators.skew import summary_to_join, with_group_summary
+from answermill.runtime import deal_by_bytes
 from answermill.sources.file_ranges import open_file
 from answermill.sources.filesystem import qualified
 from answermill.sources.scratch import ScratchFolder
@@ -72,7 +73,9 @@ def write_archives(
             path = new_file_path(f"{folder}/archives", ".warc.gz")
             with create_file(path) as file:
                 for block in chain([first], pending):
-                    entries = [_append(file, page, date) | {"path": path} for page in block.to_pylist()]
+                    entries = [
+                        _append(file, page, date) | {"path": path} for page in block.to_pylist()
+                    ]
                     yield pa.RecordBatch.from_pylist(entries, index_schema)
                     if file.tell() >= file_bytes:
                         break
@@ -80,7 +83,9 @@ def write_archives(
     with ScratchFolder(spark, "digests") as scratch:
         large = payloads.where(F.col("payload_bytes") >= min_revisit_bytes)
         digests = scratch.store(large.select("page_id", "payload_digest"))
-        firsts = with_group_summary(digests, ["payload_digest"], F.min("page_id").alias("refers_to"))
+        firsts = with_group_summary(
+            digests, ["payload_digest"], F.min("page_id").alias("refers_to")
+        )
         revisits = scratch.store(firsts.where("page_id != refers_to").distinct())
         records = payloads.join(revisits, ["page_id", "payload_digest"], "left")
         records.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")

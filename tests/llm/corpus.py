@@ -1,4 +1,4 @@
-"""A small corpus with awkward rows. All of it, the credentials included, is made up for the tests."""
+"""A small corpus with awkward rows. All of it, credentials included, is made up for tests."""
 
 from __future__ import annotations
 
@@ -61,7 +61,8 @@ def awkward_documents() -> list[tuple]:
     texts = [
         *(prose(seed, 60 + 7 * seed) for seed in range(2, 120)),
         *junk(200),
-        *[None, None, "", " \t\r\n\x0b\x0c", "one", "Two  WORDS", "three\u00a0little\u2003words é É"],
+        *[None, None, "", " \t\r\n\x0b\x0c", "one"],
+        *["Two  WORDS", "three\u00a0little\u2003words é É"],
         *[near, near, near.upper(), near + " more", near.replace(".", "!", 1)],
         "a b c " * 40,
         "same line\n \nsame line\nsame line\r\n \n" + prose(300, 80),
@@ -102,7 +103,9 @@ def write_corpus(folder: Path, *, empty: bool = False) -> str:
             {"doc_id": number, "text": text, "lang": text, "source": text, "n_chars": number},
         ),
         "pages": (awkward_pages(), {"page_id": number, "url": text, "html": text}),
-        "embeddings": (awkward_embeddings(), {"vec_id": number, "embedding": pa.list_(pa.float32())}),
+        "embeddings": (
+            awkward_embeddings(), {"vec_id": number, "embedding": pa.list_(pa.float32())}
+        ),
     }
     for name, (rows, types) in tables.items():
         table = pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))

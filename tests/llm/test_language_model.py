@@ -77,7 +77,8 @@ def test_many_shards_and_rare_words_keep_counts_exact_and_learn_word_order(spark
     training = documents_of(spark, texts[:200])
     train_language_model(training, folder, shard_tokens=500, max_common_words=40)
     shuffled = [" ".join(chance.sample(text.split(), len(text.split()))) for text in texts[200:]]
-    model, plain, asked = LanguageModel(spark, folder), PlainModel(texts[:200]), texts[200:] + shuffled
+    model, plain = LanguageModel(spark, folder), PlainModel(texts[:200])
+    asked = texts[200:] + shuffled
     rows = sorted(model.score(documents_of(spark, asked)).collect())
     assert model.shards.count() > 30
     for row, text in zip(rows, asked, strict=True):
@@ -90,7 +91,9 @@ def test_every_context_has_a_whole_distribution():
     chance = np.random.default_rng(0)
     symbols = np.append(np.arange(20), 2**62 + np.arange(10))
     stream = symbols[chance.zipf(1.4, 5000) % 29]
-    counted = count_trigrams(Trigrams(stream[:-2], stream[1:-1], stream[2:]), np.ones(4998, int), 20)
+    counted = count_trigrams(
+        Trigrams(stream[:-2], stream[1:-1], stream[2:]), np.ones(4998, int), 20
+    )
     unigrams = np.full(21, np.log10(1 / 30))
     trie = Trie(Trie.encode(*counted, unigrams, DISCOUNTS), unigrams)
     every = Trigrams(*(axis.ravel() for axis in np.meshgrid(symbols, symbols, symbols)))

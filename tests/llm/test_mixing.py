@@ -42,7 +42,8 @@ def test_sources_come_near_their_targets(spark, corpus_dir):
 def test_the_mix_repeats_rows_and_does_not_depend_on_partitions(spark):
     rows = [(n, "w " * (1 + n % 9), "en", "large", 0) for n in range(900)]
     rows += [(None, "a b", "en", "small", 0)] * 2 + [(5, "c", "en", None, 0)]
-    documents, weights = small_frame(spark, rows, DOCUMENTS), named_weights({"large": 1, "small": 1})
+    documents = small_frame(spark, rows, DOCUMENTS)
+    weights = named_weights({"large": 1, "small": 1})
     mixes = [
         Counter(rows_of(mix_sources(part, weights, share=0.5)))
         for part in (documents, documents.repartition(5))

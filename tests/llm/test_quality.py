@@ -55,8 +55,12 @@ def test_estimates_ignore_a_cluster_of_outliers(spark):
         rows += [(name, point.tolist()) for point in cloud]
     points = small_frame(spark, rows, "group string, point array<double>")
     estimates = fit_robust_estimates(points, [0.01, 0.01], support=0.75)
-    found = {row.group: row for row in estimates.join_to(points.select("group").distinct()).collect()}
+    found = {
+        row.group: row for row in estimates.join_to(points.select("group").distinct()).collect()
+    }
     for name, shape in shapes.items():
         assert np.allclose(found[name].centre, [3, -2], atol=0.15)
-        assert np.allclose(np.linalg.inv(np.reshape(found[name].precision, (2, 2))), shape, rtol=0.3)
+        assert np.allclose(
+            np.linalg.inv(np.reshape(found[name].precision, (2, 2))), shape, rtol=0.3
+        )
     assert np.allclose(found["constant"].precision, [1e4, 0, 0, 1e4])

@@ -14,16 +14,19 @@ from tests.llm.corpus import MADE_UP_HEX, MADE_UP_KEY, documents_of, prose
 from tests.support.compare import assert_rows, plan_of
 
 PLAIN_RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
 
 UNSEEN_IDENTIFIERS = """
-    internationalization AbstractSingletonProxyFactoryBean MAXIMUM_RETRY_ATTEMPTS getElementsByTagName
+    internationalization AbstractSingletonProxyFactoryBean MAXIMUM_RETRY_ATTEMPTS
     org/apache/spark/sql/execution 2023-11-05-release-notes convertUtf8ToUnicode 4111111111111111
     Donaudampfschifffahrtsgesellschaft XMLHttpRequestUpload __init_subclass__ sha256_digest_length
-    -------------------- counterrevolutionaries com/en/articles/20481""".split()
+    -------------------- counterrevolutionaries com/en/articles/20481
+    getElementsByTagName""".split()
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +56,9 @@ def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     alphabets = [digits + "abcdef", digits + string.ascii_uppercase, digits + string.ascii_letters]
     keys = ["".join(chance.choices(alphabets[n % 3], k=20 + n % 30)) for n in range(300)]
     scanned = find_secrets(documents_of(spark, keys + UNSEEN_IDENTIFIERS), model)
-    flagged = [row.doc_id for row in scanned.where("array_contains(spans.kind, 'random')").collect()]
+    flagged = [
+        row.doc_id for row in scanned.where("array_contains(spans.kind, 'random')").collect()
+    ]
     assert len(flagged) >= 0.97 * len(keys)
     assert [UNSEEN_IDENTIFIERS[n - len(keys)] for n in flagged if n >= len(keys)] == []
 

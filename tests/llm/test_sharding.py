@@ -31,7 +31,8 @@ def test_shards_fill_by_weight_and_a_removed_one_moves_only_its_own_rows(spark):
 
 
 def test_equal_keys_share_a_shard_on_disk_too(spark, tmp_path):
-    documents, folder = with_unreliable_ids(spark).withColumn("slot", F.lit("x")), tmp_path / "shards"
+    documents = with_unreliable_ids(spark).withColumn("slot", F.lit("x"))
+    folder = tmp_path / "shards"
     assigned = assign_shards(documents, "doc_id", equal_shards(4))
     assert assigned.select("doc_id", "shard").distinct().count() == 3
     assert assigned.select("shard", "slot").distinct().count() == 6

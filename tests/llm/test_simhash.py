@@ -34,7 +34,9 @@ def least_reachable(nodes, links):
 def test_groups_match_comparing_all_pairs(spark, corpus_dir, texts):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
     links = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2]
-    expected = [(n, f"{prints[n]:016x}", least) for n, least in least_reachable(prints, links).items()]
+    expected = [
+        (n, f"{prints[n]:016x}", least) for n, least in least_reachable(prints, links).items()
+    ]
     assert_rows(queries.group_near_duplicates(spark, corpus_dir), expected)
 
 
@@ -53,6 +55,8 @@ def test_links_connect_exactly_what_is_close(spark, radius):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c, d = (prose(seed, 80) for seed in range(4))
-    documents = documents_of(spark, [a, a, a, b, c, c, d, None, ""], [1, 1, None, 1, 9, 4, None, 7, 8])
+    documents = documents_of(
+        spark, [a, a, a, b, c, c, d, None, ""], [1, 1, None, 1, 9, 4, None, 7, 8]
+    )
     kept = drop_near_duplicates(documents).select("doc_id", "text")
     assert_rows(kept, [(1, a), (1, b), (4, c), (None, d), (7, None)])

@@ -40,7 +40,9 @@ def test_any_token_is_found_across_files_whatever_the_ids(spark, tmp_path):
     assert [row.doc_id for row in stored] == [None, None, 1, 1, 2, 2]
     assert sorted(found) == sorted(token_ids(row.text) for row in documents.collect())
     positions = spark.range(-7, 10_000, 7).toDF("position")
-    assert_rows(token_files.read_tokens_at(manifest, positions), list(enumerate(sum(found, ())))[::7])
+    assert_rows(
+        token_files.read_tokens_at(manifest, positions), list(enumerate(sum(found, ())))[::7]
+    )
 
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
