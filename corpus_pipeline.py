@@ -30,13 +30,13 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials. Every document stays, with `n_chars` the length of its text as it now is."""
+    """Mask credentials. Every document stays, with `n_chars` brought up to date."""
     masked = mask_secrets(docs, train_model(labelled_samples(docs)))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that the sources meet their weights. Copies keep their id."""
+    """Leave out or repeat documents so that sources meet their weights. Copies keep the id."""
     return mix_sources(docs, repeating_weights(SOURCE_WEIGHTS))
 
 
