@@ -51,8 +51,9 @@ def fit_logistic(rows: DataFrame, predictors: dict[str, str]) -> DataFrame:
     """
     spark, terms = rows.sparkSession, [INTERCEPT, *predictors]
     with ScratchFolder(spark, "logistic") as scratch:
-        stored = scratch.store(rows.select(*predictors.values(), "n_yes", "n_no"))
-        optimum = _newton(stored, ["1D", *predictors.values()])
+        values = {f"x{index}": column for index, column in enumerate(predictors.values())}
+        renamed = (F.col(column).alias(name) for name, column in values.items())
+        optimum = _newton(scratch.store(rows.select(*renamed, "n_yes", "n_no")), ["1D", *values])
     report = []
     if optimum:
         estimates, covariance, n_obs = optimum
