@@ -111,7 +111,7 @@ class Cell:
         directions = queries / np.linalg.norm(queries, axis=1, keepdims=True)
         projected, scaled = directions @ self._matrix[:-1], directions / self._radius
         bounds = self._tree.bounds(projected)
-        scores = np.full((len(queries), max(len(self._ids), k)), -np.inf)
+        scores = np.full((len(queries), len(self._ids)), -np.inf)
         kth_best, inner = np.full((2, len(queries)), -np.inf)
         outer = self._tree.first_radii(projected, bounds, k + 1)
         while len(searching := np.flatnonzero(inner < outer)):
