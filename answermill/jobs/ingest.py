@@ -1,8 +1,7 @@
 """Loading delivered transport files into the Raw layer.
 
 Each table is decoded from the staged files straight into an uncommitted version, which is
-published only if its keys turn out to be whole. Whenever a Raw table changes or goes, its
-Translated copy is retired first, so that a stale copy is never served.
+published only if its keys turn out to be whole.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from answermill.runtime import collect_bounded, map_concurrently, run_concurrent
 from answermill.sources.scratch import ScratchFolder, measured
 from answermill.sources.transport import READABLE
 from answermill.sources.versions import Version
-from answermill.sources.warehouse import METADATA, RAW, TRANSLATED, Warehouse
+from answermill.sources.warehouse import METADATA, RAW, Warehouse
 
 EXCLUDED_TABLES = "excluded_tables"
 DOWNLOAD_ERRORS = "download_errors"
@@ -109,7 +108,6 @@ def ingest(
             concerned = stored.keys() if refresh else stored.keys() & _table_names(staged.inspected)
             sound = {name for name, outcome in outcomes.items() if outcome.status in (LOADED, KEPT)}
             for name in concerned - sound:
-                warehouse.retire(TRANSLATED, name)
                 warehouse.retire(RAW, name)
         # The log goes last: a backfill takes a logged file as done.
         log = update_ledger(FILE_LOG, staged.inspected.select(*FILE_LOG_COLUMNS))
@@ -182,8 +180,9 @@ def _store_table(
     if found["n_bad_keys"]:
         draft.abandon()
         return TableOutcome("refused")
-    warehouse.retire(TRANSLATED, name)
-    (draft.following(earlier) if earlier else draft).commit(
+    warehouse.commit(
+        RAW,
+        draft.following(earlier) if earlier else draft,
         fingerprints=[*notes.get("fingerprints", []), layout.fingerprint],
         next_row_id=found["next_row_id"] or notes.get("next_row_id", 0),
     )

@@ -96,9 +96,15 @@ class Warehouse:
         """Write a table without exposing it, so that it can be checked before `commit`."""
         return self._table(layer, name).draft(rows)
 
+    def commit(self, layer: str, draft: Version, **notes) -> Version:
+        """Expose a draft. A Raw table's Translated copy is retired first, so none is ever stale."""
+        if layer == RAW:
+            self.retire(TRANSLATED, draft.table_name)
+        return draft.commit(**notes)
+
     def write(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table in one step, and return the stored rows."""
-        return self.draft(layer, name, rows).commit().read()
+        return self.commit(layer, self.draft(layer, name, rows)).read()
 
     def replace_rows(self, layer: str, name: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """Add rows to a table, in place of the stored ones that match any row of `keys`."""
@@ -109,7 +115,9 @@ class Warehouse:
             return self.write(layer, name, rows)
 
     def retire(self, layer: str, name: str) -> None:
-        """Take a table out of its layer, if it is there. Its files stay until they are obsolete."""
+        """Take a table out of its layer, and a Raw one out of Translated too. Its files stay."""
+        if layer == RAW:
+            self.retire(TRANSLATED, name)
         self._table(layer, name).retire()
 
     def attach(
@@ -126,7 +134,7 @@ class Warehouse:
             schema = self.spark.read.parquet(*paths).schema
         qualified = [filesystem.qualified(self.spark, path) for path in paths]
         version = self._table(layer, name).next_version(schema, qualified)
-        return replace(version, removed=removed).commit(**notes)
+        return self.commit(layer, replace(version, removed=removed), **notes)
 
     def stream_location(self, layer: str, name: str, schema: StructType) -> str:
         """The folder of a table that a file sink appends to. The first call creates the table."""

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from answermill.runtime import collect_bounded
 from answermill.sources.scratch import ScratchFolder, scratch_root
-from answermill.sources.warehouse import METADATA, RAW, Warehouse
+from answermill.sources.warehouse import METADATA, RAW, TRANSLATED, Warehouse
 from tests.support.compare import assert_rows
 
 
@@ -20,6 +20,12 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, warehouse):
     assert warehouse.obsolete_folders() == [f"{warehouse.root}/raw/T/version=1"]
 
 
+def test_replacing_a_raw_table_retires_its_translated_copy(spark, warehouse):
+    for layer in (RAW, TRANSLATED, RAW):
+        warehouse.write(layer, "T", spark.range(1))
+    assert warehouse.has(RAW, "T") and not warehouse.has(TRANSLATED, "T")
+
+
 def test_an_unfinished_or_failed_write_changes_nothing(spark, warehouse):
     warehouse.draft(RAW, "T", spark.range(5))
     assert not warehouse.has(RAW, "T") and not warehouse.tables(RAW)
