@@ -64,11 +64,17 @@ def find_secrets(documents: DataFrame, model: RandomnessModel, **settings) -> Da
 
 
 def mask_secrets(
-    documents: DataFrame, model: RandomnessModel, mask: str = "[REDACTED]", **settings
+    documents: DataFrame,
+    model: RandomnessModel,
+    mask: str = "[REDACTED]",
+    *,
+    length_column: str = "n_chars",
+    **settings,
 ) -> DataFrame:
     """The same rows and columns, with each stretch of overlapping secrets in `text` masked once.
 
-    Any other text, null included, stays as it is.
+    A masked row's `length_column`, if there is one, gets the new length. Any other row, also one
+    with a null text, stays as it is.
     """
     packed = documents.select(F.struct("*").alias("row"), "text")
     scanned = packed.select("*", F.explode(F.array(secret_spans(model, **settings))).alias("spans"))
@@ -81,8 +87,10 @@ def mask_secrets(
     kept = f"""transform({gaps}, gap -> if(gap.length = 0, '', array_join(
         transform(sequence(gap.first, gap.first + gap.length - 1), n -> letters[n - 1]), '')))"""
     masked = F.array_join(F.expr(let_sql("letters", "split(text, '')", kept)), mask)
-    text = F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
-    columns = {name: F.col("row")[name] for name in documents.columns} | {"text": text}
+    columns = {name: F.col("row")[name] for name in documents.columns}
+    for name, value in {"text": masked, length_column: F.length(masked)}.items():
+        if name in columns:
+            columns[name] = F.when(F.size("spans") > 0, value).otherwise(columns[name])
     return scanned.select(*(column.alias(name) for name, column in columns.items()))
 
 
