@@ -8,7 +8,6 @@ called. Null texts, null or repeated ids and empty inputs are treated as each op
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from answermill.llm.markov import labelled_samples, train_model
 from answermill.llm.mixing import mix_sources, repeating_weights
@@ -31,8 +30,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials. Every document stays, with `n_chars` brought up to date."""
-    masked = mask_secrets(docs, train_model(labelled_samples(docs)))
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    return mask_secrets(docs, train_model(labelled_samples(docs)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
