@@ -11,7 +11,9 @@ import pyarrow.compute as pc
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where pieces of these lengths start when laid end to end, and where the last one ends."""
-    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+    offsets = np.empty(len(lengths) + 1, np.int64)
+    offsets[0], offsets[1:] = 0, lengths
+    return np.cumsum(offsets, out=offsets)
 
 
 def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -22,6 +24,35 @@ def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted integers, and where each came from.
+
+    If there is room, the places ride in the low bits, which sorts several times faster.
+    """
+    n_bits = len(keys).bit_length()
+    if int(np.abs(keys).max(initial=0)).bit_length() + n_bits > 63:
+        order = np.argsort(keys)
+        return keys[order], order
+    packed = np.sort(keys << n_bits | np.arange(len(keys)))
+    return packed >> n_bits, packed & (1 << n_bits) - 1
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct integers, each key's place among them, and their counts."""
+    ordered, order = sort_with_order(keys)
+    (starts, counts), places = runs_of(ordered), np.empty_like(order)
+    places[order] = np.repeat(np.arange(len(counts)), counts)
+    return ordered[starts], places, counts
+
+
+def search_hashes(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """`searchsorted`, in about ascending order so that it stays within the processor's cache."""
+    order = np.argsort((hashes >> 46).astype(np.uint16), kind="stable")
+    places = np.empty_like(hashes)
+    places[order] = np.searchsorted(table, hashes[order])
+    return places
+
+
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The bytes of the values between each two offsets, without copying them."""
     byte_offsets = pa.array(offsets * values.itemsize).cast(pa.int32())
@@ -62,17 +93,19 @@ def text_blocks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.
 
 
 def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    """Like `to_binary`, in seven-bit groups, so that small numbers take a single byte."""
+    """Like `to_binary` for 64-bit integers, in seven-bit groups: small ones take a single byte."""
+    rest, owners, groups = values.view(np.uint64), slice(None), []
     lengths = np.ones(len(values), np.uint8)
-    for n_bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        lengths += values >= 1 << n_bits
-    starts = offsets_of(lengths)
-    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
-    while len(values):
-        goes_on = values > 127
-        data[places] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
+    while len(rest):
+        goes_on = rest > 127
+        groups.append((owners, rest.astype(np.uint8) | goes_on.view(np.uint8) << 7))
         longer = np.flatnonzero(goes_on)
-        values, places = values[longer] >> 7, places[longer] + 1
+        rest, owners = rest[longer] >> 7, owners[longer] if len(groups) > 1 else longer
+        lengths[owners] = len(groups) + 1
+    starts = offsets_of(lengths)
+    data = np.empty(starts[-1], np.uint8)
+    for step, (owners, group) in enumerate(groups):
+        data[step:][starts[:-1][owners]] = group
     return to_binary(data, starts[offsets])
 
 
@@ -80,10 +113,25 @@ def from_varints(cells: pa.BinaryArray) -> np.ndarray:
     """The numbers of all the cells, end to end."""
     data, _ = from_binary(cells, np.uint8)
     ends = np.flatnonzero(data < 128)
-    lengths = np.diff(ends, prepend=-1)
-    values, longer, step = data[ends].astype(np.int64), np.flatnonzero(lengths > 1), 1
+    values = data[ends].astype(np.int64)
+    longer = np.flatnonzero(data[ends - 1] > 127)
+    places = ends[longer] - 1
     while len(longer):
-        values[longer] = values[longer] << 7 | data[ends[longer] - step] & 127
-        step += 1
-        longer = longer[lengths[longer] > step]
+        values[longer] = values[longer] << 7 | data[places] & 127
+        further = np.flatnonzero(data[places - 1] > 127)
+        longer, places = longer[further], places[further] - 1
     return values
+
+
+def to_deltas(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """`to_varints` of the steps from value to value within each cell. No cell may be empty."""
+    steps = np.diff(values, prepend=0)
+    steps[offsets[:-1]] = values[offsets[:-1]]
+    return to_varints(steps, offsets)
+
+
+def from_deltas(cells: pa.BinaryArray) -> np.ndarray:
+    """The inverse of `to_deltas`, end to end."""
+    data, offsets = from_binary(cells, np.uint8)
+    offsets, totals = offsets_of(data < 128)[offsets], offsets_of(from_varints(cells))
+    return totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets))

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from answermill.llm.arrays import runs_of
+
 _ONE = np.uint64(1)
 
 # For each byte, the places of its set bits in ascending order.
@@ -126,9 +128,10 @@ class EliasFano:
         is_beyond = targets > self._largest
         bucket = np.minimum(targets, self._largest) >> self._low.width
         low = targets & (1 << self._low.width) - 1
-        previous = np.maximum(bucket - 1, 0)
-        first = np.where(bucket > 0, self._high.select(previous, 0) - previous, 0)
-        stop = self._high.select(bucket, 0) - bucket
+        starts, lengths = runs_of(bucket)
+        bucket, previous = bucket[starts], np.maximum(bucket[starts] - 1, 0)
+        first = np.where(bucket > 0, self._high.select(previous, 0) - previous, 0).repeat(lengths)
+        stop = (self._high.select(bucket, 0) - bucket).repeat(lengths)
         searching = np.flatnonzero(first < stop)
         lower, upper = first[searching], stop[searching]
         while len(searching):

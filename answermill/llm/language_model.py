@@ -22,7 +22,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answermill.llm.arrays import blocks, from_varints, offsets_of, runs_of, text_blocks, to_varints
+from answermill.llm.arrays import (
+    blocks,
+    from_deltas,
+    from_varints,
+    offsets_of,
+    runs_of,
+    text_blocks,
+    to_deltas,
+    to_varints,
+)
 from answermill.llm.corpus import ids_and_texts
 from answermill.llm.ngram_trie import Trie, Trigrams, count_trigrams
 from answermill.llm.task_files import map_arrays, new_file_path, write_arrays
@@ -42,6 +51,8 @@ DISCOUNTS = (0.85, 1.25, 1.5)
 BLOCK_TRIGRAMS = 2**19
 
 _PARCEL = "shard bigint, n_trigrams bigint, earlier binary, last binary, word binary"
+_TEXTS = "sender bigint, n_texts bigint, doc_ids binary, runs binary"
+_REPLY = f"{_TEXTS}, n_trigrams bigint, n_unknown binary, unigram_score binary, score binary"
 _SHARDS = "shard bigint, path string, n_trigrams bigint, n_bytes bigint"
 _SUMS = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 _FIGURES = ("n_tokens", "n_known", "unigram_score", "score")
@@ -113,8 +124,7 @@ class LanguageModel:
         def send_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             router, task = _Router(shared.value), TaskContext.get().partitionId()
             for number, block in enumerate(text_blocks(batches, BLOCK_BYTES), task << 32):
-                parcels = router.text_parcels(block)
-                yield parcels.append_column("sender", pa.repeat(number, len(parcels)))
+                yield router.text_parcels(block, number)
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary = Vocabulary(shared.value)
@@ -122,14 +132,13 @@ class LanguageModel:
             for _, parcels in _grouped(batches, "shard"):
                 yield from (_replies(block, vocabulary, unigrams) for block in parcels)
 
-        schema = f"{_PARCEL}, doc_ids array<bigint>, lengths binary, sender bigint"
-        parcels = ids_and_texts(documents).mapInArrow(send_texts, schema)
+        parcels = ids_and_texts(documents).mapInArrow(send_texts, f"{_PARCEL}, {_TEXTS}")
         parcels = Lookup(self.shards.select("shard", "path"), ["shard"]).join_to(parcels)
         # Tries are only read here, so several tasks may serve a shard that is asked much.
         return (
             parcels.hint("rebalance", "shard")
             .sortWithinPartitions("shard")
-            .mapInArrow(look_up, f"sender bigint, n_trigrams bigint, sums array<struct<{_SUMS}>>")
+            .mapInArrow(look_up, _REPLY)
             .repartition("sender")
             .sortWithinPartitions("sender")
             .mapInArrow(_add_replies, _SUMS)
@@ -153,17 +162,22 @@ class _Router:
         parcels, order, offsets = self._parcels(trigrams)
         return parcels.append_column("counts", to_varints(counts[order], offsets))
 
-    def text_parcels(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        """Parcels that also list their documents, and how many trigrams each has there."""
+    def text_parcels(self, block: pa.RecordBatch, sender: int) -> pa.RecordBatch:
+        """Parcels that list their texts. A run is twice a text's trigrams, odd without an id."""
         trigrams, lengths = self._trigrams(block)
         parcels, order, offsets = self._parcels(trigrams)
         rows = np.repeat(np.arange(len(block)), lengths)[order]
         parcel = np.repeat(np.arange(len(parcels)), np.diff(offsets))
         starts, lengths = runs_of(parcel * len(block) + rows)
         offsets = np.searchsorted(starts, offsets)
-        doc_ids = pa.ListArray.from_arrays(offsets, block["doc_id"].take(rows[starts]))
-        parcels = parcels.append_column("doc_ids", doc_ids)
-        return parcels.append_column("lengths", to_varints(lengths, offsets))
+        ids = block["doc_id"].take(rows[starts])
+        listing = {
+            "sender": np.full(len(parcels), sender),
+            "n_texts": np.diff(offsets),
+            "doc_ids": to_deltas(ids.fill_null(0).to_numpy(), offsets),
+            "runs": to_varints(2 * lengths + ids.is_null().to_numpy(zero_copy_only=False), offsets),
+        }
+        return pa.record_batch(dict(zip(parcels.column_names, parcels.columns)) | listing)
 
     def _trigrams(self, block: pa.RecordBatch) -> tuple[Trigrams, np.ndarray]:
         word, lengths = self._vocabulary.symbols(block["text"])
@@ -236,20 +250,26 @@ def _replies(
         scores = unigrams.take(trigrams.word, mode="clip")
     # Rounded to a binary grid, the terms add up to the same whatever their order.
     baseline = np.rint(vocabulary.log_frequencies(counts) * 2**36) / 2**36
-    lengths = from_varints(parcels["lengths"])
-    starts = offsets_of(lengths)[:-1]
-    sums = [np.add.reduceat(terms, starts) for terms in (np.sign(counts), baseline, scores)]
-    doc_ids = parcels["doc_ids"]
-    sums = pa.StructArray.from_arrays([doc_ids.flatten(), lengths, *sums], ["doc_id", *_FIGURES])
-    sums = pa.ListArray.from_arrays(offsets_of(doc_ids.value_lengths().to_numpy()), sums)
-    return parcels.select(["sender", "n_trigrams"]).append_column("sums", sums)
+    terms = {"n_unknown": counts == 0, "unigram_score": baseline, "score": scores}
+    starts = offsets_of(from_varints(parcels["runs"]) >> 1)[:-1]
+    offsets = offsets_of(parcels["n_texts"].to_numpy())
+    replies = parcels.select(["sender", "n_texts", "doc_ids", "runs", "n_trigrams"])
+    for name, values in terms.items():
+        # With its bytes reversed, a double of few binary digits is a small integer.
+        sums = np.add.reduceat(values, starts, dtype=np.float64).byteswap()
+        replies = replies.append_column(name, to_varints(sums, offsets))
+    return replies
 
 
 def _add_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up what all the shards replied to each block of texts."""
-    for _, replies in _grouped(batches, "sender"):
-        sums = pa.Table.from_struct_array(pa.chunked_array(r["sums"].flatten() for r in replies))
-        totals = sums.group_by("doc_id", use_threads=False).aggregate(
-            [(f, "sum") for f in _FIGURES]
-        )
-        yield from totals.rename_columns(sums.column_names).to_batches()
+    for _, parts in _grouped(batches, "sender"):
+        replies = pa.concat_batches(list(parts))
+        lengths, lacks_id = np.divmod(from_varints(replies["runs"]), 2)
+        doc_ids = pa.array(from_deltas(replies["doc_ids"]), mask=lacks_id == 1)
+        sums = map(from_varints, replies.select(["n_unknown", "unigram_score", "score"]).columns)
+        n_unknown, *scores = (bits.byteswap().view(np.float64) for bits in sums)
+        columns = [doc_ids, lengths, lengths - n_unknown.astype(np.int64), *scores]
+        by_id = pa.table(columns, ["doc_id", *_FIGURES]).group_by("doc_id", use_threads=False)
+        totals = by_id.aggregate([(figure, "sum") for figure in _FIGURES])
+        yield from totals.rename_columns(["doc_id", *_FIGURES]).to_batches()

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from answermill.llm.arrays import offsets_of, runs_of
+from answermill.llm.arrays import distinct, offsets_of, runs_of, search_hashes, sort_with_order
 from answermill.llm.bits import EliasFano
 
 ABSENT = -1
@@ -41,7 +41,7 @@ def count_trigrams(
     numbering = _Numbering.of(trigrams, n_common)
     keys = numbering.ids(trigrams.last) * numbering.size + numbering.ids(trigrams.earlier)
     if numbering.size**3 >= 2**63:
-        _, keys = np.unique(keys, return_inverse=True)
+        _, keys, _ = distinct(keys)
     keys = keys * numbering.size + numbering.ids(trigrams.word)
     order = np.argsort(keys)
     starts, _ = runs_of(keys[order])
@@ -62,7 +62,7 @@ class Trie:
         context_starts, lengths = runs_of(root * numbering.size + numbering.ids(trigrams.earlier))
         context = np.repeat(np.arange(len(lengths)), lengths)
         pairs = root * numbering.size + numbering.ids(trigrams.word)
-        pairs, bigram, n_contexts = np.unique(pairs, return_inverse=True, return_counts=True)
+        pairs, bigram, n_contexts = distinct(pairs)
         bigram_root, bigram_word = np.divmod(pairs, numbering.size)
 
         lower = (10**unigrams)[np.minimum(bigram_word, n_common)]
@@ -96,19 +96,19 @@ class Trie:
         """log10 P(word | earlier, last), from the longest stored n-gram and back-off weights."""
         size = self._numbering.size
         earlier, last, word = map(self._numbering.ids, trigrams)
-        order = np.argsort(last * size + earlier)
-        earlier, last, word = earlier[order], last[order], word[order]
+        contexts, order = sort_with_order(last * size + earlier)
+        last, word = contexts // size, word[order]
         starts, lengths = runs_of(last)
         root = np.repeat(self._roots.find(np.zeros_like(starts), last[starts])[0], lengths)
 
-        pairs, pair = np.unique(root * size + word, return_inverse=True)
+        pairs, pair, _ = distinct(root * size + word)
         pair_root, pair_word = np.divmod(pairs, size)
         bigram, relative = self._bigrams.find(pair_root, pair_word)
         unigram = self._unigrams[np.minimum(pair_word, self._numbering.n_common)]
         lower = self._bigrams.weights(bigram, self._roots.weights(pair_root) + unigram)
 
-        starts, lengths = runs_of(last * size + earlier)
-        context = np.repeat(self._contexts.find(root[starts], earlier[starts])[0], lengths)
+        starts, lengths = runs_of(contexts)
+        context = np.repeat(self._contexts.find(root[starts], contexts[starts] % size)[0], lengths)
         trigram, _ = self._trigrams.find(context, relative[pair])
         found = np.empty(len(order))
         found[order] = self._trigrams.weights(
@@ -131,7 +131,7 @@ class _Numbering:
 
     def ids(self, symbols: np.ndarray) -> np.ndarray:
         rare = np.flatnonzero(symbols >= self.n_common)
-        places = np.searchsorted(self.rare_words, symbols[rare])
+        places = search_hashes(self.rare_words, symbols[rare])
         is_listed = np.append(self.rare_words, ABSENT)[places] == symbols[rare]
         ids = symbols.copy()
         ids[rare] = np.where(is_listed, self.n_common + places, self.size - 1)
@@ -175,8 +175,8 @@ class _Level:
         for start in range(0, len(possible), self.CHUNK):
             asked = possible[start : start + self.CHUNK]
             starts, lengths = runs_of(parents[asked])
-            distinct = parents[asked[starts]]
-            first, stop = self._pointers[distinct], self._pointers[distinct + 1]
+            owners = parents[asked[starts]]
+            first, stop = self._pointers[owners], self._pointers[owners + 1]
             targets = np.repeat(self._values[first], lengths) + ids[asked] + 1
             places, is_found = self._values.successor(targets)
             is_found &= places <= np.repeat(stop, lengths)

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answermill.llm.arrays import offsets_of, text_blocks
+from answermill.llm.arrays import offsets_of, search_hashes, text_blocks
 from answermill.llm.corpus import ids_and_texts
 
 BLOCK_BYTES = 2**23
@@ -72,7 +72,7 @@ class Vocabulary:
     def symbols(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts, as ranks or else hashes, and how many each text has."""
         hashes, codes, lengths = _split_words(texts)
-        places = np.minimum(np.searchsorted(self._hashes, hashes), self.n_common - 1)
+        places = np.minimum(search_hashes(self._hashes, hashes), self.n_common - 1)
         return np.where(self._hashes[places] == hashes, self._ranks[places], hashes)[codes], lengths
 
     def log_frequencies(self, counts: np.ndarray) -> np.ndarray:

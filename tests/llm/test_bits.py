@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from answermill.llm.arrays import blocks, from_varints, to_varints
+from answermill.llm.arrays import blocks, distinct, from_deltas, from_varints, to_deltas, to_varints
 from answermill.llm.bits import AddressableCodes, EliasFano, RankedBits
 from answermill.llm.chi_square import chi_square_quantile
 from answermill.llm.task_files import map_arrays, write_arrays
@@ -59,11 +59,21 @@ def test_addressable_codes_give_any_value_and_any_range(values, widths, data):
 
 
 @relaxed
-@given(st.lists(st.integers(0, 2**63 - 1), min_size=1))
+@given(st.lists(st.integers(-(2**63), 2**63 - 1), min_size=2))
 def test_varints_round_trip(values):
     cells = to_varints(np.array(values), np.array([0, 1, len(values)]))
     assert from_varints(cells).tolist() == values
     assert from_varints(cells[1:]).tolist() == values[1:]
+    assert from_deltas(
+        to_deltas(np.array(values), np.array([0, 1, len(values)]))
+    ).tolist() == values
+
+
+@relaxed
+@given(numbers, st.sampled_from([1, -1, 2**12]))
+def test_distinct_is_like_unique(values, factor):
+    expected = np.unique(values * factor, return_inverse=True, return_counts=True)
+    assert all(map(np.array_equal, distinct(values * factor), expected))
 
 
 def test_blocks_do_not_depend_on_the_batches():
