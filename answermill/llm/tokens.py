@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +20,23 @@ BLOCK_BYTES = 12 * 2**20
 REMEMBERED_WORDS = 1_500_000
 
 # The tokenizer needs about a hundred times the memory of the text that it is given.
-_CALL_BYTES = 2**13
+_CALL_BYTES = 2**14
 
 # A word of one token, by which the ids of many words that were encoded as one text are told apart.
 _SEPARATOR = "^"
 
-_PROBE = "  It's 2024,\tisn't\n\nit?\r\n\x0bCafé ́x\x0c(ΣΑΣ) 's ^ ! end. "
+_MARKS = ".,;:!?)\"#$%&*"
+
+_PROBE = "  It's 2024,\tisn't\n\nit?\r\n\x0bCafé ́x\x0c(ΣΑΣ) 's ^ ! THE End. "
+_PROBE += " ".join(f"Word{mark}" for mark in (*_MARKS, _MARKS))
 
 
 class Encoder:
-    """Encodes blocks of texts. If the tokenizer drops white space, each word is encoded once."""
+    """Encodes blocks of texts.
+
+    Some tokenizers drop white space, fold case and set punctuation apart, which a probe shows.
+    For those, each word is encoded once and remembered, however it is capitalised or punctuated.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
@@ -40,8 +46,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self._separator_ids = self._ids(_SEPARATOR)
-        by_word = chain.from_iterable(map(self._ids, _PROBE.split()))
-        self.works_by_word = self._ids(_PROBE) == list(by_word) and len(self._separator_ids) == 1
+        self.works_by_word = len(self._separator_ids) == 1 and (
+            self._encode_by_word(pa.array([_PROBE]))[0].tolist() == self._ids(_PROBE)
+        )
 
     def encode(self, texts: pa.StringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the offsets of the texts in them."""
@@ -52,15 +59,28 @@ class Encoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _encode_by_word(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        words, n_known = pc.ascii_split_whitespace(texts), len(self._words)
-        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        new = text_blocks([pa.record_batch({"text": coded.dictionary[n_known:]})], _CALL_BYTES)
-        new_ids = [self._encode_together(block["text"].tolist()) for block in new]
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        stems, endings = _stems_and_endings(coded.dictionary)
+        parts = pa.concat_arrays([stems, endings]).dictionary_encode()
+        part_ids = self._recall(parts.dictionary).take(parts.indices)
+        word_ids = pc.binary_join_element_wise(part_ids[: len(stems)], part_ids[len(stems) :], b"")
+        ids, word_offsets = from_binary(word_ids.take(coded.indices), TOKEN_ID)
+        return ids, word_offsets[words.offsets.to_numpy()]
+
+    def _recall(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The ids of distinct words. Only those that are not remembered are encoded."""
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        calls = text_blocks([pa.record_batch({"text": new})], _CALL_BYTES)
+        new_ids = [self._encode_together(call["text"].tolist()) for call in calls]
         word_ids = pa.concat_arrays([self._word_ids, *new_ids])
-        ids, word_offsets = from_binary(word_ids.take(coded.indices[n_known:]), TOKEN_ID)
-        self._words = coded.dictionary[:REMEMBERED_WORDS]
+        self._words = pa.concat_arrays([self._words, new])[:REMEMBERED_WORDS]
         self._word_ids = word_ids[:REMEMBERED_WORDS]
-        return ids, word_offsets[words.offsets.to_numpy()]
+        return word_ids.take(places)
 
     def _encode_together(self, words: list[str]) -> pa.BinaryArray:
         ids = np.array(self._ids(f" {_SEPARATOR} ".join(["", *words, ""])), TOKEN_ID)
@@ -77,6 +97,20 @@ class Encoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def _stems_and_endings(words: pa.StringArray) -> tuple[pa.StringArray, pa.StringArray]:
+    """Cut off the marks after a word's last ASCII letter, and lower-case words of such letters.
+
+    Other characters are left alone, since normalising may make them combine with their neighbours.
+    """
+    trimmed = pc.ascii_rtrim(words, _MARKS)
+    stems = pc.if_else(pc.ascii_is_alpha(pc.utf8_slice_codeunits(trimmed, -1)), trimmed, words)
+    letters, offsets = from_binary(words, np.uint8)
+    cuts = np.repeat(offsets, 2)[:-1]
+    cuts[1::2] += pc.binary_length(stems).to_numpy()
+    endings = to_binary(letters, cuts).take(np.arange(1, len(cuts), 2)).cast(pa.string())
+    return pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(stems), stems), endings
+
+
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
     """A function by which tasks get their worker's encoder. Executors need no copy of the file."""
     with open(tokenizer_path, encoding="utf-8") as file:

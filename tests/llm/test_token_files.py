@@ -11,7 +11,9 @@ from answermill.llm import queries, token_files, tokens
 from tests.llm.corpus import crc_of, token_ids, with_unreliable_ids
 from tests.support.compare import assert_rows
 
-PIECES = st.sampled_from([" ", "\n", "\x0b", "\x1f", "\u0301", "Σ", "'s", "<|endoftext|>", "the"])
+PIECES = st.sampled_from(
+    [*" \n\x0b\x1f́̌क़ΣİJ.!^#", "'s", "'S", "<|endoftext|>", "<|ENDOFTEXT|>", "The"]
+)
 TEXTS = st.lists(st.lists(PIECES | st.text(max_size=3), max_size=12).map("".join), min_size=1)
 
 
