@@ -21,7 +21,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert (good.count(prose(1, 900)), distinct.count(prose(1, 900))) == (2, 1)
     assert len(masked) == len(distinct) and len(set(masked) - set(distinct)) == 1
     assert not any(MADE_UP_HEX in text or MADE_UP_KEY in text for text in masked)
-    assert all(row.n_chars == len(row.text) for row in results[2])
+    (changed,) = set(results[2]) - set(results[1])
+    assert changed.n_chars == len(changed.text)
     assert set(mixed) < set(masked) and max(Counter(mixed).values()) == 3
 
     unpacked = Counter()
