@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from answermill.operators.skew import Lookup
+
 TEXT_SQL = "coalesce(text, '')"
 
+# A row key as plain columns, whose partitioning Spark can reuse from one step to the next.
+_KEY_PARTS = {
+    "id": "coalesce(string(row_key.doc_id), '')",
+    "content": "row_key.content",
+}
+
 
 def words_sql(text: str = TEXT_SQL) -> str:
     """SQL for the words of a text: its runs of anything but ASCII white space."""
@@ -30,11 +38,14 @@ def row_key(*content: str) -> Column:
 def without_rows(documents: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose key is no `row_key` of `unwanted`."""
     keyed = documents.select(key, F.struct("*").alias("row"))
-    return keyed.join(unwanted.select("row_key"), "row_key", "anti").select("row.*")
+    keys = Lookup(unwanted.select("row_key"), ["row_key"])
+    return keyed.join(keys.rows, "row_key", "anti").select("row.*")
 
 
 def repeat_rows(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """For each (row_key, copies) of `wanted`, that many copies of a document with that key."""
-    keyed = documents.select(key, F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    matched = keyed.join(wanted.where("copies > 0").select("row_key", "copies"), "row_key")
+    parts = [F.expr(sql).alias(name) for name, sql in _KEY_PARTS.items()]
+    keyed = documents.select(key, F.struct("*").alias("row")).select(*parts, "row")
+    counts = wanted.where("copies > 0").select(*parts, "copies")
+    matched = keyed.dropDuplicates(list(_KEY_PARTS)).join(counts, list(_KEY_PARTS))
     return matched.select("row", F.expr("explode(sequence(1, copies))")).select("row.*")

@@ -83,7 +83,6 @@ def judge_quality(
 def drop_low_quality(documents: DataFrame, **settings) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns."""
     rejected = judge_quality(documents, **settings).where("NOT kept")
-    rejected = ScratchFolder(documents.sparkSession, "rejected").store(rejected.select("row_key"))
     return without_rows(documents, row_key(*_JUDGED_COLUMNS), rejected)
 
 

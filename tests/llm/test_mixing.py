@@ -4,10 +4,12 @@ from collections import Counter
 import pytest
 
 from answermill.llm import queries
+from answermill.llm.corpus import repeat_rows, row_key
 from answermill.llm.mixing import mix_sources, named_weights
 from answermill.runtime import small_frame
-from tests.llm.corpus import DOCUMENTS, read_rows, words_of
-from tests.support.compare import rows_of
+from answermill.sources.scratch import ScratchFolder
+from tests.llm.corpus import DOCUMENTS, read_rows, with_unreliable_ids, words_of
+from tests.support.compare import plan_of, rows_of, settings
 
 
 def plain_targets(sizes):
@@ -51,3 +53,13 @@ def test_the_mix_repeats_rows_and_does_not_depend_on_partitions(spark):
     assert mixes[0] == mixes[1]
     assert (mixes[0][rows[-2]], mixes[0][rows[-1]]) == (6, 0)
     assert sum(len(row[1].split()) for row in mixes[0].elements()) == pytest.approx(4505 / 2, abs=9)
+
+
+def test_repeating_rows_shuffles_the_texts_once(spark):
+    scratch, key = ScratchFolder(spark, "test"), row_key("text")
+    documents = scratch.store(with_unreliable_ids(spark))
+    wanted = scratch.store(documents.select(key).selectExpr("row_key", "2 AS copies"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        repeated = repeat_rows(documents, key, wanted)
+        assert plan_of(repeated).count("Exchange") == 2
+        assert Counter(rows_of(repeated)) == Counter(rows_of(documents) * 2)
