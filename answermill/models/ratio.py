@@ -9,9 +9,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answermill.functions.codes import as_code_text
 from answermill.models.distributions import p_values
-from answermill.models.glm import COEFFICIENT_SCHEMA, fit_glm
+from answermill.models.gamma import fit_gamma
+from answermill.models.glm import COEFFICIENT_SCHEMA
 from answermill.models.least_squares import (
     MODEL_SCHEMA,
     Design,
@@ -51,14 +51,7 @@ def fit_ratio(cohort: Cohort) -> LinearFit | None:
 
 def coefficient_table(cohort: Cohort) -> DataFrame:
     """Estimates, errors and t tests. The fit is linear, so `exp_estimate` is no odds ratio."""
-    model = fit_ratio(cohort)
-    if model and model.df_residual > 0:
-        t_value = F.expr("if(std_error = 0, estimate * double('inf'), estimate / std_error)")
-        tests = {"t_value": t_value, "p_value": p_values(t_value, model.df_residual)}
-        terms = model.terms().select("term", "estimate", "std_error").withColumns(tests)
-    else:
-        terms = small_frame(cohort.lab.sparkSession, [], COEFFICIENT_SCHEMA)
-    return terms.withColumn("exp_estimate", F.exp("estimate"))
+    return _tested_terms(cohort, fit_ratio(cohort))
 
 
 def fit_summary(cohort: Cohort) -> DataFrame:
@@ -93,8 +86,7 @@ def fit_summary(cohort: Cohort) -> DataFrame:
 
 def residual_quartiles(cohort: Cohort) -> DataFrame:
     """(pct, residual) at 0, 25, 50, 75 and 100 percent, interpolated between neighbouring ranks."""
-    rows = join_counted([cohort.samples(), cohort.people(), cohort.clear_answers()])
-    rows = checkpoint(_observations(rows, "n_rows"))
+    rows = checkpoint(_observations(cohort))
     model = fit(RATIO_DESIGN, RATIO_DESIGN.moments(rows, Response.single("ratio", "n_rows")))
     histogram = (
         predict(rows, _as_table(cohort, model), RATIO_DESIGN.factor, "fitted")
@@ -112,18 +104,8 @@ def relative_effects(cohort: Cohort) -> DataFrame:
     Unlike in the linear fit, `exp_estimate` is here the factor by which the mean ratio changes.
     There are no rows unless the predictors determine the fit and leave a degree of freedom.
     """
-    rows = checkpoint(_observations(cohort.rows()).where("ratio > 0"))
-    linear = fit(RATIO_DESIGN, RATIO_DESIGN.moments(rows, Response.single("ratio")))
-    if linear and linear.df_residual > 0:
-        names = {column: term for term, column in RATIO_DESIGN.predictors.items()}
-        if linear.n_terms > len(names) + 1:
-            names[RATIO_DESIGN.factor] = RATIO_DESIGN.factor_term
-        named = as_code_text(rows, RATIO_DESIGN.factor).withColumnsRenamed(names)
-        model = fit_glm(named, f"ratio ~ {' + '.join(names.values())}", "gamma", "log")
-        terms = model.coefficients()
-    else:
-        terms = small_frame(rows.sparkSession, [], COEFFICIENT_SCHEMA)
-    return terms.withColumn("exp_estimate", F.exp("estimate"))
+    rows = _observations(cohort).where("ratio > 0")
+    return _tested_terms(cohort, fit_gamma(RATIO_DESIGN, rows, Response.single("ratio", "n_rows")))
 
 
 def fit_by_cycle(cohort: Cohort) -> DataFrame:
@@ -182,10 +164,21 @@ def scan_items(cohort: Cohort, items: Sequence[str]) -> DataFrame:
     )
 
 
-def _observations(rows: DataFrame, *keep: str) -> DataFrame:
-    """The cohort rows that have a ratio, for the summaries that sums cannot give."""
+def _observations(cohort: Cohort) -> DataFrame:
+    """The cohort rows that have a ratio, with repeats counted as `n_rows`."""
+    rows = join_counted([cohort.samples(), cohort.people(), cohort.clear_answers()])
     derived = diabetes_status().alias("diabetes_status"), ratio().alias("ratio")
-    return rows.select(*TRAITS, *derived, *keep).dropna()
+    return rows.select(*TRAITS, *derived, "n_rows").dropna()
+
+
+def _tested_terms(cohort: Cohort, model: LinearFit | None) -> DataFrame:
+    if model and model.df_residual > 0:
+        t_value = F.expr("if(std_error = 0, estimate * double('inf'), estimate / std_error)")
+        tests = {"t_value": t_value, "p_value": p_values(t_value, model.df_residual)}
+        terms = model.terms().select("term", "estimate", "std_error").withColumns(tests)
+    else:
+        terms = small_frame(cohort.lab.sparkSession, [], COEFFICIENT_SCHEMA)
+    return terms.withColumn("exp_estimate", F.exp("estimate"))
 
 
 def _as_table(cohort: Cohort, model: LinearFit | None) -> DataFrame:

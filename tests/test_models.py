@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from answermill.models import diabetes, glm, normal_model, ratio
+from answermill.models import diabetes, gamma, glm, normal_model, ratio
 from answermill.models.diabetes import fit_logistic, select_answers
 from answermill.models.distributions import two_sided_p_value
 from answermill.models.glm import fit_glm
@@ -79,6 +79,21 @@ def test_a_factor_may_have_thousands_of_levels(spark):
     assert_rows(found, zip(terms, estimates.tolist(), errors.tolist()), 1e-6)
 
 
+def test_a_gamma_model_takes_any_number_of_levels_and_of_repeats(spark):
+    rng, level = np.random.default_rng(1), np.arange(15_000) % 5000
+    x, copies = rng.normal(size=len(level)), rng.integers(1, 10**9, len(level))
+    y = rng.gamma(2, np.exp(0.5 * x + level % 7))
+    rows = zip(x, level * 1.0, y, copies)
+    rows = small_frame(spark, rows, "x double, g double, y double, copies bigint")
+    model = gamma.fit_gamma(LINE, rows, Response.single("y", "copies"))
+    found = dict(model.model_table().select("term", "estimate").collect())
+    effects = np.array([found[f"group_{n}"] for n in range(5000)])
+    scores = copies * (y / np.exp(found["intercept"] + found["slope"] * x + effects[level]) - 1)
+    assert model.n_obs == copies.sum()
+    assert np.abs(np.bincount(level, scores) / np.bincount(level, copies)).max() < 1e-6
+    assert abs(scores @ x) / copies.sum() < 1e-6
+
+
 def test_a_formula_gives_the_same_fit_as_the_moments(spark, awkward_dir):
     cohort = read_cohort(spark, awkward_dir)
     formula = "albumin_creatinine_ratio ~ gender + age_months + race_ethnicity + diabetes_status"
@@ -142,6 +157,7 @@ def test_a_solver_that_runs_out_of_steps_says_so(spark, made_up_people, monkeypa
     for module, limit in [
         (diabetes, "MAX_NEWTON_STEPS"),
         (diabetes, "MAX_LASSO_STEPS"),
+        (gamma, "MAX_STEPS"),
         (glm, "MAX_STEPS"),
         (normal_model, "MAX_STEPS"),
     ]:
@@ -153,6 +169,7 @@ def test_a_solver_that_runs_out_of_steps_says_so(spark, made_up_people, monkeypa
         lambda: fit_logistic(outcomes, {"q": "q"}),
         lambda: select_answers(answers, ["q"], 0.002),
         lambda: fit_glm(people, "urxums ~ ridagemn", "gamma", "log"),
+        lambda: gamma.fit_gamma(ratio.RATIO_DESIGN, people, Response.single("urxums")),
         lambda: impute(people, 2),
     ):
         with pytest.raises(ConvergenceError):
