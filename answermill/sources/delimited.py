@@ -123,6 +123,11 @@ def bad_records(files: DataFrame) -> DataFrame:
     return read_records(files).where("reason IS NOT NULL")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the first line of a record leaves a quoted field open, so that the record goes on."""
+    return line.rlike(rf'\A(?:{_FIELD}\t)*+"{_INSIDE_QUOTES}\z')
+
+
 def _parse(files: DataFrame, wanted: Column, declared: Column) -> DataFrame:
     """Each record's place, its `reason`, and the `_values` of the names wanted of its file."""
     n_checked = len(INTEGER_FIELDS)

@@ -71,6 +71,28 @@ def test_a_large_unquoted_file_is_read_in_splits_and_parses_alike(spark, tmp_pat
         assert_rows(read_records(parts, {"a": "A"}), whole)
 
 
+def test_large_quoted_files_parse_alike_wherever_splits_begin(spark, tmp_path, monkeypatch):
+    long_field = '"' + 'a line with "" in it\n\n' * 1000
+    texts = [
+        '\r\n"A"\t"B\nC"\n' + garbled(random.Random(4), 10**5),
+        f'A\tB\n1\t2\n{long_field}"\t3\n' + '"\n"\t"\n"\n' * 2500,
+        f"B\tA\n1\t{long_field}never closed",
+        f"B\tA\n1\t{long_field}",
+        "A" + "\tB" * 100,
+    ]
+    (tmp_path / "metadata").mkdir()
+    for number, text in enumerate(texts):
+        (tmp_path / "metadata" / f"{number}.tsv").write_bytes(text.encode())
+    files = read_text_folder(spark, str(tmp_path))
+    headers, records = read_headers(files).collect(), rows_of(read_records(files, {"a": "A"}))
+    monkeypatch.setattr(text_folder, "WHOLE_FILE_BYTES", 100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4KB"}):
+        parts = read_text_folder(spark, str(tmp_path))
+        assert parts.count() > len(texts) + 2
+        assert sorted(read_headers(parts).collect()) == sorted(headers)
+        assert_rows(read_records(parts, {"a": "A"}), records)
+
+
 def test_any_text_survives_an_export(spark, tmp_path):
     rng = random.Random(2)
     rows = [
