@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from answermill.functions.expressions import let_sql
 from answermill.operators.catalog import documented_variables
 from answermill.operators.codebook import VARIABLE
-from answermill.operators.skew import summary_to_join
+from answermill.operators.skew import balanced_join, summary_to_join
 from answermill.operators.terms import mapped_terms, names_of, preferred_names
 from answermill.sources.scratch import ScratchFolder
 
@@ -50,10 +50,10 @@ def suggest_terms(
     texts = F.expr("coalesce(sas_label, '') label"), F.expr("coalesce(english_text, '') question")
     docs = documented_variables(variable_docs, *texts).distinct()
     examples = _examples(docs, mapped.join(names, "term", "semi"), names_of(ontology_links))
-    rules = ScratchFolder(docs.sparkSession, "rules").store(_learn_rules(examples, n_suggestions))
+    scratch = ScratchFolder(docs.sparkSession, "rules")
+    rules = scratch.store(_learn_rules(examples, n_suggestions))
     unmapped = docs.join(mapped, VARIABLE, "anti")
-    cues = _with_cues(unmapped.select(*_WORDING).distinct())
-    scored = cues.join(rules, "cue").selectExpr(*_WORDING, "term", "struct(score, cue) AS rule")
+    scored = apply_rules(scratch.store(unmapped.select(*_WORDING).distinct()), rules)
     shortlists = summary_to_join(
         _best_terms(scored, _WORDING, n_suggestions),
         _WORDING,
@@ -67,6 +67,12 @@ def suggest_terms(
     )
 
 
+def apply_rules(wordings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each wording with the `term` and the `rule` of its cues. Common cues are salted."""
+    matched = balanced_join([_with_cues(wordings), rules], ["cue"])
+    return matched.selectExpr(*_WORDING, "term", "struct(score, cue) AS rule")
+
+
 def _text_cues_sql(text: str) -> str:
     """An array with a text's words as one `text:` cue, and a `words:` cue for each short run."""
     runs = ", ".join(

@@ -1,8 +1,8 @@
 """Reachability in term graphs of any depth, with cycles, as repeated joins.
 
 Each step's state is written to the shared folder, so a lost executor costs at most one step.
-Both sides of every join come straight from a shuffle, which lets adaptive execution split the
-partitions of hub terms.
+Hub terms are salted where they multiply rows. In the other joins both sides come straight from a
+shuffle, which lets adaptive execution split their partitions.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answermill.operators.skew import summary_to_join, with_group_summary
+from answermill.operators.skew import balanced_join, summary_to_join, with_group_summary
 from answermill.sources.scratch import LoopState, ScratchFolder
 
 LEVELS_PER_STEP = 4
@@ -25,17 +25,25 @@ def ancestors(edges: DataFrame) -> DataFrame:
     direct = edges.where("term != ancestor").distinct().withColumn("distance", F.lit(1))
     known, reach = LoopState(direct, F.max("distance")), 1
     while known.progress == reach:
-        longest = known.rows.where(F.col("distance") == reach).selectExpr("term", "ancestor AS via")
-        longer = (
-            longest.join(known.rows.withColumnRenamed("term", "via"), "via")
-            .where("term != ancestor")
-            .select("term", "ancestor", F.col("distance") + reach)
-        )
-        known.advance(_shortest(known.rows.union(longer), "term", "ancestor"))
+        paths = known.rows.union(extend_paths(known.rows, reach))
+        known.advance(_shortest(paths, "term", "ancestor"))
         reach *= 2
     return known.rows
 
 
+def extend_paths(paths: DataFrame, length: int) -> DataFrame:
+    """Continue the (term, ancestor, distance) paths of one length by every path from their end.
+
+    A hub gives its descendants times its ancestors, however few rows those are, so it is salted.
+    """
+    first = paths.where(F.col("distance") == length).selectExpr("term", "ancestor AS via")
+    return (
+        balanced_join([first, paths.withColumnRenamed("term", "via")], ["via"], n_repeating=2)
+        .where("term != ancestor")
+        .selectExpr("term", "ancestor", f"distance + {length} AS distance")
+    )
+
+
 def descendants(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """(term, distance) for the root terms, at 0, and for every term below any of them.
 

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from answermill.models.term_suggestions import apply_rules
 from answermill.operators import skew
 from answermill.operators.cohort import Cohort
+from answermill.operators.graph import extend_paths
 from answermill.operators.quantiles import Distribution
 from answermill.runtime import small_frame
 from tests.support.compare import assert_rows, plan_of, rows_of, settings
@@ -98,6 +100,23 @@ def test_adaptive_execution_can_split_the_join_with_a_group_summary(spark):
         assert "skew=true" in plan_of(sized)
 
 
+def test_the_paths_through_a_hub_term_are_shared_by_all_tasks(spark):
+    below = spark.range(3000).selectExpr("'below' || id AS term", "'hub' AS ancestor", "1 distance")
+    above = spark.range(40).selectExpr("'hub'", "'above' || id", "1")
+    longer = extend_paths(below.union(above), 1)
+    assert_rows(longer.groupBy("distance").count(), [(2, 3000 * 40)])
+    assert longer.distinct().count() == 3000 * 40
+    assert largest_task_share(longer) < 0.2
+
+
+def test_a_word_in_every_question_is_shared_by_all_tasks(spark):
+    texts = "'V' || id AS variable_name", "'' AS label", "'ever ' || id AS question"
+    rules = small_frame(spark, [("words: ever", "T", 0.5)], "cue string, term string, score double")
+    scored = apply_rules(spark.range(N_ROWS).selectExpr(*texts), rules)
+    assert scored.count() == N_ROWS
+    assert largest_task_share(scored) < 2 / 8
+
+
 def test_sums_over_the_cohort_never_form_the_product_of_repeats(spark):
     def repeated(*columns):
         return spark.range(100_000).selectExpr("1L AS seqn", *(f"1D AS {c}" for c in columns))
