@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from answermill.jobs.ingest import DOWNLOAD_ERRORS, FILE_LOG, store_exclusion_list
 from answermill.operators.reshape import LongLabels, union_all
@@ -24,7 +25,13 @@ from answermill.streaming.files import (
     ingest_arrivals,
     monitor_fetches,
 )
-from answermill.streaming.reissues import ADDRESS, LATEST_ISSUES, LATEST_RECORDS, keep_latest_issues
+from answermill.streaming.reissues import (
+    ADDRESS,
+    LATEST_ISSUES,
+    LATEST_RECORDS,
+    compact_issues,
+    keep_latest_issues,
+)
 from answermill.streaming.replay import replay
 
 
@@ -60,6 +67,30 @@ def stream_upsert_reissued_files(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def compact_reissued_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the latest issues between deliveries, and count what then lies in storage.
+
+    Per table, `n_stored_rows` are the records in its files. They equal `n_rows`, the records of its
+    `n_files` latest issues, if the compaction has freed all the replaced ones and lost no other.
+    """
+    warehouse = Warehouse.in_scratch(spark)
+
+    def compact_and_resume(files: DataFrame) -> StreamingQuery:
+        compact_issues(warehouse)
+        return keep_latest_issues(files, warehouse)
+
+    replay([read_table(spark, data_dir, "source_files")], compact_and_resume, n_deliveries=2)
+    compact_issues(warehouse)
+    records = spark.read.parquet(*warehouse.version(RAW, LATEST_RECORDS).paths)
+    return (
+        warehouse.read(METADATA, LATEST_ISSUES)
+        .groupBy("table_name")
+        .agg(F.count("*").alias("n_files"), F.sum("n_records").alias("n_rows"))
+        .join(records.groupBy("table_name").count(), "table_name", "left")
+        .selectExpr("table_name", "n_files", "n_rows", "zeroifnull(count) AS n_stored_rows")
+    )
+
+
 def stream_fetch_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track per day how many files arrive and how many fail, late reports included."""
     warehouse = Warehouse.in_scratch(spark)

@@ -63,7 +63,7 @@ def test_ingest_stream(spark, inputs):
     assert_rows(streams.stream_ingest_files(spark, inputs.folder), expected)
 
 
-def test_upsert_stream(spark, inputs):
+def latest_issues(inputs):
     def age(file):
         return file["fetched_at"] is not None, file["fetched_at"], file["file_id"]
 
@@ -74,7 +74,19 @@ def test_upsert_stream(spark, inputs):
             sizes = len(issues), len(latest["parsed"].records)
             if url is not None:
                 expected.append((name, url, latest["file_id"], latest["fetched_at"], *sizes))
-    assert_rows(streams.stream_upsert_reissued_files(spark, inputs.folder), expected)
+    return expected
+
+
+def test_upsert_stream(spark, inputs):
+    assert_rows(streams.stream_upsert_reissued_files(spark, inputs.folder), latest_issues(inputs))
+
+
+def test_compaction_leaves_only_the_latest_issues_in_storage(spark, inputs):
+    expected = []
+    for name, issues in grouped(latest_issues(inputs), lambda latest: latest[0]).items():
+        n_rows = sum(latest[-1] for latest in issues)
+        expected.append((name, len(issues), n_rows, n_rows))
+    assert_rows(streams.compact_reissued_records(spark, inputs.folder), expected)
 
 
 def test_fetch_monitor_counts_utc_days_in_any_time_zone(spark, inputs):
