@@ -1,6 +1,5 @@
 """A task that dies part of the way through, as on a lost executor, changes no result."""
 
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from answermill.jobs.ingest import ingest
@@ -10,20 +9,10 @@ from answermill.sources.scratch import measured
 from answermill.sources.tables import SCHEMAS
 from answermill.sources.warehouse import RAW
 from tests.support.compare import assert_rows
+from tests.support.faults import unreliable
 from tests.support.transport_files import write_file
 
 
-def unreliable(rows):
-    """The same rows, from tasks whose first attempt fails after handing all of them on."""
-
-    def fail_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("a failure made up for the test")
-
-    return rows.mapInArrow(fail_once, rows.schema)
-
-
 def test_a_retried_write_stores_and_counts_each_row_once(spark, warehouse):
     rows, observation = measured(with_row_id(unreliable(spark.range(50_000))), n=F.count("*"))
     stored = warehouse.write(RAW, "T", rows)
