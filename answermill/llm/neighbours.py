@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answermill.llm.chi_square import chi_square_quantile
@@ -92,6 +92,11 @@ def build_index(
 
     cells = _dealt(vectors, cell_rows, "cell").groupBy("dimensions", "cell")
     cells.applyInArrow(write_cell, _CELLS).write.parquet(f"{folder}/cells")
+    return open_index(spark, folder)
+
+
+def open_index(spark: SparkSession, folder: str) -> VectorIndex:
+    """The index that `build_index` stored in a folder, in this session or an earlier one."""
     return VectorIndex(spark.read.schema(_CELLS).parquet(f"{folder}/cells"))
 
 
