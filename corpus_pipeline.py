@@ -3,18 +3,35 @@
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
 of input tables. All but the last return the columns that they were given, whatever those are
 called. Null texts, null or repeated ids and empty inputs are treated as each operator documents.
+
+    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
+
+stores each stage's documents and the padded sequences, and resumes if it is run again.
 """
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from answermill.llm.markov import labelled_samples, train_model
 from answermill.llm.mixing import mix_sources, repeating_weights
+from answermill.llm.packing import pack
 from answermill.llm.quality import drop_low_quality
-from answermill.llm.queries import SOURCE_WEIGHTS, packed_pieces, read_corpus_table
+from answermill.llm.queries import (
+    END_ID,
+    SEQUENCE_TOKENS,
+    SOURCE_WEIGHTS,
+    packed_pieces,
+    read_corpus_table,
+    tokenizer_path,
+)
 from answermill.llm.secret_scan import mask_secrets
 from answermill.llm.simhash import drop_near_duplicates
+from answermill.session import start_session
+from answermill.sources import filesystem
 from answermill.sources.scratch import ScratchFolder
 
 
@@ -62,3 +79,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+def padded_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The last stage's packing as the token ids that a trainer reads."""
+    return pack(docs, tokenizer_path(), END_ID, capacity=SEQUENCE_TOKENS).sequences()
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Store each stage's documents and the `sequences` below `output`, and count their rows.
+
+    A stage's folder gets its name only once it is whole, and is then never written again. So a
+    build that was stopped goes on after its last whole stage. Other input needs another `output`.
+    """
+    docs, n_rows = read_corpus_table(spark, sf_dir), {}
+    for name, stage in [*STAGES[:-1], ("sequences", padded_sequences)]:
+        folder = f"{output}/{name}"
+        if not filesystem.exists(spark, folder):
+            draft = f"{folder}.draft-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            filesystem.move(spark, draft, folder)
+        docs = spark.read.parquet(folder)
+        n_rows[name] = docs.count()
+    return n_rows
+
+
+def main() -> None:
+    """Run `build` from the command line."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("inputs", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the results of all stages")
+    arguments = parser.parse_args()
+    for name, n_rows in build(start_session(), arguments.inputs, arguments.output).items():
+        print(f"{name}\t{n_rows}")
+
+
+if __name__ == "__main__":
+    main()

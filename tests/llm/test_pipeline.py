@@ -2,7 +2,15 @@ from collections import Counter
 
 import corpus_pipeline
 from answermill.llm.queries import read_corpus_table
-from tests.llm.corpus import MADE_UP_HEX, MADE_UP_KEY, junk, prose, token_ids, write_corpus
+from tests.llm.corpus import (
+    MADE_UP_HEX,
+    MADE_UP_KEY,
+    documents_of,
+    junk,
+    prose,
+    token_ids,
+    write_corpus,
+)
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -35,3 +43,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, empty=True)).isEmpty()
+
+
+def test_a_stopped_build_goes_on_after_its_last_whole_stage(spark, tmp_path):
+    texts, output = [prose(seed, 900) for seed in range(6)], tmp_path / "output"
+    for name, _ in corpus_pipeline.STAGES[:3]:
+        documents_of(spark, texts).write.parquet(str(output / name))
+    (output / "source_mixing.draft-stopped").mkdir()
+
+    n_rows = corpus_pipeline.build(spark, write_corpus(tmp_path), str(output))
+    sequences = spark.read.parquet(str(output / "sequences")).collect()
+    assert list(n_rows.values()) == [6, 6, 6, 6, len(sequences)]
+    assert sum(row.n_tokens for row in sequences) == sum(len(token_ids(text)) for text in texts)
