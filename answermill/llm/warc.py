@@ -1,18 +1,16 @@
 """WARC 1.1 archives that are read through their index, never by scanning.
 
 Each record is a gzip member of its own. The writer notes its file, offset, length, URL and digest
-in a Parquet index. A reader filters that index with Spark, sorts what is left by position, and
-fetches neighbouring records in single byte-range reads.
+in a Parquet index; archives from elsewhere get theirs in one pass. A reader filters that index with
+Spark, sorts what is left by position, and fetches neighbouring records in single byte-range reads.
 """
 
 from __future__ import annotations
 
-import string
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from itertools import chain
-from urllib.parse import quote
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +21,8 @@ from pyspark.sql.types import StructType
 
 from answermill.llm.arrays import blocks, runs_of
 from answermill.llm.task_files import create_file, new_file_path
-from answermill.operators.skew import summary_to_join, with_group_summary
+from answermill.llm.warc_records import append_record, read_member, scan_members
+from answermill.operators.skew import with_group_summary
 from answermill.runtime import deal_by_bytes
 from answermill.sources.file_ranges import open_file
 from answermill.sources.filesystem import qualified
@@ -34,13 +33,12 @@ _DESCRIPTION = """
 INDEX_SCHEMA = f"{_DESCRIPTION}, payload_bytes bigint, path string, offset bigint, length bigint"
 RECORD_SCHEMA = f"{_DESCRIPTION}, payload binary"
 
-REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_LOCATION = ("path", "offset", "length", "url", "payload_bytes")
 
 # Reading over a gap of up to this size is cheaper than another request.
 MAX_GAP_BYTES = 2**18
 BLOCK_BYTES = 2**23
-
-_GZIP_FORMAT, _GZIP_LEVEL = 31, 3
+BLOCK_ENTRIES = 2**12
 
 
 def write_archives(
@@ -73,9 +71,8 @@ def write_archives(
             path = new_file_path(f"{folder}/archives", ".warc.gz")
             with create_file(path) as file:
                 for block in chain([first], pending):
-                    entries = [
-                        _append(file, page, date) | {"path": path} for page in block.to_pylist()
-                    ]
+                    located = (page | {"path": path} for page in block.to_pylist())
+                    entries = [append_record(file, page, date) for page in located]
                     yield pa.RecordBatch.from_pylist(entries, index_schema)
                     if file.tell() >= file_bytes:
                         break
@@ -92,6 +89,33 @@ def write_archives(
     return read_index(spark, folder)
 
 
+def index_archives(spark: SparkSession, archives: str, folder: str) -> DataFrame:
+    """Index the `*.warc.gz` files below `archives`, whoever wrote them, into a new folder.
+
+    Records of every type are listed, with a null page_id unless `write_archives` made them. A
+    digest other than SHA-256 keeps its label, and a missing one is computed. Payloads are as they
+    were sent, with any HTTP encoding still on. A damaged file fails the job, by name, rather than
+    lose records. No files make an empty index.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(INDEX_SCHEMA))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with pa.BufferedInputStream(open_file(path), BLOCK_BYTES) as file:
+                entries = (entry | {"path": path} for entry in scan_members(file))
+                try:
+                    while block := list(islice(entries, BLOCK_ENTRIES)):
+                        yield pa.RecordBatch.from_pylist(block, schema)
+                except (ValueError, zlib.error) as error:
+                    raise ValueError(f"{path}: {error}") from error
+
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.warc.gz"}
+    files = spark.read.load(archives, "binaryFile", **options).select("path", "length")
+    entries = deal_by_bytes(files, "length", "path").mapInArrow(scan, INDEX_SCHEMA)
+    entries.write.parquet(f"{folder}/index")
+    return read_index(spark, folder)
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the archives in a folder: see `INDEX_SCHEMA`."""
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
@@ -104,31 +128,33 @@ def read_records(entries: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, _record_weights, BLOCK_BYTES):
             members = zip(_fetch(block), block["url"].to_pylist(), strict=True)
-            records = [_parse(member) | {"url": url} for member, url in members]
+            records = [read_member(member) | {"url": url} for member, url in members]
             yield pa.RecordBatch.from_pylist(records, schema)
 
-    located = entries.select("path", "offset", "length", "url", "payload_bytes")
+    located = entries.select(*_LOCATION)
     return deal_by_bytes(located, "length", "path", "offset").mapInArrow(read, RECORD_SCHEMA)
 
 
 def read_pages(index: DataFrame, where: Column | str = "true", **derived: Column) -> DataFrame:
     """(page_id, url, record_type, refers_to, payload) of the records that a filter selects.
 
-    A revisit gets the payload of its response, selected or not, which is read once. Expressions
-    over `payload` may be named to return instead of it, which keeps payloads out of the shuffle.
+    A revisit gets the payload of a response with its digest, selected or not, which is read once;
+    if the index has none, its payload is null. Expressions over `payload` may be named to return
+    instead of it, which keeps payloads out of the shuffle.
     """
     derived = derived or {"payload": F.col("payload")}
     content = F.struct(*(value.alias(name) for name, value in derived.items())).alias("content")
-    link = ["refers_to", "payload_digest"]
-    is_response = F.col("record_type") == "response"
-
-    responses = read_records(index.where(where).where(is_response)).select("*", content)
-    revisits = index.where(where).where(~is_response)
-    revisited = index.where(is_response).withColumn("refers_to", F.col("page_id"))
-    revisited = read_records(revisited.join(revisits.select(link).distinct(), link, "semi"))
-    revisited = revisited.select(F.col("page_id").alias("refers_to"), "payload_digest", content)
-    contents = summary_to_join(revisited, link, F.first("content").alias("content"))
-    pages = responses.unionByName(read_records(revisits).join(contents, link))
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits = index.where(where).where(is_revisit)
+    originals = (
+        index.where("record_type IN ('response', 'resource')")
+        .join(revisits.select("payload_digest").distinct(), "payload_digest", "semi")
+        .groupBy("payload_digest")
+        .agg(F.min(F.struct(*_LOCATION)).alias("entry"))
+    )
+    contents = read_records(originals.select("entry.*")).select("payload_digest", content)
+    stored = read_records(index.where(where).where(~is_revisit)).select("*", content)
+    pages = stored.unionByName(read_records(revisits).join(contents, "payload_digest", "left"))
     return pages.select("page_id", "url", "record_type", "refers_to", "content.*")
 
 
@@ -154,54 +180,3 @@ def _fetch(entries: pa.RecordBatch) -> Iterator[bytes]:
                 stops = starts + lengths[stretch]
                 data = file.read_at(int(stops[-1]), int(offsets[stretch.start]))
                 yield from (data[start:stop] for start, stop in zip(starts, stops))
-
-
-def _append(file: pa.NativeFile, page: dict, date: str) -> dict:
-    """Write a page's record and return its index entry."""
-    digest, is_revisit = page["payload_digest"], page["refers_to"] is not None
-    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": page["payload_bytes"]}
-    block = _header("HTTP/1.1 200 OK", http) + (b"" if is_revisit else page["payload"])
-    fields = {
-        "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": _record_id(page["page_id"], digest),
-        "WARC-Date": date,
-        "WARC-Target-URI": quote(page["url"] or "about:blank", safe=string.punctuation),
-        "WARC-Payload-Digest": f"sha256:{digest}",
-        "Content-Type": "application/http; msgtype=response",
-        "Content-Length": len(block),
-    }
-    if is_revisit:
-        fields["WARC-Profile"] = REVISIT_PROFILE
-        fields["WARC-Refers-To"] = _record_id(page["refers_to"], digest)
-    packer = zlib.compressobj(_GZIP_LEVEL, wbits=_GZIP_FORMAT)
-    member = packer.compress(_header("WARC/1.1", fields) + block + b"\r\n\r\n") + packer.flush()
-    entry = {"record_type": fields["WARC-Type"], "offset": file.tell(), "length": len(member)}
-    file.write(member)
-    return page | entry
-
-
-def _parse(member: bytes) -> dict:
-    """A record's fields. Damage fails the member's checksum, and with it the task."""
-    header, _, rest = zlib.decompress(member, _GZIP_FORMAT).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
-    return {
-        "page_id": _page_id(fields["WARC-Record-ID"]),
-        "record_type": fields["WARC-Type"],
-        "refers_to": _page_id(fields.get("WARC-Refers-To")),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-        "payload": rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2],
-    }
-
-
-def _header(first_line: str, fields: dict) -> bytes:
-    lines = [first_line, *(f"{name}: {value}" for name, value in fields.items()), "", ""]
-    return "\r\n".join(lines).encode()
-
-
-def _record_id(page_id: int | None, digest: str) -> str:
-    return f"<urn:page:{'' if page_id is None else page_id}:{digest[:32]}>"
-
-
-def _page_id(record_id: str | None) -> int | None:
-    number = record_id and record_id.split(":")[2]
-    return int(number) if number else None

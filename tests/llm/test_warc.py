@@ -50,6 +50,51 @@ def test_only_selected_records_are_read_and_damage_is_noticed(spark, tmp_path):
         warc.read_records(index).count()
 
 
+def test_scanning_the_archives_gives_the_index_that_the_writer_kept(spark, tmp_path):
+    rows = small_frame(spark, [*awkward_pages(), (0, None, "zero"), (None, None, "")], PAGES)
+    written = warc.write_archives(rows.coalesce(2), str(tmp_path / "a b"))
+    scanned = warc.index_archives(spark, str(tmp_path / "a b"), str(tmp_path / "scan"))
+    assert_rows(scanned.drop("url"), written.drop("url").collect())
+
+
+def crawled(kind, uri, block, *fields):
+    """A record as another crawler might write it, made up for the tests."""
+    lines = [f"warc-type:{kind}", f"WARC-Target-URI: <{uri}>", "WARC-Record-ID: <urn:uuid:0-1>"]
+    header = "\r\n".join(["WARC/1.0", *lines, *fields, f"Content-Length: {len(block)}"])
+    return f"{header}\r\n\r\n{block}\r\n\r\n".encode()
+
+
+def test_archives_of_another_crawler_are_indexed_and_read(spark, tmp_path):
+    http, head = "Content-Type: application/http;msgtype=response", "HTTP/1.1 200 OK\r\n\r\n"
+    records = [
+        crawled("warcinfo", "", "software: x\r\n\r\n"),
+        crawled("response", "http://a/", f"{head}body", http, "WARC-Payload-Digest: sha1:AA"),
+        crawled("revisit", "http://b/", head, http, "WARC-Payload-Digest: sha1:AA"),
+        crawled("revisit", "http://c/", head, http, "WARC-Payload-Digest: sha1:ELSEWHERE"),
+    ]
+    assert warc.index_archives(spark, str(tmp_path), str(tmp_path / "none")).isEmpty()
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    index = warc.index_archives(spark, str(tmp_path), str(tmp_path / "scan"))
+    assert_rows(
+        warc.read_pages(index).select("page_id", "url", "record_type", "payload"),
+        [
+            (None, None, "warcinfo", b"software: x\r\n\r\n"),
+            (None, "http://a/", "response", b"body"),
+            (None, "http://b/", "revisit", b"body"),
+            (None, "http://c/", "revisit", None),
+        ],
+    )
+
+
+@pytest.mark.parametrize(("n", "end", "fault"), [(1, -9, "cut short"), (2, None, "one record")])
+def test_an_archive_that_cannot_be_indexed_whole_is_named(spark, tmp_path, n, end, fault):
+    # The faults are made up for the test.
+    member = gzip.compress(crawled("resource", "http://a/", "body") * n)
+    (tmp_path / "faulty.warc.gz").write_bytes(member[:end])
+    with pytest.raises(Exception, match=f"faulty.warc.gz: .*{fault}"):
+        warc.index_archives(spark, str(tmp_path), str(tmp_path / "scan"))
+
+
 def test_close_ranges_share_a_read():
     stretches = warc.coalesce_ranges(np.array([0, 10, 25, 100]), np.array([10, 10, 5, 1]), 5)
     assert stretches == [slice(0, 3), slice(3, 4)]
