@@ -22,7 +22,9 @@ from answermill.llm.tokens import BLOCK_BYTES, TOKEN_ID, shared_encoder
 from answermill.runtime import deal_by_bytes
 from answermill.sources.filesystem import qualified
 
-_FILES = "path string, first_doc_id bigint, part int, n_tokens bigint, n_bytes bigint"
+_FILES = """
+    path string, first_doc_id bigint, first_hash bigint, part int, n_tokens bigint, n_bytes bigint
+"""
 
 READ_TOKENS = 2**18
 
@@ -88,12 +90,15 @@ def write_token_files(
             n_bytes = write_arrays(
                 path, TokenFile.encode(block["doc_id"], ids, offsets, chunk_bits)
             )
-            entry = [[path], block["doc_id"][:1], np.int32([part]), [len(ids)], [n_bytes]]
-            yield pa.record_batch(entry, ["path", "first_doc_id", "part", "n_tokens", "n_bytes"])
-
-    ranges = ids_and_texts(documents).repartitionByRange("doc_id")
-    files = ranges.sortWithinPartitions("doc_id", F.xxhash64("text")).mapInArrow(write, _FILES)
-    manifest = with_prefix_sums(files, [], ["first_doc_id", "part"], start=F.col("n_tokens"))
+            first = {"first_doc_id": block["doc_id"][:1], "first_hash": block["hash"][:1]}
+            sizes = {"n_tokens": [len(ids)], "n_bytes": [n_bytes]}
+            yield pa.record_batch({"path": [path], **first, "part": np.int32([part]), **sizes})
+
+    # With the hash in the ranges, many texts of one id, or of none, still go to many tasks.
+    hashed = ids_and_texts(documents).withColumn("hash", F.xxhash64("text"))
+    ranges = hashed.repartitionByRange("doc_id", "hash").sortWithinPartitions("doc_id", "hash")
+    files, order = ranges.mapInArrow(write, _FILES), ["first_doc_id", "first_hash", "part"]
+    manifest = with_prefix_sums(files, [], order, start=F.col("n_tokens"))
     manifest.write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 

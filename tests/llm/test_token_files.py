@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from answermill.llm import queries, token_files, tokens
-from tests.llm.corpus import crc_of, token_ids, with_unreliable_ids
+from tests.llm.corpus import crc_of, documents_of, prose, token_ids, with_unreliable_ids
+from tests.support import compare
 from tests.support.compare import assert_rows
 
 PIECES = st.sampled_from(
@@ -47,6 +48,20 @@ def test_any_token_is_found_across_files_whatever_the_ids(spark, tmp_path):
     )
 
 
+def test_the_texts_of_one_id_are_written_by_many_tasks(spark, tmp_path):
+    documents = documents_of(spark, [prose(seed, 20) for seed in range(200)], [7] * 200)
+    with compare.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        manifest = token_files.write_token_files(
+            documents, str(tmp_path), queries.tokenizer_path(), end_id=2
+        )
+    stored = token_files.read_documents(manifest).selectExpr("start", "crc32(token_ids)")
+    ordered = sorted(documents.selectExpr("xxhash64(text)", "text").collect())
+    assert manifest.count() > 4
+    assert [row[1] for row in sorted(stored.collect())] == [
+        crc_of(token_ids(row.text)) for row in ordered
+    ]
+
+
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_the_encoder_agrees_with_the_tokenizer(name, by_word, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
