@@ -1,11 +1,13 @@
 """Approximate nearest neighbours by inner product, over an index of kd-trees.
 
 Vectors are dealt to cells of bounded size by a hash of their id, so copies of one vector make no
-cell hot. Blocks of queries visit every cell, and each query keeps the best of all its cells.
+cell hot. A block of queries walks a whole stripe of cells in one task, one cell in memory at a time,
+and carries its best scores along. So queries and results are shuffled per stripe, not per cell.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answermill.llm.chi_square import chi_square_quantile
-from answermill.llm.projected_search import Cell, KdTree, lift, projection
+from answermill.llm.projected_search import Cell, KdTree, lift, projection, search_cells
 from answermill.llm.task_files import map_arrays, new_file_path, write_arrays
 from answermill.operators.skew import Lookup
 from answermill.runtime import SHUFFLE_PARTITIONS
@@ -30,7 +32,13 @@ class VectorIndex:
     cells: DataFrame
 
     def search(
-        self, queries: DataFrame, k: int, *, confidence: float = 0.95, block_rows: int = 512
+        self,
+        queries: DataFrame,
+        k: int,
+        *,
+        confidence: float = 0.95,
+        block_rows: int = 512,
+        stripe_cells: int = 256,
     ) -> DataFrame:
         """(query_id, rank, vec_id, score): the k best found for each (vec_id, embedding) row.
 
@@ -40,24 +48,28 @@ class VectorIndex:
         queries that share an id share one list.
         """
 
-        def search_cell(block: pa.Table) -> pa.Table:
-            stored = map_arrays(block["path"][0].as_py())
-            vectors = stored["vectors"].reshape(len(stored["ids"]), -1).astype(np.float64)
-            matrix = stored["projection"].reshape(vectors.shape[1] + 1, -1)
-            cell = Cell(stored["ids"], vectors, matrix)
-            stop_ratio = chi_square_quantile(confidence, matrix.shape[1])
-            query_ids = block["vec_id"].to_numpy()
-            asked = _matrix(block).astype(np.float64)
-            ids, scores = zip(*cell.search(query_ids, asked, k, stop_ratio))
-            owners = np.repeat(query_ids, list(map(len, ids)))
-            columns = [owners, np.concatenate(ids), np.concatenate(scores)]
-            return pa.table(columns, ["query_id", "vec_id", "score"])
+        def search_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, paths in zip(batch["block"], batch["paths"]):
+                    asked = pa.Table.from_struct_array(block.values)
+                    yield _search_stripe(asked, paths.as_py(), k, confidence)
 
+        blocks = _dealt(queries, block_rows, "number").groupBy("dimensions", "number")
+        blocks = blocks.agg(F.collect_list(F.struct("vec_id", "embedding")).alias("block"))
+        stripes = self.cells.groupBy("dimensions", F.expr(f"cell div {stripe_cells} AS stripe"))
+        stripes = stripes.agg(F.expr("sort_array(collect_list(struct(cell, path))).path AS paths"))
         # Few bytes stand for much work here, so the tasks must not be merged by their size.
         n_tasks = int(queries.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-        visits = _dealt(queries, block_rows, "block").join(self.cells, "dimensions")
-        visits = visits.repartition(n_tasks, "path", "block").groupBy("path", "block")
-        found = visits.applyInArrow(search_cell, "query_id bigint, vec_id bigint, score double")
+        counts = stripes.groupBy("dimensions").agg(F.max("stripe").alias("last_stripe"))
+        found = (
+            Lookup(counts, ["dimensions"])
+            .join_to(blocks)
+            .withColumn("stripe", F.expr("explode(sequence(0, last_stripe))"))
+            .join(stripes, ["dimensions", "stripe"])
+            .repartition(n_tasks, "number", "stripe")
+            .select("block", "paths")
+            .mapInArrow(search_stripes, "query_id bigint, vec_id bigint, score double")
+        )
         nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
         return ranked.select("query_id", "rank", "vec_id", "score")
@@ -110,7 +122,22 @@ def _dealt(vectors: DataFrame, group_rows: int, name: str) -> DataFrame:
     )
     sizes = usable.groupBy("dimensions").agg(F.ceil(F.count("*") / group_rows).alias("n_groups"))
     sized = Lookup(sizes, ["dimensions"]).join_to(usable.distinct())
-    return sized.withColumn(name, F.pmod(F.xxhash64("vec_id"), "n_groups")).drop("n_groups")
+    group = F.pmod(F.xxhash64("vec_id", "embedding"), "n_groups")
+    return sized.withColumn(name, group).drop("n_groups")
+
+
+def _search_stripe(block: pa.Table, paths: list[str], k: int, confidence: float) -> pa.RecordBatch:
+    query_ids, queries = block["vec_id"].to_numpy(), _matrix(block).astype(np.float64)
+    matrix = map_arrays(paths[0])["projection"].reshape(queries.shape[1] + 1, -1)
+    cells = (
+        Cell(cell["ids"], cell["vectors"].reshape(-1, queries.shape[1]).astype(np.float64), matrix)
+        for cell in map(map_arrays, paths)
+    )
+    stop_ratio = chi_square_quantile(confidence, matrix.shape[1])
+    ids, scores = search_cells(cells, query_ids, queries, k, stop_ratio)
+    is_filled = scores > -np.inf
+    columns = [np.repeat(query_ids, is_filled.sum(axis=1)), ids[is_filled], scores[is_filled]]
+    return pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

@@ -10,7 +10,7 @@ sphere, where the nearest to a query's direction have the largest inner products
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -89,12 +89,21 @@ class Cell:
         self.n_verified = 0
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, stop_ratio: float
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        stop_ratio: float,
+        floors: np.ndarray | float = -np.inf,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per query, the ids and inner products of the k best vectors found, other than its own."""
+        """Per query, the ids and inner products of the k best vectors found, other than its own.
+
+        Vectors that score below a query's floor are not looked for.
+        """
+        floors = np.broadcast_to(floors, len(queries))
         for start in range(0, len(queries), QUERIES_IN_STEP):
             step = slice(start, start + QUERIES_IN_STEP)
-            finalists = self._finalists(query_ids[step], queries[step], k, stop_ratio)
+            finalists = self._finalists(query_ids[step], queries[step], floors[step], k, stop_ratio)
             for query, points in zip(queries[step], map(np.flatnonzero, finalists)):
                 # Summed in order, equal vectors get exactly equal scores wherever they lie.
                 scores = np.cumsum(self._vectors[points] * query, axis=1)[:, -1]
@@ -102,18 +111,29 @@ class Cell:
                 yield self._ids[points[best]], scores[best]
 
     def _finalists(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, stop_ratio: float
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        floors: np.ndarray,
+        k: int,
+        stop_ratio: float,
     ) -> np.ndarray:
         """Verify projected neighbours in widening shells, and flag the k best with their ties.
 
         A query stops once its shell reaches `stop_ratio` times its k-th true squared distance.
         """
-        directions = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+
+        def reach() -> np.ndarray:
+            return stop_ratio * (2 - 2 * kth_best + _SLACK)
+
+        norms = np.linalg.norm(queries, axis=1)
+        directions = queries / norms[:, None]
         projected, scaled = directions @ self._matrix[:-1], directions / self._radius
         bounds = self._tree.bounds(projected)
         scores = np.full((len(queries), len(self._ids)), -np.inf)
-        kth_best, inner = np.full((2, len(queries)), -np.inf)
-        outer = self._tree.first_radii(projected, bounds, k + 1)
+        kth_best = floors / norms / self._radius
+        inner, outer, is_new = np.full(len(queries), -np.inf), reach(), np.isinf(kth_best)
+        outer[is_new] = self._tree.first_radii(projected[is_new], bounds[is_new], k + 1)
         while len(searching := np.flatnonzero(inner < outer)):
             for asking, leaf, is_next in self._tree.shells(projected, bounds, inner, outer):
                 is_next &= self._ids[leaf] != query_ids[asking, None]
@@ -122,7 +142,25 @@ class Cell:
             for query in searching:
                 if len(contenders := scores[query][scores[query] > kth_best[query] - _SLACK]) >= k:
                     kth_best[query] = np.partition(contenders, -k)[-k]
-            reach = stop_ratio * (2 - 2 * kth_best + _SLACK)
-            inner, outer = outer, np.minimum(reach, np.maximum(2 * outer, reach / 16))
+            inner, outer = outer, np.minimum(reach(), np.maximum(2 * outer, reach() / 16))
         self.n_verified += int(np.isfinite(scores).sum())
         return scores > kth_best[:, None] - _SLACK
+
+
+def search_cells(
+    cells: Iterable[Cell], query_ids: np.ndarray, queries: np.ndarray, k: int, stop_ratio: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The k best ids and scores per query over cells in turn. Unfilled places score -inf.
+
+    The k-th best score so far is the next cell's floor, so the stopping test gets ever stricter.
+    """
+    ids, scores = np.zeros((len(queries), 2 * k), np.int64), np.full((len(queries), 2 * k), -np.inf)
+    for cell in cells:
+        scores[:, k:] = -np.inf
+        found = cell.search(query_ids, queries, k, stop_ratio, scores[:, k - 1])
+        for query, (new_ids, new_scores) in enumerate(found):
+            places = query, slice(k, k + len(new_ids))
+            ids[places], scores[places] = new_ids, new_scores
+        order = np.lexsort((ids, -scores))
+        ids, scores = (np.take_along_axis(column, order, 1) for column in (ids, scores))
+    return ids[:, :k], scores[:, :k]

@@ -6,7 +6,7 @@ import pytest
 from answermill.llm import queries
 from answermill.llm.chi_square import chi_square_quantile
 from answermill.llm.neighbours import build_index
-from answermill.llm.projected_search import Cell, KdTree, lift, projection
+from answermill.llm.projected_search import Cell, KdTree, lift, projection, search_cells
 from answermill.runtime import small_frame
 from tests.llm.corpus import read_rows
 from tests.support.compare import assert_rows
@@ -44,9 +44,9 @@ def test_recall_holds_over_many_cells_and_query_blocks(spark, tmp_path):
     rows = small_frame(spark, [(n, v.tolist()) for n, v in vectors.items()], VECTORS)
     index = build_index(rows, str(tmp_path / "index"), cell_rows=700)
     assert index.cells.count() == 5
-    assert_recall(
-        index.search(rows.where("vec_id < 40"), 10, block_rows=16), vectors, range(40), 10
-    )
+    for n_cells in (2, 256):
+        found = index.search(rows.where("vec_id < 40"), 10, block_rows=16, stripe_cells=n_cells)
+        assert_recall(found, vectors, range(40), 10)
 
 
 def test_few_candidates_repeats_and_missing_ids(spark, tmp_path):
@@ -80,3 +80,28 @@ def test_the_stopping_test_spares_most_of_a_clustered_cell():
     [(ids, _)] = cell.search(np.array([0]), vectors[:1], 10, chi_square_quantile(0.95, 10))
     assert len(set(ids) & set(np.argsort(-vectors @ vectors[0])[1:11])) >= 9
     assert cell.n_verified < 250
+
+
+def cells_of(vectors, matrix, n_cells):
+    parts = np.array_split(np.random.default_rng(0).permutation(len(vectors)), n_cells)
+    parts = [part[KdTree.arrange(lift(vectors[part])[0] @ matrix)] for part in parts]
+    return [Cell(part, vectors[part], matrix) for part in parts]
+
+
+def test_scores_carried_from_cell_to_cell_spare_what_no_cell_could_alone():
+    chance, matrix = np.random.default_rng(0), projection(64, 10, 0)
+    vectors = np.repeat(chance.normal(size=(100, 64)), 200, 0) + chance.normal(0, 0.2, (20_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    search = np.array([0]), vectors[:1], 10, chi_square_quantile(0.95, 10)
+    in_turn, alone = (cells_of(vectors, matrix, 50) for _ in range(2))
+    [ids], _ = search_cells(in_turn, *search)
+    for cell in alone:
+        search_cells([cell], *search)
+    assert len(set(ids) & set(np.argsort(-vectors @ vectors[0])[1:11])) >= 9
+    assert 5 * sum(c.n_verified for c in in_turn) < sum(c.n_verified for c in alone)
+
+
+def test_ties_between_cells_go_to_the_smaller_id():
+    vectors, matrix = np.tile([[0.1, 0.7, -0.3], [0.0, 0.1, 9.0]], (30, 1)), projection(3, 10, 0)
+    search = np.array([0]), vectors[:1], 4, chi_square_quantile(0.95, 10)
+    assert search_cells(cells_of(vectors, matrix, 20), *search)[0].tolist() == [[2, 4, 6, 8]]
