@@ -96,7 +96,10 @@ def plan_mix(
 
 
 def mix_sources(documents: DataFrame, weighting: Weighting, **settings) -> DataFrame:
-    """The mix itself: each row, with all its columns, as often as `plan_mix` takes it."""
+    """The mix itself: each row, with all its columns, as often as `plan_mix` takes it.
+
+    Rows that agree in id, text and source are copies, and any one of them stands for the others.
+    """
     plan = plan_mix(documents, weighting, **settings)
     return repeat_rows(documents, row_key(*_MIXED_COLUMNS), plan)
 

@@ -46,6 +46,18 @@ def assign_shards(rows: DataFrame, key: str, weights: Mapping[int, float]) -> Da
     return with_prefix_sums(sharded, ["shard"], [key], slot=F.lit(1))
 
 
+def moved_rows(
+    rows: DataFrame, key: str, before: Mapping[int, float], after: Mapping[int, float]
+) -> DataFrame:
+    """Only the rows that a change of shards or weights moves, with `old_shard` and `shard`.
+
+    This is a filter, with no shuffle. No row moves between two shards whose weights stay. Rows with
+    the same key, null included, move together, and columns of those two names are replaced.
+    """
+    shards = {"old_shard": shard_of(F.col(key), before), "shard": shard_of(F.col(key), after)}
+    return rows.withColumns(shards).where("old_shard != shard")
+
+
 def write_shards(rows: DataFrame, key: str, weights: Mapping[int, float], folder: str) -> None:
     """Write a Parquet folder `shard=N` per shard, whose files hold ascending ranges of keys."""
     sharded = rows.withColumn("shard", shard_of(F.col(key), weights))

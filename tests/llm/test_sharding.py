@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from answermill.llm import queries
 from answermill.llm.prefix_sums import with_prefix_sums
-from answermill.llm.sharding import assign_shards, equal_shards, shard_of, write_shards
+from answermill.llm.sharding import assign_shards, equal_shards, moved_rows, shard_of, write_shards
 from tests.llm.corpus import with_unreliable_ids
-from tests.support.compare import assert_rows, settings
+from tests.support.compare import assert_rows, plan_of, settings
 
 
 def test_slots_are_gapless_and_a_new_shard_only_takes_rows(spark, corpus_dir, texts):
@@ -30,6 +30,15 @@ def test_shards_fill_by_weight_and_a_removed_one_moves_only_its_own_rows(spark):
     assert shares == pytest.approx(expected, abs=0.01)
 
 
+def test_a_shard_that_gains_weight_draws_only_what_it_lacks(spark):
+    rows = spark.range(50_000).withColumn("old_shard", F.lit("x"))
+    moved = moved_rows(rows, "id", equal_shards(4), equal_shards(4) | {3: 2.0})
+    counts = moved.groupBy("old_shard", "shard").count().collect()
+    shares = {(old, new): n / 50_000 for old, new, n in counts}
+    assert shares == pytest.approx({(old, 3): 1 / 4 - 1 / 5 for old in range(3)}, abs=0.005)
+    assert "Exchange" not in plan_of(moved)
+
+
 def test_equal_keys_share_a_shard_on_disk_too(spark, tmp_path):
     documents = with_unreliable_ids(spark).withColumn("slot", F.lit("x"))
     folder = tmp_path / "shards"
