@@ -14,14 +14,29 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A build compiles several plans per table.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, generated code is compiled again for its tasks, and every
+    # class name that the compiler tries is looked up over the network. No session here adds jars.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Each adaptive re-plan describes the whole plan to the listeners, which is slow for wide ones.
+    "spark.sql.ui.explainMode": "simple",
     # Noting the Python line of every expression costs ten calls to the JVM for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LOCAL_SETTINGS = {
+    # On one machine the session's own JVM runs the tasks, so throughput counts and pauses do not.
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:InitialRAMPercentage=10 -XX:MetaspaceSize=512m"
+    ),
+    # A local file is cheap to open, so its row groups are worth tasks of their own.
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
 
 def start_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. The master and the shared folder normally come from the cluster."""
-    builder = SparkSession.builder.appName("answermill").config(map=SETTINGS | (settings or {}))
+    usual = SETTINGS | (LOCAL_SETTINGS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("answermill").config(map=usual | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
