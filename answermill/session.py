@@ -28,8 +28,6 @@ LOCAL_SETTINGS = {
     "spark.driver.defaultJavaOptions": (
         "-XX:+UseParallelGC -XX:InitialRAMPercentage=10 -XX:MetaspaceSize=512m"
     ),
-    # A local file is cheap to open, so its row groups are worth tasks of their own.
-    "spark.sql.files.openCostInBytes": "1m",
 }
 
 
