@@ -6,8 +6,9 @@ as one row per block of texts and shard. The partial scores travel back to their
 way. Nothing is pruned.
 
 A word that would fill over a quarter of a shard has its contexts dealt to several shards by the
-word before it. Its bigram order is then conditioned on that class of earlier words as well, which
-keeps every distribution whole within one shard.
+word before it. The continuation counts of such a split word are summed over all those shards. In
+scoring, they only tell what the trigram adds to the bigram. The bigram itself is the context of the
+text's next trigram, so the shard of that one adds its probability.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +34,14 @@ from answermill.llm.arrays import (
     to_varints,
 )
 from answermill.llm.corpus import ids_and_texts
-from answermill.llm.ngram_trie import Trie, Trigrams, count_trigrams
+from answermill.llm.ngram_trie import SplitWords, Trie, Trigrams, count_trigrams
 from answermill.llm.task_files import map_arrays, new_file_path, write_arrays
 from answermill.llm.vocabulary import (
     BLOCK_BYTES,
     BOUNDARY,
     Vocabulary,
     count_words,
+    quantised,
     summarise_words,
 )
 from answermill.operators.skew import Lookup
@@ -51,6 +53,9 @@ DISCOUNTS = (0.85, 1.25, 1.5)
 BLOCK_TRIGRAMS = 2**19
 
 _PARCEL = "shard bigint, n_trigrams bigint, earlier binary, last binary, word binary"
+# N-grams of a lower order travel as trigrams that start with `BOUNDARY`.
+_COUNTED = f"{_PARCEL}, counts binary, ngram_order bigint, is_split boolean"
+_BIGRAMS = "shard bigint, last bigint, word bigint, count bigint"
 _TEXTS = "sender bigint, n_texts bigint, doc_ids binary, runs binary"
 _REPLY = f"{_TEXTS}, n_trigrams bigint, n_unknown binary, unigram_score binary, score binary"
 _SHARDS = "shard bigint, path string, n_trigrams bigint, n_bytes bigint"
@@ -84,22 +89,42 @@ def train_language_model(
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         router = _Router(shared.value)
-        return map(router.counted_parcels, text_blocks(batches, BLOCK_BYTES))
+        for block in text_blocks(batches, BLOCK_BYTES):
+            yield from router.trigram_parcels(block)
+
+    def send_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_Router(shared.value).bigram_parcels, _row_blocks(batches))
 
     def build_tries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(shared.value)
         for shard, parcels in _grouped(batches, "shard"):
-            trigrams, counts = _merge_counts(parcels, vocabulary.n_common, 2 * shard_tokens)
-            trie = Trie.encode(trigrams, counts, vocabulary.unigrams(), discounts)
+            by_order = {
+                order: _merge_counts(own, vocabulary.n_common, 2 * shard_tokens)
+                for order, own in _grouped(parcels, "ngram_order")
+            }
+            trigrams, counts = by_order[3]
+            split = (split_words, *by_order[2]) if 2 in by_order else None
+            trie = Trie.encode(trigrams, counts, vocabulary.unigrams(), discounts, split)
             path = new_file_path(f"{folder}/tries", ".trie")
             entry = [[shard], [path], [len(counts)], [write_arrays(path, trie)]]
             yield pa.record_batch(entry, ["shard", "path", "n_trigrams", "n_bytes"])
 
-    parcels = ids_and_texts(documents).mapInArrow(send_counts, f"{_PARCEL}, counts binary")
-    gathered = parcels.repartition("shard").sortWithinPartitions("shard")
-    gathered.mapInArrow(build_tries, _SHARDS).write.parquet(f"{folder}/shards")
+    parcels = counted = ids_and_texts(documents).mapInArrow(send_counts, _COUNTED)
+    split_words = SplitWords(*np.zeros((3, 1)), np.array(discounts))
+    try:
+        if _Router(summary).splits_words:
+            counted.persist(StorageLevel.DISK_ONLY)
+            bigrams = _count_split_bigrams(counted, shared, 2 * shard_tokens)
+            bigrams.write.parquet(f"{folder}/bigrams")
+            bigrams = spark.read.schema(bigrams.schema).parquet(f"{folder}/bigrams")
+            split_words = _summarise_bigrams(bigrams, discounts)
+            parcels = parcels.union(bigrams.mapInArrow(send_bigrams, _COUNTED))
+        gathered = parcels.repartition("shard").sortWithinPartitions("shard", "ngram_order")
+        gathered.mapInArrow(build_tries, _SHARDS).write.parquet(f"{folder}/shards")
+    finally:
+        counted.unpersist(blocking=True)
     shared.destroy()
-    write_arrays(f"{folder}/summary.arrow", summary)
+    write_arrays(f"{folder}/summary.arrow", summary | {"split_words": split_words._asdict()})
     return LanguageModel(spark, folder)
 
 
@@ -128,9 +153,9 @@ class LanguageModel:
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary = Vocabulary(shared.value)
-            unigrams = vocabulary.unigrams()
+            unigrams, split = vocabulary.unigrams(), SplitWords(**shared.value["split_words"])
             for _, parcels in _grouped(batches, "shard"):
-                yield from (_replies(block, vocabulary, unigrams) for block in parcels)
+                yield from (_replies(block, vocabulary, unigrams, split) for block in parcels)
 
         parcels = ids_and_texts(documents).mapInArrow(send_texts, f"{_PARCEL}, {_TEXTS}")
         parcels = Lookup(self.shards.select("shard", "path"), ["shard"]).join_to(parcels)
@@ -154,18 +179,36 @@ class _Router:
         self._vocabulary, self._n_shards = Vocabulary(summary), summary["n_shards"]
         shares = self._vocabulary.counts / max(self._vocabulary.n_tokens, 1)
         self._n_classes = np.append(4 * self._n_shards * shares + 1, 1).astype(np.uint32)
+        self.splits_words = self._n_classes.max() > 1
 
-    def counted_parcels(self, block: pa.RecordBatch) -> pa.RecordBatch:
+    def trigram_parcels(self, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The counted trigrams of texts, with those of split words in parcels of their own."""
         trigrams, _ = self._trigrams(block)
         ones = np.ones(len(trigrams.word), np.int64)
         trigrams, counts = count_trigrams(trigrams, ones, self._vocabulary.n_common)
-        parcels, order, offsets = self._parcels(trigrams)
-        return parcels.append_column("counts", to_varints(counts[order], offsets))
+        is_split = self._n_classes.take(trigrams.last, mode="clip") > 1
+        for flag in (False, True):
+            if len(places := np.flatnonzero(is_split == flag)):
+                own = trigrams.take(places)
+                shards = self._shards(own.earlier, own.last)
+                yield self._counted_parcels(own, counts[places], shards, 3, flag)
+
+    def bigram_parcels(self, block: pa.RecordBatch) -> pa.RecordBatch:
+        """Summed bigrams, for the shards that counted them and the one where they are a context."""
+        last, word, counts = (block[name].to_numpy() for name in ("last", "word", "count"))
+        homes, shards = self._shards(last, word), block["shards"].flatten().to_numpy()
+        rows = np.repeat(np.arange(len(block)), block["shards"].value_lengths().to_numpy())
+        goes_home = word != BOUNDARY
+        goes_home[rows[shards == homes[rows]]] = False
+        rows = np.append(rows, np.flatnonzero(goes_home))
+        bigrams = Trigrams(np.full(len(rows), BOUNDARY), last[rows], word[rows])
+        return self._counted_parcels(bigrams, counts[rows], np.append(shards, homes[goes_home]), 2)
 
     def text_parcels(self, block: pa.RecordBatch, sender: int) -> pa.RecordBatch:
         """Parcels that list their texts. A run is twice a text's trigrams, odd without an id."""
         trigrams, lengths = self._trigrams(block)
-        parcels, order, offsets = self._parcels(trigrams)
+        shards = self._shards(trigrams.earlier, trigrams.last)
+        parcels, order, offsets = self._parcels(trigrams, shards)
         rows = np.repeat(np.arange(len(block)), lengths)[order]
         parcel = np.repeat(np.arange(len(parcels)), np.diff(offsets))
         starts, lengths = runs_of(parcel * len(block) + rows)
@@ -184,9 +227,23 @@ class _Router:
         last = np.roll(word, 1)
         return Trigrams(np.where(last == BOUNDARY, BOUNDARY, np.roll(word, 2)), last, word), lengths
 
-    def _parcels(self, trigrams: Trigrams) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-        n_classes = self._n_classes[np.minimum(trigrams.last, self._vocabulary.n_common)]
-        shards = (_mix(trigrams.last) + _mix(trigrams.earlier) % n_classes) % self._n_shards
+    def _shards(self, earlier: np.ndarray, last: np.ndarray) -> np.ndarray:
+        n_classes = self._n_classes.take(last, mode="clip")
+        return (_mix(last) + _mix(earlier) % n_classes) % self._n_shards
+
+    def _counted_parcels(
+        self, ngrams: Trigrams, counts, shards, ngram_order: int, is_split: bool = False
+    ) -> pa.RecordBatch:
+        parcels, order, offsets = self._parcels(ngrams, shards)
+        return (
+            parcels.append_column("counts", to_varints(counts[order], offsets))
+            .append_column("ngram_order", pa.repeat(ngram_order, len(parcels)))
+            .append_column("is_split", pa.repeat(is_split, len(parcels)))
+        )
+
+    def _parcels(
+        self, trigrams: Trigrams, shards: np.ndarray
+    ) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
         order = np.argsort(shards.astype(np.min_scalar_type(self._n_shards)), kind="stable")
         starts, lengths = runs_of(shards[order])
         offsets = offsets_of(lengths)
@@ -212,6 +269,10 @@ def _grouped(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int,
         yield value, blocks(own, lambda run: run["n_trigrams"].to_numpy(), BLOCK_TRIGRAMS)
 
 
+def _row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return blocks(batches, lambda batch: np.ones(len(batch), np.int64), BLOCK_TRIGRAMS)
+
+
 def _merge_counts(parcels, n_common: int, limit: int) -> tuple[Trigrams, np.ndarray]:
     """Sum a shard's counts. Merging on the way bounds memory by its distinct trigrams."""
 
@@ -231,23 +292,75 @@ def _merge_counts(parcels, n_common: int, limit: int) -> tuple[Trigrams, np.ndar
     return Trigrams(*symbols), counts
 
 
+def _count_split_bigrams(counted: DataFrame, shared: Broadcast, limit: int) -> DataFrame:
+    """(last, word, count, shards): the continuation counts of split words, and who has a part.
+
+    Each earlier word belongs to one shard, so the shards' numbers of distinct ones add up.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_common = Vocabulary(shared.value).n_common
+        for shard, parcels in _grouped(batches, "shard"):
+            trigrams, counts = _merge_counts(parcels, n_common, limit)
+            bigrams = trigrams._replace(earlier=np.full_like(counts, BOUNDARY))
+            bigrams, counts = count_trigrams(bigrams, np.ones_like(counts), n_common)
+            columns = [np.full_like(counts, shard), bigrams.last, bigrams.word, counts]
+            yield pa.record_batch(columns, ["shard", "last", "word", "count"])
+
+    return (
+        counted.where("is_split")
+        .repartition("shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(count, _BIGRAMS)
+        .groupBy("last", "word")
+        .agg(F.sum("count").alias("count"), F.collect_list("shard").alias("shards"))
+    )
+
+
+def _summarise_bigrams(bigrams: DataFrame, discounts: tuple[float, ...]) -> SplitWords:
+    """The sums per split word. Spark adds only integers, which come out the same in any order."""
+    level = F.least("count", F.lit(len(discounts)))
+    at_end = F.when(F.col("word") == BOUNDARY, F.col("count")).otherwise(0)
+    sums = bigrams.groupBy("last", level).agg(F.count("*"), F.sum("count"), F.sum(at_end)).collect()
+    totals, taken, end_counts = np.zeros((3, max(row.last for row in sums) + 2))
+    for last, count, n_bigrams, total, n_ends in sorted(sums):
+        totals[last] += total
+        taken[last] += n_bigrams * discounts[count - 1]
+        end_counts[last] += n_ends
+    weights = taken / np.maximum(totals, 1)
+    return SplitWords(totals, weights, end_counts, np.array(discounts))
+
+
 def _replies(
-    parcels: pa.RecordBatch, vocabulary: Vocabulary, unigrams: np.ndarray
+    parcels: pa.RecordBatch, vocabulary: Vocabulary, unigrams: np.ndarray, split: SplitWords
 ) -> pa.RecordBatch:
     """Sum, per document, what one shard knows about its trigrams.
 
     Every token of a text is the last word of exactly one of its contexts, the end token standing
-    for the start. So the baseline is summed over last words, whose counts this shard has.
+    for the start. So the baseline is summed over last words, whose counts this shard has. So are
+    the bigrams of split words, but for those that end a text and are no context.
     """
     trigrams = Trigrams(*(from_varints(parcels[name]) for name in Trigrams._fields))
     is_rare = trigrams.last >= vocabulary.n_common
     counts = np.where(is_rare, 0, vocabulary.counts.take(trigrams.last, mode="clip"))
+    is_split = split.holds(trigrams.last)
+    follows_split = split.holds(trigrams.earlier) & (trigrams.last != BOUNDARY)
+    following = trigrams.take(np.flatnonzero(follows_split))
     if path := parcels["path"][0].as_py():
         trie = Trie(map_arrays(path), unigrams)
         counts[is_rare] = trie.rare_counts(trigrams.last[is_rare])
-        scores = trie.log_probabilities(trigrams)
+        scores = trie.log_probabilities(trigrams, is_split)
+        continuations = trie.continuations(following)
     else:
-        scores = unigrams.take(trigrams.word, mode="clip")
+        scores = np.where(is_split, 0, unigrams.take(trigrams.word, mode="clip"))
+        continuations = np.zeros_like(following.last)
+    shares = 10 ** unigrams.take(following.last, mode="clip")
+    shares = split.probabilities(following.earlier, continuations, shares)
+    scores[follows_split] += quantised(np.log10(shares))
+    ends = np.flatnonzero(is_split & (trigrams.word == BOUNDARY))
+    last = trigrams.last[ends]
+    shares = split.probabilities(last, split.end_counts[last].astype(int), 10 ** unigrams[BOUNDARY])
+    scores[ends] += quantised(np.log10(shares))
     # Rounded to a binary grid, the terms add up to the same whatever their order.
     baseline = np.rint(vocabulary.log_frequencies(counts) * 2**36) / 2**36
     terms = {"n_unknown": counts == 0, "unigram_score": baseline, "score": scores}

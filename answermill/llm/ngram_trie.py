@@ -7,6 +7,9 @@ their context: as their place among the successors of the last word.
 
 Words are symbols: a common word's is its rank, a rare word's its hash. A shard numbers the rare
 words that it holds after the common ones.
+
+A split word has only some of its contexts in a shard, so the counts of its bigrams are given from
+outside. A context whose earlier word is split is itself such a bigram, and keeps that count.
 """
 
 from __future__ import annotations
@@ -17,7 +20,8 @@ from typing import NamedTuple
 import numpy as np
 
 from answermill.llm.arrays import distinct, offsets_of, runs_of, search_hashes, sort_with_order
-from answermill.llm.bits import EliasFano
+from answermill.llm.bits import AddressableCodes, EliasFano
+from answermill.llm.vocabulary import BOUNDARY
 
 ABSENT = -1
 
@@ -34,6 +38,28 @@ class Trigrams(NamedTuple):
         return Trigrams(*(column[places] for column in self))
 
 
+class SplitWords(NamedTuple):
+    """Whole-corpus figures of the words whose contexts lie in several shards.
+
+    By rank, with zeros for other words: the sum of a word's continuation counts, its back-off
+    weight, and the continuation count of the end token after it.
+    """
+
+    totals: np.ndarray
+    weights: np.ndarray
+    end_counts: np.ndarray
+    discounts: np.ndarray
+
+    def holds(self, symbols: np.ndarray) -> np.ndarray:
+        """Which of these words are split."""
+        return (self.totals > 0).take(symbols, mode="clip")
+
+    def probabilities(self, last: np.ndarray, counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """P(word | last) of bigrams with these continuation counts and unigram probabilities."""
+        taken = np.append(0, self.discounts).take(counts, mode="clip")
+        return (counts - taken) / self.totals[last] + self.weights[last] * lower
+
+
 def count_trigrams(
     trigrams: Trigrams, counts: np.ndarray, n_common: int
 ) -> tuple[Trigrams, np.ndarray]:
@@ -52,8 +78,18 @@ class Trie:
     """A stored shard. `unigrams` are log10 probabilities: of each common word, then of others."""
 
     @staticmethod
-    def encode(trigrams: Trigrams, counts: np.ndarray, unigrams: np.ndarray, discounts) -> dict:
-        """Smooth the output of `count_trigrams` by interpolated Kneser-Ney, and pack it."""
+    def encode(
+        trigrams: Trigrams,
+        counts: np.ndarray,
+        unigrams: np.ndarray,
+        discounts,
+        split: tuple[SplitWords, Trigrams, np.ndarray] | None = None,
+    ) -> dict:
+        """Smooth the output of `count_trigrams` by interpolated Kneser-Ney, and pack it.
+
+        `split` has the split words, the sorted bigrams of theirs that these trigrams start or end
+        with, and the continuation counts of those in the whole corpus.
+        """
         n_common = len(unigrams) - 1
         numbering = _Numbering.of(trigrams, n_common)
         root_starts, lengths = runs_of(trigrams.last)
@@ -64,15 +100,32 @@ class Trie:
         pairs = root * numbering.size + numbering.ids(trigrams.word)
         pairs, bigram, n_contexts = distinct(pairs)
         bigram_root, bigram_word = np.divmod(pairs, numbering.size)
+        earlier = numbering.ids(trigrams.earlier[context_starts])
 
-        lower = (10**unigrams)[np.minimum(bigram_word, n_common)]
-        lower, root_weights = _interpolate(n_contexts, bigram_root, lower, discounts)
+        shares = (10**unigrams)[np.minimum(bigram_word, n_common)]
+        lower, root_weights = _interpolate(n_contexts, bigram_root, shares, discounts)
+        continuations = np.zeros_like(earlier)
+        if split:
+            words, whole, whole_counts = split
+            keys = whole.last * numbering.size + numbering.ids(whole.word)
+
+            def counts_of(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+                return whole_counts[np.searchsorted(keys, first * numbering.size + second)]
+
+            is_split = words.holds(root_ids)
+            root_weights[is_split] = words.weights[root_ids[is_split]]
+            own = is_split[bigram_root]
+            last = root_ids[bigram_root[own]]
+            lower[own] = words.probabilities(last, counts_of(last, bigram_word[own]), shares[own])
+            last = root_ids[root[context_starts]]
+            kept = words.holds(earlier) & (last != BOUNDARY)
+            continuations[kept] = counts_of(earlier[kept], last[kept])
         levels = {
             "roots": _Level.encode(np.zeros_like(root_ids), root_ids, root_weights),
             "bigrams": _Level.encode(bigram_root, bigram_word, lower),
+            "continuations": AddressableCodes.encode(continuations, (1, 3, 4, 8)),
         }
         upper, context_weights = _interpolate(counts, context, lower[bigram], discounts)
-        earlier = numbering.ids(trigrams.earlier[context_starts])
         levels["contexts"] = _Level.encode(root[context_starts], earlier, context_weights)
         levels["trigrams"] = _Level.encode(context, bigram - runs_of(bigram_root)[0][root], upper)
 
@@ -87,13 +140,25 @@ class Trie:
         self._numbering = _Numbering(len(unigrams) - 1, stored["rare_words"])
         self._roots, self._bigrams = _Level(stored["roots"]), _Level(stored["bigrams"])
         self._contexts, self._trigrams = _Level(stored["contexts"]), _Level(stored["trigrams"])
+        self._continuations = AddressableCodes(stored["continuations"])
 
     def rare_counts(self, symbols: np.ndarray) -> np.ndarray:
         """The training counts of rare words whose contexts belong to this shard."""
         return self._rare_counts[self._numbering.ids(symbols) - self._numbering.n_common]
 
-    def log_probabilities(self, trigrams: Trigrams) -> np.ndarray:
-        """log10 P(word | earlier, last), from the longest stored n-gram and back-off weights."""
+    def continuations(self, trigrams: Trigrams) -> np.ndarray:
+        """For contexts that start with a split word, how many distinct words came before them."""
+        contexts = self._find_contexts(trigrams)
+        return np.where(contexts == ABSENT, 0, self._continuations.at(np.maximum(contexts, 0)))
+
+    def log_probabilities(
+        self, trigrams: Trigrams, is_split: np.ndarray | None = None
+    ) -> np.ndarray:
+        """log10 P(word | earlier, last), from the longest stored n-gram and back-off weights.
+
+        Where the last word `is_split`, this is less log10 P(word | last), which one of its shards
+        cannot tell for every word.
+        """
         size = self._numbering.size
         earlier, last, word = map(self._numbering.ids, trigrams)
         contexts, order = sort_with_order(last * size + earlier)
@@ -110,12 +175,20 @@ class Trie:
         starts, lengths = runs_of(contexts)
         context = np.repeat(self._contexts.find(root[starts], contexts[starts] % size)[0], lengths)
         trigram, _ = self._trigrams.find(context, relative[pair])
+        lower = lower[pair]
+        upper = self._trigrams.weights(trigram, self._contexts.weights(context) + lower)
         found = np.empty(len(order))
-        found[order] = self._trigrams.weights(
-            trigram, self._contexts.weights(context) + lower[pair]
-        )
+        found[order] = upper if is_split is None else upper - lower * is_split[order]
         return found
 
+    def _find_contexts(self, trigrams: Trigrams) -> np.ndarray:
+        size, ids = self._numbering.size, self._numbering.ids
+        contexts, places, _ = distinct(ids(trigrams.last) * size + ids(trigrams.earlier))
+        last, earlier = np.divmod(contexts, size)
+        starts, lengths = runs_of(last)
+        root = np.repeat(self._roots.find(np.zeros_like(starts), last[starts])[0], lengths)
+        return self._contexts.find(root, earlier)[0][places]
+
 
 class _Numbering:
     """Dense ids for symbols: the common words, some rare ones, and one id for any other."""

@@ -83,7 +83,12 @@ class Vocabulary:
         """Quantised log10 probabilities by rank; the last is the mean of rare and unknown words."""
         n_others = max(self.n_words - self.n_common, 0) + 1
         counts = np.append(self.counts, (self.n_tokens - self.counts.sum()) / n_others)
-        return np.rint(self.log_frequencies(counts) * 2**12) / 2**12
+        return quantised(self.log_frequencies(counts))
+
+
+def quantised(logs: np.ndarray) -> np.ndarray:
+    """Logarithms rounded to a binary grid, on which sums are exact in whatever order."""
+    return np.rint(logs * 2**12) / 2**12
 
 
 def _split_words(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

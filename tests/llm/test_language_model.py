@@ -57,6 +57,23 @@ def assert_baseline(row, model, text):
     assert row[-2] == pytest.approx(baseline, rel=1e-10)
 
 
+def assert_plain_scores(spark, folder, training, asked, **settings):
+    model = train_language_model(documents_of(spark, training), str(folder / "model"), **settings)
+    plain = PlainModel(training)
+    rows = sorted(model.score(documents_of(spark, asked)).collect())
+    for row, text in zip(rows, asked, strict=True):
+        assert_baseline(row, plain, text)
+        exact = sum(math.log10(plain.probability(*trigram)) for trigram in trigrams_of(text))
+        assert row.score == pytest.approx(exact, abs=QUANTUM * row.n_tokens), text
+
+
+def short_texts(seed, n_texts):
+    """Made-up texts with a few very common words, too short for errors to cancel out."""
+    chance = random.Random(seed)
+    words, weights = [f"w{n}" for n in range(1, 900)], [n**-1.3 for n in range(1, 900)]
+    return [" ".join(chance.choices(words, weights, k=n % 7)) for n in range(n_texts)]
+
+
 def test_scores_match_a_plain_model(spark, corpus_dir, texts):
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
     model = PlainModel(text for doc_id, text in texts.items() if doc_id not in held_out)
@@ -87,6 +104,13 @@ def test_many_shards_and_rare_words_keep_counts_exact_and_learn_word_order(spark
     assert all(row.score < row.unigram_score * 0.9 for row in rows[20:])
 
 
+@pytest.mark.parametrize("shard_tokens", [20, 1000, 10**6])
+def test_scores_do_not_depend_on_how_common_words_are_split(spark, tmp_path, shard_tokens):
+    training = short_texts(0, 2000)
+    asked = [*training[:200], *short_texts(1, 400), "w1 unseen w1", "unseen w1 w2", None]
+    assert_plain_scores(spark, tmp_path, training, asked, shard_tokens=shard_tokens)
+
+
 def test_every_context_has_a_whole_distribution():
     chance = np.random.default_rng(0)
     symbols = np.append(np.arange(20), 2**62 + np.arange(10))
