@@ -9,6 +9,10 @@ A word that would fill over a quarter of a shard has its contexts dealt to sever
 word before it. The continuation counts of such a split word are summed over all those shards. In
 scoring, they only tell what the trigram adds to the bigram. The bigram itself is the context of the
 text's next trigram, so the shard of that one adds its probability.
+
+Only the counts of common words are broadcast. Training joins those of the others to the shards that
+need them. In scoring, a rare word's own shard sees from its contexts whether the word backed off to
+its unigram, and then adds what its count makes of that.
 """
 
 from __future__ import annotations
@@ -75,8 +79,9 @@ def train_language_model(
 
     Tokens are words with A-Z lower-cased, and one end token per text, which is all that a null or
     empty text has. Repeated rows count each time, and columns other than `text` play no part.
-    `max_common_words` bounds the table that is broadcast. Rarer words keep their counts and n-grams
-    in the shards, and share one quantised unigram probability. A model of no rows scores all 0.
+    `max_common_words` bounds the table that is broadcast; rarer words keep their exact counts in
+    the shards. Neither it nor `shard_tokens` changes a score by more than quantising does. A model
+    of no rows scores all 0.
     """
     spark = documents.sparkSession
     folder = qualified(spark, folder)
@@ -95,6 +100,9 @@ def train_language_model(
     def send_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_Router(shared.value).bigram_parcels, _row_blocks(batches))
 
+    def send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_Router(shared.value).word_parcels, _row_blocks(batches))
+
     def build_tries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(shared.value)
         for shard, parcels in _grouped(batches, "shard"):
@@ -104,16 +112,26 @@ def train_language_model(
             }
             trigrams, counts = by_order[3]
             split = (split_words, *by_order[2]) if 2 in by_order else None
-            trie = Trie.encode(trigrams, counts, vocabulary.unigrams(), discounts, split)
+            rare = None
+            if 1 in by_order:
+                words, rare_counts = by_order[1]
+                rare = words.word, vocabulary.unigrams_of(rare_counts)
+            trie = Trie.encode(trigrams, counts, vocabulary.unigrams(), discounts, split, rare)
             path = new_file_path(f"{folder}/tries", ".trie")
             entry = [[shard], [path], [len(counts)], [write_arrays(path, trie)]]
             yield pa.record_batch(entry, ["shard", "path", "n_trigrams", "n_bytes"])
 
     parcels = counted = ids_and_texts(documents).mapInArrow(send_counts, _COUNTED)
     split_words = SplitWords(*np.zeros((3, 1)), np.array(discounts))
+    n_common = Vocabulary(summary).n_common
+    has_rare_words, splits_words = summary["n_words"] > n_common, _Router(summary).splits_words
+    if has_rare_words or splits_words:
+        counted.persist(StorageLevel.DISK_ONLY)
     try:
-        if _Router(summary).splits_words:
-            counted.persist(StorageLevel.DISK_ONLY)
+        if has_rare_words:
+            needed = _rare_words_by_shard(counted, n_common).join(word_counts, "word")
+            parcels = parcels.union(needed.mapInArrow(send_words, _COUNTED))
+        if splits_words:
             bigrams = _count_split_bigrams(counted, shared, 2 * shard_tokens)
             bigrams.write.parquet(f"{folder}/bigrams")
             bigrams = spark.read.schema(bigrams.schema).parquet(f"{folder}/bigrams")
@@ -204,6 +222,12 @@ class _Router:
         bigrams = Trigrams(np.full(len(rows), BOUNDARY), last[rows], word[rows])
         return self._counted_parcels(bigrams, counts[rows], np.append(shards, homes[goes_home]), 2)
 
+    def word_parcels(self, block: pa.RecordBatch) -> pa.RecordBatch:
+        """The counts of rare words, for the shards that asked for them."""
+        shards, word, counts = (block[name].to_numpy() for name in ("shard", "word", "count"))
+        start = np.full_like(word, BOUNDARY)
+        return self._counted_parcels(Trigrams(start, start, word), counts, shards, 1)
+
     def text_parcels(self, block: pa.RecordBatch, sender: int) -> pa.RecordBatch:
         """Parcels that list their texts. A run is twice a text's trigrams, odd without an id."""
         trigrams, lengths = self._trigrams(block)
@@ -292,6 +316,20 @@ def _merge_counts(parcels, n_common: int, limit: int) -> tuple[Trigrams, np.ndar
     return Trigrams(*symbols), counts
 
 
+def _rare_words_by_shard(counted: DataFrame, n_common: int) -> DataFrame:
+    """(shard, word): the rare words that each shard's trigrams end with."""
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, lambda batch: batch["n_trigrams"].to_numpy(), BLOCK_TRIGRAMS):
+            shards = np.repeat(block["shard"].to_numpy(), block["n_trigrams"].to_numpy())
+            words = from_varints(block["word"])
+            is_rare = words >= n_common
+            yield pa.record_batch([shards[is_rare], words[is_rare]], ["shard", "word"])
+
+    parcels = counted.select("shard", "n_trigrams", "word")
+    return parcels.mapInArrow(list_words, "shard bigint, word bigint").distinct()
+
+
 def _count_split_bigrams(counted: DataFrame, shared: Broadcast, limit: int) -> DataFrame:
     """(last, word, count, shards): the continuation counts of split words, and who has a part.
 
@@ -338,7 +376,7 @@ def _replies(
 
     Every token of a text is the last word of exactly one of its contexts, the end token standing
     for the start. So the baseline is summed over last words, whose counts this shard has. So are
-    the bigrams of split words, but for those that end a text and are no context.
+    the unigrams of rare words, and the bigrams of split words but for those that end a text.
     """
     trigrams = Trigrams(*(from_varints(parcels[name]) for name in Trigrams._fields))
     is_rare = trigrams.last >= vocabulary.n_common
@@ -351,10 +389,13 @@ def _replies(
         counts[is_rare] = trie.rare_counts(trigrams.last[is_rare])
         scores = trie.log_probabilities(trigrams, is_split)
         continuations = trie.continuations(following)
+        rare = np.flatnonzero(is_rare & ~follows_split)
+        backed_off = rare[~trie.has_contexts(trigrams.take(rare))]
+        scores[backed_off] += vocabulary.unigrams_of(counts[backed_off]) - unigrams[-1]
     else:
         scores = np.where(is_split, 0, unigrams.take(trigrams.word, mode="clip"))
         continuations = np.zeros_like(following.last)
-    shares = 10 ** unigrams.take(following.last, mode="clip")
+    shares = 10 ** vocabulary.unigrams_of(counts[follows_split])
     shares = split.probabilities(following.earlier, continuations, shares)
     scores[follows_split] += quantised(np.log10(shares))
     ends = np.flatnonzero(is_split & (trigrams.word == BOUNDARY))

@@ -75,7 +75,7 @@ def count_trigrams(
 
 
 class Trie:
-    """A stored shard. `unigrams` are log10 probabilities: of each common word, then of others."""
+    """A stored shard. `unigrams` are log10 probabilities: of common words, then of unseen ones."""
 
     @staticmethod
     def encode(
@@ -84,11 +84,13 @@ class Trie:
         unigrams: np.ndarray,
         discounts,
         split: tuple[SplitWords, Trigrams, np.ndarray] | None = None,
+        rare: tuple[np.ndarray, np.ndarray] | None = None,
     ) -> dict:
         """Smooth the output of `count_trigrams` by interpolated Kneser-Ney, and pack it.
 
         `split` has the split words, the sorted bigrams of theirs that these trigrams start or end
-        with, and the continuation counts of those in the whole corpus.
+        with, and the continuation counts of those in the whole corpus. `rare` has the rare words
+        that these trigrams end with, and their log10 probabilities.
         """
         n_common = len(unigrams) - 1
         numbering = _Numbering.of(trigrams, n_common)
@@ -102,7 +104,11 @@ class Trie:
         bigram_root, bigram_word = np.divmod(pairs, numbering.size)
         earlier = numbering.ids(trigrams.earlier[context_starts])
 
-        shares = (10**unigrams)[np.minimum(bigram_word, n_common)]
+        by_id = np.pad(unigrams, (0, len(numbering.rare_words)), "edge")
+        if rare:
+            symbols, logs = rare
+            by_id[numbering.ids(symbols)] = logs
+        shares = 10 ** by_id[bigram_word]
         lower, root_weights = _interpolate(n_contexts, bigram_root, shares, discounts)
         continuations = np.zeros_like(earlier)
         if split:
@@ -146,6 +152,10 @@ class Trie:
         """The training counts of rare words whose contexts belong to this shard."""
         return self._rare_counts[self._numbering.ids(symbols) - self._numbering.n_common]
 
+    def has_contexts(self, trigrams: Trigrams) -> np.ndarray:
+        """Whether the last word ever followed the earlier one in training."""
+        return self._find_contexts(trigrams) != ABSENT
+
     def continuations(self, trigrams: Trigrams) -> np.ndarray:
         """For contexts that start with a split word, how many distinct words came before them."""
         contexts = self._find_contexts(trigrams)
@@ -157,7 +167,8 @@ class Trie:
         """log10 P(word | earlier, last), from the longest stored n-gram and back-off weights.
 
         Where the last word `is_split`, this is less log10 P(word | last), which one of its shards
-        cannot tell for every word.
+        cannot tell for every word. A rare word that never followed the last word is scored as an
+        unseen one, since only its own shard has its count.
         """
         size = self._numbering.size
         earlier, last, word = map(self._numbering.ids, trigrams)

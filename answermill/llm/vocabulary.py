@@ -80,9 +80,11 @@ class Vocabulary:
         return np.log10((counts + PRIOR_COUNT) / (self.n_tokens + PRIOR_COUNT * (self.n_words + 1)))
 
     def unigrams(self) -> np.ndarray:
-        """Quantised log10 probabilities by rank; the last is the mean of rare and unknown words."""
-        n_others = max(self.n_words - self.n_common, 0) + 1
-        counts = np.append(self.counts, (self.n_tokens - self.counts.sum()) / n_others)
+        """Quantised log10 probabilities by rank; the last is that of a word never seen."""
+        return self.unigrams_of(np.append(self.counts, 0))
+
+    def unigrams_of(self, counts: np.ndarray) -> np.ndarray:
+        """The quantised log10 probabilities of words with these counts."""
         return quantised(self.log_frequencies(counts))
 
 

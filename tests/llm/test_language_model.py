@@ -111,6 +111,17 @@ def test_scores_do_not_depend_on_how_common_words_are_split(spark, tmp_path, sha
     assert_plain_scores(spark, tmp_path, training, asked, shard_tokens=shard_tokens)
 
 
+@pytest.mark.parametrize(("max_common_words", "shard_tokens"), [(0, 10**6), (5, 200)])
+def test_rare_and_unseen_words_are_scored_by_their_own_counts(
+    spark, tmp_path, max_common_words, shard_tokens
+):
+    texts = short_texts(0, 2100)
+    training = [" ".join(texts[at : at + 7]) for at in range(0, len(texts), 7)]
+    asked = [*training[:20], *short_texts(1, 400), "unseen", "unseen w9", "w9 unseen", "w1 unseen"]
+    settings = {"max_common_words": max_common_words, "shard_tokens": shard_tokens}
+    assert_plain_scores(spark, tmp_path, training, asked, **settings)
+
+
 def test_every_context_has_a_whole_distribution():
     chance = np.random.default_rng(0)
     symbols = np.append(np.arange(20), 2**62 + np.arange(10))
