@@ -16,6 +16,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(offsets, out=offsets)
 
 
+def ranges_of(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges from each start, of each length, end to end."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
 def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and the lengths of the runs of equal neighbours."""
     is_start = np.ones(len(values), bool)

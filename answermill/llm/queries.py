@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answermill.llm import token_files, warc
+from answermill.llm.collocations import best_phrases, count_phrases, score_phrases
 from answermill.llm.corpus import ids_and_texts
 from answermill.llm.language_model import train_language_model
+from answermill.llm.license_scan import find_licenses
 from answermill.llm.markov import labelled_samples, train_model
 from answermill.llm.mixing import plan_mix, repeating_weights
 from answermill.llm.neighbours import build_index
@@ -32,6 +34,10 @@ SEQUENCE_TOKENS = 4096
 N_SHARDS = 24
 N_NEIGHBOURS = 20
 SOURCE_WEIGHTS = (1, 2, 3)
+N_COLLOCATIONS = 2000
+
+# The notices whose places are reported, whatever else a licence scan looks for.
+BASE_NOTICES = ("cc by", "general public license", "all rights reserved")
 
 IS_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 1"
 IS_SEARCH_QUERY = "vec_id % 20 = 0"
@@ -148,3 +154,25 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix that weighs the sources 1, 2, 3 in turn takes of each document."""
     documents = read_corpus_table(spark, data_dir)
     return plan_mix(documents, repeating_weights(SOURCE_WEIGHTS)).drop("row_key")
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's frequent phrases whose words belong together the most."""
+    counts = count_phrases(read_corpus_table(spark, data_dir), min_count=100, max_words=5)
+    return best_phrases(score_phrases(counts), N_COLLOCATIONS)
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences and their restriction, with the places of `BASE_NOTICES`."""
+    base = F.filter("notices", lambda notice: notice["phrase"].isin(*BASE_NOTICES))
+    found = find_licenses(read_corpus_table(spark, data_dir)).withColumn("base", base)
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.word) AS first_word",
+        "array_max(base.word) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
