@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from answermill.models import diabetes, imputation, ratio
+from answermill.models import diabetes, imputation, intake, ratio
+from answermill.models.linear_model import fit_formula
+from answermill.operators.cohort import join_counted
 from answermill.plans.inputs import read_cohort
 from answermill.sources.tables import QUESTIONNAIRE_ITEMS, read_table
 from answermill.sources.warehouse import ANALYSIS, Warehouse
@@ -12,6 +14,14 @@ from answermill.sources.warehouse import ANALYSIS, Warehouse
 LASSO_PENALTY = 0.002
 N_IMPUTATIONS = 10
 
+NUTRIENTS = ("drxkcal", "drxprot", "drxsugr", "drxsodi")
+
+# Strata lie within cycles, so some of these terms are aliased.
+ADJUSTED_RATIO = """
+    try_divide(urxums, urxucr * 10) ~ ridagemn + factor(riagendr) + factor(ridreth1)
+    + factor(diq010) + survey_years + factor(sdstrat)
+    + factor(riagendr):factor(ridreth1) + ridagemn:factor(diq010)"""
+
 
 def albumin_ratio_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficient table of the ratio regressed on gender, age, ethnicity and diabetes."""
@@ -70,3 +80,24 @@ def impute_and_pool_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regression pooled over several imputations of missing ages and laboratory values."""
     rows = imputation.incomplete_cohort(read_cohort(spark, data_dir))
     return imputation.pooled_regression(imputation.impute(rows, N_IMPUTATIONS))
+
+
+def fit_model_formula(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort's ratio on five factors and two interactions, with aliased terms reported."""
+    cohort = read_cohort(spark, data_dir)
+    tables = cohort.samples(), cohort.people(["survey_years", "sdstrat"]), cohort.clear_answers()
+    model = fit_formula(join_counted(tables), ADJUSTED_RATIO, copies="n_rows")
+    return model.coefficients().selectExpr(
+        "term", "aliased", "estimate", "std_error", f"{model.df_residual}L AS df_residual"
+    )
+
+
+def fit_respondent_food_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How salty each food is and how salty each respondent eats, from one regression on both."""
+    records = read_table(spark, data_dir, "food_records")
+    return intake.respondent_and_food_effects(records, "drxsodi")
+
+
+def usual_intake_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each respondent's usual daily intake, with day-to-day variation taken out."""
+    return intake.usual_intakes(read_table(spark, data_dir, "food_records"), NUTRIENTS)

@@ -8,12 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from answermill.models import diabetes, gamma, glm, normal_model, ratio
+from answermill.models import diabetes, gamma, normal_model, ratio
 from answermill.models.diabetes import fit_logistic, select_answers
 from answermill.models.distributions import two_sided_p_value
-from answermill.models.glm import fit_glm
 from answermill.models.imputation import impute, pooled_regression
 from answermill.models.least_squares import ConvergenceError, Design, Response, fit, predict
+from answermill.models.linear_model import fit_formula
 from answermill.models.term_suggestions import suggest_terms
 from answermill.operators.cohort import study_columns
 from answermill.operators.terms import mapped_terms
@@ -97,9 +97,10 @@ def test_a_gamma_model_takes_any_number_of_levels_and_of_repeats(spark):
 def test_a_formula_gives_the_same_fit_as_the_moments(spark, awkward_dir):
     cohort = read_cohort(spark, awkward_dir)
     formula = "albumin_creatinine_ratio ~ gender + age_months + race_ethnicity + diabetes_status"
-    model = fit_glm(study_columns(cohort.rows()), formula)
+    model = fit_formula(study_columns(cohort.rows()), formula)
+    terms = model.coefficients().withColumn("term", F.translate("term", "=", "_"))
     for found, expected in (
-        (model.coefficients(), ratio.coefficient_table(cohort)),
+        (terms.drop("aliased"), ratio.coefficient_table(cohort)),
         (model.fit_statistics(), ratio.fit_summary(cohort)),
     ):
         assert_rows(found, rows_of(expected.select(*found.columns)), 1e-7)
@@ -158,7 +159,6 @@ def test_a_solver_that_runs_out_of_steps_says_so(spark, made_up_people, monkeypa
         (diabetes, "MAX_NEWTON_STEPS"),
         (diabetes, "MAX_LASSO_STEPS"),
         (gamma, "MAX_STEPS"),
-        (glm, "MAX_STEPS"),
         (normal_model, "MAX_STEPS"),
     ]:
         monkeypatch.setattr(module, limit, 1)
@@ -168,7 +168,6 @@ def test_a_solver_that_runs_out_of_steps_says_so(spark, made_up_people, monkeypa
     for solve in (
         lambda: fit_logistic(outcomes, {"q": "q"}),
         lambda: select_answers(answers, ["q"], 0.002),
-        lambda: fit_glm(people, "urxums ~ ridagemn", "gamma", "log"),
         lambda: gamma.fit_gamma(ratio.RATIO_DESIGN, people, Response.single("urxums")),
         lambda: impute(people, 2),
     ):
