@@ -8,18 +8,25 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from answermill.conventions import RESPONDENT_KEY
 from answermill.jobs import translation
 from answermill.jobs.audit import audit, has_passed
-from answermill.jobs.build import build, refresh
-from answermill.jobs.comparison import compare_layers
+from answermill.jobs.build import backfill, build, refresh
+from answermill.jobs.comparison import compare_layers, list_changes
 from answermill.jobs.ingest import ingest
 from answermill.jobs.metadata import CODEBOOK, USUAL_ORDERS, Documentation, load_metadata_files
 from answermill.jobs.ontology import load_ontology
+from answermill.jobs.release import load_release
+from answermill.jobs.sql_functions import install_functions
+from answermill.models.effects import fit_effects
+from answermill.models.linear_model import fit_formula
 from answermill.session import start_session
+from answermill.sources.buckets import bucket_table
 from answermill.sources.delivery import read_delivery
 from answermill.sources.export import write_tsv
 from answermill.sources.tables import read_tables
 from answermill.sources.warehouse import LAYERS, METADATA, RAW, Warehouse
+from answermill.sources.xport import DEFAULT_ENCODING, read_xport
 
 SHOWN_ROWS = 100
 
@@ -57,6 +64,12 @@ def _refresh(spark: SparkSession, options: Options) -> None:
     _show(refresh(warehouse, *delivery, warehouse.read(METADATA, CODEBOOK)).orderBy("table_name"))
 
 
+def _backfill(spark: SparkSession, options: Options) -> None:
+    warehouse = Warehouse(spark, options.warehouse)
+    delivery = _inputs(spark, options, "source_files", "exclusions")
+    _show(backfill(warehouse, *delivery, warehouse.read(METADATA, CODEBOOK)).orderBy("table_name"))
+
+
 def _ingest(spark: SparkSession, options: Options) -> None:
     delivery = _inputs(spark, options, "source_files", "exclusions")
     warehouse = Warehouse(spark, options.warehouse)
@@ -71,6 +84,11 @@ def _metadata(spark: SparkSession, options: Options) -> None:
     load_ontology(warehouse, text_files)
 
 
+def _load_release(spark: SparkSession, options: Options) -> None:
+    profile = load_release(Warehouse(spark, options.warehouse), options.location)
+    _show(profile.orderBy("folder", "file_name", "column_name"))
+
+
 def _release(spark: SparkSession, options: Options) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     rewritten = translation.update_to_release(warehouse, *_inputs(spark, options, "text_files"))
@@ -99,11 +117,27 @@ def _preview(spark: SparkSession, options: Options) -> None:
 
 def _compare(spark: SparkSession, options: Options) -> None:
     old, new = (Warehouse(spark, root) for root in (options.earlier, options.warehouse))
-    _deliver(compare_layers(old, new, options.layer), options)
+    if options.table:
+        _deliver(list_changes(old, new, options.table, options.layer), options)
+    else:
+        _deliver(compare_layers(old, new, options.layer), options)
 
 
 def _register(spark: SparkSession, options: Options) -> None:
-    Warehouse(spark, options.warehouse).register(options.prefix)
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.caseless is not None:
+        warehouse.publish(options.caseless)
+    warehouse.register(options.prefix)
+
+
+def _bucket(spark: SparkSession, options: Options) -> None:
+    warehouse = Warehouse(spark, options.warehouse)
+    for table in options.tables:
+        bucket_table(warehouse, options.layer, table, options.key, options.buckets)
+
+
+def _read(spark: SparkSession, options: Options) -> None:
+    _deliver(read_xport(spark, options.paths, encoding=options.encoding), options)
 
 
 def _audit(spark: SparkSession, options: Options) -> int:
@@ -118,8 +152,22 @@ def _export(spark: SparkSession, options: Options) -> None:
 
 
 def _sql(spark: SparkSession, options: Options) -> None:
-    Warehouse.open(spark, options.warehouse)
-    _deliver(spark.sql(options.statement), options)
+    _deliver(_answer(spark, options), options)
+
+
+def _fit(spark: SparkSession, options: Options) -> None:
+    if options.effects:
+        fit = fit_effects(_answer(spark, options), options.formula)
+        _deliver(fit.slopes.unionByName(fit.effects, allowMissingColumns=True), options)
+    else:
+        _deliver(fit_formula(_answer(spark, options), options.formula).coefficients(), options)
+
+
+def _answer(spark: SparkSession, options: Options) -> DataFrame:
+    warehouse = Warehouse.open(spark, options.warehouse)
+    if warehouse.has(METADATA, CODEBOOK):
+        install_functions(warehouse)
+    return spark.sql(options.statement)
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -174,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
         "--register", nargs="?", const="", metavar="PREFIX", help="enter the tables in the catalog"
     )
     command("refresh", _refresh, "rewrite what a new delivery changes", stored, delivered)
+    command("backfill", _backfill, "add the excluded files to all layers", stored, delivered)
 
     loading = command("ingest", _ingest, "load transport files into Raw", stored, delivered, ids)
     mode = loading.add_mutually_exclusive_group()
@@ -181,6 +230,8 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--resume", action="store_true", help="keep the tables that are complete")
 
     command("metadata", _metadata, "load a release's text files", stored, delivered, by_position)
+    releasing = command("load-release", _load_release, "load and profile text files", stored)
+    releasing.add_argument("location", help="the folder of a release, plain or compressed")
     command("release", _release, "merge a codebook release and retranslate", stored, delivered)
 
     translating = command("translate", _translate, "turn codes into labels", stored)
@@ -198,9 +249,23 @@ def _parser() -> argparse.ArgumentParser:
     comparing = command("compare", _compare, "count what changed since a copy", stored, printed)
     comparing.add_argument("earlier", help="the root folder of the earlier warehouse")
     comparing.add_argument("--layer", choices=LAYERS, default=RAW)
+    comparing.add_argument("--table", help="list the records that this table lost or gained")
 
     registering = command("register", _register, "enter the tables in the catalog", stored)
     registering.add_argument("--prefix", default="", help="what the layers' databases begin with")
+    registering.add_argument(
+        "--caseless", nargs="*", choices=LAYERS, help="the layers whose text compares without case"
+    )
+
+    bucketing = command("bucket", _bucket, "store tables for joins without a shuffle", stored)
+    bucketing.add_argument("layer", choices=LAYERS)
+    bucketing.add_argument("tables", nargs="+")
+    bucketing.add_argument("--key", default=RESPONDENT_KEY)
+    bucketing.add_argument("--buckets", type=int, required=True)
+
+    reading = command("read", _read, "read transport files where they lie", printed)
+    reading.add_argument("paths", nargs="+", help="files or folders")
+    reading.add_argument("--encoding", default=DEFAULT_ENCODING)
 
     exporting = command("export", _export, "write a table as tab-separated text", stored)
     exporting.add_argument("layer", choices=LAYERS)
@@ -211,6 +276,11 @@ def _parser() -> argparse.ArgumentParser:
     asking = command("sql", _sql, "query the tables, named <layer>_<table>", stored, printed)
     asking.add_argument("statement")
 
+    fitting = command("fit", _fit, "fit a formula to the rows of a query", stored, printed)
+    fitting.add_argument("formula", help="such as 'y ~ x + factor(a) * factor(b)'")
+    fitting.add_argument("statement")
+    fitting.add_argument("--effects", action="store_true", help="for factors with very many levels")
+
     querying = command("query", _query, "run a ready-made query", printed)
     querying.add_argument("name", help="module and function, such as quality.null_profile")
     querying.add_argument("--inputs", required=True, help="a folder of input tables in Parquet")

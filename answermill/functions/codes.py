@@ -59,9 +59,18 @@ def as_code_text(rows: DataFrame, column: str) -> DataFrame:
     Unlike `code_text`, these two steps need no lambda, so they stay in whole-stage generated code.
     """
     name = identifier(column)
-    printed = _CODE_TEXT.format(x=name, others=_SCIENTIFIC.format(x=name))
-    plain = f"if(contains({name}, 'e'), {_plain_sql(name)}, {name})"
-    return rows.withColumn(column, F.expr(printed)).withColumn(column, F.expr(plain))
+    printed = rows.withColumn(column, F.expr(printed_sql(name)))
+    return printed.withColumn(column, F.expr(without_exponent_sql(name)))
+
+
+def printed_sql(number: str) -> str:
+    """SQL for a double's code text, except that a very large or small one has an exponent."""
+    return _CODE_TEXT.format(x=number, others=_SCIENTIFIC.format(x=number))
+
+
+def without_exponent_sql(printed: str) -> str:
+    """SQL that turns the result of `printed_sql` into code text."""
+    return f"if(contains({printed}, 'e'), {_plain_sql(printed)}, {printed})"
 
 
 def code_number_sql(code: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +50,11 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def string_sql(text: str) -> str:
+    """A text as a SQL literal, safe also from the substitution of `${...}`."""
+    return "'" + re.sub(r"[\\'$\x00-\x1f]", lambda sign: f"\\u{ord(sign[0]):04x}", text) + "'"
+
+
 def unused_prefix(*tables: DataFrame) -> str:
     """A prefix for helper columns with which no column of the tables begins."""
     depths = (len(name) - len(name.lstrip("_")) for table in tables for name in table.columns)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answermill.conventions import ROW_ID
-from answermill.jobs.audit import audit
+from answermill.jobs.audit import ONTOLOGY_FINDINGS, audit
 from answermill.jobs.ingest import ingest
 from answermill.jobs.metadata import (
     CODEBOOK,
     ColumnOrders,
     Documentation,
     load_documentation,
+    read_documentation,
     store_documentation,
     store_metadata,
 )
@@ -29,21 +30,23 @@ def build(
     warehouse: Warehouse,
     source_files: DataFrame,
     exclusions: DataFrame,
-    text_files: DataFrame,
+    text_files: DataFrame | None,
     documentation: Documentation | None = None,
     *,
     row_ids: bool = False,
     column_orders: ColumnOrders | None = None,
     require_ontology: bool = False,
+    catalog_per_file: bool = False,
     database_prefix: str | None = None,
 ) -> DataFrame:
     """Ingest, load ontologies and metadata, translate, audit and publish. Returns the findings.
 
     The documentation comes from the release's text files, read by their headers or by
-    `column_orders`, unless it is given as tables. Tables of an earlier build that this delivery
-    does not yield are retired. A fatal finding marks the build failed but hides no table, so that
-    it can be looked into. With a `database_prefix`, even an empty one, the tables also enter the
-    catalog.
+    `column_orders`, unless it is given as tables; text files are then needed only for ontologies.
+    Tables of an earlier build that this delivery does not yield are retired. A fatal finding marks
+    the build failed but hides no table, so that it can be looked into. With `catalog_per_file`, the
+    variable catalogue has a row per column of each file. With a `database_prefix`, even an empty
+    one, the tables also enter the catalog.
     """
 
     def document() -> Documentation:
@@ -55,11 +58,11 @@ def build(
         warehouse.spark,
         document,
         lambda: ingest(warehouse, source_files, exclusions, refresh=True, row_ids=row_ids),
-        lambda: load_ontology(warehouse, text_files),
+        lambda: text_files is not None and load_ontology(warehouse, text_files),
     )
     run_concurrently(
         warehouse.spark,
-        lambda: store_metadata(warehouse, stored),
+        lambda: store_metadata(warehouse, stored, catalog_per_file),
         lambda: translate_tables(warehouse, warehouse.read(METADATA, CODEBOOK)),
     )
     findings = audit(warehouse, require_ontology=require_ontology)
@@ -76,15 +79,15 @@ def refresh(
 
     Stores and returns, per table, the `action` (added, replaced, kept or retired) and its
     `rows_before`, `raw_rows` and `translated_rows`. It fails if the two layers then disagree. A
-    warehouse that has row ids keeps them. For a new codebook, see `translation.update_to_release`.
+    warehouse that has row ids keeps them, and one with documentation gets new catalogues and a new
+    audit. For a new codebook, see `translation.update_to_release`.
     """
     before = warehouse.tables(RAW)
-    row_ids = any(ROW_ID in version.schema.names for version in before.values())
-    ingest(warehouse, source_files, exclusions, refresh=True, row_ids=row_ids)
+    ingest(warehouse, source_files, exclusions, refresh=True, row_ids=_has_ids(warehouse))
     after = warehouse.tables(RAW)
     for name in warehouse.tables(TRANSLATED).keys() - after.keys():
         warehouse.retire(TRANSLATED, name)
-    translate_missing(warehouse, codebook)
+    _catch_up(warehouse, codebook)
 
     actions = dict.fromkeys(before, "retired") | dict.fromkeys(after, "added")
     for name in before.keys() & after.keys():
@@ -100,3 +103,31 @@ def refresh(
     if uneven := report.where(~F.col("raw_rows").eqNullSafe(F.col("translated_rows"))).first():
         raise RuntimeError(f"Raw and Translated disagree after the refresh: {uneven}")
     return report
+
+
+def backfill(
+    warehouse: Warehouse, source_files: DataFrame, exclusions: DataFrame, codebook: DataFrame
+) -> DataFrame:
+    """Add the excluded files, and bring Translated, the catalogues and the audit up to date.
+
+    Returns the report of `ingest`. Files that were added before change nothing.
+    """
+    report = ingest(warehouse, source_files, exclusions, backfill=True, row_ids=_has_ids(warehouse))
+    _catch_up(warehouse, codebook)
+    return report
+
+
+def _has_ids(warehouse: Warehouse) -> bool:
+    return any(ROW_ID in version.schema.names for version in warehouse.tables(RAW).values())
+
+
+def _catch_up(warehouse: Warehouse, codebook: DataFrame) -> None:
+    """Renew all that is derived from Raw. Published names follow by themselves."""
+    documentation = read_documentation(warehouse)
+    run_concurrently(
+        warehouse.spark,
+        lambda: translate_missing(warehouse, codebook),
+        lambda: documentation and store_metadata(warehouse, documentation),
+    )
+    if documentation:
+        audit(warehouse, require_ontology=warehouse.has(METADATA, ONTOLOGY_FINDINGS))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField
 from answermill.conventions import ROW_ID
 from answermill.functions.codes import cell_text_sql
 from answermill.functions.text import identifier
-from answermill.operators.reshape import union_all
+from answermill.operators.difference import changed_fingerprints, changed_rows
 from answermill.runtime import map_concurrently, small_frame
 from answermill.sources.warehouse import RAW, Warehouse
 
@@ -33,27 +33,30 @@ def compare_layers(old: Warehouse, new: Warehouse, layer: str = RAW) -> DataFram
     return small_frame(new.spark, compared.values(), COMPARISON_SCHEMA)
 
 
+def list_changes(old: Warehouse, new: Warehouse, name: str, layer: str = RAW) -> DataFrame:
+    """The records that a table lost or gained, with their `old_count` and `new_count`.
+
+    Both copies must have the same columns. Row ids do not count, and neither copy is changed.
+    """
+    return changed_rows(*(warehouse.read(layer, name).drop(ROW_ID) for warehouse in (old, new)))
+
+
 def _compare_tables(old: DataFrame | None, new: DataFrame | None) -> tuple[int, ...]:
-    """One aggregation over both tables, in which repeated rows are counted before they shuffle."""
     had, has = _variables(old), _variables(new)
     retyped = {name for name in had.keys() & has.keys() if had[name].dataType != has[name].dataType}
     slots = {name: f"cell_{index}" for index, name in enumerate(had | has)}
 
-    def aligned(table: DataFrame, fields: dict[str, StructField], is_new: bool) -> DataFrame:
+    def aligned(table: DataFrame, fields: dict[str, StructField]) -> DataFrame:
         cells = {name: F.col(identifier(field.name)) for name, field in fields.items()}
         cells |= {name: F.expr(cell_text_sql(fields[name])) for name in retyped}
-        columns = (cells.get(name, F.lit(None)).alias(slot) for name, slot in slots.items())
-        return table.select(*columns, F.lit(is_new).alias("is_new"))
-
-    sides = [side for side in ((old, had, False), (new, has, True)) if side[0] is not None]
-    totals = ("n_old", "n_new", "greatest(n_new - n_old, 0)", "greatest(n_old - n_new, 0)")
-    n_old, n_new, n_added, n_removed = (
-        union_all(aligned(*side) for side in sides)
-        .groupBy(*slots.values())
-        .agg(F.expr("count_if(NOT is_new) AS n_old"), F.expr("count_if(is_new) AS n_new"))
-        .selectExpr(*(f"zeroifnull(sum({total}))" for total in totals))
-        .first()
-    )
+        return table.select(*(cells.get(n, F.lit(None)).alias(slot) for n, slot in slots.items()))
+
+    n_old, n_new = (0 if table is None else table.count() for table in (old, new))
+    n_added, n_removed = n_new, n_old
+    if n_old and n_new:
+        changes = changed_fingerprints(aligned(old, had), aligned(new, has))
+        sums = (f"zeroifnull(sum(greatest({sign}surplus, 0)))" for sign in "+-")
+        n_added, n_removed = changes.selectExpr(*sums).first()
     return n_old, n_new, len(has.keys() - had), len(had.keys() - has), n_added, n_removed
 
 

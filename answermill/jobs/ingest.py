@@ -6,6 +6,7 @@ published only if its keys turn out to be whole.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import astuple, dataclass
 
@@ -17,10 +18,17 @@ from answermill.functions.text import array_sql, identifier
 from answermill.jobs.staging import StagedFiles
 from answermill.operators.manifest import build_exclusion_list, mark_excluded, named_files
 from answermill.operators.reshape import with_row_id
-from answermill.operators.stacking import StackingRules, TableLayout, variable_inventory
+from answermill.operators.skew import Lookup
+from answermill.operators.stacking import (
+    StackingRules,
+    TableLayout,
+    read_layouts,
+    variable_inventory,
+)
 from answermill.runtime import collect_bounded, map_concurrently, run_concurrently, small_frame
+from answermill.sources.filesystem import qualified
 from answermill.sources.scratch import ScratchFolder, measured
-from answermill.sources.transport import READABLE
+from answermill.sources.transport import READABLE, inspect_files
 from answermill.sources.versions import Version
 from answermill.sources.warehouse import METADATA, RAW, Warehouse
 
@@ -57,9 +65,10 @@ def ingest(
 ) -> DataFrame:
     """Store one Raw table per canonical name, along with the ledgers, and report on each name.
 
-    A file is a row with its content in `file_bytes` or its place in storage in `file_path`. By
-    default the files that the exclusion list leaves are loaded: each of their tables is replaced,
-    or retired if it cannot be loaded, and other tables stay. The other modes are:
+    A file is a row with its content in `file_bytes` or its place in storage in `file_path`, and
+    with a `file_id` that it keeps in later deliveries. By default the files that the exclusion list
+    leaves are loaded: each of their tables is replaced, or retired if it cannot be loaded, and
+    other tables stay. The other modes are:
 
     - `resume` keeps the tables that are already complete.
     - `refresh` takes the files as the whole delivery. It keeps the tables whose files are the same
@@ -80,11 +89,18 @@ def ingest(
         files = _backfill_files(warehouse, files, stored)
     else:
         files = files.where("NOT is_excluded")
+
+    def unchanged(layouts: Mapping[str, TableLayout]) -> list[str]:
+        return [name for name, v in stored.items() if _is_current(v, layouts.get(name), row_ids)]
+
     kept = list(stored) if resume else []
+    if refresh and stored and "file_bytes" in files.columns:
+        # Staging would copy these bytes, so it pays to learn first which tables stay as they are.
+        kept = unchanged(read_layouts(inspect_files(files), rules))
     with ScratchFolder(spark, "ingest") as scratch:
         staged = StagedFiles(files, scratch, rules, skip_records_of=kept)
         if refresh:
-            kept = [n for n, v in stored.items() if _is_current(v, staged.layouts.get(n), row_ids)]
+            kept = unchanged(staged.layouts)
         pending = [name for name in staged.layouts if name not in kept]
         extended = stored if backfill else {}
         scope = ["table_name", "file_id"] if backfill else ["table_name"]
@@ -103,7 +119,7 @@ def ingest(
             lambda: update_ledger(VARIABLE_INVENTORY, variable_inventory(staged.inspected, rules)),
             lambda: update_ledger(DOWNLOAD_ERRORS, failures(staged.inspected), "data_type"),
         )
-        outcomes |= {name: TableOutcome(KEPT) for name in kept}
+        outcomes = dict.fromkeys([*kept, *extended], TableOutcome(KEPT)) | outcomes
         if stored and not backfill:
             concerned = stored.keys() if refresh else stored.keys() & _table_names(staged.inspected)
             sound = {name for name, outcome in outcomes.items() if outcome.status in (LOADED, KEPT)}
@@ -160,14 +176,13 @@ def _store_table(
 ) -> TableOutcome:
     layout, notes = staged.layouts[name], earlier.notes if earlier else {}
     if earlier:
-        if layout.fingerprint in notes["fingerprints"]:
-            return TableOutcome(KEPT)
         layout, row_ids = layout.after(earlier.schema), ROW_ID in earlier.schema.names
     if layout.clashes:
         return TableOutcome("refused")
     if not layout.has_records:
         return TableOutcome("empty")
-    decoded = layout.decode(staged.blocks(name))
+    blocks = staged.blocks(name)
+    decoded = layout.decode(blocks)
     decoded, observation = measured(
         with_row_id(decoded, notes.get("next_row_id", 0)) if row_ids else decoded,
         n_rows=F.expr("count(*)"),
@@ -180,15 +195,26 @@ def _store_table(
     if found["n_bad_keys"]:
         draft.abandon()
         return TableOutcome("refused")
+    file_lists = notes.get("file_lists", [])
+    if "is_stored" in blocks.columns:
+        file_lists = [*file_lists, _list_files(warehouse, blocks)]
     warehouse.commit(
         RAW,
         draft.following(earlier) if earlier else draft,
         fingerprints=[*notes.get("fingerprints", []), layout.fingerprint],
+        file_lists=file_lists,
         next_row_id=found["next_row_id"] or notes.get("next_row_id", 0),
     )
     return TableOutcome(LOADED, found["n_rows"], len(layout.columns), sum(found["n_values"]))
 
 
+def _list_files(warehouse: Warehouse, blocks: DataFrame) -> str:
+    """Store which files a backfill adds. The list counts once a committed version names it."""
+    path = f"{warehouse.root}/backfills/{uuid.uuid4().hex}"
+    blocks.where("first_record = 0").select("file_id").write.parquet(path)
+    return qualified(warehouse.spark, path)
+
+
 def _is_current(version: Version, layout: TableLayout | None, row_ids: bool) -> bool:
     """Whether loading a table's files would give the version that is stored."""
     is_same = layout is not None and version.notes.get("fingerprints") == [layout.fingerprint]
@@ -198,7 +224,10 @@ def _is_current(version: Version, layout: TableLayout | None, row_ids: bool) ->
 def _backfill_files(
     warehouse: Warehouse, marked: DataFrame, stored: Mapping[str, Version]
 ) -> DataFrame:
-    """The excluded files that are not logged yet, and their tables' others where none is stored."""
+    """The excluded files that are not logged yet, and their tables' others where none is stored.
+
+    A run may have stopped between a table and the log. The files that it added are `is_stored`.
+    """
     listed = ["file_id", "table_name"]
     waiting = marked.where("is_excluded")
     if warehouse.has(METADATA, FILE_LOG):
@@ -207,7 +236,12 @@ def _backfill_files(
     if foreign := [n for n in names & stored.keys() if "fingerprints" not in stored[n].notes]:
         raise ValueError(f"load these tables again before adding files to them: {sorted(foreign)}")
     starts_afresh = F.col("table_name").isin(list(names - stored.keys()))
-    return marked.where(starts_afresh).unionByName(waiting.where(~starts_afresh))
+    files = marked.where(starts_afresh).unionByName(waiting.where(~starts_afresh))
+    lists = [path for n in names & stored.keys() for path in stored[n].notes.get("file_lists", [])]
+    if not lists:
+        return files.withColumn("is_stored", F.lit(False))
+    added = warehouse.spark.read.parquet(*lists).withColumn("is_stored", F.lit(True))
+    return Lookup(added, ["file_id"]).join_to(files)
 
 
 def _table_names(files: DataFrame) -> set[str]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +12,9 @@ from answermill.jobs.ingest import VARIABLE_INVENTORY
 from answermill.operators.audit import header_order_mismatches
 from answermill.operators.catalog import describe_tables, describe_variables
 from answermill.operators.codebook import VARIABLE, merge_release
-from answermill.runtime import run_concurrently
+from answermill.runtime import map_concurrently, run_concurrently
 from answermill.sources.delimited import ParsedFiles
-from answermill.sources.release import CODEBOOK_FILE, METADATA_FILES, TABLE_FILE, VARIABLE_FILE
+from answermill.sources.release import CODEBOOK_FILE, METADATA_FILES
 from answermill.sources.scratch import ScratchFolder
 from answermill.sources.versions import Version
 from answermill.sources.warehouse import METADATA, Warehouse
@@ -42,9 +42,29 @@ class Documentation:
 
 
 def store_documentation(warehouse: Warehouse, documentation: Documentation) -> Documentation:
-    """Store the codebook of documentation that came as tables."""
-    codebook = warehouse.write(METADATA, CODEBOOK, documentation.codebook)
-    return replace(documentation, codebook=codebook)
+    """Create or replace the three tables. The descriptions lose their stray quotes."""
+    tables = {
+        CODEBOOK: documentation.codebook,
+        TABLE_DOCS: strip_quotes(documentation.table_docs),
+        VARIABLE_DOCS: strip_quotes(documentation.variable_docs),
+    }
+
+    def store(name: str) -> DataFrame:
+        return warehouse.write(METADATA, name, tables[name])
+
+    return Documentation(*map_concurrently(warehouse.spark, store, tables).values())
+
+
+def store_parsed_documentation(warehouse: Warehouse, parsed: ParsedFiles) -> Documentation:
+    """`store_documentation` for the good records of a release's metadata files."""
+    tables = (kind.table(parsed) for kind in METADATA_FILES)
+    return store_documentation(warehouse, Documentation(*tables))
+
+
+def read_documentation(warehouse: Warehouse) -> Documentation | None:
+    """The stored documentation, if all three tables are there."""
+    versions = [warehouse.version(METADATA, name) for name in (CODEBOOK, TABLE_DOCS, VARIABLE_DOCS)]
+    return Documentation(*(version.read() for version in versions)) if all(versions) else None
 
 
 def load_documentation(
@@ -62,26 +82,30 @@ def load_documentation(
     with ScratchFolder(warehouse.spark, "metadata") as scratch:
         parsed = ParsedFiles(text_files, headers, scratch, by_position=declared)
         differences = header_order_mismatches(text_files, headers)
-        *tables, _, _ = run_concurrently(
+        stored, *_ = run_concurrently(
             warehouse.spark,
-            lambda: warehouse.write(METADATA, CODEBOOK, CODEBOOK_FILE.table(parsed)),
-            lambda: warehouse.write(METADATA, TABLE_DOCS, strip_quotes(TABLE_FILE.table(parsed))),
-            lambda: warehouse.write(
-                METADATA, VARIABLE_DOCS, strip_quotes(VARIABLE_FILE.table(parsed))
-            ),
+            lambda: store_parsed_documentation(warehouse, parsed),
             lambda: warehouse.write(METADATA, HEADER_DIFFERENCES, differences),
             lambda: set_aside_bad_records(warehouse, parsed),
         )
-    return Documentation(*tables)
+    return stored
+
 
+def store_metadata(
+    warehouse: Warehouse, documentation: Documentation, per_file: bool | None = None
+) -> None:
+    """Describe each table and each variable of the stored inventory.
 
-def store_metadata(warehouse: Warehouse, documentation: Documentation) -> None:
-    """Describe each table and each variable of the stored inventory."""
-    variables = warehouse.read(METADATA, VARIABLE_INVENTORY).select(*VARIABLE).distinct()
+    The catalogue has a table's variable once or, with `per_file`, once for each file that holds it.
+    By default it stays as it was last made.
+    """
+    if per_file is None:
+        earlier = warehouse.version(METADATA, VARIABLE_CATALOG)
+        per_file = bool(earlier and earlier.notes.get("per_file"))
     run_concurrently(
         warehouse.spark,
         lambda: store_table_descriptions(warehouse, documentation.table_docs),
-        lambda: store_variable_catalog(warehouse, documentation.variable_docs, variables),
+        lambda: store_variable_catalog(warehouse, documentation.variable_docs, per_file),
     )
 
 
@@ -99,12 +123,12 @@ def store_table_descriptions(warehouse: Warehouse, table_docs: DataFrame) -> Dat
 
 
 def store_variable_catalog(
-    warehouse: Warehouse, variable_docs: DataFrame, variables: DataFrame | None = None
+    warehouse: Warehouse, variable_docs: DataFrame, per_file: bool = True
 ) -> DataFrame:
-    """Create or replace the catalogue: the variables, or each inventory row, with descriptions."""
-    if variables is None:
-        variables = warehouse.read(METADATA, VARIABLE_INVENTORY)
-    return warehouse.write(METADATA, VARIABLE_CATALOG, describe_variables(variables, variable_docs))
+    """Create or replace the catalogue: each inventory row, or each variable, with descriptions."""
+    variables = warehouse.read(METADATA, VARIABLE_INVENTORY).select(*VARIABLE)
+    catalog = describe_variables(variables if per_file else variables.distinct(), variable_docs)
+    return warehouse.draft(METADATA, VARIABLE_CATALOG, catalog).commit(per_file=per_file).read()
 
 
 def draft_merged_codebook(warehouse: Warehouse, text_files: DataFrame) -> Version:

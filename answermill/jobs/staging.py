@@ -13,15 +13,10 @@ from pyspark.sql import functions as F
 
 from answermill.operators.stacking import StackingRules, read_layouts
 from answermill.runtime import small_frame
-from answermill.sources.scratch import ScratchFolder
+from answermill.sources.scratch import LARGE_ROWS, ScratchFolder
 from answermill.sources.transport import inspect_files, record_blocks
 
-# Staged rows hold up to a megabyte each. Small row groups keep a reader's batch small and let
-# the blocks of one large file be split between tasks.
-_STAGE_OPTIONS = {
-    "parquet.block.size": str(4 * 2**20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "4",
+_STAGE_OPTIONS = LARGE_ROWS | {
     "parquet.enable.dictionary#records": "false",
     "parquet.column.statistics.enabled#records": "false",
 }
@@ -33,7 +28,10 @@ def table_folder(name: Column) -> Column:
 
 
 class StagedFiles:
-    """Files after the one pass over their content: inspected, and in blocks stored by table."""
+    """Files after the one pass over their content: inspected, and in blocks stored by table.
+
+    A file that is marked `is_stored` is inspected, but is no part of its table's layout or blocks.
+    """
 
     def __init__(
         self,
@@ -49,7 +47,9 @@ class StagedFiles:
         blocks = blocks.withColumn("folder", table_folder(F.col("table_name")))
         self._blocks = scratch.store(blocks, "folder", **_STAGE_OPTIONS)
         self.inspected = self._blocks.where("first_record = 0")
-        self.layouts = read_layouts(self.inspected, rules)
+        if "is_stored" in files.columns:
+            self._blocks = self._blocks.where("is_stored IS NOT TRUE")
+        self.layouts = read_layouts(self._blocks.where("first_record = 0"), rules)
 
     def blocks(self, table_name: str) -> DataFrame:
         """The blocks of one table."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from answermill.functions.codes import as_code_text
 from answermill.functions.expressions import total
 from answermill.operators.skew import balanced_join
+from answermill.sources.scratch import checkpoint
 
 LAB_VALUES = ("urxums", "urxucr")
 TRAITS = ("riagendr", "ridagemn", "ridreth1")
@@ -39,6 +40,21 @@ def diabetes_status() -> Column:
     return (2 - F.col("diq010")).cast("int")
 
 
+def complete_samples(lab: DataFrame) -> DataFrame:
+    """The laboratory rows that have both values."""
+    return lab.select("seqn", *LAB_VALUES).dropna()
+
+
+def complete_people(demographics: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The demographic rows that have gender, age and ethnicity, with `extra` columns."""
+    return demographics.select("seqn", *TRAITS, *extra).dropna(subset=["seqn", *TRAITS])
+
+
+def clear_answers(answers: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The questionnaire rows that say yes or no, with `extra` columns."""
+    return answers.where(has_clear_answer()).selectExpr("seqn", "diq010", *extra)
+
+
 def count_answers(answers: DataFrame) -> DataFrame:
     """Per respondent, the questionnaire rows that say yes (`n_yes`) and no (`n_no`)."""
     return answers.groupBy("seqn").agg(
@@ -87,16 +103,16 @@ class Cohort:
     answers: DataFrame
 
     def samples(self) -> DataFrame:
-        """The laboratory rows that have both values."""
-        return self.lab.select("seqn", *LAB_VALUES).dropna()
+        """The cohort's `complete_samples`."""
+        return complete_samples(self.lab)
 
     def people(self, extra: Sequence[str] = ()) -> DataFrame:
-        """The demographic rows that have gender, age and ethnicity, with `extra` columns."""
-        return self.demographics.select("seqn", *TRAITS, *extra).dropna(subset=["seqn", *TRAITS])
+        """The cohort's `complete_people`."""
+        return complete_people(self.demographics, extra)
 
     def clear_answers(self, extra: Sequence[str] = ()) -> DataFrame:
-        """The questionnaire rows that say yes or no, with `extra` columns."""
-        return self.answers.where(has_clear_answer()).selectExpr("seqn", "diq010", *extra)
+        """The cohort's `clear_answers`."""
+        return clear_answers(self.answers, extra)
 
     def rows(self) -> DataFrame:
         """Every combination of a respondent's complete rows."""
@@ -124,7 +140,8 @@ class Cohort:
 
         The ratio's count, sum, squares and extremes are those over all these cohort rows.
         """
-        tables = [self.people(extra), self.sample_summary(), count_answers(self.clear_answers())]
+        people = checkpoint(self.people(extra))
+        tables = [people, self.sample_summary(), count_answers(self.clear_answers())]
         sums = ("n_ratios", "ratio_sum", "ratio_squares")
         return by_status(balanced_join(tables, ["seqn"])).selectExpr(
             *TRAITS,

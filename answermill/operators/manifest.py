@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from answermill.conventions import LIMITED_ACCESS_REASON, MAX_TABLE_NAME_LENGTH
 from answermill.functions.expressions import constant
+from answermill.operators.patterns import match_patterns, valid_patterns
 from answermill.operators.skew import Lookup
 from answermill.runtime import collect_bounded
 
@@ -53,19 +54,29 @@ def mark_excluded(files: DataFrame, exclusion_list: DataFrame) -> DataFrame:
 
     Each entry is an unanchored, case-sensitive regular expression, tried on the name as listed.
     A short list is tried on every file, so that file contents never pass through a join. A long
-    one is tried once per distinct name, and the verdicts are joined back.
+    one stays in Spark and meets the distinct names by `match_patterns`.
     """
-    entries = collect_bounded(_valid_entries(exclusion_list), "excluded tables")
-    if len(entries) <= MAX_INLINE_PATTERNS or files.isStreaming:
-        marked = files.withColumn("_reasons", _matching_reasons(entries))
+    entries = valid_patterns(exclusion_list, "table_name")
+    first_entries = entries.take(MAX_INLINE_PATTERNS + 1)
+    if len(first_entries) <= MAX_INLINE_PATTERNS:
+        marked = files.withColumn("_reasons", _matching_reasons(first_entries))
+    elif files.isStreaming:
+        every_entry = collect_bounded(entries, "excluded tables")
+        marked = files.withColumn("_reasons", _matching_reasons(every_entry))
     else:
-        names = files.select("listed_name").distinct()
-        verdicts = names.withColumn("_reasons", _matching_reasons(entries))
+        reasons = entries.groupBy(F.col("table_name").alias("pattern"))
+        reasons = reasons.agg(F.expr("collect_list(struct(reason)).reason AS reasons"))
+        verdicts = (
+            match_patterns(files.selectExpr("listed_name AS name"), reasons)
+            .join(reasons, "pattern")
+            .groupBy(F.col("name").alias("listed_name"))
+            .agg(F.expr("array_distinct(flatten(collect_set(reasons))) AS _reasons"))
+        )
         marked = Lookup(verdicts, ["listed_name"]).join_to(files)
     given = "sort_array(array_distinct(array_compact(_reasons)))"
     return marked.selectExpr(
         *files.columns,
-        "size(_reasons) > 0 AS is_excluded",
+        "(size(_reasons) > 0) IS TRUE AS is_excluded",
         f"if(size({given}) > 0, array_join({given}, '; '), NULL) AS reasons",
     )
 
@@ -76,10 +87,18 @@ def unexcluded_files(source_files: DataFrame, exclusion_list: DataFrame) -> Data
     return marked.where(~F.col("is_excluded")).drop("is_excluded", "reasons")
 
 
-def _valid_entries(exclusion_list: DataFrame) -> DataFrame:
-    """Distinct entries. One that is empty or no valid expression must match nothing."""
-    compiles = "try_reflect('java.util.regex.Pattern', 'matches', table_name, '') IS NOT NULL"
-    return exclusion_list.where("table_name != ''").distinct().where(compiles)
+def overlapping_names(tables: DataFrame) -> DataFrame:
+    """(table_name, n_also_excluded, first_also_excluded) for names that occur inside others.
+
+    An exclusion is unanchored, so listing such a name would leave out those other tables too.
+    """
+    names, patterns = (tables.selectExpr(f"table_name AS {role}") for role in ("name", "pattern"))
+    return (
+        match_patterns(names, patterns)
+        .where("name != pattern")
+        .groupBy(F.col("pattern").alias("table_name"))
+        .agg(F.expr("count(*) AS n_also_excluded"), F.expr("min(name) AS first_also_excluded"))
+    )
 
 
 def _matching_reasons(entries: list[Row]) -> Column:

@@ -6,6 +6,7 @@ tables multiply. There is no limit to the number of hot keys.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answermill.functions.text import array_sql, identifier, unused_prefix
-from answermill.runtime import SHUFFLE_PARTITIONS
+from answermill.runtime import SHUFFLE_PARTITIONS, map_concurrently
 from answermill.sources.scratch import checkpoint, measured
 
 # A key is cut into slices of about this many result rows.
@@ -24,6 +25,9 @@ SLICES_PER_TASK = 32
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# The steps of a plan that cost more to repeat than their result costs to store.
+_COSTLY_STEP = re.compile(r"^\W*(Join|Aggregate|Deduplicate|Window|\w*MapIn|FlatMap)", re.MULTILINE)
+
 
 class Lookup:
     """A table that is stored and measured, to be broadcast only if it is small."""
@@ -89,6 +93,7 @@ def balanced_join(
 
     Keys may repeat heavily in the first `n_repeating` tables. Each of those deals a hot key's rows
     to its own dimension of the key's grid, and every row is copied along the other dimensions.
+    Their keys are counted first; see `_once`.
     """
     if how != "inner" and (how != "left" or n_repeating > 1):
         raise ValueError("only inner joins, and left joins from one repeating table, can be salted")
@@ -96,6 +101,8 @@ def balanced_join(
         tables = [_with_keys(table, keys) for table in tables]
     prefix = unused_prefix(*tables)
     salt = f"{prefix}salt"
+    if not tables[0].isStreaming:
+        tables = [*_once(tables[:n_repeating]), *tables[n_repeating:]]
     if not tables[0].isStreaming and (hot := HotKeys(tables[:n_repeating], keys, prefix)):
         tables = [_salted(table, side, hot, n_repeating, salt) for side, table in enumerate(tables)]
         keys = [*keys, salt]
@@ -112,6 +119,7 @@ def per_key(rows: DataFrame, key: str, summarise: Callable[[DataFrame], DataFram
     Hot keys are kept out of that shuffle, which would send each of them to a single task. They
     go through the chain on their own, where every step aggregates before it shuffles.
     """
+    (rows,) = _once([rows])
     hot = HotKeys([rows], [key], unused_prefix(rows))
     if not hot:
         return summarise(rows.repartition(key))
@@ -142,6 +150,17 @@ def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column
     return rows.join(summary_to_join(rows, keys, *aggregates), list(keys))
 
 
+def _once(tables: Sequence[DataFrame]) -> list[DataFrame]:
+    """Store the tables that took a shuffle or Python to make, so that counting repeats neither.
+
+    Of a plain scan, counting reads only the keys again, which is cheaper than storing it.
+    """
+    plans = (table._jdf.queryExecution().analyzed().treeString() for table in tables)
+    costly = [side for side, plan in enumerate(plans) if _COSTLY_STEP.search(plan)]
+    stored = map_concurrently(tables[0].sparkSession, lambda n: checkpoint(tables[n]), costly)
+    return [stored.get(side, table) for side, table in enumerate(tables)]
+
+
 def _with_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return table.where(" AND ".join(f"{identifier(key)} IS NOT NULL" for key in keys))
 
@@ -153,11 +172,12 @@ def _salted(table: DataFrame, side: int, hot: HotKeys, n_sides: int, salt: str)
     stride, outer = (" * ".join(["1", *part]) for part in (sizes[:side], sizes[side + 1 :]))
     marked = hot.mark(table).withColumn(salt, F.lit(0))
     if side < n_sides:
-        # Rows take the slices in turn. Sorting them first makes a retried task deal them alike.
+        # A hot key's rows take the slices in turn. Sorted, a retried task deals them alike.
         columns = [identifier(name) for name, kind in table.dtypes if "map<" not in kind]
         turn = "monotonically_increasing_id() + spark_partition_id()"
-        marked = marked.sortWithinPartitions(F.xxhash64(*columns), *columns)
-        marked = marked.withColumn(salt, F.expr(f"int(({turn}) % {2**33} % {own})"))
+        dealt = marked.where(f"{own} > 1").sortWithinPartitions(F.xxhash64(*columns), *columns)
+        dealt = dealt.withColumn(salt, F.expr(f"int(({turn}) % {2**33} % {own})"))
+        marked = marked.where(f"{own} = 1").union(dealt)
     cell = f"int(n % ({stride}) + ({stride}) * ({salt} + {own} * (n div ({stride}))))"
     cells = f"explode(transform(sequence(0, {stride} * {outer} - 1), n -> {cell}))"
     return marked.withColumn(salt, F.expr(cells)).drop(hot.slices)

@@ -42,7 +42,7 @@ class StackingRules:
 class TableLayout:
     """A stacked table's columns, in order, each with the types that its files give it.
 
-    The `fingerprint` stands for the readable files that feed it, and for the rules.
+    The `fingerprint` stands for the readable files that feed it, in any order, and for the rules.
     """
 
     table_name: str
@@ -126,7 +126,8 @@ def file_columns(inspected: DataFrame, rules: StackingRules = StackingRules()) -
     variables = F.when(is_stamped, F.array_append("variables", stamp)).otherwise(F.col("variables"))
     identity = F.xxhash64("file_id", "survey_years", "n_bytes", "content_mark")
     stamped = inspected.withColumns({"variables": variables, "file_hash": identity})
-    return file_variables(stamped, "file_id", "table_name", "n_records", "file_hash")
+    kept = {"file_id", _list_order(inspected), "table_name", "n_records", "file_hash"}
+    return file_variables(stamped, *sorted(kept))
 
 
 def variable_inventory(inspected: DataFrame, rules: StackingRules = StackingRules()) -> DataFrame:
@@ -137,7 +138,7 @@ def variable_inventory(inspected: DataFrame, rules: StackingRules = StackingRule
 def table_columns(columns: DataFrame, *aggregates: Column) -> DataFrame:
     """Reduce the columns of files to those of tables. `position` sorts by first appearance."""
     return columns.groupBy("table_name", "variable_name").agg(
-        F.min(F.struct("file_id", "ordinal")).alias("position"),
+        F.min(F.struct(_list_order(columns), "ordinal")).alias("position"),
         F.collect_set("data_type").alias("data_types"),
         F.bool_or(F.col("n_records") > 0).alias("has_records"),
         *aggregates,
@@ -160,7 +161,7 @@ def read_layouts(
             has_records=any(row.has_records for row in columns),
             rules=rules,
             fingerprint=hashlib.sha256(
-                f"{rules} {[c.files for c in columns]}".encode()
+                f"{rules} {sorted(c.files for c in columns)}".encode()
             ).hexdigest(),
         )
         for name, columns in by_table.items()
@@ -199,6 +200,11 @@ def schema_drift(readable: DataFrame) -> DataFrame:
     )
 
 
+def _list_order(files: DataFrame) -> str:
+    """The column by which files stand in the publisher's list."""
+    return "list_place" if "list_place" in files.columns else "file_id"
+
+
 def _is_fractional_sql(key: str) -> str:
     column = identifier(key)
     return f"({column} != rint({column}) OR abs({column}) >= power(2, 63))"

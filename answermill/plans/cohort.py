@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from answermill.models.sampling_design import weighted_proportions
-from answermill.operators.cohort import count_answers, study_columns
+from answermill.operators.cohort import (
+    clear_answers,
+    complete_people,
+    complete_samples,
+    count_answers,
+    study_columns,
+)
 from answermill.operators.respondents import (
     analysis_table,
     answer_shares,
@@ -13,8 +19,11 @@ from answermill.operators.respondents import (
     ratio_percentiles,
 )
 from answermill.operators.skew import balanced_join
-from answermill.plans.inputs import read_cohort
+from answermill.plans.inputs import COHORT_TABLES, read_cohort, respondent_warehouse
+from answermill.runtime import SHUFFLE_PARTITIONS, map_concurrently
+from answermill.sources.buckets import BucketedTable, bucket_table, join_buckets, read_buckets
 from answermill.sources.tables import CODED_ANSWERS, read_respondent_tables, read_table, read_tables
+from answermill.sources.warehouse import RAW
 
 PERCENTS = (5, 25, 50, 75, 95)
 BASELINE_CHARACTERISTICS = ("riagendr", "ridreth1", "dmdedu")
@@ -59,3 +68,20 @@ def weighted_diabetes_prevalence(spark: SparkSession, data_dir: str) -> DataFram
 def weighted_ratio_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population percentiles of the ratio by gender and diabetes status."""
     return ratio_percentiles(read_cohort(spark, data_dir), PERCENTS)
+
+
+def cohort_from_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cohort's tables in buckets by respondent, and join them without a shuffle."""
+    warehouse = respondent_warehouse(spark, data_dir, COHORT_TABLES)
+
+    def store(name: str) -> BucketedTable:
+        bucket_table(warehouse, RAW, name.upper(), "seqn", int(spark.conf.get(SHUFFLE_PARTITIONS)))
+        return read_buckets(warehouse, RAW, name.upper())
+
+    lab, demographics, answers = map_concurrently(spark, store, COHORT_TABLES).values()
+    complete = [
+        lab.transform(complete_samples),
+        demographics.transform(complete_people),
+        answers.transform(clear_answers),
+    ]
+    return study_columns(join_buckets(complete))

@@ -16,7 +16,13 @@ from answermill.jobs.ingest import (
     store_exclusion_list,
 )
 from answermill.jobs.staging import stack_table
-from answermill.operators.manifest import mark_excluded, named_files, public_files, table_spellings
+from answermill.operators.manifest import (
+    mark_excluded,
+    named_files,
+    overlapping_names,
+    public_files,
+    table_spellings,
+)
 from answermill.operators.skew import with_group_summary
 from answermill.operators.stacking import schema_drift
 from answermill.plans.inputs import default_load_files
@@ -49,6 +55,12 @@ def canonical_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_spellings(named_files(read_table(spark, data_dir, "source_files")))
 
 
+def overlapping_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed or documented names that, as exclusions, would take other tables with them."""
+    listed, documented = read_tables(spark, data_dir, "source_files", "table_docs")
+    return overlapping_names(listed.select("table_name").union(documented.select("table_name")))
+
+
 def select_manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each named public file: its table, and whether and why the default load leaves it out."""
     source_files, exclusions = read_tables(spark, data_dir, "source_files", "exclusions")

@@ -15,10 +15,12 @@ from answermill.sources.tables import RESPONDENT_TABLES, read_tables, table_path
 from answermill.sources.transport import readable_files
 from answermill.sources.warehouse import METADATA, RAW, Warehouse
 
+COHORT_TABLES = ("urine_lab", "demographics", "diabetes_answers")
+
 
 def read_cohort(spark: SparkSession, data_dir: str) -> Cohort:
     """The input tables that form the cohort."""
-    return Cohort(*read_tables(spark, data_dir, "urine_lab", "demographics", "diabetes_answers"))
+    return Cohort(*read_tables(spark, data_dir, *COHORT_TABLES))
 
 
 def default_load_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,10 @@ from answermill.operators.quality import (
     find_skip_violations,
     find_unmatched_codes,
 )
+from answermill.runtime import map_concurrently
+from answermill.sources.footers import count_stored_nulls
 from answermill.sources.tables import CODED_ANSWERS, read_respondent_tables, read_table, read_tables
+from answermill.sources.warehouse import RAW, Warehouse
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +25,14 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("null_share", F.try_divide("n_null", "n_rows"))
 
 
+def null_profile_from_footers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the tables, and take the same profile from their files' footers alone."""
+    warehouse, tables = Warehouse.in_scratch(spark), read_respondent_tables(spark, data_dir)
+    map_concurrently(spark, lambda name: warehouse.write(RAW, name, tables[name]), tables)
+    counts = count_stored_nulls(spark, warehouse.tables(RAW))
+    return counts.withColumn("null_share", F.try_divide("n_null", "n_rows"))
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different values every column holds, to spot keys and miscoded columns."""
     return estimate_distinct(read_respondent_tables(spark, data_dir))

@@ -38,3 +38,13 @@ def start_session(
     usual = SETTINGS | (LOCAL_SETTINGS if master and master.startswith("local") else {})
     builder = SparkSession.builder.appName("answermill").config(map=usual | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def sibling_session(spark: SparkSession, settings: dict[str, str] | None = None) -> SparkSession:
+    """A new session with this one's settings and some others, but none of its temporary names."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (spark.conf.getAll | (settings or {})).items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session

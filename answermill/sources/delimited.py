@@ -88,6 +88,37 @@ class ParsedFiles:
         """Like the function of this name."""
         return self._records.where("reason IS NOT NULL").drop("kind", "_values")
 
+    def profile(self, columns: Mapping[FileKind, Sequence[str]]) -> DataFrame:
+        """Per folder, file_name and column_name: what was parsed, before any typing or cleaning.
+
+        `n_rows` and `n_rejected` are the kind's good and bad records. The good ones have `n_values`
+        non-null fields in the column, `n_distinct` different ones, of `n_chars` characters in all.
+        """
+        listed = small_frame(
+            self._records.sparkSession,
+            [
+                (self._numbers[kind], self._headers[kind].index(name), *kind, name)
+                for kind, names in columns.items()
+                for name in names
+            ],
+            "kind int, slot int, folder string, file_name string, column_name string",
+        )
+        records = self._records.groupBy("kind").agg(
+            F.expr("count_if(reason IS NULL) AS n_rows"), F.expr("count(reason) AS n_rejected")
+        )
+        sums = "sum(count) AS n_values", "count(*) n_distinct", "sum(count * length(value)) n_chars"
+        fields = (
+            self._records.where("reason IS NULL")
+            .selectExpr("kind", "posexplode(_values) AS (slot, value)")
+            .dropna()
+            .groupBy("kind", "slot", "value")
+            .count()
+            .groupBy("kind", "slot")
+            .agg(*map(F.expr, sums))
+        )
+        counted = listed.join(records, "kind", "left").join(fields, ["kind", "slot"], "left")
+        return counted.drop("kind", "slot").fillna(0)
+
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Each file's `header` as an array of names, empty if it has no line. No more is parsed."""
@@ -123,9 +154,33 @@ def bad_records(files: DataFrame) -> DataFrame:
     return read_records(files).where("reason IS NOT NULL")
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether the first line of a record leaves a quoted field open, so that the record goes on."""
-    return line.rlike(rf'\A(?:{_FIELD}\t)*+"{_INSIDE_QUOTES}\z')
+def trace_sql(lines: str) -> str:
+    """SQL for two traces of some whole lines: if they begin outside quotes, and if inside.
+
+    A trace has the `n_carried` characters that end an earlier record, the `n_records` that begin in
+    the lines, and whether the last of them `ends_inside` quotes.
+    """
+
+    def trace(text: str, n_open: int) -> str:
+        carried = f"length(regexp_extract({text}, r'{_RECORD}', 0)) - 1" if n_open else "0"
+        found = f"""struct({carried} AS n_carried, size(records) - {n_open} AS n_records,
+            endswith(try_element_at(records, -1), char(10)) IS TRUE AS ends_inside)"""
+        return let_sql("records", _records_sql(text), found)
+
+    outside, inside = trace(lines, 0), trace(f"(char(34) || {lines})", 1)
+    return let_sql("outside", outside, f"array(outside, if({_IS_QUOTING}, {inside}, outside))")
+
+
+def first_record_sql(text: str) -> str:
+    """SQL for the start of a file's text, up to and with the ending of its first record."""
+    patterns = _RECORD, _PLAIN_LINE + r"(?:\r?\n|\z)"
+    quoted, plain = (rf"regexp_extract({text}, r'\A(?:\r?\n)*+{p}', 0)" for p in patterns)
+    return f"if({_IS_QUOTING}, {quoted}, {plain})"
+
+
+def _records_sql(text: str) -> str:
+    return rf"""array_remove(if({_IS_QUOTING},
+        regexp_extract_all({text}, r'{_RECORD}', 1), split({text}, r'\r?\n')), '')"""
 
 
 def _parse(files: DataFrame, wanted: Column, declared: Column) -> DataFrame:
@@ -149,8 +204,7 @@ def _parse(files: DataFrame, wanted: Column, declared: Column) -> DataFrame:
 
 def _record_lines(files: DataFrame, wanted: Column, declared: Column) -> DataFrame:
     """Each record's text, with its file's number of names and the `_slots` of the wanted ones."""
-    lines = rf"""array_remove(if({_IS_QUOTING},
-        regexp_extract_all(file_text, r'{_RECORD}', 1), split(file_text, r'\r?\n')), '')"""
+    lines = _records_sql("file_text")
     before = "records_before" if "records_before" in files.columns else "0"
     header = F.coalesce(declared, F.expr(_names_sql("get(_lines, 0)")))
     return (

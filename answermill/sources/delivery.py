@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answermill.sources.delimited import read_records
@@ -41,13 +41,20 @@ def read_delivery(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_manifest(spark: SparkSession, path: str, files_root: str) -> DataFrame:
-    """The publisher's file list, with each file's number in it and its `file_path` in storage."""
+    """The publisher's file list, with each file's `list_place` in it and `file_path` in storage.
+
+    A file's `file_id` comes from its table, its address and the number of earlier such listings.
+    So it is the same in every delivery, wherever the file stands in the list.
+    """
     url_path = F.regexp_replace("data_url", "^([A-Za-z]+://[^/]*)?/*", "")
+    listing = "table_name", "data_url", "access_level"
+    occurrence = F.row_number().over(Window.partitionBy(*listing).orderBy("survey_years", "place"))
     return (
         _read_list(spark, path, MANIFEST_FIELDS)
-        .withColumnRenamed("record_no", "file_id")
         .fillna({"access_level": "public"})
+        .withColumn("file_id", F.xxhash64(F.to_json(F.struct(*listing)), occurrence))
         .withColumn("file_path", F.concat(F.lit(f"{qualified(spark, files_root)}/"), url_path))
+        .withColumnRenamed("place", "list_place")
     )
 
 
@@ -57,4 +64,4 @@ def _read_list(spark: SparkSession, path: str, fields: Mapping[str, str]) -> Dat
     file = read_text_folder(spark, folder, name)
     failure = "raise_error(format_string('%s, record %d: %s', file_name, record_no, reason))"
     records = read_records(file, fields).where(f"if(reason IS NULL, true, {failure})")
-    return records.select("record_no", *fields)
+    return records.selectExpr("shiftleft(file_id, 32) + record_no AS place", *fields)

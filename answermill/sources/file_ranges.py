@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -64,7 +65,8 @@ class RangeReader:
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path as Spark writes it, which unlike a URI has nothing escaped."""
-    uri = quote(f"file:{path}" if path.startswith("/") else path, safe="/:@")
+    has_scheme = re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", path)
+    uri = quote(path if has_scheme else f"file:{os.path.abspath(path)}", safe="/:@")
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
@@ -74,6 +76,30 @@ def open_file(path: str) -> pa.NativeFile:
     return system.open_input_file(location)
 
 
+def list_files(path: str) -> dict[str, int]:
+    """The size of a file, or of each file below a folder, by path and in order.
+
+    As in Spark, files whose names begin with a dot or an underscore are left out of a folder.
+    """
+    system, location = locate(path := path.rstrip("/"))
+    own = system.get_file_info(location)
+    if own.is_file:
+        return {path: own.size}
+    entries = system.get_file_info(fs.FileSelector(location, recursive=True))
+    files = (e for e in entries if e.is_file and not e.base_name.startswith((".", "_")))
+    return dict(sorted((path + file.path[len(location) :], file.size) for file in files))
+
+
+def size_without_blanks(file: pa.NativeFile) -> int:
+    """The size that a file would have without its trailing blanks."""
+    used, tail = file.size(), b""
+    while used and not tail:
+        start = max(used - TAIL_BYTES, 0)
+        tail = file.read_at(used - start, start).rstrip(b" ")
+        used = start + len(tail)
+    return used
+
+
 def _probe(path: str | None, head_bytes: int) -> tuple:
     if not path:
         return (None,) * 4
@@ -84,13 +110,8 @@ def _probe(path: str | None, head_bytes: int) -> tuple:
         return (None,) * 4
     changed_at = system.get_file_info(location).mtime_ns
     with file:
-        size = used = file.size()
-        tail = b""
-        while used and not tail:
-            start = max(used - TAIL_BYTES, 0)
-            tail = file.read_at(used - start, start).rstrip(b" ")
-            used = start + len(tail)
-        return file.read_at(min(head_bytes, size), 0), size, used, changed_at
+        size = file.size()
+        return file.read_at(min(head_bytes, size), 0), size, size_without_blanks(file), changed_at
 
 
 ship_with_tasks(__name__)

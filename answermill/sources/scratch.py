@@ -11,6 +11,14 @@ from answermill.sources.filesystem import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Options for storing rows of about a megabyte. Small row groups keep a reader's batch small, and
+# let the rows of one large file be split between tasks.
+LARGE_ROWS = {
+    "parquet.block.size": str(4 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "4",
+}
+
 _OWN_FOLDER = f"answermill-{uuid.uuid4().hex}"
 
 

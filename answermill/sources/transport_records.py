@@ -54,7 +54,7 @@ def decode_records(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
             cells = pa.StructArray.from_arrays(
                 [
                     run.names.take(slot),
-                    _numbers_at(run.data, starts, lengths * (kinds == NUMBER_TYPE)),
+                    numbers_at(run.data, starts, lengths * (kinds == NUMBER_TYPE)),
                     _texts_at(run, starts, lengths * (kinds == TEXT_TYPE)),
                 ],
                 ["variable_name", "number_value", "text_value"],
@@ -82,7 +82,7 @@ def decode_columns(
             for column, (variable, kind) in wanted.items():
                 starts, lengths = run.locate(variable, kind)
                 if kind == NUMBER_TYPE:
-                    columns[column] = _numbers_at(run.data, starts, lengths)
+                    columns[column] = numbers_at(run.data, starts, lengths)
                 else:
                     columns[column] = _texts_at(run, starts, lengths)
             yield pa.record_batch(columns)
@@ -173,7 +173,7 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - boundaries[:-1], lengths) + np.arange(boundaries[-1])
 
 
-def _numbers_at(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+def numbers_at(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Base-16 floats: a sign bit, an excess-64 exponent and a fraction of up to 56 bits."""
     words = np.ndarray(len(data) - 7, ">u8", data, strides=1)
     bits = words[starts] & _LENGTH_MASKS[lengths]

@@ -9,6 +9,7 @@ version in force.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,8 @@ class Version:
     """One state of a table. Its rows lie in `paths`, which is normally just its own `folder`.
 
     `removed` may name Parquet files with the keys of rows that no longer count. `notes` are
-    whatever the writer wants to find again, and are committed together with the rows.
+    whatever the writer wants to find again, and are committed together with the rows. `on_commit`
+    is called once they are.
     """
 
     spark: SparkSession
@@ -41,6 +43,7 @@ class Version:
     paths: list[str]
     removed: str | None = None
     notes: dict = field(default_factory=dict)
+    on_commit: Callable[[], None] | None = field(default=None, compare=False)
 
     def commit(self, **notes) -> Version:
         """Make this version the one that readers see."""
@@ -48,6 +51,8 @@ class Version:
         if self.paths != [self.folder]:
             marker |= {"paths": self.paths, "removed": self.removed}
         filesystem.write_text(self.spark, f"{self.folder}/{COMMIT_MARKER}", json.dumps(marker))
+        if self.on_commit:
+            self.on_commit()
         return replace(self, notes=notes)
 
     def abandon(self) -> None:
@@ -70,11 +75,12 @@ class Version:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """The folder that holds all versions of one table."""
+    """The folder that holds all versions of one table, and what to call when it has changed."""
 
     spark: SparkSession
     path: str
     name: str = ""
+    on_change: Callable[[], None] | None = None
 
     def folders(self) -> list[str]:
         """The folder of every version, finished or not, from the oldest to the newest."""
@@ -93,7 +99,8 @@ class VersionedTable:
         """An unused version, for the caller to fill unless its rows lie in other `paths`."""
         number = max(numbered_folders(self.spark, self.path, "version"), default=0) + 1
         folder = f"{self.path}/version={number}"
-        return Version(self.spark, folder, self.name, schema, [folder] if paths is None else paths)
+        paths = [folder] if paths is None else paths
+        return Version(self.spark, folder, self.name, schema, paths, on_commit=self.on_change)
 
     def draft(self, rows: DataFrame) -> Version:
         """Write rows as a Parquet version that stays invisible until it is committed."""
@@ -106,6 +113,8 @@ class VersionedTable:
         if self.current():
             folder = self.next_version(StructType()).folder
             filesystem.write_text(self.spark, f"{folder}/{COMMIT_MARKER}", "{}")
+            if self.on_change:
+                self.on_change()
 
     def obsolete_folders(self) -> list[str]:
         """The folders that were replaced, retired or abandoned."""

@@ -9,16 +9,18 @@ from __future__ import annotations
 import hashlib
 import re
 import threading
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from answermill.conventions import ROW_ID
-from answermill.functions.text import identifier
 from answermill.runtime import map_concurrently, small_frame
 from answermill.sources import filesystem
 from answermill.sources.batches import BatchFolders
+from answermill.sources.publication import Publication, Settings
 from answermill.sources.scratch import scratch_path
 from answermill.sources.versions import Version, VersionedTable
 
@@ -53,6 +55,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.publication = Publication(spark, self.root, Settings(caseless_layers=[METADATA]))
         self._row_locks: dict[tuple[str, str], threading.Lock] = {}
 
     @classmethod
@@ -96,6 +99,10 @@ class Warehouse:
         """Write a table without exposing it, so that it can be checked before `commit`."""
         return self._table(layer, name).draft(rows)
 
+    def next_version(self, layer: str, name: str, schema: StructType) -> Version:
+        """An empty draft, for a caller that lays out a table's files itself."""
+        return self._table(layer, name).next_version(schema)
+
     def commit(self, layer: str, draft: Version, **notes) -> Version:
         """Expose a draft. A Raw table's Translated copy is retired first, so none is ever stale."""
         if layer == RAW:
@@ -159,37 +166,27 @@ class Warehouse:
         ]
         return small_frame(self.spark, rows, CATALOG_SCHEMA)
 
-    def publish(self) -> None:
-        """Let this session's SQL find every table, as it is now, under its `view_name`."""
-
-        def publish(view: str) -> None:
-            if version := views[view].current():
-                version.read().createOrReplaceTempView(view)
-            else:
-                self.spark.catalog.dropTempView(view)
+    def publish(self, caseless_layers: Sequence[str] | None = None) -> None:
+        """Let this session's SQL find every table under its `view_name`.
 
-        views = {
-            f"{layer}_{name}": t for layer in LAYERS for name, t in self._folders(layer).items()
-        }
-        map_concurrently(self.spark, publish, views)
+        The names follow each change that the session makes. Text compares without case and trailing
+        spaces in `caseless_layers`: at first Metadata, and then whichever were last chosen.
+        """
+        if caseless_layers is not None:
+            self.publication.change(caseless_layers=sorted(map(_checked, caseless_layers)))
+        self.publication.claim_session()
+        self.publication.claim_databases(LAYERS, only_absent=True)
+        self._renew_names()
 
     def register(self, database_prefix: str = "") -> None:
-        """Enter every table, as it is now, in the catalog as a view `<prefix><layer>.<table>`."""
-
-        def register(view: str) -> None:
-            version = views[view].current()
-            if version and version.schema.names:
-                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_sql(version)}")
-            else:
-                self.spark.sql(f"DROP VIEW IF EXISTS {view}")
-
-        views = {}
-        for layer in LAYERS:
-            database = identifier(database_prefix + layer)
-            location = filesystem.qualified(self.spark, f"{self.root}/catalog/{layer}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location!r}")
-            views |= {f"{database}.{identifier(n)}": t for n, t in self._folders(layer).items()}
-        map_concurrently(self.spark, register, views)
+        """Enter every table in the catalog as a view `<prefix><layer>.<table>`.
+
+        The names follow each change that any session of this catalog makes. A catalog that has
+        forgotten them gets them back when the warehouse is opened.
+        """
+        self.publication.change(database_prefix=database_prefix)
+        self.publication.claim_databases(LAYERS)
+        self._renew_names()
 
     def obsolete_folders(self) -> list[str]:
         """The folders that no table or stream reads any more, for a retention job to remove."""
@@ -199,10 +196,13 @@ class Warehouse:
             obsolete += BatchFolders(self.spark, f"{self.root}/streams/{job}").obsolete_folders()
         return obsolete
 
+    def _renew_names(self) -> None:
+        self.publication.renew([(layer, name) for layer in LAYERS for name in self._folders(layer)])
+
     def _table(self, layer: str, name: str) -> VersionedTable:
-        if layer not in LAYERS:
-            raise ValueError(f"unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
-        return VersionedTable(self.spark, f"{self.root}/{layer}/{safe_name(name)}", name)
+        place = _checked(layer), safe_name(name)
+        on_change = partial(self.publication.note_change, place)
+        return VersionedTable(self.spark, "/".join([self.root, *place]), name, on_change)
 
     def _folders(self, layer: str) -> dict[str, VersionedTable]:
         """Every table that the layer has or once had, by its safe name."""
@@ -211,20 +211,7 @@ class Warehouse:
         return {name: VersionedTable(self.spark, f"{folder}/{name}") for name in names}
 
 
-def _select_sql(version: Version) -> str:
-    """The version's rows as SQL. A column that was added later is null in the earlier paths."""
-
-    def select(path: str) -> str:
-        own = version.spark.read.parquet(path).schema if len(version.paths) > 1 else version.schema
-        names = version.schema.names
-        columns = (
-            f"{identifier(n) if n in own.names else 'NULL'} AS {identifier(n)}" for n in names
-        )
-        return f"SELECT {', '.join(columns)} FROM parquet.{identifier(path)}{removal}"
-
-    removal = ""
-    if version.removed:
-        keys = ", ".join(map(identifier, version.spark.read.parquet(version.removed).columns))
-        removal = f" ANTI JOIN parquet.{identifier(version.removed)} USING ({keys})"
-    no_rows = f"SELECT inline(cast(array() AS array<{version.schema.simpleString()}>))"
-    return " UNION ALL ".join(map(select, version.paths)) or no_rows
+def _checked(layer: str) -> str:
+    if layer not in LAYERS:
+        raise ValueError(f"unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
+    return layer

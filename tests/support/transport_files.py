@@ -82,13 +82,15 @@ def parse_file(content: bytes | None) -> Parsed:
         kind, length, name, label, offset = struct.unpack_from(
             ">h2xh2x8s40s28xl", content, 640 + 140 * index
         )
-        if kind not in (1, 2) or (kind == 1 and not 2 <= length <= 8):
+        if kind not in (1, 2) or not _decode_text(name) or (kind == 1 and not 2 <= length <= 8):
             return Parsed("error")
         variables.append(
             Variable(_decode_text(name).upper(), kind == 2, length, _decode_text(label))
         )
         offsets.append(offset)
     data, width = content[obs_at + 80 :], sum(variable.length for variable in variables)
+    if any(not v.length or offset + v.length > width for v, offset in zip(variables, offsets)):
+        return Parsed("error")
     n_records = len(data) // width
     if len(content) % 80 or data[n_records * width :].strip(b" "):
         return Parsed("warning")

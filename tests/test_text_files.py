@@ -1,23 +1,28 @@
 """Parsing delivered text files, and exporting tables as text."""
 
+import bz2
 import csv
+import gzip
 import random
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from answermill.runtime import small_frame
-from answermill.sources import text_folder
+from answermill.sources import text_chunks
 from answermill.sources.delimited import read_headers, read_records
 from answermill.sources.export import read_tsv, write_tsv
 from answermill.sources.tables import SCHEMAS
 from answermill.sources.text_folder import read_text_folder
-from tests.support.compare import assert_rows, rows_of, settings
+from tests.support.compare import assert_rows, rows_of
 from tests.support.plain import record_fault, split_records
 
 # Pieces from which the tests make up garbled text.
 PIECES = ["\t", "\t", "\n", "\r\n", "\r", '"', '"', '""', "a", "7", "-", " ", "\\", "é", "水", "#"]
 
+BYTE_ORDER_MARK = chr(0xFEFF)
+
 
 def garbled(rng, longest):
     return "".join(rng.choices(PIECES, k=rng.randrange(longest)))
@@ -58,20 +63,13 @@ def test_a_folder_of_files_becomes_rows(spark, tmp_path):
     nested.mkdir(parents=True)
     (nested / "x y.tsv").write_bytes(b"A\r\n1\r\n")
     files = read_text_folder(spark, str(tmp_path / "a release"))
-    assert_rows(files.drop("file_id"), [("maps/left+out", "x y.tsv", "A\r\n1\r\n", 0)])
-
-
-def test_a_large_unquoted_file_is_read_in_splits_and_parses_alike(spark, tmp_path, monkeypatch):
-    (tmp_path / "big.tsv").write_bytes(("\r\nA\tB\n" + garbled(random.Random(3), 10**5)).encode())
-    whole = rows_of(read_records(read_text_folder(spark, str(tmp_path)), {"a": "A"}))
-    monkeypatch.setattr(text_folder, "WHOLE_FILE_BYTES", 100)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4KB"}):
-        parts = read_text_folder(spark, str(tmp_path))
-        assert parts.count() > 3 and read_headers(parts).count() == 1
-        assert_rows(read_records(parts, {"a": "A"}), whole)
+    assert_rows(files.drop("file_id"), [("maps/left+out", "x y.tsv", 0, "A\r\n1\r\n")])
 
 
-def test_large_quoted_files_parse_alike_wherever_splits_begin(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("chunk_bytes", [9, 1500, 2**20])
+def test_stored_files_parse_alike_at_any_size_and_compression(
+    spark, tmp_path, monkeypatch, chunk_bytes
+):
     long_field = '"' + 'a line with "" in it\n\n' * 1000
     texts = [
         '\r\n"A"\t"B\nC"\n' + garbled(random.Random(4), 10**5),
@@ -79,18 +77,28 @@ def test_large_quoted_files_parse_alike_wherever_splits_begin(spark, tmp_path, m
         f"B\tA\n1\t{long_field}never closed",
         f"B\tA\n1\t{long_field}",
         "A" + "\tB" * 100,
+        "\r\nA\tB\n" + garbled(random.Random(3), 10**5),
+        f"A\n{BYTE_ORDER_MARK}1\n" * 9,
+        *("", "\n" * 30, "\n" * 30 + "A\n1", "A\n1\n\r", "A\n1\r", "A\n1\n\r\n"),
     ]
-    (tmp_path / "metadata").mkdir()
-    for number, text in enumerate(texts):
-        (tmp_path / "metadata" / f"{number}.tsv").write_bytes(text.encode())
-    files = read_text_folder(spark, str(tmp_path))
-    headers, records = read_headers(files).collect(), rows_of(read_records(files, {"a": "A"}))
-    monkeypatch.setattr(text_folder, "WHOLE_FILE_BYTES", 100)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4KB"}):
-        parts = read_text_folder(spark, str(tmp_path))
-        assert parts.count() > len(texts) + 2
-        assert sorted(read_headers(parts).collect()) == sorted(headers)
-        assert_rows(read_records(parts, {"a": "A"}), records)
+    packers, stored = {"": bytes, ".gz": gzip.compress, ".bz2": bz2.compress}, []
+    for text, folder, ending in product(texts, ["metadata", "other"], packers):
+        name, mark = f"{len(stored)}.tsv", BYTE_ORDER_MARK * (len(stored) % 2)
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / (name + ending)).write_bytes(packers[ending]((mark + text).encode()))
+        stored.append((len(stored), folder, name, text))
+
+    def content(files):
+        headers = read_headers(files).selectExpr("file_name", "to_json(header)")
+        return headers, read_records(files, {"a": "A"}).drop("file_id")
+
+    monkeypatch.setattr(text_chunks, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(text_chunks, "RANGE_BYTES", 7 * chunk_bytes)
+    parts = read_text_folder(spark, str(tmp_path))
+    assert (parts.count() > len(stored)) == (chunk_bytes < 2**20)
+    whole = small_frame(spark, stored, SCHEMAS["text_files"])
+    for found, expected in zip(content(parts), content(whole)):
+        assert_rows(found, rows_of(expected))
 
 
 def test_any_text_survives_an_export(spark, tmp_path):
