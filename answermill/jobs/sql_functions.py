@@ -24,7 +24,7 @@ from answermill.functions.text import fold_sql, identifier, string_sql
 from answermill.jobs.metadata import CODEBOOK
 from answermill.operators.code_lists import MAX_INLINE_CODES
 from answermill.operators.codebook import code_entries
-from answermill.operators.translate import Coding, read_codings
+from answermill.operators.translate import Coding, Measurements, read_codings
 from answermill.sources.publication import Place, select_sql
 from answermill.sources.versions import Version
 from answermill.sources.warehouse import METADATA, RAW, Warehouse, safe_name
@@ -46,7 +46,7 @@ SCALAR_FUNCTIONS = {
 }
 
 
-def install_functions(warehouse: Warehouse) -> None:
+def install_functions(warehouse: Warehouse, measurements: Measurements | None = None) -> None:
     """Give the session's SQL these functions, over the warehouse's stored codebook:
 
     - `code_text(number)`, the text by which a number meets the codebook.
@@ -59,22 +59,25 @@ def install_functions(warehouse: Warehouse) -> None:
     def renew(place: Place) -> None:
         layer, name = place
         if place == (METADATA, CODEBOOK) and warehouse.has(*place):
-            install_functions(warehouse)
+            install_functions(warehouse, measurements)
         elif layer == RAW:
             warehouse.spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS translate_{name}")
-            tables = warehouse.tables(RAW).items()
-            _define_translations(warehouse, {n: v for n, v in tables if safe_name(n) == name})
+            changed = {n: v for n, v in warehouse.tables(RAW).items() if safe_name(n) == name}
+            _define_translations(warehouse, changed, measurements)
 
     code_entries(warehouse.read(METADATA, CODEBOOK)).createOrReplaceTempView(ENTRIES_VIEW)
     for name, definition in SCALAR_FUNCTIONS.items():
         warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition}")
-    _define_translations(warehouse, warehouse.tables(RAW))
+    _define_translations(warehouse, warehouse.tables(RAW), measurements)
     warehouse.publication.follow("functions", renew)
 
 
-def _define_translations(warehouse: Warehouse, versions: dict[str, Version]) -> None:
+def _define_translations(
+    warehouse: Warehouse, versions: dict[str, Version], measurements: Measurements | None
+) -> None:
     tables = {name: version.read() for name, version in versions.items()}
-    codings = read_codings(warehouse.read(METADATA, CODEBOOK), tables) if tables else {}
+    codebook = warehouse.read(METADATA, CODEBOOK)
+    codings = read_codings(codebook, tables, measurements) if tables else {}
     for name, coding in codings.items():
         rows = _translation_sql(coding, tables[name], select_sql(versions[name]))
         warehouse.spark.sql(

@@ -21,7 +21,7 @@ from answermill.sources.scratch import checkpoint, measured
 # A column is aliased if earlier ones explain all but this share of its length.
 ALIAS_TOLERANCE = 1e-7
 
-# The cells of the rows that are folded in at once, and the triangles that meet in one place.
+# The cells of the rows that are folded in at once, and the triangles that meet in one task.
 BLOCK_CELLS = 2**21
 FAN_IN = 16
 
@@ -49,21 +49,20 @@ def triangle_of(
         if (triangle := _fold(map(to_matrix, blocks), width)).any():
             yield pa.record_batch({"triangle": [triangle.tobytes()]})
 
-    def merged(triangles: pa.Table) -> np.ndarray:
-        cells = (np.frombuffer(cell.as_py()) for cell in triangles["triangle"])
-        return _fold((triangle.reshape(width, width) for triangle in cells), width)
+    def unpacked(triangles: pa.Table) -> Iterator[np.ndarray]:
+        return (np.frombuffer(cell.as_py()).reshape(width, width) for cell in triangles["triangle"])
 
     def merge(triangles: pa.Table) -> pa.Table:
-        return pa.table({"triangle": [merged(triangles).tobytes()]})
+        return pa.table({"triangle": [_fold(unpacked(triangles), width).tobytes()]})
 
     triangles = rows.mapInArrow(fold_rows, _TRIANGLE_SCHEMA)
     while True:
         numbered = triangles.withColumn("number", F.monotonically_increasing_id())
         numbered, size = measured(numbered, n=F.count("*"))
         stored, n_triangles = checkpoint(numbered), size.get["n"]
-        if n_triangles <= FAN_IN:
-            return merged(stored.toArrow())
-        branch = F.pmod(F.xxhash64("number"), F.lit(n_triangles // FAN_IN))
+        if n_triangles <= 1:
+            return next(unpacked(stored.toArrow()), np.zeros((width, width)))
+        branch = F.pmod(F.xxhash64("number"), F.lit(-(-n_triangles // FAN_IN)))
         triangles = stored.groupBy(branch).applyInArrow(merge, _TRIANGLE_SCHEMA)
 
 

@@ -10,7 +10,7 @@ from answermill.jobs.metadata import CODEBOOK, Documentation, store_documentatio
 from answermill.jobs.sql_functions import install_functions
 from answermill.plans.inputs import COHORT_TABLES, respondent_warehouse
 from answermill.session import sibling_session
-from answermill.sources.tables import read_tables, table_path
+from answermill.sources.tables import MEASUREMENTS, read_tables, table_path
 from answermill.sources.warehouse import METADATA, Warehouse
 
 # Nothing here folds any text: the published columns themselves compare without case.
@@ -75,5 +75,5 @@ def _analyst_session(spark: SparkSession, data_dir: str, *tables: str) -> SparkS
     warehouse = respondent_warehouse(spark, data_dir, tables)
     warehouse.attach(METADATA, CODEBOOK, table_path(data_dir, "codebook"))
     opened = Warehouse.open(sibling_session(spark), warehouse.root)
-    install_functions(opened)
+    install_functions(opened, MEASUREMENTS)
     return opened.spark

@@ -38,10 +38,13 @@ def indicators(values):
 
 def dense_fit(columns, y):
     """(term, aliased, estimate, std_error, df_residual), adding one column after the other."""
-    kept = {}
-    for name, column in columns.items():
-        if np.linalg.matrix_rank(np.column_stack([*kept.values(), column])) > len(kept):
-            kept[name] = column
+    kept, basis = {}, []
+    for name, rest in columns.items():
+        for unit in basis:
+            rest = rest - (rest * unit).sum() * unit
+        if np.abs(rest).max() > 1e-8 * np.abs(columns[name]).max():
+            kept[name] = columns[name]
+            basis.append(rest / np.sqrt((rest * rest).sum()))
     inverse = np.linalg.pinv(x := np.column_stack(list(kept.values())))
     estimates, degrees = inverse @ y, len(y) - len(kept)
     errors = np.linalg.norm(inverse, axis=1) * np.linalg.norm(y - x @ estimates) / degrees**0.5
