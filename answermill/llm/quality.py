@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from answermill.functions.expressions import let_sql
 from answermill.llm.chi_square import chi_square_quantile
 from answermill.llm.corpus import TEXT_SQL, row_key, without_rows, words_sql
-from answermill.llm.robust_covariance import fit_robust_estimates, squared_distance
+from answermill.llm.robust_covariance import (
+    fit_robust_estimates,
+    shrink_estimates,
+    squared_distance,
+)
 from answermill.sources.scratch import ScratchFolder
 
 MIN_WORDS = 50
@@ -19,15 +23,16 @@ MAX_REPEAT_PERCENT = 50
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# The coordinates of a document, transformed to even out their variance, each with the least
-# standard deviation that it is given, however alike the documents of a source are.
+# The coordinates of a document, each with the number n of independent trials behind it. They are
+# transformed so that chance alone gives them a variance of about 1 / 4n. Characters of a kind come
+# a word at a time, and a repetition covers at least six words.
 FEATURES = {
-    "ln(word_chars / n_words)": 0.05,
-    "asin(sqrt(n_symbols / word_chars))": 0.025,
-    "asin(sqrt(n_capitals / word_chars))": 0.04,
-    "asin(sqrt(n_non_letters / word_chars))": 0.05,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.15,
-    "asin(sqrt(n_repeat_words / n_words))": 0.15,
+    "ln(word_chars / n_words)": "n_words",
+    "asin(sqrt(n_symbols / word_chars))": "n_words",
+    "asin(sqrt(n_capitals / word_chars))": "n_words",
+    "asin(sqrt(n_non_letters / word_chars))": "n_words",
+    "asin(sqrt(n_dup_lines / n_lines))": "n_lines",
+    "asin(sqrt(n_repeat_words / n_words))": "n_words / 6",
 }
 
 _JUDGED_COLUMNS = ("text", "lang", "source")
@@ -38,37 +43,38 @@ def judge_quality(
     *,
     support: float = 0.7,
     confidence: float = 0.99999,
-    min_group_size: int = 50,
+    prior_texts: float = 50,
 ) -> DataFrame:
     """Per row: doc_id, the `COUNTS`, base_failed, kept, distance and row_key.
 
     A text fails the base rules with under 50 words, or with over half of them in three-word
     windows that recur in it. The others yield a minimum-covariance-determinant estimate of
-    `FEATURES` per language and source, in which copies of a text count once. A text is kept if its
-    squared Mahalanobis distance is within the chi-square quantile at `confidence`. A source with
-    fewer than `min_group_size` texts is held against its whole language instead.
+    `FEATURES` per language and source, in which copies of a text count once. That is drawn towards
+    the estimate for the whole language, halfway if the source has `prior_texts`. A text is kept if
+    its squared Mahalanobis distance is within the chi-square quantile at `confidence`. One that is
+    shorter than usual varies more by chance, which its distance allows for.
 
     A null text has no words and fails. A null language or source is a group of its own. Every row
     gets its own verdict, whether or not its id is null or repeated, and equal texts of a group get
-    the same. Other columns are ignored, and no rows give no rows.
+    the same. A very long text is judged whole, in O(n log n). Other columns are ignored, and no
+    rows give no rows.
     """
-    spark = documents.sparkSession
+    spark, size = documents.sparkSession, len(FEATURES)
     counted = ScratchFolder(spark, "text-statistics").store(_statistics(documents))
     of_source = "named_struct('lang', lang, 'source', source, 'all_sources', false)"
-    of_language = "named_struct('lang', lang, 'source', string(NULL), 'all_sources', true)"
+    of_language = "named_struct('lang', {}, 'source', string(NULL), 'all_sources', true)"
     with ScratchFolder(spark, "points") as scratch:
         texts = counted.where("NOT base_failed").select(
-            "lang", "source", "point", "row_key.content"
+            "lang", "source", "point", "errors", "row_key.content"
         )
         texts = scratch.store(texts.distinct())
-        points = texts.selectExpr(f"explode(array({of_source}, {of_language})) AS group", "point")
-        estimates = fit_robust_estimates(points, list(FEATURES.values()), support)
-
-    judged = counted.withColumn("squared", F.lit(None))
-    for group, min_size in ((of_source, min_group_size), (of_language, 1)):
-        squared = F.when(F.col("n_points") >= min_size, squared_distance(len(FEATURES)))
-        judged = estimates.join_to(judged.withColumn("group", F.expr(group)))
-        judged = judged.select(*counted.columns, F.coalesce("squared", squared).alias("squared"))
+        groups = f"explode(array({of_source}, {of_language.format('lang')})) AS group"
+        estimates = fit_robust_estimates(texts.selectExpr(groups, "point", "errors"), size, support)
+
+    language = F.expr(of_language.format("group.lang"))
+    estimates = shrink_estimates(estimates, language, size, prior_texts)
+    judged = estimates.join_to(counted.withColumn("group", F.expr(of_source)))
+    judged = judged.withColumn("squared", squared_distance(size) / _inflation(size))
     is_typical = F.col("squared") <= chi_square_quantile(confidence, len(FEATURES))
     return judged.select(
         "row_key.doc_id",
@@ -86,6 +92,13 @@ def drop_low_quality(documents: DataFrame, **settings) -> DataFrame:
     return without_rows(documents, row_key(*_JUDGED_COLUMNS), rejected)
 
 
+def _inflation(size: int) -> Column:
+    """How much more a short text varies than a usual one: the share that is chance grows."""
+    shares = (f"least(power(floors[{i}], 2) * precision[{i * (size + 1)}], 1)" for i in range(size))
+    chance = f"({' + '.join(shares)}) / {size}"
+    return F.expr(f"1 + {chance} * greatest(power(errors[0] / floors[0], 2) - 1, 0)")
+
+
 def _statistics(documents: DataFrame) -> DataFrame:
     counts = {
         "n_words": "size(words)",
@@ -101,6 +114,7 @@ def _statistics(documents: DataFrame) -> DataFrame:
     lines = rf"filter(split({TEXT_SQL}, '\n'), line -> line RLIKE r'\S')"
     record = let_sql("lines", lines, let_sql("chars", "array_join(words, '')", record))
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
+    errors = ", ".join(f"0.5 / sqrt({n_trials})" for n_trials in FEATURES.values())
     return (
         documents.select(
             row_key(*_JUDGED_COLUMNS),
@@ -110,6 +124,7 @@ def _statistics(documents: DataFrame) -> DataFrame:
         )
         .withColumn("base_failed", F.expr(base_failed))
         .withColumn("point", F.expr(f"if(base_failed, NULL, array({', '.join(FEATURES)}))"))
+        .withColumn("errors", F.expr(f"if(base_failed, NULL, array({errors}))"))
     )
 
 

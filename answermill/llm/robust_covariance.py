@@ -2,14 +2,16 @@
 
 The estimate is the mean and covariance of that share of a group's points whose covariance has the
 least determinant. It is found by the concentration steps of Rousseeuw and Van Driessen (1999),
-started from the points nearest the median, and regularised as in Boudt et al. (2020). Each step is
-one aggregation over all points; the matrices are inverted by array expressions.
+started from the points nearest the median. Each step is one aggregation over all points; the
+matrices are inverted by array expressions.
+
+Points may coincide in some direction, but none is known more finely than its sampling error. So
+while a covariance is inverted, a pivot below the group's typical squared error is raised to that.
+A covariance whose pivots are all larger is not changed at all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,28 +25,72 @@ SHELLS_PER_DOUBLING = 64
 # Steps go on while any group's log determinant falls by more than this.
 MIN_GAIN = 0.01
 
+ESTIMATE = ("n_points", "centre", "scatter", "floors", "precision")
+
+# The interquartile range of a standard normal variable.
+_NORMAL_IQR = 1.349
+
 
-def fit_robust_estimates(points: DataFrame, floors: Sequence[float], support: float) -> Lookup:
-    """From (group, point) rows, a lookup by group of `n_points`, `centre` and `precision`.
+def fit_robust_estimates(points: DataFrame, size: int, support: float) -> Lookup:
+    """From (group, point, errors) rows, a lookup by group of the `ESTIMATE` columns.
 
-    `support` is the share of points that an estimate rests on. `floors` are standard deviations,
-    one per coordinate, that are added to the scatter. They keep it invertible where points
-    coincide, and bound the determinant from below, so the steps always end.
+    `support` is the share of points that an estimate rests on. `errors` are the positive standard
+    errors of a point's `size` coordinates, and `floors` their geometric means in the group. Those
+    bound the determinant from below, so the steps always end.
     """
-    size = len(floors)
-    medians = _array(f"median(round(point[{i}], 3))" for i in range(size))
-    scales = _matrix(size, lambda i, j: f"{(i == j) / floors[i] ** 2!r}D")
-    start = points.groupBy("group").agg(F.expr(medians).alias("centre"))
-    start = start.selectExpr("*", f"{scales} AS precision", "double('inf') AS least_log_det")
+    quartiles = (f"percentile(round(point[{i}], 3), array(0.25, 0.5, 0.75))" for i in range(size))
+    start = points.groupBy("group").agg(
+        F.expr(_array(quartiles)).alias("q"),
+        F.expr(_array(f"exp(avg(ln(errors[{i}])))" for i in range(size))).alias("floors"),
+    )
+    scale = "power(greatest((q[{0}][2] - q[{0}][0]) / {1}D, floors[{0}]), -2)"
+    start = start.selectExpr(
+        "group",
+        "floors",
+        "transform(q, own -> own[1]) AS centre",
+        _matrix(size, lambda i, j: scale.format(i, _NORMAL_IQR) if i == j else "0D") + " precision",
+        "double('inf') AS least_log_det",
+    )
     estimates = Lookup(start, ["group"])
     while True:
         moments = _central_moments(estimates.join_to(points), size, support)
-        improved, step = measured(_estimates(moments, floors, support), gain=F.max("gain"))
+        improved, step = measured(_estimates(moments, size, support), gain=F.max("gain"))
         estimates = Lookup(improved, ["group"])
         if (step.get["gain"] or 0) <= MIN_GAIN:
             return estimates
 
 
+def shrink_estimates(estimates: Lookup, parent: Column, size: int, prior_points: float) -> Lookup:
+    """Mix each group's estimate with that of its `parent` group, the more the fewer points it has.
+
+    The result has the mean and covariance of the mixture, in which a group of `prior_points` has
+    half the weight. The weight goes with the square of the size, since an estimate from a handful
+    of points is not yet robust. A group that is its own parent stays as it is.
+    """
+    others = estimates.rows.select("group", F.struct(*ESTIMATE)).toDF("parent", "prior")
+    weight = f"power(n_points, 2) / (power(n_points, 2) + {float(prior_points) ** 2!r}D)"
+
+    def mixed(cell: str) -> str:
+        return f"(weight * {cell} + (1 - weight) * prior.{cell})"
+
+    def covariance(i: int, j: int) -> str:
+        gaps = " * ".join(f"(centre[{k}] - prior.centre[{k}])" for k in (i, j))
+        return f"{mixed(f'scatter[{i * size + j}]')} + weight * (1 - weight) * {gaps}"
+
+    mixtures = (
+        Lookup(others, ["parent"])
+        .join_to(estimates.rows.withColumns({"parent": parent, "weight": F.expr(weight)}))
+        .selectExpr(
+            "group",
+            "n_points",
+            f"{_array(mixed(f'centre[{i}]') for i in range(size))} AS centre",
+            f"{_matrix(size, covariance)} AS scatter",
+            f"{_array(mixed(f'floors[{i}]') for i in range(size))} AS floors",
+        )
+    )
+    return Lookup(mixtures.selectExpr("*", f"{_inverse_sql(size)}.cells AS precision"), ["group"])
+
+
 def squared_distance(size: int) -> Column:
     """The squared Mahalanobis distance of `point` from the estimate in the same row."""
     gap = [f"(point[{i}] - centre[{i}])" for i in range(size)]
@@ -62,6 +108,7 @@ def _central_moments(points: DataFrame, size: int, support: float) -> DataFrame:
     terms = {f"m{i}": f"point[{i}]" for i in range(size)}
     terms |= {f"m{i}_{j}": f"point[{i}] * point[{j}]" for i, j in _pairs(size)}
     shell = F.floor(F.log2(1 + squared_distance(size)) * SHELLS_PER_DOUBLING).alias("shell")
+    terms |= {f"floor{i}": f"floors[{i}]" for i in range(size)}
     shells = points.groupBy("group", "least_log_det", shell).agg(
         F.count("*").alias("n"), *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
     )
@@ -78,36 +125,36 @@ def _central_moments(points: DataFrame, size: int, support: float) -> DataFrame:
     )
 
 
-def _estimates(moments: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
-    size = len(floors)
+def _estimates(moments: DataFrame, size: int, support: float) -> DataFrame:
     # The central part of a normal cloud scatters less than the whole, by this factor.
     shrinkage = chi_square_cdf(chi_square_quantile(support, size), size + 2) / support
 
     def covariance(i: int, j: int) -> str:
-        raw = f"(m{min(i, j)}_{max(i, j)} - m{i} * m{j})"
-        return f"{raw} / {shrinkage!r}D + {(i == j) * floors[i] ** 2!r}D"
+        return f"(m{min(i, j)}_{max(i, j)} - m{i} * m{j}) / {shrinkage!r}D"
 
-    inverted = moments.selectExpr(
-        "*", f"{_inverse_sql(_matrix(size, covariance), size)} AS inverse"
-    )
+    floors = f"{_array(f'floor{i}' for i in range(size))} AS floors"
+    scatters = moments.selectExpr("*", floors, f"{_matrix(size, covariance)} AS scatter")
+    inverted = scatters.selectExpr("*", f"{_inverse_sql(size)} AS inverse")
     return inverted.selectExpr(
         "group",
         "n_points",
         f"{_array(f'm{i}' for i in range(size))} AS centre",
+        "scatter",
+        "floors",
         "inverse.cells AS precision",
         "least_log_det - inverse.log_det AS gain",
         "least(least_log_det, inverse.log_det) AS least_log_det",
     )
 
 
-def _inverse_sql(matrix: str, size: int) -> str:
-    """Gauss-Jordan inversion of a positive definite matrix, with its log determinant."""
+def _inverse_sql(size: int) -> str:
+    """Gauss-Jordan inversion of `scatter`, no pivot below `floors`, with its log determinant."""
     row, column = f"int(c div {size})", f"(c % {size})"
-    pivot = f"m.cells[k * {size + 1}]"
+    pivot = f"greatest(m.cells[k * {size + 1}], floors[k] * floors[k])"
     eliminated = f"v - m.cells[{row} * {size} + k] * m.cells[k * {size} + {column}] / {pivot}"
     return f"""aggregate(
         sequence(0, {size - 1}),
-        named_struct('cells', {matrix}, 'log_det', 0D),
+        named_struct('cells', scatter, 'log_det', 0D),
         (m, k) -> named_struct(
             'cells', transform(m.cells, (v, c) -> CASE
                 WHEN {row} = k THEN if({column} = k, 1D, v) / {pivot}

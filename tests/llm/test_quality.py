@@ -2,13 +2,15 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from answermill.llm import queries
-from answermill.llm.quality import drop_low_quality
+from answermill.llm.chi_square import chi_square_cdf, chi_square_quantile
+from answermill.llm.quality import drop_low_quality, judge_quality
 from answermill.llm.robust_covariance import fit_robust_estimates
 from answermill.runtime import small_frame
 from tests.conftest import given_tables
-from tests.llm.corpus import documents_of, junk, prose, read_rows, words_of
+from tests.llm.corpus import DOCUMENTS, documents_of, junk, prose, read_rows, words_of
 from tests.support.compare import assert_rows
 
 
@@ -46,6 +48,31 @@ def test_junk_goes_although_copies_fill_the_source_and_ids_are_unreliable(spark)
     assert_rows(kept.select("doc_id", "text"), zip(ids, clean))
 
 
+def plain_estimate(points, support):
+    """Concentration steps with a full sort, from many random starts."""
+    chance, found = np.random.default_rng(0), []
+    for _ in range(20):
+        central = chance.permutation(points)[:5]
+        for _ in range(40):
+            gaps = points - central.mean(axis=0)
+            distances = (gaps @ np.linalg.inv(np.cov(central.T)) * gaps).sum(axis=1)
+            central = points[np.argsort(distances)[: int(np.ceil(support * len(points)))]]
+        found.append((central.mean(axis=0), np.cov(central.T, bias=True)))
+    centre, scatter = min(found, key=lambda estimate: np.linalg.det(estimate[1]))
+    return centre, scatter * support / chi_square_cdf(chi_square_quantile(support, 2), 4)
+
+
+def test_a_source_with_a_style_of_its_own_is_judged_alike_at_any_size(spark):
+    rows = [(-1, prose(n, 150), "en", "web", 0) for n in range(900)]
+    for size in (1, 30, 49, 50):
+        rows += [(size, prose(n, 150).title(), "en", f"titles {size}", 0) for n in range(size)]
+    judged = judge_quality(small_frame(spark, rows, DOCUMENTS))
+    by_size = judged.groupBy("doc_id").agg(F.count_if("kept"), F.avg("distance")).collect()
+    n_kept, distance = ({row[0]: row[column] for row in by_size} for column in (1, 2))
+    assert n_kept == {-1: 900, 1: 0, 30: 30, 49: 49, 50: 50}
+    assert distance[30] > distance[49] and abs(distance[49] - distance[50]) < 0.1
+
+
 def test_estimates_ignore_a_cluster_of_outliers(spark):
     chance = np.random.default_rng(0)
     shapes = {"rising": [[1, 0.8], [0.8, 1]], "falling": [[4, -1], [-1, 1]]}
@@ -54,7 +81,7 @@ def test_estimates_ignore_a_cluster_of_outliers(spark):
         cloud = [*chance.multivariate_normal([3, -2], shape, 3000), *chance.normal(30, 1, (300, 2))]
         rows += [(name, point.tolist()) for point in cloud]
     points = small_frame(spark, rows, "group string, point array<double>")
-    estimates = fit_robust_estimates(points, [0.01, 0.01], support=0.75)
+    estimates = fit_robust_estimates(points.withColumn("errors", F.lit([0.01] * 2)), 2, 0.75)
     found = {
         row.group: row for row in estimates.join_to(points.select("group").distinct()).collect()
     }
@@ -63,4 +90,9 @@ def test_estimates_ignore_a_cluster_of_outliers(spark):
         assert np.allclose(
             np.linalg.inv(np.reshape(found[name].precision, (2, 2))), shape, rtol=0.3
         )
+        centre, scatter = plain_estimate(np.array([p for group, p in rows if group == name]), 0.75)
+        assert np.allclose(found[name].centre, centre, atol=0.03)
+        assert np.allclose(found[name].precision, np.linalg.inv(scatter).ravel(), rtol=0.15)
+        volumes = np.linalg.det([np.reshape(found[name].scatter, (2, 2)), scatter])
+        assert np.isclose(*volumes, rtol=0.02)
     assert np.allclose(found["constant"].precision, [1e4, 0, 0, 1e4])
