@@ -19,6 +19,9 @@ ALPHABET = "".join(CHARACTER_CLASSES)
 # language that the samples lack from looking random.
 CLASS_WEIGHT = 0.25
 
+# What it costs, in log-likelihood, to begin or end a random stretch in the middle of a word.
+CUT_COST = 5.0
+
 # Words that are common in source code, and that a corpus of prose may lack.
 CODE_WORDS = """
     abstract account add application array base buffer build cache callback check class client
@@ -61,13 +64,31 @@ class RandomnessModel:
 
     log_ratios: tuple[float, ...]
 
-    def log_ratio_sql(self, value: str) -> str:
-        """SQL for the log-likelihood ratio of a string of one or more characters of `ALPHABET`."""
+    def log_ratio_sql(self, value: str, min_length: int) -> str:
+        """SQL for the greatest log-likelihood ratio of any stretch of a string over `ALPHABET`.
+
+        So the ordinary words of a prefix or a path cannot outweigh a key that they touch. A stretch
+        has at least `min_length` characters, and pays `CUT_COST` for each end that is at neither a
+        separator nor an end of the string. The result is never below 0.
+        """
         table = f"from_json('{list(self.log_ratios)}', 'array<double>')"
         codes = f"transform(split({value}, ''), letter -> instr('{ALPHABET}', letter) - 1)"
         step = f"if(i = 0, 0D, {table}[codes[i - 1] * {len(ALPHABET)} + code])"
+        cost = f"if(get(codes, {{}}) < {ALPHABET.index(CHARACTER_CLASSES[-1])}, {CUT_COST}D, 0D)"
+        # One pass sums the steps up to the last letter, and up to the latest possible first one.
+        first = f"last - {min_length - 1}"
+        to_last = "sums.to_last + steps[last]"
+        to_first = f"sums.to_first + zeroifnull(get(steps, {first}))"
+        opening = cost.format(f"{first} - 1")
+        start = f"least(sums.start, if({first} < 0, NULL, {to_first} + {opening}))"
+        best = f"""aggregate(
+            sequence(0, size(codes) - 1),
+            struct(0D AS to_last, 0D AS to_first, double('inf') AS start, 0D AS best),
+            (sums, last) -> struct({to_last} AS to_last, {to_first} AS to_first, {start} AS start,
+                greatest(sums.best, {to_last} - {start} - {cost.format("last + 1")}) AS best),
+            sums -> sums.best)"""
         steps = f"transform(codes, (code, i) -> {step})"
-        return let_sql("codes", codes, f"aggregate({steps}, 0D, (total, step) -> total + step)")
+        return let_sql("codes", codes, let_sql("steps", steps, best))
 
 
 def train_model(samples: DataFrame) -> RandomnessModel:

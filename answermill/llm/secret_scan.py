@@ -25,7 +25,8 @@ PATTERNS = {
 }
 RANDOM = "random"
 
-# Runs of the model's alphabet from this length on are tested, and are secrets above this ratio.
+# Runs of the model's alphabet from this length on are tested. One is a secret, as a whole, if
+# any stretch of it, of that length or more, is above this ratio.
 MIN_RANDOM_LENGTH = 16
 MIN_LOG_RATIO = 10.0
 
@@ -35,13 +36,14 @@ def secret_spans(model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO) -
 
     The kinds are those of `PATTERNS`, then `RANDOM`; spans sort by start, then in that order.
     Each kind is searched on its own, leftmost first, so spans of different kinds may overlap. The
-    span of an assignment is its value. A null or empty text has no spans.
+    span of an assignment is its value. A null or empty text has no spans, and a very long one is
+    searched whole, in about linear time.
     """
     rules = {
         kind: (pattern, group, f"length(hit.value) >= {min_length}")
         for kind, (pattern, group, min_length) in PATTERNS.items()
     }
-    looks_random = f"{model.log_ratio_sql('hit.value')} > {min_log_ratio}"
+    looks_random = f"{model.log_ratio_sql('hit.value', MIN_RANDOM_LENGTH)} > {min_log_ratio}"
     rules[RANDOM] = (f"[A-Za-z0-9+/_-]{{{MIN_RANDOM_LENGTH},}}", 0, looks_random)
     found = [
         f"""transform(filter({_hits_sql(pattern, group)}, hit -> {test}), hit -> struct(

@@ -8,7 +8,7 @@ import string
 import pytest
 
 from answermill.llm import queries
-from answermill.llm.markov import labelled_samples, train_model
+from answermill.llm.markov import ALPHABET, CUT_COST, labelled_samples, train_model
 from answermill.llm.secret_scan import find_secrets, mask_secrets
 from tests.llm.corpus import MADE_UP_HEX, MADE_UP_KEY, documents_of, prose
 from tests.support.compare import assert_rows, plan_of
@@ -63,6 +63,26 @@ def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     assert [UNSEEN_IDENTIFIERS[n - len(keys)] for n in flagged if n >= len(keys)] == []
 
 
+@pytest.mark.parametrize("prefix", ["production_service_account_", "com/services/incoming/hook/"])
+def test_keys_are_found_inside_paths_and_after_prefixes(spark, model, prefix):
+    chance, letters = random.Random(1), string.digits + string.ascii_letters
+    texts = [prefix + "".join(chance.choices(letters, k=24)) for _ in range(200)]
+    assert find_secrets(documents_of(spark, texts), model).where("size(spans) > 0").count() >= 190
+
+
+def test_the_ratio_is_that_of_the_best_of_all_stretches(spark, model):
+    def plain(value):
+        codes = [ALPHABET.index(letter) for letter in value]
+        steps = [model.log_ratios[a * len(ALPHABET) + b] for a, b in zip(codes, codes[1:])]
+        costs = [0, *(CUT_COST * letter.isalnum() for letter in value), 0]
+        stretches = ((i, j) for j in range(len(codes)) for i in range(j - 4))
+        return max([0.0, *(sum(steps[i:j]) - costs[i] - costs[j + 2] for i, j in stretches)])
+
+    values = ["x", MADE_UP_HEX, f"path/to/{MADE_UP_KEY}/index", *UNSEEN_IDENTIFIERS]
+    scored = documents_of(spark, values).selectExpr("text", model.log_ratio_sql("text", 6))
+    assert_rows(scored, [(value, plain(value)) for value in values])
+
+
 def test_masking_covers_overlaps_once_and_touches_nothing_else(spark, model):
     cases = {
         None: None,
