@@ -12,6 +12,10 @@ import numpy as np
 # The program is solved once it is within this share of its lower bound.
 GAP = 5e-4
 
+# At the start a piece is priced at its share of the capacity to this power. Of patterns that are
+# equally full, that prefers those of long pieces, which are the hardest to place.
+START_EXPONENT = 1.002
+
 _EPSILON = 1e-9
 
 
@@ -43,7 +47,7 @@ def solve_relaxation(
     sizes: np.ndarray, demands: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and their fractional uses, by the revised simplex method."""
-    basis = _greedy_basis(sizes, demands, capacity)
+    basis = _first_basis(sizes, demands, capacity)
     bound = sizes @ demands / capacity
     while True:
         prices = basis.inverse.sum(axis=0)
@@ -100,15 +104,22 @@ class _Basis:
         return row
 
 
-def _greedy_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> _Basis:
-    """A good start: patterns filled largest first from the pieces that are still alone."""
+def _first_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> _Basis:
+    """Generate columns until no piece is alone any more, at stabilised prices.
+
+    The dual prices of a basis of lone pieces swing for thousands of rounds. Those of a plan without
+    waste are known beforehand, as the pieces' shares of the capacity, so the knapsack uses those.
+    """
     basis, is_alone = _Basis(demands), np.ones(len(sizes), bool)
-    while is_alone.any():
-        left = np.maximum(basis.uses.astype(np.int64), 1) * is_alone
-        pattern = _largest_first(sizes, left, capacity)
-        held = np.flatnonzero(pattern)
-        is_alone[held[np.argmin(basis.uses[held] / pattern[held])]] = False
-        basis.enter(pattern)
+    while len(alone := np.flatnonzero(is_alone)):
+        prices = (sizes[alone] / capacity) ** START_EXPONENT
+        offers = np.zeros((len(alone), len(sizes)))
+        offers[:, alone] = best_patterns(sizes[alone], prices, capacity)
+        for piece, pattern in zip(alone[::-1], offers[::-1]):
+            held = np.flatnonzero(pattern)
+            if is_alone[held].all():
+                is_alone[held[np.argmin(basis.uses[held] / pattern[held])]] = False
+                basis.enter(pattern)
     return basis
 
 

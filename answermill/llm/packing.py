@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from answermill.functions.expressions import constant
+from answermill.functions.expressions import constant, let_sql
 from answermill.llm.cutting_stock import cutting_plan
 from answermill.llm.prefix_sums import with_prefix_sums
 from answermill.llm.tokens import TOKEN_ID, tokenize
@@ -117,9 +117,11 @@ def _cut(encoded: DataFrame, capacity: int, grain: int) -> DataFrame:
     n_pieces = f"{n_whole} + ceil(n_tokens % {capacity} / {grain})"
     start = f"least(n, {n_whole}) * {capacity} + greatest(n - {n_whole}, 0) * {grain}"
     length = f"if(n < {n_whole}, {capacity}, least({grain}, n_tokens - ({start})))"
-    ids = f"substring(token_ids, int(({start}) * {_ID_BYTES} + 1), int({length} * {_ID_BYTES}))"
+    ids = f"substring(all_ids, int(({start}) * {_ID_BYTES} + 1), int({length} * {_ID_BYTES}))"
     piece = f"struct({start} AS start, {length} AS length, {ids} AS token_ids)"
-    pieces = f"inline(transform(sequence(0, {n_pieces} - 1), n -> {piece}))"
+    # Each mention of the column itself would copy the whole document.
+    pieces = f"transform(sequence(0, {n_pieces} - 1), n -> {piece})"
+    pieces = f"inline({let_sql('all_ids', 'token_ids', pieces)})"
     cut = encoded.selectExpr("row_number", "doc_id", "n_tokens AS doc_tokens", pieces)
     return cut.withColumn("piece_key", F.struct("row_number", "start")).drop("row_number")
 

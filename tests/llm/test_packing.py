@@ -1,4 +1,5 @@
 from collections import defaultdict
+from functools import cache
 from itertools import product
 
 import numpy as np
@@ -64,3 +65,18 @@ def test_pricing_matches_trying_every_pattern():
     fitting = [np.array(counts) for counts in product(range(9), repeat=4) if counts @ sizes <= 25]
     best = [max(pattern @ prices for pattern in fitting if pattern[piece]) for piece in range(4)]
     assert best_patterns(sizes, prices, 25) @ prices == pytest.approx(best)
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_plans_are_within_one_sequence_of_trying_every_plan(seed):
+    chance = np.random.default_rng(seed)
+    sizes, demands = np.sort(chance.choice(range(5, 30), 4, False)), chance.integers(1, 9, 4)
+    patterns = [counts for counts in product(range(9), repeat=4) if 0 < counts @ sizes <= 40]
+
+    @cache
+    def fewest(left):
+        rests = {tuple(max(n - used, 0) for n, used in zip(left, p)) for p in patterns} - {left}
+        return min((1 + fewest(rest) for rest in rests), default=0)
+
+    n_sequences = sum(times for _, times in cutting_plan(sizes, demands, 40))
+    assert 0 <= n_sequences - fewest(tuple(demands.tolist())) <= 1
