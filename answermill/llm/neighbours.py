@@ -1,34 +1,46 @@
-"""Approximate nearest neighbours by inner product, over an index of kd-trees.
+"""Approximate nearest neighbours by inner product, over one kd-tree of random projections.
 
-Vectors are dealt to cells of bounded size by a hash of their id, so copies of one vector make no
-cell hot. A block of queries walks a whole stripe of cells in one task, one cell in memory at a time,
-and carries its best scores along. So queries and results are shuffled per stripe, not per cell.
+The tree's top levels part the vectors into cells of bounded size, each a file with its own subtree
+and a box around it. Neighbouring cells form a stripe. Queries with the same home cell travel as a
+block, which walks that stripe from the nearest cell outwards with one cell in memory at a time.
+Only then is a query sent to other stripes, and only to those within its stopping radius.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from answermill.llm.cell_tree import CellTree, StoredCell
 from answermill.llm.chi_square import chi_square_quantile
-from answermill.llm.projected_search import Cell, KdTree, lift, projection, search_cells
+from answermill.llm.projected_search import KdTree, projection, search_cells
 from answermill.llm.task_files import map_arrays, new_file_path, write_arrays
 from answermill.operators.skew import Lookup
 from answermill.runtime import SHUFFLE_PARTITIONS
 from answermill.sources.filesystem import qualified
+from answermill.sources.scratch import ScratchFolder
 
-_CELLS = "dimensions int, cell bigint, path string"
+# A region of the top levels is cut out by at least this many sampled vectors.
+MIN_REGION_SAMPLES = 32
+
+_TREES = "dimensions int, tree string, n_parts bigint"
+_CELLS = "dimensions int, cell bigint, path string, lows array<double>, highs array<double>"
+_WALKS = """
+    dimensions int, stripe bigint, number bigint, vec_id bigint, embedding array<double>,
+    point array<double>, floor double, reach double, ids array<bigint>, scores array<double>"""
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """`cells` lists the stored cells: (dimensions, cell, path)."""
+    """`trees` lists the top levels for each length of vector, and `cells` the cells below them."""
 
+    trees: DataFrame
     cells: DataFrame
 
     def search(
@@ -47,32 +59,35 @@ class VectorIndex:
         own id, nor vectors of another length. Unusable queries (see `build_index`) get no rows;
         queries that share an id share one list.
         """
+        scratch, trees = ScratchFolder(queries.sparkSession, "search"), _by_length(self.trees)
+        stripes = scratch.store(trees.join_to(self._stripes(stripe_cells)))
+        known = trees.join_to(_usable(queries, "array<double>").distinct()).dropna(subset="tree")
+        placed = _with_cells(known, lambda tree, vectors, _: tree.query_points(vectors))
+        placed = scratch.store(placed.withColumn("stripe", F.expr(f"cell DIV {stripe_cells}")))
+        sizes = placed.groupBy("dimensions", "cell").count()
+        number = F.expr(f"xxhash64(cell, pmod(xxhash64(hash), ceil(count / {block_rows})))")
+        asked = Lookup(sizes, ["dimensions", "cell"]).join_to(placed)
+        asked = asked.withColumns({"number": number, "floor": F.lit(-np.inf)})
+
+        walks = at_home = scratch.store(_walk(asked, stripes, k, confidence))
+        if not stripes.where("stripe > 0").isEmpty():
+            walks = at_home.union(_walk(_further_visits(at_home, stripes), stripes, k, confidence))
+        found = walks.selectExpr("vec_id", "inline(arrays_zip(ids, scores))")
+        nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (
+            found.toDF("query_id", "vec_id", "score")
+            .select("query_id", F.row_number().over(nearest).alias("rank"), "vec_id", "score")
+            .where(F.col("rank") <= k)
+        )
 
-        def search_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block, paths in zip(batch["block"], batch["paths"]):
-                    asked = pa.Table.from_struct_array(block.values)
-                    yield _search_stripe(asked, paths.as_py(), k, confidence)
-
-        blocks = _dealt(queries, block_rows, "number").groupBy("dimensions", "number")
-        blocks = blocks.agg(F.collect_list(F.struct("vec_id", "embedding")).alias("block"))
-        stripes = self.cells.groupBy("dimensions", F.expr(f"cell div {stripe_cells} AS stripe"))
-        stripes = stripes.agg(F.expr("sort_array(collect_list(struct(cell, path))).path AS paths"))
-        # Few bytes stand for much work here, so the tasks must not be merged by their size.
-        n_tasks = int(queries.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-        counts = stripes.groupBy("dimensions").agg(F.max("stripe").alias("last_stripe"))
-        found = (
-            Lookup(counts, ["dimensions"])
-            .join_to(blocks)
-            .withColumn("stripe", F.expr("explode(sequence(0, last_stripe))"))
-            .join(stripes, ["dimensions", "stripe"])
-            .repartition(n_tasks, "number", "stripe")
-            .select("block", "paths")
-            .mapInArrow(search_stripes, "query_id bigint, vec_id bigint, score double")
+    def _stripes(self, stripe_cells: int) -> DataFrame:
+        """(dimensions, stripe, cells, lows, highs)."""
+        edge = "reduce(cells.{0}, cells[0].{0}, (a, b) -> zip_with(a, b, (x, y) -> {1}(x, y))) {0}"
+        return (
+            self.cells.groupBy("dimensions", F.expr(f"cell DIV {stripe_cells} AS stripe"))
+            .agg(F.expr("sort_array(collect_list(struct(cell, path, lows, highs))) AS cells"))
+            .selectExpr("*", edge.format("lows", "least"), edge.format("highs", "greatest"))
         )
-        nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
-        return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def build_index(
@@ -81,10 +96,14 @@ def build_index(
     *,
     n_projections: int = 10,
     cell_rows: int = 2**14,
+    sample_rows: int = 2**19,
     seed: int = 0,
 ) -> VectorIndex:
     """Index every usable (vec_id, embedding) row in a new folder.
 
+    The top levels are fitted to about `sample_rows` of the vectors of each length. If that is too
+    few to cut out every cell, each region is dealt to several cells by a hash.
+
     A row is unusable if its id is null, or its vector is null, empty, zero, or has a null or
     non-finite component. A repeated row is indexed once. Other columns are ignored, and no rows
     make an index that finds nothing.
@@ -92,53 +111,141 @@ def build_index(
     spark = vectors.sparkSession
     folder = qualified(spark, folder)
 
+    def uncut(row: dict) -> CellTree:
+        matrix = projection(row["dimensions"], n_projections, seed)
+        return CellTree(row["radius"], n_projections, matrix.ravel())
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first, rows in _of_equal_length(batches):
+            points = uncut(first).jittered(_matrix(rows), rows["hash"].to_numpy())
+            figures = rows.select(["dimensions", "n_rows", "radius"])
+            yield figures.append_column("embedding", pa.array(list(points)))
+
+    def write_tree(sample: pa.Table) -> pa.Table:
+        (first,), path = sample.slice(0, 1).to_pylist(), new_file_path(f"{folder}/files", ".top")
+        n_cells = -(-first["n_rows"] // cell_rows)
+        n_regions = min(n_cells, -(-sample_rows // MIN_REGION_SAMPLES))
+        write_arrays(path, uncut(first).fitted(_matrix(sample), n_regions)._asdict())
+        entry = {"tree": [path], "n_parts": [-(-n_cells // n_regions)]}
+        return pa.table({"dimensions": sample["dimensions"][:1], **entry})
+
     def write_cell(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("vec_id")
-        members = _matrix(rows)
-        matrix = projection(members.shape[1], n_projections, seed)
-        order = KdTree.arrange(lift(members.astype(np.float64))[0] @ matrix)
-        arrays = {"ids": rows["vec_id"].to_numpy()[order], "vectors": members[order].ravel()}
-        path = new_file_path(f"{folder}/trees", ".kd")
-        write_arrays(path, arrays | {"projection": matrix.ravel()})
-        return rows.select(["dimensions", "cell"]).slice(0, 1).append_column("path", [[path]])
-
-    cells = _dealt(vectors, cell_rows, "cell").groupBy("dimensions", "cell")
+        rows, path = rows.sort_by("vec_id"), new_file_path(f"{folder}/files", ".kd")
+        members, tree = _matrix(rows), _read_tree(rows["tree"][0].as_py())
+        order = KdTree.arrange(points := tree.points(members))
+        arrays = {"ids": rows["vec_id"].to_numpy(), "vectors": members, "points": points}
+        write_arrays(path, {name: array[order].ravel() for name, array in arrays.items()})
+        entry = {"path": [path], "lows": [points.min(axis=0)], "highs": [points.max(axis=0)]}
+        return pa.table({"dimensions": rows["dimensions"][:1], "cell": rows["cell"][:1], **entry})
+
+    usable = _usable(vectors)
+    sizes = usable.groupBy("dimensions").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("sqrt(max(aggregate(embedding, 0D, (sum, x) -> sum + double(x) * x))) AS radius"),
+        F.expr("min(hash) AS least_hash"),
+    )
+    sample = _by_length(sizes).join_to(usable)
+    sample = sample.where(f"pmod(hash, n_rows) < {sample_rows} OR hash = least_hash").distinct()
+    schema = "dimensions int, n_rows bigint, radius double, embedding array<double>"
+    samples = sample.mapInArrow(project, schema).groupBy("dimensions")
+    samples.applyInArrow(write_tree, _TREES).write.parquet(f"{folder}/trees")
+
+    trees = _by_length(spark.read.schema(_TREES).parquet(f"{folder}/trees"))
+    placed = _with_cells(trees.join_to(usable.distinct()), CellTree.jittered)
+    cells = placed.groupBy("dimensions", "cell")
     cells.applyInArrow(write_cell, _CELLS).write.parquet(f"{folder}/cells")
     return open_index(spark, folder)
 
 
 def open_index(spark: SparkSession, folder: str) -> VectorIndex:
     """The index that `build_index` stored in a folder, in this session or an earlier one."""
-    return VectorIndex(spark.read.schema(_CELLS).parquet(f"{folder}/cells"))
+    tables = {"trees": _TREES, "cells": _CELLS}
+    return VectorIndex(*(spark.read.schema(s).parquet(f"{folder}/{n}") for n, s in tables.items()))
 
 
-def _dealt(vectors: DataFrame, group_rows: int, name: str) -> DataFrame:
-    """The usable rows, in numbered groups of about `group_rows` vectors of the same length."""
-    usable = vectors.selectExpr(
-        "bigint(vec_id) AS vec_id", "embedding", "size(embedding) AS dimensions"
-    ).where(
-        """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
+def _usable(vectors: DataFrame, vector_type: str | None = None) -> DataFrame:
+    """(vec_id, embedding, dimensions, hash) of the usable rows."""
+    embedding = F.col("embedding").cast(vector_type) if vector_type else F.col("embedding")
+    is_usable = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
+    rows = vectors.select(F.col("vec_id").cast("bigint"), embedding).where(is_usable)
+    return rows.selectExpr("*", "size(embedding) AS dimensions", "xxhash64(*) AS hash")
+
+
+def _by_length(table: DataFrame) -> Lookup:
+    return Lookup(table, ["dimensions"])
+
+
+def _with_cells(rows: DataFrame, locate: Callable[..., np.ndarray]) -> DataFrame:
+    """Add the `cell` in which `locate` puts each row, given its tree, vector and hash."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first, own in _of_equal_length(batches):
+            tree, hashes = _read_tree(first["tree"]), own["hash"].to_numpy()
+            regions, n_parts = tree.regions(locate(tree, _matrix(own), hashes)), first["n_parts"]
+            yield own.append_column("cell", pa.array(regions * n_parts + hashes % n_parts))
+
+    return rows.mapInArrow(route, rows.withColumn("cell", F.lit(None).cast("long")).schema)
+
+
+def _walk(asked: DataFrame, stripes: DataFrame, k: int, confidence: float) -> DataFrame:
+    """Take each numbered block of queries through its stripe, for a row of `_WALKS` per query."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, block in zip(batch.drop_columns("block").to_pylist(), batch["block"]):
+                queries = pa.RecordBatch.from_struct_array(block.values)
+                yield _walk_block(row, queries, k, confidence)
+
+    members = F.struct("dimensions", "stripe", "number", "vec_id", "embedding", "floor")
+    blocks = asked.groupBy("dimensions", "tree", "stripe", "number")
+    # Few bytes stand for much work here, so the tasks must not be merged by their size.
+    n_tasks = int(asked.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return (
+        blocks.agg(F.sort_array(F.collect_list(members)).alias("block"))
+        .join(stripes.select("dimensions", "stripe", "cells"), ["dimensions", "stripe"], "left")
+        .repartition(n_tasks, "number", "stripe")
+        .mapInArrow(walk, _WALKS)
     )
-    sizes = usable.groupBy("dimensions").agg(F.ceil(F.count("*") / group_rows).alias("n_groups"))
-    sized = Lookup(sizes, ["dimensions"]).join_to(usable.distinct())
-    group = F.pmod(F.xxhash64("vec_id", "embedding"), "n_groups")
-    return sized.withColumn(name, group).drop("n_groups")
-
-
-def _search_stripe(block: pa.Table, paths: list[str], k: int, confidence: float) -> pa.RecordBatch:
-    query_ids, queries = block["vec_id"].to_numpy(), _matrix(block).astype(np.float64)
-    matrix = map_arrays(paths[0])["projection"].reshape(queries.shape[1] + 1, -1)
-    cells = (
-        Cell(cell["ids"], cell["vectors"].reshape(-1, queries.shape[1]).astype(np.float64), matrix)
-        for cell in map(map_arrays, paths)
-    )
-    stop_ratio = chi_square_quantile(confidence, matrix.shape[1])
-    ids, scores = search_cells(cells, query_ids, queries, k, stop_ratio)
-    is_filled = scores > -np.inf
-    columns = [np.repeat(query_ids, is_filled.sum(axis=1)), ids[is_filled], scores[is_filled]]
-    return pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+def _walk_block(stripe: dict, block: pa.RecordBatch, k: int, confidence: float) -> pa.RecordBatch:
+    tree, queries, floors = _read_tree(stripe["tree"]), _matrix(block), block["floor"].to_numpy()
+    stop_ratio = chi_square_quantile(confidence, tree.n_projections)
+    cells = [StoredCell(tree, c["path"], c["lows"], c["highs"]) for c in stripe["cells"] or ()]
+    cells.sort(key=lambda cell: cell.distances(queries).sum())
+    ids, scores = search_cells(cells, block["vec_id"].to_numpy(), queries, k, stop_ratio, floors)
+    ends = np.cumsum((is_filled := scores > -np.inf).sum(axis=1))
+    found = {
+        "point": pa.array(list(tree.query_points(queries))),
+        "floor": scores[:, -1],
+        "reach": tree.reaches(queries, scores[:, -1], stop_ratio),
+        "ids": pa.ListArray.from_arrays([0, *ends], ids[is_filled]),
+        "scores": pa.ListArray.from_arrays([0, *ends], scores[is_filled]),
+    }
+    own = block.drop_columns("floor")
+    return pa.record_batch(dict(zip(own.column_names, own.columns)) | found)
+
+
+def _further_visits(at_home: DataFrame, stripes: DataFrame) -> DataFrame:
+    """Each query once for every other stripe whose box is within its reach."""
+    gaps = "transform(point, (x, i) -> greatest(lows[i] - x, x - highs[i], 0D))"
+    is_near = f"stripe != home AND aggregate({gaps}, 0D, (sum, gap) -> sum + gap * gap) <= reach"
+    queries = at_home.drop("ids", "scores").withColumnRenamed("stripe", "home")
+    return _by_length(stripes.drop("cells")).join_to(queries).where(is_near)
+
+
+def _of_equal_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
+    """Each batch's rows by the length of their vectors, after the first of them."""
+    for batch in batches:
+        for length in pc.unique(batch["dimensions"]):
+            rows = batch.filter(pc.equal(batch["dimensions"], length))
+            yield rows.slice(0, 1).to_pylist()[0], rows
+
+
+def _read_tree(path: str) -> CellTree:
+    return CellTree(**map_arrays(path))
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)

@@ -4,8 +4,8 @@ Under an m-dimensional Gaussian projection, a squared distance is multiplied by
 variable with m degrees of freedom. So a point whose projection is far from the query's, relative
 to the k-th best distance found, is unlikely to be among the k nearest.
 
-Inner products become distances by lifting: one more coordinate puts all the cell's vectors on a
-sphere, where the nearest to a query's direction have the largest inner products with it.
+Inner products become distances by lifting: one more coordinate puts all vectors on a sphere,
+where the nearest to a query's direction have the largest inner products with it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 
 LEAF_SIZE = 256
 
-# This many queries search side by side, which turns the work in a leaf into matrix products.
+# This many queries search side by side, so a leaf's projected distances are one matrix product.
 QUERIES_IN_STEP = 128
 
 # More than rounding can change a distance or a score on the unit sphere.
@@ -44,7 +44,7 @@ class KdTree:
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """The squared distance from each query to each leaf's box."""
-        return ((np.clip(queries[:, None], self._lows, self._highs) - queries[:, None]) ** 2).sum(2)
+        return box_distances(queries, self._lows, self._highs)
 
     def first_radii(self, queries: np.ndarray, bounds: np.ndarray, n_points: int) -> np.ndarray:
         """Squared radii that hold that many points of each query's nearest leaf, or all of them."""
@@ -72,21 +72,46 @@ def projection(n_dimensions: int, n_projections: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((n_dimensions + 1, n_projections))
 
 
-def lift(vectors: np.ndarray) -> tuple[np.ndarray, float]:
-    """The vectors on the unit sphere of one more dimension, and what they were divided by."""
+def lift(vectors: np.ndarray, radius: float | None = None) -> tuple[np.ndarray, float]:
+    """The vectors on the unit sphere of one more dimension, and what they were divided by.
+
+    That `radius` must be at least their greatest norm, which it is by default.
+    """
     norms = np.linalg.norm(vectors, axis=1)
-    radius = norms.max()
-    return np.column_stack([vectors / radius, np.sqrt(1 - (norms / radius) ** 2)]), radius
+    radius = radius or norms.max()
+    heights = np.sqrt(np.maximum(1 - (norms / radius) ** 2, 0))
+    return np.column_stack([vectors / radius, heights]), radius
+
+
+def box_distances(points: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """The squared distance from each point to each box."""
+    return ((np.clip(points[:, None], lows, highs) - points[:, None]) ** 2).sum(axis=2)
+
+
+def reach_of(cosines: np.ndarray, stop_ratio: float) -> np.ndarray:
+    """The squared projected distance at which a search stops, from its k-th best lifted cosine."""
+    return stop_ratio * (2 - 2 * cosines + _SLACK)
 
 
 class Cell:
-    """Vectors and their ids, in the kd-tree order of their projections."""
+    """Vectors and their ids, in the kd-tree order of their projected `points`.
+
+    `n_verified` counts the inner products that searches have computed, none of them twice.
+    """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, matrix: np.ndarray):
-        self._ids, self._vectors, self._matrix = ids, vectors, matrix
-        lifted, self._radius = lift(vectors)
-        self._tree = KdTree(lifted @ matrix)
-        self.n_verified = 0
+    def __init__(
+        self,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        matrix: np.ndarray,
+        radius: float | None = None,
+        points: np.ndarray | None = None,
+    ):
+        self._ids, self._vectors, self._matrix, self._radius = ids, vectors, matrix, radius
+        if points is None:
+            lifted, self._radius = lift(vectors, radius)
+            points = lifted @ matrix
+        self._tree, self.n_verified = KdTree(points), 0
 
     def search(
         self,
@@ -124,7 +149,7 @@ class Cell:
         """
 
         def reach() -> np.ndarray:
-            return stop_ratio * (2 - 2 * kth_best + _SLACK)
+            return reach_of(kth_best, stop_ratio)
 
         norms = np.linalg.norm(queries, axis=1)
         directions = queries / norms[:, None]
@@ -135,20 +160,27 @@ class Cell:
         inner, outer, is_new = np.full(len(queries), -np.inf), reach(), np.isinf(kth_best)
         outer[is_new] = self._tree.first_radii(projected[is_new], bounds[is_new], k + 1)
         while len(searching := np.flatnonzero(inner < outer)):
-            for asking, leaf, is_next in self._tree.shells(projected, bounds, inner, outer):
-                is_next &= self._ids[leaf] != query_ids[asking, None]
-                found = scaled[asking] @ self._vectors[leaf].T
-                scores[asking, leaf] = np.where(is_next, found, scores[asking, leaf])
+            is_next = np.zeros(scores.shape, bool)
+            for asking, leaf, is_within in self._tree.shells(projected, bounds, inner, outer):
+                is_next[asking, leaf] = is_within
             for query in searching:
+                points = np.flatnonzero(is_next[query])
+                is_open = np.isinf(scores[query, points]) & (self._ids[points] != query_ids[query])
+                scores[query, points[is_open]] = self._vectors[points[is_open]] @ scaled[query]
+                self.n_verified += int(is_open.sum())
                 if len(contenders := scores[query][scores[query] > kth_best[query] - _SLACK]) >= k:
                     kth_best[query] = np.partition(contenders, -k)[-k]
             inner, outer = outer, np.minimum(reach(), np.maximum(2 * outer, reach() / 16))
-        self.n_verified += int(np.isfinite(scores).sum())
         return scores > kth_best[:, None] - _SLACK
 
 
 def search_cells(
-    cells: Iterable[Cell], query_ids: np.ndarray, queries: np.ndarray, k: int, stop_ratio: float
+    cells: Iterable[Cell],
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    k: int,
+    stop_ratio: float,
+    floors: np.ndarray | float = -np.inf,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The k best ids and scores per query over cells in turn. Unfilled places score -inf.
 
@@ -157,7 +189,7 @@ def search_cells(
     ids, scores = np.zeros((len(queries), 2 * k), np.int64), np.full((len(queries), 2 * k), -np.inf)
     for cell in cells:
         scores[:, k:] = -np.inf
-        found = cell.search(query_ids, queries, k, stop_ratio, scores[:, k - 1])
+        found = cell.search(query_ids, queries, k, stop_ratio, np.maximum(scores[:, k - 1], floors))
         for query, (new_ids, new_scores) in enumerate(found):
             places = query, slice(k, k + len(new_ids))
             ids[places], scores[places] = new_ids, new_scores

@@ -1,12 +1,15 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from answermill.llm import queries
+from answermill.llm.cell_tree import CellTree, StoredCell
 from answermill.llm.chi_square import chi_square_quantile
 from answermill.llm.neighbours import build_index
 from answermill.llm.projected_search import Cell, KdTree, lift, projection, search_cells
+from answermill.llm.task_files import map_arrays
 from answermill.runtime import small_frame
 from tests.llm.corpus import read_rows
 from tests.support.compare import assert_rows
@@ -105,3 +108,39 @@ def test_ties_between_cells_go_to_the_smaller_id():
     vectors, matrix = np.tile([[0.1, 0.7, -0.3], [0.0, 0.1, 9.0]], (30, 1)), projection(3, 10, 0)
     search = np.array([0]), vectors[:1], 4, chi_square_quantile(0.95, 10)
     assert search_cells(cells_of(vectors, matrix, 20), *search)[0].tolist() == [[2, 4, 6, 8]]
+
+
+def table_of(spark, vectors):
+    return spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": [*vectors]}))
+
+
+def test_fourfold_clustered_rows_and_queries_cost_about_fourfold(spark, tmp_path, monkeypatch):
+    opened, open_cell, n_products = [], StoredCell._open, []
+    monkeypatch.setattr(StoredCell, "_open", lambda c: opened.append(open_cell(c)) or opened[-1])
+    for n_rows in (4000, 16_000):
+        chance = np.random.default_rng(n_rows)
+        vectors = chance.normal(size=(n_rows // 40, 32)).repeat(40, 0)
+        vectors += chance.normal(0, 0.05, vectors.shape)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        index = build_index(table_of(spark, vectors), f"{tmp_path}/{n_rows}", cell_rows=500)
+        tree = CellTree(**map_arrays(index.trees.first().tree))
+        cells = [StoredCell(tree, c.path, c.lows, c.highs) for c in index.cells.collect()]
+        opened.clear()
+        for asked in np.arange(0, n_rows, 200)[:, None]:
+            nearest_first = sorted(cells, key=lambda cell: cell.distances(vectors[asked])[0])
+            [ids], _ = search_cells(nearest_first, asked, vectors[asked], 10, 18.3)
+            assert set(ids // 40) == set(asked // 40)
+        n_products.append(sum(cell.n_verified for cell in opened))
+    assert n_products[1] < 6 * n_products[0] and n_products[1] < 80 * 16_000 / 100
+    assert len(opened) < 80 * len(cells) / 4
+
+
+def test_copies_of_one_vector_fill_no_cell_even_with_a_small_sample(spark, tmp_path):
+    vectors = np.random.default_rng(2).normal(size=(6000, 8))
+    vectors[::3] = vectors[0]
+    rows = table_of(spark, vectors)
+    index = build_index(rows, str(tmp_path / "index"), cell_rows=250, sample_rows=250)
+    sizes = [len(map_arrays(cell.path)["ids"]) for cell in index.cells.collect()]
+    assert sum(sizes) == 6000 and max(sizes) < 500
+    found = index.search(rows.where("vec_id < 30"), 5, stripe_cells=4)
+    assert_recall(found, dict(enumerate(vectors)), range(30), 5)

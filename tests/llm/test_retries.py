@@ -13,7 +13,10 @@ from tests.support.faults import unreliable
     "query",
     [
         queries.archive_pages,
+        queries.judge_documents,
         queries.pack_documents,
+        queries.scan_secrets,
+        queries.group_near_duplicates,
         queries.score_documents,
         queries.shard_documents,
         queries.search_neighbours,
