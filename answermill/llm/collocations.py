@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from answermill.functions.expressions import total
-from answermill.llm.arrays import runs_of, sort_with_order, text_blocks
+from answermill.llm.arrays import blocks, runs_of, sort_with_order, text_blocks
 from answermill.llm.corpus import TEXT_SQL
 from answermill.llm.packed_shuffle import BUCKET_RECORDS, CELL_SCHEMA, PackedShuffle
 from answermill.llm.phrase_blocks import PhraseBlock
@@ -169,7 +169,7 @@ class _StoredBlocks:
 def _spell_frequent(
     corpus: _StoredBlocks, min_count: int, max_words: int, fingerprint_bits: int | None
 ) -> DataFrame:
-    """(lang, phrase, count) per block, for the phrases whose fingerprint is frequent overall."""
+    """Partial sums (lang, phrase, count) of the phrases whose fingerprint is frequent overall."""
     n_cores = corpus.listing.sparkSession.sparkContext.defaultParallelism
     n_phrases, place_bits = corpus.n_words * max_words, (corpus.most_words * max_words).bit_length()
     n_bits = fingerprint_bits or n_phrases.bit_length()
@@ -198,8 +198,15 @@ def _spell_frequent(
             phrases = PhraseBlock.load(row["path"]).spell(pointers % 2**place_bits, max_words)
             yield pa.record_batch([*phrases, counts], ["lang", "phrase", "count"])
 
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks mostly spell the same phrases, so a task sums them before they leave Arrow."""
+        for phrases in blocks(spell(batches), lambda rows: np.ones(len(rows)), BUCKET_RECORDS):
+            by_text = pa.table(phrases).group_by(["lang", "phrase"], use_threads=False)
+            sums = by_text.aggregate([("count", "sum")])
+            yield from sums.rename_columns({"count_sum": "count"}).to_batches()
+
     files = corpus.listing.select("block", "path")
     prints = files.repartitionByRange(n_readers, "block").mapInArrow(fingerprint, CELL_SCHEMA)
     pointers = by_fingerprint.deliver(prints).mapInArrow(keep_frequent, CELL_SCHEMA)
     delivered = by_block.deliver(pointers, files.toDF("bucket", "path"))
-    return delivered.mapInArrow(spell, "lang string, phrase string, count bigint")
+    return delivered.mapInArrow(verify, "lang string, phrase string, count bigint")
