@@ -2,7 +2,7 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
 of input tables. All but the last return the columns that they were given, whatever those are
-called. Null texts, null or repeated ids and empty inputs are treated as each operator documents.
+called. Every stage takes texts whole, however long, and gives no rows for no rows.
 
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 
@@ -36,27 +36,42 @@ from answermill.sources.scratch import ScratchFolder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive texts, and the outliers of each language and source."""
+    """Drop short and repetitive texts, and the outliers of each language and source.
+
+    Null and empty texts go. Rows are judged whatever their ids, so repeats stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Of repeated rows one stays, also if their id is null. Texts without a word form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials. Every document stays, with `n_chars` brought up to date."""
+    """Mask credentials. Every document stays, with `n_chars` brought up to date.
+
+    Ids play no part, and null and empty texts pass unchanged.
+    """
     return mask_secrets(docs, train_model(labelled_samples(docs)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that sources meet their weights. Copies keep the id."""
+    """Leave out or repeat documents so that sources meet their weights. Copies keep the id.
+
+    Null is a source like any other. Rows with null or repeated ids each count.
+    """
     return mix_sources(docs, repeating_weights(SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document, copies included, in a training sequence."""
+    """Place every piece of every document, copies included, in a training sequence.
+
+    A null or empty text is the end id alone. Rows with null or repeated ids are all packed.
+    """
     return packed_pieces(docs)
 
 
