@@ -2,14 +2,15 @@ import math
 from collections import Counter
 
 import pytest
+import xxhash
 
 from answermill.llm import queries
 from answermill.llm.corpus import repeat_rows, row_key
-from answermill.llm.mixing import mix_sources, named_weights
+from answermill.llm.mixing import mix_sources, named_weights, plan_mix
 from answermill.runtime import small_frame
 from answermill.sources.scratch import ScratchFolder
 from tests.llm.corpus import DOCUMENTS, read_rows, with_unreliable_ids, words_of
-from tests.support.compare import plan_of, rows_of, settings
+from tests.support.compare import assert_rows, plan_of, rows_of, settings
 
 
 def plain_targets(sizes):
@@ -63,3 +64,16 @@ def test_repeating_rows_shuffles_the_texts_once(spark):
         repeated = repeat_rows(documents, key, wanted)
         assert plan_of(repeated).count("Exchange") == 2
         assert Counter(rows_of(repeated)) == Counter(rows_of(documents) * 2)
+
+
+def test_a_document_is_taken_once_per_whole_number_that_it_crosses(spark):
+    # Both sources have 820 words, and weights of 1 and 3 make these their expected copies.
+    rates, expected = {"a": 0.5, "b": 1.5}, []
+    rows = [(n, "word " * n, "en", source, 0) for source in rates for n in range(1, 41)]
+    for source, rate in rates.items():
+        draw = xxhash.xxh64_digest(bytes(4), xxhash.xxh64_intdigest(source.encode(), 42))
+        offset = int.from_bytes(draw, "big", signed=True) % 10**9 / 10**9
+        crossed = [math.floor(offset + n * rate) for n in range(41)]
+        expected += [(source, n, crossed[n] - crossed[n - 1]) for n in range(1, 41)]
+    plan = plan_mix(small_frame(spark, rows, DOCUMENTS), named_weights({"a": 1, "b": 3}))
+    assert_rows(plan.select("source", "doc_id", "copies"), expected)

@@ -1,7 +1,9 @@
+import math
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from answermill.llm import queries
@@ -60,3 +62,14 @@ def test_a_hot_group_is_summed_by_many_tasks(spark):
         assert row.before == totals[row.kind]
         totals[row.kind] += row.id
     assert len({row.task for row in found if row.kind is None}) >= 3
+
+
+def test_the_shard_with_the_best_weighted_lot_wins(spark):
+    def lot(key, shard):
+        seed = xxhash.xxh64_intdigest(str(key).encode(), 42)
+        bits = xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), seed) >> 12
+        return math.log((bits + 0.5) / 2**52) / weights[shard]
+
+    weights = {0: 1.0, 3: 2.5, 7: 0.5}
+    expected = [(key, max(weights, key=lambda shard: lot(key, shard))) for key in range(-50, 500)]
+    assert_rows(spark.range(-50, 500).select("id", shard_of(F.col("id"), weights)), expected)
