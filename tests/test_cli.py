@@ -71,6 +71,14 @@ def test_from_delivered_files_to_sql(spark, tmp_path, capsys):
     main(["register", *stored, "--prefix", "cli_"])
     assert spark.table("cli_translated.demo").count() == 3
 
+    main(["bucket", *stored, "raw", "DEMO", "--buckets", "2"])
+    main(["fit", *stored, "seqn ~ sex", "FROM translate_demo()"])
+    assert "sex=Woman" in capsys.readouterr().out
+    main(["load-release", *stored, str(tmp_path / "delivery/release")])
+    assert "ValueDescription" in capsys.readouterr().out
+    main(["read", str(tmp_path / "delivery/files")])
+    assert "|SEQN|SEX|" in capsys.readouterr().out
+
 
 def test_a_ready_made_query(spark, awkward_dir, capsys):
     main(["query", "cohort.cohort_attrition", "--inputs", awkward_dir])

@@ -2,7 +2,7 @@
 
 import pytest
 
-from answermill.plans import cohort, quality
+from answermill.plans import cohort, ontology, quality, translation
 from tests.support.awkward_inputs import write_tables
 from tests.support.compare import assert_rows
 
@@ -59,3 +59,29 @@ def test_percentiles_follow_the_weights(spark, folder):
     expected = [(1.0, 0, pct, ratio, 3) for pct, ratio in without.items()]
     expected += [(1.0, 1, pct, 1.0, 1) for pct in without]
     assert_rows(cohort.weighted_ratio_percentiles(spark, folder), expected)
+
+
+def test_a_tied_vote_goes_to_the_least_wording_and_spelling_to_the_latest(spark, tmp_path):
+    wordings = {"1": ["Rested", "fresh", None], "2": ["tired", "TIRED ", "Weary"]}
+    codebook = [
+        ("SLQREST", f"SLEEP_{cycle}", code, wording)
+        for code, own in wordings.items()
+        for cycle, wording in zip("IJK", own)
+    ]
+    nights = [{"seqn": code, "slqrest": code} for code in (1, 2, 3)]
+    folder = write_tables(tmp_path, {"sleep_k": nights, "sleep_codebook": codebook})
+    pooled = translation.pooled_cycle_table(spark, folder).select("seqn", "slqrest")
+    assert_rows(pooled, [(1, "fresh"), (2, "TIRED "), (3, "3")])
+
+
+def test_a_cycle_of_edges_and_two_mappings_give_each_cell_once(spark, tmp_path):
+    links = [("K", "label", "Kidney finding"), *((a, "edge", b) for a, b in "AK BA KB KX".split())]
+    mapped = [("URXUMS", "A"), ("urxums ", "B"), ("URDFLAG", "K"), ("URXUCR", "X")]
+    tables = {
+        "ontology_links": links,
+        "variable_mappings": [(name, "URINE_LAB", None, None, None, term) for name, term in mapped],
+        "codebook": [("URXUMS", "URINE_LAB", "0 to 9", "Range of Values")],
+        "urine_lab": [{"seqn": 1, "urxums": 2.5, "urdflag": 1, "urxucr": 4}],
+    }
+    expected = [(1, "URINE_LAB", "URXUMS", None, 2.5), (1, "URINE_LAB", "URDFLAG", "1", None)]
+    assert_rows(ontology.extract_concept_data(spark, write_tables(tmp_path, tables)), expected)
