@@ -10,6 +10,7 @@ from answermill.jobs.ingest import DOWNLOAD_ERRORS, FILE_LOG, store_exclusion_li
 from answermill.operators.reshape import LongLabels, union_all
 from answermill.operators.translate import read_coding
 from answermill.plans.inputs import read_cohort
+from answermill.session import sibling_session
 from answermill.sources.tables import CODED_ANSWERS, MEASUREMENTS, read_table, read_tables
 from answermill.sources.transport import READABLE
 from answermill.sources.warehouse import ANALYSIS, METADATA, RAW, TRANSLATED, Warehouse
@@ -18,7 +19,7 @@ from answermill.streaming.answers import (
     count_arriving_answers,
     translate_arrivals,
 )
-from answermill.streaming.cohort import COHORT, grow_cohort
+from answermill.streaming.cohort import COHORT, STATE_ON_DISK, grow_cohort
 from answermill.streaming.files import (
     ARRIVED_RECORDS,
     DAILY_FETCHES,
@@ -121,7 +122,8 @@ def stream_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cohort_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add respondents to the cohort once their sample and their answer have both arrived."""
-    warehouse, tables = Warehouse.in_scratch(spark), read_cohort(spark, data_dir)
+    warehouse = Warehouse.in_scratch(spark)
+    tables = read_cohort(sibling_session(spark, STATE_ON_DISK), data_dir)
     replay(
         [tables.lab, tables.answers.select("seqn", "diq010")],
         lambda lab, answers: grow_cohort(lab, answers, warehouse, tables.demographics),

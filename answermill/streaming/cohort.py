@@ -1,9 +1,13 @@
 """Growing the cohort as laboratory and questionnaire rows arrive, in any order.
 
-A row may wait for its partner without limit, and keys repeat, so nothing can ever be evicted.
-That history would outgrow a join's state store and put a hot respondent in one partition of it.
-It is kept as Parquet instead, sorted by respondent. Each batch picks its own respondents out of
-the history and the demographics before anything is shuffled.
+A row may wait for its partner without limit, and keys repeat, so nothing can ever be evicted. A
+join of the streams would keep all rows of a hot respondent in one partition. Instead the stream's
+keyed state is a tally of fixed size per respondent: the first sample, and how many samples, yes
+and no answers have come. Rows are tallied before they are shuffled, and a batch looks up only its
+own respondents, so its work does not grow with the history.
+
+A tally cannot hold several samples. Those of such respondents are also kept as Parquet, which a
+batch reads only if one of them answers. The demographics are read once per batch.
 """
 
 from __future__ import annotations
@@ -12,14 +16,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from answermill.operators.cohort import Cohort, study_columns
-from answermill.operators.skew import Lookup
-from answermill.sources.scratch import checkpoint, measured
+from answermill.operators.cohort import (
+    LAB_VALUES,
+    Cohort,
+    by_status,
+    clear_answers,
+    complete_samples,
+    study_columns,
+)
+from answermill.operators.skew import MIN_SLICE_ROWS, Lookup
+from answermill.runtime import SHUFFLE_PARTITIONS
+from answermill.sources.scratch import ScratchFolder, measured
 from answermill.sources.warehouse import ANALYSIS, Warehouse
 from answermill.streaming.sinks import AVAILABLE_NOW, Batch, IncrementalTables, Trigger
 
 COHORT = "cohort"
-_ARRIVALS = "arrivals"
+_REPEATS = "repeated_samples"
+
+# Session settings that keep keyed state off the heap, and make a batch save only what it changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def grow_cohort(
@@ -29,25 +49,34 @@ def grow_cohort(
     demographics: DataFrame,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Append each cohort row to the cohort table once its sample and its answer have arrived."""
-
-    def add_rows(arrivals: DataFrame, batch: Batch) -> None:
-        arrivals, span = measured(arrivals, least=F.min("seqn"), greatest=F.max("seqn"))
-        new = batch.add(_ARRIVALS, arrivals.sortWithinPartitions("seqn"))
-        respondents = Lookup(new.select("seqn").distinct(), ["seqn"])
-        is_near = F.col("seqn").between(span.get["least"], span.get["greatest"])
-        old, people = (
-            checkpoint(respondents.matching(rows.where(is_near)))
-            for rows in (batch.earlier(_ARRIVALS, new), streams.people())
-        )
-        with_new_sample = Cohort(new, people, old.union(new)).rows()
-        with_old_sample = Cohort(old, people, new).rows()
-        batch.add(COHORT, study_columns(with_new_sample.union(with_old_sample)))
-
-    # One stream carries both kinds of rows. The cohort tells them apart by what they fill.
+    """Append each cohort row to the cohort table once its sample and its answer have arrived.
+
+    Unless the respondents are few, read the streams in a session with `STATE_ON_DISK`.
+    """
+
+    def add_rows(arrived: DataFrame, batch: Batch) -> None:
+        with ScratchFolder(warehouse.spark, "cohort") as scratch:
+            arrived = scratch.store(arrived)
+            new = arrived.where("n_samples IS NULL")
+            new_samples, new_answers = complete_samples(new), clear_answers(new)
+            before, span = measured(
+                _tallies_before(arrived), least=F.min("seqn"), greatest=F.max("seqn")
+            )
+            before = scratch.store(before)
+            is_near = F.col("seqn").between(span.get["least"], span.get["greatest"])
+            people = scratch.store(_rows_of(before, streams.people().where(is_near)))
+            all_answers = new_answers.union(_old_answers(before.where("n_new_samples > 0")))
+            old_samples = _old_samples(before.where("n_new_answers > 0"), batch)
+            with_new_sample = Cohort(new_samples, people, all_answers).rows()
+            with_old_sample = Cohort(old_samples, people, new_answers).rows()
+            batch.add(COHORT, study_columns(with_new_sample.union(with_old_sample)))
+            batch.add(_REPEATS, _new_repeats(before, new_samples))
+
+    # One stream carries both kinds of rows and the tallies. They are told apart by what they fill.
     streams = Cohort(lab, demographics, answers)
     both = streams.samples().unionByName(streams.clear_answers(), allowMissingColumns=True)
-    return _tables(warehouse).keep(both, add_rows, trigger)
+    tallied = both.unionByName(_tallies(both), allowMissingColumns=True)
+    return _tables(warehouse).keep(tallied, add_rows, trigger, "update")
 
 
 def compact_cohort(warehouse: Warehouse) -> None:
@@ -56,4 +85,56 @@ def compact_cohort(warehouse: Warehouse) -> None:
 
 
 def _tables(warehouse: Warehouse) -> IncrementalTables:
-    return IncrementalTables(warehouse, COHORT, {_ARRIVALS: None, COHORT: ANALYSIS})
+    return IncrementalTables(warehouse, COHORT, {_REPEATS: None, COHORT: ANALYSIS})
+
+
+def _tallies(rows: DataFrame) -> DataFrame:
+    """Spark merges stored state ahead of a batch's rows, so a first sample stays the first."""
+    return rows.groupBy("seqn").agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in LAB_VALUES),
+        F.expr("count(urxums) AS n_samples"),
+        F.expr("count_if(diq010 = 1) AS n_yes"),
+        F.expr("count_if(diq010 = 2) AS n_no"),
+    )
+
+
+def _tallies_before(arrived: DataFrame) -> DataFrame:
+    """A batch's tallies less its own rows, which `n_new_samples` and `n_new_answers` count."""
+    n_new_samples = "count(urxums) FILTER (WHERE n_samples IS NULL)"
+    firsts = (f"max({name}) FILTER (WHERE n_samples > 0) AS {name}" for name in LAB_VALUES)
+    return arrived.groupBy("seqn").agg(
+        *map(F.expr, firsts),
+        F.expr(f"max(n_samples) - {n_new_samples} AS n_samples"),
+        F.expr("max(n_yes) - count_if(diq010 = 1) AS n_yes"),
+        F.expr("max(n_no) - count_if(diq010 = 2) AS n_no"),
+        F.expr(f"{n_new_samples} AS n_new_samples"),
+        F.expr("count(diq010) AS n_new_answers"),
+    )
+
+
+def _old_samples(before: DataFrame, batch: Batch) -> DataFrame:
+    """The samples that earlier batches brought for some respondents."""
+    only = complete_samples(before.where("n_samples = 1"))
+    several = before.where("n_samples > 1")
+    if several.isEmpty():
+        return only
+    return only.union(_rows_of(several, batch.earlier(_REPEATS, only)))
+
+
+def _old_answers(before: DataFrame) -> DataFrame:
+    """The answers that tallies stand for. Those of a hot respondent are made by many tasks."""
+    n_tasks = int(before.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    starts = F.expr(f"explode(sequence(0, n_answers - 1, {MIN_SLICE_ROWS}))")
+    slices = by_status(before).withColumn("start", starts).repartition(n_tasks, "seqn", "start")
+    copies = F.expr(f"explode(sequence(1, least(n_answers - start, {MIN_SLICE_ROWS})))")
+    return slices.withColumn("copy", copies).selectExpr("seqn", "2 - diabetes_status AS diq010")
+
+
+def _new_repeats(before: DataFrame, new_samples: DataFrame) -> DataFrame:
+    """The samples, not stored yet, of the respondents that now have several."""
+    growing = before.where("n_new_samples > 0 AND n_samples + n_new_samples > 1")
+    return _rows_of(growing, new_samples).union(complete_samples(growing.where("n_samples = 1")))
+
+
+def _rows_of(respondents: DataFrame, rows: DataFrame) -> DataFrame:
+    return Lookup(respondents.select("seqn"), ["seqn"]).matching(rows)

@@ -109,7 +109,11 @@ class IncrementalTables:
     layers: Mapping[str, str | None]
 
     def keep(
-        self, rows: DataFrame, handle: Callable[[DataFrame, Batch], object], trigger: Trigger
+        self,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, Batch], object],
+        trigger: Trigger,
+        output_mode: str = "append",
     ) -> StreamingQuery:
         """Start the job. `handle` must write the same outputs in every batch, if need be empty."""
 
@@ -119,9 +123,12 @@ class IncrementalTables:
                 batch = Batch(batch_id, folders, folders.new_draft(batch_id))
                 handle(arrived, batch)
                 filesystem.move(folders.spark, batch.draft, folders.folder(batch_id))
+            elif output_mode != "append":
+                # An aggregate's state moves on only if the repeated batch is computed.
+                arrived.write.save(format="noop", mode="append")
             self._expose(folders, batch_id)
 
-        return for_each_batch(rows, self.warehouse, self.job, apply, trigger)
+        return for_each_batch(rows, self.warehouse, self.job, apply, trigger, output_mode)
 
     def compact(self, *order_by: str) -> None:
         """Rewrite all batches as one, without the removed rows. The job must not be running."""

@@ -3,12 +3,13 @@
 from datetime import datetime
 from pathlib import Path
 
+from answermill.operators.cohort import Cohort, study_columns
 from answermill.plans import streams
 from answermill.runtime import small_frame
 from answermill.sources import filesystem
 from answermill.sources.tables import SCHEMAS
 from answermill.sources.warehouse import ANALYSIS, METADATA, RAW
-from answermill.streaming import reissues
+from answermill.streaming import cohort, reissues
 from answermill.streaming.cohort import COHORT, compact_cohort, grow_cohort
 from answermill.streaming.files import (
     ARRIVED_RECORDS,
@@ -18,8 +19,8 @@ from answermill.streaming.files import (
 )
 from answermill.streaming.reissues import LATEST_ISSUES, LATEST_RECORDS, keep_latest_issues
 from answermill.streaming.replay import await_all
-from answermill.streaming.sinks import AVAILABLE_NOW, IncrementalTables
-from tests.support.compare import assert_rows, settings
+from answermill.streaming.sinks import AVAILABLE_NOW, Batch, IncrementalTables
+from tests.support.compare import assert_rows, rows_of, settings
 from tests.support.plain import grouped
 from tests.support.transport_files import write_file
 
@@ -174,10 +175,49 @@ def test_committing_a_batch_does_not_get_dearer(spark, warehouse, tmp_path, monk
     assert_rows(warehouse.read(RAW, "numbers"), zip(range(20)))
 
 
+def cohort_inputs(spark, folder):
+    lab = Inbox(spark, folder / "lab", "seqn bigint, urxums double, urxucr double")
+    answers = Inbox(spark, folder / "answers", "seqn bigint, diq010 double")
+    people = spark.range(90).selectExpr("id seqn", "1D riagendr", "30D ridagemn", "1D ridreth1")
+    return lab, answers, people
+
+
+def assert_batch_cohort(spark, warehouse, lab, answers, people):
+    whole = Cohort(spark.read.parquet(lab.folder), people, spark.read.parquet(answers.folder))
+    assert_rows(warehouse.read(ANALYSIS, COHORT), rows_of(study_columns(whole.rows())))
+
+
+def test_a_cohort_batch_touches_only_its_own_respondents(spark, warehouse, tmp_path, monkeypatch):
+    lab, answers, people = cohort_inputs(spark, tmp_path)
+    monkeypatch.delattr(Batch, "earlier")
+    for turn in range(3):
+        lab.deliver(*((seqn, seqn, 1) for seqn in range(turn, 90, 3)))
+        answers.deliver(*((seqn, 1 + seqn % 2) for seqn in range((turn + 1) % 3, 90, 3)))
+        await_all(query := grow_cohort(lab.stream(), answers.stream(), warehouse, people))
+        assert query.lastProgress.stateOperators[0].numRowsUpdated == 60
+    assert_batch_cohort(spark, warehouse, lab, answers, people)
+
+
+def test_repeated_rows_multiply_across_cohort_batches(spark, warehouse, tmp_path, monkeypatch):
+    lab, answers, people = cohort_inputs(spark, tmp_path)
+    people = people.union(people.where("seqn = 3"))
+    monkeypatch.setattr(cohort, "MIN_SLICE_ROWS", 4)
+    deliveries = [
+        ([(1, 5, 1), (2, 6, 1), (2, 6, 1), (4, None, 1)], [*[(3, 1)] * 9, *[(3, 2)] * 4, (4, 1)]),
+        ([(1, 4, 2), (1, 7, 0), (3, 8, 1), (None, 1, 1)], [(1, 1), (2, 2), (3, 9), (None, 1)]),
+        ([(1, 5, 1), (3, 9, 1), (4, 2, 1)], [(1, 2), (2, 1), (3, 1)]),
+    ]
+    for samples, replies in deliveries:
+        lab.deliver(*samples)
+        answers.deliver(*replies)
+        run_and_lose_the_last_commit(
+            warehouse, lambda: grow_cohort(lab.stream(), answers.stream(), warehouse, people)
+        )
+    assert_batch_cohort(spark, warehouse, lab, answers, people)
+
+
 def test_cohort_rows_appear_once_both_sides_have_arrived(spark, warehouse, tmp_path):
-    lab = Inbox(spark, tmp_path / "lab", "seqn bigint, urxums double, urxucr double")
-    answers = Inbox(spark, tmp_path / "answers", "seqn bigint, diq010 double")
-    people = spark.range(3).selectExpr("id seqn", "1D riagendr", "30D ridagemn", "1D ridreth1")
+    lab, answers, people = cohort_inputs(spark, tmp_path)
 
     def start():
         return grow_cohort(lab.stream(), answers.stream(), warehouse, people)
