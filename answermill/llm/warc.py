@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from answermill.llm.arrays import blocks, runs_of
+from answermill.llm.bloom import split_suspects
 from answermill.llm.task_files import create_file, new_file_path
 from answermill.llm.warc_records import append_record, read_member, scan_members
 from answermill.operators.skew import with_group_summary
@@ -55,7 +56,8 @@ def write_archives(
     the others are revisits of it. A null html is an empty payload. A row without an id is always a
     response, and a repeated row gets the same kind of record each time. A null URL is written as
     `about:blank`; the index keeps URLs exactly. Other columns are ignored. No rows make no archive
-    and an empty index.
+    and an empty index. A page is one record, however long. Only pages that a Bloom filter suspects
+    of being revisits are shuffled.
     """
     spark = pages.sparkSession
     folder = qualified(spark, folder)
@@ -84,7 +86,9 @@ def write_archives(
             digests, ["payload_digest"], F.min("page_id").alias("refers_to")
         )
         revisits = scratch.store(firsts.where("page_id != refers_to").distinct())
-        records = payloads.join(revisits, ["page_id", "payload_digest"], "left")
+        suspects, others = split_suspects(payloads, revisits.select("page_id"), revisits.count())
+        suspects = suspects.join(revisits, ["page_id", "payload_digest"], "left")
+        records = suspects.unionByName(others, allowMissingColumns=True)
         records.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 

@@ -1,15 +1,16 @@
 import gzip
+from hashlib import sha256
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pytest
 
-from answermill.llm import queries, warc
+from answermill.llm import bloom, queries, warc
 from answermill.llm.queries_sql import ARCHIVED_PAGES
 from answermill.runtime import small_frame
-from tests.llm.corpus import awkward_pages
-from tests.support.compare import assert_rows
+from tests.llm.corpus import awkward_pages, read_rows
+from tests.support.compare import assert_rows, plan_of
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -21,6 +22,32 @@ def test_archived_pages_match_sql(spark, corpus_dir):
     assert_rows(queries.archive_pages(spark, corpus_dir), expected)
 
 
+def test_archived_pages_match_a_plain_crawl(spark, corpus_dir):
+    firsts, expected = {}, []
+    for page in sorted(read_rows(corpus_dir, "pages"), key=lambda page: page["page_id"]):
+        payload = (page["html"] or "").encode()
+        first = firsts.get(payload) if len(payload) >= 100 else None
+        firsts.setdefault(payload, page["page_id"])
+        kind = "response" if first is None else "revisit"
+        expected.append((page["page_id"], len(payload), sha256(payload).hexdigest(), kind, first))
+    assert_rows(queries.archive_pages(spark, corpus_dir).drop("url"), expected)
+
+
+@pytest.mark.parametrize(("max_words", "most_suspects"), [(bloom.MAX_WORDS, 2_300), (40, 20_000)])
+def test_suspects_hold_every_match_and_no_row_is_shuffled(
+    spark, monkeypatch, max_words, most_suspects
+):
+    monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS `page.id`", "id AS _word")
+    keys = spark.range(0, 20_000, 10).selectExpr("nullif(id, 0) AS `page.id`")
+    parts = bloom.split_suspects(rows, keys, 2_000)
+    for part in parts:
+        assert "Exchange" not in plan_of(part).partition("BroadcastExchange")[0]
+    suspects, others = (part.toArrow()["_word"].to_pylist() for part in parts)
+    assert sorted(suspects + others) == list(range(20_000))
+    assert all(n % 10 for n in others) and len(suspects) <= most_suspects
+
+
 def test_archives_are_plain_warc_and_selected_payloads_come_back(spark, tmp_path):
     pages = awkward_pages()
     page = pages[0][2]
