@@ -1,15 +1,17 @@
 """A trigram language model that grows with its corpus, and the scoring of texts with it.
 
 The model is a folder of tries, each with the contexts that hash to it. No task holds more than one
-of them: trigrams travel to their shard, counted for training and in text order for scoring, packed
-as one row per block of texts and shard. The partial scores travel back to their block in the same
-way. Nothing is pruned.
+of them: trigrams travel to their shard, counted for training and in text order for scoring, and
+the partial scores travel back; see `ngram_routes`. Nothing is pruned.
 
 A word that would fill over a quarter of a shard has its contexts dealt to several shards by the
 word before it. The continuation counts of such a split word are summed over all those shards. In
 scoring, they only tell what the trigram adds to the bigram. The bigram itself is the context of the
 text's next trigram, so the shard of that one adds its probability.
 
+A context that would fill as much has its successors dealt to all shards by their hash. Its total
+and its back-off weight are summed over all of them, and every task knows these.
+
 Only the counts of common words are broadcast. Training joins those of the others to the shards that
 need them. In scoring, a rare word's own shard sees from its contexts whether the word backed off to
 its unigram, and then adds what its count makes of that.
@@ -18,50 +20,50 @@ its unigram, and then adds what its count makes of that.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answermill.llm.arrays import (
-    blocks,
-    from_deltas,
-    from_varints,
-    offsets_of,
-    runs_of,
-    text_blocks,
-    to_deltas,
-    to_varints,
-)
+from answermill.llm.arrays import from_varints
 from answermill.llm.corpus import ids_and_texts
-from answermill.llm.ngram_trie import SplitWords, Trie, Trigrams, count_trigrams
-from answermill.llm.task_files import map_arrays, new_file_path, write_arrays
-from answermill.llm.vocabulary import (
-    BLOCK_BYTES,
-    BOUNDARY,
-    Vocabulary,
-    count_words,
-    quantised,
-    summarise_words,
+from answermill.llm.ngram_routes import (
+    Batches,
+    Router,
+    grouped,
+    parcel_blocks,
+    read_listing,
+    read_sums,
+    reply,
+    reply_schema,
+    spread,
+    unpack,
 )
+from answermill.llm.ngram_trie import (
+    ABSENT,
+    SplitContexts,
+    SplitWords,
+    Trie,
+    Trigrams,
+    count_trigrams,
+    pair_keys,
+)
+from answermill.llm.task_files import map_arrays, new_file_path, write_arrays
+from answermill.llm.vocabulary import BOUNDARY, count_words, quantised, summarise_words
 from answermill.operators.skew import Lookup
 from answermill.sources.filesystem import qualified
+from answermill.sources.scratch import LARGE_ROWS, ScratchFolder
 
 # What Kneser-Ney takes from counts of one, two, and three or more.
 DISCOUNTS = (0.85, 1.25, 1.5)
 
-BLOCK_TRIGRAMS = 2**19
+# Only so many of the largest contexts are split. The others stay whole, which changes no count.
+MAX_SPLIT_CONTEXTS = 2**18
 
-_PARCEL = "shard bigint, n_trigrams bigint, earlier binary, last binary, word binary"
-# N-grams of a lower order travel as trigrams that start with `BOUNDARY`.
-_COUNTED = f"{_PARCEL}, counts binary, ngram_order bigint, is_split boolean"
-_BIGRAMS = "shard bigint, last bigint, word bigint, count bigint"
-_TEXTS = "sender bigint, n_texts bigint, doc_ids binary, runs binary"
-_REPLY = f"{_TEXTS}, n_trigrams bigint, n_unknown binary, unigram_score binary, score binary"
+_PARTS = """
+    ngram_order bigint, shard bigint, last bigint, word bigint, count bigint, home bigint,
+    context bigint"""
 _SHARDS = "shard bigint, path string, n_trigrams bigint, n_bytes bigint"
 _SUMS = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 _FIGURES = ("n_tokens", "n_known", "unigram_score", "score")
@@ -78,10 +80,10 @@ def train_language_model(
     """Learn a model from all texts and store it in a new folder.
 
     Tokens are words with A-Z lower-cased, and one end token per text, which is all that a null or
-    empty text has. Repeated rows count each time, and columns other than `text` play no part.
-    `max_common_words` bounds the table that is broadcast; rarer words keep their exact counts in
-    the shards. Neither it nor `shard_tokens` changes a score by more than quantising does. A model
-    of no rows scores all 0.
+    empty text has. A text is taken whole, however long. Repeated rows count each time, and columns
+    other than `text` play no part. `max_common_words` bounds the table that is broadcast; rarer
+    words keep their exact counts in the shards. Neither it nor `shard_tokens` changes a score by
+    more than quantising does. A model of no rows scores all 0.
     """
     spark = documents.sparkSession
     folder = qualified(spark, folder)
@@ -90,28 +92,19 @@ def train_language_model(
     word_counts = spark.read.schema(word_counts.schema).parquet(f"{folder}/words")
     summary = summarise_words(word_counts, max_common_words)
     summary["n_shards"] = max(math.ceil(summary["n_tokens"] / shard_tokens), 1)
-    shared = spark.sparkContext.broadcast(summary)
-
-    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        router = _Router(shared.value)
-        for block in text_blocks(batches, BLOCK_BYTES):
-            yield from router.trigram_parcels(block)
-
-    def send_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_Router(shared.value).bigram_parcels, _row_blocks(batches))
-
-    def send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_Router(shared.value).word_parcels, _row_blocks(batches))
+    router, n_common = Router(spark, summary, SplitContexts()), len(summary["counts"])
+    split_words = SplitWords(*np.zeros((3, 1)), np.array(discounts))
+    has_rare_words = summary["n_words"] > n_common
 
-    def build_tries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(shared.value)
-        for shard, parcels in _grouped(batches, "shard"):
+    def build_tries(batches: Batches) -> Batches:
+        vocabulary = router.vocabulary
+        for shard, parcels in grouped(batches, "shard"):
             by_order = {
-                order: _merge_counts(own, vocabulary.n_common, 2 * shard_tokens)
-                for order, own in _grouped(parcels, "ngram_order")
+                order: _merge_counts(own, n_common, 2 * shard_tokens)
+                for order, own in grouped(parcels, "ngram_order")
             }
             trigrams, counts = by_order[3]
-            split = (split_words, *by_order[2]) if 2 in by_order else None
+            split = (split_words, router.contexts, *by_order[2]) if 2 in by_order else None
             rare = None
             if 1 in by_order:
                 words, rare_counts = by_order[1]
@@ -121,28 +114,34 @@ def train_language_model(
             entry = [[shard], [path], [len(counts)], [write_arrays(path, trie)]]
             yield pa.record_batch(entry, ["shard", "path", "n_trigrams", "n_bytes"])
 
-    parcels = counted = ids_and_texts(documents).mapInArrow(send_counts, _COUNTED)
-    split_words = SplitWords(*np.zeros((3, 1)), np.array(discounts))
-    n_common = Vocabulary(summary).n_common
-    has_rare_words, splits_words = summary["n_words"] > n_common, _Router(summary).splits_words
-    if has_rare_words or splits_words:
-        counted.persist(StorageLevel.DISK_ONLY)
-    try:
+    with ScratchFolder(spark, "trigrams") as scratch:
+        counted = router.send_counts(ids_and_texts(documents))
+        if has_rare_words or router.splits_words:
+            counted = scratch.store(counted, **LARGE_ROWS)
+        if router.splits_words:
+            router.contexts = _hot_contexts(counted, router, shard_tokens // 4)
+        if len(router.contexts.pairs):
+            dealt = router.cut_again(counted.where("is_split"), 0)
+            counted = counted.where("NOT is_split").union(dealt)
+        if router.last_hop:
+            counted = scratch.store(router.relay_counts(counted), **LARGE_ROWS)
+        parcels = counted
         if has_rare_words:
             needed = _rare_words_by_shard(counted, n_common).join(word_counts, "word")
-            parcels = parcels.union(needed.mapInArrow(send_words, _COUNTED))
-        if splits_words:
-            bigrams = _count_split_bigrams(counted, shared, 2 * shard_tokens)
-            bigrams.write.parquet(f"{folder}/bigrams")
-            bigrams = spark.read.schema(bigrams.schema).parquet(f"{folder}/bigrams")
-            split_words = _summarise_bigrams(bigrams, discounts)
-            parcels = parcels.union(bigrams.mapInArrow(send_bigrams, _COUNTED))
+            parcels = parcels.union(router.send_rows(needed, "word"))
+        if router.splits_words:
+            parts = scratch.store(_split_parts(counted, router, 2 * shard_tokens))
+            bigrams = scratch.store(_sum_bigrams(parts))
+            split_words = _summarise_successors(bigrams, "last", discounts)
+            router.contexts = _with_figures(router.contexts, parts, bigrams, discounts)
+            needed = _bigrams_by_shard(parts, bigrams)
+            parcels = parcels.union(router.send_rows(needed, "last", "word"))
         gathered = parcels.repartition("shard").sortWithinPartitions("shard", "ngram_order")
         gathered.mapInArrow(build_tries, _SHARDS).write.parquet(f"{folder}/shards")
-    finally:
-        counted.unpersist(blocking=True)
-    shared.destroy()
-    write_arrays(f"{folder}/summary.arrow", summary | {"split_words": split_words._asdict()})
+    router.shared.destroy()
+    summary["split_words"] = split_words._asdict()
+    summary["split_contexts"] = router.contexts._asdict() | {"sums": router.contexts.sums._asdict()}
+    write_arrays(f"{folder}/summary.arrow", summary)
     return LanguageModel(spark, folder)
 
 
@@ -153,6 +152,10 @@ class LanguageModel:
         self._summary = map_arrays(f"{qualified(spark, folder)}/summary.arrow")
         self.shards = spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
         self.n_tokens = self._summary["n_tokens"]
+        self._split_words = SplitWords(**self._summary.pop("split_words"))
+        self._contexts = SplitContexts()
+        if stored := self._summary.pop("split_contexts", None):
+            self._contexts = SplitContexts(**stored | {"sums": SplitWords(**stored["sums"])})
 
     def score(self, documents: DataFrame) -> DataFrame:
         """(doc_id, n_tokens, n_known, unigram_score, score): log10 probabilities of whole texts.
@@ -162,141 +165,25 @@ class LanguageModel:
         that share an id, null included, are summed into one. Other columns are ignored, and no rows
         give no rows.
         """
-        shared = documents.sparkSession.sparkContext.broadcast(self._summary)
+        router = Router(documents.sparkSession, self._summary, self._contexts)
+        split = self._split_words
 
-        def send_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            router, task = _Router(shared.value), TaskContext.get().partitionId()
-            for number, block in enumerate(text_blocks(batches, BLOCK_BYTES), task << 32):
-                yield router.text_parcels(block, number)
+        def look_up(batches: Batches) -> Batches:
+            unigrams = router.vocabulary.unigrams()
+            for _, parcels in grouped(batches, "shard"):
+                yield from (_replies(block, router, unigrams, split) for block in parcels)
 
-        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vocabulary = Vocabulary(shared.value)
-            unigrams, split = vocabulary.unigrams(), SplitWords(**shared.value["split_words"])
-            for _, parcels in _grouped(batches, "shard"):
-                yield from (_replies(block, vocabulary, unigrams, split) for block in parcels)
-
-        parcels = ids_and_texts(documents).mapInArrow(send_texts, f"{_PARCEL}, {_TEXTS}")
+        parcels = router.send_texts(ids_and_texts(documents))
         parcels = Lookup(self.shards.select("shard", "path"), ["shard"]).join_to(parcels)
-        # Tries are only read here, so several tasks may serve a shard that is asked much.
+        replies = spread(parcels).mapInArrow(look_up, reply_schema(router.last_hop))
         return (
-            parcels.hint("rebalance", "shard")
-            .sortWithinPartitions("shard")
-            .mapInArrow(look_up, _REPLY)
-            .repartition("sender")
-            .sortWithinPartitions("sender")
+            router.return_replies(replies)
             .mapInArrow(_add_replies, _SUMS)
             .groupBy("doc_id")
             .agg(*(F.sum(name).alias(name) for name in _FIGURES))
         )
 
 
-class _Router:
-    """Turns blocks of texts into one parcel of trigrams per shard."""
-
-    def __init__(self, summary: dict):
-        self._vocabulary, self._n_shards = Vocabulary(summary), summary["n_shards"]
-        shares = self._vocabulary.counts / max(self._vocabulary.n_tokens, 1)
-        self._n_classes = np.append(4 * self._n_shards * shares + 1, 1).astype(np.uint32)
-        self.splits_words = self._n_classes.max() > 1
-
-    def trigram_parcels(self, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The counted trigrams of texts, with those of split words in parcels of their own."""
-        trigrams, _ = self._trigrams(block)
-        ones = np.ones(len(trigrams.word), np.int64)
-        trigrams, counts = count_trigrams(trigrams, ones, self._vocabulary.n_common)
-        is_split = self._n_classes.take(trigrams.last, mode="clip") > 1
-        for flag in (False, True):
-            if len(places := np.flatnonzero(is_split == flag)):
-                own = trigrams.take(places)
-                shards = self._shards(own.earlier, own.last)
-                yield self._counted_parcels(own, counts[places], shards, 3, flag)
-
-    def bigram_parcels(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        """Summed bigrams, for the shards that counted them and the one where they are a context."""
-        last, word, counts = (block[name].to_numpy() for name in ("last", "word", "count"))
-        homes, shards = self._shards(last, word), block["shards"].flatten().to_numpy()
-        rows = np.repeat(np.arange(len(block)), block["shards"].value_lengths().to_numpy())
-        goes_home = word != BOUNDARY
-        goes_home[rows[shards == homes[rows]]] = False
-        rows = np.append(rows, np.flatnonzero(goes_home))
-        bigrams = Trigrams(np.full(len(rows), BOUNDARY), last[rows], word[rows])
-        return self._counted_parcels(bigrams, counts[rows], np.append(shards, homes[goes_home]), 2)
-
-    def word_parcels(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        """The counts of rare words, for the shards that asked for them."""
-        shards, word, counts = (block[name].to_numpy() for name in ("shard", "word", "count"))
-        start = np.full_like(word, BOUNDARY)
-        return self._counted_parcels(Trigrams(start, start, word), counts, shards, 1)
-
-    def text_parcels(self, block: pa.RecordBatch, sender: int) -> pa.RecordBatch:
-        """Parcels that list their texts. A run is twice a text's trigrams, odd without an id."""
-        trigrams, lengths = self._trigrams(block)
-        shards = self._shards(trigrams.earlier, trigrams.last)
-        parcels, order, offsets = self._parcels(trigrams, shards)
-        rows = np.repeat(np.arange(len(block)), lengths)[order]
-        parcel = np.repeat(np.arange(len(parcels)), np.diff(offsets))
-        starts, lengths = runs_of(parcel * len(block) + rows)
-        offsets = np.searchsorted(starts, offsets)
-        ids = block["doc_id"].take(rows[starts])
-        listing = {
-            "sender": np.full(len(parcels), sender),
-            "n_texts": np.diff(offsets),
-            "doc_ids": to_deltas(ids.fill_null(0).to_numpy(), offsets),
-            "runs": to_varints(2 * lengths + ids.is_null().to_numpy(zero_copy_only=False), offsets),
-        }
-        return pa.record_batch(dict(zip(parcels.column_names, parcels.columns)) | listing)
-
-    def _trigrams(self, block: pa.RecordBatch) -> tuple[Trigrams, np.ndarray]:
-        word, lengths = self._vocabulary.symbols(block["text"])
-        last = np.roll(word, 1)
-        return Trigrams(np.where(last == BOUNDARY, BOUNDARY, np.roll(word, 2)), last, word), lengths
-
-    def _shards(self, earlier: np.ndarray, last: np.ndarray) -> np.ndarray:
-        n_classes = self._n_classes.take(last, mode="clip")
-        return (_mix(last) + _mix(earlier) % n_classes) % self._n_shards
-
-    def _counted_parcels(
-        self, ngrams: Trigrams, counts, shards, ngram_order: int, is_split: bool = False
-    ) -> pa.RecordBatch:
-        parcels, order, offsets = self._parcels(ngrams, shards)
-        return (
-            parcels.append_column("counts", to_varints(counts[order], offsets))
-            .append_column("ngram_order", pa.repeat(ngram_order, len(parcels)))
-            .append_column("is_split", pa.repeat(is_split, len(parcels)))
-        )
-
-    def _parcels(
-        self, trigrams: Trigrams, shards: np.ndarray
-    ) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-        order = np.argsort(shards.astype(np.min_scalar_type(self._n_shards)), kind="stable")
-        starts, lengths = runs_of(shards[order])
-        offsets = offsets_of(lengths)
-        columns = {"shard": shards[order[starts]].astype(np.int64), "n_trigrams": lengths}
-        for name, symbols in trigrams._asdict().items():
-            columns[name] = to_varints(symbols[order], offsets)
-        return pa.record_batch(columns), order, offsets
-
-
-def _mix(symbols: np.ndarray) -> np.ndarray:
-    """Fibonacci hashing to 31 bits."""
-    return (symbols.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 33).astype(np.uint32)
-
-
-def _grouped(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator]]:
-    """Each value of the key that parcels are sorted by, with its parcels in bounded blocks."""
-    runs = (
-        batch.slice(start, length)
-        for batch in batches
-        for start, length in zip(*runs_of(batch[key].to_numpy()))
-    )
-    for value, own in groupby(runs, lambda run: run[key][0].as_py()):
-        yield value, blocks(own, lambda run: run["n_trigrams"].to_numpy(), BLOCK_TRIGRAMS)
-
-
-def _row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return blocks(batches, lambda batch: np.ones(len(batch), np.int64), BLOCK_TRIGRAMS)
-
-
 def _merge_counts(parcels, n_common: int, limit: int) -> tuple[Trigrams, np.ndarray]:
     """Sum a shard's counts. Merging on the way bounds memory by its distinct trigrams."""
 
@@ -319,8 +206,8 @@ def _merge_counts(parcels, n_common: int, limit: int) -> tuple[Trigrams, np.ndar
 def _rare_words_by_shard(counted: DataFrame, n_common: int) -> DataFrame:
     """(shard, word): the rare words that each shard's trigrams end with."""
 
-    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, lambda batch: batch["n_trigrams"].to_numpy(), BLOCK_TRIGRAMS):
+    def list_words(batches: Batches) -> Batches:
+        for block in parcel_blocks(batches):
             shards = np.repeat(block["shard"].to_numpy(), block["n_trigrams"].to_numpy())
             words = from_varints(block["word"])
             is_rare = words >= n_common
@@ -330,47 +217,116 @@ def _rare_words_by_shard(counted: DataFrame, n_common: int) -> DataFrame:
     return parcels.mapInArrow(list_words, "shard bigint, word bigint").distinct()
 
 
-def _count_split_bigrams(counted: DataFrame, shared: Broadcast, limit: int) -> DataFrame:
-    """(last, word, count, shards): the continuation counts of split words, and who has a part.
+def _hot_contexts(counted: DataFrame, router: Router, limit: int) -> SplitContexts:
+    """The contexts that would send one shard more than `limit` counts. Both words are split."""
 
-    Each earlier word belongs to one shard, so the shards' numbers of distinct ones add up.
+    def count(batches: Batches) -> Batches:
+        for block in parcel_blocks(batches):
+            earlier, last = from_varints(block["earlier"]), from_varints(block["last"])
+            own = router.is_split(earlier)
+            pairs = pair_keys(earlier[own], last[own])
+            yield pa.record_batch([*np.unique(pairs, return_counts=True)], ["pair", "n"])
+
+    hot = (
+        counted.where("is_split")
+        .select("n_trigrams", "earlier", "last")
+        .mapInArrow(count, "pair bigint, n bigint")
+        .groupBy("pair")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") > limit)
+        .orderBy(F.desc("n"), "pair")
+        .limit(MAX_SPLIT_CONTEXTS)
+    )
+    return SplitContexts(np.array(sorted(row.pair for row in hot.collect()), np.int64))
+
+
+def _split_parts(counted: DataFrame, router: Router, limit: int) -> DataFrame:
+    """What each shard has of the bigrams of split words, and of the trigrams of split contexts.
+
+    `context` is the place among the split contexts of a trigram's context, or of the bigram itself.
+    `home` is the shard in which any other bigram is a context.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_common = Vocabulary(shared.value).n_common
-        for shard, parcels in _grouped(batches, "shard"):
+    def count(batches: Batches) -> Batches:
+        n_common = router.vocabulary.n_common
+        for shard, parcels in grouped(batches, "shard"):
             trigrams, counts = _merge_counts(parcels, n_common, limit)
+            hot, places = router.contexts.find(trigrams.earlier, trigrams.last)
+            yield rows(3, shard, trigrams.take(hot), counts[hot], places)
             bigrams = trigrams._replace(earlier=np.full_like(counts, BOUNDARY))
             bigrams, counts = count_trigrams(bigrams, np.ones_like(counts), n_common)
-            columns = [np.full_like(counts, shard), bigrams.last, bigrams.word, counts]
-            yield pa.record_batch(columns, ["shard", "last", "word", "count"])
+            hot, places = router.contexts.find(bigrams.last, bigrams.word)
+            contexts = np.full_like(counts, ABSENT)
+            contexts[hot] = places
+            yield rows(2, shard, bigrams, counts, contexts)
+
+    def rows(order: int, shard: int, ngrams: Trigrams, counts, contexts) -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                "ngram_order": np.full_like(counts, order),
+                "shard": np.full_like(counts, shard),
+                "last": ngrams.last,
+                "word": ngrams.word,
+                "count": counts,
+                "home": router.homes(ngrams.last, ngrams.word).astype(np.int64),
+                "context": contexts,
+            }
+        )
+
+    gathered = counted.where("is_split").repartition("shard").sortWithinPartitions("shard")
+    return gathered.mapInArrow(count, _PARTS)
+
 
+def _sum_bigrams(parts: DataFrame) -> DataFrame:
+    """The continuation counts of split words, and whether the `home` shard has a part of each.
+
+    Each trigram belongs to one shard, so the shards' numbers of distinct earlier words add up.
+    """
     return (
-        counted.where("is_split")
-        .repartition("shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(count, _BIGRAMS)
-        .groupBy("last", "word")
-        .agg(F.sum("count").alias("count"), F.collect_list("shard").alias("shards"))
+        parts.where("ngram_order = 2")
+        .groupBy("last", "word", "home", "context")
+        .agg(F.sum("count").alias("count"), F.expr("bool_or(shard = home) AS is_home"))
     )
 
 
-def _summarise_bigrams(bigrams: DataFrame, discounts: tuple[float, ...]) -> SplitWords:
-    """The sums per split word. Spark adds only integers, which come out the same in any order."""
+def _bigrams_by_shard(parts: DataFrame, bigrams: DataFrame) -> DataFrame:
+    """Summed bigrams, for the shards that counted them and the one where they are a context."""
+    counters = parts.where("ngram_order = 2").select("shard", "last", "word")
+    counters = counters.join(bigrams.hint("merge"), ["last", "word"])
+    homes = bigrams.where(f"NOT is_home AND word != {BOUNDARY} AND context = {ABSENT}")
+    columns = ["last", "word", "count"]
+    return counters.select("shard", *columns).union(homes.select("home", *columns))
+
+
+def _with_figures(
+    contexts: SplitContexts, parts: DataFrame, bigrams: DataFrame, discounts: tuple[float, ...]
+) -> SplitContexts:
+    """The split contexts with their whole-corpus figures."""
+    if not len(contexts.pairs):
+        return contexts
+    own = bigrams.where(F.col("context") != ABSENT).select("context", "count").toArrow()
+    continuations = np.zeros_like(contexts.pairs)
+    continuations[own["context"].to_numpy()] = own["count"].to_numpy()
+    sums = _summarise_successors(parts.where("ngram_order = 3"), "context", discounts)
+    return SplitContexts(contexts.pairs, continuations, sums)
+
+
+def _summarise_successors(ngrams: DataFrame, by: str, discounts: tuple[float, ...]) -> SplitWords:
+    """The sums per split word or context. Spark adds only integers, so order plays no part."""
     level = F.least("count", F.lit(len(discounts)))
     at_end = F.when(F.col("word") == BOUNDARY, F.col("count")).otherwise(0)
-    sums = bigrams.groupBy("last", level).agg(F.count("*"), F.sum("count"), F.sum(at_end)).collect()
-    totals, taken, end_counts = np.zeros((3, max(row.last for row in sums) + 2))
-    for last, count, n_bigrams, total, n_ends in sorted(sums):
-        totals[last] += total
-        taken[last] += n_bigrams * discounts[count - 1]
-        end_counts[last] += n_ends
+    sums = ngrams.groupBy(by, level).agg(F.count("*"), F.sum("count"), F.sum(at_end)).collect()
+    totals, taken, end_counts = np.zeros((3, max(row[by] for row in sums) + 2))
+    for owner, count, n_successors, total, n_ends in sorted(sums):
+        totals[owner] += total
+        taken[owner] += n_successors * discounts[count - 1]
+        end_counts[owner] += n_ends
     weights = taken / np.maximum(totals, 1)
     return SplitWords(totals, weights, end_counts, np.array(discounts))
 
 
 def _replies(
-    parcels: pa.RecordBatch, vocabulary: Vocabulary, unigrams: np.ndarray, split: SplitWords
+    parcels: pa.RecordBatch, router: Router, unigrams: np.ndarray, split: SplitWords
 ) -> pa.RecordBatch:
     """Sum, per document, what one shard knows about its trigrams.
 
@@ -378,23 +334,30 @@ def _replies(
     for the start. So the baseline is summed over last words, whose counts this shard has. So are
     the unigrams of rare words, and the bigrams of split words but for those that end a text.
     """
-    trigrams = Trigrams(*(from_varints(parcels[name]) for name in Trigrams._fields))
+    trigrams, vocabulary, contexts = unpack(parcels), router.vocabulary, router.contexts
     is_rare = trigrams.last >= vocabulary.n_common
     counts = np.where(is_rare, 0, vocabulary.counts.take(trigrams.last, mode="clip"))
     is_split = split.holds(trigrams.last)
     follows_split = split.holds(trigrams.earlier) & (trigrams.last != BOUNDARY)
     following = trigrams.take(np.flatnonzero(follows_split))
+    unheld, places = contexts.find(trigrams.earlier, trigrams.last)
     if path := parcels["path"][0].as_py():
         trie = Trie(map_arrays(path), unigrams)
         counts[is_rare] = trie.rare_counts(trigrams.last[is_rare])
         scores = trie.log_probabilities(trigrams, is_split)
-        continuations = trie.continuations(following)
+        continuations = trie.continuations(following).astype(np.int64)
         rare = np.flatnonzero(is_rare & ~follows_split)
         backed_off = rare[~trie.has_contexts(trigrams.take(rare))]
         scores[backed_off] += vocabulary.unigrams_of(counts[backed_off]) - unigrams[-1]
+        lacks = ~trie.has_contexts(trigrams.take(unheld))
+        unheld, places = unheld[lacks], places[lacks]
     else:
         scores = np.where(is_split, 0, unigrams.take(trigrams.word, mode="clip"))
         continuations = np.zeros_like(following.last)
+    # A split context backs off by its weight also in a shard that has none of its successors.
+    scores[unheld] += quantised(np.log10(contexts.sums.weights[places]))
+    hot, places = contexts.find(following.earlier, following.last)
+    continuations[hot] = contexts.continuations[places]
     shares = 10 ** vocabulary.unigrams_of(counts[follows_split])
     shares = split.probabilities(following.earlier, continuations, shares)
     scores[follows_split] += quantised(np.log10(shares))
@@ -404,25 +367,16 @@ def _replies(
     scores[ends] += quantised(np.log10(shares))
     # Rounded to a binary grid, the terms add up to the same whatever their order.
     baseline = np.rint(vocabulary.log_frequencies(counts) * 2**36) / 2**36
-    terms = {"n_unknown": counts == 0, "unigram_score": baseline, "score": scores}
-    starts = offsets_of(from_varints(parcels["runs"]) >> 1)[:-1]
-    offsets = offsets_of(parcels["n_texts"].to_numpy())
-    replies = parcels.select(["sender", "n_texts", "doc_ids", "runs", "n_trigrams"])
-    for name, values in terms.items():
-        # With its bytes reversed, a double of few binary digits is a small integer.
-        sums = np.add.reduceat(values, starts, dtype=np.float64).byteswap()
-        replies = replies.append_column(name, to_varints(sums, offsets))
-    return replies
-
-
-def _add_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return reply(parcels.drop_columns("path"), counts == 0, baseline, scores)
+
+
+def _add_replies(batches: Batches) -> Batches:
     """Add up what all the shards replied to each block of texts."""
-    for _, parts in _grouped(batches, "sender"):
+    for _, parts in grouped(batches, "sender"):
         replies = pa.concat_batches(list(parts))
-        lengths, lacks_id = np.divmod(from_varints(replies["runs"]), 2)
-        doc_ids = pa.array(from_deltas(replies["doc_ids"]), mask=lacks_id == 1)
-        sums = map(from_varints, replies.select(["n_unknown", "unigram_score", "score"]).columns)
-        n_unknown, *scores = (bits.byteswap().view(np.float64) for bits in sums)
+        (lacks_id, doc_ids), lengths = read_listing(replies)
+        doc_ids = pa.array(doc_ids, mask=lacks_id == 1)
+        n_unknown, *scores = read_sums(replies)
         columns = [doc_ids, lengths, lengths - n_unknown.astype(np.int64), *scores]
         by_id = pa.table(columns, ["doc_id", *_FIGURES]).group_by("doc_id", use_threads=False)
         totals = by_id.aggregate([(figure, "sum") for figure in _FIGURES])

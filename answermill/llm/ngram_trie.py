@@ -9,7 +9,8 @@ Words are symbols: a common word's is its rank, a rare word's its hash. A shard
 words that it holds after the common ones.
 
 A split word has only some of its contexts in a shard, so the counts of its bigrams are given from
-outside. A context whose earlier word is split is itself such a bigram, and keeps that count.
+outside. A context whose earlier word is split is itself such a bigram, and keeps that count. A
+split context likewise has only some of its successors in a shard, and is given its sums.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from answermill.llm.vocabulary import BOUNDARY
 
 ABSENT = -1
 
+_RANKS = 2**31
+
 
 class Trigrams(NamedTuple):
     """Parallel arrays of symbols."""
@@ -60,6 +63,32 @@ class SplitWords(NamedTuple):
         return (counts - taken) / self.totals[last] + self.weights[last] * lower
 
 
+class SplitContexts(NamedTuple):
+    """Whole-corpus figures of the contexts whose successors lie in several shards.
+
+    `pairs` are their sorted `pair_keys`. By place among those: the context's continuation count as
+    a bigram, and the sums over its trigrams.
+    """
+
+    pairs: np.ndarray = np.zeros(0, np.int64)
+    continuations: np.ndarray = np.zeros(0, np.int64)
+    sums: SplitWords = SplitWords(*np.zeros((4, 1)))
+
+    def find(self, earlier: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these contexts are split, and their places among `pairs`."""
+        greatest = np.max(np.divmod(self.pairs, _RANKS), initial=ABSENT)
+        possible = np.flatnonzero((earlier <= greatest) & (last <= greatest))
+        keys = pair_keys(earlier[possible], last[possible])
+        places = np.searchsorted(self.pairs, keys)
+        is_listed = np.append(self.pairs, ABSENT)[places] == keys
+        return possible[is_listed], places[is_listed]
+
+
+def pair_keys(earlier: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One integer for each pair of common words."""
+    return earlier * _RANKS + last
+
+
 def count_trigrams(
     trigrams: Trigrams, counts: np.ndarray, n_common: int
 ) -> tuple[Trigrams, np.ndarray]:
@@ -83,14 +112,14 @@ class Trie:
         counts: np.ndarray,
         unigrams: np.ndarray,
         discounts,
-        split: tuple[SplitWords, Trigrams, np.ndarray] | None = None,
+        split: tuple[SplitWords, SplitContexts, Trigrams, np.ndarray] | None = None,
         rare: tuple[np.ndarray, np.ndarray] | None = None,
     ) -> dict:
         """Smooth the output of `count_trigrams` by interpolated Kneser-Ney, and pack it.
 
-        `split` has the split words, the sorted bigrams of theirs that these trigrams start or end
-        with, and the continuation counts of those in the whole corpus. `rare` has the rare words
-        that these trigrams end with, and their log10 probabilities.
+        `split` has the split words and contexts, the sorted bigrams of split words that these
+        trigrams start or end with, and the continuation counts of those in the whole corpus. `rare`
+        has the rare words that these trigrams end with, and their log10 probabilities.
         """
         n_common = len(unigrams) - 1
         numbering = _Numbering.of(trigrams, n_common)
@@ -112,7 +141,7 @@ class Trie:
         lower, root_weights = _interpolate(n_contexts, bigram_root, shares, discounts)
         continuations = np.zeros_like(earlier)
         if split:
-            words, whole, whole_counts = split
+            words, split_contexts, whole, whole_counts = split
             keys = whole.last * numbering.size + numbering.ids(whole.word)
 
             def counts_of(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -125,6 +154,8 @@ class Trie:
             lower[own] = words.probabilities(last, counts_of(last, bigram_word[own]), shares[own])
             last = root_ids[root[context_starts]]
             kept = words.holds(earlier) & (last != BOUNDARY)
+            hot, places = split_contexts.find(earlier, last)
+            kept[hot] = False
             continuations[kept] = counts_of(earlier[kept], last[kept])
         levels = {
             "roots": _Level.encode(np.zeros_like(root_ids), root_ids, root_weights),
@@ -132,6 +163,10 @@ class Trie:
             "continuations": AddressableCodes.encode(continuations, (1, 3, 4, 8)),
         }
         upper, context_weights = _interpolate(counts, context, lower[bigram], discounts)
+        if split:
+            context_weights[hot] = split_contexts.sums.weights[places]
+            own, places = split_contexts.find(trigrams.earlier, trigrams.last)
+            upper[own] = split_contexts.sums.probabilities(places, counts[own], lower[bigram[own]])
         levels["contexts"] = _Level.encode(root[context_starts], earlier, context_weights)
         levels["trigrams"] = _Level.encode(context, bigram - runs_of(bigram_root)[0][root], upper)
 

@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from answermill.llm import queries
+from answermill.llm import language_model, ngram_routes, queries
+from answermill.llm.corpus import ids_and_texts
 from answermill.llm.language_model import DISCOUNTS, LanguageModel, train_language_model
-from answermill.llm.ngram_trie import Trie, Trigrams, count_trigrams
+from answermill.llm.ngram_trie import SplitContexts, Trie, Trigrams, count_trigrams
+from answermill.llm.vocabulary import count_words, summarise_words
 from tests.llm.corpus import documents_of, prose, with_unreliable_ids, words_of
 
 END = " "
@@ -65,6 +67,7 @@ def assert_plain_scores(spark, folder, training, asked, **settings):
         assert_baseline(row, plain, text)
         exact = sum(math.log10(plain.probability(*trigram)) for trigram in trigrams_of(text))
         assert row.score == pytest.approx(exact, abs=QUANTUM * row.n_tokens), text
+    return model, rows
 
 
 def short_texts(seed, n_texts):
@@ -122,6 +125,33 @@ def test_rare_and_unseen_words_are_scored_by_their_own_counts(
     assert_plain_scores(spark, tmp_path, training, asked, **settings)
 
 
+def test_a_dominant_context_is_spread_over_the_shards(spark, tmp_path):
+    training = [f"of the w{n % 1900}" for n in range(2000)]
+    asked = [*training[::40], "of the unseen", "of the", "of the of the w3", "the w3", "w3 of", ""]
+    model, _ = assert_plain_scores(spark, tmp_path, training, asked, shard_tokens=400)
+    sizes = [row.n_trigrams for row in model.shards.collect()]
+    assert len(sizes) == 20 and max(sizes) < 2 * np.mean(sizes)
+
+
+def test_relayed_parcels_give_the_very_same_scores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_SPLIT_CONTEXTS", 3)
+    training = short_texts(0, 1000)
+    asked = [*training[:100], *short_texts(1, 200), "w1 unseen w1", None]
+    settings = {"shard_tokens": 100, "max_common_words": 60}
+    _, direct = assert_plain_scores(spark, tmp_path / "direct", training, asked, **settings)
+    monkeypatch.setattr(ngram_routes, "FAN_OUT", 4)
+    model, relayed = assert_plain_scores(spark, tmp_path / "relayed", training, asked, **settings)
+    assert model.shards.count() > 4**2 and relayed == direct
+
+
+def test_parcels_per_block_do_not_grow_with_the_shards(spark):
+    texts = ids_and_texts(documents_of(spark, [" ".join(map(str, range(30_000)))]))
+    summary = summarise_words(count_words(texts), 100)
+    for n_shards in (10**5, 10**7, 10**9):
+        router = ngram_routes.Router(spark, summary | {"n_shards": n_shards}, SplitContexts())
+        assert router.send_counts(texts).where("NOT is_split").count() <= ngram_routes.FAN_OUT
+
+
 def test_every_context_has_a_whole_distribution():
     chance = np.random.default_rng(0)
     symbols = np.append(np.arange(20), 2**62 + np.arange(10))
