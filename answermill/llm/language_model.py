@@ -23,7 +23,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answermill.llm.arrays import from_varints
@@ -121,7 +121,8 @@ def train_language_model(
         if router.splits_words:
             router.contexts = _hot_contexts(counted, router, shard_tokens // 4)
         if len(router.contexts.pairs):
-            dealt = router.cut_again(counted.where("is_split"), 0)
+            # Unless these are stored, tasks that read them need a second Python worker each.
+            dealt = scratch.store(router.cut_again(counted.where("is_split"), 0), **LARGE_ROWS)
             counted = counted.where("NOT is_split").union(dealt)
         if router.last_hop:
             counted = scratch.store(router.relay_counts(counted), **LARGE_ROWS)
@@ -131,10 +132,11 @@ def train_language_model(
             parcels = parcels.union(router.send_rows(needed, "word"))
         if router.splits_words:
             parts = scratch.store(_split_parts(counted, router, 2 * shard_tokens))
-            bigrams = scratch.store(_sum_bigrams(parts))
+            held = scratch.store(_sum_bigrams(parts))
+            bigrams = held.where("is_first")
             split_words = _summarise_successors(bigrams, "last", discounts)
             router.contexts = _with_figures(router.contexts, parts, bigrams, discounts)
-            needed = _bigrams_by_shard(parts, bigrams)
+            needed = _bigrams_by_shard(held, bigrams)
             parcels = parcels.union(router.send_rows(needed, "last", "word"))
         gathered = parcels.repartition("shard").sortWithinPartitions("shard", "ngram_order")
         gathered.mapInArrow(build_tries, _SHARDS).write.parquet(f"{folder}/shards")
@@ -278,24 +280,25 @@ def _split_parts(counted: DataFrame, router: Router, limit: int) -> DataFrame:
 
 
 def _sum_bigrams(parts: DataFrame) -> DataFrame:
-    """The continuation counts of split words, and whether the `home` shard has a part of each.
+    """Each shard's bigrams of split words, with their whole continuation counts.
 
-    Each trigram belongs to one shard, so the shards' numbers of distinct earlier words add up.
+    Each trigram belongs to one shard, so the shards' numbers of distinct earlier words add up. A
+    bigram has at most a row per shard, of which one `is_first`. `is_home` if its `home` has one.
     """
-    return (
-        parts.where("ngram_order = 2")
-        .groupBy("last", "word", "home", "context")
-        .agg(F.sum("count").alias("count"), F.expr("bool_or(shard = home) AS is_home"))
+    same, shard = Window.partitionBy("last", "word"), F.col("shard")
+    return parts.where("ngram_order = 2").select(
+        *("shard", "last", "word", "home", "context"),
+        F.sum("count").over(same).alias("count"),
+        F.bool_or(shard == F.col("home")).over(same).alias("is_home"),
+        (shard == F.min(shard).over(same)).alias("is_first"),
     )
 
 
-def _bigrams_by_shard(parts: DataFrame, bigrams: DataFrame) -> DataFrame:
+def _bigrams_by_shard(held: DataFrame, bigrams: DataFrame) -> DataFrame:
     """Summed bigrams, for the shards that counted them and the one where they are a context."""
-    counters = parts.where("ngram_order = 2").select("shard", "last", "word")
-    counters = counters.join(bigrams.hint("merge"), ["last", "word"])
     homes = bigrams.where(f"NOT is_home AND word != {BOUNDARY} AND context = {ABSENT}")
     columns = ["last", "word", "count"]
-    return counters.select("shard", *columns).union(homes.select("home", *columns))
+    return held.select("shard", *columns).union(homes.select("home", *columns))
 
 
 def _with_figures(

@@ -78,8 +78,7 @@ class Router:
 
         def send(batches: Batches) -> Batches:
             for block in text_blocks(batches, BLOCK_BYTES):
-                trigrams, _ = self._trigrams(block)
-                yield from self._sum_and_cut(trigrams, np.ones(len(trigrams.word), np.int64), 0)
+                yield from self._sum_and_cut(self._trigrams(block)[0], 1, 0)
 
         return texts.mapInArrow(send, _COUNTED)
 
@@ -143,6 +142,8 @@ class Router:
 
     def _trigrams(self, block: pa.RecordBatch) -> tuple[Trigrams, np.ndarray]:
         word, lengths = self.vocabulary.symbols(block["text"])
+        # Arrow would keep what it took to split the texts, which NumPy cannot use.
+        pa.default_memory_pool().release_unused()
         last = np.roll(word, 1)
         return Trigrams(np.where(last == BOUNDARY, BOUNDARY, np.roll(word, 2)), last, word), lengths
 
@@ -152,8 +153,9 @@ class Router:
         shards[hot] = (shards[hot] + _mix(trigrams.word[hot])) % self._n_shards
         return shards // self._width ** (self.last_hop - hop)
 
-    def _sum_and_cut(self, trigrams: Trigrams, counts: np.ndarray, hop: int) -> Batches:
+    def _sum_and_cut(self, trigrams: Trigrams, counts: np.ndarray | int, hop: int) -> Batches:
         """Parcels of the distinct trigrams, with those of split words in parcels of their own."""
+        counts = np.broadcast_to(counts, trigrams.word.shape)
         trigrams, counts = count_trigrams(trigrams, counts, self.vocabulary.n_common)
         is_split = self.is_split(trigrams.last)
         for flag in (False, True):
