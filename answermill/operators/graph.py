@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answermill.operators.skew import balanced_join, summary_to_join, with_group_summary
+from answermill.operators import skew
+from answermill.operators.skew import Lookup, balanced_join, summary_to_join, with_group_summary
 from answermill.sources.scratch import LoopState, ScratchFolder
 
 LEVELS_PER_STEP = 4
@@ -44,13 +45,38 @@ def extend_paths(paths: DataFrame, length: int) -> DataFrame:
     )
 
 
+class ChildLists:
+    """Distinct (term, ancestor) edges, stored for many steps downwards.
+
+    The children of a hub are dealt to parts once, so that no step needs to count them again.
+    """
+
+    def __init__(self, edges: DataFrame, scratch: ScratchFolder):
+        links = edges.selectExpr("term AS child", "ancestor AS term").dropna(subset="term")
+        self._links = scratch.store(links.distinct())
+        n_parts = F.expr(f"ceil(count(*) / {skew.MIN_SLICE_ROWS}) AS n_parts")
+        self._hubs = Lookup(self._links.groupBy("term").agg(n_parts).where("n_parts > 1"), ["term"])
+        if self._hubs.n_bytes:
+            part = F.expr("pmod(xxhash64(child), coalesce(n_parts, 1)) AS part")
+            dealt = self._hubs.join_to(self._links).select("child", "term", part)
+            self._links = scratch.store(dealt)
+
+    def below(self, terms: DataFrame) -> DataFrame:
+        """A `term` for each child of each of some distinct terms."""
+        parents = terms.select("term")
+        if self._hubs.n_bytes:
+            parts = F.expr("explode(sequence(0, coalesce(n_parts, 1) - 1)) AS part")
+            parents = parents.join(self._hubs.rows, "term", "left").select("term", parts)
+        return self._links.join(parents, parents.columns).selectExpr("child AS term")
+
+
 def descendants(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """(term, distance) for the root terms, at 0, and for every term below any of them.
 
     This walks down from the roots and is far cheaper than computing all `ancestors`.
     """
     with ScratchFolder(edges.sparkSession, "edges") as scratch:
-        children = scratch.store(edges.selectExpr("term AS child", "ancestor AS term"))
+        children = ChildLists(edges, scratch)
         start = roots.select("term").distinct().withColumn("distance", F.lit(0))
         reached, depth = LoopState(start, F.max("distance")), 0
         while reached.progress == depth:
@@ -58,8 +84,7 @@ def descendants(edges: DataFrame, roots: DataFrame) -> DataFrame:
             level = found.where(F.col("distance") == depth).select("term")
             for _ in range(LEVELS_PER_STEP):
                 depth += 1
-                below = children.join(level, "term").selectExpr("child AS term")
-                level = summary_to_join(below, ["term"])
+                level = children.below(level).distinct()
                 found = found.union(level.withColumn("distance", F.lit(depth)))
             reached.advance(_shortest(found, "term"))
     return reached.rows

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from answermill.models.term_suggestions import apply_rules
 from answermill.operators import skew
 from answermill.operators.cohort import Cohort
-from answermill.operators.graph import extend_paths
+from answermill.operators.graph import ChildLists, descendants, extend_paths
 from answermill.operators.quantiles import Distribution
 from answermill.runtime import small_frame
+from answermill.sources.scratch import ScratchFolder
 from tests.support.compare import assert_rows, plan_of, rows_of, settings
 
 N_ROWS = 30_000
@@ -138,3 +139,14 @@ def test_quantiles_are_exact_across_slices(spark):
     even = [("even", pct, 9.99 * pct) for pct in (0, 50, 75, 100)]
     heavy = [("heavy", 0, 1.0), ("heavy", 50, 1.0), ("heavy", 75, 3.0), ("heavy", 100, 9.0)]
     assert_rows(distribution.percentiles([0, 50, 75, 100]), even + heavy)
+
+
+def test_the_children_of_a_hub_are_found_by_many_tasks(spark):
+    # A third of the terms hang below term 0. The others form a chain of two below each of those.
+    edges = spark.range(1, N_ROWS).selectExpr("id AS term", "if(id % 3 = 0, 0, id - 1) AS ancestor")
+    terms = spark.range(N_ROWS).toDF("term")
+    below = ChildLists(edges.union(edges), ScratchFolder(spark, "test")).below(terms)
+    assert_rows(below, zip(range(1, N_ROWS)))
+    assert largest_task_share(below) < 0.2
+    expected = [(term, term % 3 + (term >= 3)) for term in range(N_ROWS)]
+    assert_rows(descendants(edges, terms.where("term = 0")), expected)
