@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answermill.operators.skew import Lookup
+from answermill.runtime import SHUFFLE_PARTITIONS
+from answermill.sources.scratch import ScratchFolder
 
 TEXT_SQL = "coalesce(text, '')"
 
+# The copies of one document are made in slices of at most this many.
+SLICE_COPIES = 1_000
+
 # A row key as plain columns, whose partitioning Spark can reuse from one step to the next.
 _KEY_PARTS = {
     "id": "coalesce(string(row_key.doc_id), '')",
@@ -43,9 +48,28 @@ def without_rows(documents: DataFrame, key: Column, unwanted: DataFrame) -> Data
 
 
 def repeat_rows(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """For each (row_key, copies) of `wanted`, that many copies of a document with that key."""
-    parts = [F.expr(sql).alias(name) for name, sql in _KEY_PARTS.items()]
+    """For each (row_key, copies) of `wanted`, that many copies of a document with that key.
+
+    A key's copies are added up before the join. Where they are many, many tasks make them.
+    """
+    names, parts = list(_KEY_PARTS), [F.expr(sql).alias(name) for name, sql in _KEY_PARTS.items()]
     keyed = documents.select(key, F.struct("*").alias("row")).select(*parts, "row")
-    counts = wanted.where("copies > 0").select(*parts, "copies")
-    matched = keyed.dropDuplicates(list(_KEY_PARTS)).join(counts, list(_KEY_PARTS))
+    counts = wanted.where("copies > 0").groupBy(*parts).agg(F.sum("copies").alias("copies"))
+    counts = ScratchFolder(documents.sparkSession, "copies").store(counts)
+    is_hot = F.col("copies") > SLICE_COPIES
+    matched = keyed.dropDuplicates(names).join(counts.where(~is_hot), names).select("row", "copies")
+    if not counts.where(is_hot).isEmpty():
+        hot = Lookup(counts.where(is_hot), names)
+        originals = hot.matching(keyed).dropDuplicates(names)
+        matched = matched.union(_in_slices(originals.join(hot.rows, names)))
     return matched.select("row", F.expr("explode(sequence(1, copies))")).select("row.*")
+
+
+def _in_slices(matched: DataFrame) -> DataFrame:
+    """(row, copies) per slice. Few rows stand for many, so their size must not merge the tasks."""
+    n_tasks = int(matched.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return (
+        matched.withColumn("start", F.expr(f"explode(sequence(0, copies - 1, {SLICE_COPIES}))"))
+        .repartition(n_tasks, *_KEY_PARTS, "start")
+        .selectExpr("row", f"least(copies - start, {SLICE_COPIES}) AS copies")
+    )

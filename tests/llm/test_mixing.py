@@ -3,8 +3,9 @@ from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from answermill.llm import queries
+from answermill.llm import corpus, queries
 from answermill.llm.corpus import repeat_rows, row_key
 from answermill.llm.mixing import mix_sources, named_weights, plan_mix
 from answermill.runtime import small_frame
@@ -66,6 +67,18 @@ def test_repeating_rows_shuffles_the_texts_once(spark):
         assert Counter(rows_of(repeated)) == Counter(rows_of(documents) * 2)
 
 
+def test_copies_that_are_a_third_of_all_rows_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "SLICE_COPIES", 70)
+    ids = spark.range(9000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id")
+    documents = ids.selectExpr("*", "concat_ws(' ', 'text', doc_id) text", "1 start", "1 copies")
+    wanted = documents.select(key := row_key("text")).selectExpr("row_key", "2 AS copies")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        repeated = repeat_rows(documents, key, wanted)
+        made = rows_of(repeated.withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:-1] for row in made) == Counter(rows_of(documents) * 2)
+    assert max(Counter(row[-1] for row in made).values()) < 0.2 * len(made)
+
+
 def test_a_document_is_taken_once_per_whole_number_that_it_crosses(spark):
     # Both sources have 820 words, and weights of 1 and 3 make these their expected copies.
     rates, expected = {"a": 0.5, "b": 1.5}, []
