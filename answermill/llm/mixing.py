@@ -60,7 +60,8 @@ def plan_mix(
 
     A null text has no words, and a source without words gives nothing. Null is a source like any
     other. Rows of equal size are ordered by a hash; null and repeated ids count as rows of their
-    own. Other columns are ignored, and no rows give no rows.
+    own. A very long text is counted whole, and taken whole or not at all. Other columns are
+    ignored, and no rows give no rows.
     """
     spark = documents.sparkSession
     size = F.expr(f"bigint(size({words_sql()})) AS size")

@@ -39,8 +39,8 @@ def assign_shards(rows: DataFrame, key: str, weights: Mapping[int, float]) -> Da
     """Add each row's `shard`, and its `slot` there: gapless from 0, in the order of the keys.
 
     Rows with the same key, null included, share a shard and take neighbouring slots. All other
-    columns pass through whatever they hold, but a `shard` or `slot` is replaced. No rows give no
-    rows. No shard is ever numbered by a single task.
+    columns pass through whatever they hold, null, empty and very long texts included, but a `shard`
+    or `slot` is replaced. No rows give no rows. No shard is ever numbered by a single task.
     """
     sharded = rows.withColumn("shard", shard_of(F.col(key), weights))
     return with_prefix_sums(sharded, ["shard"], [key], slot=F.lit(1))

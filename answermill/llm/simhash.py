@@ -74,7 +74,8 @@ def near_duplicates(
     A group is what links of at most `max_distance` differing bits connect, and its component_id is
     its least doc_id. Copies are reduced to one fingerprint before the search. Null and empty texts
     link like any others. Rows with null or repeated ids each keep their own fingerprint; a group
-    with null ids alone has a null component_id. Other columns are ignored; no rows give no rows.
+    with null ids alone has a null component_id. Every shingle of a very long text counts, in linear
+    time. Other columns are ignored; no rows give no rows.
     """
     spark = documents.sparkSession
     results = ScratchFolder(spark, "fingerprints")
