@@ -35,8 +35,8 @@ class Inbox:
     def deliver(self, *rows):
         small_frame(self.spark, rows, self.schema).coalesce(1).write.parquet(self.folder, "append")
 
-    def stream(self):
-        return self.spark.readStream.schema(self.schema).parquet(self.folder)
+    def stream(self, **options):
+        return self.spark.readStream.schema(self.schema).options(**options).parquet(self.folder)
 
 
 def run_and_lose_the_last_commit(warehouse, start):
@@ -198,6 +198,18 @@ def test_a_cohort_batch_touches_only_its_own_respondents(spark, warehouse, tmp_p
     assert_batch_cohort(spark, warehouse, lab, answers, people)
 
 
+def test_the_rows_touched_stay_flat_over_20_cohort_batches(spark, warehouse, tmp_path, monkeypatch):
+    lab, answers, people = cohort_inputs(spark, tmp_path)
+    monkeypatch.delattr(Batch, "earlier")
+    for turn in range(20):
+        lab.deliver(*((seqn, seqn, 1) for seqn in range(turn, 80, 20)))
+        answers.deliver(*((seqn, 1 + seqn % 2) for seqn in range((turn + 7) % 20, 80, 20)))
+    streams = (inbox.stream(maxFilesPerTrigger=1) for inbox in (lab, answers))
+    await_all(query := grow_cohort(*streams, warehouse, people))
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [8] * 20
+    assert_batch_cohort(spark, warehouse, lab, answers, people)
+
+
 def test_repeated_rows_multiply_across_cohort_batches(spark, warehouse, tmp_path, monkeypatch):
     lab, answers, people = cohort_inputs(spark, tmp_path)
     people = people.union(people.where("seqn = 3"))
