@@ -31,13 +31,16 @@ MIN_RANDOM_LENGTH = 16
 MIN_LOG_RATIO = 10.0
 
 
-def secret_spans(model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO) -> Column:
+def secret_spans(
+    model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO, *, values_only: bool = False
+) -> Column:
     """The secrets in `text`, as an array of (kind, start, end) in code points, end exclusive.
 
     The kinds are those of `PATTERNS`, then `RANDOM`; spans sort by start, then in that order.
-    Each kind is searched on its own, leftmost first, so spans of different kinds may overlap. The
-    span of an assignment is its value. A null or empty text has no spans, and a very long one is
-    searched whole, in about linear time.
+    Each kind is searched on its own, leftmost first, so spans of different kinds may overlap. A
+    span is the whole match, so an assignment's starts at its keyword, or with `values_only` at its
+    value. A null or empty text has no spans, and a very long one is searched whole, in about linear
+    time.
     """
     rules = {
         kind: (pattern, group, f"length(hit.value) >= {min_length}")
@@ -45,9 +48,10 @@ def secret_spans(model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO) -
     }
     looks_random = f"{model.log_ratio_sql('hit.value', MIN_RANDOM_LENGTH)} > {min_log_ratio}"
     rules[RANDOM] = (f"[A-Za-z0-9+/_-]{{{MIN_RANDOM_LENGTH},}}", 0, looks_random)
+    covered = "hit.value" if values_only else "hit.whole"
     found = [
         f"""transform(filter({_hits_sql(pattern, group)}, hit -> {test}), hit -> struct(
-            hit.stop - length(hit.value) AS start, {rank} AS rank, '{kind}' AS kind,
+            hit.stop - length({covered}) AS start, {rank} AS rank, '{kind}' AS kind,
             hit.stop AS stop))"""
         for rank, (kind, (pattern, group, test)) in enumerate(rules.items())
     ]
@@ -75,11 +79,12 @@ def mask_secrets(
 ) -> DataFrame:
     """The same rows and columns, with each stretch of overlapping secrets in `text` masked once.
 
-    A masked row's `length_column`, if there is one, gets the new length. Any other row, also one
-    with a null text, stays as it is.
+    Of an assignment only the value is masked. A masked row's `length_column`, if there is one, gets
+    the new length. Any other row, also one with a null text, stays as it is.
     """
     packed = documents.select(F.struct("*").alias("row"), "text")
-    scanned = packed.select("*", F.explode(F.array(secret_spans(model, **settings))).alias("spans"))
+    values = secret_spans(model, values_only=True, **settings)
+    scanned = packed.select("*", F.explode(F.array(values)).alias("spans"))
     # What stays lies between the furthest end so far and the next start beyond it.
     reach = _running_sql("transform(spans, span -> span.end)", "greatest({}, {})")
     gaps = f"""filter(
@@ -97,12 +102,13 @@ def mask_secrets(
 
 
 def _hits_sql(pattern: str, group: int) -> str:
-    """(value, stop) per match. Positions are running sums over the matches and the gaps."""
+    """(whole, value, stop) per match. Positions are running sums over the matches and the gaps."""
     gaps = f"slice(split(text, r'{pattern}'), 1, size(found))"
     steps = f"zip_with({gaps}, found, (gap, whole) -> length(gap) + length(whole))"
     value = f"regexp_extract(whole, r'{pattern}', {group})" if group else "whole"
     stops = _running_sql(steps, "{} + {}")
-    hits = f"zip_with(found, {stops}, (whole, stop) -> struct({value} AS value, stop AS stop))"
+    hit = f"struct(whole AS whole, {value} AS value, stop AS stop)"
+    hits = f"zip_with(found, {stops}, (whole, stop) -> {hit})"
     found = f"regexp_extract_all({TEXT_SQL}, r'{pattern}', 0)"
     return let_sql("found", found, f"if(size(found) = 0, array(), {hits})")
 

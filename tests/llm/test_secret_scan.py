@@ -39,7 +39,7 @@ def test_pattern_spans_match_a_plain_search(spark, corpus_dir, texts):
     assert found.keys() == texts.keys()
     for doc_id, text in texts.items():
         spans = sorted(
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, (pattern, group, length)) in enumerate(PLAIN_RULES.items())
             for match in re.finditer(pattern, text)
             if len(match[group]) >= length
@@ -51,6 +51,17 @@ def test_pattern_spans_match_a_plain_search(spark, corpus_dir, texts):
         assert spans or not row.spans
 
 
+def test_an_assignment_spans_its_keyword_and_its_value(spark, model):
+    cases = {
+        "😀 Password' : 'letmein' token=short": [("assign", 2, 22)],
+        f"api_key={'a' * 24}": [("assign", 0, 32), ("hex", 8, 32)],
+        f"{'0' * 23}apikey=letmein": [("hex", 0, 24), ("assign", 23, 37)],
+    }
+    found = sorted(find_secrets(documents_of(spark, list(cases)), model).collect())
+    spans = [[tuple(span) for span in row.spans if span.kind != "random"] for row in found]
+    assert spans == list(cases.values())
+
+
 def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     chance, digits = random.Random(0), string.digits
     alphabets = [digits + "abcdef", digits + string.ascii_uppercase, digits + string.ascii_letters]
