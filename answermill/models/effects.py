@@ -1,24 +1,31 @@
-"""Least squares with several factors of any number of levels, none of which reaches the driver.
+"""Least squares with several factors of any number of levels, which all stay in Spark.
 
 Each level of a term with a factor has an *effect*, and is a node of a sparse system. By the
 Frisch-Waugh-Lovell theorem, the fit takes three stages:
 
-1. The response and every purely numeric term are regressed on the effects alone. The last term's
-   levels share no row, so they are eliminated exactly; conjugate gradients solve for the others.
+1. The response and every purely numeric term are regressed on the effects alone. A term's levels
+   share no row, so one term is eliminated exactly; conjugate gradients solve for the others.
 2. The slopes are those of what remains of the response on what remains of the numeric terms.
 3. The effects of stage 1 are combined by those slopes.
 
-Stage 1 works on sums per pair of levels that meet, never on the rows.
+Stage 1 works on sums per pair of levels that meet, never on the rows. These links are partitioned
+and sorted once, and each step brings the levels' vectors to them.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from answermill.functions.expressions import text_array, total
 from answermill.functions.text import array_sql
@@ -26,6 +33,7 @@ from answermill.models.conjugate_gradients import solve_systems, vector_sql
 from answermill.models.formula import COPIES, RESPONSE, Formula, ModelFrame, Term, term_name
 from answermill.models.tall_qr import solve, triangle_of
 from answermill.operators import skew
+from answermill.operators.reshape import union_all
 from answermill.runtime import small_frame
 from answermill.sources.scratch import ScratchFolder, measured
 
@@ -33,6 +41,11 @@ from answermill.sources.scratch import ScratchFolder, measured
 TOLERANCE = 1e-11
 MAX_STEPS = 1_000
 
+LINKS_PER_TASK = 1_000_000
+
+# The bytes that a broadcast row takes beside its key and its numbers.
+_ROW_OVERHEAD = 64
+
 
 @dataclass(frozen=True)
 class EffectsFit:
@@ -67,19 +80,24 @@ def fit_effects(
     if not sparse:
         raise ValueError("the formula has no factor; see `linear_model.fit_formula`")
     width = len(dense) + 1
-    entries = array_sql(_entry_sql(frame, term, number) for number, term in enumerate(sparse))
-    values = array_sql([*map(_product_sql, dense), RESPONSE])
-    with ScratchFolder(spark, "effects") as scratch:
+    nodes, level = _nodes_sql(frame, sparse)
+    columns = [
+        *(f"{node} AS node_{n}" for n, node in enumerate(nodes)),
+        *(f"{_product_sql(term)} AS value_{n}" for n, term in enumerate(sparse)),
+        *(f"{sql} AS x_{i}" for i, sql in enumerate([*map(_product_sql, dense), RESPONSE])),
+    ]
+    with ScratchFolder(spark, "effects") as scratch, ExitStack() as cleanup:
         rows, sizes = measured(
-            frame.rows.selectExpr(COPIES, f"{entries} AS entries", f"{values} AS variables"),
+            frame.rows.selectExpr(COPIES, *columns),
             n_obs=total(COPIES),
-            squares=F.expr(vector_sql("zeroifnull(sum(copies * power(variables[{i}], 2)))", width)),
+            squares=F.expr(vector_sql("zeroifnull(sum(copies * power(x_{i}, 2)))", width)),
         )
         rows, squares = scratch.store(rows), np.array(sizes.get["squares"])
-        system = _NormalEquations(rows, len(sparse), width, scratch)
+        system = _NormalEquations(rows, len(sparse), width, scratch, cleanup)
         levels = ScratchFolder(spark, "levels").store(system.solve(squares, max_steps))
-        solution = solve(_remainder(rows, levels, len(sparse), width), np.sqrt(squares))
+        solution = solve(_remainder(rows, levels, system.largest_first, width), np.sqrt(squares))
 
+    levels = levels.withColumn("level", F.expr(level))
     slopes = np.nan_to_num(solution.estimates).tolist()
     on_variable = F.col("solution")
     estimate = on_variable[width - 1] - sum(on_variable[i] * x for i, x in enumerate(slopes))
@@ -98,79 +116,121 @@ def fit_effects(
 class _NormalEquations:
     """The effects' cross-products: a `diagonal` per level, and a `weight` per pair that meets.
 
-    The links of a level with very many rows are dealt to parts once, so that no step is skewed.
+    The last term is eliminated, or of two terms the larger. The links stay on the executors' disks
+    until `cleanup` ends, and any that are lost are made again from the stored rows.
     """
 
-    def __init__(self, rows: DataFrame, n_terms: int, width: int, scratch: ScratchFolder):
-        self._n_terms, self._width = n_terms, width
-        self._levels = scratch.store(
-            rows.selectExpr(COPIES, "variables", "inline(entries)")
-            .groupBy("term", "node")
+    def __init__(
+        self, rows: DataFrame, n_terms: int, width: int, scratch: ScratchFolder, cleanup: ExitStack
+    ):
+        self._rows, self._width, self._scratch, self._cleanup = rows, width, scratch, cleanup
+        levels, n_bytes = zip(*map(self._store_levels, range(n_terms)))
+        self.largest_first = sorted(range(n_terms), key=lambda term: -n_bytes[term])
+        self._keeps_last = n_terms == 2 and n_bytes[0] > n_bytes[1]
+        *kept, eliminated = (1, 0) if self._keeps_last else range(n_terms)
+        self._eliminated = levels[eliminated].hint("merge")
+        self._kept = self._outward = self._inward = self._between = None
+        if kept:
+            self._kept = union_all(levels[term] for term in kept)
+            self._outward = self._place_links(levels[eliminated], [(eliminated, t) for t in kept])
+        if sum(n_bytes[term] for term in kept) > skew.MAX_BROADCAST_BYTES:
+            self._inward = self._place_links(self._kept, [(term, eliminated) for term in kept])
+        if len(kept) > 1:
+            self._between = self._place_links(self._kept, list(permutations(kept, 2)))
+
+    def solve(self, squares: np.ndarray, max_steps: int) -> DataFrame:
+        """(term, node, n_obs, solution): each level's effect on each variable."""
+        if self._kept is None:
+            terms = [self._eliminated.withColumn("vector", self._vector("sums[{i}] / diagonal"))]
+        else:
+            kept = self._solve_kept(TOLERANCE**2 * squares, max_steps)
+            terms = [kept, self._eliminate(kept)]
+        return union_all(t.selectExpr("term", "node", "n_obs", "vector AS solution") for t in terms)
+
+    def _solve_kept(self, tolerances: np.ndarray, max_steps: int) -> DataFrame:
+        # Conjugate gradients find the solution nearest to their start. If the last of two terms
+        # starts from what it explains alone, that is also the one in which the first is least.
+        start = "sums[{i}] / diagonal" if self._keeps_last else "0D"
+        kept = self._kept.withColumn("vector", self._vector(start))
+        explained = self._add_up(_shares(self._outward, self._eliminate(kept)))
+        residual = self._vector("sums[{i}] - diagonal * vector[{i}] - product[{i}]")
+        unknowns = kept.join(explained, "node").withColumn("residual", residual)
+        unknowns = self._scratch.store(unknowns.select("node", "diagonal", "n_parts", "residual"))
+        solved = kept.join(solve_systems(unknowns, self._multiply, tolerances, max_steps), "node")
+        return solved.withColumn("vector", self._vector("vector[{i}] + solution[{i}]"))
+
+    def _eliminate(self, vectors: DataFrame) -> DataFrame:
+        """The eliminated levels, each with the `vector` that fits best beside the kept ones'."""
+        rest = self._vector("(sums[{i}] - product[{i}]) / diagonal")
+        return self._send_inward(vectors).withColumn("vector", rest)
+
+    def _multiply(self, vectors: DataFrame) -> DataFrame:
+        """The product with what is left of the system once a term is eliminated."""
+        taken = self._vector("-product[{i}] / diagonal")
+        there = self._send_inward(vectors).withColumn("vector", taken)
+        own = vectors.selectExpr("node AS target", "diagonal AS weight", "vector")
+        shares = own.union(_shares(self._outward, there))
+        if self._between is not None:
+            shares = shares.union(_shares(self._between, vectors))
+        return self._add_up(shares)
+
+    def _send_inward(self, vectors: DataFrame) -> DataFrame:
+        """The eliminated levels, with the `product` of their links and the kept levels' vectors.
+
+        Vectors that were measured to be small are broadcast, and take the outward links backwards.
+        """
+        if self._inward is None:
+            links = self._outward.selectExpr("target AS node", "node AS target", "weight")
+            shares = links.join(F.broadcast(vectors.select("node", "vector")), "node").drop("node")
+        else:
+            shares = _shares(self._inward, vectors)
+        return self._eliminated.join(self._add_up(shares), "node")
+
+    def _store_levels(self, term: int) -> tuple[DataFrame, int]:
+        """The sums of a term's levels, and the bytes that a row with a vector for each takes."""
+        value = f"value_{term}"
+        levels = (
+            self._rows.groupBy(F.col(f"node_{term}").alias("node"))
             .agg(
+                F.lit(term).alias("term"),
                 F.expr("sum(copies) AS n_obs"),
-                F.expr("sum(copies * value * value) AS diagonal"),
-                self._vector("sum(copies * value * variables[{i}])").alias("sums"),
+                F.expr(f"sum(copies * {value} * {value}) AS diagonal"),
+                self._vector(f"sum(copies * {value} * x_{{i}})").alias("sums"),
                 F.expr(f"ceil(count(*) / {skew.MIN_SLICE_ROWS}) AS n_parts"),
             )
             # A level whose values are all 0 takes no part, and any diagonal leaves its effect at 0.
             .withColumn("diagonal", F.expr("if(diagonal > 0, diagonal, 1)"))
         )
-        links = (
-            rows.selectExpr(COPIES, "entries", "explode(entries) AS own")
-            .selectExpr(COPIES, "own", "inline(entries)")
-            .where("own.term != term")
-            .groupBy("node", F.expr("own.node AS target"), F.expr("own.term AS target_term"))
-            .agg(F.expr("sum(copies * own.value * value) AS weight"))
+        row_bytes = F.expr(f"octet_length(string(node)) + {_ROW_OVERHEAD + 8 * self._width}")
+        levels, size = measured(levels, n_bytes=total(row_bytes))
+        return self._scratch.store(levels), size.get["n_bytes"]
+
+    def _place_links(self, sources: DataFrame, ways: Sequence[tuple[int, int]]) -> DataFrame:
+        """(node, part, target, weight) from the levels of some terms to those of others.
+
+        The links of a level with very many rows are dealt to parts, so that no step is skewed.
+        """
+        links = union_all(
+            self._rows.selectExpr(f"node_{a}", f"node_{b}", f"copies * value_{a} * value_{b}")
+            for a, b in ways
+        ).toDF("node", "target", "weight")
+        links = links.groupBy("node", "target").agg(F.sum("weight").alias("weight"))
+        hot = skew.Lookup(sources.where("n_parts > 1").select("node", "n_parts"), ["node"])
+        part = "pmod(xxhash64(target), coalesce(n_parts, 1)) AS part"
+        n_links = self._rows.count() * len(ways)
+        n_cores = links.sparkSession.sparkContext.defaultParallelism
+        n_busy = min(n_cores, n_links // skew.MIN_SLICE_ROWS + 1)
+        placed = (
+            hot.join_to(links)
+            .selectExpr("node", part, "target", "weight")
+            .repartition(max(math.ceil(n_links / LINKS_PER_TASK), n_busy), "node", "part")
+            .sortWithinPartitions("node", "part")
+            .persist(StorageLevel.DISK_ONLY)
         )
-        sources = self._levels.select("node", "term", "diagonal", "n_parts")
-        last = n_terms - 1
-        self._links = scratch.store(
-            skew.Lookup(sources, ["node"])
-            .join_to(links)
-            .selectExpr(
-                "node",
-                "pmod(xxhash64(target), n_parts) AS part",
-                "target",
-                f"if(term = {last}, weight / diagonal, weight) AS weight",
-                f"CASE {last} WHEN term THEN 'from_last' WHEN target_term THEN 'to_last' "
-                "ELSE 'between' END AS way",
-            ),
-            "way",
-        )
-        self._last = self._levels.where(f"term = {last}")
-        self._others = self._levels.where(f"term < {last}")
-
-    def solve(self, squares: np.ndarray, max_steps: int) -> DataFrame:
-        """(term, node, level, n_obs, solution): each level's effect on each variable."""
-        explained = self._send(self._last.withColumnRenamed("sums", "vector"), "from_last")
-        residual = self._vector("sums[{i}] - product[{i}]").alias("residual")
-        unknowns = self._others.join(explained, "node")
-        unknowns = unknowns.select("node", "diagonal", "n_parts", residual)
-        solved = solve_systems(unknowns, self._multiply, TOLERANCE**2 * squares, max_steps)
-        others = self._others.join(solved, "node")
-        taken = self._send(others.withColumnRenamed("solution", "vector"), "to_last")
-        rest = self._vector("(sums[{i}] - zeroifnull(product[{i}])) / diagonal")
-        last = self._last.join(taken, "node", "left").withColumn("solution", rest).drop("product")
-        level = "slice(from_json(node, 'array<string>'), 2, length(node)) AS level"
-        return others.unionByName(last).selectExpr("term", "node", level, "n_obs", "solution")
-
-    def _multiply(self, vectors: DataFrame) -> DataFrame:
-        """The product with what is left of the system once the last term is eliminated."""
-        there = self._send(vectors, "to_last").join(self._last.select("node", "n_parts"), "node")
-        there = there.withColumn("vector", self._vector("-product[{i}]"))
-        own = vectors.selectExpr("node AS target", "diagonal AS weight", "vector")
-        shares = own.union(self._shares(there, "from_last"))
-        if self._n_terms > 2:
-            shares = shares.union(self._shares(vectors, "between"))
-        return self._add_up(shares)
-
-    def _send(self, vectors: DataFrame, way: str) -> DataFrame:
-        return self._add_up(self._shares(vectors, way))
-
-    def _shares(self, vectors: DataFrame, way: str) -> DataFrame:
-        parts = vectors.selectExpr("node", "explode(sequence(0, n_parts - 1)) AS part", "vector")
-        links = self._links.where(F.col("way") == way)
-        return links.join(parts, ["node", "part"]).select("target", "weight", "vector")
+        self._cleanup.callback(placed.unpersist)
+        # Spark relies on the partitioning and order of a cached table only once it is filled.
+        placed.count()
+        return placed
 
     def _add_up(self, shares: DataFrame) -> DataFrame:
         product = self._vector("sum(weight * vector[{i}])").alias("product")
@@ -180,25 +240,41 @@ class _NormalEquations:
         return F.expr(vector_sql(entry, self._width))
 
 
-def _remainder(rows: DataFrame, levels: DataFrame, n_terms: int, width: int) -> np.ndarray:
+def _shares(links: DataFrame, vectors: DataFrame) -> DataFrame:
+    """(target, weight, vector) per link. Only the vectors are shuffled and sorted for this."""
+    parts = vectors.selectExpr("node", "explode(sequence(0, n_parts - 1)) AS part", "vector")
+    return links.join(parts.hint("merge"), ["node", "part"]).select("target", "weight", "vector")
+
+
+def _remainder(rows: DataFrame, levels: DataFrame, terms: Iterable[int], width: int) -> np.ndarray:
     """The triangle of the rows' variables, less what the effects explain of them."""
-    solutions = skew.Lookup(levels.select("node", "solution"), ["node"])
-    for term in range(n_terms):
-        rest = vector_sql(f"variables[{{i}}] - entries[{term}].value * solution[{{i}}]", width)
-        rows = solutions.join_to(rows.withColumn("node", F.col("entries")[term]["node"]))
-        rows = rows.selectExpr(COPIES, "entries", f"{rest} AS variables")
+    for term in terms:
+        own = levels.where(f"term = {term}").selectExpr(f"node AS node_{term}", "solution")
+        rest = {f"x_{i}": F.expr(f"x_{i} - value_{term} * solution[{i}]") for i in range(width)}
+        rows = skew.Lookup(own, [f"node_{term}"]).join_to(rows).withColumns(rest)
+        rows = rows.drop(f"node_{term}", f"value_{term}", "solution")
 
     def to_matrix(batch: pa.RecordBatch) -> np.ndarray:
-        variables = batch["variables"].flatten().to_numpy().reshape(-1, width)
-        return np.sqrt(batch[COPIES].to_numpy())[:, None] * variables
+        return np.column_stack([column.to_numpy() for column in batch.columns])
 
-    return triangle_of(rows.drop("entries"), to_matrix, width)
+    weighted = rows.selectExpr(*(f"sqrt(copies) * x_{i} AS x_{i}" for i in range(width)))
+    return triangle_of(weighted, to_matrix, width)
 
 
-def _entry_sql(frame: ModelFrame, term: Term, number: int) -> str:
-    """A row's one cell in the columns of a term. Its `node` spells out the term and the level."""
-    texts = array_sql([f"'{number}'", *(frame.level_sql(v) for v in term if v.is_factor)])
-    return f"struct({number} AS term, to_json({texts}) AS node, {_product_sql(term)} AS value)"
+def _nodes_sql(frame: ModelFrame, terms: Sequence[Term]) -> tuple[list[str], str]:
+    """SQL for a row's node in each term, and for the `level` that a `node` stands for.
+
+    A node spells out its term and its level. Those of two terms never share a column, so if each
+    has one factor of integers, these serve as they are, which is much faster.
+    """
+    factors = [[variable for variable in term if variable.is_factor] for term in terms]
+    fields = [frame.rows.schema[variable.column] for own in factors for variable in own]
+    are_integers = all(isinstance(field.dataType, IntegralType) for field in fields)
+    if are_integers and len(fields) == len(terms) <= 2:
+        return [f"bigint({field.name})" for field in fields], "array(string(node))"
+    texts = (array_sql([f"'{n}'", *map(frame.level_sql, own)]) for n, own in enumerate(factors))
+    level = "slice(from_json(node, 'array<string>'), 2, length(node))"
+    return [f"to_json({text})" for text in texts], level
 
 
 def _product_sql(term: Term) -> str:

@@ -1,5 +1,6 @@
 """Formula fits, fits with very many levels and the mixed model agree with dense algebra."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from answermill.models import tall_qr
+from answermill.models.conjugate_gradients import solve_systems
 from answermill.models.effects import fit_effects
 from answermill.models.formula import Formula
 from answermill.models.intake import respondent_and_food_effects, usual_intakes
@@ -15,7 +17,7 @@ from answermill.models.linear_model import fit_formula
 from answermill.operators import skew
 from answermill.plans import models
 from answermill.runtime import small_frame
-from tests.support.compare import assert_rows, run_sql
+from tests.support.compare import assert_rows, plan_of, run_sql, settings
 from tests.support.plain import code_text
 
 COHORT = """
@@ -135,6 +137,43 @@ def test_two_factors_of_5000_levels_in_two_groups_with_a_hot_level(spark, monkey
     assert np.allclose([estimate for *_, estimate in sorted(found)], [*of_a, *of_b], atol=1e-8)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_steps_solve_for_the_smaller_factor_and_move_no_links(spark, monkeypatch, broadcast_bytes):
+    steps = []
+
+    def watched(unknowns, multiply, *limits):
+        plan = plan_of(multiply(unknowns.withColumnRenamed("residual", "vector")))
+        steps.append((unknowns.count(), plan))
+        return solve_systems(unknowns, multiply, *limits)
+
+    monkeypatch.setattr("answermill.models.effects.solve_systems", watched)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 20)
+    rng = np.random.default_rng(3)
+    a = np.where(rng.random(400) < 0.33, 0, rng.integers(0, 60, 400))
+    b, y = rng.integers(0, 3, 400) * 2 + a % 2, rng.normal(5, size=400)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        fit = fit_effects(frame_of(spark, y=y, a=a, b=b), "y ~ factor(a) + factor(b)")
+    ((n_unknowns, plan),) = steps
+    assert n_unknowns == 6
+    n_joins = len(re.findall(r"SortMergeJoin \[node#\w+, part#", plan))
+    n_shuffles = len(re.findall(r"hashpartitioning\(node#\w+, part#.*ENSURE_REQUIREMENTS", plan))
+    assert n_shuffles == n_joins > 0
+    of_a, of_b = indicators(a)[1], indicators(b)[1]
+    mean_by_b = np.linalg.pinv(of_b)
+    first = np.linalg.lstsq((of_a - of_b @ mean_by_b @ of_a) / np.sqrt(of_a.sum(0)), y, 1e-9)[0]
+    first /= np.sqrt(of_a.sum(0))
+    found = sorted(fit.effects.selectExpr("term", "int(level[0])", "estimate").collect())
+    expected = [*first, *(mean_by_b @ (y - of_a @ first))]
+    assert np.allclose([row.estimate for row in found], expected, rtol=0, atol=1e-9)
+
+
+def test_the_effects_of_one_factor_are_its_means(spark):
+    fit = fit_effects(frame_of(spark, y=[1.0, 3.0, 7.0], g=list("aab")), "y ~ g")
+    found = fit.effects.selectExpr("level[0]", "n_obs", "estimate")
+    assert_rows(found, [("a", 2, 2.0), ("b", 1, 7.0)])
+
+
 def test_effects_of_interactions_and_slopes_match_a_dense_fit(spark):
     rng = np.random.default_rng(2)
     (a, b, c), (x, z, y) = rng.integers(0, [[3], [2], [2]], (3, 80)), rng.normal(size=(3, 80))
